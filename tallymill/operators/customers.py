@@ -56,7 +56,7 @@ def merge_accounts(accounts: DataFrame, *keep: str) -> DataFrame:
 
     ``keep`` names further columns that are equal within a customer.
     """
-    kept = {name: f"first({name})" for name in keep}
+    kept = {name: f"first({name})" for name in keep if name not in CUSTOMER}
     return as_customers(fold_contributions(contributions(accounts, *keep), **kept), *keep)
 
 

@@ -23,6 +23,7 @@ from tallymill.scratch import materialize
 from tallymill.sources.files import absolute, locate, share_out
 
 CANONICAL_ORDER = ("sort_key", "digest", "file_path")
+MANIFEST_SCHEMA = "folder string, file_count bigint, manifest_digest string"
 
 _DIGESTS_PER_RUN = 512
 
@@ -101,7 +102,7 @@ def _digest_runs(runs: DataFrame, salt: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(rows))
 
     in_order = runs.repartition("folder").sortWithinPartitions("folder", "run")
-    return in_order.mapInArrow(absorb, "folder string, file_count bigint, manifest_digest string")
+    return in_order.mapInArrow(absorb, MANIFEST_SCHEMA)
 
 
 def folder_manifests(fingerprints: DataFrame, salt: str, hot: HotGroups | None = None) -> DataFrame:

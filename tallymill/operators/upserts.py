@@ -22,6 +22,12 @@ from tallymill.sources.keyed_table import KeyedTable
 POINT_KEY = ("tab_id", "series", "point_no")
 
 
+def insert_new(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
+    """Store one row for each key that the table does not have yet."""
+    stored = table.read(matching=rows.select(*table.keys), before=version)
+    return table.commit(join_on(rows.dropDuplicates(table.keys), stored, table.keys, "left_anti"), version)
+
+
 def add_to_totals(table: KeyedTable, deltas: DataFrame, version: int) -> DataFrame:
     """Add rows of signed amounts to a table whose other columns are sums per key."""
     figures = [name for name in table.schema.names if name not in table.keys]

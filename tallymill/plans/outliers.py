@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators import anomalies, sales, selections, sheets, trends
 from tallymill.operators.columns import derive, named
@@ -12,7 +13,7 @@ from tallymill.operators.detectors import Grubbs, Iqr, MovingAverage, ZScore, ma
 from tallymill.operators.groups import Groups
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet, estimated_statistics, with_quartiles
-from tallymill.operators.settings import WINDOW
+from tallymill.operators.settings import WINDOW, choose_detector
 from tallymill.plans.sales import daily_revenue, read_clean_orders
 from tallymill.plans.series import POINT, SERIES, read_series, read_sheet_rows, sheet_series
 from tallymill.sources.outputs import Output
@@ -46,6 +47,23 @@ def outliers_grubbs(
     return outliers(read_series(spark, data_dir), Grubbs(alpha, side))
 
 
+def detect_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    detector: str = "moving_average",
+    mine: str | None = None,
+    threshold: float | None = None,
+    window: int | None = None,
+    side: str | None = None,
+) -> DataFrame:
+    """One dashboard selection: a detector by name, on all series or on one mine of every sheet."""
+    chosen = choose_detector(detector, threshold, window, side)
+    series = read_series(spark, data_dir)
+    if mine is not None:
+        series = series.with_points(series.points.where(F.col("series") == mine))
+    return outliers(series, chosen)
+
+
 def detrended_outliers(
     spark: SparkSession, data_dir: str, degree: int = 2, limit: float = 2.0
 ) -> DataFrame:

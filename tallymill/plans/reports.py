@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import anomalies
+from tallymill.operators import anomalies, documents
 from tallymill.operators.detectors import METHODS, Iqr, mark_all
 from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.settings import ReportSettings
 from tallymill.plans.series import POINT, SERIES, read_series
-from tallymill.scratch import materialize
+from tallymill.scratch import cached, materialize
+from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output
 
 DEFAULTS = ReportSettings()
@@ -84,22 +85,23 @@ def annotated_series(
     return charted.select(*POINT, "measured_at", "value", *anomalies.CHART_COLUMNS)
 
 
-def _report_tables(spark: SparkSession, data_dir: str, settings: ReportSettings) -> dict[str, DataFrame]:
+def anomalies_per_series(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
+    """Each series' number of anomalies, spikes and drops per method, without publishing a report."""
+    counts = anomalies.series_counts(_marked(spark, data_dir, settings), SERIES, settings.page_lines)
+    return counts.select(*SERIES, "method", "anomalies", "spikes", "drops")
+
+
+def _analysed(spark: SparkSession, data_dir: str, settings: ReportSettings) -> SeriesSet:
+    """Run the detectors once and store the points, so that all parts of a report agree."""
     series = read_series(spark, data_dir)
-    points = materialize(anomalies.report_points(series, settings))
-    counts = anomalies.series_counts(points, SERIES, settings.page_lines)
-    flagged = series.with_points(points.where(anomalies.ANY_FLAG))
-    used = (F.lit(value).alias(name) for name, value in asdict(settings).items())
-    return {
-        "settings": spark.range(1, numPartitions=1).select(*used),
-        "statistics": points.select(*SERIES, *anomalies.SHOWN_STATISTICS).where("point_no = 0"),
-        "anomalies_per_method": anomalies.method_counts(points, SERIES, "row_id"),
-        "anomalies_per_series": counts,
-        "chart_points": anomalies.chart_points(points, METHODS).select(
-            "method", *POINT, "point_no", "measured_at", "value", *anomalies.CHART_COLUMNS
-        ),
-        "details": flagged.analyse(partial(anomalies.detail_pages, page_lines=settings.page_lines)),
-    }
+    return series.with_points(materialize(anomalies.report_points(series, settings)))
+
+
+def _details(analysed: SeriesSet, settings: ReportSettings) -> DataFrame:
+    flagged = analysed.with_points(analysed.points.where(anomalies.ANY_FLAG))
+    return flagged.analyse(partial(anomalies.detail_pages, page_lines=settings.page_lines))
 
 
 def anomaly_report(
@@ -108,7 +110,39 @@ def anomaly_report(
     """The full anomaly report as tables; returns the counts and statistics per series and method.
 
     Writes ``settings``, ``statistics``, ``anomalies_per_method``, ``anomalies_per_series``,
-    ``chart_points`` and ``details``, all from one run of the detectors.
+    ``chart_points`` and ``details``.
+    """
+    analysed = _analysed(spark, data_dir, settings)
+    points = analysed.points
+    used = (F.lit(value).alias(name) for name, value in asdict(settings).items())
+    return Output(spark, target, "anomaly_report").write_all(
+        settings=spark.range(1, numPartitions=1).select(*used),
+        statistics=points.where("point_no = 0").select(*SERIES, *anomalies.SHOWN_STATISTICS),
+        anomalies_per_method=anomalies.method_counts(points, SERIES, "row_id"),
+        anomalies_per_series=anomalies.series_counts(points, SERIES, settings.page_lines),
+        chart_points=anomalies.chart_points(points, METHODS).select(
+            "method", *POINT, "point_no", "measured_at", "value", *anomalies.CHART_COLUMNS
+        ),
+        details=_details(analysed, settings),
+    )["anomalies_per_series"]
+
+
+def anomaly_report_documents(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: ReportSettings = DEFAULTS,
+    pages_per_volume: int = documents.PAGES_PER_VOLUME,
+) -> DataFrame:
+    """One printable HTML report per sheet, with settings, summary, charts and paged details.
+
+    Writes the files to ``documents`` and returns their list, which is stored as ``index``.
     """
-    tables = _report_tables(spark, data_dir, settings)
-    return Output(spark, target, "anomaly_report").write_all(**tables)["anomalies_per_series"]
+    output = Output(spark, target, "anomaly_report_documents")
+    analysed = _analysed(spark, data_dir, settings)
+    with cached(anomalies.series_counts(analysed.points, SERIES, settings.page_lines)) as counts:
+        rendered = documents.report_documents(
+            analysed.points, counts, _details(analysed, settings), settings, analysed.long, pages_per_volume
+        )
+        sized = rendered.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+        return output.write("index", write_files(sized, output.path("documents")))

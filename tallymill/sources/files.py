@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -104,3 +105,28 @@ def with_content(listing: DataFrame, folder: str) -> DataFrame:
 def visible(files: DataFrame) -> DataFrame:
     """The files whose names do not start with a dot."""
     return files.where(~F.substring_index("file_path", "/", -1).startswith("."))
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` to its ``file_path`` under ``folder`` when the result is computed.
+
+    The result has the other columns. A file appears under its name only once it is complete, so a
+    lost or repeated task does no harm.
+    """
+    root = absolute(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = locate(root)
+        for batch in batches:
+            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                if path.startswith("/") or ".." in path.split("/"):
+                    raise ValueError(f"{path} would leave the folder")
+                parent = posixpath.join(base, posixpath.dirname(path))
+                partial = posixpath.join(parent, f".partial-{uuid.uuid4().hex}")
+                filesystem.create_dir(parent)
+                with filesystem.open_output_stream(partial, compression=None) as file:
+                    file.write(content.as_py())
+                filesystem.move(partial, posixpath.join(base, path))
+            yield batch.drop_columns("content")
+
+    return files.mapInArrow(write, files.drop("content").schema)

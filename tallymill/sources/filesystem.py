@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def path_part(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().getPath()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
@@ -28,3 +34,8 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise FileExistsError(f"{destination} already exists")
     if not filesystem.rename(origin, location):
         raise OSError(f"could not rename {source} to {destination}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)

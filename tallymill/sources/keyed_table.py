@@ -18,7 +18,8 @@ class KeyedTable:
     An update writes only the rows that changed and never touches earlier folders, so a job that
     stops halfway leaves the table as it was. A folder counts once Spark has marked it complete.
     Every ``snapshot_every`` versions the current rows are written out in full; readers start
-    there, and older folders may then be expired.
+    there, and older folders may then be expired. A table that never gets a key twice can be
+    declared ``insert_only`` and is then read without a shuffle.
     """
 
     def __init__(
@@ -27,12 +28,14 @@ class KeyedTable:
         path: str,
         schema: str | StructType,
         keys: Sequence[str],
+        insert_only: bool = False,
         snapshot_every: int = 64,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = keys
+        self.insert_only = insert_only
         self.snapshot_every = snapshot_every
 
     def versions(self) -> list[int]:
@@ -54,7 +57,7 @@ class KeyedTable:
         rows = self._scan(folders)
         if folders and matching is not None:
             rows = join_on(rows, broadcast_if_small(matching), matching.columns, "left_semi")
-        if len(folders) > 1:
+        if len(folders) > 1 and not self.insert_only:
             rows = keep_last(rows, self.keys, ["version"])
         return rows.where("NOT deleted").drop("deleted")
 
