@@ -143,8 +143,8 @@ def with_grubbs_p(points: DataFrame, groups: Groups, side: str, ceiling: float)
     order = ("value" if side == "max" else "value DESC", *(f"{name} DESC" for name in groups.order))
     tested = groups.by(*order).moments(points, "_rest", "value")
     tested = derive(tested, _g=standard_score("value", "_rest"), _size="_rest.n")
-    tested = derive(tested, **{f"p_{side}": grubbs_p_value("_g", "_size", ceiling)})
-    return tested.drop("_rest", "_g", "_size")
+    p_value = f"if(value IS NULL, NULL, {grubbs_p_value('_g', '_size', ceiling)})"
+    return derive(tested, **{f"p_{side}": p_value}).drop("_rest", "_g", "_size")
 
 
 @dataclass(frozen=True)

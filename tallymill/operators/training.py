@@ -30,7 +30,7 @@ LEARNING_RATE = 0.001
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 # A smaller shard learns too little per turn; on a larger one the workers drift apart.
-MIN_SHARD, MAX_SHARD = 640, 4096
+MIN_SHARD, MAX_SHARD = 512, 4096
 _AVERAGING_PIECES = 64
 
 _SIZES = [math.prod(shape) for shape in SHAPES.values()]

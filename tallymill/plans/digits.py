@@ -15,11 +15,12 @@ from tallymill.operators import classifier, digits
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import union_all
 from tallymill.operators.training import train_network
+from tallymill.plans.inputs import saved_network
 from tallymill.scratch import cached
 from tallymill.sources.images import read_image_files
-from tallymill.sources.models import load_network, network_table
+from tallymill.sources.models import network_table
 from tallymill.sources.outputs import Output
-from tallymill.sources.tables import read_table, require_one_source, spread, table_path
+from tallymill.sources.tables import read_table, require_one_source, spread
 
 HIDDEN_SIZES = (32, 64, 128)
 
@@ -33,12 +34,6 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "digit_samples"))
 
 
-def saved_network(spark: SparkSession, data_dir: str | None, model: str | None) -> Tensors:
-    if not (model or data_dir):
-        raise ValueError("give model, the path of a saved network")
-    return load_network(spark, model or table_path(data_dir, "digit_model"))
-
-
 def decode_scan_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Decode the image files under ``folder``. Writes ``digit_scans`` and ``undecodable_files``."""
     with cached(read_image_files(spark, folder)) as files:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import catalog, customers, orders, upserts
+from tallymill.operators.sheets import TOTAL
 from tallymill.scratch import cached
 from tallymill.sources import exports
 from tallymill.sources.dumps import parse_dumps
@@ -122,9 +123,8 @@ def sheet_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     with cached(exports.newest_exports(checked, count=2)) as recent:
         for place in (1,) if table.versions() else (2, 1):
             chosen = recent.where(f"place = {place}")
-            changes = upserts.replace_points(
-                table, chosen.select("tab_id"), exports.export_points(chosen), table.next_version()
-            )
+            points = exports.export_points(chosen).where(f"series != '{TOTAL}'")
+            changes = upserts.replace_points(table, chosen.select("tab_id"), points, table.next_version())
     return changes.selectExpr(
         *upserts.POINT_KEY,
         "CASE WHEN deleted THEN 'removed' WHEN displaced IS NULL THEN 'added' ELSE 'changed' END"

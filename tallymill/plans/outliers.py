@@ -14,8 +14,8 @@ from tallymill.operators.groups import Groups
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet, estimated_statistics, with_quartiles
 from tallymill.operators.settings import WINDOW, choose_detector
-from tallymill.plans.sales import daily_revenue, read_clean_orders
-from tallymill.plans.series import POINT, SERIES, read_series, read_sheet_rows, sheet_series
+from tallymill.plans.inputs import POINT, SERIES, read_clean_orders, read_series, read_sheet_rows, sheet_series
+from tallymill.plans.sales import daily_revenue
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table
 

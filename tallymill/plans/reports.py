@@ -12,7 +12,7 @@ from tallymill.operators import anomalies, documents
 from tallymill.operators.detectors import METHODS, Iqr, mark_all
 from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.settings import ReportSettings
-from tallymill.plans.series import POINT, SERIES, read_series
+from tallymill.plans.inputs import POINT, SERIES, read_series
 from tallymill.scratch import cached, materialize
 from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output

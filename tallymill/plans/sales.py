@@ -11,6 +11,7 @@ from tallymill.functions.dates import date_token
 from tallymill.operators import books, customers, estimates, orders, sales
 from tallymill.operators.dates import with_any_date
 from tallymill.operators.identity import identity_clusters
+from tallymill.plans.inputs import read_clean_orders
 from tallymill.scratch import cached, materialize
 from tallymill.sources.outputs import Output, concurrently
 from tallymill.sources.tables import read_table, spread
@@ -33,11 +34,6 @@ def _books(spark: SparkSession, data_dir: str, dataset: str | None = None) -> Da
     return books.clean_books(_table(spark, data_dir, "shop_books", dataset))
 
 
-def read_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean orders as a plan, for jobs that go on from them without publishing them."""
-    return orders.clean_orders(_raw_orders(spark, data_dir))
-
-
 def order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount, currency and dollars paid, read from its free-form price."""
     priced = orders.price_orders(_raw_orders(spark, data_dir))

@@ -7,30 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import series, sheets, trends
-from tallymill.operators.joins import HotGroups
-from tallymill.operators.series import SeriesSet
+from tallymill.plans.inputs import POINT, SERIES, read_series, read_sheet_rows, sheet_series
 from tallymill.sources.outputs import Output
-from tallymill.sources.tables import read_table, spread
-
-SERIES = ("sheet_id", "series")
-POINT = (*SERIES, "row_id")
-
-
-def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mine_rows").drop("received_at")
-
-
-def sheet_series(rows: DataFrame) -> SeriesSet:
-    """One series per sheet and mine, and one for each sheet's total, in row order.
-
-    A series has at most one point per sheet row, so long ones are found from ``sheet_id`` alone.
-    """
-    points = sheets.points(spread(rows)).select(*POINT, "measured_at", "value")
-    return SeriesSet(points, SERIES, "row_id", HotGroups.find(rows, ["sheet_id"]))
-
-
-def read_series(spark: SparkSession, data_dir: str) -> SeriesSet:
-    return sheet_series(read_sheet_rows(spark, data_dir))
+from tallymill.sources.tables import spread
 
 
 def mine_series(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import digits
-from tallymill.plans.digits import saved_network
+from tallymill.plans.inputs import saved_network
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 

@@ -15,7 +15,7 @@ from tallymill.operators.groups import Groups, per_group
 from tallymill.operators.joins import HotGroups, broadcast_if_small, join_on, skew_join, union_all
 from tallymill.operators.ranking import top_rows
 from tallymill.operators.series import estimated_statistics
-from tallymill.plans.series import POINT, SERIES
+from tallymill.plans.inputs import POINT, SERIES
 from tallymill.scratch import cached
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.outputs import concurrently

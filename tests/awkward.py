@@ -199,6 +199,7 @@ def mine_rows(random):
             "North": noisy(330, 100, 0.2),
             "<South & Co>": [None if n % 97 == 50 else v for n, v in enumerate(noisy(330, 50))],
             "Halt": [0 if 100 < n < 160 else 20 + n % 3 for n in range(330)],
+            "Dips": [{7: None, 40: 3, 200: 11}.get(n, 80 + n % 5) for n in range(330)],
             "Flat": [0.1] * 330,
             "Blank": [None] * 330,
         },
