@@ -69,6 +69,11 @@ def token_fields(token: Column) -> Column:
     return F.when(token != "--", F.split(F.replace(token, F.lit("/"), F.lit("-")), "-"))
 
 
+def _is_name(field: Column) -> Column:
+    # Letters sort after digits. A mix such as "1st" is no month or day under any reading.
+    return field >= "A"
+
+
 def year_month_day(fields: Column) -> Column:
     """Name a token's fields: month first, unless the first two fields rule that out."""
     first, second, third = fields[0], fields[1], fields[2]
@@ -79,7 +84,7 @@ def year_month_day(fields: Column) -> Column:
 
     return (
         F.when((F.length(first) > 2) | (leading > 31), reading(first, second, third))
-        .when((leading > 12) | second.rlike("[^0-9]"), reading(third, second, first))
+        .when((leading > 12) | _is_name(second), reading(third, second, first))
         .otherwise(reading(third, first, second))
     )
 
@@ -94,9 +99,9 @@ def calendar_date(parts: Column, pivot_year: int = PIVOT_YEAR) -> Column:
     )
     numbers = F.expr("map(" + ", ".join(f"'{name}', {n}" for name, n in MONTHS.items()) + ")")
     name = F.translate(month_text, string.ascii_uppercase, string.ascii_lowercase)
-    month = F.when(month_text.rlike("[^0-9]"), numbers[name]).otherwise(month_text.try_cast("int"))
+    month = F.when(_is_name(month_text), numbers[name]).otherwise(month_text.try_cast("int"))
     zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, parts["day"].cast("int"), zero, zero, zero)
+    midnight = F.try_make_timestamp_ntz(year, month, parts["day"].try_cast("int"), zero, zero, zero)
     return midnight.cast("date")
 
 

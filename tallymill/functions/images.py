@@ -16,13 +16,15 @@ LUMA = (0.299, 0.587, 0.114)
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
-    return lists.flatten().to_numpy().reshape(len(lists), width)
+    """The non-null ones of equally long Arrow lists, as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(-1, width)
 
 
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+def as_lists(matrix: np.ndarray, like: pa.Array) -> pa.Array:
+    """The rows of a matrix as lists, in the places where ``like`` is not null."""
+    present = like.is_valid().to_numpy(zero_copy_only=False)
+    offsets = np.append(0, present.cumsum() * matrix.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=like.is_null())
 
 
 def _overlaps(pixels: int, cells: int) -> np.ndarray:
@@ -33,16 +35,17 @@ def _overlaps(pixels: int, cells: int) -> np.ndarray:
 
 
 def grey_thumbnail(height: Column, width: Column, pixels: Column, side: int = SIDE) -> Column:
-    """A valid grey or RGB image as ``side`` by ``side`` area-weighted grey values from 0 to 1."""
+    """A grey or RGB image as ``side`` by ``side`` area-weighted grey values from 0 to 1, or null."""
 
     @F.arrow_udf(ArrayType(FloatType()))
     def resize(heights: pa.Array, widths: pa.Array, images: pa.Array) -> pa.Array:
-        resized = np.empty((len(images), side * side), np.float32)
-        for index, (rows, columns) in enumerate(zip(heights.to_pylist(), widths.to_pylist())):
-            image = images[index].values.to_numpy().reshape(rows, columns, -1)
+        present = [each for each in zip(heights.to_pylist(), widths.to_pylist(), images) if each[2].is_valid]
+        resized = np.empty((len(present), side * side), np.float32)
+        for index, (rows, columns, values) in enumerate(present):
+            image = values.values.to_numpy().reshape(rows, columns, -1)
             grey = image @ LUMA if image.shape[2] == len(LUMA) else image[:, :, 0]
             resized[index] = (_overlaps(rows, side) @ grey @ _overlaps(columns, side).T).ravel() / 255
-        return as_lists(resized)
+        return as_lists(resized, images)
 
     return resize(height, width, pixels)
 

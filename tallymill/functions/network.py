@@ -100,10 +100,11 @@ def class_probabilities(image: Column, tensors: Tensors, white: float = 1.0) ->
     @F.arrow_udf(ArrayType(DoubleType()))
     def score(images: pa.Array) -> pa.Array:
         exact = {name: tensor.astype(np.float64) for name, tensor in tensors.items()}
-        matrix, scores = as_matrix(images, SIDE * SIDE), np.empty((len(images), DIGITS))
+        matrix = as_matrix(images, SIDE * SIDE)
+        scores = np.empty((len(matrix), DIGITS))
         for start in range(0, len(matrix), _SCORING_BATCH):
             batch = slice(start, start + _SCORING_BATCH)
             scores[batch] = _forward(exact, matrix[batch].astype(np.float64) / white)[0]
-        return as_lists(scores)
+        return as_lists(scores, images)
 
     return score(image)

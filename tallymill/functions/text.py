@@ -43,9 +43,9 @@ def finite(number: Column) -> Column:
 
 
 def decimal_comma(text: Column) -> Column:
-    """A number written with a decimal comma or point; null unless it is one finite number."""
+    """A number written with a decimal comma or point, else null. ``1e999`` gives infinity."""
     number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(number))
+    return F.when(text.rlike(_DECIMAL_NUMBER), number)
 
 
 def file_name(path: Column) -> Column:

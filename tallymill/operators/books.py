@@ -31,7 +31,10 @@ def books_by_id(books: DataFrame) -> DataFrame:
     return keep_first(books.where("book_id IS NOT NULL"), BOOK, ["row_id"])
 
 
+def author_sets(listings: DataFrame) -> DataFrame:
+    """Each shop's distinct author lists. Repeated listings have equal authors, so they may stay."""
+    return with_authors(listings).select("dataset", "authors").distinct()
+
+
 def count_author_sets(listings: DataFrame) -> DataFrame:
-    """Distinct author lists per shop. Repeated listings have equal authors, so they may stay."""
-    distinct = named(unique_author_sets="count(DISTINCT authors)")
-    return with_authors(listings).groupBy("dataset").agg(*distinct)
+    return author_sets(listings).groupBy("dataset").agg(*named(unique_author_sets="count(authors)"))

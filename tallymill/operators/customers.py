@@ -66,11 +66,14 @@ def customer_names(accounts: DataFrame) -> DataFrame:
     return accounts.groupBy(*CUSTOMER).agg(*named(customer_key="min(row_id)", full_name=first_name))
 
 
-def account_owners(accounts: DataFrame) -> DataFrame:
-    """The one customer that each user id belongs to: the smallest phone, customers without last."""
-    owner = "min(struct(phone IS NULL AS phoneless, phone, lone_row))"
-    owners = accounts.where("user_id IS NOT NULL").groupBy(*ACCOUNT).agg(*named(owner=owner))
-    return owners.selectExpr(*ACCOUNT, "owner.phone", "owner.lone_row")
+def account_owners(accounts: DataFrame, *keep: str) -> DataFrame:
+    """The one customer that each user id belongs to: the smallest phone, customers without last.
+
+    ``keep`` names further columns that are equal for a user id.
+    """
+    owner = named(owner="min(struct(phone IS NULL AS phoneless, phone, lone_row))")
+    owners = accounts.where("user_id IS NOT NULL").groupBy(*ACCOUNT, *keep).agg(*owner)
+    return owners.select(*ACCOUNT, "owner.phone", "owner.lone_row", *keep)
 
 
 def count_customers(accounts: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.images import DIGITS, SIDE, first_maximum, grey_thumbnail
 from tallymill.functions.network import Tensors, class_probabilities
-from tallymill.operators.columns import derive, named
+from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.joins import union_all
 from tallymill.operators.ranking import top_rows
 
@@ -28,13 +28,18 @@ _SAMPLE_PROBLEM = f"""CASE
     WHEN label IS NULL OR label NOT BETWEEN 0 AND {DIGITS - 1} THEN 'label is not a digit' END"""
 
 
-def usable_scans(scans: DataFrame) -> DataFrame:
-    return scans.where(f"{_SCAN_PROBLEM} IS NULL")
+def check_scans(scans: DataFrame) -> DataFrame:
+    """Add each scan's ``problem``. The pixels of a scan that has one become null."""
+    return derive(computed_once(scans, "problem", _SCAN_PROBLEM), pixels="if(problem IS NULL, pixels, NULL)")
 
 
-def unusable_scans(scans: DataFrame) -> DataFrame:
-    checked = scans.selectExpr("scan_id", "folder", f"{_SCAN_PROBLEM} AS problem")
-    return checked.where("problem IS NOT NULL")
+def usable(scans: DataFrame) -> DataFrame:
+    """Those of the checked, prepared or scored scans that have no problem."""
+    return scans.where("problem IS NULL").drop("problem")
+
+
+def unusable(scans: DataFrame) -> DataFrame:
+    return scans.where("problem IS NOT NULL").select("scan_id", "folder", "problem")
 
 
 def usable_samples(samples: DataFrame, split: str) -> DataFrame:
@@ -46,18 +51,20 @@ def unusable_samples(samples: DataFrame) -> DataFrame:
     return checked.where("problem IS NOT NULL")
 
 
+def _features() -> Column:
+    return grey_thumbnail(F.col("height"), F.col("width"), F.col("pixels"))
+
+
 def prepare_scans(scans: DataFrame) -> DataFrame:
-    """The usable scans as model input: ``features`` holds 28 by 28 grey values from 0 to 1."""
-    features = grey_thumbnail(F.col("height"), F.col("width"), F.col("pixels"))
-    return usable_scans(scans).select("scan_id", "folder", features.alias("features"))
+    """Every scan with its ``problem`` or its ``features``: 28 by 28 grey values from 0 to 1."""
+    return check_scans(scans).select("scan_id", "folder", "problem", _features().alias("features"))
 
 
 def score_scans(scans: DataFrame, network: Tensors) -> DataFrame:
-    """The usable scans with their ten ``probabilities`` and the winning ``digit``."""
+    """Every scan with its ``problem``, or its ten ``probabilities`` and the winning ``digit``."""
     # Nested in one expression, both steps run in a single round trip to Python.
-    features = grey_thumbnail(F.col("height"), F.col("width"), F.col("pixels"))
-    probabilities = class_probabilities(features, network).alias("probabilities")
-    scored = usable_scans(scans).select("scan_id", "folder", probabilities)
+    probabilities = class_probabilities(_features(), network).alias("probabilities")
+    scored = check_scans(scans).select("scan_id", "folder", "problem", probabilities)
     return scored.withColumn("digit", first_maximum(F.col("probabilities")))
 
 
@@ -71,13 +78,12 @@ def _histogram(column: str) -> str:
     return "array(" + ", ".join(f"count_if({column} = {digit})" for digit in range(DIGITS)) + ")"
 
 
-def folder_counts(scored: DataFrame, unusable: DataFrame) -> DataFrame:
+def folder_counts(scored: DataFrame) -> DataFrame:
     """Ten rows per folder: its scans of each digit, zeros included, its total and those skipped."""
-    outcomes = union_all(scored.select("folder", "digit"), unusable.select("folder"))
     figures = named(
         counts=_histogram("digit"), folder_total="count(digit)", skipped="count_if(digit IS NULL)"
     )
-    return outcomes.groupBy("folder").agg(*figures).selectExpr(
+    return scored.groupBy("folder").agg(*figures).selectExpr(
         "folder", "posexplode(counts) AS (digit, images)", "folder_total", "skipped"
     )
 
@@ -94,7 +100,7 @@ def confusion(predictions: DataFrame) -> DataFrame:
 def least_certain(scored: DataFrame, count: int) -> DataFrame:
     """Each folder's scans with the smallest ``margin`` between their two likeliest digits."""
     others = F.expr("transform(probabilities, (p, i) -> if(i = digit, -1D, p))")
-    ranked = scored.withColumn("second_digit", first_maximum(others))
+    ranked = usable(scored).withColumn("second_digit", first_maximum(others))
     ranked = derive(ranked, margin="probabilities[digit] - probabilities[second_digit]")
     closest = top_rows(ranked, ["folder"], ["margin", "scan_id"], count)
     return closest.select("folder", "place", "scan_id", "digit", "second_digit", "margin")

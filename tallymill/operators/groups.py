@@ -76,8 +76,11 @@ class Groups(ABC):
         """Add the moments of ``value`` over the earlier rows and, if ``inclusive``, the row."""
 
     @abstractmethod
-    def trailing(self, rows: DataFrame, size: int, **aggregates: str) -> DataFrame:
-        """Add aggregates over the row and up to ``size - 1`` rows before it."""
+    def trailing(self, rows: DataFrame, place: str, size: int, **aggregates: str) -> DataFrame:
+        """Add aggregates over the row and up to ``size - 1`` rows before it.
+
+        ``place`` is the column in which :meth:`position` has numbered the rows from 0.
+        """
 
 
 class WholeGroups(Groups):
@@ -106,7 +109,7 @@ class WholeGroups(Groups):
         over = _over(self.keys, self.order, _SO_FAR if inclusive else _BEFORE)
         return derive(rows, **{name: moments_of(value, over)})
 
-    def trailing(self, rows, size, **aggregates):
+    def trailing(self, rows, place, size, **aggregates):
         over = _over(self.keys, self.order, f"ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW")
         return derive(rows, **{name: f"{call} {over}" for name, call in aggregates.items()})
 
@@ -169,13 +172,13 @@ class SplitGroups(Groups):
         local = self._inside_blocks.moments(blocks, name, value, inclusive)
         return self._continued(local, carries, name, merged_moments("_carry", name))
 
-    def trailing(self, rows, size, **aggregates):
+    def trailing(self, rows, place, size, **aggregates):
         # Tiles have a fixed number of rows; the last rows of each are lent to the next one.
         tile = max(size, task_rows(rows.sparkSession) // 16)
-        own, last_reader = f"_place DIV {tile}", f"(_place + {size - 1}) DIV {tile}"
-        tiled = derive(self.position(rows, "_place"), _tile=f"explode(sequence({own}, {last_reader}))")
-        framed = WholeGroups((*self.keys, "_tile"), ["_place"]).trailing(tiled, size, **aggregates)
-        return framed.where(f"_tile = {own}").drop("_place", "_tile")
+        own, last_reader = f"{place} DIV {tile}", f"({place} + {size - 1}) DIV {tile}"
+        tiled = derive(rows, _tile=f"explode(sequence({own}, {last_reader}))")
+        tiles = WholeGroups((*self.keys, "_tile"), [place])
+        return tiles.trailing(tiled, place, size, **aggregates).where(f"_tile = {own}").drop("_tile")
 
     @property
     def _block_keys(self) -> tuple[str, ...]:

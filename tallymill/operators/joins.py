@@ -56,6 +56,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*aliases.values())
 
 
+def with_keys_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, a stored or cached frame of key columns."""
+    if fits_broadcast(wanted):
+        return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    return join_on(rows, broadcast_if_small(materialize(wanted.distinct())), wanted.columns, "left_semi")
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.books import BOOK, EDITION, books_by_id, clean_books, count_author_sets
+from tallymill.operators.books import BOOK, EDITION, author_sets, books_by_id, clean_books
 from tallymill.operators.columns import derive, named
 from tallymill.operators.customers import (
     ACCOUNT,
@@ -20,7 +20,7 @@ from tallymill.operators.customers import (
     customer_names,
     merge_accounts,
 )
-from tallymill.operators.joins import HotGroups, join_on, skew_join, union_all
+from tallymill.operators.joins import HotGroups, skew_join, union_all
 from tallymill.operators.ranking import number_rows, top_rows
 from tallymill.scratch import materialize
 
@@ -62,26 +62,24 @@ def best_sellers(sales: DataFrame, count: int = 1) -> DataFrame:
     return best.select("dataset", "place", "book_id", "units")
 
 
-def top_spenders(orders: DataFrame) -> DataFrame:
+def top_spenders(spending: DataFrame) -> DataFrame:
     """Each shop's single account with most spend, the smallest id on ties."""
-    best = top_rows(account_spending(orders), ["dataset"], [F.desc("spend"), "user_id"], 1)
-    return best.select(*ACCOUNT, "spend")
+    return top_rows(spending, ["dataset"], [F.desc("spend"), "user_id"], 1).select(*ACCOUNT, "spend")
 
 
-def most_popular_authors(orders: DataFrame, books: DataFrame) -> DataFrame:
-    """The authors of each shop's best-selling book; no row if that book is not listed."""
-    winners = best_sellers(book_sales(orders)).join(books_by_id(books), list(BOOK))
-    return winners.select(*BOOK, "units", "authors")
+def authors_of(winners: DataFrame, books: DataFrame) -> DataFrame:
+    """Add the ``authors`` of each winning book id; an id that is not listed loses its row."""
+    return winners.join(books_by_id(books).select(*BOOK, "authors"), list(BOOK))
 
 
-def top_customers(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The customer behind each shop's highest-spending account; no row if it is unknown.
+def customers_of(winners: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the name and all ids of the customer behind each shop's winning account, if it is known.
 
-    Only the winners' accounts are gathered into id lists.
+    Only the winners' accounts are grouped and gathered into id lists.
     """
-    winners = top_spenders(orders).join(account_owners(accounts), list(ACCOUNT))
-    winners = winners.withColumnRenamed("user_id", "winner")
-    merged = merge_accounts(join_on(accounts, winners, CUSTOMER, "inner"), "winner", "spend")
+    owners = account_owners(skew_join(accounts, winners, ACCOUNT, "inner"), "spend")
+    owners = owners.withColumnRenamed("user_id", "winner")
+    merged = merge_accounts(skew_join(accounts, owners, CUSTOMER, "inner"), "winner", "spend")
     return merged.selectExpr("dataset", "winner AS user_id", "spend", "full_name", "original_ids")
 
 
@@ -92,31 +90,51 @@ def _per_shop(*parts: DataFrame) -> DataFrame:
     return stacked.groupBy("dataset").agg(*named(**figures))
 
 
+def order_totals(orders: DataFrame) -> DataFrame:
+    """All sums that the report needs, in one pass: ``per`` day, book and account of each shop.
+
+    Orders that lack a date, book or account are summed under a null.
+    """
+    columns = ("order_date", "book_id", "user_id")
+    per = """CASE WHEN grouping(order_date) = 0 THEN 'day' WHEN grouping(book_id) = 0 THEN 'book'
+        ELSE 'account' END"""
+    sets = orders.groupingSets([("dataset", column) for column in columns], "dataset", *columns)
+    return sets.agg(*named(per=per, order_count="count(*)", units=UNITS, revenue=REVENUE))
+
+
+def leaders(totals: DataFrame) -> DataFrame:
+    """The five best rows of each kind of ``order_totals`` per shop, with their ``place``."""
+    known = totals.where("order_date IS NOT NULL OR book_id IS NOT NULL OR user_id IS NOT NULL")
+    merit = F.expr("if(per = 'book', units, revenue)").desc()
+    return top_rows(known, ["dataset", "per"], [merit, "order_date", "book_id", "user_id"], 5)
+
+
 def key_figures(
-    orders: DataFrame, accounts: DataFrame, listings: DataFrame, shops: DataFrame
+    totals: DataFrame, best: DataFrame, accounts: DataFrame, listings: DataFrame, *shops: DataFrame
 ) -> DataFrame:
-    """The sales report: one row for each shop with accounts or listings or a row in ``shops``."""
-    daily = daily_revenue(orders)
-    ranking = "sort_array(collect_list(struct(place, order_date, revenue)))"
-    return _per_shop(
-        shops,
-        count_customers(accounts).drop("user_rows"),
-        count_author_sets(listings),
-        top_days(daily).groupBy("dataset").agg(*named(best=ranking)),
-        daily.groupBy("dataset").agg(*named(total_revenue="sum(revenue)")),
-        most_popular_authors(orders, clean_books(listings)).select("dataset", "authors"),
-        top_customers(orders, accounts).select("dataset", "full_name", "original_ids"),
-    ).selectExpr(
-        "dataset",
-        "coalesce(unique_users, 0) AS unique_users",
-        "coalesce(unique_author_sets, 0) AS unique_author_sets",
-        "coalesce(best.order_date, array()) AS top_days",
-        "coalesce(best.revenue, array()) AS top_revenues",
-        "authors AS popular_authors",
-        "full_name AS top_customer_name",
-        "original_ids AS top_customer_ids",
-        "coalesce(total_revenue, 0) AS total_revenue",
+    """The sales report from ``order_totals`` and their ``leaders``: one row per shop in any input."""
+    book = best.where("per = 'book' AND place = 1").select(*BOOK)
+    account = best.where("per = 'account' AND place = 1").selectExpr(*ACCOUNT, "revenue AS spend")
+    facts = union_all(
+        totals.selectExpr("dataset", "if(order_date IS NULL, NULL, revenue) AS revenue"),
+        best.where("per = 'day'").selectExpr("dataset", "struct(place, order_date, revenue) AS day"),
+        accounts.select(*CUSTOMER).distinct().selectExpr("dataset", "true AS customer"),
+        author_sets(listings).selectExpr("dataset", "authors IS NOT NULL AS author_set"),
+        authors_of(book, clean_books(listings)),
+        customers_of(account, accounts),
+        *shops,
+    )
+    figures = named(
+        unique_users="count_if(customer)",
+        unique_author_sets="count_if(author_set)",
+        top_days="sort_array(collect_list(day)).order_date",
+        top_revenues="sort_array(collect_list(day)).revenue",
+        popular_authors="first(authors, true)",
+        top_customer_name="first(full_name, true)",
+        top_customer_ids="first(original_ids, true)",
+        total_revenue="coalesce(sum(revenue), 0)",
     )
+    return facts.groupBy("dataset").agg(*figures)
 
 
 def order_facts(

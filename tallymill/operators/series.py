@@ -94,7 +94,8 @@ def with_moving_averages(points: DataFrame, groups: Groups, window: int) -> Data
 
     ``partial_average`` uses whatever values there are; ``full_average`` needs all of them.
     """
-    framed = groups.trailing(points, window, partial_average="avg(value)", _present="count(value)")
+    aggregates = {"partial_average": "avg(value)", "_present": "count(value)"}
+    framed = groups.trailing(with_point_no(points, groups), "point_no", window, **aggregates)
     return derive(framed, full_average=f"if(_present = {window}, partial_average, NULL)").drop("_present")
 
 

@@ -19,7 +19,7 @@ DATE_HEADER = "Date"
 TOTAL = "total"
 
 # Most rows name each mine once; only the others pay for the search for repeats.
-_FIRST_CELLS = """CASE WHEN size(array_distinct(array_compact(cells.mine))) = size(cells) THEN cells
+_FIRST_CELLS = """CASE WHEN size(array_except(cells.mine, array(NULL))) = size(cells) THEN cells
     ELSE filter(cells, (cell, i) -> array_position(cells.mine, cell.mine) = i + 1) END"""
 
 
@@ -36,12 +36,16 @@ def from_wide(wide: DataFrame, ids: Sequence[str], date_column: str = DATE_HEADE
 
 
 def _read_cells(rows: DataFrame) -> DataFrame:
-    def read(cell: Column) -> Column:
-        return F.struct(cell["mine"].alias("series"), decimal_comma(cell["reading"]).alias("value"))
+    """Add ``measured_at`` and ``numbers``, which may still hold infinities, beside the cells."""
+    numbers = F.transform(F.col("cells.reading"), decimal_comma)
+    typed = {"measured_at": sheet_timestamp(F.col("date_text")), "numbers": numbers}
+    return derive(rows, cells=_FIRST_CELLS).withColumns(typed)
 
-    return derive(rows, cells=_FIRST_CELLS).withColumns(
-        {"measured_at": sheet_timestamp(F.col("date_text")), "readings": F.transform("cells", read)}
-    )
+
+def _with_total(rows: DataFrame) -> DataFrame:
+    total = F.aggregate("numbers", F.lit(0.0), lambda so_far, x: so_far + F.nvl(finite(x), F.lit(0.0)))
+    summed = _read_cells(rows).withColumns({"mines": F.col("cells.mine"), "total": total})
+    return summed.drop("date_text", "cells")
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
@@ -49,23 +53,28 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
     Unreadable cells are null and count as 0. The total takes the place of a mine of that name.
     """
-    total = finite(F.expr("aggregate(readings, 0D, (sum, r) -> sum + coalesce(r.value, 0D))"))
-    mines = F.expr(f"filter(readings, r -> r.series != '{TOTAL}')")
-    return _read_cells(rows).withColumns({"total": total, "readings": mines}).drop("date_text", "cells")
+    pairs = F.zip_with("mines", "numbers", lambda m, x: F.struct(m.alias("series"), finite(x).alias("value")))
+    readings = F.filter(pairs, lambda pair: pair["series"] != TOTAL)
+    typed = _with_total(rows).withColumns({"readings": readings, "total": finite(F.col("total"))})
+    return typed.drop("mines", "numbers")
 
 
 def points(rows: DataFrame) -> DataFrame:
     """One row of ``measured_at``, ``series`` and ``value`` per cell, and one per row for the total."""
-    with_total = f"array_append(readings, struct('{TOTAL}' AS series, total AS value))"
-    return typed_rows(rows).selectExpr("*", f"inline({with_total})").drop("readings", "total")
+    exploded = _with_total(rows).selectExpr("*", "posexplode(array_append(numbers, total)) AS (cell, value)")
+    series = F.expr(f"if(cell = size(mines), '{TOTAL}', nullif(mines[cell], '{TOTAL}'))")
+    named = exploded.withColumns({"series": series, "value": finite(F.col("value"))})
+    return named.where("series IS NOT NULL").drop("mines", "numbers", "total", "cell")
 
 
 def unreadable_cells(rows: DataFrame) -> DataFrame:
     """The ``header`` and ``text`` of every non-empty reading or date that cannot be read."""
-    every_cell = f"""array_append(
-        zip_with(cells, readings,
-            (c, r) -> struct(c.mine AS header, c.reading AS text, r.value IS NULL AS unread)),
-        struct('{DATE_HEADER}' AS header, date_text AS text, measured_at IS NULL AS unread))"""
     ids = [name for name in rows.columns if name not in ("date_text", "cells")]
-    faulty = f"inline(filter({every_cell}, c -> c.unread AND c.text != ''))"
-    return _read_cells(rows).selectExpr(*ids, faulty).drop("unread")
+    with_date = f"array_append(cells, struct('{DATE_HEADER}' AS mine, date_text AS reading))"
+    exploded = _read_cells(rows).selectExpr("*", f"posexplode({with_date}) AS (place, cell)")
+    place = F.col("place")
+    unread = F.when(place == F.size("numbers"), F.isnull("measured_at")).otherwise(
+        finite(F.get("numbers", place)).isNull()
+    )
+    faulty = exploded.where(unread).where("cell.reading != ''")
+    return faulty.selectExpr(*ids, "cell.mine AS header", "cell.reading AS text")

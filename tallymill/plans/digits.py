@@ -10,7 +10,6 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.network import Tensors
 from tallymill.operators import classifier, digits
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import union_all
@@ -34,6 +33,11 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "digit_samples"))
 
 
+def _publish(output: Output, name: str, scans: DataFrame) -> dict[str, DataFrame]:
+    with cached(scans):
+        return output.write_all(**{name: digits.usable(scans)}, unusable_scans=digits.unusable(scans))
+
+
 def decode_scan_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Decode the image files under ``folder``. Writes ``digit_scans`` and ``undecodable_files``."""
     with cached(read_image_files(spark, folder)) as files:
@@ -50,16 +54,8 @@ def scan_prepare(
     folder: str | None = None,
 ) -> DataFrame:
     """Images of any size as grey 28 by 28 model input. Writes ``features`` and ``unusable_scans``."""
-    scans = _scans(spark, data_dir, folder)
-    return Output(spark, target, "scan_prepare").write_all(
-        features=digits.prepare_scans(scans), unusable_scans=digits.unusable_scans(scans)
-    )["features"]
-
-
-def _publish_scores(output: Output, scans: DataFrame, network: Tensors) -> dict[str, DataFrame]:
-    return output.write_all(
-        scores=digits.score_scans(scans, network), unusable_scans=digits.unusable_scans(scans)
-    )
+    prepared = digits.prepare_scans(_scans(spark, data_dir, folder))
+    return _publish(Output(spark, target, "scan_prepare"), "features", prepared)["features"]
 
 
 def scan_scores(
@@ -71,8 +67,8 @@ def scan_scores(
 ) -> DataFrame:
     """Every image's ten probabilities and winning digit. Writes ``scores`` and ``unusable_scans``."""
     network = saved_network(spark, data_dir, model)
-    output = Output(spark, target, "scan_scores")
-    return _publish_scores(output, _scans(spark, data_dir, folder), network)["scores"].drop("folder")
+    scored = digits.score_scans(_scans(spark, data_dir, folder), network)
+    return _publish(Output(spark, target, "scan_scores"), "scores", scored)["scores"].drop("folder")
 
 
 def digit_folder_count(
@@ -84,9 +80,9 @@ def digit_folder_count(
 ) -> DataFrame:
     """Count each folder's images per digit. Writes ``scores`` and ``unusable_scans``."""
     network = saved_network(spark, data_dir, model)
-    output = Output(spark, target, "digit_folder_count")
-    stored = _publish_scores(output, _scans(spark, data_dir, folder), network)
-    return digits.folder_counts(stored["scores"], stored["unusable_scans"])
+    scored = digits.score_scans(_scans(spark, data_dir, folder), network)
+    stored = _publish(Output(spark, target, "digit_folder_count"), "scores", scored)
+    return digits.folder_counts(union_all(*stored.values()))
 
 
 def uncertain_scans(
@@ -154,17 +150,18 @@ def apply_classifier(spark: SparkSession, data_dir: str, saved: str, target: str
     Writes ``labels``, ``folder_counts`` and ``unusable_scans``.
     """
     output = Output(spark, target, "apply_classifier")
-    scans = _scans(spark, data_dir, None)
+    model = classifier.Classifier.load(saved)
     test = classifier.with_features(digits.usable_samples(_samples(spark, data_dir), "test"))
-    images = union_all(
-        test.selectExpr("'test' AS source", "sample_id AS image_id", "label", "features"),
-        digits.prepare_scans(scans).selectExpr("'scan' AS source", "scan_id AS image_id", "folder", "features"),
-    )
-    stored = output.write_all(
-        labels=classifier.predict(classifier.Classifier.load(saved), images),
-        unusable_scans=digits.unusable_scans(scans),
-    )
-    counts = digits.folder_counts(stored["labels"].where("source = 'scan'"), stored["unusable_scans"])
+    with cached(digits.prepare_scans(_scans(spark, data_dir, None))) as scans:
+        images = union_all(
+            test.selectExpr("'test' AS source", "sample_id AS image_id", "label", "features"),
+            digits.usable(scans).selectExpr("'scan' AS source", "scan_id AS image_id", "folder", "features"),
+        )
+        stored = output.write_all(
+            labels=classifier.predict(model, images), unusable_scans=digits.unusable(scans)
+        )
+    labelled_scans = stored["labels"].where("source = 'scan'")
+    counts = digits.folder_counts(union_all(labelled_scans, stored["unusable_scans"]))
     output.write("folder_counts", counts)
     return stored["labels"].select("source", "image_id", "label", "digit", "probabilities")
 

@@ -9,7 +9,7 @@ from tallymill.operators import orders, sheets
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet
 from tallymill.sources.models import load_network
-from tallymill.sources.tables import read_table, spread, table_path
+from tallymill.sources.tables import read_table, spread, table_path, tasks_for_small
 
 SERIES = ("sheet_id", "series")
 POINT = (*SERIES, "row_id")
@@ -29,7 +29,11 @@ def sheet_series(rows: DataFrame) -> SeriesSet:
     A series has at most one point per sheet row, so long ones are found from ``sheet_id`` alone.
     """
     points = sheets.points(spread(rows)).select(*POINT, "measured_at", "value")
-    return SeriesSet(points, SERIES, "row_id", HotGroups.find(rows, ["sheet_id"]))
+    long, tasks = HotGroups.find(rows, ["sheet_id"]), tasks_for_small(rows)
+    if tasks and not long:
+        # This is the windows' own shuffle. Left to Spark, its few bytes would go to a single task.
+        points = points.repartition(tasks, *SERIES)
+    return SeriesSet(points, SERIES, "row_id", long)
 
 
 def read_series(spark: SparkSession, data_dir: str) -> SeriesSet:

@@ -109,17 +109,17 @@ def bestseller_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's user id with most spend, whether or not the account is known."""
-    return sales.top_spenders(read_clean_orders(spark, data_dir))
+    return sales.top_spenders(sales.account_spending(read_clean_orders(spark, data_dir)))
 
 
 def most_popular_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors of each shop's single best-selling book."""
-    return sales.most_popular_authors(read_clean_orders(spark, data_dir), _books(spark, data_dir))
+    return sales.authors_of(bestseller_book(spark, data_dir), _books(spark, data_dir))
 
 
 def top_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and all ids of the customer behind each shop's highest-spending account."""
-    return sales.top_customers(read_clean_orders(spark, data_dir), _accounts(spark, data_dir))
+    return sales.customers_of(top_spender(spark, data_dir), _accounts(spark, data_dir))
 
 
 def order_facts(
@@ -198,31 +198,27 @@ def publish_sales_report(
     raw_orders: DataFrame,
     users: DataFrame,
     listings: DataFrame,
-    dataset: str | None = None,
-    shops: DataFrame | None = None,
+    dataset: str | None,
+    *shops: DataFrame,
 ) -> DataFrame:
     """Clean the three inputs and write the report's tables; returns ``key_figures``.
 
     With ``dataset``, the inputs are that shop's, and other shops' published rows stay.
-    ``shops`` lists the shops to report even if they have no rows.
+    ``shops`` lists shops to report even if they have no rows.
     """
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        if dataset is None:
-            return output.write(name, rows)
-        return output.replace_where(name, rows, "dataset", dataset)
-
     with cached(orders.parse_orders(raw_orders)) as parsed:
-        clean = materialize(orders.first_orders(parsed).drop("order_id"))
-        shops = clean.select("dataset").distinct() if shops is None else shops
-        accounts, daily = customers.normalize_accounts(users), sales.daily_revenue(clean)
+        totals = materialize(sales.order_totals(orders.first_orders(parsed)))
+        best = materialize(sales.leaders(totals))
+        accounts = customers.normalize_accounts(users)
+        days, best_days = (rows.where("order_date IS NOT NULL") for rows in (totals, best))
         tables = {
-            "key_figures": sales.key_figures(clean, accounts, listings, shops),
-            "top_days": sales.top_days(daily),
-            "daily_revenue": daily,
+            "key_figures": sales.key_figures(totals, best, accounts, listings, *shops),
+            "top_days": best_days.select("dataset", "place", "order_date", "revenue"),
+            "daily_revenue": days.select("dataset", "order_date", "order_count", "revenue"),
             "unreadable_orders": orders.unreadable_orders(parsed).distinct(),
         }
-        return concurrently(output.spark, (partial(publish, *table) for table in tables.items()))[0]
+        writes = (partial(output.replace, name, rows, "dataset", dataset) for name, rows in tables.items())
+        return concurrently(output.spark, writes)[0]
 
 
 def sales_report(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.sales import publish_sales_report
-from tallymill.scratch import cached
+from tallymill.scratch import cached, materialize
 from tallymill.sources import shop_files
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source, spread
@@ -86,21 +86,14 @@ def sales_report_from_files(
     ``dataset``, only that shop's rows.
     """
     output = Output(spark, target, "sales_report_from_files")
-    with (
-        cached(shop_files.parse_shop_files(_files(spark, data_dir, folder, dataset))) as parsed,
-        cached(shop_files.folder_status(parsed)) as status,
-    ):
-        skipped = status.where("NOT usable")
-        if dataset is None:
-            skipped = output.write("skipped_folders", skipped)
-        else:
-            skipped = output.replace_where("skipped_folders", skipped, "dataset", dataset)
-        usable = parsed.join(skipped, "dataset", "left_anti")
-        return publish_sales_report(
-            output,
-            shop_files.order_rows(usable).withColumnRenamed("record_no", "order_id"),
-            shop_files.user_rows(usable).withColumnRenamed("record_no", "row_id"),
-            shop_files.book_rows(usable).withColumnRenamed("record_no", "row_id"),
-            dataset,
-            shops=status.where("usable").select("dataset"),
-        )
+    parsed = materialize(shop_files.parse_shop_files(_files(spark, data_dir, folder, dataset)))
+    skipped = output.replace("skipped_folders", shop_files.folder_status(parsed).where("NOT usable"), "dataset", dataset)
+    usable = parsed.join(skipped, "dataset", "left_anti")
+    return publish_sales_report(
+        output,
+        shop_files.order_rows(usable).withColumnRenamed("record_no", "order_id"),
+        shop_files.user_rows(usable).withColumnRenamed("record_no", "row_id"),
+        shop_files.book_rows(usable).withColumnRenamed("record_no", "row_id"),
+        dataset,
+        usable.select("dataset"),
+    )

@@ -12,6 +12,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets adaptive execution size the partitions of cached results as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job or stream comes back to more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one application per session, a class loader per session only slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import broadcast_if_small, join_on
+from tallymill.operators.joins import with_keys_in
 from tallymill.operators.ranking import keep_last
 from tallymill.sources import filesystem
 
@@ -56,7 +56,7 @@ class KeyedTable:
         folders += [self._folder("changes", v) for v in self.versions() if base < v < limit]
         rows = self._scan(folders)
         if folders and matching is not None:
-            rows = join_on(rows, broadcast_if_small(matching), matching.columns, "left_semi")
+            rows = with_keys_in(rows, matching)
         if len(folders) > 1 and not self.insert_only:
             rows = keep_last(rows, self.keys, ["version"])
         return rows.where("NOT deleted").drop("deleted")

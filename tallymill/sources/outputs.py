@@ -65,8 +65,10 @@ class Output:
         # A folder name cannot tell the empty text from null.
         return self.read(name, rows).fillna({column: ""}).select(*rows.columns)
 
-    def replace_where(self, name: str, rows: DataFrame, column: str, value: str) -> DataFrame:
-        """Replace the rows with ``column = value`` in a small, unpartitioned table."""
+    def replace(self, name: str, rows: DataFrame, column: str, value: str | None) -> DataFrame:
+        """Replace the rows with ``column = value`` in a small table, or all rows if it is None."""
+        if value is None:
+            return self.write(name, rows)
         if filesystem.exists(self.spark, self.path(name)):
             others = self.read(name, rows).where(F.col(column) != value)
             rows = materialize(rows.unionByName(others))

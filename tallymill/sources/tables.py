@@ -57,18 +57,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 
+def tasks_for_small(scan: DataFrame) -> int | None:
+    """How many tasks suit a scan that is too small to occupy all cores by itself; else None."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
+    return tasks if tasks > 1 and size < cores * _ROW_GROUP_BYTES else None
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan with too few row groups among the cores, ahead of costly per-row work.
 
     Rows are placed by the hash of the first column, their id. A table that is large enough to
     occupy the cluster by itself is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
-        return scan
-    return scan.repartition(tasks, scan.columns[0])
+    tasks = tasks_for_small(scan)
+    return scan.repartition(tasks, scan.columns[0]) if tasks else scan
 
 
 def require_one_source(data_dir: str | None, folder: str | None) -> None:

@@ -21,10 +21,9 @@ def stream_digit_counts(
     """Classify arriving images and keep ``folder_counts`` current; others go to ``unusable_scans``."""
     network = saved_network(spark, data_dir, model)
     feed = Feed(spark, "digit_scans", data_dir, target, folder, batches)
-    unusable = digits.unusable_scans(feed.rows)
-    counts = digits.folder_counts(digits.score_scans(feed.rows, network), unusable)
+    counts = digits.folder_counts(digits.score_scans(feed.rows, network))
     table = KeyedTable(spark, feed.output.path("folder_counts"), counts.schema, ["folder", "digit"])
     feed.upsert_into(table, counts)
-    feed.append_to("unusable_scans", unusable)
+    feed.append_to("unusable_scans", digits.unusable(digits.check_scans(feed.rows)))
     feed.run()
     return table.read().drop("version")

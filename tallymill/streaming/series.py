@@ -72,7 +72,7 @@ def stream_zscore_alerts(
 
     def update(points: DataFrame, batch_id: int) -> None:
         hot = HotGroups.find(points, SERIES)
-        stored = history.read(matching=points.select(*SERIES).distinct(), before=batch_id)
+        stored = history.read(matching=points.select(*SERIES), before=batch_id)
         continued = skew_join(points, stored, SERIES, hot=hot)
         raised = per_group(continued, SERIES, ["received_at", "row_id"], judge, hot)
         added = points.groupBy(*SERIES).agg(*named(added=moments_of("value")))
@@ -109,7 +109,7 @@ def stream_moving_average_alerts(
     alerts = KeyedTable(spark, feed.output.path("alerts"), f"{point}, average double, distance double", POINT)
 
     def rejudge(points: DataFrame, groups: Groups) -> DataFrame:
-        marked = detector.mark(groups.trailing(points, window, affected="max(is_new)"), groups)
+        marked = groups.trailing(detector.mark(points, groups), "point_no", window, affected="max(is_new)")
         revised = marked.where(f"affected AND ({detector.flag} OR is_new IS NULL)")
         return derive(revised, deleted=f"NOT {detector.flag}")
 

@@ -1,5 +1,3 @@
-import pytest
-
 from tallymill.plans import files
 from tallymill.sources.files import list_files, with_content, write_files
 from tests.brute_force import files as slow
