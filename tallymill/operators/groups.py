@@ -232,5 +232,7 @@ def per_group(
     hot = HotGroups.find(rows, keys) if hot is None else hot
     if not hot:
         return analysis(rows, WholeGroups(keys, order))
+    if hot.has_more:
+        return analysis(materialize(rows), SplitGroups(keys, order))
     ordinary = analysis(hot.outside(rows), WholeGroups(keys, order))
     return ordinary.unionByName(analysis(materialize(hot.inside(rows)), SplitGroups(keys, order)))

@@ -18,9 +18,8 @@ BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
 _DEFAULT_TASK_ROWS = 1_000_000
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Only this many of the largest groups count as hot, which bounds the list that is broadcast. Any
-# group beyond them holds under 1/100,000 of the table and takes the ordinary, equally exact path.
-_MAX_HOT_GROUPS = 100_000
+# The most hot groups that are listed by name. Each of the others holds under 1/10,000 of the rows.
+_MAX_LISTED = 10_000
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -70,29 +69,36 @@ def union_all(*parts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The values of ``keys`` that have too many rows for one task. False if there are none."""
+    """The values of ``keys`` that have too many rows for one task. False if there are none.
+
+    Groups are listed by the hash of their keys in a plain filter, which Spark pushes down to the
+    scan. A group that happens to share a listed hash is merely treated as hot too.
+    """
 
     keys: Sequence[str] = ()
-    members: DataFrame | None = None
+    is_listed: str | None = None
+    # Whether there are further hot groups, smaller than all the listed ones.
+    has_more: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    def find(cls, rows: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED) -> HotGroups:
         """Count the groups, in one pre-aggregated pass over the key columns."""
-        spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-        oversized = sizes.where(f"_rows > {task_rows(spark)}")
-        largest = oversized.orderBy(F.desc("_rows")).limit(_MAX_HOT_GROUPS).drop("_rows")
-        found = largest.toArrow()
-        return cls(keys, spark.createDataFrame(found, largest.schema) if found.num_rows else None)
+        types = dict(rows.dtypes)
+        code = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
+        sizes = rows.selectExpr(f"{code} AS code").groupBy("code").count()
+        oversized = sizes.where(f"count > {task_rows(rows.sparkSession)}")
+        largest = oversized.orderBy(F.desc("count")).take(max_listed + 1)
+        codes = ", ".join(f"{group.code}L" for group in largest[:max_listed])
+        return cls(keys, f"{code} IN ({codes})" if codes else None, len(largest) > max_listed)
 
     def __bool__(self) -> bool:
-        return self.members is not None
+        return self.is_listed is not None
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return join_on(rows, F.broadcast(self.members), self.keys, "left_semi")
+        return rows.where(self.is_listed)
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return join_on(rows, F.broadcast(self.members), self.keys, "left_anti")
+        return rows.where(f"NOT {self.is_listed}")
 
 
 def skew_join(

@@ -20,7 +20,7 @@ from tallymill.operators.detectors import (
 )
 from tallymill.operators.groups import Groups
 from tallymill.operators.joins import skew_join, union_all
-from tallymill.operators.series import SeriesSet, with_mean_and_std, with_quartiles
+from tallymill.operators.series import SeriesSet, with_mean_and_std, with_point_no, with_quartiles
 from tallymill.operators.settings import THRESHOLDS, WINDOW
 from tallymill.scratch import materialize
 
@@ -63,7 +63,8 @@ def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
         points = with_grubbs_p(points, groups, side, THRESHOLDS["grubbs"].high)
         points = extreme_first(groups, side).running(points, f"p_{side}", "max", f"p_{side}")
     points = with_mean_and_std(with_quartiles(points, groups), groups)
-    points = groups.trailing(points, WINDOW.high, recent="collect_list(coalesce(value, double('NaN')))")
+    recent = "collect_list(coalesce(value, double('NaN')))"
+    points = groups.trailing(with_point_no(points, groups), "point_no", WINDOW.high, recent=recent)
     total = "aggregate(slice(recent, -window_rows, window_rows), 0D, (sum, x) -> sum + x)"
     average = f"if(size(recent) >= window_rows, nanvl({total} / window_rows, NULL), NULL)"
     score = f"""CASE detector WHEN 'iqr' THEN {IQR_SCORE} WHEN 'zscore' THEN abs({Z})
