@@ -48,6 +48,12 @@ def decimal_comma(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), number)
 
 
+def uri_path(uri: Column) -> Column:
+    """The plain path of a file's URI, in which a plus sign stands for itself."""
+    path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 

@@ -16,6 +16,11 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks, as headers may."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Add a column that is costly to compute and will be filtered or joined on.
 

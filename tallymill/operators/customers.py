@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import digits_only, null_if_token
 from tallymill.operators.columns import derive, named
+from tallymill.operators.groups import Groups, per_group
+from tallymill.operators.joins import HotGroups
 
 # What identifies a customer. An account without a phone stays alone, under its own row id.
 CUSTOMER = ("dataset", "phone", "lone_row")
 CONTACT = ("full_name", "address", "email")
 ACCOUNT = ("dataset", "user_id")
 
+# Row ids are unique, so a run of ids that agree but for this many bits has at most a million rows.
+_RUN_BITS = 20
+
+
+def _first_known(name: str, order: str) -> str:
+    return f"min_by({name}, if({name} IS NULL, NULL, {order}))"
+
 
 def normalize_accounts(users: DataFrame) -> DataFrame:
     """Read null tokens as null, reduce phones to their digits and add the ``CUSTOMER`` columns."""
@@ -27,16 +36,15 @@ def contributions(accounts: DataFrame, *keep: str) -> DataFrame:
     return accounts.selectExpr(*CUSTOMER, "struct(row_id, user_id) AS account", *offers, *keep)
 
 
-def fold_contributions(offered: DataFrame, **more: str) -> DataFrame:
+def fold_contributions(offered: DataFrame, *by: str, **more: str) -> DataFrame:
     """One row per customer, with the row tags still on, so that more accounts can be folded in."""
-    return offered.groupBy(*CUSTOMER).agg(
-        *named(
-            customer_key="min(account.row_id)",
-            **{name: f"min({name})" for name in CONTACT},
-            accounts="sort_array(collect_set(account))",
-            **more,
-        )
+    figures = named(
+        customer_key="min(account.row_id)",
+        **{name: f"min({name})" for name in CONTACT},
+        accounts="sort_array(collect_set(account))",
+        **more,
     )
+    return offered.groupBy(*CUSTOMER, *by).agg(*figures)
 
 
 def as_customers(folded: DataFrame, *keep: str) -> DataFrame:
@@ -51,18 +59,43 @@ def as_customers(folded: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def merge_accounts(accounts: DataFrame, *keep: str) -> DataFrame:
+def merge_accounts(accounts: DataFrame, hot: HotGroups, *keep: str) -> DataFrame:
     """One row per customer: the first known name, address and email, and all ids in row order.
 
-    ``keep`` names further columns that are equal within a customer.
+    ``hot`` marks phones with very many accounts, such as placeholders. These are sorted and merged
+    in runs of row ids, in parallel, so that the task that makes the customer's row receives no
+    more than the finished list. ``keep`` names further columns that are equal within a customer.
     """
-    kept = {name: f"first({name})" for name in keep if name not in CUSTOMER}
-    return as_customers(fold_contributions(contributions(accounts, *keep), **kept), *keep)
+
+    def merged(rows: DataFrame, *by: str) -> DataFrame:
+        return as_customers(fold_contributions(contributions(rows, *by), *by), "lone_row", *by)
+
+    if not hot:
+        return merged(accounts, *keep).drop("lone_row")
+    runs = merged(derive(hot.inside(accounts), run=f"shiftright(row_id, {_RUN_BITS})"), *keep, "run")
+    figures = named(
+        customer_key="min(customer_key)",
+        **{name: _first_known(name, "run") for name in CONTACT},
+        original_ids="flatten(sort_array(collect_list(struct(run, original_ids))).original_ids)",
+    )
+    joined = runs.groupBy(*CUSTOMER, *keep).agg(*figures)
+    return merged(hot.outside(accounts), *keep).unionByName(joined).drop("lone_row")
+
+
+def memberships(accounts: DataFrame) -> DataFrame:
+    """The merge as one row per account, for phones whose id list would not fit into any row."""
+
+    def number(rows: DataFrame, groups: Groups) -> DataFrame:
+        numbered = groups.position(rows, "account_no")
+        return groups.totals(numbered, customer_key="min(row_id)", account_count="count(*)")
+
+    members = per_group(accounts.select("row_id", "user_id", *CUSTOMER), CUSTOMER, ["row_id"], number)
+    return members.select("row_id", *ACCOUNT, "customer_key", "account_no", "account_count")
 
 
 def customer_names(accounts: DataFrame) -> DataFrame:
     """Each customer's key and name. Its size does not depend on how many accounts share a phone."""
-    first_name = "min_by(full_name, if(full_name IS NULL, NULL, row_id))"
+    first_name = _first_known("full_name", "row_id")
     return accounts.groupBy(*CUSTOMER).agg(*named(customer_key="min(row_id)", full_name=first_name))
 
 

@@ -148,7 +148,7 @@ class SplitGroups(Groups):
         blocks = self._blocks(rows)
         parts = blocks.groupBy(*self._block_keys).agg(*named(_part=f"{function}({value})"))
         carries = derive(parts, _carry=f"{function}(_part) {self._earlier_blocks}")
-        local = self._inside_blocks.running(blocks, name, function, value)
+        local = self._inside_blocks.running(_one_per_task(blocks), name, function, value)
         return self._continued(local, carries, name, _CONTINUE[function].format("_carry", name))
 
     def moments(self, rows, name, value, inclusive=True):
@@ -169,7 +169,7 @@ class SplitGroups(Groups):
                 'squares', sum(_part.squares + coalesce({moved}, 0)) {earlier},
                 'low', min(_part.low) {earlier}, 'high', max(_part.high) {earlier})""",
         )
-        local = self._inside_blocks.moments(blocks, name, value, inclusive)
+        local = self._inside_blocks.moments(_one_per_task(blocks), name, value, inclusive)
         return self._continued(local, carries, name, merged_moments("_carry", name))
 
     def trailing(self, rows, place, size, **aggregates):
@@ -208,6 +208,12 @@ class SplitGroups(Groups):
         return derive(joined, **{name: formula}).drop("_block", "_serial", "_carry")
 
 
+def _one_per_task(blocks: DataFrame) -> DataFrame:
+    """The shuffle for a window inside blocks. Hashing would put several into one task by chance."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartitionById(tasks, F.col("_block"))
+
+
 def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     summary = materialize(summary)
     if fits_broadcast(summary):

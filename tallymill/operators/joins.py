@@ -35,11 +35,14 @@ def _bytes_of(field: StructField) -> str:
     return "16L"
 
 
+def _fits(rows: DataFrame) -> str:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return f"coalesce(sum({' + '.join(map(_bytes_of, rows.schema))}), 0) <= {limit}"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` may be broadcast. Runs a job, so pass stored or cached rows."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join(_bytes_of(field) for field in rows.schema)
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return rows.selectExpr(_fits(rows)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -56,8 +59,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, a stored or cached frame of key columns."""
-    if fits_broadcast(wanted):
+    """The rows whose keys occur in ``wanted``, a stored or cached frame of key columns.
+
+    The range of the wanted ids and dates becomes a filter, so the scan skips files outside it.
+    """
+    ordered = [name for name, kind in wanted.dtypes if kind in ("int", "bigint", "date")]
+    fits, *ranges = wanted.selectExpr(_fits(wanted), *(f"(min({c}), max({c}))" for c in ordered)).first()
+    for name, (low, high) in zip(ordered, ranges):
+        rows = rows.where(F.col(name).between(low, high) | F.isnull(name))
+    if fits:
         return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
     return join_on(rows, broadcast_if_small(materialize(wanted.distinct())), wanted.columns, "left_semi")
 

@@ -79,7 +79,8 @@ def customers_of(winners: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     owners = account_owners(skew_join(accounts, winners, ACCOUNT, "inner"), "spend")
     owners = owners.withColumnRenamed("user_id", "winner")
-    merged = merge_accounts(skew_join(accounts, owners, CUSTOMER, "inner"), "winner", "spend")
+    hot = HotGroups.find(accounts, CUSTOMER)
+    merged = merge_accounts(skew_join(accounts, owners, CUSTOMER, "inner", hot), hot, "winner", "spend")
     return merged.selectExpr("dataset", "winner AS user_id", "spend", "full_name", "original_ids")
 
 

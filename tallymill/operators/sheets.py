@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import sheet_timestamp
 from tallymill.functions.text import decimal_comma, finite
-from tallymill.operators.columns import derive
+from tallymill.operators.columns import column_named, derive
 
 DATE_HEADER = "Date"
 TOTAL = "total"
@@ -27,7 +27,7 @@ def from_wide(wide: DataFrame, ids: Sequence[str], date_column: str = DATE_HEADE
     """Sheet rows from an ordinary wide frame: every column but ``ids`` and the date is a mine."""
 
     def text(name: str) -> Column:
-        return F.col(f"`{name.replace('`', '``')}`").cast("string")
+        return column_named(name).cast("string")
 
     mines = [name for name in wide.columns if name not in (*ids, date_column)]
     cells = [F.struct(F.lit(name).alias("mine"), text(name).alias("reading")) for name in mines]

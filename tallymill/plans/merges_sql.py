@@ -2,7 +2,7 @@
 
 from tallymill.plans.sales_sql import (
     CLEAN_ORDERS,
-    CUSTOMERS_WITH_ARRIVALS,
+    CUSTOMERS_WITH_MEMBERS,
     DAILY_REVENUE,
     IS_FIRST_ORDER,
     PARSED_ORDERS,
@@ -32,7 +32,7 @@ FROM published JOIN ({DAILY_REVENUE}) USING (dataset, order_date)
 WHERE old_orders != order_count OR old_revenue != revenue"""
 
 CUSTOMERS_UPSERT = f"""
-SELECT * EXCLUDE arrivals,
-       CASE WHEN list_min(arrivals) >= {_CUTOFF} THEN 'inserted'
-            WHEN list_max(arrivals) < {_CUTOFF} THEN 'unchanged' ELSE 'updated' END AS action
-FROM ({CUSTOMERS_WITH_ARRIVALS})"""
+SELECT * EXCLUDE members,
+       CASE WHEN list_min([m.received_at FOR m IN members]) >= {_CUTOFF} THEN 'inserted'
+            WHEN list_max([m.received_at FOR m IN members]) < {_CUTOFF} THEN 'unchanged' ELSE 'updated' END AS action
+FROM ({CUSTOMERS_WITH_MEMBERS})"""

@@ -11,6 +11,7 @@ from tallymill.functions.dates import date_token
 from tallymill.operators import books, customers, estimates, orders, sales
 from tallymill.operators.dates import with_any_date
 from tallymill.operators.identity import identity_clusters
+from tallymill.operators.joins import HotGroups
 from tallymill.plans.inputs import read_clean_orders
 from tallymill.scratch import cached, materialize
 from tallymill.sources.outputs import Output, concurrently
@@ -73,10 +74,16 @@ def clean_orders(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def merge_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each shop's accounts by phone into customers with all their ids. Writes ``customers``."""
-    merged = customers.merge_accounts(_accounts(spark, data_dir))
+    accounts = _accounts(spark, data_dir)
+    merged = customers.merge_accounts(accounts, HotGroups.find(accounts, customers.CUSTOMER))
     return Output(spark, target, "merge_users").write("customers", merged)
 
 
+def customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with its customer and its place among that customer's accounts."""
+    return customers.memberships(_accounts(spark, data_dir))
+
+
 def clean_books(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Drop repeated listings and sort each book's authors. Writes ``clean_books``."""
     return Output(spark, target, "clean_books").write("clean_books", _books(spark, data_dir))

@@ -76,7 +76,7 @@ IS_FIRST_ORDER = "order_id = min(order_id) OVER (PARTITION BY dataset, user_id,
 
 CLEAN_ORDERS = f"SELECT * EXCLUDE received_at FROM ({PARSED_ORDERS}) QUALIFY {IS_FIRST_ORDER}"
 
-CUSTOMERS_WITH_ARRIVALS = f"""
+CUSTOMERS_WITH_MEMBERS = f"""
 WITH accounts AS (
     SELECT row_id, dataset, user_id, received_at,
            regexp_replace({_present("phone")}, '[^0-9]', '', 'g') AS phone,
@@ -89,10 +89,15 @@ SELECT min(row_id) AS customer_key, dataset, phone,
        any_value(address ORDER BY row_id) AS address,
        any_value(email ORDER BY row_id) AS email,
        list(user_id ORDER BY row_id) AS original_ids,
-       list(received_at) AS arrivals
+       list({{'row_id': row_id, 'received_at': received_at}} ORDER BY row_id) AS members
 FROM accounts GROUP BY dataset, phone, if(phone IS NULL, row_id, NULL)"""
 
-MERGE_USERS = f"SELECT * EXCLUDE arrivals FROM ({CUSTOMERS_WITH_ARRIVALS})"
+MERGE_USERS = f"SELECT * EXCLUDE members FROM ({CUSTOMERS_WITH_MEMBERS})"
+
+CUSTOMER_ACCOUNTS = f"""
+SELECT unnest(members).row_id AS row_id, dataset, unnest(original_ids) AS user_id, customer_key,
+       unnest(range(len(members))) AS account_no, len(members) AS account_count
+FROM ({CUSTOMERS_WITH_MEMBERS})"""
 
 CLEAN_BOOKS = r"""
 SELECT row_id, dataset, book_id, title,

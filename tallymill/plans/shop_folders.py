@@ -1,35 +1,45 @@
-"""Jobs over shops whose users, orders and books are still files in a folder."""
+"""Jobs over shops whose users, orders and books are still files.
 
-from __future__ import annotations
+They read the ``shop_files`` table in ``data_dir`` or, with ``folder``, the real ``DATA<number>``
+folders in it. Records are numbered in file order.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import broadcast_if_small
 from tallymill.plans.sales import publish_sales_report
-from tallymill.scratch import cached, materialize
-from tallymill.sources import shop_files
 from tallymill.sources.outputs import Output
+from tallymill.sources.shop_files import BOOKS, ORDERS, USERS, ShopInputs, folder_status, parse_shop_files
+from tallymill.sources.shop_folders import read_shop_folders
 from tallymill.sources.tables import read_table, require_one_source, spread
 
 
-def _files(
-    spark: SparkSession, data_dir: str | None, folder: str | None, dataset: str | None = None
-) -> DataFrame:
+def _inputs(
+    spark: SparkSession,
+    data_dir: str | None,
+    folder: str | None,
+    dataset: str | None = None,
+    only: str | None = None,
+) -> ShopInputs:
     require_one_source(data_dir, folder)
     if folder:
-        return shop_files.read_shop_folders(spark, folder, dataset)
+        return read_shop_folders(spark, folder, dataset, only)
     files = read_table(spark, data_dir, "shop_files")
-    return spread(files.where(F.col("file_path").startswith(f"data/{dataset}/")) if dataset else files)
+    if dataset is not None:
+        files = files.where(F.col("file_path").startswith(f"data/{dataset}/"))
+    return parse_shop_files(spread(files), only)
 
 
 def _ingest(
-    files: DataFrame, name: str, rows_of: Callable[[DataFrame], DataFrame], output: Output
+    spark: SparkSession, data_dir: str | None, target: str | None, folder: str | None, name: str
 ) -> DataFrame:
-    with cached(shop_files.parse_shop_files(files, only=name)) as parsed:
-        unreadable = shop_files.unreadable_files(parsed)
-        return output.write_all(records=rows_of(parsed), unreadable_files=unreadable)["records"]
+    files, rows = _inputs(spark, data_dir, folder, only=name)
+    unreadable = files.where("problem IS NOT NULL").drop("record_count")
+    Output(spark, target, "shop_files").write("unreadable_files", unreadable)
+    return rows[name]
 
 
 def read_users_csv(
@@ -38,9 +48,8 @@ def read_users_csv(
     target: str | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Every shop's ``users.csv`` as numbered rows. Writes ``records`` and ``unreadable_files``."""
-    output = Output(spark, target, "read_users_csv")
-    return _ingest(_files(spark, data_dir, folder), shop_files.USERS, shop_files.user_rows, output)
+    """Every shop's ``users.csv`` as rows, with null tokens as null. Writes ``unreadable_files``."""
+    return _ingest(spark, data_dir, target, folder, USERS)
 
 
 def read_orders_parquet(
@@ -49,9 +58,8 @@ def read_orders_parquet(
     target: str | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Every shop's ``orders.parquet`` as numbered rows. Writes ``records`` and ``unreadable_files``."""
-    output = Output(spark, target, "read_orders_parquet")
-    return _ingest(_files(spark, data_dir, folder), shop_files.ORDERS, shop_files.order_rows, output)
+    """Every shop's ``orders.parquet`` as rows, with values unchanged. Writes ``unreadable_files``."""
+    return _ingest(spark, data_dir, target, folder, ORDERS)
 
 
 def read_books_yaml(
@@ -60,17 +68,15 @@ def read_books_yaml(
     target: str | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Every shop's ``books.yaml`` as numbered rows. Writes ``records`` and ``unreadable_files``."""
-    output = Output(spark, target, "read_books_yaml")
-    return _ingest(_files(spark, data_dir, folder), shop_files.BOOKS, shop_files.book_rows, output)
+    """Every shop's ``books.yaml`` as rows, with values as written. Writes ``unreadable_files``."""
+    return _ingest(spark, data_dir, target, folder, BOOKS)
 
 
 def shop_folder_check(
     spark: SparkSession, data_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Whether each shop folder has its three inputs and all of them can be read."""
-    parsed = shop_files.parse_shop_files(_files(spark, data_dir, folder))
-    return shop_files.folder_status(parsed).drop("problems")
+    return folder_status(_inputs(spark, data_dir, folder).files).drop("problems")
 
 
 def sales_report_from_files(
@@ -86,14 +92,18 @@ def sales_report_from_files(
     ``dataset``, only that shop's rows.
     """
     output = Output(spark, target, "sales_report_from_files")
-    parsed = materialize(shop_files.parse_shop_files(_files(spark, data_dir, folder, dataset)))
-    skipped = output.replace("skipped_folders", shop_files.folder_status(parsed).where("NOT usable"), "dataset", dataset)
-    usable = parsed.join(skipped, "dataset", "left_anti")
+    files, rows = _inputs(spark, data_dir, folder, dataset)
+    skipped = output.replace("skipped_folders", folder_status(files).where("NOT usable"), "dataset", dataset)
+    skipped = broadcast_if_small(skipped.select("dataset"))
+
+    def usable(records: DataFrame, id_column: str) -> DataFrame:
+        return records.join(skipped, "dataset", "left_anti").withColumnRenamed("record_no", id_column)
+
     return publish_sales_report(
         output,
-        shop_files.order_rows(usable).withColumnRenamed("record_no", "order_id"),
-        shop_files.user_rows(usable).withColumnRenamed("record_no", "row_id"),
-        shop_files.book_rows(usable).withColumnRenamed("record_no", "row_id"),
+        usable(rows[ORDERS], "order_id"),
+        usable(rows[USERS], "row_id"),
+        usable(rows[BOOKS], "row_id"),
         dataset,
-        usable.select("dataset"),
+        files.select("dataset").join(skipped, "dataset", "left_anti"),
     )

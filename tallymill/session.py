@@ -17,6 +17,11 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With one application per session, a class loader per session only slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streams remember every key, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

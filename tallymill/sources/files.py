@@ -61,13 +61,16 @@ def _list_level(folders: DataFrame, root: str) -> DataFrame:
     return materialize(folders.select("file_path").mapInArrow(children, _ENTRY_SCHEMA))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder``: its relative ``file_path``, ``size_bytes`` and ``modified_at``."""
+def list_files(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
+    """Every file in ``folder``, or only ``under`` a subfolder, with its size and time of change.
+
+    ``file_path`` is relative to ``folder``.
+    """
     root = absolute(folder)
     filesystem, base = locate(root)
-    if filesystem.get_file_info(base).type != fs.FileType.Directory:
-        raise NotADirectoryError(f"{folder} is not a folder")
-    levels = [_list_level(spark.sql("SELECT '' AS file_path"), root)]
+    if filesystem.get_file_info(posixpath.join(base, under)).type != fs.FileType.Directory:
+        raise NotADirectoryError(f"{posixpath.join(folder, under)} is not a folder")
+    levels = [_list_level(spark.sql("SELECT ? AS file_path", [under]), root)]
     while count := (subfolders := levels[-1].where("is_folder")).count():
         tasks = min(count, spark.sparkContext.defaultParallelism)
         levels.append(_list_level(subfolders.repartition(tasks, "file_path"), root))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from tallymill.functions.text import parent_folder
+from tallymill.functions.text import parent_folder, uri_path
 from tallymill.operators.ranking import number_rows
 from tallymill.sources import filesystem
 from tallymill.sources.files import list_files, visible
@@ -34,12 +34,14 @@ def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark's source passes over empty files and names that start with an underscore. They are taken
     from a listing, so that they too are reported as not decoded.
     """
-    # Origins are URIs, in which a plus sign stands for itself.
-    origin = F.url_decode(F.replace(F.parse_url("origin", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     prefix = filesystem.path_part(spark, folder).rstrip("/") + "/"
     images = spark.read.format("image").option("recursiveFileLookup", "true").load(folder)
     decoded = images.select("image.*").where("height > 0").select(
-        F.substr(origin, F.lit(len(prefix) + 1)).alias("file_path"), "height", "width", "nChannels", "data"
+        F.substr(uri_path(F.col("origin")), F.lit(len(prefix) + 1)).alias("file_path"),
+        "height",
+        "width",
+        "nChannels",
+        "data",
     )
     listing = number_rows(visible(list_files(spark, folder)).select("file_path"), [], ["file_path"])
     return listing.join(decoded, "file_path", "left").select(

@@ -7,18 +7,22 @@ from shop to shop, and a broken file is reported with its ``problem`` instead of
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import yaml
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallymill.functions import csv_text
 from tallymill.functions.text import null_if_token, whole_number
 from tallymill.operators.columns import computed_once, derive, named
-from tallymill.sources.files import list_files, with_content
+from tallymill.scratch import materialize
+
+S = TypeVar("S")
+T = TypeVar("T")
 
 USERS, ORDERS, BOOKS = "users.csv", "orders.parquet", "books.yaml"
 
@@ -51,9 +55,23 @@ _ORDER = pa.struct(ORDER_FIELDS.values())
 _BOOK = pa.struct({column: pa.string() for column in BOOK_FIELDS.values()})
 
 
-def _parse_orders(content: bytes) -> pa.Array:
-    file = pq.ParquetFile(pa.BufferReader(content))
-    found = {field.name: field.type for field in file.schema_arrow}
+class ShopInputs(NamedTuple):
+    # One row per file: dataset, file_name, problem and, if it is a readable input, record_count.
+    files: DataFrame
+    # By file name, the records of the readable files, each with its dataset and record_no.
+    rows: dict[str, DataFrame]
+
+
+def attempt(read: Callable[[S], T], source: S) -> tuple[T | None, str | None]:
+    """What ``read`` returns, or else the problem that it has with its source."""
+    try:
+        return read(source), None
+    except (ValueError, KeyError, OSError, pa.ArrowException, yaml.YAMLError) as error:
+        return None, " ".join(str(error).split())
+
+
+def check_order_schema(schema: pa.Schema) -> None:
+    found = {field.name: field.type for field in schema}
     for name, field in ORDER_FIELDS.items():
         kind = found.get(name, pa.null())
         kind = kind.value_type if pa.types.is_dictionary(kind) else kind
@@ -61,6 +79,11 @@ def _parse_orders(content: bytes) -> pa.Array:
             raise ValueError(f"no integer column {name}")
         if field.type == pa.string() and kind not in (pa.string(), pa.large_string(), pa.string_view()):
             raise ValueError(f"no text column {name}")
+
+
+def _parse_orders(content: bytes) -> pa.Array:
+    file = pq.ParquetFile(pa.BufferReader(content))
+    check_order_schema(file.schema_arrow)
     table = file.read(list(ORDER_FIELDS), use_threads=False)
     columns = [table[name].cast(field.type).combine_chunks() for name, field in ORDER_FIELDS.items()]
     return pa.StructArray.from_arrays(columns, type=_ORDER)
@@ -94,14 +117,10 @@ def _parsed_in_python(content: Column, parse: Callable[[bytes], pa.Array], recor
     def read(contents: pa.Array) -> pa.Array:
         problems, parts, offsets = [], [pa.array([], record)], [0]
         for content in contents:
-            problem, found = None, parts[0]
-            try:
-                found = parse(content.as_py()) if content.is_valid else found
-            except (ValueError, KeyError, OSError, pa.ArrowException, yaml.YAMLError) as error:
-                problem = " ".join(str(error).split())
+            found, problem = attempt(parse, content.as_py()) if content.is_valid else (None, None)
             problems.append(problem)
-            parts.append(found)
-            offsets.append(offsets[-1] + len(found))
+            parts.append(parts[0] if found is None else found)
+            offsets.append(offsets[-1] + len(parts[-1]))
         lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
         return pa.StructArray.from_arrays([pa.array(problems, pa.string()), lists], type=result)
 
@@ -120,12 +139,7 @@ def _parsed_csv(text: Column, header: Column) -> Column:
     )
 
 
-def parse_shop_files(files: DataFrame, only: str | None = None) -> DataFrame:
-    """One row per file in a shop folder, or per file named ``only``, in one pass over the bytes.
-
-    Besides ``dataset``, ``file_name``, ``problem`` and ``record_count``, a row holds the parsed
-    content for :func:`user_rows`, :func:`order_rows` or :func:`book_rows`.
-    """
+def _parse_all(files: DataFrame, only: str | None) -> DataFrame:
     located = files.where(F.col("file_path").rlike(_PATH)).select(
         F.regexp_extract("file_path", _PATH, 1).alias("dataset"),
         F.regexp_extract("file_path", _PATH, 2).alias("file_name"),
@@ -164,7 +178,7 @@ def _exploded(parsed: DataFrame, name: str, column: str, *keep: str) -> DataFram
     return derive(rows.drop("records"), record_no="bigint(record_no)")
 
 
-def user_rows(parsed: DataFrame) -> DataFrame:
+def _user_rows(parsed: DataFrame) -> DataFrame:
     """The accounts of the readable user files, with null tokens read as null."""
     places = (f"int(array_position(users.header, '{key}')) - 1 AS {key}_at" for key in USER_FIELDS)
     rows = _exploded(parsed, USERS, "users", *places)
@@ -178,22 +192,28 @@ def user_rows(parsed: DataFrame) -> DataFrame:
     return rows.withColumns(texts).withColumns(typed).select("dataset", "record_no", *typed)
 
 
-def order_rows(parsed: DataFrame) -> DataFrame:
+def _order_rows(parsed: DataFrame) -> DataFrame:
     """The rows of the readable order files, unchanged."""
     return _exploded(parsed, ORDERS, "orders").select("dataset", "record_no", "record.*")
 
 
-def book_rows(parsed: DataFrame) -> DataFrame:
+def _book_rows(parsed: DataFrame) -> DataFrame:
     """The listings of the readable book files, every value but the id as the text written."""
     rows = _exploded(parsed, BOOKS, "books").select("dataset", "record_no", "record.*")
     return rows.withColumn("book_id", whole_number(F.col("book_id")))
 
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NOT NULL").select("dataset", "file_name", "problem")
+def parse_shop_files(files: DataFrame, only: str | None = None) -> ShopInputs:
+    """Parse the files of all shop folders, or ``only`` those of one name, in one pass."""
+    parsed = materialize(_parse_all(files, only))
+    readers = {USERS: _user_rows, ORDERS: _order_rows, BOOKS: _book_rows}
+    return ShopInputs(
+        parsed.select("dataset", "file_name", "problem", "record_count"),
+        {name: rows_of(parsed) for name, rows_of in readers.items() if only in (None, name)},
+    )
 
 
-def folder_status(parsed: DataFrame) -> DataFrame:
+def folder_status(files: DataFrame) -> DataFrame:
     """Per folder, whether each input is ``ok``, ``unreadable`` or ``missing``, and why."""
     statuses, counts = {}, {}
     for name, noun in ((USERS, "user"), (ORDERS, "order"), (BOOKS, "book")):
@@ -203,11 +223,4 @@ def folder_status(parsed: DataFrame) -> DataFrame:
         counts[f"{noun}_rows"] = f"max(record_count) {its_file}"
     problems = "sort_array(collect_list(concat(file_name, ': ', problem)))"
     figures = named(**statuses, **counts, usable="count(record_count) = 3", problems=problems)
-    return parsed.groupBy("dataset").agg(*figures)
-
-
-def read_shop_folders(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
-    """The files of the real ``DATA<number>`` folders inside ``folder``, or of one of them."""
-    root, prefix = (f"{folder}/{dataset}", f"data/{dataset}/") if dataset else (folder, "data/")
-    files = with_content(list_files(spark, root), root)
-    return files.select(F.concat(F.lit(prefix), "file_path").alias("file_path"), "content")
+    return files.groupBy("dataset").agg(*figures)

@@ -47,7 +47,8 @@ def stream_merge_users(
 ) -> DataFrame:
     """Keep ``customers`` current; a late account takes its place among its customer's ids."""
     feed = Feed(spark, "shop_users", data_dir, target, folder, batches)
-    merged = customers.merge_accounts(customers.normalize_accounts(feed.rows), "lone_row")
+    offered = customers.contributions(customers.normalize_accounts(feed.rows))
+    merged = customers.as_customers(customers.fold_contributions(offered), "lone_row")
     table = KeyedTable(spark, feed.output.path("customers"), merged.schema, customers.CUSTOMER)
     feed.upsert_into(table, merged)
     feed.run()

@@ -56,7 +56,7 @@ def shop_users(random):
     phones = ["(555) 010-0001", "555.010.0001", "+1 555-010-0001", "0055", "none", "-", "NULL", "", None]
     rows = [
         (
-            3 * n,
+            300_001 * (n - 50),
             random.choice(["A", "A", "A", "b/c=1", ""]),
             random.randint(1, 30),
             random.choice([f"Name {n}", None, "N/A", " ", "nan"]),

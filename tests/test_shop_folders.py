@@ -7,9 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from tallymill.functions.text import NULL_TOKENS
 from tallymill.plans import sales_sql, shop_folders
+from tallymill.sources.shop_folders import read_shop_folders
 from tests.support import assert_rows, rows_of, run_sql, table_rows, write_table, write_tree
 
 
@@ -121,3 +123,18 @@ def test_report_of_real_folders_and_a_rerun_for_one(spark, awkward_dir, tmp_path
     assert_rows(spark.read.parquet(f"{target}/key_figures"), [row for row in expected if row[0] != "DATA1"])
     reasons = spark.read.parquet(f"{target}/skipped_folders").where("dataset = 'DATA1'").select("problems")
     assert rows_of(reasons) == [(["books.yaml: not a sequence"],)]
+
+
+def test_large_files_are_scanned_by_sparks_own_readers(spark, awkward_dir, tmp_path):
+    shops = ("DATA02", "DATA3", "DATA5")
+    files = [file for file in table_rows(awkward_dir, "shop_files") if any(f"/{shop}/" in file[0] for shop in shops)]
+    folder = write_tree(tmp_path / "a b", [*files, ("data/DATA9/orders.parquet", b"PAR1 made-up damage")]) + "/data"
+    parsed, scanned = (read_shop_folders(spark, folder, large_bytes=size) for size in (10**9, 0))
+
+    assert any(path.endswith("DATA02/orders.parquet") for path in scanned.rows["orders.parquet"].inputFiles())
+    assert_rows(scanned.files, rows_of(parsed.files))
+    for name in ("orders.parquet", "books.yaml"):
+        assert_rows(scanned.rows[name], rows_of(parsed.rows[name]))
+    # Spark's CSV reader turns a CRLF inside a quoted field into LF.
+    users = parsed.rows["users.csv"].withColumn("address", F.regexp_replace("address", "\r\n", "\n"))
+    assert_rows(scanned.rows["users.csv"], rows_of(users))

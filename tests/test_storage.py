@@ -1,10 +1,14 @@
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.operators.columns import strip_column_prefix
 from tallymill.scratch import materialize, shared_folder
 from tallymill.sources.keyed_table import KeyedTable
+from tallymill.sources.ordered import read_csv_in_order, read_parquet_in_order
+from tests.conftest import settings
 from tests.support import assert_rows
 
 
@@ -50,3 +54,14 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_symbol_colons_are_stripped_from_column_names(spark):
     assert strip_column_prefix(spark.sql("SELECT 1 AS `::id`, 2 AS `a:b`")).columns == ["id", "a:b"]
+
+
+def test_file_order_survives_splitting_a_file(spark, tmp_path):
+    numbers = list(range(3000))
+    (tmp_path / "n.csv").write_text("No. 1,note\n" + "".join(f"{n},NULL\n" for n in numbers))
+    pq.write_table(pa.table({"n": numbers}), tmp_path / "n.parquet", row_group_size=100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = read_csv_in_order(spark, f"{tmp_path}/n.csv", multi_line=False)
+        assert_rows(lines, [(f"{tmp_path}/n.csv", n, str(n), None) for n in numbers])
+        rows = read_parquet_in_order(spark, f"{tmp_path}/n.parquet")
+        assert_rows(rows, [(f"{tmp_path}/n.parquet", n, n) for n in numbers])
