@@ -56,6 +56,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
+        elif kind is bool:
+            parser.add_argument(f"--{name}", action="store_true")
         elif name != "spark":
             required = parameter.default is parameter.empty
             parser.add_argument(

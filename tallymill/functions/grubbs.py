@@ -6,16 +6,24 @@ from __future__ import annotations
 _BETA = "reflect('org.apache.commons.math3.special.Beta', 'regularizedBeta', {x}, {a}, 0.5D)"
 
 
+def _beta_arguments(statistic: str, n: str) -> tuple[str, str]:
+    return f"greatest(0D, 1 - {n} * pow({statistic} / ({n} - 1), 2))", f"({n} / 2D - 1)"
+
+
+def surely_insignificant(statistic: str, n: str, alpha: float) -> str:
+    """True if the test is undefined, or an elementary lower bound of its p-value reaches alpha."""
+    x, a = _beta_arguments(statistic, n)
+    return f"""CASE WHEN {n} < 3 OR {statistic} IS NULL THEN true
+        ELSE {n} / 2D * pow({x}, {a}) / sqrt(pi() * ({a} + 0.5D)) >= {float(alpha)}D END"""
+
+
 def grubbs_p_value(statistic: str, n: str, ceiling: float = 1.0) -> str:
     """``n`` times the Student tail that belongs to the statistic G of an extreme among ``n`` values.
 
     G exceeds the critical value for alpha exactly when this is below alpha, so no quantile has to
-    be inverted. The result is 1 where the test is undefined. It is also 1 where an elementary
-    lower bound already reaches ``ceiling``, which spares nearly all rows the special function.
+    be inverted. A value that surely reaches ``ceiling`` is given as 1, which spares nearly all
+    rows the special function.
     """
-    x = f"greatest(0D, 1 - {n} * pow({statistic} / ({n} - 1), 2))"
-    a = f"({n} / 2D - 1)"
-    lower_bound = f"{n} / 2D * pow({x}, {a}) / sqrt(pi() * ({a} + 0.5D))"
-    return f"""CASE WHEN {n} < 3 OR {statistic} IS NULL THEN 1D
-        WHEN {lower_bound} >= {float(ceiling)}D THEN 1D
-        ELSE {n} / 2D * double({_BETA.format(x=x, a=a)}) END"""
+    x, a = _beta_arguments(statistic, n)
+    exact = f"{n} / 2D * double({_BETA.format(x=x, a=a)})"
+    return f"if({surely_insignificant(statistic, n, ceiling)}, 1D, {exact})"

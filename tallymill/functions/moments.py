@@ -35,8 +35,8 @@ def merged_moments(a: str, b: str) -> str:
         END"""
 
 
-def standard_score(value: str, moments: str) -> str:
-    """How many sample standard deviations ``value`` lies above the mean; null for a constant set."""
-    deviation = f"sqrt({moments}.squares / ({moments}.n - 1))"
+def standard_score(value: str, moments: str, ddof: int = 1) -> str:
+    """How many standard deviations ``value`` lies above the mean; null for a constant set."""
+    deviation = f"sqrt({moments}.squares / ({moments}.n - {ddof}))"
     return f"""CASE WHEN {moments}.low < {moments}.high
         THEN nanvl(try_divide({value} - {moments}.mean, {deviation}), NULL) END"""

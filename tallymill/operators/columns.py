@@ -28,8 +28,3 @@ def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     mention. It cannot do that to the output of a generator, so the value passes through one.
     """
     return rows.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
-
-
-def strip_column_prefix(rows: DataFrame, characters: str = ":") -> DataFrame:
-    """Remove leading ``characters`` from all column names, such as the colons of Ruby symbols."""
-    return rows.toDF(*(name.lstrip(characters) for name in rows.columns))

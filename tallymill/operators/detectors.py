@@ -14,10 +14,10 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.grubbs import grubbs_p_value
-from tallymill.functions.moments import standard_score
+from tallymill.functions.grubbs import grubbs_p_value, surely_insignificant
+from tallymill.functions.moments import merged_moments, moments_of, standard_score
 from tallymill.operators.columns import derive
-from tallymill.operators.groups import Groups
+from tallymill.operators.groups import Groups, SplitGroups
 from tallymill.operators.series import (
     SeriesSet,
     with_mean_and_std,
@@ -29,6 +29,7 @@ TOLERANCE = 1e-9
 SIDES = ("both", "max", "min")
 
 _INFINITY = "double('Infinity')"
+_BEYOND = {"max": ">", "min": "<"}
 
 # How many interquartile ranges a value lies outside the quartiles.
 IQR_SCORE = f"""CASE WHEN iqr > 0 THEN greatest(q1 - value, value - q3) / iqr
@@ -129,20 +130,24 @@ class MovingAverage(Detector):
         ).drop("full_average", "partial_average")
 
 
-def extreme_first(groups: Groups, side: str) -> Groups:
-    """The order in which a Grubbs run removes points: by value, the earlier point among equals."""
-    return groups.by("value DESC" if side == "max" else "value", *groups.order)
+def towards(groups: Groups, side: str) -> Groups:
+    """The points in order of value, ending with the extreme of ``side``."""
+    return groups.by(*(name if side == "max" else f"{name} DESC" for name in ("value", *groups.order)))
 
 
-def with_grubbs_p(points: DataFrame, groups: Groups, side: str, ceiling: float) -> DataFrame:
+def with_grubbs_p(
+    points: DataFrame, groups: Groups, side: str, ceiling: float, ddof: int = 1, bulk: str | None = None
+) -> DataFrame:
     """Add ``p_<side>``: the p-value that each point has when it is the extreme of what remains.
 
     A one-sided run always removes the current extreme, so what remains at a point's turn is the
     point and everything less extreme. Running moments in value order give all turns at once.
+    ``bulk`` names the moments of further, less extreme points that are not among the rows.
     """
-    order = ("value" if side == "max" else "value DESC", *(f"{name} DESC" for name in groups.order))
-    tested = groups.by(*order).moments(points, "_rest", "value")
-    tested = derive(tested, _g=standard_score("value", "_rest"), _size="_rest.n")
+    tested = towards(groups, side).moments(points, "_rest", "value")
+    if bulk:
+        tested = derive(tested, _rest=merged_moments(bulk, "_rest"))
+    tested = derive(tested, _g=standard_score("value", "_rest", ddof), _size="_rest.n")
     p_value = f"if(value IS NULL, NULL, {grubbs_p_value('_g', '_size', ceiling)})"
     return derive(tested, **{f"p_{side}": p_value}).drop("_rest", "_g", "_size")
 
@@ -152,40 +157,64 @@ class Grubbs(Detector):
     """Extremes removed by repeating the one-sided Grubbs test until it first fails.
 
     ``both`` makes two independent runs at the full ``alpha``; it is not the two-sided test.
+    With ``ddof`` 0, the population deviation takes the place of the sample deviation.
     """
 
     alpha: float = 0.05
     side: str = "both"
+    ddof: int = 1
     name = "grubbs"
     evidence = ("max_round", "min_round")
 
     def __post_init__(self):
         _require(0 < self.alpha < 1, "alpha must be between 0 and 1")
         _require(self.side in SIDES, f"the side must be one of {', '.join(SIDES)}")
+        _require(self.ddof in (0, 1), "ddof must be 0 or 1")
 
     def mark(self, points, groups):
         # Removing one of several equal extremes only makes the next more significant, so a run
         # never stops among equals, and the value at which it fails is a fence.
-        beyond = {"_beyond_max": "false", "_beyond_min": "false"}
-        for side, past in (("max", ">"), ("min", "<")):
+        for side, past in _BEYOND.items():
             if self.side in (side, "both"):
-                tested = with_grubbs_p(points, groups, side, self.alpha)
-                fence = f"{side}(if(p_{side} >= {self.alpha}D, value, NULL))"
-                points = groups.totals(points, tested, **{f"_fence_{side}": fence})
-                beyond[f"_beyond_{side}"] = f"coalesce(value {past} _fence_{side}, false)"
-        marked = derive(derive(points, **beyond), by_grubbs="_beyond_max OR _beyond_min")
-        return marked.drop("_fence_max", "_fence_min")
+                fence = self._tail_fence if isinstance(groups, SplitGroups) else self._fence
+                points, beyond = fence(points, groups, side), f"coalesce(value {past} _fence, false)"
+            else:
+                beyond = "false"
+            points = derive(points, **{f"_beyond_{side}": beyond}).drop("_fence")
+        return derive(points, by_grubbs="_beyond_max OR _beyond_min")
 
     def flagged(self, points, groups):
         removed = super().flagged(points, groups)
-        for side in ("max", "min"):
-            removed = extreme_first(groups, side).position(removed, "_turn", start=1)
+        for side, extreme_first in (("max", "value DESC"), ("min", "value")):
+            removed = groups.by(extreme_first, *groups.order).position(removed, "_turn", start=1)
             removed = derive(removed, **{f"{side}_round": f"if(_beyond_{side}, _turn, NULL)"})
         return removed
 
+    def _first_failure(self, side: str) -> str:
+        return f"{side}(if(p_{side} >= {self.alpha}D, value, NULL))"
 
-DETECTORS = {kind.name: kind for kind in (Iqr, ZScore, MovingAverage, Grubbs)}
-METHODS = tuple(DETECTORS)
+    def _fence(self, points: DataFrame, groups: Groups, side: str) -> DataFrame:
+        tested = with_grubbs_p(points, groups, side, self.alpha, self.ddof)
+        return groups.totals(points, tested, _fence=self._first_failure(side))
+
+    def _tail_fence(self, points: DataFrame, groups: Groups, side: str) -> DataFrame:
+        """The same fence for a long series, sorting only the quarter beyond the quartile.
+
+        The other points enter as one aggregate, the bulk. If the bulk's own extreme fails the test,
+        no run gets past it. In the rare series where it passes, all points are sorted after all.
+        """
+        quartile, edge = ("q3", "_bulk.high") if side == "max" else ("q1", "_bulk.low")
+        in_tail = f"value {_BEYOND[side]} {quartile}"
+        points = groups.totals(with_quartiles(points, groups), _bulk=moments_of(f"if({in_tail}, NULL, value)"))
+        holds = surely_insignificant(standard_score(edge, "_bulk", self.ddof), "_bulk.n", self.alpha)
+        points = derive(points, _bulk=f"if({holds}, _bulk, NULL)")
+        tail = points.where(f"{in_tail} OR _bulk IS NULL").select(*groups.keys, *groups.order, "value", "_bulk")
+        tested = with_grubbs_p(tail, groups, side, self.alpha, self.ddof, bulk="_bulk")
+        fenced = groups.totals(points, tested, _fence=self._first_failure(side))
+        return derive(fenced, _fence=f"coalesce(_fence, {edge})").drop("_bulk")
+
+
+METHODS = tuple(kind.name for kind in (Iqr, ZScore, MovingAverage, Grubbs))
 
 
 def mark_all(points: DataFrame, groups: Groups, detectors: Iterable[Detector]) -> DataFrame:

@@ -15,7 +15,7 @@ from tallymill.operators import charts
 from tallymill.operators.anomalies import SHOWN_STATISTICS
 from tallymill.operators.columns import derive, named
 from tallymill.operators.detectors import METHODS
-from tallymill.operators.groups import Groups, WholeGroups, per_group
+from tallymill.operators.groups import Groups, per_group
 from tallymill.operators.joins import HotGroups, union_all
 from tallymill.operators.settings import ReportSettings
 from tallymill.operators.sheets import TOTAL
@@ -40,6 +40,7 @@ th:first-child, td:first-child { text-align: left }
 """ + charts.STYLE
 
 _SERIES = ("sheet_id", "series")
+_SHEET_NAME = escaped("string(sheet_id)")
 _METHOD_NO = "array_position(array(" + ", ".join(f"'{method}'" for method in METHODS) + "), method)"
 _METHOD_TITLE = "CASE method " + " ".join(f"WHEN '{m}' THEN '{t}'" for m, t in METHOD_TITLES.items()) + " END"
 _HEADING = template("{series}: {method}", series=escaped("series"), method=_METHOD_TITLE)
@@ -94,15 +95,16 @@ def _settings_text(settings: ReportSettings) -> str:
     )
 
 
-def _front_matter(counts: DataFrame, settings: ReportSettings) -> list[DataFrame]:
+def _front_matter(counts: DataFrame, settings: ReportSettings, long_sheets: HotGroups) -> list[DataFrame]:
     per_method = counts.groupBy("sheet_id", "method").agg(*named(anomalies="sum(anomalies)"))
     sheets = per_method.groupBy("sheet_id").agg(*named(counts=_COUNTS))
     cover = template(_settings_text(settings) + "<h3>Anomalies</h3>{found}", found=table("counts", _COUNT_COLUMNS))
-    listed = WholeGroups(["sheet_id"], ["series"]).position(counts.where(f"{_METHOD_NO} = 1"), "line")
+    mines = counts.where(f"{_METHOD_NO} = 1")
+    listed = per_group(mines, ["sheet_id"], ["series"], lambda rows, groups: groups.position(rows, "line"), long_sheets)
     listed = derive(listed, page=f"line DIV {settings.page_lines}").groupBy("sheet_id", "page")
     summaries = listed.agg(*named(lines=f"sort_array(collect_list({_STATISTICS}))"))
     return [
-        _pages(sheets, 0, "0L", template("Anomaly report for sheet {sheet_id}"), cover),
+        _pages(sheets, 0, "0L", template("Anomaly report for sheet {name}", name=_SHEET_NAME), cover),
         _pages(summaries, 1, "page", "'Summary of all mines'", table("lines", _STATISTICS_COLUMNS)),
     ]
 
@@ -136,7 +138,7 @@ def report_documents(
     drawn = charts.series_charts(points, _SERIES, METHODS, settings.chart_type)
     figure = template("{svg}" + charts.legend(settings.chart_type, settings.trend_degree))
     pages = union_all(
-        *_front_matter(counts, settings),
+        *_front_matter(counts, settings, long_sheets),
         _overviews(counts),
         _pages(drawn, 0, "chart_no", template("{title}, chart {chart_no}", title=_HEADING), figure),
         *_details(counts, details),
@@ -153,8 +155,9 @@ def report_documents(
 
     document = template(
         '<!DOCTYPE html><html lang="en"><head><meta charset="utf-8"/>'
-        "<title>Sheet {sheet_id}, volume {volume}</title><style>{style}</style></head>"
+        "<title>Sheet {name}, volume {volume}</title><style>{style}</style></head>"
         "<body>{body}</body></html>",
+        name=_SHEET_NAME,
         style=f"'{_STYLE}'",
     )
     name = template("sheet-{sheet_id}{suffix}.html", suffix="if(volume > 1, '-volume-' || volume, '')")

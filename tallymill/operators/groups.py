@@ -56,7 +56,8 @@ class Groups(ABC):
     ) -> DataFrame:
         """Add aggregates of the whole group, each a single aggregate call.
 
-        They may use the columns of ``source``, which is ``rows`` with working columns added.
+        They are taken over ``source`` if it is given: ``rows`` with working columns added. Split
+        groups also accept compound aggregates, and a ``source`` with only some of the rows.
         """
 
     @abstractmethod
@@ -241,4 +242,5 @@ def per_group(
     if hot.has_more:
         return analysis(materialize(rows), SplitGroups(keys, order))
     ordinary = analysis(hot.outside(rows), WholeGroups(keys, order))
-    return ordinary.unionByName(analysis(materialize(hot.inside(rows)), SplitGroups(keys, order)))
+    split = analysis(materialize(hot.inside(rows)), SplitGroups(keys, order))
+    return ordinary.union(split.select(*ordinary.columns))

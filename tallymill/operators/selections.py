@@ -15,17 +15,18 @@ from tallymill.operators.detectors import (
     Z,
     distance_score,
     exceeds,
-    extreme_first,
+    towards,
     with_grubbs_p,
 )
 from tallymill.operators.groups import Groups
-from tallymill.operators.joins import skew_join, union_all
+from tallymill.operators.joins import join_on, skew_join, union_all
 from tallymill.operators.series import SeriesSet, with_mean_and_std, with_point_no, with_quartiles
 from tallymill.operators.settings import THRESHOLDS, WINDOW
 from tallymill.scratch import materialize
 
 # Requests that agree on these columns use the same score.
 _SCORE_KIND = ("detector", "window_rows", "side")
+_ADDRESSES = "explode(array(series, NULL))"
 
 
 def review_requests(requests: DataFrame) -> DataFrame:
@@ -49,19 +50,24 @@ def review_requests(requests: DataFrame) -> DataFrame:
     return derive(completed, problem=problem)
 
 
-def rejected_requests(reviewed: DataFrame, series: SeriesSet) -> DataFrame:
+def series_addresses(series: SeriesSet) -> DataFrame:
+    """Each series with the two values of ``mine`` that ask for it: its name, and null for all."""
+    existing = series.points.select(*series.keys).distinct()
+    return materialize(derive(existing, mine=_ADDRESSES))
+
+
+def rejected_requests(reviewed: DataFrame, addresses: DataFrame) -> DataFrame:
     """The requests with a ``problem``, those for a sheet or mine that does not exist included."""
-    known = series.points.selectExpr("sheet_id", "explode(array(series, NULL)) AS mine").distinct()
-    strays = skew_join(reviewed.where("problem IS NULL"), known, ["sheet_id", "mine"], "left_anti")
+    strays = skew_join(reviewed.where("problem IS NULL"), addresses, ["sheet_id", "mine"], "left_anti")
     return union_all(reviewed.where("problem IS NOT NULL"), derive(strays, problem="'unknown series'"))
 
 
 def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
     """One row per point and wanted kind of score, if it passes the lowest bar set for that kind."""
     # A Grubbs run removes a point if its own test and those of all more extreme points pass.
-    for side in ("max", "min"):
+    for side, opposite in (("max", "min"), ("min", "max")):
         points = with_grubbs_p(points, groups, side, THRESHOLDS["grubbs"].high)
-        points = extreme_first(groups, side).running(points, f"p_{side}", "max", f"p_{side}")
+        points = towards(groups, opposite).running(points, f"p_{side}", "max", f"p_{side}")
     points = with_mean_and_std(with_quartiles(points, groups), groups)
     recent = "collect_list(coalesce(value, double('NaN')))"
     points = groups.trailing(with_point_no(points, groups), "point_no", WINDOW.high, recent=recent)
@@ -75,17 +81,19 @@ def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
     return passing.select(*groups.keys, *groups.order, "measured_at", "value", *_SCORE_KIND, "score")
 
 
-def answer_requests(reviewed: DataFrame, series: SeriesSet) -> DataFrame:
+def answer_requests(reviewed: DataFrame, addresses: DataFrame, series: SeriesSet) -> DataFrame:
     """One row per valid request and point that it flags. A null mine asks for all of the sheet's."""
     valid = reviewed.where("problem IS NULL")
     valid = derive(valid, bar="if(detector = 'grubbs', 1 - threshold, threshold)")
-    kinds = valid.groupBy("sheet_id", *_SCORE_KIND).agg(*named(lowest_bar="min(bar)"))
+    kinds = valid.groupBy("sheet_id", "mine", *_SCORE_KIND).agg(*named(bar="min(bar)"))
+    kinds = join_on(addresses, kinds, ["sheet_id", "mine"], "inner")
+    kinds = kinds.groupBy(*series.keys, *_SCORE_KIND).agg(*named(lowest_bar="min(bar)"))
     # The controls allow 34 kinds of score, which bounds this list.
     kind_list = f"collect_list(struct({', '.join(_SCORE_KIND)}, lowest_bar))"
-    wanted = kinds.groupBy("sheet_id").agg(*named(wanted=kind_list))
-    asked = series.with_points(skew_join(series.points, wanted, ["sheet_id"], "inner", series.long))
+    wanted = materialize(kinds.groupBy(*series.keys).agg(*named(wanted=kind_list)))
+    asked = series.with_points(skew_join(series.points, wanted, series.keys, "inner", series.long))
     candidates = asked.analyse(_candidates)
     candidates = materialize(candidates) if series.long else candidates
-    addressed = derive(candidates, mine="explode(array(series, NULL))")
+    addressed = derive(candidates, mine=_ADDRESSES)
     paired = skew_join(addressed, valid, ["sheet_id", "mine", *_SCORE_KIND], "inner", series.long)
     return paired.where(exceeds("score", "bar")).select("request_id", *series.points.columns)

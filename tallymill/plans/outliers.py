@@ -41,10 +41,10 @@ def outliers_moving_average(
 
 
 def outliers_grubbs(
-    spark: SparkSession, data_dir: str, alpha: float = 0.05, side: str = "both"
+    spark: SparkSession, data_dir: str, alpha: float = 0.05, side: str = "both", ddof: int = 1
 ) -> DataFrame:
     """Mine readings that the repeated one-sided Grubbs test removes, and at which turn."""
-    return outliers(read_series(spark, data_dir), Grubbs(alpha, side))
+    return outliers(read_series(spark, data_dir), Grubbs(alpha, side, ddof))
 
 
 def detect_outliers(
@@ -76,8 +76,9 @@ def outliers_on_request(spark: SparkSession, data_dir: str, target: str | None =
     series = read_series(spark, data_dir)
     requests = selections.review_requests(read_table(spark, data_dir, "detector_requests"))
     output = Output(spark, target, "outliers_on_request")
-    output.write("rejected_requests", selections.rejected_requests(requests, series))
-    return selections.answer_requests(requests, series)
+    addresses = selections.series_addresses(series)
+    output.write("rejected_requests", selections.rejected_requests(requests, addresses))
+    return selections.answer_requests(requests, addresses, series)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, window: int = WINDOW.default) -> DataFrame:

@@ -13,10 +13,12 @@ from tallymill.operators.detectors import METHODS, Iqr, mark_all
 from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.series import SeriesSet
 from tallymill.operators.settings import ReportSettings
-from tallymill.plans.inputs import POINT, SERIES, read_series
+from tallymill.plans.inputs import POINT, SERIES, read_series, sheet_series
 from tallymill.scratch import cached, materialize
+from tallymill.sources import exports
 from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output
+from tallymill.sources.tables import require_one_source
 
 DEFAULTS = ReportSettings()
 
@@ -94,9 +96,16 @@ def anomalies_per_series(
     return counts.select(*SERIES, "method", "anomalies", "spikes", "drops")
 
 
-def _analysed(spark: SparkSession, data_dir: str, settings: ReportSettings) -> SeriesSet:
+def _analysed(output: Output, data_dir: str | None, folder: str | None, settings: ReportSettings) -> SeriesSet:
     """Run the detectors once and store the points, so that all parts of a report agree."""
-    series = read_series(spark, data_dir)
+    require_one_source(data_dir, folder)
+    if folder:
+        checked = exports.check_exports(exports.read_export_files(output.spark, folder))
+        output.write("unreadable_exports", exports.unreadable_exports(checked))
+        rows = exports.export_rows(exports.newest_exports(checked))
+        series = sheet_series(materialize(rows.withColumnsRenamed({"tab_id": "sheet_id", "point_no": "row_id"})))
+    else:
+        series = read_series(output.spark, data_dir)
     return series.with_points(materialize(anomalies.report_points(series, settings)))
 
 
@@ -106,17 +115,22 @@ def _details(analysed: SeriesSet, settings: ReportSettings) -> DataFrame:
 
 
 def anomaly_report(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: ReportSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str | None = None,
+    target: str | None = None,
+    settings: ReportSettings = DEFAULTS,
+    folder: str | None = None,
 ) -> DataFrame:
     """The full anomaly report as tables; returns the counts and statistics per series and method.
 
     Writes ``settings``, ``statistics``, ``anomalies_per_method``, ``anomalies_per_series``,
-    ``chart_points`` and ``details``.
+    ``chart_points`` and ``details``. With ``folder``, the sheets are the CSV exports in it.
     """
-    analysed = _analysed(spark, data_dir, settings)
+    output = Output(spark, target, "anomaly_report")
+    analysed = _analysed(output, data_dir, folder, settings)
     points = analysed.points
     used = (F.lit(value).alias(name) for name, value in asdict(settings).items())
-    return Output(spark, target, "anomaly_report").write_all(
+    return output.write_all(
         settings=spark.range(1, numPartitions=1).select(*used),
         statistics=points.where("point_no = 0").select(*SERIES, *anomalies.SHOWN_STATISTICS),
         anomalies_per_method=anomalies.method_counts(points, SERIES, "row_id"),
@@ -130,17 +144,19 @@ def anomaly_report(
 
 def anomaly_report_documents(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     target: str | None = None,
     settings: ReportSettings = DEFAULTS,
+    folder: str | None = None,
     pages_per_volume: int = documents.PAGES_PER_VOLUME,
 ) -> DataFrame:
     """One printable HTML report per sheet, with settings, summary, charts and paged details.
 
     Writes the files to ``documents`` and returns their list, which is stored as ``index``.
+    With ``folder``, the sheets are the CSV exports in it.
     """
     output = Output(spark, target, "anomaly_report_documents")
-    analysed = _analysed(spark, data_dir, settings)
+    analysed = _analysed(output, data_dir, folder, settings)
     with cached(anomalies.series_counts(analysed.points, SERIES, settings.page_lines)) as counts:
         rendered = documents.report_documents(
             analysed.points, counts, _details(analysed, settings), settings, analysed.long, pages_per_volume

@@ -14,7 +14,7 @@ from tallymill.operators.identity import identity_clusters
 from tallymill.operators.joins import HotGroups
 from tallymill.plans.inputs import read_clean_orders
 from tallymill.scratch import cached, materialize
-from tallymill.sources.outputs import Output, concurrently
+from tallymill.sources.outputs import Output, concurrently, refuse_if
 from tallymill.sources.tables import read_table, spread
 
 
@@ -61,14 +61,17 @@ def order_dates_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select("order_id", "order_time", "order_date", "read_by").distinct()
 
 
-def clean_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def clean_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Price and date all orders and keep the first per shop, account, book and day.
 
-    Writes ``clean_orders``, partitioned by shop, and ``unreadable_orders``.
+    Writes ``clean_orders``, partitioned by shop, and ``unreadable_orders``. With ``strict``, an
+    order without a readable price or date is an error, and nothing is written.
     """
     output = Output(spark, target, "clean_orders")
     with cached(orders.parse_orders(_raw_orders(spark, data_dir))) as parsed:
-        output.write("unreadable_orders", orders.unreadable_orders(parsed).distinct())
+        output.write("unreadable_orders", refuse_if(strict, orders.unreadable_orders(parsed)).distinct())
         return output.write_partitioned("clean_orders", orders.first_orders(parsed), "dataset")
 
 

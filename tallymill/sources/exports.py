@@ -32,8 +32,8 @@ def newest_exports(checked: DataFrame, count: int = 1) -> DataFrame:
     return top_rows(checked.where("problem IS NULL").drop("problem"), ["tab_id"], newest_first, count)
 
 
-def export_points(readable: DataFrame) -> DataFrame:
-    """The points of readable exports. ``point_no`` is the record's place after the header."""
+def export_rows(readable: DataFrame) -> DataFrame:
+    """Readable exports as sheet rows. ``point_no`` is the record's place after the header."""
 
     def cell(name: Column, index: Column) -> Column:
         mine = F.when(name != sheets.DATE_HEADER, name)
@@ -44,13 +44,17 @@ def export_points(readable: DataFrame) -> DataFrame:
         *ids, "header", F.posexplode(csv_text.records(F.col("body"))).alias("place", "record")
     )
     date_field = F.expr(f"get(fields, int(array_position(header, '{sheets.DATE_HEADER}')) - 1)")
-    rows = records.withColumn("fields", csv_text.raw_fields(F.col("record"))).select(
+    return records.withColumn("fields", csv_text.raw_fields(F.col("record"))).select(
         *ids,
         F.col("place").cast("bigint").alias("point_no"),
         csv_text.unquote(date_field).alias("date_text"),
         F.transform("header", cell).alias("cells"),
     )
-    return sheets.points(rows).select("tab_id", "series", "point_no", "export_id", "measured_at", "value")
+
+
+def export_points(readable: DataFrame) -> DataFrame:
+    points = sheets.points(export_rows(readable))
+    return points.select("tab_id", "series", "point_no", "export_id", "measured_at", "value")
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:

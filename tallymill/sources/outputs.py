@@ -28,6 +28,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def refuse_if(strict: bool, unreadable: DataFrame) -> DataFrame:
+    """Pass a list of unreadable input on or, if ``strict``, fail on its first row."""
+    if strict and (row := unreadable.first()):
+        raise ValueError(f"unreadable input: {row.asDict()}")
+    return unreadable
+
+
 class Output:
     """Tables under ``target``, or under a new folder in the shared scratch space without one.
 

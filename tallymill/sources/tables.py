@@ -29,8 +29,8 @@ SCHEMAS = {
     "events": "event_id bigint, user_id bigint, value double",
 }
 
-# Parquet is split by row group, so a scan gives about one task per this many bytes.
-_ROW_GROUP_BYTES = 128 << 20
+# Parquet is split by row group. With fewer bytes per core than this, most cores get none.
+_BYTES_PER_CORE = 16 << 20
 _MIN_TASK_BYTES = 128 << 10
 
 
@@ -62,17 +62,17 @@ def tasks_for_small(scan: DataFrame) -> int | None:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
-    return tasks if tasks > 1 and size < cores * _ROW_GROUP_BYTES else None
+    return tasks if tasks > 1 and size < cores * _BYTES_PER_CORE else None
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan with too few row groups among the cores, ahead of costly per-row work.
 
-    Rows are placed by the hash of the first column, their id. A table that is large enough to
-    occupy the cluster by itself is returned as it is, without a shuffle.
+    Rows are dealt by their id and their place in the file, which is repeatable and parts copies.
+    A table that is large enough to occupy the cluster by itself is not shuffled.
     """
     tasks = tasks_for_small(scan)
-    return scan.repartition(tasks, scan.columns[0]) if tasks else scan
+    return scan.repartition(tasks, scan.columns[0], "_metadata.row_index") if tasks else scan
 
 
 def require_one_source(data_dir: str | None, folder: str | None) -> None:

@@ -139,12 +139,12 @@ def grubbs_critical(n, alpha):
     return (n - 1) / math.sqrt(n) * math.sin(low)
 
 
-def grubbs_run(values, sign, alpha=0.05):
+def grubbs_run(values, sign, alpha=0.05, ddof=1):
     """The indexes that one run removes, in order; ``sign`` is 1 for the high and -1 for the low run."""
     left, removed = {i: sign * v for i, v in enumerate(values) if v is not None}, []
     while len(left) >= 3 and len(set(left.values())) > 1:
         numbers, extreme = np.array(list(left.values())), max(left, key=left.get)
-        if (left[extreme] - numbers.mean()) / numbers.std(ddof=1) <= grubbs_critical(len(left), alpha):
+        if (left[extreme] - numbers.mean()) / numbers.std(ddof=ddof) <= grubbs_critical(len(left), alpha):
             break
         removed.append(extreme)
         del left[extreme]

@@ -20,6 +20,11 @@ def test_wrong_options_end_with_a_message(spark, arguments, message):
         cli.main(arguments)
 
 
+def test_strict_stops_at_an_unreadable_order(spark, awkward_dir):
+    with pytest.raises(SystemExit, match="unreadable input"):
+        cli.main(["clean_orders", "--data-dir", awkward_dir, "--strict"])
+
+
 def test_every_job_is_described():
     assert all(name in cli.build_parser().format_help() for name in ("sales_report", "stream_bestsellers"))
     assert all(job.__doc__ for job in cli.jobs().values())

@@ -1,5 +1,6 @@
 import statistics
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -7,7 +8,7 @@ from tallymill.functions.grubbs import grubbs_p_value
 from tallymill.operators.detectors import Grubbs, Iqr, MovingAverage, ZScore
 from tallymill.plans import outliers, outliers_sql, sales_sql
 from tests.brute_force import series as slow
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, table_rows, write_table
 from tests.test_series import assert_quartiles
 
 JOBS = [
@@ -51,9 +52,9 @@ def test_grubbs_turns_significant_at_the_published_value(spark, n, critical):
     assert slow.grubbs_critical(n, 0.05) == pytest.approx(critical, abs=1e-4)
 
 
-def removed_by_grubbs(folder, alpha=0.05, signs=(1, -1)):
+def removed_by_grubbs(folder, alpha=0.05, signs=(1, -1), ddof=1):
     for key, points in slow.mine_series(folder).items():
-        runs = [slow.grubbs_run(slow.values_of(points), s, alpha) if s in signs else [] for s in (1, -1)]
+        runs = [slow.grubbs_run(slow.values_of(points), s, alpha, ddof) if s in signs else [] for s in (1, -1)]
         for index in {*runs[0], *runs[1]}:
             yield *key, *points[index], *(run.index(index) + 1 if index in run else None for run in runs)
 
@@ -67,6 +68,18 @@ def test_grubbs_on_one_side_of_split_series(spark, awkward_dir, tiny_tasks):
     assert_rows(found, removed_by_grubbs(awkward_dir, 0.4, signs=[1]))
 
 
+def test_grubbs_with_the_population_deviation(spark, awkward_dir):
+    assert_rows(outliers.outliers_grubbs(spark, awkward_dir, ddof=0), removed_by_grubbs(awkward_dir, ddof=0))
+
+
+def test_a_grubbs_run_may_consume_most_of_a_split_series(spark, tmp_path, tiny_tasks):
+    rows = [(n, 1, None, [("Up", f"1e{n}"), ("Down", f"-1e{n}")], datetime(2024, 1, 1)) for n in range(70)]
+    folder = write_table(tmp_path, "mine_rows", rows)
+    expected = list(removed_by_grubbs(folder))
+    assert len(expected) > 130
+    assert_rows(outliers.outliers_grubbs(spark, folder), expected)
+
+
 def test_detrended_outliers(spark, data_dir):
     expected = []
     for key, points in slow.mine_series(data_dir).items():

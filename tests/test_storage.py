@@ -4,7 +4,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallymill.operators.columns import strip_column_prefix
 from tallymill.scratch import materialize, shared_folder
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.ordered import read_csv_in_order, read_parquet_in_order
@@ -52,10 +51,6 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_symbol_colons_are_stripped_from_column_names(spark):
-    assert strip_column_prefix(spark.sql("SELECT 1 AS `::id`, 2 AS `a:b`")).columns == ["id", "a:b"]
-
-
 def test_file_order_survives_splitting_a_file(spark, tmp_path):
     numbers = list(range(3000))
     (tmp_path / "n.csv").write_text("No. 1,note\n" + "".join(f"{n},NULL\n" for n in numbers))
