@@ -16,7 +16,7 @@ _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 def utf8_text(content: Column) -> Column:
     """Bytes as text without a byte-order mark; null unless they are valid UTF-8."""
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^﻿", "")
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{FEFF}", "")
 
 
 def is_well_formed(document: Column) -> Column:

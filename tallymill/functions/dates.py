@@ -133,7 +133,9 @@ def guessed_date(text: Column, pivot_year: int = PIVOT_YEAR) -> Column:
 
     class FixedCentury(parser.parserinfo):
         def convertyear(self, year: int, century_specified: bool = False) -> int:
-            return year if century_specified or year > 99 else (year - pivot_year) % 100 + pivot_year
+            if century_specified or year > 99:
+                return year
+            return (year - pivot_year) % 100 + pivot_year
 
     @F.arrow_udf(DateType())
     def guess(texts: pa.Array) -> pa.Array:

@@ -10,7 +10,9 @@ def shown_number(number: Column, places: int = 3) -> Column:
     """Rounded to ``places``; within 1e-9 of a half, as sums often are, to the even digit."""
     scale = 10**places
     halves = number * (2 * scale)
-    snapped = F.when(F.abs(halves - F.rint(halves)) <= 2e-9 * scale, F.rint(halves)).otherwise(halves)
+    snapped = F.when(
+        F.abs(halves - F.rint(halves)) <= 2e-9 * scale, F.rint(halves)
+    ).otherwise(halves)
     return F.when(F.abs(halves) < 2.0**53, F.rint(snapped / 2) / scale).otherwise(number)
 
 

@@ -18,7 +18,7 @@ def surely_insignificant(statistic: str, n: str, alpha: float) -> str:
 
 
 def grubbs_p_value(statistic: str, n: str, ceiling: float = 1.0) -> str:
-    """``n`` times the Student tail that belongs to the statistic G of an extreme among ``n`` values.
+    """``n`` times the Student tail for the statistic G of an extreme among ``n`` values.
 
     G exceeds the critical value for alpha exactly when this is below alpha, so no quantile has to
     be inverted. A value that surely reaches ``ceiling`` is given as 1, which spares nearly all

@@ -10,7 +10,7 @@ def _literal(text: str) -> str:
 
 
 def template(text: str, **fields: str) -> str:
-    """SQL for ``text`` with each ``{name}`` replaced by a value: ``fields[name]``, or that column."""
+    """SQL for ``text`` with each ``{name}`` replaced by ``fields[name]``, or by that column."""
     parts = []
     for fixed, name, _, _ in string.Formatter().parse(text):
         parts += [_literal(fixed)] if fixed else []
@@ -35,5 +35,7 @@ def each(items: str, variables: str, markup: str) -> str:
 def table(items: str, columns: dict[str, str]) -> str:
     """A table with a row per element ``r`` of an array; ``columns`` maps headings to cells."""
     head = "".join(f"<th>{heading}</th>" for heading in columns)
-    row = template("<tr><td>{cells}</td></tr>", cells=f"concat_ws('</td><td>', {', '.join(columns.values())})")
+    row = template(
+        "<tr><td>{cells}</td></tr>", cells=f"concat_ws('</td><td>', {', '.join(columns.values())})"
+    )
     return template(f"<table><tr>{head}</tr>{{rows}}</table>", rows=each(items, "r", row))

@@ -35,16 +35,22 @@ def _overlaps(pixels: int, cells: int) -> np.ndarray:
 
 
 def grey_thumbnail(height: Column, width: Column, pixels: Column, side: int = SIDE) -> Column:
-    """A grey or RGB image as ``side`` by ``side`` area-weighted grey values from 0 to 1, or null."""
+    """A grey or RGB image as ``side`` by ``side`` area-weighted grey values from 0 to 1."""
 
     @F.arrow_udf(ArrayType(FloatType()))
     def resize(heights: pa.Array, widths: pa.Array, images: pa.Array) -> pa.Array:
-        present = [each for each in zip(heights.to_pylist(), widths.to_pylist(), images) if each[2].is_valid]
+        present = [
+            each
+            for each in zip(heights.to_pylist(), widths.to_pylist(), images)
+            if each[2].is_valid
+        ]
         resized = np.empty((len(present), side * side), np.float32)
         for index, (rows, columns, values) in enumerate(present):
             image = values.values.to_numpy().reshape(rows, columns, -1)
             grey = image @ LUMA if image.shape[2] == len(LUMA) else image[:, :, 0]
-            resized[index] = (_overlaps(rows, side) @ grey @ _overlaps(columns, side).T).ravel() / 255
+            resized[index] = (
+                _overlaps(rows, side) @ grey @ _overlaps(columns, side).T
+            ).ravel() / 255
         return as_lists(resized, images)
 
     return resize(height, width, pixels)

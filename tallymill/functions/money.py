@@ -36,5 +36,7 @@ def to_usd(amount: Column, currency: Column, rate: Decimal = USD_PER_EUR) -> Col
 
 def catalog_price_usd(text: Column, rate: Decimal = USD_PER_EUR) -> Column:
     """The dollar value of a catalogue price: one currency sign, then up to 999999.99."""
-    amount = F.when(text.rlike(_SIGN_THEN_AMOUNT), F.substr(text, F.lit(2)).try_cast("decimal(8,2)"))
+    amount = F.when(
+        text.rlike(_SIGN_THEN_AMOUNT), F.substr(text, F.lit(2)).try_cast("decimal(8,2)")
+    )
     return to_usd(amount, F.when(text.startswith("$"), "usd"), rate).cast("decimal(12,3)")

@@ -35,7 +35,7 @@ _SCORING_BATCH = 16
 
 
 def _patches(images: np.ndarray) -> np.ndarray:
-    """All 3 by 3 patches, as [corner of the pooling block, image, block row, block column, value]."""
+    """All 3 by 3 patches, as [corner of the pooling block, image, block row, column, value]."""
     count, size, _, depth = images.shape
     blocks = (size - 2) // 2
     windows = sliding_window_view(images, (3, 3), (1, 2))[:, : 2 * blocks, : 2 * blocks]
@@ -51,8 +51,11 @@ def _forward(tensors: Tensors, images: np.ndarray) -> tuple[np.ndarray, dict]:
     """The class probabilities, and each layer's input, raw sums and output."""
     signal, trace = images.reshape(-1, SIDE, SIDE, 1), {}
     for layer in ("conv1", "conv2", "dense1", "dense2"):
-        inputs = _patches(signal) if layer.startswith("conv") else signal.reshape(1, len(images), -1)
-        sums = (_matrix(inputs) @ _matrix(tensors[f"{layer}_kernel"])).reshape(*inputs.shape[:-1], -1)
+        inputs = _patches(signal) if layer.startswith("conv") else signal.reshape(
+            1, len(images), -1
+        )
+        kernel = _matrix(tensors[f"{layer}_kernel"])
+        sums = (_matrix(inputs) @ kernel).reshape(*inputs.shape[:-1], -1)
         signal = sums.max(axis=0) + tensors[f"{layer}_bias"]
         signal = signal if layer == "dense2" else np.maximum(signal, 0)
         trace[layer] = inputs, sums, signal

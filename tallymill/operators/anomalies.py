@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import shown_date, shown_number
 from tallymill.operators.columns import derive, named
 from tallymill.operators.counts import fill_zeros
-from tallymill.operators.detectors import IQR_SCORE, METHODS, TOLERANCE, Iqr, Z, distance_score, mark_all
+from tallymill.operators.detectors import (
+    IQR_SCORE,
+    METHODS,
+    TOLERANCE,
+    Iqr,
+    Z,
+    distance_score,
+    mark_all,
+)
 from tallymill.operators.groups import Groups
 from tallymill.operators.joins import skew_join
 from tallymill.operators.series import (
@@ -44,19 +52,19 @@ def _stacked(names: str, rows: Sequence[str]) -> str:
 
 
 def per_method(marked: DataFrame) -> DataFrame:
-    """One row per point and ``method`` that flags it, with ``votes``, the number of such methods."""
+    """One row per point and ``method`` that flags it; ``votes`` counts these methods."""
     flagged = derive(marked.where(ANY_FLAG), _voters=_VOTERS)
     return derive(flagged, votes="size(_voters)", method="explode_outer(_voters)").drop("_voters")
 
 
 def series_counts(marked: DataFrame, keys: Sequence[str], page_lines: int) -> DataFrame:
-    """Per series and method, zeros included: anomalies, their kinds and pages, and the statistics."""
+    """Per series and method, zeros included: anomalies, their kinds and pages, and statistics."""
     figures = {name: f"first({name})" for name in SHOWN_STATISTICS}
     for method in METHODS:
         figures[f"all_{method}"] = f"count_if(by_{method})"
         figures[f"high_{method}"] = f"count_if(by_{method} AND {KIND} = 'Spike')"
     rows = _stacked("method, anomalies, spikes", [f"'{m}', all_{m}, high_{m}" for m in METHODS])
-    counted = marked.groupBy(*keys).agg(*named(**figures)).selectExpr(*keys, rows, *SHOWN_STATISTICS)
+    counted = marked.groupBy(*keys).agg(*named(**figures)).selectExpr("*", rows)
     return counted.selectExpr(
         *keys,
         "method",
@@ -72,7 +80,9 @@ def method_counts(marked: DataFrame, keys: Sequence[str], order: str) -> DataFra
     """Per sheet and method, zeros included: anomalies, and the series and rows that have any."""
     *sheet, name = keys
     hit = f"if({ANY_FLAG}, struct({name}, {order}), NULL) AS hit"
-    hits = marked.selectExpr(*sheet, hit, f"explode_outer(if({ANY_FLAG}, {_VOTERS}, NULL)) AS method")
+    hits = marked.selectExpr(
+        *sheet, hit, f"explode_outer(if({ANY_FLAG}, {_VOTERS}, NULL)) AS method"
+    )
     figures = named(
         anomalies="count(hit)",
         series_hit=f"count(DISTINCT hit.{name})",
@@ -154,7 +164,9 @@ def chart_points(prepared: DataFrame, methods: Sequence[str]) -> DataFrame:
         is_spike=f"is_outlier AND coalesce(value - partial_average > {TOLERANCE}, false)",
         is_drop=f"is_outlier AND coalesce(partial_average - value > {TOLERANCE}, false)",
     )
-    return derive(sided, baseline="if(is_spike, average, value)", spike="if(is_spike, value - average, 0D)")
+    return derive(
+        sided, baseline="if(is_spike, average, value)", spike="if(is_spike, value - average, 0D)"
+    )
 
 
 def report_points(series: SeriesSet, settings: ReportSettings) -> DataFrame:
@@ -177,21 +189,27 @@ def threshold_sweep(series: SeriesSet, window: int) -> DataFrame:
     counts from the top gives all steps.
     """
     *sheet, _ = series.keys
-    scores = {"iqr": IQR_SCORE, "zscore": f"abs({Z})", "moving_average": distance_score("full_average")}
+    scores = {
+        "iqr": IQR_SCORE,
+        "zscore": f"abs({Z})",
+        "moving_average": distance_score("full_average"),
+    }
 
     def score(points: DataFrame, groups: Groups) -> DataFrame:
-        smoothed = with_moving_averages(points, groups, window)
+        points = with_moving_averages(points, groups, window)
+        points = with_mean_and_std(with_quartiles(points, groups), groups)
         rows = []
         for method, formula in scores.items():
             low, high, _, per_unit = THRESHOLDS[method]
-            rows.append(
-                f"'{method}', {round(low * per_unit)}, {round(high * per_unit)}, {per_unit}, {formula}"
-            )
+            steps = f"{round(low * per_unit)}, {round(high * per_unit)}, {per_unit}"
+            rows.append(f"'{method}', {steps}, {formula}")
         scored = _stacked("method, first_step, last_step, per_unit, score", rows)
-        return with_mean_and_std(with_quartiles(smoothed, groups), groups).selectExpr(*sheet, scored)
+        return points.selectExpr(*sheet, scored)
 
     reach = f"(coalesce(score, -1) - {TOLERANCE}) * per_unit"
-    stepped = derive(series.analyse(score), step=f"int(ceil(least(greatest({reach}, 0), last_step + 1))) - 1")
+    stepped = derive(
+        series.analyse(score), step=f"int(ceil(least(greatest({reach}, 0), last_step + 1))) - 1"
+    )
     control = [*sheet, "method", "first_step", "last_step", "per_unit"]
     counts = stepped.groupBy(*control, "step").agg(*named(points="count(*)"))
     return fill_zeros(counts, control, "step", F.sequence("first_step", "last_step")).selectExpr(
@@ -204,9 +222,10 @@ def threshold_sweep(series: SeriesSet, window: int) -> DataFrame:
 
 
 def total_drivers(series: SeriesSet, detector: Iqr) -> DataFrame:
-    """For each outlier of a sheet's total, the mine furthest from its own median in that direction."""
+    """For each outlier of a sheet's total, the mine furthest from its median in that direction."""
     *sheet, name = series.keys
-    marked = series.analyse(detector.mark).where(f"median IS NOT NULL AND (by_iqr OR {name} != '{TOTAL}')")
+    relevant = f"median IS NOT NULL AND (by_iqr OR {name} != '{TOTAL}')"
+    marked = series.analyse(detector.mark).where(relevant)
     figures = named(
         outlier=f"first(struct(value, {KIND} AS kind)) FILTER (WHERE {name} = '{TOTAL}')",
         mines=f"""collect_list(struct({name} AS driver, coalesce(value, 0D) - median AS deviation))
@@ -216,7 +235,12 @@ def total_drivers(series: SeriesSet, detector: Iqr) -> DataFrame:
     extreme = "if(outlier.kind = 'Spike', array_max(mines.deviation), array_min(mines.deviation))"
     chosen = f"array_min(filter(mines, mine -> abs(mine.deviation - extreme) <= {TOLERANCE}))"
     return derive(derive(rows, extreme=extreme), chosen=chosen).selectExpr(
-        *sheet, series.order, "outlier.value AS total", "outlier.kind", "chosen.driver", "chosen.deviation"
+        *sheet,
+        series.order,
+        "outlier.value AS total",
+        "outlier.kind",
+        "chosen.driver",
+        "chosen.deviation",
     )
 
 

@@ -20,7 +20,9 @@ def with_authors(listings: DataFrame) -> DataFrame:
 
 def clean_books(listings: DataFrame) -> DataFrame:
     """The first listing of every book, with its sorted list of authors."""
-    first = keep_first(listings.selectExpr("row_id", "book_id", "genre", *EDITION), EDITION, ["row_id"])
+    first = keep_first(
+        listings.selectExpr("row_id", "book_id", "genre", *EDITION), EDITION, ["row_id"]
+    )
     return with_authors(first).selectExpr(
         "row_id", "dataset", "book_id", "title", "authors", "genre", "publisher", "pub_year"
     )

@@ -57,7 +57,8 @@ def with_violations(dumps: DataFrame) -> DataFrame:
     counts = {rule: f"size(filter(records, r -> {broken}))" for rule, broken in RULES.items()}
     counts["repeated_id"] = f"size({ids}) - size(array_distinct({ids}))"
     entries = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
-    broken = f"if(records IS NULL, map('unreadable', 1), map_filter(map({entries}), (k, n) -> n > 0))"
+    found = f"map_filter(map({entries}), (rule, n) -> n > 0)"
+    broken = f"if(records IS NULL, map('unreadable', 1), {found})"
     return computed_once(dumps, "broken", broken)
 
 

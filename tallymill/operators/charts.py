@@ -39,8 +39,11 @@ _LEGENDS = {
 
 
 def legend(chart_type: str, trend_degree: int | None) -> str:
-    keys = _LEGENDS[chart_type] | ({"trend": ("╍", f"Trend of degree {trend_degree}")} if trend_degree else {})
-    return "<p>" + " ".join(f'<b class="{k}">{mark}</b> {label}' for k, (mark, label) in keys.items()) + "</p>"
+    keys = _LEGENDS[chart_type] | (
+        {"trend": ("╍", f"Trend of degree {trend_degree}")} if trend_degree else {}
+    )
+    entries = (f'<b class="{kind}">{mark}</b> {label}' for kind, (mark, label) in keys.items())
+    return f"<p>{' '.join(entries)}</p>"
 
 
 _X = f"int({_LEFT} + (p.point_no % {POINTS_PER_CHART} + 0.5D) * slot)"
@@ -60,7 +63,10 @@ def _line(field: str) -> str:
 
 def _output(chart_type: str) -> str:
     if chart_type == "line":
-        return template('<path class="output" stroke-width="20" stroke-linecap="round" d="{d}"/>', d=_line("value"))
+        return template(
+            '<path class="output" stroke-width="20" stroke-linecap="round" d="{d}"/>',
+            d=_line("value"),
+        )
     bars = each("points", "p", template("M{x} {floor}V{y}", x=_X, y=_y("p.value")))
     return template('<path class="output" stroke-width="{bar}" d="{d}"/>', d=bars)
 
@@ -114,7 +120,8 @@ def series_charts(
     day = "coalesce(string(date(measured_at)), 'no date') AS day"
     drawn = "value, trend" if chart_type == "line" else "value, trend, partial_average, 0D"
     figures = named(
-        points=f"sort_array(collect_list(struct(point_no, {day}, value, trend, partial_average, {flags})))",
+        points=f"""sort_array(collect_list(
+            struct(point_no, {day}, value, trend, partial_average, {flags})))""",
         low=f"min(least({drawn}))",
         high=f"max(greatest({drawn}))",
         slot=f"{_RIGHT - _LEFT} / count(*)",
@@ -129,5 +136,7 @@ def series_charts(
     )
     marks = ", ".join(f"'{method}', {_marks(chart_type, method)}" for method in methods)
     per_method = layers.selectExpr("*", f"stack({len(methods)}, {marks}) AS (method, marks)")
-    svg = template(f'<svg viewBox="0 0 {WIDTH} {HEIGHT}" role="img">{{below}}{{marks}}{{above}}</svg>')
+    svg = template(
+        f'<svg viewBox="0 0 {WIDTH} {HEIGHT}" role="img">{{below}}{{marks}}{{above}}</svg>'
+    )
     return per_method.selectExpr(*keys, "method", "chart_no", f"{svg} AS svg")

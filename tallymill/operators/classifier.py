@@ -68,8 +68,9 @@ def with_folds(samples: DataFrame) -> DataFrame:
     """
     hashed = derive(samples, picture="xxhash64(pixels)")
     pictures = hashed.groupBy("picture").agg(*named(copies="count(*)", line="0"))
-    lined_up = SplitGroups(["line"], ["copies DESC", "picture"]).running(pictures, "through", "sum", "copies")
-    total, largest = lined_up.selectExpr("coalesce(sum(copies), 0)", "coalesce(max(copies), 0)").first()
+    line = SplitGroups(["line"], ["copies DESC", "picture"])
+    lined_up = line.running(pictures, "through", "sum", "copies")
+    total, largest = lined_up.selectExpr("sum(copies)", "max(copies)").fillna(0).first()
     first = max(largest, total // FOLDS)
     later = f"1 + (through - {first} - 1) * {FOLDS - 1} DIV {max(1, total - first)}"
     folds = lined_up.selectExpr("picture", f"int(if(through <= {first}, 0, {later})) AS fold")
@@ -82,7 +83,11 @@ def cross_validate(folded: DataFrame, candidates: Sequence[int], seed: int = 0)
     def held_out(hidden_units: int, fold: int) -> DataFrame:
         model = fit(folded.where(f"fold != {fold}"), hidden_units, seed)
         return predict(model, folded.where(f"fold = {fold}")).selectExpr(
-            f"{int(hidden_units)} AS hidden_units", "sample_id", "fold", "label", "digit AS predicted"
+            f"{int(hidden_units)} AS hidden_units",
+            "sample_id",
+            "fold",
+            "label",
+            "digit AS predicted",
         )
 
     trials = (partial(held_out, *trial) for trial in itertools.product(candidates, range(FOLDS)))

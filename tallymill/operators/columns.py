@@ -27,4 +27,6 @@ def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, once per
     mention. It cannot do that to the output of a generator, so the value passes through one.
     """
-    return rows.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
+    return rows.withColumn(
+        name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
+    )

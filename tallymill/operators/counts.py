@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallymill.operators.columns import named
 
 
-def fill_zeros(counts: DataFrame, keys: Sequence[str], category: str, categories: Column) -> DataFrame:
+def fill_zeros(
+    counts: DataFrame, keys: Sequence[str], category: str, categories: Column
+) -> DataFrame:
     """Give every value of ``keys`` one row per element of ``categories``, with 0 where it had none.
 
     ``counts`` has at most one row per key and category. A row whose category is null or not listed

@@ -72,7 +72,9 @@ def merge_accounts(accounts: DataFrame, hot: HotGroups, *keep: str) -> DataFrame
 
     if not hot:
         return merged(accounts, *keep).drop("lone_row")
-    runs = merged(derive(hot.inside(accounts), run=f"shiftright(row_id, {_RUN_BITS})"), *keep, "run")
+    runs = merged(
+        derive(hot.inside(accounts), run=f"shiftright(row_id, {_RUN_BITS})"), *keep, "run"
+    )
     figures = named(
         customer_key="min(customer_key)",
         **{name: _first_known(name, "run") for name in CONTACT},
@@ -89,7 +91,9 @@ def memberships(accounts: DataFrame) -> DataFrame:
         numbered = groups.position(rows, "account_no")
         return groups.totals(numbered, customer_key="min(row_id)", account_count="count(*)")
 
-    members = per_group(accounts.select("row_id", "user_id", *CUSTOMER), CUSTOMER, ["row_id"], number)
+    members = per_group(
+        accounts.select("row_id", "user_id", *CUSTOMER), CUSTOMER, ["row_id"], number
+    )
     return members.select("row_id", *ACCOUNT, "customer_key", "account_no", "account_count")
 
 

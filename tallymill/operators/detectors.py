@@ -104,7 +104,9 @@ class ZScore(Detector):
         _require(0 <= self.limit < math.inf, "the z-score limit must be a number from 0")
 
     def mark(self, points, groups):
-        return derive(with_mean_and_std(points, groups), z=Z, by_zscore=exceeds(f"abs({Z})", self.limit))
+        return derive(
+            with_mean_and_std(points, groups), z=Z, by_zscore=exceeds(f"abs({Z})", self.limit)
+        )
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,9 @@ class MovingAverage(Detector):
     evidence = ("average", "distance")
 
     def __post_init__(self):
-        _require(isinstance(self.window, int) and self.window >= 1, "the window must be a count from 1")
+        _require(
+            isinstance(self.window, int) and self.window >= 1, "the window must be a count from 1"
+        )
         _require(0 <= self.distance < math.inf, "the distance must be a number from 0")
 
     def mark(self, points, groups):
@@ -132,11 +136,18 @@ class MovingAverage(Detector):
 
 def towards(groups: Groups, side: str) -> Groups:
     """The points in order of value, ending with the extreme of ``side``."""
-    return groups.by(*(name if side == "max" else f"{name} DESC" for name in ("value", *groups.order)))
+    return groups.by(
+        *(name if side == "max" else f"{name} DESC" for name in ("value", *groups.order))
+    )
 
 
 def with_grubbs_p(
-    points: DataFrame, groups: Groups, side: str, ceiling: float, ddof: int = 1, bulk: str | None = None
+    points: DataFrame,
+    groups: Groups,
+    side: str,
+    ceiling: float,
+    ddof: int = 1,
+    bulk: str | None = None,
 ) -> DataFrame:
     """Add ``p_<side>``: the p-value that each point has when it is the extreme of what remains.
 
@@ -177,7 +188,8 @@ class Grubbs(Detector):
         for side, past in _BEYOND.items():
             if self.side in (side, "both"):
                 fence = self._tail_fence if isinstance(groups, SplitGroups) else self._fence
-                points, beyond = fence(points, groups, side), f"coalesce(value {past} _fence, false)"
+                points = fence(points, groups, side)
+                beyond = f"coalesce(value {past} _fence, false)"
             else:
                 beyond = "false"
             points = derive(points, **{f"_beyond_{side}": beyond}).drop("_fence")
@@ -205,10 +217,13 @@ class Grubbs(Detector):
         """
         quartile, edge = ("q3", "_bulk.high") if side == "max" else ("q1", "_bulk.low")
         in_tail = f"value {_BEYOND[side]} {quartile}"
-        points = groups.totals(with_quartiles(points, groups), _bulk=moments_of(f"if({in_tail}, NULL, value)"))
-        holds = surely_insignificant(standard_score(edge, "_bulk", self.ddof), "_bulk.n", self.alpha)
+        points = with_quartiles(points, groups)
+        points = groups.totals(points, _bulk=moments_of(f"if({in_tail}, NULL, value)"))
+        at_edge = standard_score(edge, "_bulk", self.ddof)
+        holds = surely_insignificant(at_edge, "_bulk.n", self.alpha)
         points = derive(points, _bulk=f"if({holds}, _bulk, NULL)")
-        tail = points.where(f"{in_tail} OR _bulk IS NULL").select(*groups.keys, *groups.order, "value", "_bulk")
+        tail = points.where(f"{in_tail} OR _bulk IS NULL")
+        tail = tail.select(*groups.keys, *groups.order, "value", "_bulk")
         tested = with_grubbs_p(tail, groups, side, self.alpha, self.ddof, bulk="_bulk")
         fenced = groups.totals(points, tested, _fence=self._first_failure(side))
         return derive(fenced, _fence=f"coalesce(_fence, {edge})").drop("_bulk")

@@ -1,4 +1,4 @@
-"""Checking, preparing, scoring and counting pictures of digits. The per-row steps run on streams too."""
+"""Checking, preparing, scoring and counting pictures of digits, in batches or on a stream."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ _SAMPLE_PROBLEM = f"""CASE
 
 def check_scans(scans: DataFrame) -> DataFrame:
     """Add each scan's ``problem``. The pixels of a scan that has one become null."""
-    return derive(computed_once(scans, "problem", _SCAN_PROBLEM), pixels="if(problem IS NULL, pixels, NULL)")
+    return derive(
+        computed_once(scans, "problem", _SCAN_PROBLEM), pixels="if(problem IS NULL, pixels, NULL)"
+    )
 
 
 def usable(scans: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def folder_counts(scored: DataFrame) -> DataFrame:
 
 def confusion(predictions: DataFrame) -> DataFrame:
     """All hundred pairs of ``label`` and ``predicted``, with their count and share of the label."""
-    every_label = predictions.sparkSession.range(DIGITS, numPartitions=1).selectExpr("int(id) AS label")
+    every_label = predictions.sparkSession.sql(f"SELECT int(id) AS label FROM range({DIGITS})")
     figures = named(counts=_histogram("predicted"), total="count(predicted)")
     pairs = union_all(predictions, every_label).groupBy("label").agg(*figures)
     pairs = pairs.selectExpr("label", "total", "posexplode(counts) AS (predicted, samples)")

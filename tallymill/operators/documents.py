@@ -30,10 +30,11 @@ METHOD_TITLES = {
 }
 
 _STYLE = """
-body { font: 14px system-ui, sans-serif; color: #0b0b0b; background: white; max-width: 760px; margin: auto }
+body { font: 14px system-ui, sans-serif; color: #0b0b0b; background: white }
+body { max-width: 760px; margin: auto; font-variant-numeric: tabular-nums }
 section { break-after: page; padding: 16px 0 }
 footer { color: #52514e; text-align: right; margin-top: 16px }
-table { border-collapse: collapse; width: 100%; margin-bottom: 24px; font-variant-numeric: tabular-nums }
+table { border-collapse: collapse; width: 100%; margin-bottom: 24px }
 th, td { border-bottom: 1px solid #e1e0d9; padding: 4px 8px; text-align: right }
 th:first-child, td:first-child { text-align: left }
 .share { width: 240px; height: 12px }
@@ -42,7 +43,7 @@ th:first-child, td:first-child { text-align: left }
 _SERIES = ("sheet_id", "series")
 _SHEET_NAME = escaped("string(sheet_id)")
 _METHOD_NO = "array_position(array(" + ", ".join(f"'{method}'" for method in METHODS) + "), method)"
-_METHOD_TITLE = "CASE method " + " ".join(f"WHEN '{m}' THEN '{t}'" for m, t in METHOD_TITLES.items()) + " END"
+_METHOD_TITLE = f"element_at(array{tuple(METHOD_TITLES[m] for m in METHODS)}, int({_METHOD_NO}))"
 _HEADING = template("{series}: {method}", series=escaped("series"), method=_METHOD_TITLE)
 
 _STATISTICS = f"struct(series, {', '.join(SHOWN_STATISTICS)})"
@@ -84,10 +85,12 @@ def _settings_text(settings: ReportSettings) -> str:
     rules = {
         "iqr": f"more than {settings.iqr_factor:g} interquartile ranges outside the quartiles",
         "zscore": f"more than {settings.z_limit:g} standard deviations from the mean",
-        "moving_average": f"over {100 * settings.distance:g}% off the mean of {settings.window} rows",
-        "grubbs": f"removed by the repeated test at alpha {settings.alpha:g}, side: {settings.side}",
+        "moving_average": f"over {100 * settings.distance:g}% off the {settings.window}-row mean",
+        "grubbs": f"that the repeated test removes at alpha {settings.alpha:g} ({settings.side})",
     }
-    rows = "".join(f"<tr><td>{METHOD_TITLES[m]}</td><td>{html.escape(r)}</td></tr>" for m, r in rules.items())
+    rows = "".join(
+        f"<tr><td>{METHOD_TITLES[m]}</td><td>{html.escape(r)}</td></tr>" for m, r in rules.items()
+    )
     return (
         f"<table><tr><th>Method</th><th>Flags values</th></tr>{rows}</table>"
         f"<p>Chart type: {settings.chart_type}. Trend degree: {settings.trend_degree or 'none'}. "
@@ -95,22 +98,37 @@ def _settings_text(settings: ReportSettings) -> str:
     )
 
 
-def _front_matter(counts: DataFrame, settings: ReportSettings, long_sheets: HotGroups) -> list[DataFrame]:
+def _front_matter(
+    counts: DataFrame, settings: ReportSettings, long_sheets: HotGroups
+) -> list[DataFrame]:
     per_method = counts.groupBy("sheet_id", "method").agg(*named(anomalies="sum(anomalies)"))
     sheets = per_method.groupBy("sheet_id").agg(*named(counts=_COUNTS))
-    cover = template(_settings_text(settings) + "<h3>Anomalies</h3>{found}", found=table("counts", _COUNT_COLUMNS))
+    cover = template(
+        _settings_text(settings) + "<h3>Anomalies</h3>{found}",
+        found=table("counts", _COUNT_COLUMNS),
+    )
     mines = counts.where(f"{_METHOD_NO} = 1")
-    listed = per_group(mines, ["sheet_id"], ["series"], lambda rows, groups: groups.position(rows, "line"), long_sheets)
+    listed = per_group(
+        mines,
+        ["sheet_id"],
+        ["series"],
+        lambda rows, groups: groups.position(rows, "line"),
+        long_sheets,
+    )
     listed = derive(listed, page=f"line DIV {settings.page_lines}").groupBy("sheet_id", "page")
     summaries = listed.agg(*named(lines=f"sort_array(collect_list({_STATISTICS}))"))
     return [
-        _pages(sheets, 0, "0L", template("Anomaly report for sheet {name}", name=_SHEET_NAME), cover),
+        _pages(
+            sheets, 0, "0L", template("Anomaly report for sheet {name}", name=_SHEET_NAME), cover
+        ),
         _pages(summaries, 1, "page", "'Summary of all mines'", table("lines", _STATISTICS_COLUMNS)),
     ]
 
 
 def _overviews(counts: DataFrame) -> DataFrame:
-    series = counts.groupBy(*_SERIES).agg(*named(lines=f"array(first({_STATISTICS}))", counts=_COUNTS))
+    series = counts.groupBy(*_SERIES).agg(
+        *named(lines=f"array(first({_STATISTICS}))", counts=_COUNTS)
+    )
     body = f"concat({table('lines', _STATISTICS_COLUMNS)}, {table('counts', _COUNT_COLUMNS)})"
     return _pages(series, 0, "0L", escaped("series"), body)
 
@@ -118,7 +136,11 @@ def _overviews(counts: DataFrame) -> DataFrame:
 def _details(counts: DataFrame, details: DataFrame) -> list[DataFrame]:
     lines = "sort_array(collect_list(struct(line_no, date_label, shown_value, kind)))"
     paged = details.groupBy(*_SERIES, "method", "page_no", "page_count").agg(*named(lines=lines))
-    columns = {"Date": "coalesce(r.date_label, 'no date')", "Value": number("r.shown_value"), "Kind": "r.kind"}
+    columns = {
+        "Date": "coalesce(r.date_label, 'no date')",
+        "Value": number("r.shown_value"),
+        "Kind": "r.kind",
+    }
     heading = template("{title}, anomalies {page_no} of {page_count}", title=_HEADING)
     return [
         _pages(paged, 1, "page_no", heading, table("lines", columns)),
@@ -134,7 +156,7 @@ def report_documents(
     long_sheets: HotGroups,
     pages_per_volume: int = PAGES_PER_VOLUME,
 ) -> DataFrame:
-    """One row of ``sheet_id``, ``volume``, ``pages``, ``file_path`` and ``content`` per document."""
+    """Each document's ``sheet_id``, ``volume``, ``pages``, ``file_path`` and ``content``."""
     drawn = charts.series_charts(points, _SERIES, METHODS, settings.chart_type)
     figure = template("{svg}" + charts.legend(settings.chart_type, settings.trend_degree))
     pages = union_all(
@@ -160,6 +182,10 @@ def report_documents(
         name=_SHEET_NAME,
         style=f"'{_STYLE}'",
     )
-    name = template("sheet-{sheet_id}{suffix}.html", suffix="if(volume > 1, '-volume-' || volume, '')")
+    name = template(
+        "sheet-{sheet_id}{suffix}.html", suffix="if(volume > 1, '-volume-' || volume, '')"
+    )
     volumes = per_group(pages, ["sheet_id"], _PAGE_ORDER, bind, long_sheets)
-    return volumes.select("sheet_id", "volume", "pages", *named(file_path=name, content=f"binary({document})"))
+    return volumes.select(
+        "sheet_id", "volume", "pages", *named(file_path=name, content=f"binary({document})")
+    )

@@ -179,7 +179,8 @@ class SplitGroups(Groups):
         own, last_reader = f"{place} DIV {tile}", f"({place} + {size - 1}) DIV {tile}"
         tiled = derive(rows, _tile=f"explode(sequence({own}, {last_reader}))")
         tiles = WholeGroups((*self.keys, "_tile"), [place])
-        return tiles.trailing(tiled, place, size, **aggregates).where(f"_tile = {own}").drop("_tile")
+        framed = tiles.trailing(tiled, place, size, **aggregates)
+        return framed.where(f"_tile = {own}").drop("_tile")
 
     @property
     def _block_keys(self) -> tuple[str, ...]:

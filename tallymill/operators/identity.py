@@ -46,7 +46,9 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     for end in ("a", "b"):
         lookup = leaders.toDF(end, f"leader_{end}")
         contracted = skew_join(contracted, lookup, [end], hot=HotGroups.find(links, [end]))
-    labels = connected_components(contracted.select("leader_a", "leader_b").toDF("a", "b"), depth + 1)
+    labels = connected_components(
+        contracted.select("leader_a", "leader_b").toDF("a", "b"), depth + 1
+    )
     labelled = skew_join(leaders, labels.toDF("leader", "label"), ["leader"])
     return materialize(labelled.selectExpr("node", "coalesce(label, leader) AS label"))
 
@@ -79,5 +81,7 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
         labelled.selectExpr("row_id", "dataset", "user_id", "coalesce(label, phone_row) AS label")
     )
     figures = {"cluster_key": "min(row_id)", "cluster_size": "count(*)"}
-    clusters = per_group(members, ["label"], [], lambda part, groups: groups.totals(part, **figures))
+    clusters = per_group(
+        members, ["label"], [], lambda part, groups: groups.totals(part, **figures)
+    )
     return clusters.drop("label")

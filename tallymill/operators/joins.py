@@ -64,12 +64,12 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The range of the wanted ids and dates becomes a filter, so the scan skips files outside it.
     """
     ordered = [name for name, kind in wanted.dtypes if kind in ("int", "bigint", "date")]
-    fits, *ranges = wanted.selectExpr(_fits(wanted), *(f"(min({c}), max({c}))" for c in ordered)).first()
+    extremes = (f"(min({name}), max({name}))" for name in ordered)
+    fits, *ranges = wanted.selectExpr(_fits(wanted), *extremes).first()
     for name, (low, high) in zip(ordered, ranges):
         rows = rows.where(F.col(name).between(low, high) | F.isnull(name))
-    if fits:
-        return join_on(rows, F.broadcast(wanted), wanted.columns, "left_semi")
-    return join_on(rows, broadcast_if_small(materialize(wanted.distinct())), wanted.columns, "left_semi")
+    keys = F.broadcast(wanted) if fits else broadcast_if_small(materialize(wanted.distinct()))
+    return join_on(rows, keys, wanted.columns, "left_semi")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def fingerprint_listing(listing: DataFrame, folder: str) -> DataFrame:
 
 def large_folders(files: DataFrame) -> HotGroups:
     """The folders with very many files, found from the paths alone."""
-    return HotGroups.find(files.select(parent_folder(F.col("file_path")).alias("folder")), ["folder"])
+    return HotGroups.find(
+        files.select(parent_folder(F.col("file_path")).alias("folder")), ["folder"]
+    )
 
 
 def canonical_order(fingerprints: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def _digest_runs(runs: DataFrame, salt: str) -> DataFrame:
 
 
 def folder_manifests(fingerprints: DataFrame, salt: str, hot: HotGroups | None = None) -> DataFrame:
-    """Per folder, the SHA3-256 of its files' hex digests in canonical order, followed by ``salt``."""
+    """Per folder, the SHA3-256 of its files' hex digests in canonical order, then ``salt``."""
     needed = fingerprints.select("folder", *CANONICAL_ORDER)
     hot = large_folders(needed) if hot is None else hot
     needed = materialize(needed) if hot else needed
@@ -138,6 +140,7 @@ def compare_trees(fingerprints: DataFrame, original: str, copy: str) -> DataFram
         F.max(F.when(is_original, F.col("digest"))).alias("vault_digest"),
         F.max(F.when(~is_original, F.col("digest"))).alias("mirror_digest"),
     )
-    status = """CASE WHEN mirror_digest IS NULL THEN 'missing' WHEN vault_digest IS NULL THEN 'extra'
+    status = """CASE WHEN mirror_digest IS NULL THEN 'missing'
+        WHEN vault_digest IS NULL THEN 'extra'
         WHEN vault_digest = mirror_digest THEN 'same' ELSE 'changed' END"""
     return derive(pairs, status=status)

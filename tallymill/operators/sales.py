@@ -64,7 +64,8 @@ def best_sellers(sales: DataFrame, count: int = 1) -> DataFrame:
 
 def top_spenders(spending: DataFrame) -> DataFrame:
     """Each shop's single account with most spend, the smallest id on ties."""
-    return top_rows(spending, ["dataset"], [F.desc("spend"), "user_id"], 1).select(*ACCOUNT, "spend")
+    best = top_rows(spending, ["dataset"], [F.desc("spend"), "user_id"], 1)
+    return best.select(*ACCOUNT, "spend")
 
 
 def authors_of(winners: DataFrame, books: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def customers_of(winners: DataFrame, accounts: DataFrame) -> DataFrame:
     owners = account_owners(skew_join(accounts, winners, ACCOUNT, "inner"), "spend")
     owners = owners.withColumnRenamed("user_id", "winner")
     hot = HotGroups.find(accounts, CUSTOMER)
-    merged = merge_accounts(skew_join(accounts, owners, CUSTOMER, "inner", hot), hot, "winner", "spend")
+    merged = merge_accounts(
+        skew_join(accounts, owners, CUSTOMER, "inner", hot), hot, "winner", "spend"
+    )
     return merged.selectExpr("dataset", "winner AS user_id", "spend", "full_name", "original_ids")
 
 
@@ -113,12 +116,14 @@ def leaders(totals: DataFrame) -> DataFrame:
 def key_figures(
     totals: DataFrame, best: DataFrame, accounts: DataFrame, listings: DataFrame, *shops: DataFrame
 ) -> DataFrame:
-    """The sales report from ``order_totals`` and their ``leaders``: one row per shop in any input."""
+    """The report from ``order_totals`` and their ``leaders``: one row per shop in any input."""
     book = best.where("per = 'book' AND place = 1").select(*BOOK)
     account = best.where("per = 'account' AND place = 1").selectExpr(*ACCOUNT, "revenue AS spend")
     facts = union_all(
         totals.selectExpr("dataset", "if(order_date IS NULL, NULL, revenue) AS revenue"),
-        best.where("per = 'day'").selectExpr("dataset", "struct(place, order_date, revenue) AS day"),
+        best.where("per = 'day'").selectExpr(
+            "dataset", "struct(place, order_date, revenue) AS day"
+        ),
         accounts.select(*CUSTOMER).distinct().selectExpr("dataset", "true AS customer"),
         author_sets(listings).selectExpr("dataset", "authors IS NOT NULL AS author_set"),
         authors_of(book, clean_books(listings)),

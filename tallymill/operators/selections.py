@@ -39,7 +39,7 @@ def review_requests(requests: DataFrame) -> DataFrame:
     completed = derive(
         requests,
         threshold=f"coalesce(threshold, {by_detector('default')})",
-        window_rows=f"if(detector = 'moving_average', coalesce(window_rows, {WINDOW.default}), NULL)",
+        window_rows=f"if(detector = 'moving_average', nvl(window_rows, {WINDOW.default}), NULL)",
         side="if(detector = 'grubbs', coalesce(side, 'both'), NULL)",
     )
     problem = f"""CASE WHEN {by_detector("default")} IS NULL THEN 'unknown detector'
@@ -58,8 +58,12 @@ def series_addresses(series: SeriesSet) -> DataFrame:
 
 def rejected_requests(reviewed: DataFrame, addresses: DataFrame) -> DataFrame:
     """The requests with a ``problem``, those for a sheet or mine that does not exist included."""
-    strays = skew_join(reviewed.where("problem IS NULL"), addresses, ["sheet_id", "mine"], "left_anti")
-    return union_all(reviewed.where("problem IS NOT NULL"), derive(strays, problem="'unknown series'"))
+    strays = skew_join(
+        reviewed.where("problem IS NULL"), addresses, ["sheet_id", "mine"], "left_anti"
+    )
+    return union_all(
+        reviewed.where("problem IS NOT NULL"), derive(strays, problem="'unknown series'")
+    )
 
 
 def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
@@ -78,11 +82,13 @@ def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
         ELSE 1 - least(if(side = 'min', NULL, p_max), if(side = 'max', NULL, p_min)) END"""
     kinds = computed_once(points.selectExpr("*", "inline(wanted)"), "average", average)
     passing = derive(kinds, score=score).where(exceeds("score", "lowest_bar"))
-    return passing.select(*groups.keys, *groups.order, "measured_at", "value", *_SCORE_KIND, "score")
+    return passing.select(
+        *groups.keys, *groups.order, "measured_at", "value", *_SCORE_KIND, "score"
+    )
 
 
 def answer_requests(reviewed: DataFrame, addresses: DataFrame, series: SeriesSet) -> DataFrame:
-    """One row per valid request and point that it flags. A null mine asks for all of the sheet's."""
+    """One row per valid request and point that it flags."""
     valid = reviewed.where("problem IS NULL")
     valid = derive(valid, bar="if(detector = 'grubbs', 1 - threshold, threshold)")
     kinds = valid.groupBy("sheet_id", "mine", *_SCORE_KIND).agg(*named(bar="min(bar)"))

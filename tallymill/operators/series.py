@@ -96,14 +96,18 @@ def with_moving_averages(points: DataFrame, groups: Groups, window: int) -> Data
     """
     aggregates = {"partial_average": "avg(value)", "_present": "count(value)"}
     framed = groups.trailing(with_point_no(points, groups), "point_no", window, **aggregates)
-    return derive(framed, full_average=f"if(_present = {window}, partial_average, NULL)").drop("_present")
+    return derive(
+        framed, full_average=f"if(_present = {window}, partial_average, NULL)"
+    ).drop("_present")
 
 
 def statistics(series: SeriesSet) -> DataFrame:
     """One row of ``STATISTICS`` per series."""
 
     def describe(points: DataFrame, groups: Groups) -> DataFrame:
-        figures = named(**exact_moments(), **{name: f"first({name})" for name in (*QUARTILES, "iqr")})
+        figures = named(
+            **exact_moments(), **{name: f"first({name})" for name in (*QUARTILES, "iqr")}
+        )
         return with_quartiles(points, groups).groupBy(*groups.keys).agg(*figures)
 
     return series.with_points(series.points.select(*series.keys, "value")).analyse(describe)

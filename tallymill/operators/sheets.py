@@ -43,7 +43,9 @@ def _read_cells(rows: DataFrame) -> DataFrame:
 
 
 def _with_total(rows: DataFrame) -> DataFrame:
-    total = F.aggregate("numbers", F.lit(0.0), lambda so_far, x: so_far + F.nvl(finite(x), F.lit(0.0)))
+    total = F.aggregate(
+        "numbers", F.lit(0.0), lambda so_far, x: so_far + F.nvl(finite(x), F.lit(0.0))
+    )
     summed = _read_cells(rows).withColumns({"mines": F.col("cells.mine"), "total": total})
     return summed.drop("date_text", "cells")
 
@@ -53,15 +55,19 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
     Unreadable cells are null and count as 0. The total takes the place of a mine of that name.
     """
-    pairs = F.zip_with("mines", "numbers", lambda m, x: F.struct(m.alias("series"), finite(x).alias("value")))
+    pairs = F.zip_with(
+        "mines", "numbers", lambda m, x: F.struct(m.alias("series"), finite(x).alias("value"))
+    )
     readings = F.filter(pairs, lambda pair: pair["series"] != TOTAL)
     typed = _with_total(rows).withColumns({"readings": readings, "total": finite(F.col("total"))})
     return typed.drop("mines", "numbers")
 
 
 def points(rows: DataFrame) -> DataFrame:
-    """One row of ``measured_at``, ``series`` and ``value`` per cell, and one per row for the total."""
-    exploded = _with_total(rows).selectExpr("*", "posexplode(array_append(numbers, total)) AS (cell, value)")
+    """A row of ``measured_at``, ``series`` and ``value`` per cell, and one for each row's total."""
+    exploded = _with_total(rows).selectExpr(
+        "*", "posexplode(array_append(numbers, total)) AS (cell, value)"
+    )
     series = F.expr(f"if(cell = size(mines), '{TOTAL}', nullif(mines[cell], '{TOTAL}'))")
     named = exploded.withColumns({"series": series, "value": finite(F.col("value"))})
     return named.where("series IS NOT NULL").drop("mines", "numbers", "total", "cell")

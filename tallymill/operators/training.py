@@ -115,13 +115,16 @@ def _average_piece(outcomes: pa.Table) -> pa.Table:
     numbers = [np.frombuffer(piece, np.float32) for piece in outcomes["numbers"].to_pylist()]
     rows = outcomes["rows"].to_numpy()
     mean = np.average(numbers, axis=0, weights=rows).astype(np.float32)
-    return pa.table({"piece": outcomes["piece"][:1], "rows": [rows.sum()], "numbers": [mean.tobytes()]})
+    return pa.table(
+        {"piece": outcomes["piece"][:1], "rows": [rows.sum()], "numbers": [mean.tobytes()]}
+    )
 
 
 def _take_turn(shards: DataFrame, start: Progress, seed: tuple[int, ...]) -> tuple[Progress, int]:
     schema = "piece bigint, rows bigint, numbers binary"
     outcomes = shards.mapInArrow(partial(_train_shard, start=start, seed=seed), schema)
-    pieces = outcomes.groupBy("piece").applyInArrow(_average_piece, schema).toArrow().sort_by("piece")
+    averaged = outcomes.groupBy("piece").applyInArrow(_average_piece, schema)
+    pieces = averaged.toArrow().sort_by("piece")
     vector = np.frombuffer(b"".join(pieces["numbers"].to_pylist()), np.float32)
     return Progress.unpack(vector), pieces["rows"][0].as_py()
 
@@ -138,7 +141,9 @@ def train_network(
     slot = f"int(pmod(xxhash64(sample_id, {seed}), {turns * workers}))"
     dealt = derive(samples, turn=f"{slot} % {turns}", worker=f"int({slot} DIV {turns})")
     dealt = dealt.select("turn", "worker", "sample_id", "pixels", "label")
-    stored = materialize(dealt.repartitionById(turns * workers, F.expr(slot)), partition_by=["turn"])
+    stored = materialize(
+        dealt.repartitionById(turns * workers, F.expr(slot)), partition_by=["turn"]
+    )
 
     progress, history = _random_start(seed), []
     for pass_no in range(passes):

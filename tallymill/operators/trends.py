@@ -29,13 +29,17 @@ def with_trends(
 
     ``fitted`` is an expression for how many of the series' first points the fit may use.
     """
-    points = groups.totals(with_point_no(points, groups), point_count="count(*)", _valued="count(value)")
+    points = groups.totals(
+        with_point_no(points, groups), point_count="count(*)", _valued="count(value)"
+    )
     kept = [name for name in points.columns if name != "_valued"]
     points = derive(points, _fitted=fitted)
     points = derive(points, _p0="1D", _p1="(point_no - (_fitted - 1) / 2) / _fitted")
     for k in range(1, degree):
         points = derive(points, **{f"_p{k + 1}": f"_p1 * _p{k} - {_norm_ratio(k)} * _p{k - 1}"})
-    sums = {f"_sum{k}": f"sum(if(point_no < _fitted, value * _p{k}, 0D))" for k in range(degree + 1)}
+    sums = {
+        f"_sum{k}": f"sum(if(point_no < _fitted, value * _p{k}, 0D))" for k in range(degree + 1)
+    }
     trends, fit, norm = [], "_sum0 / _fitted", "_fitted"
     for k in range(1, degree + 1):
         norm = f"{norm} * {_norm_ratio(k)}"
@@ -85,7 +89,7 @@ def choose_degrees(series: SeriesSet, min_points: int = 10) -> DataFrame:
 
 
 def detrended_outliers(series: SeriesSet, degree: int = 2, limit: float = 2.0) -> DataFrame:
-    """The points more than ``limit`` residual deviations from their trend, with ``trend`` and ``z``."""
+    """The points over ``limit`` residual deviations from their ``trend``, with that ``z``."""
 
     def flag(points: DataFrame, groups: Groups) -> DataFrame:
         fitted = groups.totals(

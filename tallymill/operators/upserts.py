@@ -25,7 +25,9 @@ POINT_KEY = ("tab_id", "series", "point_no")
 def insert_new(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
     """Store one row for each key that the table does not have yet."""
     stored = table.read(matching=rows.select(*table.keys), before=version)
-    return table.commit(join_on(rows.dropDuplicates(table.keys), stored, table.keys, "left_anti"), version)
+    return table.commit(
+        join_on(rows.dropDuplicates(table.keys), stored, table.keys, "left_anti"), version
+    )
 
 
 def add_to_totals(table: KeyedTable, deltas: DataFrame, version: int) -> DataFrame:
@@ -48,7 +50,9 @@ def merge_orders(table: KeyedTable, parsed: DataFrame, version: int) -> DataFram
     stored = table.read(matching=parsed.select(*ORDER_KEY), before=version)
     rivals = stored.selectExpr(*ORDER_KEY, "struct(order_id, quantity, paid_price) AS displaced")
     compared = join_on(first_orders(parsed), rivals, ORDER_KEY, "left")
-    return table.commit(compared.where("displaced IS NULL OR order_id < displaced.order_id"), version)
+    return table.commit(
+        compared.where("displaced IS NULL OR order_id < displaced.order_id"), version
+    )
 
 
 def order_deltas(changes: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def customer_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_customers(table: KeyedTable, accounts: DataFrame, version: int) -> DataFrame:
-    """Fold accounts into their stored customers. An account that is already there changes nothing."""
+    """Fold accounts into their stored customers. One that is already there changes nothing."""
     stored = table.read(matching=accounts.select(*CUSTOMER), before=version)
     known = stored.selectExpr(*CUSTOMER, *CONTACT, "explode(accounts) AS account", "true AS known")
     offered = union_all(contributions(accounts), known)
@@ -90,7 +94,8 @@ def merge_customers(table: KeyedTable, accounts: DataFrame, version: int) -> Dat
 
 
 def book_table(spark: SparkSession, path: str) -> KeyedTable:
-    fields = "title string, author string, genre string, publisher string, pub_year int, price string"
+    fields = """title string, author string, genre string, publisher string, pub_year int,
+        price string"""
     schema = f"""book_id decimal(38,0), {fields}, dump_id bigint, record_no bigint,
         displaced struct<{fields}>"""
     return KeyedTable(spark, path, schema, ["book_id"])
@@ -123,7 +128,9 @@ def point_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, POINT_KEY)
 
 
-def replace_points(table: KeyedTable, tabs: DataFrame, points: DataFrame, version: int) -> DataFrame:
+def replace_points(
+    table: KeyedTable, tabs: DataFrame, points: DataFrame, version: int
+) -> DataFrame:
     """Make ``points`` the whole content of ``tabs`` by inserts, updates and deletes."""
     stored = table.read(matching=tabs, before=version)
     old = stored.selectExpr(*POINT_KEY, "struct(measured_at, value) AS displaced")

@@ -78,7 +78,9 @@ def mine_dashboard(
     )
     with (
         cached(points),
-        cached(SeriesSet.of(points, TAB_SERIES, "point_no", keep=["measured_at"]).analyse(view)) as shown,
+        cached(
+            SeriesSet.of(points, TAB_SERIES, "point_no", keep=["measured_at"]).analyse(view)
+        ) as shown,
     ):
         return Output(spark, target, "mine_dashboard").write_all(
             statistics=shown.groupBy(*TAB_SERIES).agg(*figures),

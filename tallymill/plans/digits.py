@@ -26,7 +26,9 @@ HIDDEN_SIZES = (32, 64, 128)
 
 def _scans(spark: SparkSession, data_dir: str | None, folder: str | None) -> DataFrame:
     require_one_source(data_dir, folder)
-    return read_image_files(spark, folder) if folder else spread(read_table(spark, data_dir, "digit_scans"))
+    return read_image_files(spark, folder) if folder else spread(
+        read_table(spark, data_dir, "digit_scans")
+    )
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(output: Output, name: str, scans: DataFrame) -> dict[str, DataFrame]:
     with cached(scans):
-        return output.write_all(**{name: digits.usable(scans)}, unusable_scans=digits.unusable(scans))
+        return output.write_all(
+            **{name: digits.usable(scans)}, unusable_scans=digits.unusable(scans)
+        )
 
 
 def decode_scan_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -53,7 +57,7 @@ def scan_prepare(
     target: str | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Images of any size as grey 28 by 28 model input. Writes ``features`` and ``unusable_scans``."""
+    """Images as grey 28 by 28 model input. Writes ``features`` and ``unusable_scans``."""
     prepared = digits.prepare_scans(_scans(spark, data_dir, folder))
     return _publish(Output(spark, target, "scan_prepare"), "features", prepared)["features"]
 
@@ -65,7 +69,7 @@ def scan_scores(
     folder: str | None = None,
     model: str | None = None,
 ) -> DataFrame:
-    """Every image's ten probabilities and winning digit. Writes ``scores`` and ``unusable_scans``."""
+    """Each image's probabilities and winning digit. Writes ``scores`` and ``unusable_scans``."""
     network = saved_network(spark, data_dir, model)
     scored = digits.score_scans(_scans(spark, data_dir, folder), network)
     return _publish(Output(spark, target, "scan_scores"), "scores", scored)["scores"].drop("folder")
@@ -97,7 +101,9 @@ def uncertain_scans(
     return digits.least_certain(digits.score_scans(_scans(spark, data_dir, folder), network), count)
 
 
-def saved_model_confusion(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def saved_model_confusion(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """How the saved network labels the test split, as a ten by ten confusion table."""
     network = saved_network(spark, data_dir, model)
     tested = digits.usable_samples(_samples(spark, data_dir), "test")
@@ -125,7 +131,11 @@ def digit_network_train(
 
 
 def train_classifier(
-    spark: SparkSession, data_dir: str, target: str | None = None, hidden_units: int = 64, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    hidden_units: int = 64,
+    seed: int = 0,
 ) -> DataFrame:
     """Train the one-layer classifier and return its accuracy on the training and the test split.
 
@@ -134,7 +144,9 @@ def train_classifier(
     output = Output(spark, target, "train_classifier")
     samples = _samples(spark, data_dir)
     test = classifier.with_features(digits.usable_samples(samples, "test"))
-    with cached(classifier.with_features(digits.usable_samples(samples, "train")).drop("pixels")) as train:
+    with cached(
+        classifier.with_features(digits.usable_samples(samples, "train")).drop("pixels")
+    ) as train:
         model = classifier.fit(train, hidden_units, seed)
         model.write().overwrite().save(output.path("classifier"))
         predictions = classifier.predict(model, union_all(train, test))
@@ -144,7 +156,9 @@ def train_classifier(
         )["accuracy"]
 
 
-def apply_classifier(spark: SparkSession, data_dir: str, saved: str, target: str | None = None) -> DataFrame:
+def apply_classifier(
+    spark: SparkSession, data_dir: str, saved: str, target: str | None = None
+) -> DataFrame:
     """Label the test split and all scans with the classifier ``saved`` by a training job.
 
     Writes ``labels``, ``folder_counts`` and ``unusable_scans``.
@@ -155,7 +169,9 @@ def apply_classifier(spark: SparkSession, data_dir: str, saved: str, target: str
     with cached(digits.prepare_scans(_scans(spark, data_dir, None))) as scans:
         images = union_all(
             test.selectExpr("'test' AS source", "sample_id AS image_id", "label", "features"),
-            digits.usable(scans).selectExpr("'scan' AS source", "scan_id AS image_id", "folder", "features"),
+            digits.usable(scans).selectExpr(
+                "'scan' AS source", "scan_id AS image_id", "folder", "features"
+            ),
         )
         stored = output.write_all(
             labels=classifier.predict(model, images), unusable_scans=digits.unusable(scans)
@@ -166,7 +182,9 @@ def apply_classifier(spark: SparkSession, data_dir: str, saved: str, target: str
     return stored["labels"].select("source", "image_id", "label", "digit", "probabilities")
 
 
-def digit_train_and_score(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def digit_train_and_score(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Run ``train_classifier`` and then ``apply_classifier`` with the model it saved."""
     output = Output(spark, target, "digit_train_and_score")
     train_classifier(spark, data_dir, output.folder)
@@ -186,7 +204,9 @@ def digit_classifier_tuning(
         cached(digits.usable_samples(_samples(spark, data_dir), "train")) as train,
         cached(classifier.with_features(classifier.with_folds(train)).drop("pixels")) as folded,
     ):
-        predictions = output.write("predictions", classifier.cross_validate(folded, HIDDEN_SIZES, seed))
+        predictions = output.write(
+            "predictions", classifier.cross_validate(folded, HIDDEN_SIZES, seed)
+        )
         scores = classifier.accuracy(predictions, ["hidden_units", "fold"], "predicted")
         totals = output.write("accuracy", scores).groupBy("hidden_units").sum("correct")
         best = totals.orderBy(totals[1].desc(), "hidden_units").first()["hidden_units"]

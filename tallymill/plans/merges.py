@@ -72,7 +72,8 @@ def revenue_restatement(
         rows.selectExpr(*revenue.keys, f"order_count AS {age}_orders", f"revenue AS {age}_revenue")
         for age, rows in (("old", revenue.read(before=unpublished)), ("new", revenue.read()))
     )
-    days = old.join(new, revenue.keys).where("old_orders != new_orders OR old_revenue != new_revenue")
+    restated = "old_orders != new_orders OR old_revenue != new_revenue"
+    days = old.join(new, revenue.keys).where(restated)
     return days.select(*revenue.keys, "old_orders", "new_orders", "old_revenue", "new_revenue")
 
 
@@ -80,7 +81,9 @@ def customers_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Merge newly delivered accounts into the stored table ``customers``."""
-    table = upserts.customer_table(spark, Output(spark, target, "customers_upsert").path("customers"))
+    table = upserts.customer_table(
+        spark, Output(spark, target, "customers_upsert").path("customers")
+    )
     accounts = customers.normalize_accounts(read_table(spark, data_dir, "shop_users"))
     version = _deliver(table, accounts, cutoff, upserts.merge_customers)
     action = f"""CASE WHEN version < {version} THEN 'unchanged'
@@ -124,7 +127,9 @@ def sheet_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
         for place in (1,) if table.versions() else (2, 1):
             chosen = recent.where(f"place = {place}")
             points = exports.export_points(chosen).where(f"series != '{TOTAL}'")
-            changes = upserts.replace_points(table, chosen.select("tab_id"), points, table.next_version())
+            changes = upserts.replace_points(
+                table, chosen.select("tab_id"), points, table.next_version()
+            )
     return changes.selectExpr(
         *upserts.POINT_KEY,
         "CASE WHEN deleted THEN 'removed' WHEN displaced IS NULL THEN 'added' ELSE 'changed' END"

@@ -27,12 +27,14 @@ WITH published AS (
     SELECT dataset, order_date, count(*) AS old_orders,
            coalesce(sum(paid_price), 0)::DECIMAL(38,5) AS old_revenue
     FROM ({_STORED_ORDERS}) GROUP BY dataset, order_date)
-SELECT dataset, order_date, old_orders, order_count AS new_orders, old_revenue, revenue AS new_revenue
+SELECT dataset, order_date, old_orders, order_count AS new_orders,
+       old_revenue, revenue AS new_revenue
 FROM published JOIN ({DAILY_REVENUE}) USING (dataset, order_date)
 WHERE old_orders != order_count OR old_revenue != revenue"""
 
 CUSTOMERS_UPSERT = f"""
 SELECT * EXCLUDE members,
        CASE WHEN list_min([m.received_at FOR m IN members]) >= {_CUTOFF} THEN 'inserted'
-            WHEN list_max([m.received_at FOR m IN members]) < {_CUTOFF} THEN 'unchanged' ELSE 'updated' END AS action
+            WHEN list_max([m.received_at FOR m IN members]) < {_CUTOFF} THEN 'unchanged'
+            ELSE 'updated' END AS action
 FROM ({CUSTOMERS_WITH_MEMBERS})"""

@@ -14,7 +14,14 @@ from tallymill.operators.groups import Groups
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet, estimated_statistics, with_quartiles
 from tallymill.operators.settings import WINDOW, choose_detector
-from tallymill.plans.inputs import POINT, SERIES, read_clean_orders, read_series, read_sheet_rows, sheet_series
+from tallymill.plans.inputs import (
+    POINT,
+    SERIES,
+    read_clean_orders,
+    read_series,
+    read_sheet_rows,
+    sheet_series,
+)
 from tallymill.plans.sales import daily_revenue
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table
@@ -83,7 +90,9 @@ def outliers_on_request(spark: SparkSession, data_dir: str, target: str | None =
 
 def threshold_sweep(spark: SparkSession, data_dir: str, window: int = WINDOW.default) -> DataFrame:
     """Per sheet, how many points every setting of the threshold controls would flag."""
-    return anomalies.threshold_sweep(read_series(spark, data_dir), WINDOW.checked(window, "the window"))
+    return anomalies.threshold_sweep(
+        read_series(spark, data_dir), WINDOW.checked(window, "the window")
+    )
 
 
 def outlier_context_rows(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
@@ -92,7 +101,12 @@ def outlier_context_rows(spark: SparkSession, data_dir: str, factor: float = 1.5
     flagged = outliers(sheet_series(rows), Iqr(factor)).select("row_id", "series", "value")
     typed = derive(sheets.typed_rows(rows.join(flagged, "row_id")), readings="sort_array(readings)")
     return typed.selectExpr(
-        *POINT, "measured_at", "value", "readings.series AS mines", "readings.value AS readings", "total"
+        *POINT,
+        "measured_at",
+        "value",
+        "readings.series AS mines",
+        "readings.value AS readings",
+        "total",
     )
 
 
@@ -118,7 +132,9 @@ def approx_outliers_iqr(
     fences = derive(estimated, **Iqr(factor).fences()).drop("mean", "std", "median")
     fences = output.write("fences", fences)
     flagged = output.write("flagged_points", anomalies.outside_fences(series, fences))
-    sides = named(low_outliers="count_if(value < lower_bound)", high_outliers="count_if(value > upper_bound)")
+    sides = named(
+        low_outliers="count_if(value < lower_bound)", high_outliers="count_if(value > upper_bound)"
+    )
     counted = fences.drop("iqr").join(flagged.groupBy(*SERIES).agg(*sides), list(SERIES), "left")
     return counted.fillna(0, ["low_outliers", "high_outliers"])
 
@@ -130,7 +146,9 @@ def revenue_anomalies(spark: SparkSession, data_dir: str, trend_degree: int = 2)
     def judge(days: DataFrame, groups: Groups) -> DataFrame:
         return trends.with_trend(mark_all(days, groups, detectors), groups, trend_degree)
 
-    days = SeriesSet.of(daily_revenue(spark, data_dir), ["dataset"], "order_date", "revenue", long=_DAILY)
+    days = SeriesSet.of(
+        daily_revenue(spark, data_dir), ["dataset"], "order_date", "revenue", long=_DAILY
+    )
     return days.analyse(judge).selectExpr(
         "dataset", "order_date", "value AS revenue", "trend", *(each.flag for each in detectors)
     )
@@ -143,10 +161,14 @@ def book_demand_spikes(spark: SparkSession, data_dir: str, limit: float = 2.0) -
     def flag(days: DataFrame, groups: Groups) -> DataFrame:
         return ZScore(limit).flagged(with_quartiles(days, groups), groups)
 
-    orders = read_clean_orders(spark, data_dir).where("book_id IS NOT NULL AND order_date IS NOT NULL")
+    orders = read_clean_orders(spark, data_dir).where(
+        "book_id IS NOT NULL AND order_date IS NOT NULL"
+    )
     daily = orders.groupBy(*book, "order_date").agg(*named(units=sales.UNITS))
     demand = SeriesSet.of(daily, book, "order_date", "units", keep=["units"], long=_DAILY)
-    return demand.analyse(flag).selectExpr(*book, "order_date", "units", "z", f"{anomalies.KIND} AS kind")
+    return demand.analyse(flag).selectExpr(
+        *book, "order_date", "units", "z", f"{anomalies.KIND} AS kind"
+    )
 
 
 def event_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,4 +176,6 @@ def event_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "events").where("user_id IS NOT NULL")
     per_user = SeriesSet.of(events, ["user_id"], "event_id")
     marked = per_user.analyse(partial(mark_all, detectors=(Iqr(), ZScore())))
-    return marked.where("by_iqr OR by_zscore").select("event_id", "user_id", "value", "by_iqr", "by_zscore")
+    return marked.where("by_iqr OR by_zscore").select(
+        "event_id", "user_id", "value", "by_iqr", "by_zscore"
+    )

@@ -80,7 +80,8 @@ FROM days WINDOW book AS (PARTITION BY dataset, book_id) QUALIFY abs(z) > 2 + 1e
 EVENT_VALUE_OUTLIERS = f"""
 WITH usable AS (FROM events WHERE user_id IS NOT NULL AND isfinite(value)),
 users AS (
-    SELECT user_id, avg(value) AS mean, if(min(value) < max(value), stddev_samp(value), NULL) AS std,
+    SELECT user_id, avg(value) AS mean,
+           if(min(value) < max(value), stddev_samp(value), NULL) AS std,
            quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3, q3 - q1 AS iqr
     FROM usable GROUP BY user_id)
 SELECT event_id, user_id, value, {_outside_fences("1.5")} AS by_iqr,

@@ -36,7 +36,10 @@ def _marked(
 
 
 def outliers_all_methods(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: ReportSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: ReportSettings = DEFAULTS,
 ) -> DataFrame:
     """Every flagged point per method, with the number of methods that agree on it.
 
@@ -70,7 +73,9 @@ def anomaly_detail_pages(
     return _marked(spark, data_dir, settings, paged)
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULTS) -> DataFrame:
+def anomaly_episodes(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
     """Consecutive flagged points as episodes, so that a long disruption reads as one event."""
     return _marked(spark, data_dir, settings, anomalies.episodes)
 
@@ -91,19 +96,25 @@ def annotated_series(
 def anomalies_per_series(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULTS
 ) -> DataFrame:
-    """Each series' number of anomalies, spikes and drops per method, without publishing a report."""
-    counts = anomalies.series_counts(_marked(spark, data_dir, settings), SERIES, settings.page_lines)
+    """Each series' anomalies, spikes and drops per method, without publishing a report."""
+    counts = anomalies.series_counts(
+        _marked(spark, data_dir, settings), SERIES, settings.page_lines
+    )
     return counts.select(*SERIES, "method", "anomalies", "spikes", "drops")
 
 
-def _analysed(output: Output, data_dir: str | None, folder: str | None, settings: ReportSettings) -> SeriesSet:
+def _analysed(
+    output: Output, data_dir: str | None, folder: str | None, settings: ReportSettings
+) -> SeriesSet:
     """Run the detectors once and store the points, so that all parts of a report agree."""
     require_one_source(data_dir, folder)
     if folder:
         checked = exports.check_exports(exports.read_export_files(output.spark, folder))
         output.write("unreadable_exports", exports.unreadable_exports(checked))
         rows = exports.export_rows(exports.newest_exports(checked))
-        series = sheet_series(materialize(rows.withColumnsRenamed({"tab_id": "sheet_id", "point_no": "row_id"})))
+        series = sheet_series(
+            materialize(rows.withColumnsRenamed({"tab_id": "sheet_id", "point_no": "row_id"}))
+        )
     else:
         series = read_series(output.spark, data_dir)
     return series.with_points(materialize(anomalies.report_points(series, settings)))
@@ -159,7 +170,12 @@ def anomaly_report_documents(
     analysed = _analysed(output, data_dir, folder, settings)
     with cached(anomalies.series_counts(analysed.points, SERIES, settings.page_lines)) as counts:
         rendered = documents.report_documents(
-            analysed.points, counts, _details(analysed, settings), settings, analysed.long, pages_per_volume
+            analysed.points,
+            counts,
+            _details(analysed, settings),
+            settings,
+            analysed.long,
+            pages_per_volume,
         )
         sized = rendered.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
         return output.write("index", write_files(sized, output.path("documents")))

@@ -38,7 +38,9 @@ def _books(spark: SparkSession, data_dir: str, dataset: str | None = None) -> Da
 def order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount, currency and dollars paid, read from its free-form price."""
     priced = orders.price_orders(_raw_orders(spark, data_dir))
-    return priced.select("order_id", "amount", "currency", "unit_price_usd", "paid_price").distinct()
+    return priced.select(
+        "order_id", "amount", "currency", "unit_price_usd", "paid_price"
+    ).distinct()
 
 
 def order_dates_token(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def order_dates_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_dates_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's date, guessed where the timestamp is in no declared form, and how it was read."""
+    """Each order's date, guessed where its timestamp has no declared form, and how it was read."""
     dated = with_any_date(_raw_orders(spark, data_dir), "order_time", "order_date")
     return dated.select("order_id", "order_time", "order_date", "read_by").distinct()
 
@@ -71,12 +73,14 @@ def clean_orders(
     """
     output = Output(spark, target, "clean_orders")
     with cached(orders.parse_orders(_raw_orders(spark, data_dir))) as parsed:
-        output.write("unreadable_orders", refuse_if(strict, orders.unreadable_orders(parsed)).distinct())
+        output.write(
+            "unreadable_orders", refuse_if(strict, orders.unreadable_orders(parsed)).distinct()
+        )
         return output.write_partitioned("clean_orders", orders.first_orders(parsed), "dataset")
 
 
 def merge_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge each shop's accounts by phone into customers with all their ids. Writes ``customers``."""
+    """Merge each shop's accounts by phone into customers with their ids. Writes ``customers``."""
     accounts = _accounts(spark, data_dir)
     merged = customers.merge_accounts(accounts, HotGroups.find(accounts, customers.CUSTOMER))
     return Output(spark, target, "merge_users").write("customers", merged)
@@ -149,7 +153,9 @@ def order_facts(
         raw,
     )
     output = Output(spark, target, "order_facts")
-    return output.write_partitioned("order_facts", facts, "dataset", keep_others=dataset is not None)
+    return output.write_partitioned(
+        "order_facts", facts, "dataset", keep_others=dataset is not None
+    )
 
 
 def customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +188,7 @@ def shop_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts linked by any chain of shared phones or emails, which the phone merge leaves apart."""
+    """Accounts linked by any chain of shared phones or emails, not only by one phone."""
     return identity_clusters(_accounts(spark, data_dir))
 
 
@@ -227,7 +233,9 @@ def publish_sales_report(
             "daily_revenue": days.select("dataset", "order_date", "order_count", "revenue"),
             "unreadable_orders": orders.unreadable_orders(parsed).distinct(),
         }
-        writes = (partial(output.replace, name, rows, "dataset", dataset) for name, rows in tables.items())
+        writes = (
+            partial(output.replace, name, rows, "dataset", dataset) for name, rows in tables.items()
+        )
         return concurrently(output.spark, writes)[0]
 
 
@@ -240,7 +248,8 @@ def sales_report(
     replaces them; with ``dataset``, only that shop's rows.
     """
     raw, users, listings = (
-        _table(spark, data_dir, name, dataset) for name in ("shop_orders", "shop_users", "shop_books")
+        _table(spark, data_dir, name, dataset)
+        for name in ("shop_orders", "shop_users", "shop_books")
     )
     output = Output(spark, target, "sales_report")
     return publish_sales_report(output, spread(raw), users, listings, dataset)

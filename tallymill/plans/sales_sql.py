@@ -20,7 +20,8 @@ def _date(year: str, month: str, day: str) -> str:
 
 
 def _form(pattern: str) -> str:
-    return f"regexp_extract(order_time, '(?:^|[^a-z0-9]){pattern}(?:$|[^a-z0-9])', ['a', 'b', 'c'], 'i')"
+    standing_alone = f"(?:^|[^a-z0-9]){pattern}(?:$|[^a-z0-9])"
+    return f"regexp_extract(order_time, '{standing_alone}', ['a', 'b', 'c'], 'i')"
 
 
 def _present(column: str) -> str:
@@ -43,7 +44,8 @@ WITH tokens AS (SELECT DISTINCT order_id, {_TOKEN} AS token FROM shop_orders WHE
 fields AS (SELECT *, regexp_split_to_array(token, '[-/]') AS f FROM tokens)
 SELECT order_id, token,
        CASE WHEN length(f[1]) > 2 OR f[1]::INT > 31 THEN {_date("f[1]", "f[2]", "f[3]")}
-            WHEN regexp_matches(f[2], '[^0-9]') OR f[1]::INT > 12 THEN {_date("f[3]", "f[2]", "f[1]")}
+            WHEN regexp_matches(f[2], '[^0-9]') OR f[1]::INT > 12
+                THEN {_date("f[3]", "f[2]", "f[1]")}
             ELSE {_date("f[3]", "f[1]", "f[2]")} END AS order_date
 FROM fields"""
 
@@ -53,7 +55,7 @@ WITH forms AS (
            {_form("([0-9][0-9]?)[.]([0-9][0-9]?)[.]([0-9]{4})")} AS dot,
            {_form("([0-9][0-9]?) +(" + _MONTH + ") +([0-9]{4})")} AS dmy,
            {_form("(" + _MONTH + ") +([0-9][0-9]?), +([0-9]{4})")} AS mdy,
-           {_form("(" + _MONTH + ") +([0-9][0-9]?) +[0-9]{2}:[0-9]{2}:[0-9]{2} +([0-9]{4})")} AS ctime,
+           {_form("(" + _MONTH + ") +([0-9][0-9]?) +[0-9]{2}(?::[0-9]{2}){2} +([0-9]{4})")} ctime,
            {_form("([0-9]{4})([0-9]{2})([0-9]{2})")} AS ymd
     FROM shop_orders WHERE coalesce({_TOKEN}, '') = '')
 SELECT order_id,
@@ -72,7 +74,8 @@ JOIN ({ORDER_PRICES}) USING (order_id)
 JOIN (SELECT order_id, order_date FROM ({ORDER_DATES_TOKEN})
       UNION ALL FROM ({ORDER_DATES_FREE_TEXT})) USING (order_id)"""
 
-IS_FIRST_ORDER = "order_id = min(order_id) OVER (PARTITION BY dataset, user_id, book_id, order_date)"
+IS_FIRST_ORDER = """
+order_id = min(order_id) OVER (PARTITION BY dataset, user_id, book_id, order_date)"""
 
 CLEAN_ORDERS = f"SELECT * EXCLUDE received_at FROM ({PARSED_ORDERS}) QUALIFY {IS_FIRST_ORDER}"
 
@@ -110,11 +113,13 @@ QUALIFY row_id = min(row_id) OVER (PARTITION BY dataset, title, author, pub_year
 _UNITS = "coalesce(sum(quantity), 0)::BIGINT"
 _REVENUE = "coalesce(sum(paid_price), 0)::DECIMAL(38,5)"
 
-BOOKS_BY_ID = f"FROM ({CLEAN_BOOKS}) QUALIFY row_id = min(row_id) OVER (PARTITION BY dataset, book_id)"
+BOOKS_BY_ID = f"""
+FROM ({CLEAN_BOOKS}) QUALIFY row_id = min(row_id) OVER (PARTITION BY dataset, book_id)"""
 
 _OWNERS = f"""
 FROM (SELECT *, unnest(original_ids) AS user_id FROM ({MERGE_USERS}))
-QUALIFY row_number() OVER (PARTITION BY dataset, user_id ORDER BY phone NULLS LAST, customer_key) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY dataset, user_id ORDER BY phone NULLS LAST, customer_key) = 1"""
 
 _SHOPS = """SELECT dataset FROM shop_orders
 UNION SELECT dataset FROM shop_users UNION SELECT dataset FROM shop_books"""
@@ -124,19 +129,22 @@ SELECT dataset, sum(len(original_ids))::BIGINT AS user_rows, count(*) AS unique_
 FROM ({MERGE_USERS}) GROUP BY dataset"""
 
 UNIQUE_AUTHOR_SETS = f"""
-SELECT dataset, count(DISTINCT authors) AS unique_author_sets FROM ({CLEAN_BOOKS}) GROUP BY dataset"""
+SELECT dataset, count(DISTINCT authors) AS unique_author_sets
+FROM ({CLEAN_BOOKS}) GROUP BY dataset"""
 
 DAILY_REVENUE = f"""
 SELECT dataset, order_date, count(*) AS order_count, {_REVENUE} AS revenue
 FROM ({CLEAN_ORDERS}) WHERE order_date IS NOT NULL GROUP BY dataset, order_date"""
 
 TOP_REVENUE_DAYS = f"""
-SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY revenue DESC, order_date))::INT AS place,
+SELECT dataset,
+       (row_number() OVER (PARTITION BY dataset ORDER BY revenue DESC, order_date))::INT AS place,
        order_date, revenue
 FROM ({DAILY_REVENUE}) QUALIFY place <= 5"""
 
 RANKED_BOOKS = f"""
-SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY {_UNITS} DESC, book_id))::INT AS place,
+SELECT dataset,
+       (row_number() OVER (PARTITION BY dataset ORDER BY {_UNITS} DESC, book_id))::INT AS place,
        book_id, {_UNITS} AS units
 FROM ({CLEAN_ORDERS}) WHERE book_id IS NOT NULL GROUP BY dataset, book_id"""
 
@@ -164,7 +172,8 @@ LEFT JOIN ({BOOKS_BY_ID}) USING (dataset, book_id)"""
 
 CUSTOMER_SPENDING = f"""
 SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY spend DESC, customer_key) AS place
-FROM (SELECT customer_key, c.dataset, c.full_name, count(order_id) AS order_count, {_REVENUE} AS spend,
+FROM (SELECT customer_key, c.dataset, c.full_name,
+             count(order_id) AS order_count, {_REVENUE} AS spend,
              min(order_date) AS first_order, max(order_date) AS last_order
       FROM ({MERGE_USERS}) c LEFT JOIN ({ORDER_FACTS}) USING (customer_key) GROUP BY ALL)"""
 
@@ -178,15 +187,18 @@ AUTHOR_RANKING = f"""
 WITH credits AS (SELECT *, unnest(list_distinct(authors)) AS author FROM ({ORDER_FACTS})),
 totals AS (SELECT dataset, author, {_UNITS} AS units, {_REVENUE} AS revenue
            FROM credits WHERE author != '' GROUP BY dataset, author)
-SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY units DESC, author))::INT AS place,
+SELECT dataset,
+       (row_number() OVER (PARTITION BY dataset ORDER BY units DESC, author))::INT AS place,
        author, units, revenue
 FROM totals QUALIFY place <= 10"""
 
 POOLED_BOOK_SALES = f"""
 WITH listings AS (
-    SELECT *, min(row_id) OVER (PARTITION BY dataset, title, author, pub_year, publisher) AS first_row
+    SELECT *,
+           min(row_id) OVER (PARTITION BY dataset, title, author, pub_year, publisher) AS first_row
     FROM shop_books),
-owners AS (SELECT dataset, book_id, arg_min(first_row, row_id) AS row_id FROM listings GROUP BY ALL),
+owners AS (SELECT dataset, book_id, arg_min(first_row, row_id) AS row_id
+           FROM listings GROUP BY ALL),
 sold AS (SELECT row_id, sum(quantity) AS units, sum(paid_price) AS revenue
          FROM ({CLEAN_ORDERS}) JOIN owners USING (dataset, book_id) GROUP BY row_id),
 ids AS (SELECT first_row AS row_id, list_sort(list(DISTINCT book_id)) AS listed_ids

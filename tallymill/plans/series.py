@@ -13,7 +13,9 @@ from tallymill.sources.outputs import Output, refuse_if
 from tallymill.sources.tables import spread
 
 
-def import_sheet_csv(spark: SparkSession, path: str, target: str | None = None, sheet_id: int = 1) -> DataFrame:
+def import_sheet_csv(
+    spark: SparkSession, path: str, target: str | None = None, sheet_id: int = 1
+) -> DataFrame:
     """Turn one CSV sheet of any size into the table ``mine_rows.parquet``, for the other jobs.
 
     The file is split among tasks, so its cells must not hold line breaks.
@@ -22,7 +24,11 @@ def import_sheet_csv(spark: SparkSession, path: str, target: str | None = None,
     if sheets.DATE_HEADER not in wide.columns:
         raise ValueError(f"{path} has no {sheets.DATE_HEADER} column")
     rows = sheets.from_wide(wide, ["record_no"]).selectExpr(
-        "record_no AS row_id", f"{int(sheet_id)}L AS sheet_id", "date_text", "cells", "localtimestamp() AS received_at"
+        "record_no AS row_id",
+        f"{int(sheet_id)}L AS sheet_id",
+        "date_text",
+        "cells",
+        "localtimestamp() AS received_at",
     )
     return Output(spark, target, "import_sheet_csv").write("mine_rows.parquet", rows)
 
@@ -55,7 +61,9 @@ def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.statistics(read_series(spark, data_dir))
 
 
-def approx_series_quartiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
+def approx_series_quartiles(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.005
+) -> DataFrame:
     """Each series' quartiles within ``rank_error``, without shuffling or sorting its points."""
     points = sheets.points(spread(read_sheet_rows(spark, data_dir)))
     return series.estimated_statistics(points, SERIES, rank_error).drop("mean", "std")
@@ -63,7 +71,8 @@ def approx_series_quartiles(spark: SparkSession, data_dir: str, rank_error: floa
 
 def moving_averages(spark: SparkSession, data_dir: str, window: int = 7) -> DataFrame:
     """Every point's trailing mean over a full window, and over whatever values it holds."""
-    smoothed = read_series(spark, data_dir).analyse(partial(series.with_moving_averages, window=window))
+    smooth = partial(series.with_moving_averages, window=window)
+    smoothed = read_series(spark, data_dir).analyse(smooth)
     return smoothed.select(*POINT, "value", "full_average", "partial_average")
 
 

@@ -19,7 +19,8 @@ totals AS (
 SELECT sheet_id, series, row_id,
        row_number() OVER (PARTITION BY sheet_id, series ORDER BY row_id) - 1 AS point_no,
        if(regexp_full_match(date_text, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?|\d\d?/\d\d?/\d{4}'),
-          try_strptime(date_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%m/%d/%Y']), NULL) AS measured_at,
+          try_strptime(date_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%m/%d/%Y']),
+          NULL) AS measured_at,
        value
 FROM (FROM readings WHERE series != 'total' UNION ALL FROM totals) JOIN mine_rows USING (row_id)"""
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.plans.sales import publish_sales_report
 from tallymill.sources.outputs import Output
-from tallymill.sources.shop_files import BOOKS, ORDERS, USERS, ShopInputs, folder_status, parse_shop_files
+from tallymill.sources.shop_files import (
+    BOOKS,
+    ORDERS,
+    USERS,
+    ShopInputs,
+    folder_status,
+    parse_shop_files,
+)
 from tallymill.sources.shop_folders import read_shop_folders
 from tallymill.sources.tables import read_table, require_one_source, spread
 
@@ -58,7 +65,7 @@ def read_orders_parquet(
     target: str | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Every shop's ``orders.parquet`` as rows, with values unchanged. Writes ``unreadable_files``."""
+    """Every shop's ``orders.parquet`` as rows, unchanged. Writes ``unreadable_files``."""
     return _ingest(spark, data_dir, target, folder, ORDERS)
 
 
@@ -93,11 +100,14 @@ def sales_report_from_files(
     """
     output = Output(spark, target, "sales_report_from_files")
     files, rows = _inputs(spark, data_dir, folder, dataset)
-    skipped = output.replace("skipped_folders", folder_status(files).where("NOT usable"), "dataset", dataset)
+    skipped = output.replace(
+        "skipped_folders", folder_status(files).where("NOT usable"), "dataset", dataset
+    )
     skipped = broadcast_if_small(skipped.select("dataset"))
 
     def usable(records: DataFrame, id_column: str) -> DataFrame:
-        return records.join(skipped, "dataset", "left_anti").withColumnRenamed("record_no", id_column)
+        kept = records.join(skipped, "dataset", "left_anti")
+        return kept.withColumnRenamed("record_no", id_column)
 
     return publish_sales_report(
         output,

@@ -54,7 +54,9 @@ def _typed_record(record: str) -> str:
         if kind == "string":
             fields.append(f"if(startswith({raw}, ' '), substr({raw}, 2), NULL) AS {column}")
         else:
-            fields.append(f"if({raw} RLIKE '^-?[0-9]+$', try_cast({raw} AS {kind}), NULL) AS {column}")
+            fields.append(
+                f"if({raw} RLIKE '^-?[0-9]+$', try_cast({raw} AS {kind}), NULL) AS {column}"
+            )
     complete = " AND ".join(f"{record}.`{key}` IS NOT NULL" for key in RECORD_SCHEMA)
     return f"struct({', '.join(fields)}, {complete} AS complete)"
 

@@ -29,7 +29,9 @@ def unreadable_exports(checked: DataFrame) -> DataFrame:
 def newest_exports(checked: DataFrame, count: int = 1) -> DataFrame:
     """Each tab's latest readable exports, with ``place`` 1 for the newest."""
     newest_first = [F.desc("exported_at"), F.desc("export_id")]
-    return top_rows(checked.where("problem IS NULL").drop("problem"), ["tab_id"], newest_first, count)
+    return top_rows(
+        checked.where("problem IS NULL").drop("problem"), ["tab_id"], newest_first, count
+    )
 
 
 def export_rows(readable: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def export_rows(readable: DataFrame) -> DataFrame:
 
     def cell(name: Column, index: Column) -> Column:
         mine = F.when(name != sheets.DATE_HEADER, name)
-        return F.struct(mine.alias("mine"), csv_text.unquote(F.get("fields", index)).alias("reading"))
+        return F.struct(
+            mine.alias("mine"), csv_text.unquote(F.get("fields", index)).alias("reading")
+        )
 
     ids = ("tab_id", "export_id")
     records = readable.withColumn("header", csv_text.header(F.col("body"))).select(

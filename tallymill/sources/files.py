@@ -47,7 +47,9 @@ def _list_level(folders: DataFrame, root: str) -> DataFrame:
         filesystem, base = locate(root)
         for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
             found = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-            found = [entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory]
+            found = [
+                entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory
+            ]
             paths = [posixpath.join(folder, entry.base_name) for entry in found]
             yield pa.record_batch(
                 {
@@ -81,7 +83,9 @@ def share_out(listing: DataFrame) -> DataFrame:
     """Partition a listing so that every task has a similar amount to read, whatever the folders."""
     files, work = listing.selectExpr("count(*)", f"sum(size_bytes + {_OPEN_BYTES})").first()
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(1, min(files, max(cores, (work or 0) // _TASK_BYTES))), "file_path")
+    return listing.repartition(
+        max(1, min(files, max(cores, (work or 0) // _TASK_BYTES))), "file_path"
+    )
 
 
 def with_content(listing: DataFrame, folder: str) -> DataFrame:
@@ -111,7 +115,7 @@ def visible(files: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` to its ``file_path`` under ``folder`` when the result is computed.
+    """Write each row's ``content`` to its ``file_path`` in ``folder`` as the result is computed.
 
     The result has the other columns. A file appears under its name only once it is complete, so a
     lost or repeated task does no harm.

@@ -16,7 +16,9 @@ def network_table(spark: SparkSession, tensors: Tensors) -> DataFrame:
     columns = {
         "tensor_name": list(tensors),
         "shape": pa.array([tensor.shape for tensor in tensors.values()], pa.list_(pa.int32())),
-        "weights": pa.array([tensor.ravel() for tensor in tensors.values()], pa.list_(pa.float32())),
+        "weights": pa.array(
+            [tensor.ravel() for tensor in tensors.values()], pa.list_(pa.float32())
+        ),
     }
     return spark.createDataFrame(pa.table(columns), SCHEMAS["digit_model"]).coalesce(1)
 

@@ -77,7 +77,11 @@ def check_order_schema(schema: pa.Schema) -> None:
         kind = kind.value_type if pa.types.is_dictionary(kind) else kind
         if pa.types.is_integer(field.type) and not pa.types.is_integer(kind):
             raise ValueError(f"no integer column {name}")
-        if field.type == pa.string() and kind not in (pa.string(), pa.large_string(), pa.string_view()):
+        if field.type == pa.string() and kind not in (
+            pa.string(),
+            pa.large_string(),
+            pa.string_view(),
+        ):
             raise ValueError(f"no text column {name}")
 
 
@@ -85,7 +89,9 @@ def _parse_orders(content: bytes) -> pa.Array:
     file = pq.ParquetFile(pa.BufferReader(content))
     check_order_schema(file.schema_arrow)
     table = file.read(list(ORDER_FIELDS), use_threads=False)
-    columns = [table[name].cast(field.type).combine_chunks() for name, field in ORDER_FIELDS.items()]
+    columns = [
+        table[name].cast(field.type).combine_chunks() for name, field in ORDER_FIELDS.items()
+    ]
     return pa.StructArray.from_arrays(columns, type=_ORDER)
 
 

@@ -45,17 +45,27 @@ def _scan_orders(listing: DataFrame, root: str) -> ShopInputs:
         filesystem, base = locate(root)
 
         def check(path: str) -> None:
-            shop_files.check_order_schema(pq.read_schema(posixpath.join(base, path), filesystem=filesystem))
+            shop_files.check_order_schema(
+                pq.read_schema(posixpath.join(base, path), filesystem=filesystem)
+            )
 
-        return pa.array([shop_files.attempt(check, path)[1] for path in paths.to_pylist()], pa.string())
+        return pa.array(
+            [shop_files.attempt(check, path)[1] for path in paths.to_pylist()], pa.string()
+        )
 
     files = materialize(listing.withColumn("problem", footer_problem("file_path")))
-    paths = [f"{root}/{file.file_path}" for file in files.where("problem IS NULL").toLocalIterator()]
+    paths = [
+        f"{root}/{file.file_path}" for file in files.where("problem IS NULL").toLocalIterator()
+    ]
     if not paths:
         return _scanned(ORDERS, files, [])
     schema = "user_id bigint, book_id bigint, quantity bigint, unit_price string, timestamp string"
     rows = read_parquet_in_order(listing.sparkSession, *paths, schema=schema)
-    rows = derive(rows.withColumnRenamed("timestamp", "order_time"), dataset=_DATASET, quantity="int(quantity)")
+    rows = derive(
+        rows.withColumnRenamed("timestamp", "order_time"),
+        dataset=_DATASET,
+        quantity="int(quantity)",
+    )
     return _scanned(ORDERS, files, [rows.drop("file_path")])
 
 
@@ -90,13 +100,22 @@ def read_shop_folders(
     is_input = name.isin(USERS, ORDERS, BOOKS)
     is_large = name.isin(USERS, ORDERS) & (F.col("size_bytes") > large_bytes)
 
-    small = union_all(with_content(listing.where(is_input & ~is_large), root), listing.where(~is_input))
+    small = union_all(
+        with_content(listing.where(is_input & ~is_large), root), listing.where(~is_input)
+    )
     parts = [shop_files.parse_shop_files(derive(small, file_path="'data/' || file_path"), only)]
-    large_orders, large_users = (listing.where(is_large & (name == kind)) for kind in (ORDERS, USERS))
+    large_orders, large_users = (
+        listing.where(is_large & (name == kind)) for kind in (ORDERS, USERS)
+    )
     if not large_orders.isEmpty():
         parts.append(_scan_orders(large_orders, root))
-    parts += [_scan_users(large_users, root, file.file_path) for file in large_users.toLocalIterator()]
+    parts += [
+        _scan_users(large_users, root, file.file_path) for file in large_users.toLocalIterator()
+    ]
     return ShopInputs(
         union_all(*(part.files for part in parts)),
-        {kind: union_all(*(part.rows[kind] for part in parts if kind in part.rows)) for kind in parts[0].rows},
+        {
+            kind: union_all(*(part.rows[kind] for part in parts if kind in part.rows))
+            for kind in parts[0].rows
+        },
     )

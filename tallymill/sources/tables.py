@@ -39,7 +39,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def require_columns(rows: DataFrame, schema: str, name: str) -> DataFrame:
-    """Select the columns that ``schema`` declares; fail with every one that is absent or mistyped."""
+    """Select the columns that ``schema`` declares; fail with all that are absent or mistyped."""
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     problems = [

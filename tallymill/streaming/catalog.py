@@ -9,7 +9,8 @@ from tallymill.sources.dumps import parse_dumps
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 
-_YEAR_TOTALS = "publication_year int, book_count bigint, priced_count bigint, price_total decimal(28,3)"
+_YEAR_TOTALS = """publication_year int, book_count bigint, priced_count bigint,
+    price_total decimal(28,3)"""
 
 
 def stream_catalog_summary(

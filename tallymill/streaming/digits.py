@@ -18,7 +18,7 @@ def stream_digit_counts(
     batches: int = DEFAULT_BATCHES,
     model: str | None = None,
 ) -> DataFrame:
-    """Classify arriving images and keep ``folder_counts`` current; others go to ``unusable_scans``."""
+    """Classify arriving images and keep ``folder_counts`` and ``unusable_scans`` current."""
     network = saved_network(spark, data_dir, model)
     feed = Feed(spark, "digit_scans", data_dir, target, folder, batches)
     counts = digits.folder_counts(digits.score_scans(feed.rows, network))

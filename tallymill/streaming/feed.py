@@ -84,10 +84,12 @@ class Feed:
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         checkpoint = self.output.path(f"checkpoints/{name}")
-        self._writers.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        self._writers.append(
+            writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        )
 
     def _stage_replay(self) -> None:
-        """Cut the table into deliveries of similar size, once, so that a restart sees the same cuts."""
+        """Cut the table into similar deliveries, once, so that a restart sees the same cuts."""
         if not filesystem.exists(self.spark, self.output.path("replay")):
             seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {self._arrival})"
             levels = [n / self._batches for n in range(1, self._batches + 1)]

@@ -25,8 +25,12 @@ def stream_file_manifest(
     """
     feed = Feed(spark, "stored_files", data_dir, target, folder, batches, arrival="modified_at")
     arriving = manifests.fingerprint_contents(feed.rows)
-    stored = KeyedTable(spark, feed.output.path("fingerprints"), arriving.schema, ["folder", "file_path"])
-    digests = KeyedTable(spark, feed.output.path("manifests"), manifests.MANIFEST_SCHEMA, ["folder"])
+    stored = KeyedTable(
+        spark, feed.output.path("fingerprints"), arriving.schema, ["folder", "file_path"]
+    )
+    digests = KeyedTable(
+        spark, feed.output.path("manifests"), manifests.MANIFEST_SCHEMA, ["folder"]
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = stored.commit(batch, batch_id).select("folder")

@@ -117,7 +117,8 @@ def stream_bestsellers(
     ranking = KeyedTable(
         spark,
         feed.output.path("bestsellers"),
-        "dataset string, place int, book_id bigint, units bigint, title string, authors array<string>",
+        """dataset string, place int, book_id bigint, units bigint, title string,
+            authors array<string>""",
         ["dataset", "place"],
     )
 

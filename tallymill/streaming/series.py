@@ -59,16 +59,24 @@ def stream_zscore_alerts(
     alerting = f"past.n >= {int(min_history)} AND {exceeds('abs(z)', ZScore(limit).limit)}"
     feed = Feed(spark, "mine_rows", data_dir, target, folder, batches)
     history = KeyedTable(
-        spark, feed.output.path("history"), f"sheet_id bigint, series string, stored {MOMENTS_TYPE}", SERIES
+        spark,
+        feed.output.path("history"),
+        f"sheet_id bigint, series string, stored {MOMENTS_TYPE}",
+        SERIES,
     )
     alerts = KeyedTable(
-        spark, feed.output.path("alerts"), f"{_POINT_KEY}, value double, history_count bigint, z double", POINT
+        spark,
+        feed.output.path("alerts"),
+        f"{_POINT_KEY}, value double, history_count bigint, z double",
+        POINT,
     )
 
     def judge(points: DataFrame, groups: Groups) -> DataFrame:
         points = groups.moments(points, "earlier", "value", inclusive=False)
         points = computed_once(points, "past", merged_moments("stored", "earlier"))
-        return derive(points, history_count="past.n", z=standard_score("value", "past")).where(alerting)
+        return derive(
+            points, history_count="past.n", z=standard_score("value", "past")
+        ).where(alerting)
 
     def update(points: DataFrame, batch_id: int) -> None:
         hot = HotGroups.find(points, SERIES)
@@ -76,9 +84,12 @@ def stream_zscore_alerts(
         continued = skew_join(points, stored, SERIES, hot=hot)
         raised = per_group(continued, SERIES, ["received_at", "row_id"], judge, hot)
         added = points.groupBy(*SERIES).agg(*named(added=moments_of("value")))
-        extended = derive(join_on(added, stored, SERIES, "left"), stored=merged_moments("stored", "added"))
+        extended = derive(
+            join_on(added, stored, SERIES, "left"), stored=merged_moments("stored", "added")
+        )
         concurrently(
-            spark, [partial(alerts.commit, raised, batch_id), partial(history.commit, extended, batch_id)]
+            spark,
+            [partial(alerts.commit, raised, batch_id), partial(history.commit, extended, batch_id)],
         )
 
     readings = sheets.points(feed.rows).where("value IS NOT NULL").drop("measured_at")
@@ -106,10 +117,14 @@ def stream_moving_average_alerts(
     feed = Feed(spark, "mine_rows", data_dir, target, folder, batches)
     point = f"{_POINT_KEY}, measured_at timestamp_ntz, value double"
     stored = KeyedTable(spark, feed.output.path("points"), point, POINT, insert_only=True)
-    alerts = KeyedTable(spark, feed.output.path("alerts"), f"{point}, average double, distance double", POINT)
+    alerts = KeyedTable(
+        spark, feed.output.path("alerts"), f"{point}, average double, distance double", POINT
+    )
 
     def rejudge(points: DataFrame, groups: Groups) -> DataFrame:
-        marked = groups.trailing(detector.mark(points, groups), "point_no", window, affected="max(is_new)")
+        marked = groups.trailing(
+            detector.mark(points, groups), "point_no", window, affected="max(is_new)"
+        )
         revised = marked.where(f"affected AND ({detector.flag} OR is_new IS NULL)")
         return derive(revised, deleted=f"NOT {detector.flag}")
 
@@ -121,7 +136,11 @@ def stream_moving_average_alerts(
         with cached(union_all(derive(points, is_new="true"), context)) as stretch:
             revisions = per_group(stretch, SERIES, ["row_id"], rejudge)
             concurrently(
-                spark, [partial(alerts.commit, revisions, batch_id), partial(stored.commit, points, batch_id)]
+                spark,
+                [
+                    partial(alerts.commit, revisions, batch_id),
+                    partial(stored.commit, points, batch_id),
+                ],
             )
 
     feed.for_each_batch(sheets.points(feed.rows.drop("received_at")), update)

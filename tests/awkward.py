@@ -16,13 +16,35 @@ from tallymill.functions.network import SHAPES
 from tests.support import write_table
 
 PRICES = [
-    "$12.50", "12.5 USD", "€10,00", "22$75¢", "€50¢5", "EUR 7", "40.$", "$.99", "$1,234.56", "-5.00 $",
+    "$12.50",
+    "12.5 USD",
+    "€10,00",
+    "22$75¢",
+    "€50¢5",
+    "EUR 7",
+    "40.$",
+    "$.99",
+    "$1,234.56",
+    "-5.00 $",
     "£10", "free", "", None, "uSd 0.00005", "1.99995", "99999999999999.99995", "٣ usd", "007\n50",
 ]
 TIMES = [
     "2024-3-4", "2024/03/04 10:00", "11:00, 03/04/24", "4-Mar-2024", "04-MARCH-24", "2024-sept-04",
-    "13/04/24", "24-03-04", "32-03-04", "03/04/76", "03/04/77", "2024-13-04", "02/30/2024", "1677-12-31",
-    "2261-12-31", "4-Marc-2024", "3/4/024", "12024-03-045", "2024-000000003-0004", "0/0/0", "1-1e1-2024",
+    "13/04/24",
+    "24-03-04",
+    "32-03-04",
+    "03/04/76",
+    "03/04/77",
+    "2024-13-04",
+    "02/30/2024",
+    "1677-12-31",
+    "2261-12-31",
+    "4-Marc-2024",
+    "3/4/024",
+    "12024-03-045",
+    "2024-000000003-0004",
+    "0/0/0",
+    "1-1e1-2024",
     "04.03.2024 10:00", "13.03.2024", "45.03.0012", "Mon Mar  4 10:00:00 2024", "March 4, 2024",
     "10:00:00 A.M., 4 March 2024", "20240304", "x20240304", "202403041", "20240304 5 may 2024",
     "31 April 2023", "at\n4 sept 2024", "10:15", "pending", "", None, "2024-12-30", "2025-01-02",
@@ -42,7 +64,7 @@ def shop_orders(random):
             random.choice([10, 10, 10, 10, None, 99, *range(11, 17)]),
             random.choice([1, 1, 2, 3, 0, -2, None, 40]),
             random.choice(PRICES),
-            random.choice(TIMES) if n % 3 else f"2024-{random.randint(2, 3)}-{random.randint(1, 28)}",
+            random.choice(TIMES) if n % 3 else f"2024-{random.randint(2, 3)}-{n % 28 + 1}",
             _moment(random),
         )
         for n in range(700)
@@ -53,7 +75,17 @@ def shop_orders(random):
 
 
 def shop_users(random):
-    phones = ["(555) 010-0001", "555.010.0001", "+1 555-010-0001", "0055", "none", "-", "NULL", "", None]
+    phones = [
+        "(555) 010-0001",
+        "555.010.0001",
+        "+1 555-010-0001",
+        "0055",
+        "none",
+        "-",
+        "NULL",
+        "",
+        None,
+    ]
     rows = [
         (
             300_001 * (n - 50),
@@ -69,14 +101,32 @@ def shop_users(random):
     ]
     order = random.sample(range(1000, 1300), 300)
     chain = [
-        (row_id, "only users", n, None, None, str(n // 2), f"{(n + 1) // 2}@example.org", _moment(random))
+        (
+            row_id,
+            "only users",
+            n,
+            None,
+            None,
+            str(n // 2),
+            f"{(n + 1) // 2}@example.org",
+            _moment(random),
+        )
         for n, row_id in enumerate(order)
     ]
     return rows + chain
 
 
 def shop_books(random):
-    authors = ["B Two, A One", "A One,B Two", "\tA One\xa0, A One", "Émile, Zed,", "a one", "", None, "𝒜, ｚ"]
+    authors = [
+        "B Two, A One",
+        "A One,B Two",
+        "\tA One\xa0, A One",
+        "Émile, Zed,",
+        "a one",
+        "",
+        None,
+        "𝒜, ｚ",
+    ]
     return [
         (
             5 * n,
@@ -101,13 +151,16 @@ def parquet_bytes(columns):
 
 def shop_files(random):
     users = (
-        '﻿email,id,extra,name,phone,address\r\n\r\na@example.org,1,x,,(555) 01,"Road 1,\r\n""Old"" Town"\r\n'
-        'N/A,2,x,Ann,555.01,"NULL",surplus\r\n,x7,,Bo "B" Kim,555 01\r\n,9223372036854775808,,Cy,007, \r\n'
+        "\N{BYTE ORDER MARK}email,id,extra,name,phone,address\r\n\r\n"
+        'a@example.org,1,x,,(555) 01,"Road 1,\r\n""Old"" Town"\r\n'
+        'N/A,2,x,Ann,555.01,"NULL",surplus\r\n,x7,,Bo "B" Kim,555 01\r\n'
+        ",9223372036854775808,,Cy,007, \r\n"
         '""\r\n,3,,Di,,\r\n'
     ).encode()
     books = (
-        "# shelf\n- :id: 10\n  :title: 'It''s: long\n    and folded'\n  :author: \"B,\\tA\"\n  :year: 0\n"
-        "- {'::id': 11, title: 1.50, author: ~, year: '0', publisher: 'NULL', genre: [a], other: 1}\n"
+        "# shelf\n- :id: 10\n  :title: 'It''s: long\n    and folded'\n"
+        '  :author: "B,\\tA"\n  :year: 0\n'
+        "- {'::id': 11, title: 1.50, author: ~, year: '0', publisher: 'NULL', genre: [a], x: 1}\n"
         "- :id: by hand\n  :author: &name Émile\n  :publisher: NULL\n  :year: 2024-01-01\n"
         "- :id: 12\n  :author: *name\n  :title: yes\n  :genre:\n- {}\n"
     ).encode()
@@ -116,10 +169,14 @@ def shop_files(random):
         columns = {
             "timestamp": pa.array([random.choice(TIMES) for _ in range(count)], pa.large_string()),
             "note": pa.nulls(count),
-            "book_id": pa.array([random.choice([10, 10, 11, 12, None]) for _ in range(count)], pa.int16()),
+            "book_id": pa.array(
+                [random.choice([10, 10, 11, 12, None]) for _ in range(count)], pa.int16()
+            ),
             "user_id": pa.array([random.choice([1, 2, 3, None]) for _ in range(count)], pa.int64()),
             "quantity": pa.array([random.choice([1, 2, None]) for _ in range(count)], pa.int64()),
-            "unit_price": pa.array([random.choice(PRICES) for _ in range(count)], pa.string()).dictionary_encode(),
+            "unit_price": pa.array(
+                [random.choice(PRICES) for _ in range(count)], pa.string()
+            ).dictionary_encode(),
         }
         return parquet_bytes(columns | changed)
 
@@ -133,8 +190,15 @@ def shop_files(random):
         "DATA7": (users, orders(), b""),
     }
     names = ("users.csv", "orders.parquet", "books.yaml")
-    files = [(f"data/{d}/{name}", data) for d, trio in folders.items() for name, data in zip(names, trio)]
-    strays = ["data/DATA8/users.csv.bak", "data/DATA1/old/users.csv", "data/DATAX/users.csv", "users.csv"]
+    files = [
+        (f"data/{d}/{name}", data) for d, trio in folders.items() for name, data in zip(names, trio)
+    ]
+    strays = [
+        "data/DATA8/users.csv.bak",
+        "data/DATA1/old/users.csv",
+        "data/DATAX/users.csv",
+        "users.csv",
+    ]
     return files + [(path, users) for path in strays]
 
 
@@ -142,32 +206,74 @@ def catalog_dumps(random):
     def record(sound=True, **changed):
         fields = {
             "id": random.choice([1, 2**64, *range(2, 30)]),
-            "title": random.choice(['"Plain"', r'"Part: :id=>nil, {\"two\"} \\"', '" é\\u00e9 "', "nil", "7"]),
+            "title": random.choice(
+                ['"Plain"', r'"Part: :id=>nil, {\"two\"} \\"', '" é\\u00e9 "', "nil", "7"]
+            ),
             "author": '"A One"',
             "genre": random.choice(['""', "null", '[1, {:a=>"b"}]']),
             "publisher": "true",
-            "year": random.choice([2001, 2002, -9999] if sound else [2001, 10000, "nil", "2001.0", '"2001"', 2**31]),
-            "price": random.choice(['"$10.00"', '"€5.5"', '"12.50"', '"$1234567"', '"$5.555"', '"$1\\n"', '""', '"𝒜.1"']),
+            "year": random.choice(
+                [2001, 2002, -9999] if sound else [2001, 10000, "nil", "2001.0", '"2001"', 2**31]
+            ),
+            "price": random.choice(
+                [
+                    '"$10.00"',
+                    '"€5.5"',
+                    '"12.50"',
+                    '"$1234567"',
+                    '"$5.555"',
+                    '"$1\\n"',
+                    '""',
+                    '"𝒜.1"',
+                ]
+            ),
         } | changed
-        pairs = [f":{key}{random.choice(['=>', ' => '])}{value}" for key, value in fields.items() if value != "absent"]
+        pairs = [
+            f":{key}{random.choice(['=>', ' => '])}{value}"
+            for key, value in fields.items()
+            if value != "absent"
+        ]
         return "{" + ", ".join(random.sample(pairs, len(pairs))) + "}"
 
     def dump(records):
         return "[" + ",\n ".join(records) + "]"
 
-    bodies = [dump(record(id=n) for n in random.sample([2**64, *range(1, 30)], 9)) for _ in range(10)]
+    bodies = [
+        dump(record(id=n) for n in random.sample([2**64, *range(1, 30)], 9)) for _ in range(10)
+    ]
     bodies += [dump(record(sound=False) for _ in range(12)) for _ in range(3)]
     bodies += [
         dump([record(id=1)] * 70),
         dump([record(id=40, year=1900)]),
         dump([record(id=40, year=1901)]),
-        dump([record(id="nil"), record(id="nil"), record(id=10**38), record(id="1e3"), record(price="nil"), "{}"]),
+        dump(
+            [
+                record(id="nil"),
+                record(id="nil"),
+                record(id=10**38),
+                record(id="1e3"),
+                record(price="nil"),
+                "{}",
+            ]
+        ),
         dump([record(id=41, genre="absent"), record(id=42, price=5, nil_count="nil")]),
         dump([record(id=43)[:-1] + ", :id=>44}"]),
         dump([record(id=45, title='"' + 'long \\" ' * 5000 + '"')]),
         bodies[0],
         bodies[1][:-30],
-        *(" [ ] ", "", "nil", "[nil]", "[1]", "[[]]", record(), "[] []", "[],[]", "[{:id=>1},]", "[{:id=>01}]"),
+        *(
+            " [ ] ",
+            "",
+            "nil",
+            "[nil]",
+            "[1]",
+            "[[]]",
+            record(),
+            "[] []",
+            "[],[]",
+            "[{:id=>1},]",
+            "[{:id=>01}]",
+        ),
         *("[{:id=>'1'}]", '[{"id":1}]', "[{:id=>NaN}]", "[{:id=>nile}]", "[{:id=>:name}]"),
     ]
     return [(11 * n, body, _moment(random)) for n, body in enumerate(bodies)]
@@ -178,22 +284,45 @@ def stored_files(random):
     files |= {f"mirror/inbox/{n}": files[f"vault/inbox/{n}"] for n in range(5)}
     files |= {
         "top": b"abc", "vault/a/empty": b"", "mirror/a/empty": b"", "vault/a/_raw": b"\x00\xff",
-        "mirror/a/_raw": b"\x00\xfe", "vault/a/.hidden": b"x", "vault/dots/.keep": b"", "vault/.git/head": b"x",
+        "mirror/a/_raw": b"\x00\xfe",
+        "vault/a/.hidden": b"x",
+        "vault/dots/.keep": b"",
+        "vault/.git/head": b"x",
         "vault/a/b/é x+%20.gz": b"\r\n", "mirror/a/extra": b"abc", "vaulted/x": b"y",
     }
     return [(path, content, _moment(random)) for path, content in files.items()]
 
 
 def _readings(values):
-    return [value if value is None or isinstance(value, str) else repr(value).replace(".", ",") for value in values]
+    return [
+        value if value is None or isinstance(value, str) else repr(value).replace(".", ",")
+        for value in values
+    ]
 
 
 def mine_rows(random):
     def noisy(count, level, slope=0.0):
         jump = (random.choice([1] * 12 + [0, 3, 9]) for _ in range(count))
-        return [round((level + slope * n + random.gauss(0, 4)) * factor, 2) for n, factor in enumerate(jump)]
-
-    odd = ["#N/A", "NaN", "1.234,5", " 12,5 ", "1,5E+2", "1e999", "", None, "+,5", "7,", "1d", "\t1", "-0"]
+        return [
+            round((level + slope * n + random.gauss(0, 4)) * factor, 2)
+            for n, factor in enumerate(jump)
+        ]
+
+    odd = [
+        "#N/A",
+        "NaN",
+        "1.234,5",
+        " 12,5 ",
+        "1,5E+2",
+        "1e999",
+        "",
+        None,
+        "+,5",
+        "7,",
+        "1d",
+        "\t1",
+        "-0",
+    ]
     sheets = {
         1: {
             "North": noisy(330, 100, 0.2),
@@ -207,27 +336,60 @@ def mine_rows(random):
         3: {"Odd": odd * 2, "Negative": noisy(26, -40), "total": [1] * 26, None: [5] * 26},
         4: {"One": [3]},
         5: {"Two": [3, 9], "": [1, 1]},
-        6: {"Zero": [0] * 8 + [1, -1, 0, 0, 0, 0, 0, 0, 2, -2], "Line": [2.5 * n for n in range(18)]},
+        6: {
+            "Zero": [0] * 8 + [1, -1, 0, 0, 0, 0, 0, 0, 2, -2],
+            "Line": [2.5 * n for n in range(18)],
+        },
         7: {"Steep": [1, 2, 3, 4, *(10.0**n for n in range(2, 14, 2))]},
-        8: {"Offset": [1e6 + v for v in noisy(40, 10)], "Ties": [9 if n in (3, 30) else n % 2 for n in range(40)]},
+        8: {
+            "Offset": [1e6 + v for v in noisy(40, 10)],
+            "Ties": [9 if n in (3, 30) else n % 2 for n in range(40)],
+        },
     }
-    dates = ["2024-03-04", "3/4/2024", "2024-03-04 10:15:00", "2024-3-4", "2/30/2024", "2024-03-04 24:00:00", "", None]
+    dates = [
+        "2024-03-04",
+        "3/4/2024",
+        "2024-03-04 10:15:00",
+        "2024-3-4",
+        "2/30/2024",
+        "2024-03-04 24:00:00",
+        "",
+        None,
+    ]
     rows = []
     for sheet_id, mines in sheets.items():
         for n, readings in enumerate(zip(*map(_readings, mines.values()))):
-            day = random.choice(dates) if n % 5 == 0 else f"{datetime(2024, 1, 1) + timedelta(n):%Y-%m-%d}"
-            rows.append((10 * n + sheet_id - 200, sheet_id, day, list(zip(mines, readings)), _moment(random)))
-    rows.append((9001, 3, " 2024-03-04", [("Odd", "x"), None, ("Odd", "2"), ("Late", "4")], _moment(random)))
+            day = f"{datetime(2024, 1, 1) + timedelta(n):%F}" if n % 5 else random.choice(dates)
+            rows.append(
+                (
+                    10 * n + sheet_id - 200,
+                    sheet_id,
+                    day,
+                    list(zip(mines, readings)),
+                    _moment(random),
+                )
+            )
+    rows.append(
+        (9001, 3, " 2024-03-04", [("Odd", "x"), None, ("Odd", "2"), ("Late", "4")], _moment(random))
+    )
     rows.append((9002, 9, None, [], _moment(random)))
     return rows
 
 
 def sheet_exports(random):
-    long = "Date,Pit\n" + "".join(f'1/{n % 28 + 1}/2024,"{n % 7 + 90 * (n % 41 == 0)},5"\n' for n in range(130))
+    long = "Date,Pit\n" + "".join(
+        f'1/{n % 28 + 1}/2024,"{n % 7 + 90 * (n % 41 == 0)},5"\n' for n in range(130)
+    )
     tabs = {
-        1: ['Date,A,B\n2024-01-01,"10,50",1\n2024-01-02,2,2\n1/3/2024,3,3\n', "A,Date,C\n10.5,2024-01-01,\n5,1/2/2024,7"],
+        1: [
+            'Date,A,B\n2024-01-01,"10,50",1\n2024-01-02,2,2\n1/3/2024,3,3\n',
+            "A,Date,C\n10.5,2024-01-01,\n5,1/2/2024,7",
+        ],
         2: [long, long, "<html>Please sign in</html>", ""],
-        3: ['\r\n"Pit, ""deep""",Date,A,A,Date,,total\r\n\r\n"1,5",x,2,3,y,4,5,6\r\n,\r\n"a\nb"\r\n \r\n'],
+        3: [
+            '\r\n"Pit, ""deep""",Date,A,A,Date,,total\r\n\r\n'
+            '"1,5",x,2,3,y,4,5,6\r\n,\r\n"a\nb"\r\n \r\n'
+        ],
         4: ["Date,A\n2024-01-01,1\n", "Date,A\n"],
         5: ['Date,A\n2024-01-01,"cut', 'Date,A\n"x"y,1', "date,A\n2024-01-01,1"],
         6: ["Date\n2024-01-01\n"],
@@ -258,14 +420,19 @@ def detector_requests(random):
 
 def events(random):
     values = [None, math.nan, math.inf, 500.0, -80.0, *(float(n % 9) for n in range(40))]
-    rows = [(n // 2, random.choice([1, 1, 2, 3, 4, None]), random.choice(values)) for n in range(300)]
+    rows = [
+        (n // 2, random.choice([1, 1, 2, 3, 4, None]), random.choice(values)) for n in range(300)
+    ]
     return rows + rows[:50] + [(900, 5, 0.1)] * 70 + [(901, 6, 1.0)]
 
 
 # The lit segments of each digit on a seven-segment display, and where the segments lie.
 _LIT = ("abcdef", "bc", "abdeg", "abcdg", "bcfg", "acdfg", "acdefg", "abc", "abcdefg", "abcdfg")
 _SEGMENTS = {
-    "a": np.s_[4:7, 8:20], "b": np.s_[4:15, 17:20], "c": np.s_[13:24, 17:20], "d": np.s_[21:24, 8:20],
+    "a": np.s_[4:7, 8:20],
+    "b": np.s_[4:15, 17:20],
+    "c": np.s_[13:24, 17:20],
+    "d": np.s_[21:24, 8:20],
     "e": np.s_[13:24, 8:11], "f": np.s_[4:15, 8:11], "g": np.s_[13:16, 8:20],
 }
 
@@ -278,7 +445,10 @@ def glyph(digit, random):
 
 
 def digit_samples(random):
-    rows = [("test" if n % 7 == 0 else "train", glyph(n % 10, random).ravel().tolist(), n % 10) for n in range(490)]
+    rows = [
+        ("test" if n % 7 == 0 else "train", glyph(n % 10, random).ravel().tolist(), n % 10)
+        for n in range(490)
+    ]
     picture = rows[1][1]
     rows += [rows[1]] * 210 + [("train", picture[1:], 1), ("test", [None, *picture[1:]], 1)]
     rows += [("train", picture, 10), ("spare", picture, 1)]
@@ -287,21 +457,42 @@ def digit_samples(random):
 
 def digit_scans(random):
     def noise(height, width, channels):
-        return height, width, channels, [random.randrange(256) for _ in range(height * width * channels)]
+        return height, width, channels, [
+            random.randrange(256) for _ in range(height * width * channels)
+        ]
 
-    images = [(56, 84, 1, np.kron(glyph(n % 10, random), np.ones((2, 3), int)).ravel().tolist()) for n in range(24)]
+    images = [
+        (56, 84, 1, np.kron(glyph(n % 10, random), np.ones((2, 3), int)).ravel().tolist())
+        for n in range(24)
+    ]
     images += [images[0], noise(1, 1, 3), noise(16, 45, 3), noise(29, 27, 1), (5, 5, 1, [0] * 25)]
     broken = [
-        (None, None, None, None), (2, 2, 1, [1, 2, 3]), (0, 0, 1, []), (-1, -1, 1, [1]), noise(2, 2, 4),
-        (1, 2, 1, [0, None]), (1, 2, 1, [256, 0]), (1, 2, 1, [-1, 0]), (2**31 - 1, 2**31 - 1, 3, [1]),
+        (None, None, None, None),
+        (2, 2, 1, [1, 2, 3]),
+        (0, 0, 1, []),
+        (-1, -1, 1, [1]),
+        noise(2, 2, 4),
+        (1, 2, 1, [0, None]),
+        (1, 2, 1, [256, 0]),
+        (1, 2, 1, [-1, 0]),
+        (2**31 - 1, 2**31 - 1, 3, [1]),
+    ]
+    rows = [
+        (random.choice(["digits", "digits", "Digits", ""]), *image) for image in images + broken[1:]
     ]
-    rows = [(random.choice(["digits", "digits", "Digits", ""]), *image) for image in images + broken[1:]]
     return [(2 * n, *row, _moment(random)) for n, row in enumerate([*rows, ("broken", *broken[0])])]
 
 
 def digit_model(random):
     return [
-        (name, list(shape), [random.gauss(0, 1.5 / math.sqrt(math.prod(shape[:-1]) + 9)) for _ in range(math.prod(shape))])
+        (
+            name,
+            list(shape),
+            [
+                random.gauss(0, 1.5 / math.sqrt(math.prod(shape[:-1]) + 9))
+                for _ in range(math.prod(shape))
+            ],
+        )
         for name, shape in SHAPES.items()
     ]
 

@@ -74,7 +74,9 @@ def parse(dump_id, body):
 
 def dumps(folder, received_before=None):
     rows = sorted(table_rows(folder, "catalog_dumps"))
-    return {n: parse(n, body) for n, body, at in rows if not received_before or at < received_before}
+    return {
+        n: parse(n, body) for n, body, at in rows if not received_before or at < received_before
+    }
 
 
 def records(parsed):
@@ -85,7 +87,9 @@ def violations(dump):
     if dump is None:
         return ["unreadable"]
     ids = [record.book_id for record in dump if record.book_id is not None]
-    return [rule for record in dump for rule in record.faults] + ["repeated_id"] * (len(ids) - len(set(ids)))
+    return [rule for record in dump for rule in record.faults] + ["repeated_id"] * (
+        len(ids) - len(set(ids))
+    )
 
 
 def newest_books(parsed):

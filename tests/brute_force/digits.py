@@ -9,9 +9,11 @@ from tests.support import table_rows
 
 
 def is_usable(height, width, channels, pixels):
-    if None in (height, width, channels, pixels) or min(height, width) <= 0 or channels not in (1, 3):
+    if None in (height, width, pixels) or min(height, width) <= 0 or channels not in (1, 3):
         return False
-    return len(pixels) == height * width * channels and all(p is not None and 0 <= p <= 255 for p in pixels)
+    return len(pixels) == height * width * channels and all(
+        p is not None and 0 <= p <= 255 for p in pixels
+    )
 
 
 def prepare(height, width, channels, pixels):
@@ -30,7 +32,9 @@ def probabilities(tensors, image):
     signal = np.reshape(image, (28, 28, 1))
     for layer in ("conv1", "conv2"):
         size, kernel = len(signal) - 2, tensors[f"{layer}_kernel"]
-        sums = sum(signal[r : r + size, c : c + size] @ kernel[r, c] for r in range(3) for c in range(3))
+        sums = sum(
+            signal[r : r + size, c : c + size] @ kernel[r, c] for r in range(3) for c in range(3)
+        )
         active, half = np.maximum(sums + tensors[f"{layer}_bias"], 0), size // 2
         signal = active[: 2 * half, : 2 * half].reshape(half, 2, half, 2, -1).max(axis=(1, 3))
     hidden = np.maximum(signal.ravel() @ tensors["dense1_kernel"] + tensors["dense1_bias"], 0)

@@ -17,7 +17,9 @@ def key(digest):
 
 def counted(folder):
     rows = table_rows(folder, "stored_files")
-    return {path: content for path, content, _ in rows if not posixpath.basename(path).startswith(".")}
+    return {
+        path: content for path, content, _ in rows if not posixpath.basename(path).startswith(".")
+    }
 
 
 def manifest(contents, salt="salt"):

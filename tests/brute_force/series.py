@@ -67,7 +67,9 @@ def mine_series(folder):
 def readable_exports(folder):
     """Per tab, the ``(export_id, series)`` of its readable exports from old to new."""
     tabs = defaultdict(list)
-    for export_id, tab, body, _ in sorted(table_rows(folder, "sheet_exports"), key=lambda r: (r[3], r[0])):
+    for export_id, tab, body, _ in sorted(
+        table_rows(folder, "sheet_exports"), key=lambda r: (r[3], r[0])
+    ):
         try:
             header, *records = filter(None, csv.reader(io.StringIO(body, newline=""), strict=True))
             date_at = header.index("Date")
@@ -76,7 +78,13 @@ def readable_exports(folder):
         series = defaultdict(list)
         for number, record in enumerate(records):
             record += [None] * len(header)
-            _add_row(series, tab, number, record[date_at], [c for c in zip(header, record) if c[0] != "Date"])
+            _add_row(
+                series,
+                tab,
+                number,
+                record[date_at],
+                [c for c in zip(header, record) if c[0] != "Date"],
+            )
         tabs[tab].append((export_id, series))
     return tabs
 
@@ -108,7 +116,11 @@ def iqr(values, factor=1.5):
 
 def zscore(values, limit=2.0):
     mean, deviation, _, _ = describe(values)
-    return {i for i, v in enumerate(values) if deviation and v is not None and abs(v - mean) / deviation > limit + 1e-9}
+    return {
+        i
+        for i, v in enumerate(values)
+        if deviation and v is not None and abs(v - mean) / deviation > limit + 1e-9
+    }
 
 
 def moving_average(values, distance=0.25, window=14):
@@ -116,7 +128,8 @@ def moving_average(values, distance=0.25, window=14):
     for i in range(window - 1, len(values)):
         if None not in (frame := values[i - window + 1 : i + 1]):
             mean = statistics.fmean(frame)
-            if values[i] != 0 if abs(mean) <= 1e-9 else abs(values[i] - mean) / mean > distance + 1e-9:
+            near_zero = abs(mean) <= 1e-9
+            if values[i] != 0 if near_zero else abs(values[i] - mean) / mean > distance + 1e-9:
                 flagged.add(i)
     return flagged
 
@@ -140,11 +153,13 @@ def grubbs_critical(n, alpha):
 
 
 def grubbs_run(values, sign, alpha=0.05, ddof=1):
-    """The indexes that one run removes, in order; ``sign`` is 1 for the high and -1 for the low run."""
+    """The indexes that one run removes, in order; ``sign`` is 1 for the high run, else -1."""
     left, removed = {i: sign * v for i, v in enumerate(values) if v is not None}, []
     while len(left) >= 3 and len(set(left.values())) > 1:
         numbers, extreme = np.array(list(left.values())), max(left, key=left.get)
-        if (left[extreme] - numbers.mean()) / numbers.std(ddof=ddof) <= grubbs_critical(len(left), alpha):
+        if (left[extreme] - numbers.mean()) / numbers.std(ddof=ddof) <= grubbs_critical(
+            len(left), alpha
+        ):
             break
         removed.append(extreme)
         del left[extreme]

@@ -20,7 +20,9 @@ def pytest_addoption(parser):
 
 
 def pytest_configure(config):
-    config.addinivalue_line("markers", "tables(*names): the folders that a slow test uses by default")
+    config.addinivalue_line(
+        "markers", "tables(*names): the folders that a slow test uses by default"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -33,7 +35,9 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -66,5 +70,7 @@ def settings(spark, values):
 @pytest.fixture
 def tiny_tasks(spark):
     """Makes groups of over 60 rows hot, and cuts them into many blocks."""
-    with settings(spark, {TASK_ROWS: "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {TASK_ROWS: "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield

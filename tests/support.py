@@ -90,7 +90,9 @@ def _close(a, b, tolerance):
 
 def assert_rows(frame, expected, tolerance=1e-7):
     """The frame has exactly these rows, in any order; floats may differ by ``tolerance``."""
-    actual, expected = sorted(rows_of(frame), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual, expected = sorted(rows_of(frame), key=_sort_key), sorted(
+        map(tuple, expected), key=_sort_key
+    )
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted, tolerance), f"got {got}, wanted {wanted}"
     assert len(actual) == len(expected)

@@ -9,11 +9,15 @@ from tests.support import assert_rows, table_rows, write_tree
 
 
 def all_violations(dumps):
-    return [(n, *found) for n, dump in dumps.items() for found in Counter(slow.violations(dump)).items()]
+    return [
+        (n, *found) for n, dump in dumps.items() for found in Counter(slow.violations(dump)).items()
+    ]
 
 
 def loaded_books(folder):
-    return slow.oldest_books({n: dump for n, dump in slow.dumps(folder).items() if not slow.violations(dump)})
+    return slow.oldest_books(
+        {n: dump for n, dump in slow.dumps(folder).items() if not slow.violations(dump)}
+    )
 
 
 def test_parsing(spark, data_dir, tmp_path):
@@ -24,20 +28,31 @@ def test_parsing(spark, data_dir, tmp_path):
 
 
 def test_constraint_check(spark, data_dir):
-    assert_rows(catalog.catalog_constraint_check(spark, data_dir), all_violations(slow.dumps(data_dir)))
+    assert_rows(
+        catalog.catalog_constraint_check(spark, data_dir), all_violations(slow.dumps(data_dir))
+    )
 
 
 def test_load(spark, data_dir, tmp_path):
     books = loaded_books(data_dir)
     assert_rows(catalog.catalog_load(spark, data_dir, str(tmp_path)), slow.summary(books))
-    assert_rows(spark.read.parquet(f"{tmp_path}/catalog/book"), [record.book for record in books.values()])
-    assert_rows(spark.read.parquet(f"{tmp_path}/catalog/rejected_dumps"), all_violations(slow.dumps(data_dir)))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/catalog/book"), [record.book for record in books.values()]
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/catalog/rejected_dumps"),
+        all_violations(slow.dumps(data_dir)),
+    )
     with pytest.raises(FileExistsError):
         catalog.catalog_load(spark, data_dir, str(tmp_path))
 
 
-def test_a_stopped_load_of_real_files_leaves_nothing_and_can_be_repeated(spark, awkward_dir, tmp_path, monkeypatch):
-    files = [(f"_{n:04}.rb", body.encode()) for n, body, _ in table_rows(awkward_dir, "catalog_dumps")]
+def test_a_stopped_load_of_real_files_leaves_nothing_and_can_be_repeated(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    files = [
+        (f"_{n:04}.rb", body.encode()) for n, body, _ in table_rows(awkward_dir, "catalog_dumps")
+    ]
     folder, target = write_tree(tmp_path / "in", files), str(tmp_path / "out")
 
     def stop(books):
@@ -47,7 +62,10 @@ def test_a_stopped_load_of_real_files_leaves_nothing_and_can_be_repeated(spark,
         patch.setattr(catalog_operators, "yearly_summary", stop)
         catalog.catalog_load(spark, folder=folder, target=target)
     assert not (tmp_path / "out" / "catalog").exists()
-    assert_rows(catalog.catalog_load(spark, folder=folder, target=target), slow.summary(loaded_books(awkward_dir)))
+    assert_rows(
+        catalog.catalog_load(spark, folder=folder, target=target),
+        slow.summary(loaded_books(awkward_dir)),
+    )
 
 
 def test_load_with_quarantine(spark, data_dir, tmp_path):

@@ -4,14 +4,27 @@ from tallymill import cli
 
 
 def test_a_job_runs_with_its_options(spark, awkward_dir, tmp_path):
-    cli.main(["top_revenue_days", "--data-dir", awkward_dir, "--count", "2", "--result", f"{tmp_path}/days"])
+    cli.main(
+        [
+            "top_revenue_days",
+            "--data-dir",
+            awkward_dir,
+            "--count",
+            "2",
+            "--result",
+            f"{tmp_path}/days",
+        ]
+    )
     assert spark.read.parquet(f"{tmp_path}/days").selectExpr("max(place)").first()[0] == 2
 
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
-        (["anomaly_report", "--data-dir", "unused", "--window", "99"], "window must be from 2 to 30"),
+        (
+            ["anomaly_report", "--data-dir", "unused", "--window", "99"],
+            "window must be from 2 to 30",
+        ),
         (["file_manifest"], "no source is set"),
     ],
 )
@@ -26,5 +39,7 @@ def test_strict_stops_at_an_unreadable_order(spark, awkward_dir):
 
 
 def test_every_job_is_described():
-    assert all(name in cli.build_parser().format_help() for name in ("sales_report", "stream_bestsellers"))
+    assert all(
+        name in cli.build_parser().format_help() for name in ("sales_report", "stream_bestsellers")
+    )
     assert all(job.__doc__ for job in cli.jobs().values())

@@ -13,30 +13,53 @@ def newest(folder):
 
 
 def test_ingest_reads_the_newest_readable_export(spark, data_dir, tmp_path):
-    expected = [(*key, n, export, day, value) for key, export, points in newest(data_dir) for n, day, value in points]
+    expected = [
+        (*key, n, export, day, value)
+        for key, export, points in newest(data_dir)
+        for n, day, value in points
+    ]
     assert_rows(dashboard.sheet_export_ingest(spark, data_dir, str(tmp_path)), expected)
 
-    readable = {export for history in slow.readable_exports(data_dir).values() for export, _ in history}
-    unreadable = [row[:1] for row in table_rows(data_dir, "sheet_exports") if row[0] not in readable]
-    assert_rows(spark.read.parquet(f"{tmp_path}/unreadable_exports").select("export_id"), unreadable)
+    readable = {
+        export for history in slow.readable_exports(data_dir).values() for export, _ in history
+    }
+    unreadable = [
+        row[:1] for row in table_rows(data_dir, "sheet_exports") if row[0] not in readable
+    ]
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/unreadable_exports").select("export_id"), unreadable
+    )
 
 
 def test_default_view(spark, data_dir):
     expected = [
-        (*key, len(points), *slow.describe(values := slow.values_of(points)), sorted(slow.iqr(values)))
+        (
+            *key,
+            len(points),
+            *slow.describe(values := slow.values_of(points)),
+            sorted(slow.iqr(values)),
+        )
         for key, _, points in newest(data_dir)
     ]
     assert_rows(dashboard.mine_dashboard(spark, data_dir), expected)
 
 
 def test_chart_of_a_selection(spark, awkward_dir, tmp_path):
-    choice = {"series": "total", "detector": "grubbs", "threshold": 0.2, "side": "max", "trend_degree": 3}
+    choice = {
+        "series": "total",
+        "detector": "grubbs",
+        "threshold": 0.2,
+        "side": "max",
+        "trend_degree": 3,
+    }
     dashboard.mine_dashboard(spark, awkward_dir, str(tmp_path), **choice)
     expected = [
         ("grubbs", *key, *point, *drawn)
         for key, _, points in newest(awkward_dir)
         if key[1] == "total"
-        for point, drawn in zip(points, slow.chart(points, slow.grubbs(slow.values_of(points), 0.2, "max"), 3))
+        for point, drawn in zip(
+            points, slow.chart(points, slow.grubbs(slow.values_of(points), 0.2, "max"), 3)
+        )
     ]
     assert_rows(spark.read.parquet(f"{tmp_path}/chart_points"), expected)
 
@@ -44,11 +67,17 @@ def test_chart_of_a_selection(spark, awkward_dir, tmp_path):
 def test_refresh_rereads_real_files(spark, tmp_path):
     def refresh(files):
         folder = write_tree(tmp_path / "in", files)
-        shown = dashboard.mine_dashboard(spark, folder=folder, target=f"{tmp_path}/out", series="total")
+        shown = dashboard.mine_dashboard(
+            spark, folder=folder, target=f"{tmp_path}/out", series="total"
+        )
         return sorted(rows_of(shown.select("tab_id", "points", "mean")))
 
-    assert refresh([("pit.csv", b'\xef\xbb\xbfDate,A\n1/1/2024,"1,5"\n'), ("bad.csv", b"\xff")]) == [("pit", 1, 1.5)]
-    later = [("pit.csv", b"Date,A\n1/1/2024,2\n1/2/2024,4\n"), ("shaft/monday.csv", b"B,Date\n7,\n")]
+    first = [("pit.csv", b'\xef\xbb\xbfDate,A\n1/1/2024,"1,5"\n'), ("not text.csv", b"\xff")]
+    assert refresh(first) == [("pit", 1, 1.5)]
+    later = [
+        ("pit.csv", b"Date,A\n1/1/2024,2\n1/2/2024,4\n"),
+        ("shaft/monday.csv", b"B,Date\n7,\n"),
+    ]
     assert refresh(later) == [("pit", 2, 3.0), ("shaft", 1, 7.0)]
 
 

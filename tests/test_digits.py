@@ -20,12 +20,17 @@ def test_prepare(spark, data_dir, tmp_path):
     prepared = slow.prepared_scans(data_dir)
     expected = [(*scan, image.ravel().tolist()) for scan, image in prepared.items()]
     assert_rows(digits.scan_prepare(spark, data_dir, str(tmp_path)), expected)
-    unusable = [scan[:2] for scan in table_rows(data_dir, "digit_scans") if scan[:2] not in prepared]
+    unusable = [
+        scan[:2] for scan in table_rows(data_dir, "digit_scans") if scan[:2] not in prepared
+    ]
     assert_rows(spark.read.parquet(f"{tmp_path}/unusable_scans").drop("problem"), unusable)
 
 
 def test_scores(spark, data_dir):
-    expected = [(n, scores.tolist(), int(scores.argmax())) for (n, _), scores in slow.scan_scores(data_dir).items()]
+    expected = [
+        (n, scores.tolist(), int(scores.argmax()))
+        for (n, _), scores in slow.scan_scores(data_dir).items()
+    ]
     assert_rows(digits.scan_scores(spark, data_dir), expected)
 
 
@@ -49,9 +54,14 @@ def test_uncertain_scans(spark, data_dir):
 def test_confusion(spark, data_dir):
     tensors = slow.tensors_of(table_rows(data_dir, "digit_model"))
     samples = slow.usable_samples(data_dir, "test").values()
-    pairs = Counter((label, slow.probabilities(tensors, image).argmax()) for image, label in samples)
+    pairs = Counter(
+        (label, slow.probabilities(tensors, image).argmax()) for image, label in samples
+    )
     totals = Counter(label for _, label in samples)
-    expected = [(a, b, pairs[a, b], pairs[a, b] / totals[a] if totals[a] else None) for a, b in np.ndindex(10, 10)]
+    expected = [
+        (a, b, pairs[a, b], pairs[a, b] / totals[a] if totals[a] else None)
+        for a, b in np.ndindex(10, 10)
+    ]
     assert_rows(digits.saved_model_confusion(spark, data_dir), expected)
 
 
@@ -76,7 +86,10 @@ def test_gradients_match_finite_differences():
     images, labels = random.random((3, 784)) * (np.arange(784) > 200), np.array([1, 7, 7])
 
     def loss(changed):
-        scores = [slow.probabilities(tensors | changed, image)[label] for image, label in zip(images, labels)]
+        scores = [
+            slow.probabilities(tensors | changed, image)[label]
+            for image, label in zip(images, labels)
+        ]
         return -np.log(scores).mean()
 
     _, found = network.gradients(tensors, images, labels)
@@ -88,7 +101,9 @@ def test_gradients_match_finite_differences():
 
 def held_out_accuracy(folder, tensors):
     samples = slow.usable_samples(folder, "test").values()
-    return np.mean([slow.probabilities(tensors, image).argmax() == label for image, label in samples])
+    return np.mean(
+        [slow.probabilities(tensors, image).argmax() == label for image, label in samples]
+    )
 
 
 def test_trained_network_labels_unseen_digits(spark, data_dir, tmp_path):
@@ -104,7 +119,9 @@ def test_trained_network_labels_unseen_digits(spark, data_dir, tmp_path):
 
 def test_training_with_several_workers_and_turns(spark, awkward_dir):
     samples = usable_samples(spark.read.parquet(f"{awkward_dir}/digit_samples.parquet"), "train")
-    doubled = samples.selectExpr("explode(array(sample_id, sample_id + 1)) AS sample_id", "pixels", "label")
+    doubled = samples.selectExpr(
+        "explode(array(sample_id, sample_id + 1)) AS sample_id", "pixels", "label"
+    )
     trained = train_network(doubled, max_shard=400)
     assert trained.rows == doubled.count()
     assert held_out_accuracy(awkward_dir, trained.tensors) >= 0.85
@@ -113,7 +130,9 @@ def test_training_with_several_workers_and_turns(spark, awkward_dir):
 def test_classifier_is_trained_saved_and_applied(spark, data_dir, tmp_path):
     rows = rows_of(digits.digit_train_and_score(spark, data_dir, str(tmp_path)))
     tests = [("test", n, label) for n, (_, label) in slow.usable_samples(data_dir, "test").items()]
-    assert Counter(row[:3] for row in rows) == Counter(tests + [("scan", n, None) for n, _ in slow.prepared_scans(data_dir)])
+    assert Counter(row[:3] for row in rows) == Counter(
+        tests + [("scan", n, None) for n, _ in slow.prepared_scans(data_dir)]
+    )
     for *_, digit, scores in rows:
         assert len(scores) == 10 and sum(scores) == pytest.approx(1) and digit == np.argmax(scores)
 
@@ -129,7 +148,9 @@ def test_classifier_is_trained_saved_and_applied(spark, data_dir, tmp_path):
 def test_tuning(spark, data_dir, tmp_path):
     samples = slow.usable_samples(data_dir, "train")
     rows = rows_of(digits.digit_classifier_tuning(spark, data_dir, str(tmp_path)))
-    assert sorted(row[:2] for row in rows) == [(size, n) for size in (32, 64, 128) for n in sorted(samples)]
+    assert sorted(row[:2] for row in rows) == [
+        (size, n) for size in (32, 64, 128) for n in sorted(samples)
+    ]
 
     folds = {(samples[n][0].tobytes(), fold) for _, n, fold, *_ in rows}
     assert len(folds) == len({image.tobytes() for image, _ in samples.values()})
@@ -146,19 +167,33 @@ def bitmap(rows):
     """A 24-bit BMP file of rows of (red, green, blue)."""
     lines = [bytes(value for pixel in row for value in pixel[::-1]) for row in reversed(rows)]
     data = b"".join(line + bytes(-len(line) % 4) for line in lines)
-    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(data), 54, 40, len(rows[0]), len(rows), 1, 24)
+    header = struct.pack(
+        "<2sI4xIIiiHH24x", b"BM", 54 + len(data), 54, 40, len(rows[0]), len(rows), 1, 24
+    )
     return header + data
 
 
 def test_image_files_are_decoded_or_set_aside(spark, awkward_dir, tmp_path):
     image = bitmap([[(255, 0, 0), (0, 128, 0)], [(1, 2, 3), (9, 9, 9)], [(0, 0, 0), (7, 8, 9)]])
-    files = [("a b/é+%41.bmp", image), ("cut.bmp", image[:30]), ("empty.png", b""), ("notes.txt", b"text")]
+    files = [
+        ("a b/é+%41.bmp", image),
+        ("cut.bmp", image[:30]),
+        ("empty.png", b""),
+        ("notes.txt", b"text"),
+    ]
     folder = write_tree(tmp_path / "in", files)
 
     decoded = digits.decode_scan_files(spark, folder, f"{tmp_path}/out")
     pixels = [255, 0, 0, 0, 128, 0, 1, 2, 3, 9, 9, 9, 0, 0, 0, 7, 8, 9]
     assert rows_of(decoded) == [(1, "a b/é+%41.bmp", "a b", 3, 2, 3, pixels)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/undecodable_files"), [(2, "cut.bmp"), (3, "empty.png"), (4, "notes.txt")])
-
-    counts = digits.digit_folder_count(spark, folder=folder, model=f"{awkward_dir}/digit_model.parquet")
-    assert_rows(counts.select("folder", "folder_total", "skipped").distinct(), [("a b", 1, 0), ("", 0, 3)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/undecodable_files"),
+        [(2, "cut.bmp"), (3, "empty.png"), (4, "notes.txt")],
+    )
+
+    counts = digits.digit_folder_count(
+        spark, folder=folder, model=f"{awkward_dir}/digit_model.parquet"
+    )
+    assert_rows(
+        counts.select("folder", "folder_total", "skipped").distinct(), [("a b", 1, 0), ("", 0, 3)]
+    )

@@ -14,7 +14,10 @@ def test_fingerprints(spark, data_dir):
 
 def check_whole_collection(spark, folder):
     contents = slow.counted(folder)
-    ordered = sorted((slow.key(slow.sha3(content)), slow.sha3(content), path) for path, content in contents.items())
+    ordered = sorted(
+        (slow.key(slow.sha3(content)), slow.sha3(content), path)
+        for path, content in contents.items()
+    )
     places = [(path, digest, place) for place, (_, digest, path) in enumerate(ordered, start=1)]
     assert_rows(files.digest_order(spark, folder), places)
     every = list(contents.values())
@@ -40,11 +43,16 @@ def test_manifests(spark, data_dir):
 
 def test_manifests_of_a_real_tree_with_a_split_folder(spark, awkward_dir, tiny_tasks, tmp_path):
     tree = write_tree(tmp_path, table_rows(awkward_dir, "stored_files"))
-    assert_rows(files.file_manifest(spark, folder=tree, salt="sé'l"), slow.folder_manifests(awkward_dir, "sé'l"))
+    assert_rows(
+        files.file_manifest(spark, folder=tree, salt="sé'l"),
+        slow.folder_manifests(awkward_dir, "sé'l"),
+    )
 
 
 def test_known_manifest(spark, tmp_path):
-    tree = write_tree(tmp_path, [("a", b"abc"), ("a_copy", b"abc"), ("_raw", b"\x00\xff"), ("empty", b"")])
+    tree = write_tree(
+        tmp_path, [("a", b"abc"), ("a_copy", b"abc"), ("_raw", b"\x00\xff"), ("empty", b"")]
+    )
     digest = "b8955f38546c94249b8e41fdcc56eee37377d2923283dd5ddc1b463025948464"
     assert rows_of(files.file_manifest(spark, folder=tree)) == [("", 4, digest)]
 
@@ -52,9 +60,12 @@ def test_known_manifest(spark, tmp_path):
 def test_mirror(spark, data_dir):
     digests = {path: slow.sha3(content) for path, content in slow.counted(data_dir).items()}
     expected = []
-    for path in {path.partition("/")[2] for path in digests if path.startswith(("vault/", "mirror/"))}:
+    for path in {
+        path.partition("/")[2] for path in digests if path.startswith(("vault/", "mirror/"))
+    }:
         original, copy = digests.get(f"vault/{path}"), digests.get(f"mirror/{path}")
-        status = "missing" if not copy else "extra" if not original else "same" if original == copy else "changed"
+        compared = "same" if original == copy else "changed"
+        status = "missing" if not copy else "extra" if not original else compared
         expected.append((path, original, copy, status))
     assert_rows(files.mirror_verify(spark, data_dir), expected)
 

@@ -12,7 +12,11 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, tab
 from tests.test_series import assert_quartiles
 
 JOBS = [
-    "outliers_iqr", "outliers_zscore", "outliers_moving_average", "detect_outliers", "threshold_sweep",
+    "outliers_iqr",
+    "outliers_zscore",
+    "outliers_moving_average",
+    "detect_outliers",
+    "threshold_sweep",
     "outlier_context_rows", "total_outlier_drivers", "book_demand_spikes", "event_value_outliers",
 ]
 
@@ -22,7 +26,9 @@ CRITICAL_VALUES = {3: 1.1531, 10: 2.1761, 20: 2.5566, 30: 2.7451, 100: 3.2095}
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(getattr(outliers, job)(spark, data_dir), data_dir, getattr(outliers_sql, job.upper()))
+    assert_matches_sql(
+        getattr(outliers, job)(spark, data_dir), data_dir, getattr(outliers_sql, job.upper())
+    )
 
 
 @pytest.mark.parametrize("job", ["outliers_moving_average", "event_value_outliers"])
@@ -33,11 +39,19 @@ def test_splitting_long_series_changes_nothing(spark, awkward_dir, tiny_tasks, j
 
 def test_one_detector_on_one_mine(spark, awkward_dir):
     found = outliers.detect_outliers(spark, awkward_dir, "zscore", mine="North")
-    assert_matches_sql(found, awkward_dir, f"FROM ({outliers_sql.OUTLIERS_ZSCORE}) WHERE series = 'North'")
+    assert_matches_sql(
+        found, awkward_dir, f"FROM ({outliers_sql.OUTLIERS_ZSCORE}) WHERE series = 'North'"
+    )
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: Iqr(-1), lambda: ZScore(float("nan")), lambda: MovingAverage(0), lambda: Grubbs(side="up")]
+    "make",
+    [
+        lambda: Iqr(-1),
+        lambda: ZScore(float("nan")),
+        lambda: MovingAverage(0),
+        lambda: Grubbs(side="up"),
+    ],
 )
 def test_senseless_parameters_are_refused(make):
     with pytest.raises(ValueError):
@@ -46,7 +60,9 @@ def test_senseless_parameters_are_refused(make):
 
 @pytest.mark.parametrize(("n", "critical"), CRITICAL_VALUES.items())
 def test_grubbs_turns_significant_at_the_published_value(spark, n, critical):
-    p_values = (grubbs_p_value(f"{critical + step}D", str(n), ceiling=0.05) for step in (-1e-4, 1e-4))
+    p_values = (
+        grubbs_p_value(f"{critical + step}D", str(n), ceiling=0.05) for step in (-1e-4, 1e-4)
+    )
     below, above = spark.range(1).selectExpr(*p_values).first()
     assert below > 0.05 > above
     assert slow.grubbs_critical(n, 0.05) == pytest.approx(critical, abs=1e-4)
@@ -54,9 +70,14 @@ def test_grubbs_turns_significant_at_the_published_value(spark, n, critical):
 
 def removed_by_grubbs(folder, alpha=0.05, signs=(1, -1), ddof=1):
     for key, points in slow.mine_series(folder).items():
-        runs = [slow.grubbs_run(slow.values_of(points), s, alpha, ddof) if s in signs else [] for s in (1, -1)]
+        runs = [
+            slow.grubbs_run(slow.values_of(points), s, alpha, ddof) if s in signs else []
+            for s in (1, -1)
+        ]
         for index in {*runs[0], *runs[1]}:
-            yield *key, *points[index], *(run.index(index) + 1 if index in run else None for run in runs)
+            yield *key, *points[index], *(
+                run.index(index) + 1 if index in run else None for run in runs
+            )
 
 
 def test_grubbs_equals_remove_and_retest(spark, data_dir):
@@ -69,11 +90,16 @@ def test_grubbs_on_one_side_of_split_series(spark, awkward_dir, tiny_tasks):
 
 
 def test_grubbs_with_the_population_deviation(spark, awkward_dir):
-    assert_rows(outliers.outliers_grubbs(spark, awkward_dir, ddof=0), removed_by_grubbs(awkward_dir, ddof=0))
+    assert_rows(
+        outliers.outliers_grubbs(spark, awkward_dir, ddof=0), removed_by_grubbs(awkward_dir, ddof=0)
+    )
 
 
 def test_a_grubbs_run_may_consume_most_of_a_split_series(spark, tmp_path, tiny_tasks):
-    rows = [(n, 1, None, [("Up", f"1e{n}"), ("Down", f"-1e{n}")], datetime(2024, 1, 1)) for n in range(70)]
+    rows = [
+        (n, 1, None, [("Up", f"1e{n}"), ("Down", f"-1e{n}")], datetime(2024, 1, 1))
+        for n in range(70)
+    ]
     folder = write_table(tmp_path, "mine_rows", rows)
     expected = list(removed_by_grubbs(folder))
     assert len(expected) > 130
@@ -95,7 +121,12 @@ def test_detrended_outliers(spark, data_dir):
 
 def requested_rule(detector, threshold, window, side):
     """The function that a request asks for, or None if the request is invalid."""
-    ranges = {"iqr": (0.1, 1.5, 10), "zscore": (0, 2, 10), "moving_average": (0.01, 0.25, 1), "grubbs": (0.01, 0.05, 0.5)}
+    ranges = {
+        "iqr": (0.1, 1.5, 10),
+        "zscore": (0, 2, 10),
+        "moving_average": (0.01, 0.25, 1),
+        "grubbs": (0.01, 0.05, 0.5),
+    }
     if detector not in ranges:
         return None
     low, default, high = ranges[detector]
@@ -112,12 +143,18 @@ def check_requests(spark, folder, target):
     expected, rejected = [], []
     for request_id, sheet, mine, *choice in table_rows(folder, "detector_requests"):
         rule = requested_rule(*choice)
-        asked = {k: p for k, p in slow.mine_series(folder).items() if k[0] == sheet and mine in (None, k[1])}
+        asked = {
+            k: p
+            for k, p in slow.mine_series(folder).items()
+            if k[0] == sheet and mine in (None, k[1])
+        }
         if not (rule and asked):
             rejected.append((request_id,))
             continue
         for key, points in asked.items():
-            expected += [(request_id, *key, *points[index]) for index in rule(slow.values_of(points))]
+            expected += [
+                (request_id, *key, *points[index]) for index in rule(slow.values_of(points))
+            ]
     assert_rows(outliers.outliers_on_request(spark, folder, str(target)), expected)
     assert_rows(spark.read.parquet(f"{target}/rejected_requests").select("request_id"), rejected)
 
@@ -131,16 +168,23 @@ def test_requests_on_split_series(spark, awkward_dir, tiny_tasks, tmp_path):
 
 
 def test_outliers_against_estimated_fences(spark, data_dir, tmp_path):
-    every = {key: slow.present(slow.values_of(points)) for key, points in slow.mine_series(data_dir).items()}
+    every = {
+        key: slow.present(slow.values_of(points))
+        for key, points in slow.mine_series(data_dir).items()
+    }
     found = rows_of(outliers.approx_outliers_iqr(spark, data_dir, str(tmp_path)))
-    assert sorted(row[:2] for row in found) == sorted(key for key, values in every.items() if values)
+    assert sorted(row[:2] for row in found) == sorted(
+        key for key, values in every.items() if values
+    )
     for sheet, name, count, q1, q3, lower, upper, low, high in found:
         values, iqr = every[sheet, name], q3 - q1
         assert_quartiles((q1, q3), values, 0.005, levels=(0.25, 0.75))
         assert (count, lower, upper) == (len(values), q1 - 1.5 * iqr, q3 + 1.5 * iqr)
         assert low == sum(lower - value > 1e-9 * iqr for value in values)
         assert high == sum(value - upper > 1e-9 * iqr for value in values)
-    assert spark.read.parquet(f"{tmp_path}/flagged_points").count() == sum(sum(row[-2:]) for row in found)
+    assert spark.read.parquet(f"{tmp_path}/flagged_points").count() == sum(
+        sum(row[-2:]) for row in found
+    )
 
 
 def test_revenue_anomalies(spark, data_dir):
@@ -149,7 +193,12 @@ def test_revenue_anomalies(spark, data_dir):
         shops[shop][day] = float(revenue)
     for shop, days in shops.items():
         values = list(days.values())
-        flags = [slow.iqr(values), slow.zscore(values), slow.moving_average(values, 0.15, 7), slow.grubbs(values)]
+        flags = [
+            slow.iqr(values),
+            slow.zscore(values),
+            slow.moving_average(values, 0.15, 7),
+            slow.grubbs(values),
+        ]
         for index, (day, fit) in enumerate(zip(days, slow.trend(values, 2))):
             expected.append((shop, day, days[day], fit, *(index in flagged for flagged in flags)))
     assert_rows(outliers.revenue_anomalies(spark, data_dir), expected)

@@ -8,13 +8,19 @@ from tests.brute_force import series as slow
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
-@pytest.mark.parametrize("job", ["mine_series", "row_total", "series_statistics", "moving_averages"])
+@pytest.mark.parametrize(
+    "job", ["mine_series", "row_total", "series_statistics", "moving_averages"]
+)
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(getattr(series, job)(spark, data_dir), data_dir, getattr(series_sql, job.upper()))
+    assert_matches_sql(
+        getattr(series, job)(spark, data_dir), data_dir, getattr(series_sql, job.upper())
+    )
 
 
 def test_statistics_of_split_series(spark, awkward_dir, tiny_tasks):
-    assert_matches_sql(series.series_statistics(spark, awkward_dir), awkward_dir, series_sql.SERIES_STATISTICS)
+    assert_matches_sql(
+        series.series_statistics(spark, awkward_dir), awkward_dir, series_sql.SERIES_STATISTICS
+    )
 
 
 def test_unreadable_cells_are_listed(spark, awkward_dir, tmp_path):
@@ -32,7 +38,9 @@ def test_strict_refuses_unreadable_cells(spark, awkward_dir, tmp_path):
 
 
 def test_an_imported_csv_feeds_the_other_jobs(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text('"Pit, No. 4",Date\n"1,5",3/4/2024\n#N/A,\n"2,5",2024-03-06\n')
+    (tmp_path / "sheet.csv").write_text(
+        '"Pit, No. 4",Date\n"1,5",3/4/2024\n#N/A,\n"2,5",2024-03-06\n'
+    )
     series.import_sheet_csv(spark, f"{tmp_path}/sheet.csv", f"{tmp_path}/tables")
     points = series.mine_series(spark, f"{tmp_path}/tables", strict=True).where("series != 'total'")
     expected = [("Pit, No. 4", n, value) for n, value in enumerate([1.5, None, 2.5])]
@@ -40,7 +48,9 @@ def test_an_imported_csv_feeds_the_other_jobs(spark, tmp_path):
 
 
 def test_a_wide_frame_becomes_series_with_a_total(spark):
-    wide = spark.sql("SELECT 1 AS n, '3/4/2024' AS Date, '1,5' AS `No. 4`, 2.25D AS `a``b`, NULL AS idle")
+    wide = spark.sql(
+        "SELECT 1 AS n, '3/4/2024' AS Date, '1,5' AS `No. 4`, 2.25D AS `a``b`, NULL AS idle"
+    )
     points = sheets.points(sheets.from_wide(wide, ["n"])).select("series", "value")
     assert_rows(points, [("No. 4", 1.5), ("a`b", 2.25), ("idle", None), ("total", 3.75)])
 
@@ -62,10 +72,15 @@ def test_trend_degree_selection(spark, data_dir):
         values, held = slow.values_of(points), len(points) // 5
         if len(values) >= 10 and None not in values:
             fits = {degree: slow.trend(values, degree, -held) for degree in (1, 2, 3, 4)}
-            errors = {d: math.dist(values[-held:], fit[-held:]) / math.sqrt(held) for d, fit in fits.items()}
+            errors = {
+                d: math.dist(values[-held:], fit[-held:]) / math.sqrt(held)
+                for d, fit in fits.items()
+            }
             bar = min(errors.values()) + 1e-6 * max(map(abs, values))
             best = min(degree for degree, error in errors.items() if error <= bar)
-            expected += [(*key, degree, held, error, degree == best) for degree, error in errors.items()]
+            expected += [
+                (*key, degree, held, error, degree == best) for degree, error in errors.items()
+            ]
     assert_rows(series.trend_degree_selection(spark, data_dir), expected)
 
 

@@ -16,14 +16,19 @@ from tests.support import assert_rows, rows_of, run_sql, table_rows, write_table
 
 
 def as_id(text):
-    return int(text) if re.fullmatch(r"-?\d+", text or "") and -(2**63) <= int(text) < 2**63 else None
+    fits = re.fullmatch(r"-?\d+", text or "") and -(2**63) <= int(text) < 2**63
+    return int(text) if fits else None
 
 
 def read_users(content):
-    header, *records = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True))
+    header, *records = filter(
+        None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
+    )
     places = [header.index(name) for name in ("id", "name", "address", "phone", "email")]
     for record in records:
-        user_id, *texts = (None if at >= len(record) or record[at] in NULL_TOKENS else record[at] for at in places)
+        user_id, *texts = (
+            None if at >= len(record) or record[at] in NULL_TOKENS else record[at] for at in places
+        )
         yield as_id(user_id), *texts
 
 
@@ -49,7 +54,9 @@ def read_books(content):
         raise ValueError
     for entry in entries:
         texts = {key.lstrip(":"): value for key, value in entry.items() if isinstance(value, str)}
-        yield as_id(texts.get("id")), *map(texts.get, ("title", "author", "genre", "publisher", "year"))
+        yield as_id(texts.get("id")), *map(
+            texts.get, ("title", "author", "genre", "publisher", "year")
+        )
 
 
 READERS = {"users.csv": read_users, "orders.parquet": read_orders, "books.yaml": read_books}
@@ -75,11 +82,24 @@ def is_usable(files):
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    list(zip([shop_folders.read_users_csv, shop_folders.read_orders_parquet, shop_folders.read_books_yaml], READERS)),
+    list(
+        zip(
+            [
+                shop_folders.read_users_csv,
+                shop_folders.read_orders_parquet,
+                shop_folders.read_books_yaml,
+            ],
+            READERS,
+        )
+    ),
 )
 def test_reader(spark, data_dir, tmp_path, job, name):
     files = {shop: found[name] for shop, found in read_folders(data_dir).items() if name in found}
-    expected = [(shop, n, *record) for shop, records in files.items() for n, record in enumerate(records or [])]
+    expected = [
+        (shop, n, *record)
+        for shop, records in files.items()
+        for n, record in enumerate(records or [])
+    ]
     assert_rows(job(spark, data_dir, str(tmp_path)), expected)
     listed = spark.read.parquet(f"{tmp_path}/unreadable_files").drop("problem")
     assert_rows(listed, [(shop, name) for shop, records in files.items() if records is None])
@@ -87,8 +107,13 @@ def test_reader(spark, data_dir, tmp_path, job, name):
 
 def folder_checks(data_dir):
     for shop, files in read_folders(data_dir).items():
-        states = ["missing" if n not in files else "unreadable" if files[n] is None else "ok" for n in READERS]
-        counts = [len(files[name]) if state == "ok" else None for name, state in zip(READERS, states)]
+        states = [
+            "missing" if n not in files else "unreadable" if files[n] is None else "ok"
+            for n in READERS
+        ]
+        counts = [
+            len(files[name]) if state == "ok" else None for name, state in zip(READERS, states)
+        ]
         yield shop, *states, *counts, is_usable(files)
 
 
@@ -100,9 +125,16 @@ def expected_reports(data_dir, scratch):
     shops = {shop: files for shop, files in read_folders(data_dir).items() if is_usable(files)}
     for table, name in zip(("shop_users", "shop_orders", "shop_books"), READERS):
         records = [(shop, *record) for shop, files in shops.items() for record in files[name]]
-        write_table(scratch, table, [(n, *record, datetime(2024, 1, 1)) for n, record in enumerate(records)])
+        write_table(
+            scratch, table, [(n, *record, datetime(2024, 1, 1)) for n, record in enumerate(records)]
+        )
     known_ids = "list_filter(top_customer_ids, lambda id: id IS NOT NULL) AS top_customer_ids"
-    reports = {row[0]: row for row in run_sql(scratch, f"SELECT * REPLACE ({known_ids}) FROM ({sales_sql.SALES_REPORT})")[1]}
+    reports = {
+        row[0]: row
+        for row in run_sql(
+            scratch, f"SELECT * REPLACE ({known_ids}) FROM ({sales_sql.SALES_REPORT})"
+        )[1]
+    }
     return [reports.get(shop, (shop, 0, 0, [], [], None, None, None, 0)) for shop in shops]
 
 
@@ -119,22 +151,37 @@ def test_report_of_real_folders_and_a_rerun_for_one(spark, awkward_dir, tmp_path
     assert_rows(shop_folders.sales_report_from_files(spark, folder=folder, target=target), expected)
 
     write_tree(folder, [("DATA1/books.yaml", b"not a list")])
-    assert rows_of(shop_folders.sales_report_from_files(spark, folder=folder, target=target, dataset="DATA1")) == []
-    assert_rows(spark.read.parquet(f"{target}/key_figures"), [row for row in expected if row[0] != "DATA1"])
-    reasons = spark.read.parquet(f"{target}/skipped_folders").where("dataset = 'DATA1'").select("problems")
+    rerun = shop_folders.sales_report_from_files(spark, None, target, folder, dataset="DATA1")
+    assert rows_of(rerun) == []
+    assert_rows(
+        spark.read.parquet(f"{target}/key_figures"), [row for row in expected if row[0] != "DATA1"]
+    )
+    skipped = spark.read.parquet(f"{target}/skipped_folders")
+    reasons = skipped.where("dataset = 'DATA1'").select("problems")
     assert rows_of(reasons) == [(["books.yaml: not a sequence"],)]
 
 
 def test_large_files_are_scanned_by_sparks_own_readers(spark, awkward_dir, tmp_path):
     shops = ("DATA02", "DATA3", "DATA5")
-    files = [file for file in table_rows(awkward_dir, "shop_files") if any(f"/{shop}/" in file[0] for shop in shops)]
-    folder = write_tree(tmp_path / "a b", [*files, ("data/DATA9/orders.parquet", b"PAR1 made-up damage")]) + "/data"
+    files = [
+        file
+        for file in table_rows(awkward_dir, "shop_files")
+        if any(f"/{shop}/" in file[0] for shop in shops)
+    ]
+    # The damaged file is made up for the test.
+    files.append(("data/DATA9/orders.parquet", b"PAR1 and nothing else"))
+    folder = write_tree(tmp_path / "a b", files) + "/data"
     parsed, scanned = (read_shop_folders(spark, folder, large_bytes=size) for size in (10**9, 0))
 
-    assert any(path.endswith("DATA02/orders.parquet") for path in scanned.rows["orders.parquet"].inputFiles())
+    assert any(
+        path.endswith("DATA02/orders.parquet")
+        for path in scanned.rows["orders.parquet"].inputFiles()
+    )
     assert_rows(scanned.files, rows_of(parsed.files))
     for name in ("orders.parquet", "books.yaml"):
         assert_rows(scanned.rows[name], rows_of(parsed.rows[name]))
     # Spark's CSV reader turns a CRLF inside a quoted field into LF.
-    users = parsed.rows["users.csv"].withColumn("address", F.regexp_replace("address", "\r\n", "\n"))
+    users = parsed.rows["users.csv"].withColumn(
+        "address", F.regexp_replace("address", "\r\n", "\n")
+    )
     assert_rows(scanned.rows["users.csv"], rows_of(users))

@@ -26,7 +26,10 @@ def test_keyed_table_keeps_the_latest_row_per_key(spark, tmp_path):
     assert_rows(table.read(), [("a", 2, 1), (None, 3, 2)])
     assert_rows(table.read(before=1), [("a", 1, 0), ("b", 1, 0), (None, 1, 0)])
     assert_rows(table.read(matching=spark.sql("SELECT string(NULL) AS key")), [(None, 3, 2)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-00000001", "changes-00000002"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {
+        "snapshot-00000001",
+        "changes-00000002",
+    }
 
 
 def test_a_failed_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -46,7 +49,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c/"}, sparkContext=context)) == "hdfs:///c"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
