@@ -101,7 +101,7 @@ def year_entries(books: DataFrame, weight: str = "1L") -> DataFrame:
 def summary_of_totals(totals: DataFrame) -> DataFrame:
     """The published summary, from the sums of ``year_entries`` per year."""
     average = "CAST(try_divide(price_total, priced_count) AS decimal(18,2)) AS average_price_usd"
-    return totals.where("book_count > 0").selectExpr("publication_year", "book_count", average)
+    return totals.selectExpr("publication_year", "book_count", average)
 
 
 def yearly_summary(books: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ _X = f"int({_LEFT} + (p.point_no % {POINTS_PER_CHART} + 0.5D) * slot)"
 
 
 def _y(value: str) -> str:
-    share = f"if(high > low, ({value} / 2 - low / 2) / (high / 2 - low / 2), 0.5D + 0 * {value})"
+    is_flat = f"high - low <= {TOLERANCE} * abs(high)"
+    share = f"if({is_flat}, 0.5D + 0 * {value}, ({value} - low) / (high - low))"
     return f"try_cast({_BOTTOM} - {share} * {_BOTTOM - _TOP} AS int)"
 
 
@@ -109,7 +110,31 @@ def _axes() -> str:
     )
 
 
-def series_charts(
+def _stretches(points: DataFrame, keys: Sequence[str], fields: str, drawn: str) -> DataFrame:
+    """One row per chart, with its points and the range of the ``drawn`` numbers."""
+    day = "coalesce(string(date(measured_at)), 'no date') AS day"
+    figures = named(
+        points=f"sort_array(collect_list(struct(point_no, {day}, {fields})))",
+        low=f"min(array_min(array({drawn})))",
+        high=f"max(array_max(array({drawn})))",
+        slot=f"{_RIGHT - _LEFT} / count(*)",
+    )
+    numbered = derive(points, chart_no=f"point_no DIV {POINTS_PER_CHART} + 1")
+    return numbered.groupBy(*keys, "chart_no").agg(*figures)
+
+
+def _svg(*layers: str) -> str:
+    frame = f'<svg viewBox="0 0 {WIDTH} {HEIGHT}" role="img">{{layers}}</svg>'
+    return template(frame, layers=f"concat({', '.join(layers)})") + " AS svg"
+
+
+def line_charts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``svg`` per series and ``chart_no``, from numbered and dated points."""
+    stretches = _stretches(points, keys, fields="value", drawn="value")
+    return stretches.selectExpr(*keys, "chart_no", _svg(_axes(), _output("line")))
+
+
+def outlier_charts(
     prepared: DataFrame, keys: Sequence[str], methods: Sequence[str], chart_type: str
 ) -> DataFrame:
     """One ``svg`` per series, ``method`` and ``chart_no``, from points with their chart inputs.
@@ -117,26 +142,13 @@ def series_charts(
     Axes, output and trend are drawn once per stretch; the methods differ only in their marks.
     """
     flags = ", ".join(f"by_{method}, date_by_{method}" for method in methods)
-    day = "coalesce(string(date(measured_at)), 'no date') AS day"
     drawn = "value, trend" if chart_type == "line" else "value, trend, partial_average, 0D"
-    figures = named(
-        points=f"""sort_array(collect_list(
-            struct(point_no, {day}, value, trend, partial_average, {flags})))""",
-        low=f"min(least({drawn}))",
-        high=f"max(greatest({drawn}))",
-        slot=f"{_RIGHT - _LEFT} / count(*)",
-    )
-    numbered = derive(prepared, chart_no=f"point_no DIV {POINTS_PER_CHART} + 1")
-    stretches = numbered.groupBy(*keys, "chart_no").agg(*figures)
-    stretches = derive(stretches, floor=_y("0D"), bar="int(least(0.7D * slot, 240))")
+    stretches = _stretches(prepared, keys, f"value, trend, partial_average, {flags}", drawn)
     layers = derive(
-        stretches,
+        derive(stretches, floor=_y("0D"), bar="int(least(0.7D * slot, 240))"),
         below=f"concat({_axes()}, {_output(chart_type)})",
         above=template('<path class="trend" d="{d}"/>', d=_line("trend")),
     )
     marks = ", ".join(f"'{method}', {_marks(chart_type, method)}" for method in methods)
     per_method = layers.selectExpr("*", f"stack({len(methods)}, {marks}) AS (method, marks)")
-    svg = template(
-        f'<svg viewBox="0 0 {WIDTH} {HEIGHT}" role="img">{{below}}{{marks}}{{above}}</svg>'
-    )
-    return per_method.selectExpr(*keys, "method", "chart_no", f"{svg} AS svg")
+    return per_method.selectExpr(*keys, "method", "chart_no", _svg("below", "marks", "above"))

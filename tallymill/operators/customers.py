@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ CUSTOMER = ("dataset", "phone", "lone_row")
 CONTACT = ("full_name", "address", "email")
 ACCOUNT = ("dataset", "user_id")
 
-# Row ids are unique, so a run of ids that agree but for this many bits has at most a million rows.
+# A placeholder phone can have any number of accounts. A run is those of a customer's accounts
+# whose row ids agree but for the last bits, so it has at most a million.
+RUN = (*CUSTOMER, "run")
 _RUN_BITS = 20
 
 
@@ -24,64 +28,63 @@ def _first_known(name: str, order: str) -> str:
 
 
 def normalize_accounts(users: DataFrame) -> DataFrame:
-    """Read null tokens as null, reduce phones to their digits and add the ``CUSTOMER`` columns."""
+    """Read null tokens as null, reduce phones to their digits and add the columns of ``RUN``."""
     cleaned = {name: null_if_token(F.col(name)) for name in CONTACT}
-    accounts = users.withColumns(cleaned | {"phone": digits_only(null_if_token(F.col("phone")))})
-    return derive(accounts, lone_row="if(phone IS NULL, row_id, NULL)")
+    return derive(
+        users.withColumns(cleaned | {"phone": digits_only(null_if_token(F.col("phone")))}),
+        lone_row="if(phone IS NULL, row_id, NULL)",
+        run=f"shiftright(row_id, {_RUN_BITS})",
+    )
 
 
-def contributions(accounts: DataFrame, *keep: str) -> DataFrame:
+def contributions(accounts: DataFrame) -> DataFrame:
     """What each account offers to its customer, every value tagged with the row it comes from."""
-    offers = (f"if({c} IS NULL, NULL, struct(row_id, {c} AS text)) AS {c}" for c in CONTACT)
-    return accounts.selectExpr(*CUSTOMER, "struct(row_id, user_id) AS account", *offers, *keep)
+    offers = {name: f"if({name} IS NULL, NULL, struct(row_id, {name} AS text))" for name in CONTACT}
+    return derive(accounts, account="struct(row_id, user_id)", **offers)
 
 
-def fold_contributions(offered: DataFrame, *by: str, **more: str) -> DataFrame:
-    """One row per customer, with the row tags still on, so that more accounts can be folded in."""
+def fold(offered: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """One row per customer or run, with the tags still on, so that more can be folded in."""
     figures = named(
         customer_key="min(account.row_id)",
         **{name: f"min({name})" for name in CONTACT},
         accounts="sort_array(collect_set(account))",
         **more,
     )
-    return offered.groupBy(*CUSTOMER, *by).agg(*figures)
-
-
-def as_customers(folded: DataFrame, *keep: str) -> DataFrame:
-    """The published form of folded customers."""
-    return folded.selectExpr(
-        "customer_key",
-        "dataset",
-        "phone",
-        *(f"{name}.text AS {name}" for name in CONTACT),
-        "array_compact(accounts.user_id) AS original_ids",
-        *keep,
-    )
+    return offered.groupBy(*keys).agg(*figures)
 
 
-def merge_accounts(accounts: DataFrame, hot: HotGroups, *keep: str) -> DataFrame:
-    """One row per customer: the first known name, address and email, and all ids in row order.
+def _untagged(folded: DataFrame) -> DataFrame:
+    texts = {name: f"{name}.text" for name in CONTACT}
+    return derive(folded, **texts, original_ids="array_compact(accounts.user_id)")
 
-    ``hot`` marks phones with very many accounts, such as placeholders. These are sorted and merged
-    in runs of row ids, in parallel, so that the task that makes the customer's row receives no
-    more than the finished list. ``keep`` names further columns that are equal within a customer.
-    """
 
-    def merged(rows: DataFrame, *by: str) -> DataFrame:
-        return as_customers(fold_contributions(contributions(rows, *by), *by), "lone_row", *by)
+def _published(merged: DataFrame, *more: str) -> DataFrame:
+    return merged.select("customer_key", "dataset", "phone", *CONTACT, "original_ids", *more)
 
-    if not hot:
-        return merged(accounts, *keep).drop("lone_row")
-    runs = merged(
-        derive(hot.inside(accounts), run=f"shiftright(row_id, {_RUN_BITS})"), *keep, "run"
-    )
+
+def join_runs(runs: DataFrame, *keep: str, **more: str) -> DataFrame:
+    """Customers from their folded runs. A customer's task receives just its finished id lists."""
     figures = named(
         customer_key="min(customer_key)",
         **{name: _first_known(name, "run") for name in CONTACT},
         original_ids="flatten(sort_array(collect_list(struct(run, original_ids))).original_ids)",
+        **more,
     )
-    joined = runs.groupBy(*CUSTOMER, *keep).agg(*figures)
-    return merged(hot.outside(accounts), *keep).unionByName(joined).drop("lone_row")
+    return _published(_untagged(runs).groupBy(*CUSTOMER, *keep).agg(*figures), *keep, *more)
+
+
+def merge_accounts(accounts: DataFrame, hot: HotGroups, *keep: str) -> DataFrame:
+    """One row per customer: the first known name, address and email, and all ids in row order.
+
+    The ``hot`` phones are sorted and merged run by run, in parallel. ``keep`` names further columns
+    that are equal within a customer.
+    """
+    ordinary = contributions(hot.outside(accounts) if hot else accounts)
+    merged = _published(_untagged(fold(ordinary, (*CUSTOMER, *keep))), *keep)
+    if not hot:
+        return merged
+    return merged.union(join_runs(fold(contributions(hot.inside(accounts)), (*RUN, *keep)), *keep))
 
 
 def memberships(accounts: DataFrame) -> DataFrame:

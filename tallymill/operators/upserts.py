@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.money import MONEY
 from tallymill.operators import catalog
 from tallymill.operators.columns import derive, named
-from tallymill.operators.customers import CONTACT, CUSTOMER, contributions, fold_contributions
+from tallymill.operators.customers import CONTACT, RUN, contributions, fold
 from tallymill.operators.joins import join_on, union_all
 from tallymill.operators.orders import ORDER_KEY, first_orders
 from tallymill.operators.ranking import keep_last
@@ -78,18 +78,18 @@ def update_revenue(revenue: KeyedTable, orders: KeyedTable) -> None:
 
 
 def customer_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Customers stored run by run, so that a merge never rewrites a long id list as a whole."""
     tagged = ", ".join(f"{name} struct<row_id: bigint, text: string>" for name in CONTACT)
-    schema = f"""dataset string, phone string, lone_row bigint, customer_key bigint, {tagged},
-        accounts array<struct<row_id: bigint, user_id: bigint>>, earlier_accounts int"""
-    return KeyedTable(spark, path, schema, CUSTOMER)
+    schema = f"""dataset string, phone string, lone_row bigint, run bigint, customer_key bigint,
+        {tagged}, accounts array<struct<row_id: bigint, user_id: bigint>>, earlier_accounts int"""
+    return KeyedTable(spark, path, schema, RUN)
 
 
 def merge_customers(table: KeyedTable, accounts: DataFrame, version: int) -> DataFrame:
     """Fold accounts into their stored customers. One that is already there changes nothing."""
-    stored = table.read(matching=accounts.select(*CUSTOMER), before=version)
-    known = stored.selectExpr(*CUSTOMER, *CONTACT, "explode(accounts) AS account", "true AS known")
-    offered = union_all(contributions(accounts), known)
-    folded = fold_contributions(offered, earlier_accounts="count(known)")
+    stored = table.read(matching=accounts.select(*RUN), before=version)
+    known = stored.selectExpr(*RUN, *CONTACT, "explode(accounts) AS account", "true AS known")
+    folded = fold(union_all(contributions(accounts), known), RUN, earlier_accounts="count(known)")
     return table.commit(folded.where("size(accounts) > earlier_accounts"), version)
 
 

@@ -86,9 +86,10 @@ def customers_upsert(
     )
     accounts = customers.normalize_accounts(read_table(spark, data_dir, "shop_users"))
     version = _deliver(table, accounts, cutoff, upserts.merge_customers)
-    action = f"""CASE WHEN version < {version} THEN 'unchanged'
-        WHEN earlier_accounts = 0 THEN 'inserted' ELSE 'updated' END AS action"""
-    return customers.as_customers(table.read(), action)
+    action = f"""CASE WHEN max(version) < {version} THEN 'unchanged'
+        WHEN every(version = {version} AND earlier_accounts = 0) THEN 'inserted'
+        ELSE 'updated' END"""
+    return customers.join_runs(table.read(), action=action)
 
 
 def catalog_upsert(

@@ -122,7 +122,7 @@ def approx_outliers_iqr(
     factor: float = 1.5,
     rank_error: float = 0.005,
 ) -> DataFrame:
-    """Count each series' outliers against fences from estimated quartiles, with no sort.
+    """Count each series' outliers against fences from estimated quartiles.
 
     Writes ``fences`` and ``flagged_points``.
     """

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import anomalies, documents
+from tallymill.operators import anomalies, anomaly_pages, documents
 from tallymill.operators.detectors import METHODS, Iqr, mark_all
 from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.series import SeriesSet
@@ -169,13 +169,11 @@ def anomaly_report_documents(
     output = Output(spark, target, "anomaly_report_documents")
     analysed = _analysed(output, data_dir, folder, settings)
     with cached(anomalies.series_counts(analysed.points, SERIES, settings.page_lines)) as counts:
-        rendered = documents.report_documents(
-            analysed.points,
-            counts,
-            _details(analysed, settings),
-            settings,
-            analysed.long,
-            pages_per_volume,
+        details = _details(analysed, settings)
+        pages = anomaly_pages.report_pages(
+            analysed.points, counts, details, settings, analysed.long
         )
-        sized = rendered.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-        return output.write("index", write_files(sized, output.path("documents")))
+        files = documents.bind(
+            pages, "sheet", "sheet_id", anomaly_pages.PAGE_ORDER, analysed.long, pages_per_volume
+        )
+        return output.write("index", write_files(files, output.path("documents")))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_token
-from tallymill.operators import books, customers, estimates, orders, sales
+from tallymill.operators import books, customers, documents, estimates, orders, sales, sales_pages
 from tallymill.operators.dates import with_any_date
 from tallymill.operators.identity import identity_clusters
 from tallymill.operators.joins import HotGroups
 from tallymill.plans.inputs import read_clean_orders
 from tallymill.scratch import cached, materialize
+from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output, concurrently, refuse_if
 from tallymill.sources.tables import read_table, spread
 
@@ -253,3 +254,17 @@ def sales_report(
     )
     output = Output(spark, target, "sales_report")
     return publish_sales_report(output, spread(raw), users, listings, dataset)
+
+
+def sales_report_documents(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Run ``sales_report`` and print it as one HTML document per shop, with revenue charts.
+
+    Writes the files to ``documents`` and returns their list, which is stored as ``index``.
+    """
+    output = Output(spark, target, "sales_report_documents")
+    figures = sales_report(spark, data_dir, output.folder)
+    pages = sales_pages.report_pages(figures, spark.read.parquet(output.path("daily_revenue")))
+    files = documents.bind(pages, "shop", "dataset", sales_pages.PAGE_ORDER, HotGroups())
+    return output.write("index", write_files(files, output.path("documents")))

@@ -64,7 +64,7 @@ def series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_series_quartiles(
     spark: SparkSession, data_dir: str, rank_error: float = 0.005
 ) -> DataFrame:
-    """Each series' quartiles within ``rank_error``, without shuffling or sorting its points."""
+    """Each series' quartiles within ``rank_error``, shuffling sketches in place of points."""
     points = sheets.points(spread(read_sheet_rows(spark, data_dir)))
     return series.estimated_statistics(points, SERIES, rank_error).drop("mean", "std")
 

@@ -39,7 +39,7 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
 
     def versions(self) -> list[int]:
-        return self._complete("changes")
+        return sorted({version for _, version in self._complete()})
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -50,10 +50,10 @@ class KeyedTable:
         ``matching`` holds stored or cached values of some key columns. Only rows with these values
         are shuffled, provided that they are few enough to broadcast.
         """
-        limit = float("inf") if before is None else before
-        base = max((v for v in self._complete("snapshot") if v < limit), default=-1)
+        stored = [(kind, v) for kind, v in self._complete() if before is None or v < before]
+        base = max((v for kind, v in stored if kind == "snapshot"), default=-1)
         folders = [self._folder("snapshot", base)] if base >= 0 else []
-        folders += [self._folder("changes", v) for v in self.versions() if base < v < limit]
+        folders += [self._folder("changes", v) for _, v in stored if v > base]
         rows = self._scan(folders)
         if folders and matching is not None:
             rows = with_keys_in(rows, matching)
@@ -83,9 +83,11 @@ class KeyedTable:
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:08d}"
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
+    def _complete(self) -> list[tuple[str, int]]:
+        """The kind and version of every complete folder."""
+        markers = filesystem.glob(self.spark, f"{self.path}/{{changes,snapshot}}-*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        return [(kind, int(version)) for kind, version in names]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -85,7 +85,8 @@ class Output:
     def create_together(self, name: str) -> Iterator[Output]:
         """Create the new subfolder ``name`` with all of its tables or none of them.
 
-        The block writes to a hidden staging folder, which one rename publishes.
+        The block writes to a hidden staging folder, which one rename publishes. A stopped run
+        leaves only that folder behind.
         """
         if filesystem.exists(self.spark, self.path(name)):
             raise FileExistsError(f"{self.path(name)} already exists and will not be overwritten")

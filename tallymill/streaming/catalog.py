@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import catalog, upserts
+from tallymill.operators.columns import derive
 from tallymill.sources.dumps import parse_dumps
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 
+_SUMMARY = "publication_year int, book_count bigint, average_price_usd decimal(18,2)"
 _YEAR_TOTALS = """publication_year int, book_count bigint, priced_count bigint,
     price_total decimal(28,3)"""
 
@@ -20,20 +22,22 @@ def stream_catalog_summary(
     folder: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep ``book`` and the ``year_totals`` behind its price summary current; returns the summary.
+    """Keep ``book`` and its yearly price ``summary`` current.
 
-    A book's newest record wins whenever it arrives, and its former values leave the totals.
+    A book's newest record wins whenever it arrives, and its former values leave ``year_totals``.
     Faulty records and unreadable dumps go to ``quarantine``, in one subfolder per batch.
     """
     feed = Feed(spark, "catalog_dumps", data_dir, target, folder, batches)
     books = upserts.book_table(spark, feed.output.path("book"))
     totals = KeyedTable(spark, feed.output.path("year_totals"), _YEAR_TOTALS, ["publication_year"])
+    summary = KeyedTable(spark, feed.output.path("summary"), _SUMMARY, ["publication_year"])
 
     def update(dumps: DataFrame, batch_id: int) -> None:
         feed.output.write(f"quarantine/version={batch_id}", catalog.faulty_input(dumps))
         changes = upserts.merge_books(books, catalog.sound_records(dumps), batch_id)
-        upserts.add_to_totals(totals, upserts.year_deltas(changes), batch_id)
+        years = upserts.add_to_totals(totals, upserts.year_deltas(changes), batch_id)
+        summary.commit(derive(catalog.summary_of_totals(years), deleted="book_count = 0"), batch_id)
 
     feed.for_each_batch(parse_dumps(feed.rows), update)
     feed.run()
-    return catalog.summary_of_totals(totals.read())
+    return summary.read().drop("version")

@@ -45,14 +45,17 @@ def stream_merge_users(
     folder: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep ``customers`` current; a late account takes its place among its customer's ids."""
+    """Keep ``customers`` current; a late account takes its place among its customer's ids.
+
+    State and table hold a customer in bounded runs of accounts, which are joined on reading.
+    """
     feed = Feed(spark, "shop_users", data_dir, target, folder, batches)
     offered = customers.contributions(customers.normalize_accounts(feed.rows))
-    merged = customers.as_customers(customers.fold_contributions(offered), "lone_row")
-    table = KeyedTable(spark, feed.output.path("customers"), merged.schema, customers.CUSTOMER)
-    feed.upsert_into(table, merged)
+    runs = customers.fold(offered, customers.RUN)
+    table = KeyedTable(spark, feed.output.path("customers"), runs.schema, customers.RUN)
+    feed.upsert_into(table, runs)
     feed.run()
-    return table.read().drop("lone_row", "version")
+    return customers.join_runs(table.read())
 
 
 def stream_daily_revenue(
