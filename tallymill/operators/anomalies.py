@@ -140,6 +140,14 @@ def episodes(marked: DataFrame, groups: Groups) -> DataFrame:
     return summed.select(*groups.keys, *ends, "kind", "points", "extreme")
 
 
+def with_local_mean(points: DataFrame, groups: Groups) -> DataFrame:
+    """Add ``local_mean``, the baseline of the charts."""
+    if "local_mean" in points.columns:
+        return points
+    numbered = with_point_no(points, groups)
+    return groups.trailing(numbered, "point_no", CHART_WINDOW, local_mean="avg(value)")
+
+
 def with_chart_inputs(
     marked: DataFrame, groups: Groups, methods: Sequence[str], trend_degree: int | None
 ) -> DataFrame:
@@ -147,7 +155,7 @@ def with_chart_inputs(
 
     A chart has one slot per date, so a point is marked if any point of its date is flagged.
     """
-    smoothed = with_moving_averages(with_trend(marked, groups, trend_degree), groups, CHART_WINDOW)
+    smoothed = with_trend(with_local_mean(marked, groups), groups, trend_degree)
     marks = {f"date_by_{method}": f"max(by_{method})" for method in methods}
     return groups.within("measured_at").totals(smoothed, **marks)
 
@@ -160,9 +168,9 @@ def chart_points(prepared: DataFrame, methods: Sequence[str]) -> DataFrame:
     marks = _stacked("method, is_outlier", [f"'{method}', date_by_{method}" for method in methods])
     sided = derive(
         prepared.selectExpr("*", marks),
-        average="partial_average",
-        is_spike=f"is_outlier AND coalesce(value - partial_average > {TOLERANCE}, false)",
-        is_drop=f"is_outlier AND coalesce(partial_average - value > {TOLERANCE}, false)",
+        average="local_mean",
+        is_spike=f"is_outlier AND coalesce(value - local_mean > {TOLERANCE}, false)",
+        is_drop=f"is_outlier AND coalesce(local_mean - value > {TOLERANCE}, false)",
     )
     return derive(
         sided, baseline="if(is_spike, average, value)", spike="if(is_spike, value - average, 0D)"
@@ -173,10 +181,9 @@ def report_points(series: SeriesSet, settings: ReportSettings) -> DataFrame:
     """Every point with all that the report's tables and charts are made from."""
 
     def prepare(points: DataFrame, groups: Groups) -> DataFrame:
-        marked = with_point_no(mark_all(points, groups, settings.detectors()), groups)
-        marked = marked.select(
-            *series.points.columns, "point_no", *SHOWN_STATISTICS, *(f"by_{m}" for m in METHODS)
-        )
+        marked = mark_all(with_local_mean(points, groups), groups, settings.detectors())
+        kept = ("point_no", "local_mean", *SHOWN_STATISTICS, *(f"by_{m}" for m in METHODS))
+        marked = marked.select(*series.points.columns, *kept)
         return with_chart_inputs(marked, groups, METHODS, settings.trend_degree)
 
     return series.analyse(prepare)
@@ -247,6 +254,6 @@ def total_drivers(series: SeriesSet, detector: Iqr) -> DataFrame:
 def outside_fences(series: SeriesSet, fences: DataFrame) -> DataFrame:
     """The points beyond the given ``lower_bound`` or ``upper_bound`` of their series."""
     bounds = fences.select(*series.keys, "iqr", "lower_bound", "upper_bound")
-    fenced = skew_join(series.points, bounds, series.keys, "inner", series.long)
+    fenced = skew_join(series.points, bounds, series.keys, "inner", series.long, nulls_match=True)
     beyond = f"greatest(lower_bound - value, value - upper_bound) > {TOLERANCE} * iqr"
     return fenced.where(beyond).drop("iqr")

@@ -82,9 +82,9 @@ def _marks(chart_type: str, method: str) -> str:
     elif chart_type == "bar":
         mark = template(bar, kind="'outlier'", start="floor", **place)
     else:
-        marked = f"p.date_by_{method} AND abs(p.value - p.partial_average) > {TOLERANCE}"
-        above = "p.value > p.partial_average"
-        start = f"if({above}, {_y('p.partial_average')}, floor)"
+        marked = f"p.date_by_{method} AND abs(p.value - p.local_mean) > {TOLERANCE}"
+        above = "p.value > p.local_mean"
+        start = f"if({above}, {_y('p.local_mean')}, floor)"
         mark = template(bar, kind=f"if({above}, 'outlier', 'drop')", start=start, **place)
     return each(f"filter(points, p -> {marked})", "p", mark)
 
@@ -142,8 +142,8 @@ def outlier_charts(
     Axes, output and trend are drawn once per stretch; the methods differ only in their marks.
     """
     flags = ", ".join(f"by_{method}, date_by_{method}" for method in methods)
-    drawn = "value, trend" if chart_type == "line" else "value, trend, partial_average, 0D"
-    stretches = _stretches(prepared, keys, f"value, trend, partial_average, {flags}", drawn)
+    drawn = "value, trend" if chart_type == "line" else "value, trend, local_mean, 0D"
+    stretches = _stretches(prepared, keys, f"value, trend, local_mean, {flags}", drawn)
     layers = derive(
         derive(stretches, floor=_y("0D"), bar="int(least(0.7D * slot, 240))"),
         below=f"concat({_axes()}, {_output(chart_type)})",

@@ -185,15 +185,16 @@ class Grubbs(Detector):
     def mark(self, points, groups):
         # Removing one of several equal extremes only makes the next more significant, so a run
         # never stops among equals, and the value at which it fails is a fence.
-        for side, past in _BEYOND.items():
-            if self.side in (side, "both"):
-                fence = self._tail_fence if isinstance(groups, SplitGroups) else self._fence
-                points = fence(points, groups, side)
-                beyond = f"coalesce(value {past} _fence, false)"
-            else:
-                beyond = "false"
-            points = derive(points, **{f"_beyond_{side}": beyond}).drop("_fence")
-        return derive(points, by_grubbs="_beyond_max OR _beyond_min")
+        sides = [side for side in _BEYOND if self.side in (side, "both")]
+        if isinstance(groups, SplitGroups):
+            for side in sides:
+                points = self._with_tail_fence(points, groups, side)
+        else:
+            points = self._with_fences(points, groups, sides)
+        beyond = {f"_beyond_{side}": "false" for side in _BEYOND}
+        for side in sides:
+            beyond[f"_beyond_{side}"] = f"coalesce(value {_BEYOND[side]} _fence_{side}, false)"
+        return derive(derive(points, **beyond), by_grubbs="_beyond_max OR _beyond_min")
 
     def flagged(self, points, groups):
         removed = super().flagged(points, groups)
@@ -202,15 +203,17 @@ class Grubbs(Detector):
             removed = derive(removed, **{f"{side}_round": f"if(_beyond_{side}, _turn, NULL)"})
         return removed
 
-    def _first_failure(self, side: str) -> str:
-        return f"{side}(if(p_{side} >= {self.alpha}D, value, NULL))"
+    def _fences(self, *sides: str) -> dict[str, str]:
+        return {f"_fence_{s}": f"{s}(if(p_{s} >= {self.alpha}D, value, NULL))" for s in sides}
 
-    def _fence(self, points: DataFrame, groups: Groups, side: str) -> DataFrame:
-        tested = with_grubbs_p(points, groups, side, self.alpha, self.ddof)
-        return groups.totals(points, tested, _fence=self._first_failure(side))
+    def _with_fences(self, points: DataFrame, groups: Groups, sides: list[str]) -> DataFrame:
+        tested = points
+        for side in sides:
+            tested = with_grubbs_p(tested, groups, side, self.alpha, self.ddof)
+        return groups.totals(points, tested, **self._fences(*sides))
 
-    def _tail_fence(self, points: DataFrame, groups: Groups, side: str) -> DataFrame:
-        """The same fence for a long series, sorting only the quarter beyond the quartile.
+    def _with_tail_fence(self, points: DataFrame, groups: Groups, side: str) -> DataFrame:
+        """One fence of a long series, sorting only the quarter beyond the quartile.
 
         The other points enter as one aggregate, the bulk. If the bulk's own extreme fails the test,
         no run gets past it. In the rare series where it passes, all points are sorted after all.
@@ -225,8 +228,8 @@ class Grubbs(Detector):
         tail = points.where(f"{in_tail} OR _bulk IS NULL")
         tail = tail.select(*groups.keys, *groups.order, "value", "_bulk")
         tested = with_grubbs_p(tail, groups, side, self.alpha, self.ddof, bulk="_bulk")
-        fenced = groups.totals(points, tested, _fence=self._first_failure(side))
-        return derive(fenced, _fence=f"coalesce(_fence, {edge})").drop("_bulk")
+        fenced = groups.totals(points, tested, **self._fences(side))
+        return derive(fenced, **{f"_fence_{side}": f"nvl(_fence_{side}, {edge})"}).drop("_bulk")
 
 
 METHODS = tuple(kind.name for kind in (Iqr, ZScore, MovingAverage, Grubbs))
@@ -234,8 +237,9 @@ METHODS = tuple(kind.name for kind in (Iqr, ZScore, MovingAverage, Grubbs))
 
 def mark_all(points: DataFrame, groups: Groups, detectors: Iterable[Detector]) -> DataFrame:
     """Apply several detectors in one pass; each sees the whole series."""
-    # Those that sort the points go first, while the rows are still narrow.
-    for detector in sorted(detectors, key=lambda each: METHODS.index(each.name), reverse=True):
+    # Ordered by the sorts they need, the detectors' whole-series aggregates share one window.
+    turns = (MovingAverage, Grubbs, ZScore, Iqr)
+    for detector in sorted(detectors, key=lambda each: turns.index(type(each))):
         points = detector.mark(points, groups)
     return points
 

@@ -220,7 +220,7 @@ def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFra
     summary = materialize(summary)
     if fits_broadcast(summary):
         return join_on(rows, F.broadcast(summary), keys, "left")
-    return skew_join(rows, summary, keys)
+    return skew_join(rows, summary, keys, nulls_match=True)
 
 
 Analysis = Callable[[DataFrame, Groups], DataFrame]

@@ -117,17 +117,22 @@ def skew_join(
     keys: Sequence[str],
     how: str = "left",
     hot: HotGroups | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``facts``, in which a key may be very frequent, to ``dimension``; null equals null.
+    """Join ``facts``, in which a key may be very frequent, to ``dimension``.
 
     Rows of hot keys are not shuffled at all: their few dimension rows are broadcast to them, or,
     if even those are too large, joined separately so that adaptive execution can split the join.
     Pass ``hot`` when the hot keys are known or can be counted on a cheaper table than ``facts``.
+    Only without ``nulls_match`` can the join share a shuffle with a neighbouring step.
     """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return join_on(left, right, keys, how) if nulls_match else left.join(right, list(keys), how)
+
     hot = HotGroups.find(facts, keys) if hot is None else hot
     if not hot:
-        return join_on(facts, dimension, keys, how)
+        return join(facts, dimension)
     dimension = materialize(dimension)
-    ordinary = join_on(hot.outside(facts), dimension, keys, how)
-    frequent = join_on(hot.inside(facts), broadcast_if_small(hot.inside(dimension)), keys, how)
-    return ordinary.unionByName(frequent)
+    frequent = join(hot.inside(facts), broadcast_if_small(hot.inside(dimension)))
+    return join(hot.outside(facts), dimension).unionByName(frequent)

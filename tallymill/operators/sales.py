@@ -22,7 +22,6 @@ from tallymill.operators.customers import (
 )
 from tallymill.operators.joins import HotGroups, skew_join, union_all
 from tallymill.operators.ranking import number_rows, top_rows
-from tallymill.scratch import materialize
 
 UNITS = "coalesce(sum(quantity), 0)"
 REVENUE = "coalesce(sum(paid_price), 0)"
@@ -81,9 +80,8 @@ def customers_of(winners: DataFrame, accounts: DataFrame) -> DataFrame:
     owners = account_owners(skew_join(accounts, winners, ACCOUNT, "inner"), "spend")
     owners = owners.withColumnRenamed("user_id", "winner")
     hot = HotGroups.find(accounts, CUSTOMER)
-    merged = merge_accounts(
-        skew_join(accounts, owners, CUSTOMER, "inner", hot), hot, "winner", "spend"
-    )
+    theirs = skew_join(accounts, owners, CUSTOMER, "inner", hot, nulls_match=True)
+    merged = merge_accounts(theirs, hot, "winner", "spend")
     return merged.selectExpr("dataset", "winner AS user_id", "spend", "full_name", "original_ids")
 
 
@@ -150,14 +148,13 @@ def order_facts(
 
     Frequent accounts and books are counted on ``raw_orders``, which needs no parsing.
     """
-    hot_phones = HotGroups.find(accounts, CUSTOMER)
-    hot_accounts, hot_books = HotGroups.find(raw_orders, ACCOUNT), HotGroups.find(raw_orders, BOOK)
-    owners = skew_join(account_owners(accounts), customer_names(accounts), CUSTOMER, hot=hot_phones)
-    titles = books_by_id(books).selectExpr(*BOOK, "row_id AS book_row_id", "title", "authors")
-    facts = orders
-    for dimension, hot in ((owners.drop("phone", "lone_row"), hot_accounts), (titles, hot_books)):
-        facts = skew_join(materialize(facts) if hot else facts, dimension, hot.keys, hot=hot)
-    return facts.drop("user_id", "book_id")
+    hot_phones, names = HotGroups.find(accounts, CUSTOMER), customer_names(accounts)
+    owners = skew_join(account_owners(accounts), names, CUSTOMER, hot=hot_phones, nulls_match=True)
+    titles = books_by_id(books).withColumnRenamed("row_id", "book_row_id")
+    facts = skew_join(orders, owners, ACCOUNT, hot=HotGroups.find(raw_orders, ACCOUNT))
+    facts = skew_join(facts, titles, BOOK, hot=HotGroups.find(raw_orders, BOOK))
+    sale = ("order_id", "dataset", "order_date", "quantity", "paid_price")
+    return facts.select(*sale, "customer_key", "full_name", "book_row_id", "title", "authors")
 
 
 def customer_spending(orders: DataFrame, accounts: DataFrame) -> DataFrame:

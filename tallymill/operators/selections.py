@@ -29,7 +29,7 @@ _SCORE_KIND = ("detector", "window_rows", "side")
 _ADDRESSES = "explode(array(series, NULL))"
 
 
-def review_requests(requests: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame) -> DataFrame:
     """Fill in defaults, clear unused parameters and add each request's ``problem``, if any."""
 
     def by_detector(field: str) -> str:
@@ -50,20 +50,16 @@ def review_requests(requests: DataFrame) -> DataFrame:
     return derive(completed, problem=problem)
 
 
-def series_addresses(series: SeriesSet) -> DataFrame:
+def series_addresses(names: DataFrame) -> DataFrame:
     """Each series with the two values of ``mine`` that ask for it: its name, and null for all."""
-    existing = series.points.select(*series.keys).distinct()
-    return materialize(derive(existing, mine=_ADDRESSES))
+    return materialize(derive(names, mine=_ADDRESSES))
 
 
-def rejected_requests(reviewed: DataFrame, addresses: DataFrame) -> DataFrame:
+def rejected_requests(checked: DataFrame, addresses: DataFrame) -> DataFrame:
     """The requests with a ``problem``, those for a sheet or mine that does not exist included."""
-    strays = skew_join(
-        reviewed.where("problem IS NULL"), addresses, ["sheet_id", "mine"], "left_anti"
-    )
-    return union_all(
-        reviewed.where("problem IS NOT NULL"), derive(strays, problem="'unknown series'")
-    )
+    valid, invalid = checked.where("problem IS NULL"), checked.where("problem IS NOT NULL")
+    strays = skew_join(valid, addresses, ["sheet_id", "mine"], "left_anti", nulls_match=True)
+    return union_all(invalid, derive(strays, problem="'unknown series'"))
 
 
 def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
@@ -87,9 +83,9 @@ def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
     )
 
 
-def answer_requests(reviewed: DataFrame, addresses: DataFrame, series: SeriesSet) -> DataFrame:
+def answer_requests(checked: DataFrame, addresses: DataFrame, series: SeriesSet) -> DataFrame:
     """One row per valid request and point that it flags."""
-    valid = reviewed.where("problem IS NULL")
+    valid = checked.where("problem IS NULL")
     valid = derive(valid, bar="if(detector = 'grubbs', 1 - threshold, threshold)")
     kinds = valid.groupBy("sheet_id", "mine", *_SCORE_KIND).agg(*named(bar="min(bar)"))
     kinds = join_on(addresses, kinds, ["sheet_id", "mine"], "inner")
@@ -101,5 +97,6 @@ def answer_requests(reviewed: DataFrame, addresses: DataFrame, series: SeriesSet
     candidates = asked.analyse(_candidates)
     candidates = materialize(candidates) if series.long else candidates
     addressed = derive(candidates, mine=_ADDRESSES)
-    paired = skew_join(addressed, valid, ["sheet_id", "mine", *_SCORE_KIND], "inner", series.long)
+    keys = ["sheet_id", "mine", *_SCORE_KIND]
+    paired = skew_join(addressed, valid, keys, "inner", series.long, nulls_match=True)
     return paired.where(exceeds("score", "bar")).select("request_id", *series.points.columns)

@@ -73,6 +73,12 @@ def points(rows: DataFrame) -> DataFrame:
     return named.where("series IS NOT NULL").drop("mines", "numbers", "total", "cell")
 
 
+def series_names(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
+    """The series of each sheet, found without reading any of their values."""
+    names = rows.selectExpr(*sheet, f"explode(array_append(cells.mine, '{TOTAL}')) AS series")
+    return names.where("series IS NOT NULL").distinct()
+
+
 def unreadable_cells(rows: DataFrame) -> DataFrame:
     """The ``header`` and ``text`` of every non-empty reading or date that cannot be read."""
     ids = [name for name in rows.columns if name not in ("date_text", "cells")]

@@ -80,12 +80,12 @@ def detrended_outliers(
 
 def outliers_on_request(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The points that each saved dashboard selection flags. Writes ``rejected_requests``."""
-    series = read_series(spark, data_dir)
-    requests = selections.review_requests(read_table(spark, data_dir, "detector_requests"))
+    rows = read_sheet_rows(spark, data_dir)
+    requests = selections.check_requests(read_table(spark, data_dir, "detector_requests"))
     output = Output(spark, target, "outliers_on_request")
-    addresses = selections.series_addresses(series)
+    addresses = selections.series_addresses(sheets.series_names(rows, ["sheet_id"]))
     output.write("rejected_requests", selections.rejected_requests(requests, addresses))
-    return selections.answer_requests(requests, addresses, series)
+    return selections.answer_requests(requests, addresses, sheet_series(rows))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, window: int = WINDOW.default) -> DataFrame:

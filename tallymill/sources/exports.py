@@ -10,6 +10,8 @@ from tallymill.operators import sheets
 from tallymill.operators.ranking import top_rows
 from tallymill.sources.files import list_files, visible, with_content
 
+_RECORDS_PER_PIECE = 1024
+
 
 def check_exports(exports: DataFrame) -> DataFrame:
     """Add each export's ``problem``; a sign-in page or an empty download has no Date column."""
@@ -47,6 +49,8 @@ def export_rows(readable: DataFrame) -> DataFrame:
     records = readable.withColumn("header", csv_text.header(F.col("body"))).select(
         *ids, "header", F.posexplode(csv_text.records(F.col("body"))).alias("place", "record")
     )
+    # The cells of a long export are read by many tasks.
+    records = records.repartition("export_id", F.expr(f"place DIV {_RECORDS_PER_PIECE}"))
     date_field = F.expr(f"get(fields, int(array_position(header, '{sheets.DATE_HEADER}')) - 1)")
     return records.withColumn("fields", csv_text.raw_fields(F.col("record"))).select(
         *ids,

@@ -19,12 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallymill.functions import csv_text
 from tallymill.functions.text import null_if_token, whole_number
 from tallymill.operators.columns import computed_once, derive, named
+from tallymill.operators.joins import task_rows
 from tallymill.scratch import materialize
 
 S = TypeVar("S")
 T = TypeVar("T")
 
 USERS, ORDERS, BOOKS = "users.csv", "orders.parquet", "books.yaml"
+_COLUMNS = {USERS: "users", ORDERS: "orders", BOOKS: "books"}
 
 _PATH = r"(?s)^data/(DATA[0-9]+)/(.*)"
 
@@ -168,27 +170,26 @@ def _parse_all(files: DataFrame, only: str | None) -> DataFrame:
     )
 
     def by_file(formula: str) -> str:
-        kinds = ((USERS, "users"), (ORDERS, "orders"), (BOOKS, "books"))
-        cases = (f"WHEN '{name}' THEN {formula.format(column)}" for name, column in kinds)
+        cases = (f"WHEN '{name}' THEN {formula.format(kind)}" for name, kind in _COLUMNS.items())
         return f"CASE file_name {' '.join(cases)} END"
 
     count = by_file("if({0}.problem IS NULL, bigint(size({0}.records)), NULL)")
     return derive(parsed, problem=by_file("{0}.problem"), record_count=count)
 
 
-def _exploded(parsed: DataFrame, name: str, column: str, *keep: str) -> DataFrame:
-    readable = parsed.where(f"file_name = '{name}' AND problem IS NULL")
-    rows = readable.selectExpr("dataset", *keep, f"{column}.records").selectExpr(
-        "*", "posexplode(records) AS (record_no, record)"
-    )
-    return derive(rows.drop("records"), record_no="bigint(record_no)")
+def _records(parsed: DataFrame, name: str, is_long: bool) -> DataFrame:
+    """One row per record of the readable files of one name, shared out if a file ``is_long``."""
+    places = (f"int(array_position(users.header, '{key}')) - 1 AS {key}_at" for key in USER_FIELDS)
+    files = parsed.where(f"file_name = '{name}' AND problem IS NULL")
+    files = files.selectExpr("dataset", f"{_COLUMNS[name]}.records", *places)
+    rows = files.selectExpr("*", "posexplode(records) AS (record_no, record)").drop("records")
+    rows = derive(rows, record_no="bigint(record_no)")
+    return rows.repartition("dataset", "record_no") if is_long else rows
 
 
-def _user_rows(parsed: DataFrame) -> DataFrame:
-    """The accounts of the readable user files, with null tokens read as null."""
-    places = (f"int(array_position(users.header, '{key}')) - 1 AS {key}_at" for key in USER_FIELDS)
-    rows = _exploded(parsed, USERS, "users", *places)
-    rows = rows.withColumn("fields", csv_text.raw_fields(F.col("record")))
+def _user_rows(records: DataFrame) -> DataFrame:
+    """Accounts, with null tokens read as null."""
+    rows = records.withColumn("fields", csv_text.raw_fields(F.col("record")))
     texts = {
         column: csv_text.unquote(F.get("fields", F.col(f"{key}_at")))
         for key, column in USER_FIELDS.items()
@@ -198,25 +199,28 @@ def _user_rows(parsed: DataFrame) -> DataFrame:
     return rows.withColumns(texts).withColumns(typed).select("dataset", "record_no", *typed)
 
 
-def _order_rows(parsed: DataFrame) -> DataFrame:
-    """The rows of the readable order files, unchanged."""
-    return _exploded(parsed, ORDERS, "orders").select("dataset", "record_no", "record.*")
+def _order_rows(records: DataFrame) -> DataFrame:
+    return records.select("dataset", "record_no", "record.*")
 
 
-def _book_rows(parsed: DataFrame) -> DataFrame:
-    """The listings of the readable book files, every value but the id as the text written."""
-    rows = _exploded(parsed, BOOKS, "books").select("dataset", "record_no", "record.*")
+def _book_rows(records: DataFrame) -> DataFrame:
+    """Listings, with every value but the id as the text that was written."""
+    rows = records.select("dataset", "record_no", "record.*")
     return rows.withColumn("book_id", whole_number(F.col("book_id")))
 
 
 def parse_shop_files(files: DataFrame, only: str | None = None) -> ShopInputs:
     """Parse the files of all shop folders, or ``only`` those of one name, in one pass."""
     parsed = materialize(_parse_all(files, only))
+    long_files = parsed.where(f"record_count > {task_rows(files.sparkSession) // 10}")
+    (long_names,) = long_files.selectExpr("collect_set(file_name)").first()
     readers = {USERS: _user_rows, ORDERS: _order_rows, BOOKS: _book_rows}
-    return ShopInputs(
-        parsed.select("dataset", "file_name", "problem", "record_count"),
-        {name: rows_of(parsed) for name, rows_of in readers.items() if only in (None, name)},
-    )
+    rows = {
+        name: read(_records(parsed, name, name in long_names))
+        for name, read in readers.items()
+        if only in (None, name)
+    }
+    return ShopInputs(parsed.select("dataset", "file_name", "problem", "record_count"), rows)
 
 
 def folder_status(files: DataFrame) -> DataFrame:

@@ -185,3 +185,8 @@ def test_large_files_are_scanned_by_sparks_own_readers(spark, awkward_dir, tmp_p
         "address", F.regexp_replace("address", "\r\n", "\n")
     )
     assert_rows(scanned.rows["users.csv"], rows_of(users))
+
+
+def test_sharing_out_long_files_changes_nothing(spark, awkward_dir, tiny_tasks, tmp_path):
+    report = shop_folders.sales_report_from_files(spark, awkward_dir)
+    assert_rows(report, expected_reports(awkward_dir, tmp_path))
