@@ -5,7 +5,7 @@ under ``TEST_DATA_DIR``. ``--tables`` chooses other folders, for example ``--tab
 """
 
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -34,10 +34,11 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+def spark(tmp_path_factory):
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
