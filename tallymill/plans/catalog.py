@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import catalog
 from tallymill.operators.joins import union_all
-from tallymill.scratch import cached
+from tallymill.scratch import cached, materialize
 from tallymill.sources.dumps import parse_dumps, read_dump_files
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source, spread
@@ -77,10 +77,8 @@ def catalog_load_with_quarantine(
 
     Writes ``book`` and ``quarantine``, and returns what became of each record.
     """
-    with (
-        cached(_parsed_dumps(spark, data_dir, folder)) as dumps,
-        cached(catalog.with_load_status(catalog.records(dumps))) as records,
-    ):
+    with cached(_parsed_dumps(spark, data_dir, folder)) as dumps:
+        records = materialize(catalog.with_load_status(catalog.records(dumps)))
         unreadable = catalog.unreadable_dumps(dumps).withColumnRenamed("fault", "status")
         stored = Output(spark, target, "catalog_load_with_quarantine").write_all(
             book=records.where("status = 'loaded'").drop("status", "complete"),

@@ -14,7 +14,7 @@ from tallymill.operators.columns import named
 from tallymill.operators.groups import Groups
 from tallymill.operators.series import SeriesSet, with_mean_and_std, with_quartiles
 from tallymill.operators.settings import TREND_DEGREE, choose_detector
-from tallymill.scratch import cached
+from tallymill.scratch import materialize
 from tallymill.sources import exports
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source
@@ -66,26 +66,23 @@ def mine_dashboard(
     points = exports.export_points(exports.newest_exports(checked))
     if series is not None:
         points = points.where(F.col("series") == series)
+    charted = ("method", *TAB_SERIES, "point_no", "measured_at", "value", *anomalies.CHART_COLUMNS)
 
     def view(rows: DataFrame, groups: Groups) -> DataFrame:
         marked = with_mean_and_std(with_quartiles(chosen.mark(rows, groups), groups), groups)
-        return anomalies.with_chart_inputs(marked, groups, [detector], trend_degree)
+        prepared = anomalies.with_chart_inputs(marked, groups, [detector], trend_degree)
+        drawn = anomalies.chart_points(prepared, [detector])
+        return drawn.select(*charted, chosen.flag, *anomalies.SHOWN_STATISTICS)
 
     figures = named(
         points="count(*)",
         **{name: f"first({name})" for name in anomalies.SHOWN_STATISTICS},
         outlier_points=f"sort_array(collect_list(point_no) FILTER (WHERE {chosen.flag}))",
     )
-    with (
-        cached(points),
-        cached(
-            SeriesSet.of(points, TAB_SERIES, "point_no", keep=["measured_at"]).analyse(view)
-        ) as shown,
-    ):
-        return Output(spark, target, "mine_dashboard").write_all(
-            statistics=shown.groupBy(*TAB_SERIES).agg(*figures),
-            chart_points=anomalies.chart_points(shown, [detector]).select(
-                "method", *TAB_SERIES, "point_no", "measured_at", "value", *anomalies.CHART_COLUMNS
-            ),
-            unreadable_exports=exports.unreadable_exports(checked),
-        )["statistics"]
+    tabs = SeriesSet.of(materialize(points), TAB_SERIES, "point_no", keep=["measured_at"])
+    shown = materialize(tabs.analyse(view))
+    return Output(spark, target, "mine_dashboard").write_all(
+        statistics=shown.groupBy(*TAB_SERIES).agg(*figures),
+        chart_points=shown.select(*charted),
+        unreadable_exports=exports.unreadable_exports(checked),
+    )["statistics"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import catalog, customers, orders, upserts
 from tallymill.operators.sheets import TOTAL
-from tallymill.scratch import cached
+from tallymill.scratch import cached, materialize
 from tallymill.sources import exports
 from tallymill.sources.dumps import parse_dumps
 from tallymill.sources.keyed_table import KeyedTable
@@ -124,13 +124,12 @@ def sheet_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     table = upserts.point_table(spark, output.path("points"))
     checked = exports.check_exports(read_table(spark, data_dir, "sheet_exports"))
     output.write("unreadable_exports", exports.unreadable_exports(checked))
-    with cached(exports.newest_exports(checked, count=2)) as recent:
-        for place in (1,) if table.versions() else (2, 1):
-            chosen = recent.where(f"place = {place}")
-            points = exports.export_points(chosen).where(f"series != '{TOTAL}'")
-            changes = upserts.replace_points(
-                table, chosen.select("tab_id"), points, table.next_version()
-            )
+    recent = materialize(exports.newest_exports(checked, count=2))
+    for place in (1,) if table.versions() else (2, 1):
+        chosen = recent.where(f"place = {place}")
+        tabs, points = chosen.select("tab_id"), exports.export_points(chosen)
+        readings = points.where(f"series != '{TOTAL}'")
+        changes = upserts.replace_points(table, tabs, readings, table.next_version())
     return changes.selectExpr(
         *upserts.POINT_KEY,
         "CASE WHEN deleted THEN 'removed' WHEN displaced IS NULL THEN 'added' ELSE 'changed' END"

@@ -14,7 +14,7 @@ from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.series import SeriesSet
 from tallymill.operators.settings import ReportSettings
 from tallymill.plans.inputs import POINT, SERIES, read_series, sheet_series
-from tallymill.scratch import cached, materialize
+from tallymill.scratch import materialize
 from tallymill.sources import exports
 from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output
@@ -168,12 +168,10 @@ def anomaly_report_documents(
     """
     output = Output(spark, target, "anomaly_report_documents")
     analysed = _analysed(output, data_dir, folder, settings)
-    with cached(anomalies.series_counts(analysed.points, SERIES, settings.page_lines)) as counts:
-        details = _details(analysed, settings)
-        pages = anomaly_pages.report_pages(
-            analysed.points, counts, details, settings, analysed.long
-        )
-        files = documents.bind(
-            pages, "sheet", "sheet_id", anomaly_pages.PAGE_ORDER, analysed.long, pages_per_volume
-        )
-        return output.write("index", write_files(files, output.path("documents")))
+    points, details = analysed.points, _details(analysed, settings)
+    counts = materialize(anomalies.series_counts(points, SERIES, settings.page_lines))
+    pages = anomaly_pages.report_pages(points, counts, details, settings, analysed.long)
+    files = documents.bind(
+        pages, "sheet", "sheet_id", anomaly_pages.PAGE_ORDER, analysed.long, pages_per_volume
+    )
+    return output.write("index", write_files(files, output.path("documents")))
