@@ -64,7 +64,7 @@ def _scan_orders(listing: DataFrame, root: str) -> ShopInputs:
     rows = derive(
         rows.withColumnRenamed("timestamp", "order_time"),
         dataset=_DATASET,
-        quantity="int(quantity)",
+        quantity="try_cast(quantity AS int)",
     )
     return _scanned(ORDERS, files, [rows.drop("file_path")])
 
