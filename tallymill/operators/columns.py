@@ -22,10 +22,11 @@ def column_named(name: str) -> Column:
 
 
 def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
-    """Add a column that is costly to compute and will be filtered or joined on.
+    """Add a column that is costly to compute and will be filtered on, joined on or exploded past.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per
-    mention. It cannot do that to the output of a generator, so the value passes through one.
+    mention, and its generated code defers an expression into the loop of a later ``explode``. It
+    can do neither to the output of a generator, so the value passes through one.
     """
     return rows.withColumn(
         name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value))

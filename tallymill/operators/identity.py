@@ -2,57 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymill.operators.columns import named
+from tallymill.operators.components import connected_components
 from tallymill.operators.groups import per_group
-from tallymill.operators.joins import HotGroups, skew_join, task_rows
+from tallymill.operators.joins import HotGroups, skew_join
 from tallymill.scratch import materialize
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while np.ptp(roots := root[ends], axis=1).any():
-        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Label the nodes of the edges ``(a, b)`` with one node of their component.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with
-    the smallest hash, which shrinks even a long chain by a constant factor per step. Only once
-    the remaining edges are counted to fit a task are they finished in memory.
-    """
-    links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    links = materialize(links.distinct())
-    if links.count() <= task_rows(edges.sparkSession):
-        return links.coalesce(1).mapInArrow(_label_small_graph, "node bigint, label bigint")
-
-    lottery = f"least((xxhash64(a, {depth}), a AS id), (xxhash64(b, {depth}), b AS id))"
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"{lottery} AS offer")
-    leaders = materialize(offers.groupBy("node").agg(*named(leader="min(offer).id")))
-    contracted = links
-    for end in ("a", "b"):
-        lookup = leaders.toDF(end, f"leader_{end}")
-        contracted = skew_join(contracted, lookup, [end], hot=HotGroups.find(links, [end]))
-    labels = connected_components(
-        contracted.select("leader_a", "leader_b").toDF("a", "b"), depth + 1
-    )
-    labelled = skew_join(leaders, labels.toDF("leader", "label"), ["leader"])
-    return materialize(labelled.selectExpr("node", "coalesce(label, leader) AS label"))
-
-
 def _with_first_row(rows: DataFrame, link: str, counted_on: DataFrame) -> DataFrame:
     keys = ["dataset", link]
     first_row = {f"{link}_row": "min(row_id)"}

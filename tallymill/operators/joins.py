@@ -136,3 +136,30 @@ def skew_join(
     dimension = materialize(dimension)
     frequent = join(hot.inside(facts), broadcast_if_small(hot.inside(dimension)))
     return join(hot.outside(facts), dimension).unionByName(frequent)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored and measured table with few rows per key, to be joined to much larger tables.
+
+    It is broadcast if it fits. Otherwise it is shuffled, and frequent keys are joined apart.
+    """
+
+    rows: DataFrame
+    fits: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        return cls.measured(materialize(rows))
+
+    @classmethod
+    def measured(cls, stored: DataFrame) -> Lookup:
+        return cls(stored, fits_broadcast(stored))
+
+    def renamed(self, *names: str) -> Lookup:
+        return Lookup(self.rows.toDF(*names), self.fits)
+
+    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if self.fits:
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        return skew_join(facts, self.rows, keys, how)
