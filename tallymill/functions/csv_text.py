@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long the text is.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+WELL_FORMED = rf"{_RECORD}(?:\r?\n{_RECORD})*+"
 
 
 def utf8_text(content: Column) -> Column:
@@ -21,7 +22,7 @@ def utf8_text(content: Column) -> Column:
 
 def is_well_formed(document: Column) -> Column:
     """Whether every quoted field is closed and followed by a comma or a line end."""
-    return document.rlike(rf"^{_RECORD}(?:\r?\n{_RECORD})*+\z")
+    return document.rlike(rf"^{WELL_FORMED}\z")
 
 
 def records(document: Column) -> Column:

@@ -20,7 +20,8 @@ from tallymill.operators.groups import Groups, SplitGroups, per_group
 from tallymill.operators.joins import HotGroups, union_all
 from tallymill.operators.ranking import number_rows
 from tallymill.scratch import materialize
-from tallymill.sources.files import absolute, locate, share_out
+from tallymill.sources.files import locate, share_out
+from tallymill.sources.filesystem import qualified
 
 CANONICAL_ORDER = ("sort_key", "digest", "file_path")
 MANIFEST_SCHEMA = "folder string, file_count bigint, manifest_digest string"
@@ -48,7 +49,7 @@ def fingerprint_contents(files: DataFrame) -> DataFrame:
 
 def fingerprint_listing(listing: DataFrame, folder: str) -> DataFrame:
     """The same for listed real files. They are hashed as streams, so any size will do."""
-    root = absolute(folder)
+    root = qualified(listing.sparkSession, folder)
 
     @F.arrow_udf(StringType())
     def digest(paths: pa.Array) -> pa.Array:

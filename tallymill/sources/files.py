@@ -7,39 +7,66 @@ through PyArrow, which knows shared mounts, S3, GCS, Azure and HDFS.
 
 from __future__ import annotations
 
-import os
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import union_all
 from tallymill.scratch import materialize
+from tallymill.sources.filesystem import qualified
 
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-_BATCH_BYTES = 32 << 20
 _TASK_BYTES = 128 << 20
 # Opening a file costs about as much as reading this many bytes.
 _OPEN_BYTES = 64 << 10
 
 
-def absolute(folder: str) -> str:
-    """The folder as a URI or an absolute path, which means the same on every machine."""
-    return folder if re.match(r"\w+:/", folder) else os.path.abspath(folder)
+def locate(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path that has been qualified with its scheme, and the path within it."""
+    scheme, host, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", folder).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}{quote(path)}")
 
 
-def locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an absolute path or URI, and the path within it."""
-    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", folder, re.DOTALL)
-    if local:
-        return fs.LocalFileSystem(), local.group(1)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+class StoredFile(io.RawIOBase):
+    """A file open for reading, on which a failure of the storage is a ``RuntimeError``.
+
+    Parsers report damaged content as ``OSError``. A lost connection must not pass for that: it has
+    to fail the task, so that Spark tries again.
+    """
+
+    def __init__(self, filesystem: fs.FileSystem, path: str):
+        self._path = path
+        self._file = self._guarded(filesystem.open_input_file, path)
+
+    def _guarded(self, action: Callable, argument: object):
+        try:
+            return action(argument)
+        except OSError as error:
+            raise RuntimeError(f"could not read {self._path}: {error}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer) -> int:
+        return self._guarded(self._file.readinto, buffer)
 
 
 def _list_level(folders: DataFrame, root: str) -> DataFrame:
@@ -68,7 +95,7 @@ def list_files(spark: SparkSession, folder: str, under: str = "") -> DataFrame:
 
     ``file_path`` is relative to ``folder``.
     """
-    root = absolute(folder)
+    root = qualified(spark, folder)
     filesystem, base = locate(root)
     if filesystem.get_file_info(posixpath.join(base, under)).type != fs.FileType.Directory:
         raise NotADirectoryError(f"{posixpath.join(folder, under)} is not a folder")
@@ -83,30 +110,46 @@ def share_out(listing: DataFrame) -> DataFrame:
     """Partition a listing so that every task has a similar amount to read, whatever the folders."""
     files, work = listing.selectExpr("count(*)", f"sum(size_bytes + {_OPEN_BYTES})").first()
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(
-        max(1, min(files, max(cores, (work or 0) // _TASK_BYTES))), "file_path"
-    )
+    tasks = max(1, min(files, max(cores, (work or 0) // _TASK_BYTES)))
+    return listing.repartition(tasks, *listing.columns)
 
 
-def with_content(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the exact bytes of each listed file as ``content``."""
-    root = absolute(folder)
+def map_files(
+    listing: DataFrame,
+    folder: str,
+    read: Callable[[io.RawIOBase, dict], Iterable[dict]],
+    columns: str,
+) -> DataFrame:
+    """Open each listed file in a task, and extend its row by every set of ``columns`` read from it.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``read`` gets the file and its row. A file may be listed once for each of its parts.
+    """
+    root = qualified(listing.sparkSession, folder)
+    added = StructType.fromDDL(columns)
+    added_schema = to_arrow_schema(added)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = locate(root)
         for batch in batches:
-            contents, held = [], 0
-            for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
-                with filesystem.open_input_file(posixpath.join(base, path)) as file:
-                    contents.append(file.read())
-                held += len(contents[-1])
-                if held >= _BATCH_BYTES or done == batch.num_rows:
-                    rows = batch.slice(done - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+            for place, row in enumerate(batch.to_pylist()):
+                with StoredFile(filesystem, posixpath.join(base, row["file_path"])) as file:
+                    found = pa.RecordBatch.from_pylist(list(read(file, row)), added_schema)
+                listed = batch.take(pa.repeat(place, len(found)))
+                names = listed.column_names + found.column_names
+                yield pa.record_batch(listed.columns + found.columns, names=names)
+
+    return share_out(listing).mapInArrow(extend, StructType([*listing.schema, *added]))
+
+
+def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the exact bytes of each listed file as ``content``."""
+
+    def whole(file: io.RawIOBase, _: dict) -> Iterator[dict]:
+        size = file.seek(0, io.SEEK_END)
+        file.seek(0)
+        yield {"content": file.read(size)}
 
-    schema = StructType(list(listing.schema)).add("content", "binary")
-    return share_out(listing).mapInArrow(read, schema)
+    return map_files(listing, folder, whole, "content binary")
 
 
 def visible(files: DataFrame) -> DataFrame:
@@ -120,7 +163,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     The result has the other columns. A file appears under its name only once it is complete, so a
     lost or repeated task does no harm.
     """
-    root = absolute(folder)
+    root = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = locate(root)

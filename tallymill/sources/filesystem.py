@@ -15,6 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with scheme and host. Without a scheme it is on ``fs.defaultFS``, as for Spark."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the subfolder to which Spark writes the rows with ``column = value``."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, value)
+
+
 def path_part(spark: SparkSession, path: str) -> str:
     """The absolute path without scheme and host."""
     filesystem, location = _resolve(spark, path)

@@ -1,32 +1,40 @@
 """Shop folders: ``data/DATA<number>/`` with ``users.csv``, ``orders.parquet`` and ``books.yaml``.
 
-Files are rows of ``file_path`` and ``content``. Each is parsed by itself, so headers may differ
-from shop to shop, and a broken file is reported with its ``problem`` instead of failing the job.
+Every file is parsed by itself, in one or more pieces, so headers may differ from shop to shop. A
+file with a broken piece gives no rows and is reported with its ``problem``; the job goes on.
+
+A parser turns each piece into its typed records, numbered from 0 as ``record_no``, and one closing
+row without a number that has the piece's ``problem`` and ``record_count``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple, TypeVar
+import io
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import yaml
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.functions import csv_text
 from tallymill.functions.text import null_if_token, whole_number
 from tallymill.operators.columns import computed_once, derive, named
-from tallymill.operators.joins import task_rows
+from tallymill.operators.joins import Lookup, union_all
 from tallymill.scratch import materialize
+from tallymill.sources.outputs import concurrently
 
-S = TypeVar("S")
-T = TypeVar("T")
+Reader = Callable[[dict], Iterator[pa.RecordBatch]]
 
 USERS, ORDERS, BOOKS = "users.csv", "orders.parquet", "books.yaml"
-_COLUMNS = {USERS: "users", ORDERS: "orders", BOOKS: "books"}
+
+# What the parsing libraries raise on a file that is not what it should be.
+DAMAGE = (ValueError, KeyError, OSError, pa.ArrowException, yaml.YAMLError)
 
 _PATH = r"(?s)^data/(DATA[0-9]+)/(.*)"
 
@@ -53,8 +61,17 @@ ORDER_FIELDS = {
     "unit_price": pa.field("unit_price", pa.string()),
     "timestamp": pa.field("order_time", pa.string()),
 }
-_ORDER = pa.struct(ORDER_FIELDS.values())
-_BOOK = pa.struct({column: pa.string() for column in BOOK_FIELDS.values()})
+_ORDER = pa.schema(ORDER_FIELDS.values())
+_BOOK = pa.schema({column: pa.string() for column in BOOK_FIELDS.values()})
+_PIECE = pa.schema(
+    {
+        "dataset": pa.string(),
+        "piece": pa.int64(),
+        "record_no": pa.int64(),
+        "problem": pa.string(),
+        "record_count": pa.int64(),
+    }
+)
 
 
 class ShopInputs(NamedTuple):
@@ -64,15 +81,7 @@ class ShopInputs(NamedTuple):
     rows: dict[str, DataFrame]
 
 
-def attempt(read: Callable[[S], T], source: S) -> tuple[T | None, str | None]:
-    """What ``read`` returns, or else the problem that it has with its source."""
-    try:
-        return read(source), None
-    except (ValueError, KeyError, OSError, pa.ArrowException, yaml.YAMLError) as error:
-        return None, " ".join(str(error).split())
-
-
-def check_order_schema(schema: pa.Schema) -> None:
+def _check_order_schema(schema: pa.Schema) -> None:
     found = {field.name: field.type for field in schema}
     for name, field in ORDER_FIELDS.items():
         kind = found.get(name, pa.null())
@@ -87,14 +96,20 @@ def check_order_schema(schema: pa.Schema) -> None:
             raise ValueError(f"no text column {name}")
 
 
-def _parse_orders(content: bytes) -> pa.Array:
-    file = pq.ParquetFile(pa.BufferReader(content))
-    check_order_schema(file.schema_arrow)
-    table = file.read(list(ORDER_FIELDS), use_threads=False)
-    columns = [
-        table[name].cast(field.type).combine_chunks() for name, field in ORDER_FIELDS.items()
-    ]
-    return pa.StructArray.from_arrays(columns, type=_ORDER)
+def order_batches(
+    source: pa.NativeFile | io.RawIOBase, row_groups: Sequence[int] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The orders of a Parquet file or of some row groups. A value that does not fit is an error."""
+    file = pq.ParquetFile(source)
+    _check_order_schema(file.schema_arrow)
+    for group in range(file.num_row_groups) if row_groups is None else row_groups:
+        for batch in file.iter_batches(row_groups=[group], columns=ORDER_FIELDS, use_threads=False):
+            columns = [batch[name].cast(field.type) for name, field in ORDER_FIELDS.items()]
+            yield pa.record_batch(columns, schema=_ORDER)
+
+
+def _whole_orders(file: dict) -> Iterator[pa.RecordBatch]:
+    return order_batches(pa.BufferReader(file["content"]))
 
 
 def _scalar_text(node: yaml.Node) -> str | None:
@@ -102,9 +117,9 @@ def _scalar_text(node: yaml.Node) -> str | None:
     return node.value if is_text else None
 
 
-def _parse_books(content: bytes) -> pa.Array:
+def _whole_books(file: dict) -> Iterator[pa.RecordBatch]:
     # Composing stops at the node tree: values stay the text they were written as.
-    root = yaml.compose(content.decode("utf-8"), getattr(yaml, "CSafeLoader", yaml.SafeLoader))
+    root = yaml.compose(file["content"].decode(), getattr(yaml, "CSafeLoader", yaml.SafeLoader))
     if not isinstance(root, yaml.SequenceNode):
         raise ValueError("not a sequence")
     merger, books = yaml.constructor.SafeConstructor(), []
@@ -114,113 +129,122 @@ def _parse_books(content: bytes) -> pa.Array:
         merger.flatten_mapping(entry)
         given = {(_scalar_text(key) or "").lstrip(":"): value for key, value in entry.value}
         books.append(tuple(_scalar_text(given.get(key)) for key in BOOK_FIELDS))
-    return pa.array(books, _BOOK)
+    yield pa.RecordBatch.from_struct_array(pa.array(books, pa.struct(_BOOK)))
 
 
-def _parsed_in_python(content: Column, parse: Callable[[bytes], pa.Array], record: pa.DataType):
-    """``struct<problem, records>`` for each non-null content."""
-    result = pa.struct({"problem": pa.string(), "records": pa.list_(record)})
+def _parse_in_python(pieces: DataFrame, read: Reader, record: pa.Schema) -> DataFrame:
+    schema = pa.schema([*_PIECE, *record])
 
-    @F.arrow_udf(from_arrow_type(result))
-    def read(contents: pa.Array) -> pa.Array:
-        problems, parts, offsets = [], [pa.array([], record)], [0]
-        for content in contents:
-            found, problem = attempt(parse, content.as_py()) if content.is_valid else (None, None)
-            problems.append(problem)
-            parts.append(parts[0] if found is None else found)
-            offsets.append(offsets[-1] + len(parts[-1]))
-        lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
-        return pa.StructArray.from_arrays([pa.array(problems, pa.string()), lists], type=result)
+    def parse_piece(piece: dict) -> Iterator[pa.RecordBatch]:
+        closing = {"dataset": piece["dataset"], "piece": piece["piece"], "record_count": 0}
+        try:
+            for records in read(piece):
+                count = len(records)
+                source = [pa.repeat(piece[name], count) for name in ("dataset", "piece")]
+                numbers = closing["record_count"] + np.arange(count)
+                columns = [*source, numbers, pa.nulls(count), pa.nulls(count), *records.columns]
+                closing["record_count"] += count
+                yield pa.record_batch(columns, schema=schema)
+        except MemoryError:
+            raise
+        except DAMAGE as error:
+            closing["problem"] = " ".join(str(error).split())
+        yield pa.RecordBatch.from_pylist([closing], schema)
 
-    return read(content)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in batch.to_struct_array():
+                yield from parse_piece(piece.as_py())
+
+    return pieces.mapInArrow(parse, from_arrow_schema(schema))
+
+
+def parse_orders(pieces: DataFrame, read: Reader = _whole_orders) -> DataFrame:
+    """Orders, with their values unchanged."""
+    return _parse_in_python(pieces, read, _ORDER)
+
+
+def parse_books(pieces: DataFrame) -> DataFrame:
+    """Listings, with every value but the id as the text that was written."""
+    rows = _parse_in_python(pieces, _whole_books, _BOOK)
+    return rows.withColumn("book_id", whole_number(F.col("book_id")))
 
 
-def _parsed_csv(text: Column, header: Column) -> Column:
+def _split_csv(text: Column, header: Column) -> Column:
     lacking = F.array_except(F.lit(list(USER_FIELDS)), header)
     problem = (
         F.when(text.isNull(), "not UTF-8")
         .when(~csv_text.is_well_formed(text), "malformed quoting")
         .when(F.size(lacking) > 0, F.concat(F.lit("header lacks "), F.array_join(lacking, ", ")))
     )
-    return F.struct(
-        problem.alias("problem"), header.alias("header"), csv_text.records(text).alias("records")
-    )
+    places = ((F.array_position(header, key) - 1).cast("int").alias(key) for key in USER_FIELDS)
+    records = F.coalesce(csv_text.records(text), F.array())
+    return F.struct(problem.alias("problem"), records.alias("records"), *places)
 
 
-def _parse_all(files: DataFrame, only: str | None) -> DataFrame:
-    located = files.where(F.col("file_path").rlike(_PATH)).select(
-        F.regexp_extract("file_path", _PATH, 1).alias("dataset"),
-        F.regexp_extract("file_path", _PATH, 2).alias("file_name"),
-        "content",
+def parse_users(pieces: DataFrame) -> DataFrame:
+    """Accounts, with null tokens read as null."""
+    texts = computed_once(pieces, "text", csv_text.utf8_text(F.col("content")))
+    texts = texts.withColumn("header", csv_text.header(F.col("text")))
+    split = F.inline(F.array(_split_csv(F.col("text"), F.col("header"))))
+    rows = texts.select("dataset", "piece", split).selectExpr(
+        "*", "posexplode(array_append(records, string(NULL))) AS (place, record)"
     )
-    if only:
-        located = located.where(F.col("file_name") == only)
-
-    def content_of(name: str) -> Column:
-        return F.when(F.col("file_name") == name, F.col("content"))
-
-    texts = located.withColumn("_text", csv_text.utf8_text(content_of(USERS)))
-    texts = texts.withColumn("_header", csv_text.header(F.col("_text")))
-    parsed = computed_once(texts, "users", _parsed_csv(F.col("_text"), F.col("_header"))).select(
-        "dataset",
-        "file_name",
-        "users",
-        _parsed_in_python(content_of(ORDERS), _parse_orders, _ORDER).alias("orders"),
-        _parsed_in_python(content_of(BOOKS), _parse_books, _BOOK).alias("books"),
+    rows = derive(
+        rows.withColumn("fields", csv_text.raw_fields(F.col("record"))),
+        record_no="if(record IS NULL, NULL, bigint(place))",
+        record_count="if(record IS NULL, bigint(place), NULL)",
     )
-
-    def by_file(formula: str) -> str:
-        cases = (f"WHEN '{name}' THEN {formula.format(kind)}" for name, kind in _COLUMNS.items())
-        return f"CASE file_name {' '.join(cases)} END"
-
-    count = by_file("if({0}.problem IS NULL, bigint(size({0}.records)), NULL)")
-    return derive(parsed, problem=by_file("{0}.problem"), record_count=count)
+    texts = {column: csv_text.unquote(F.get("fields", key)) for key, column in USER_FIELDS.items()}
+    typed = {column: null_if_token(F.col(column)) for column in texts}
+    typed["user_id"] = whole_number(F.col("user_id"))
+    return rows.withColumns(texts).withColumns(typed).select(*_PIECE.names, *typed)
 
 
-def _records(parsed: DataFrame, name: str, is_long: bool) -> DataFrame:
-    """One row per record of the readable files of one name, shared out if a file ``is_long``."""
-    places = (f"int(array_position(users.header, '{key}')) - 1 AS {key}_at" for key in USER_FIELDS)
-    files = parsed.where(f"file_name = '{name}' AND problem IS NULL")
-    files = files.selectExpr("dataset", f"{_COLUMNS[name]}.records", *places)
-    rows = files.selectExpr("*", "posexplode(records) AS (record_no, record)").drop("records")
-    rows = derive(rows, record_no="bigint(record_no)")
-    return rows.repartition("dataset", "record_no") if is_long else rows
+def locate_inputs(files: DataFrame, path: Column) -> DataFrame:
+    """The files that lie in a shop folder, with their ``dataset`` and their ``file_name`` in it."""
+    dataset, file_name = (F.regexp_extract(path, _PATH, group) for group in (1, 2))
+    parts = {"dataset": dataset, "file_name": file_name}
+    return files.where(path.rlike(_PATH)).withColumns(parts)
 
 
-def _user_rows(records: DataFrame) -> DataFrame:
-    """Accounts, with null tokens read as null."""
-    rows = records.withColumn("fields", csv_text.raw_fields(F.col("record")))
-    texts = {
-        column: csv_text.unquote(F.get("fields", F.col(f"{key}_at")))
-        for key, column in USER_FIELDS.items()
-    }
-    typed = {column: null_if_token(F.col(column)) for column in texts}
-    typed["user_id"] = whole_number(F.col("user_id"))
-    return rows.withColumns(texts).withColumns(typed).select("dataset", "record_no", *typed)
+def read_inputs(
+    files: DataFrame, parsers: Mapping[str, Callable[[DataFrame], DataFrame]], only: str | None
+) -> ShopInputs:
+    """Store the records of each kind of file once, and put the pieces of each file together."""
 
+    def store(name: str) -> DataFrame:
+        return materialize(parsers[name](files.where(F.col("file_name") == name)))
 
-def _order_rows(records: DataFrame) -> DataFrame:
-    return records.select("dataset", "record_no", "record.*")
+    names = [only] if only else list(parsers)
+    tables = concurrently(files.sparkSession, [partial(store, name) for name in names])
+    tables = [table.withColumn("file_name", F.lit(name)) for name, table in zip(names, tables)]
+    key, in_file = ["dataset", "file_name", "piece"], "PARTITION BY dataset, file_name"
+    pieces = union_all(*tables).where("record_no IS NULL").selectExpr(
+        *key,
+        f"max(problem) OVER ({in_file}) AS problem",
+        f"sum(record_count) OVER ({in_file}) AS record_count",
+        f"sum(record_count) OVER ({in_file} ORDER BY piece) - record_count AS earlier",
+    )
+    pieces = Lookup.of(pieces)
 
+    def records(table: DataFrame) -> DataFrame:
+        own = table.where("record_no IS NOT NULL").drop("problem", "record_count")
+        sound = pieces.join(own, key).where("problem IS NULL")
+        sound = derive(sound, record_no="earlier + record_no")
+        return sound.select(own.drop("piece", "file_name").columns)
 
-def _book_rows(records: DataFrame) -> DataFrame:
-    """Listings, with every value but the id as the text that was written."""
-    rows = records.select("dataset", "record_no", "record.*")
-    return rows.withColumn("book_id", whole_number(F.col("book_id")))
+    count = "if(problem IS NULL, record_count, NULL) AS record_count"
+    inputs = pieces.rows.where("piece = 0").selectExpr("dataset", "file_name", "problem", count)
+    others = files.where(~F.col("file_name").isin(names)).select("dataset", "file_name")
+    listed = inputs if only else union_all(inputs, others)
+    return ShopInputs(listed, dict(zip(names, map(records, tables))))
 
 
 def parse_shop_files(files: DataFrame, only: str | None = None) -> ShopInputs:
-    """Parse the files of all shop folders, or ``only`` those of one name, in one pass."""
-    parsed = materialize(_parse_all(files, only))
-    long_files = parsed.where(f"record_count > {task_rows(files.sparkSession) // 10}")
-    (long_names,) = long_files.selectExpr("collect_set(file_name)").first()
-    readers = {USERS: _user_rows, ORDERS: _order_rows, BOOKS: _book_rows}
-    rows = {
-        name: read(_records(parsed, name, name in long_names))
-        for name, read in readers.items()
-        if only in (None, name)
-    }
-    return ShopInputs(parsed.select("dataset", "file_name", "problem", "record_count"), rows)
+    """Parse rows of ``file_path`` and ``content``: all inputs, or ``only`` those of one name."""
+    whole = derive(locate_inputs(files, F.col("file_path")), piece="0L")
+    return read_inputs(whole, {USERS: parse_users, ORDERS: parse_orders, BOOKS: parse_books}, only)
 
 
 def folder_status(files: DataFrame) -> DataFrame:

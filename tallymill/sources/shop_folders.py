@@ -1,84 +1,46 @@
-"""Real ``DATA<number>`` folders, whose files may be too large to parse in one piece."""
+"""Real ``DATA<number>`` folders. Files of any size are cut into pieces and parsed alike."""
 
 from __future__ import annotations
 
+import io
 import posixpath
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tallymill.functions.text import whole_number
-from tallymill.operators.columns import derive, named
-from tallymill.operators.joins import union_all
+from tallymill.operators.columns import derive
 from tallymill.scratch import materialize
 from tallymill.sources import shop_files
-from tallymill.sources.files import absolute, list_files, locate, with_content
-from tallymill.sources.ordered import read_csv_in_order, read_parquet_in_order
+from tallymill.sources.csv_pieces import PIECE_BYTES, read_csv_pieces
+from tallymill.sources.files import (
+    StoredFile,
+    list_files,
+    locate,
+    map_files,
+    share_out,
+    with_content,
+)
+from tallymill.sources.filesystem import qualified
 from tallymill.sources.shop_files import BOOKS, ORDERS, USERS, ShopInputs
 
-LARGE_FILE_BYTES = 32 << 20
 
-_DATASET = "split_part(file_path, '/', -2)"
+def _row_group_runs(listing: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    """Runs of row groups, from ``piece`` up to ``end``; an empty one if there is no footer."""
 
+    def runs(file: io.RawIOBase, listed: dict) -> Iterator[dict]:
+        try:
+            groups = pq.ParquetFile(file).num_row_groups
+        except shop_files.DAMAGE:
+            groups = 0
+        step = max(1, groups * piece_bytes // max(listed["size_bytes"], 1))
+        for first in range(0, max(groups, 1), step):
+            yield {"piece": first, "end": min(first + step, groups)}
 
-def _scanned(name: str, files: DataFrame, rows: list[DataFrame]) -> ShopInputs:
-    """Inputs from a listing with each file's ``problem``, and the rows of the sound files."""
-    records = (derive(part.select("dataset"), record="true") for part in rows)
-    figures = named(
-        file_name=f"'{name}'",
-        problem="max(problem)",
-        record_count="if(max(problem) IS NULL, count_if(record), NULL)",
-    )
-    listed = derive(files, dataset=_DATASET, record="false")
-    checked = union_all(listed, *records).groupBy("dataset").agg(*figures)
-    return ShopInputs(checked, {name: union_all(*rows)} if rows else {})
-
-
-def _scan_orders(listing: DataFrame, root: str) -> ShopInputs:
-    """Check the footers on the executors, then read all sound files in one split scan."""
-
-    @F.arrow_udf(StringType())
-    def footer_problem(paths: pa.Array) -> pa.Array:
-        filesystem, base = locate(root)
-
-        def check(path: str) -> None:
-            shop_files.check_order_schema(
-                pq.read_schema(posixpath.join(base, path), filesystem=filesystem)
-            )
-
-        return pa.array(
-            [shop_files.attempt(check, path)[1] for path in paths.to_pylist()], pa.string()
-        )
-
-    files = materialize(listing.withColumn("problem", footer_problem("file_path")))
-    paths = [
-        f"{root}/{file.file_path}" for file in files.where("problem IS NULL").toLocalIterator()
-    ]
-    if not paths:
-        return _scanned(ORDERS, files, [])
-    schema = "user_id bigint, book_id bigint, quantity bigint, unit_price string, timestamp string"
-    rows = read_parquet_in_order(listing.sparkSession, *paths, schema=schema)
-    rows = derive(
-        rows.withColumnRenamed("timestamp", "order_time"),
-        dataset=_DATASET,
-        quantity="try_cast(quantity AS int)",
-    )
-    return _scanned(ORDERS, files, [rows.drop("file_path")])
-
-
-def _scan_users(listing: DataFrame, root: str, path: str) -> ShopInputs:
-    """Stream one file through Spark's CSV reader, which tolerates bad quoting and encoding."""
-    rows = read_csv_in_order(listing.sparkSession, f"{root}/{path}")
-    file = listing.where(F.col("file_path") == path)
-    if lacking := [name for name in shop_files.USER_FIELDS if name not in rows.columns]:
-        return _scanned(USERS, derive(file, problem=f"'header lacks {', '.join(lacking)}'"), [])
-    fields = (f"{name} AS {column}" for name, column in shop_files.USER_FIELDS.items())
-    rows = rows.selectExpr(f"{_DATASET} AS dataset", "record_no", *fields)
-    typed = rows.withColumn("user_id", whole_number(F.col("user_id")))
-    return _scanned(USERS, derive(file, problem="string(NULL)"), [typed])
+    pieces = map_files(listing, root, runs, "piece bigint, end bigint")
+    return share_out(materialize(derive(pieces, size_bytes=f"least(size_bytes, {piece_bytes}L)")))
 
 
 def read_shop_folders(
@@ -86,36 +48,27 @@ def read_shop_folders(
     folder: str,
     dataset: str | None = None,
     only: str | None = None,
-    large_bytes: int = LARGE_FILE_BYTES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> ShopInputs:
     """The inputs of all shop folders in ``folder``, of one ``dataset``, or ``only`` of one name.
 
-    Small files are parsed many to a task. Order and user files of over ``large_bytes`` go to
-    Spark's own readers instead, so that a very large shop never has to fit in memory.
+    User and order files are read in pieces of about ``piece_bytes``, so a very large shop is shared
+    among tasks. The result does not depend on that size. A YAML file is always one piece.
     """
-    root = absolute(folder)
-    listing = list_files(spark, root, under=dataset or "").where("file_path RLIKE '^DATA[0-9]+/'")
-    name = F.regexp_replace("file_path", "^[^/]*/", "")
-    listing = listing.where(name == only) if only else listing
-    is_input = name.isin(USERS, ORDERS, BOOKS)
-    is_large = name.isin(USERS, ORDERS) & (F.col("size_bytes") > large_bytes)
+    root = qualified(spark, folder)
 
-    small = union_all(
-        with_content(listing.where(is_input & ~is_large), root), listing.where(~is_input)
-    )
-    parts = [shop_files.parse_shop_files(derive(small, file_path="'data/' || file_path"), only)]
-    large_orders, large_users = (
-        listing.where(is_large & (name == kind)) for kind in (ORDERS, USERS)
-    )
-    if not large_orders.isEmpty():
-        parts.append(_scan_orders(large_orders, root))
-    parts += [
-        _scan_users(large_users, root, file.file_path) for file in large_users.toLocalIterator()
-    ]
-    return ShopInputs(
-        union_all(*(part.files for part in parts)),
-        {
-            kind: union_all(*(part.rows[kind] for part in parts if kind in part.rows))
-            for kind in parts[0].rows
-        },
-    )
+    def read_run(run: dict) -> Iterator[pa.RecordBatch]:
+        filesystem, base = locate(root)
+        with StoredFile(filesystem, posixpath.join(base, run["file_path"])) as file:
+            yield from shop_files.order_batches(file, range(run["piece"], run["end"]))
+
+    parsers = {
+        USERS: lambda files: shop_files.parse_users(read_csv_pieces(files, root, piece_bytes)),
+        ORDERS: lambda files: shop_files.parse_orders(
+            _row_group_runs(files, root, piece_bytes), read_run
+        ),
+        BOOKS: lambda files: shop_files.parse_books(derive(with_content(files, root), piece="0L")),
+    }
+    listing = list_files(spark, root, under=dataset or "").drop("modified_at")
+    located = shop_files.locate_inputs(listing, F.concat(F.lit("data/"), "file_path"))
+    return shop_files.read_inputs(located, parsers, only)

@@ -26,6 +26,8 @@ SCHEMAS = {
     "digit_scans": """scan_id bigint, folder string, height int, width int, channels int,
         pixels array<int>, received_at timestamp_ntz""",
     "digit_model": "tensor_name string, shape array<int>, weights array<float>",
+    "manual_orders": "order_id bigint, dataset string, order_time string",
+    "scan_files": "file_id bigint, file_path string, content binary",
     "events": "event_id bigint, user_id bigint, value double",
 }
 
@@ -57,10 +59,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, as Spark's planner knows it."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def tasks_for_small(scan: DataFrame) -> int | None:
     """How many tasks suit a scan that is too small to occupy all cores by itself; else None."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = stored_bytes(scan)
     tasks = min(cores, math.ceil(size / _MIN_TASK_BYTES))
     return tasks if tasks > 1 and size < cores * _BYTES_PER_CORE else None
 

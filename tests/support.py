@@ -42,6 +42,8 @@ COLUMNS = {
         received_at=_MOMENT,
     ),
     "digit_model": dict(tensor_name=_TEXT, shape=pa.list_(_INT), weights=pa.list_(pa.float32())),
+    "manual_orders": dict(order_id=_ID, dataset=_TEXT, order_time=_TEXT),
+    "scan_files": dict(file_id=_ID, file_path=_TEXT, content=pa.binary()),
     "events": dict(event_id=_ID, user_id=_ID, value=pa.float64()),
 }
 
@@ -75,6 +77,12 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def by_shop(spark, path):
+    """A table that is partitioned by ``dataset``, with that column first."""
+    table = spark.read.parquet(str(path))
+    return table.select("dataset", *table.drop("dataset").columns)
+
+
 def _sort_key(row):
     exact = [repr(v) for v in row if v is not None and not isinstance(v, (float, list))]
     return exact, [round(v, 4) for v in row if isinstance(v, float)], repr(row)
