@@ -74,6 +74,11 @@ def join_runs(runs: DataFrame, *keep: str, **more: str) -> DataFrame:
     return _published(_untagged(runs).groupBy(*CUSTOMER, *keep).agg(*figures), *keep, *more)
 
 
+def merge_by_runs(accounts: DataFrame, *keep: str) -> DataFrame:
+    """Like :func:`merge_accounts`, taking every phone to be hot."""
+    return join_runs(fold(contributions(accounts), (*RUN, *keep)), *keep)
+
+
 def merge_accounts(accounts: DataFrame, hot: HotGroups, *keep: str) -> DataFrame:
     """One row per customer: the first known name, address and email, and all ids in row order.
 
@@ -84,7 +89,7 @@ def merge_accounts(accounts: DataFrame, hot: HotGroups, *keep: str) -> DataFrame
     merged = _published(_untagged(fold(ordinary, (*CUSTOMER, *keep))), *keep)
     if not hot:
         return merged
-    return merged.union(join_runs(fold(contributions(hot.inside(accounts)), (*RUN, *keep)), *keep))
+    return merged.union(merge_by_runs(hot.inside(accounts), *keep))
 
 
 def memberships(accounts: DataFrame) -> DataFrame:

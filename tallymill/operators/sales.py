@@ -7,9 +7,12 @@ best-seller or a heavy buyer reaches the join as one row.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.money import MONEY
 from tallymill.operators.books import BOOK, EDITION, author_sets, books_by_id, clean_books
 from tallymill.operators.columns import derive, named
 from tallymill.operators.customers import (
@@ -18,11 +21,13 @@ from tallymill.operators.customers import (
     account_owners,
     count_customers,
     customer_names,
-    merge_accounts,
+    merge_by_runs,
 )
-from tallymill.operators.joins import HotGroups, skew_join, union_all
+from tallymill.operators.joins import HotGroups, Lookup, fits_broadcast, skew_join, union_all
 from tallymill.operators.ranking import number_rows, top_rows
+from tallymill.sources.outputs import concurrently
 
+DAILY_REVENUE = f"dataset string, order_date date, order_count bigint, revenue {MONEY}"
 UNITS = "coalesce(sum(quantity), 0)"
 REVENUE = "coalesce(sum(paid_price), 0)"
 _SUMMED_SALES = {"units": "coalesce(sum(units), 0)", "revenue": "coalesce(sum(revenue), 0)"}
@@ -67,21 +72,27 @@ def top_spenders(spending: DataFrame) -> DataFrame:
     return best.select(*ACCOUNT, "spend")
 
 
-def authors_of(winners: DataFrame, books: DataFrame) -> DataFrame:
-    """Add the ``authors`` of each winning book id; an id that is not listed loses its row."""
-    return winners.join(books_by_id(books).select(*BOOK, "authors"), list(BOOK))
+def authors_of(winners: Lookup, listings: DataFrame) -> DataFrame:
+    """Add the ``authors`` of each winning book id; an id that is not a clean book loses its row.
+
+    Only the listings of the winners' editions are deduplicated.
+    """
+    listings = listings.withColumn("edition", F.xxhash64(*EDITION))
+    editions = Lookup.of(winners.join(listings, BOOK).select("edition").distinct())
+    books = books_by_id(clean_books(editions.join(listings, ["edition"])))
+    return winners.join(books, BOOK).select(*winners.rows.columns, "authors")
 
 
-def customers_of(winners: DataFrame, accounts: DataFrame) -> DataFrame:
+def customers_of(winners: Lookup, accounts: DataFrame) -> DataFrame:
     """Add the name and all ids of the customer behind each shop's winning account, if it is known.
 
     Only the winners' accounts are grouped and gathered into id lists.
     """
-    owners = account_owners(skew_join(accounts, winners, ACCOUNT, "inner"), "spend")
-    owners = owners.withColumnRenamed("user_id", "winner")
-    hot = HotGroups.find(accounts, CUSTOMER)
-    theirs = skew_join(accounts, owners, CUSTOMER, "inner", hot, nulls_match=True)
-    merged = merge_accounts(theirs, hot, "winner", "spend")
+    owners = account_owners(winners.join(accounts, ACCOUNT), "spend")
+    customer = f"struct({', '.join(CUSTOMER)})"
+    owners = Lookup.of(owners.selectExpr(f"{customer} AS customer", "user_id AS winner", "spend"))
+    theirs = owners.join(derive(accounts, customer=customer), ["customer"])
+    merged = merge_by_runs(theirs, "winner", "spend")
     return merged.selectExpr("dataset", "winner AS user_id", "spend", "full_name", "original_ids")
 
 
@@ -117,6 +128,11 @@ def key_figures(
     """The report from ``order_totals`` and their ``leaders``: one row per shop in any input."""
     book = best.where("per = 'book' AND place = 1").select(*BOOK)
     account = best.where("per = 'account' AND place = 1").selectExpr(*ACCOUNT, "revenue AS spend")
+    fits = fits_broadcast(best)
+    lookups = (
+        partial(authors_of, Lookup(book, fits), listings),
+        partial(customers_of, Lookup(account, fits), accounts),
+    )
     facts = union_all(
         totals.selectExpr("dataset", "if(order_date IS NULL, NULL, revenue) AS revenue"),
         best.where("per = 'day'").selectExpr(
@@ -124,8 +140,7 @@ def key_figures(
         ),
         accounts.select(*CUSTOMER).distinct().selectExpr("dataset", "true AS customer"),
         author_sets(listings).selectExpr("dataset", "authors IS NOT NULL AS author_set"),
-        authors_of(book, clean_books(listings)),
-        customers_of(account, accounts),
+        *concurrently(best.sparkSession, lookups),
         *shops,
     )
     figures = named(

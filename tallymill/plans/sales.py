@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_token
-from tallymill.operators import books, customers, documents, estimates, orders, sales, sales_pages
+from tallymill.operators import books, customers, estimates, orders, sales
 from tallymill.operators.dates import with_any_date
 from tallymill.operators.identity import identity_clusters
-from tallymill.operators.joins import HotGroups
+from tallymill.operators.joins import HotGroups, Lookup
 from tallymill.plans.inputs import read_clean_orders
 from tallymill.scratch import cached, materialize
-from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output, concurrently, refuse_if
 from tallymill.sources.tables import read_table, spread
 
@@ -58,12 +57,21 @@ def order_dates_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select("order_id", "order_date").distinct()
 
 
-def order_dates_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's date, guessed where its timestamp has no declared form, and how it was read."""
-    dated = with_any_date(_raw_orders(spark, data_dir), "order_time", "order_date")
+def _any_dates(raw: DataFrame) -> DataFrame:
+    dated = with_any_date(spread(raw), "order_time", "order_date")
     return dated.select("order_id", "order_time", "order_date", "read_by").distinct()
 
 
+def order_dates_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's date, also from ordinals and other hand-typed wordings, and how it was read."""
+    return _any_dates(read_table(spark, data_dir, "shop_orders"))
+
+
+def manual_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of each order that a shop entered by hand, from the table ``manual_orders``."""
+    return _any_dates(read_table(spark, data_dir, "manual_orders"))
+
+
 def clean_orders(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -129,12 +137,13 @@ def top_spender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_popular_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors of each shop's single best-selling book."""
-    return sales.authors_of(bestseller_book(spark, data_dir), _books(spark, data_dir))
+    winners = Lookup.of(bestseller_book(spark, data_dir))
+    return sales.authors_of(winners, read_table(spark, data_dir, "shop_books"))
 
 
 def top_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and all ids of the customer behind each shop's highest-spending account."""
-    return sales.customers_of(top_spender(spark, data_dir), _accounts(spark, data_dir))
+    return sales.customers_of(Lookup.of(top_spender(spark, data_dir)), _accounts(spark, data_dir))
 
 
 def order_facts(
@@ -224,20 +233,23 @@ def publish_sales_report(
     ``shops`` lists shops to report even if they have no rows.
     """
     with cached(orders.parse_orders(raw_orders)) as parsed:
-        totals = materialize(sales.order_totals(orders.first_orders(parsed)))
-        best = materialize(sales.leaders(totals))
         accounts = customers.normalize_accounts(users)
+        totals = sales.order_totals(orders.first_orders(parsed))
+        stores = [partial(materialize, rows) for rows in (accounts, totals)]
+        accounts, totals = concurrently(output.spark, stores)
+        best = materialize(sales.leaders(totals))
         days, best_days = (rows.where("order_date IS NOT NULL") for rows in (totals, best))
-        tables = {
-            "key_figures": sales.key_figures(totals, best, accounts, listings, *shops),
-            "top_days": best_days.select("dataset", "place", "order_date", "revenue"),
-            "daily_revenue": days.select("dataset", "order_date", "order_count", "revenue"),
-            "unreadable_orders": orders.unreadable_orders(parsed).distinct(),
+        plans = {
+            "key_figures": lambda: sales.key_figures(totals, best, accounts, listings, *shops),
+            "top_days": lambda: best_days.select("dataset", "place", "order_date", "revenue"),
+            "daily_revenue": lambda: days.select("dataset", "order_date", "order_count", "revenue"),
+            "unreadable_orders": lambda: orders.unreadable_orders(parsed).distinct(),
         }
-        writes = (
-            partial(output.replace, name, rows, "dataset", dataset) for name, rows in tables.items()
-        )
-        return concurrently(output.spark, writes)[0]
+
+        def publish(name: str) -> DataFrame:
+            return output.replace(name, plans[name](), "dataset", dataset)
+
+        return concurrently(output.spark, [partial(publish, name) for name in plans])[0]
 
 
 def sales_report(
@@ -245,8 +257,8 @@ def sales_report(
 ) -> DataFrame:
     """Each shop's customers, author lists, best days, best-selling authors and top customer.
 
-    Writes ``key_figures``, ``top_days``, ``daily_revenue`` and ``unreadable_orders``. A rerun
-    replaces them; with ``dataset``, only that shop's rows.
+    Writes ``key_figures``, ``top_days``, ``daily_revenue`` and ``unreadable_orders``, each
+    partitioned by shop. A rerun replaces them; with ``dataset``, only that shop's folders.
     """
     raw, users, listings = (
         _table(spark, data_dir, name, dataset)
@@ -254,17 +266,3 @@ def sales_report(
     )
     output = Output(spark, target, "sales_report")
     return publish_sales_report(output, spread(raw), users, listings, dataset)
-
-
-def sales_report_documents(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Run ``sales_report`` and print it as one HTML document per shop, with revenue charts.
-
-    Writes the files to ``documents`` and returns their list, which is stored as ``index``.
-    """
-    output = Output(spark, target, "sales_report_documents")
-    figures = sales_report(spark, data_dir, output.folder)
-    pages = sales_pages.report_pages(figures, spark.read.parquet(output.path("daily_revenue")))
-    files = documents.bind(pages, "shop", "dataset", sales_pages.PAGE_ORDER, HotGroups())
-    return output.write("index", write_files(files, output.path("documents")))

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import broadcast_if_small
-from tallymill.plans.sales import publish_sales_report
+from tallymill.operators import documents, sales_pages
+from tallymill.operators.joins import HotGroups, broadcast_if_small
+from tallymill.operators.sales import DAILY_REVENUE
+from tallymill.plans.sales import publish_sales_report, sales_report
+from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output
 from tallymill.sources.shop_files import (
     BOOKS,
@@ -96,7 +99,7 @@ def sales_report_from_files(
     """The sales report of every complete shop folder, with file order in place of row ids.
 
     Writes the tables of ``sales_report`` and ``skipped_folders``. A rerun replaces them; with
-    ``dataset``, only that shop's rows.
+    ``dataset``, only that shop's folders.
     """
     output = Output(spark, target, "sales_report_from_files")
     files, rows = _inputs(spark, data_dir, folder, dataset)
@@ -117,3 +120,30 @@ def sales_report_from_files(
         dataset,
         files.select("dataset").join(skipped, "dataset", "left_anti"),
     )
+
+
+def sales_report_documents(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    target: str | None = None,
+    folder: str | None = None,
+    dataset: str | None = None,
+) -> DataFrame:
+    """Print the sales report as one HTML document per shop, with revenue charts.
+
+    The shops are those of ``sales_report`` or, with ``folder``, the real shop folders in it. Writes
+    the files to ``documents`` and returns their list, which is stored as ``index``. With
+    ``dataset``, only that shop is printed, and the others' documents stay.
+    """
+    require_one_source(data_dir, folder)
+    output = Output(spark, target, "sales_report_documents")
+    if folder:
+        figures = sales_report_from_files(spark, None, output.folder, folder, dataset)
+    else:
+        figures = sales_report(spark, data_dir, output.folder, dataset)
+    daily = spark.read.schema(DAILY_REVENUE).parquet(output.path("daily_revenue"))
+    daily = daily.fillna({"dataset": ""})
+    daily = daily if dataset is None else daily.where(F.col("dataset") == dataset)
+    pages = sales_pages.report_pages(figures, daily)
+    files = documents.bind(pages, "shop", "dataset", sales_pages.PAGE_ORDER, HotGroups())
+    return output.replace("index", write_files(files, output.path("documents")), "dataset", dataset)

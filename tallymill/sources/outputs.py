@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.scratch import materialize, scratch_path
+from tallymill.scratch import scratch_path
 from tallymill.sources import filesystem
 
 T = TypeVar("T")
@@ -73,13 +73,15 @@ class Output:
         return self.read(name, rows).fillna({column: ""}).select(*rows.columns)
 
     def replace(self, name: str, rows: DataFrame, column: str, value: str | None) -> DataFrame:
-        """Replace the rows with ``column = value`` in a small table, or all rows if it is None."""
+        """Replace one ``value``'s subfolder of a partitioned table, or all if it is None.
+
+        The subfolder is replaced even by no rows, and no other is touched. Returns the new rows.
+        """
         if value is None:
-            return self.write(name, rows)
-        if filesystem.exists(self.spark, self.path(name)):
-            others = self.read(name, rows).where(F.col(column) != value)
-            rows = materialize(rows.unionByName(others))
-        return self.write(name, rows).where(F.col(column) == value)
+            return self.write_partitioned(name, rows.hint("rebalance", column), column)
+        part = f"{name}/{filesystem.partition_folder(self.spark, column, value)}"
+        stored = self.write(part, rows.drop(column))
+        return stored.withColumn(column, F.lit(value)).select(*rows.columns)
 
     @contextmanager
     def create_together(self, name: str) -> Iterator[Output]:

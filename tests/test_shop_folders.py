@@ -2,17 +2,28 @@ import csv
 import io
 import re
 from datetime import datetime
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import yaml
-from pyspark.sql import functions as F
 
 from tallymill.functions.text import NULL_TOKENS
 from tallymill.plans import sales_sql, shop_folders
+from tallymill.sources.csv_pieces import read_csv_pieces
+from tallymill.sources.files import StoredFile, list_files
+from tallymill.sources.shop_files import folder_status, order_batches
 from tallymill.sources.shop_folders import read_shop_folders
-from tests.support import assert_rows, rows_of, run_sql, table_rows, write_table, write_tree
+from tests.support import (
+    assert_rows,
+    by_shop,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_table,
+    write_tree,
+)
 
 
 def as_id(text):
@@ -37,6 +48,7 @@ def read_orders(content):
     table = pq.read_table(pa.BufferReader(content), columns=names)
     if not all(pa.types.is_integer(kind) for kind in table.schema.types[:3]):
         raise ValueError
+    table["quantity"].cast(pa.int32())
     return (tuple(row.values()) for row in table.to_pylist())
 
 
@@ -141,7 +153,7 @@ def expected_reports(data_dir, scratch):
 def test_report(spark, data_dir, tmp_path):
     report = shop_folders.sales_report_from_files(spark, data_dir, f"{tmp_path}/out")
     assert_rows(report, expected_reports(data_dir, tmp_path / "tables"))
-    skipped = spark.read.parquet(f"{tmp_path}/out/skipped_folders").drop("problems")
+    skipped = by_shop(spark, f"{tmp_path}/out/skipped_folders").drop("problems")
     assert_rows(skipped, [row for row in folder_checks(data_dir) if not row[-1]])
 
 
@@ -154,39 +166,77 @@ def test_report_of_real_folders_and_a_rerun_for_one(spark, awkward_dir, tmp_path
     rerun = shop_folders.sales_report_from_files(spark, None, target, folder, dataset="DATA1")
     assert rows_of(rerun) == []
     assert_rows(
-        spark.read.parquet(f"{target}/key_figures"), [row for row in expected if row[0] != "DATA1"]
+        by_shop(spark, f"{target}/key_figures"), [row for row in expected if row[0] != "DATA1"]
     )
     skipped = spark.read.parquet(f"{target}/skipped_folders")
     reasons = skipped.where("dataset = 'DATA1'").select("problems")
     assert rows_of(reasons) == [(["books.yaml: not a sequence"],)]
 
 
-def test_large_files_are_scanned_by_sparks_own_readers(spark, awkward_dir, tmp_path):
-    shops = ("DATA02", "DATA3", "DATA5")
-    files = [
-        file
-        for file in table_rows(awkward_dir, "shop_files")
-        if any(f"/{shop}/" in file[0] for shop in shops)
+def order_file(quantities):
+    columns = {"user_id": 1, "book_id": 2, "unit_price": "$1", "timestamp": "2024-03-04"}
+    table = pa.Table.from_pylist([{**columns, "quantity": quantity} for quantity in quantities])
+    pq.write_table(table, sink := io.BytesIO(), row_group_size=100)
+    return sink.getvalue()
+
+
+def troublesome_files():
+    """Made-up files whose faults, or whose oddities, lie far from their start."""
+    header, lines = b"id,name,address,phone,email\n", b"1,a,b,2,c\n" * 20
+    sound = order_file(range(500))
+    page = pq.read_metadata(io.BytesIO(sound)).row_group(3).column(4).data_page_offset
+    odd_lines = '2,5" nail,"x\r\n\n3,""y""\n",4\r\n\r\n\ufeff"4,é\n5,"\n","\n\n"\n'.encode()
+    return [
+        ("data/DATA91/users.csv", header + lines + b'2,"open,b,3,c\n' + lines),
+        ("data/DATA92/users.csv", header + lines + b"2,\xff,b,3,c\n" + lines),
+        ("data/DATA93/users.csv", b'\xef\xbb\xbf\n\n"two\nlines",' + header + odd_lines * 9 + b"6"),
+        ("data/DATA94/users.csv", header + odd_lines * 9),
+        ("data/DATA91/orders.parquet", sound[:page] + b"\xff" * 30 + sound[page + 30 :]),
+        ("data/DATA92/orders.parquet", order_file([*range(450), 2**40])),
+        ("data/DATA93/orders.parquet", sound),
+        ("data/DATA94/orders.parquet", b"PAR1 and nothing else"),
     ]
-    # The damaged file is made up for the test.
-    files.append(("data/DATA9/orders.parquet", b"PAR1 and nothing else"))
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 50, 10**9])
+def test_file_size_changes_nothing(spark, awkward_dir, tmp_path, piece_bytes):
+    files = [*table_rows(awkward_dir, "shop_files"), *troublesome_files()]
+    tables = write_table(tmp_path, "shop_files", files)
     folder = write_tree(tmp_path / "a b", files) + "/data"
-    parsed, scanned = (read_shop_folders(spark, folder, large_bytes=size) for size in (10**9, 0))
+    read = read_shop_folders(spark, folder, piece_bytes=piece_bytes)
 
-    assert any(
-        path.endswith("DATA02/orders.parquet")
-        for path in scanned.rows["orders.parquet"].inputFiles()
-    )
-    assert_rows(scanned.files, rows_of(parsed.files))
-    for name in ("orders.parquet", "books.yaml"):
-        assert_rows(scanned.rows[name], rows_of(parsed.rows[name]))
-    # Spark's CSV reader turns a CRLF inside a quoted field into LF.
-    users = parsed.rows["users.csv"].withColumn(
-        "address", F.regexp_replace("address", "\r\n", "\n")
-    )
-    assert_rows(scanned.rows["users.csv"], rows_of(users))
+    statuses = list(folder_checks(tables))
+    assert [row[1:3] for row in statuses[-4:]] == [
+        *[("unreadable", "unreadable")] * 2, ("ok", "ok"), ("ok", "unreadable"),
+    ]
+    assert_rows(folder_status(read.files).drop("problems"), statuses)
+    for name in READERS:
+        shops = read_folders(tables).items()
+        expected = [(s, n, *row) for s, its in shops for n, row in enumerate(its.get(name) or [])]
+        assert_rows(read.rows[name], expected)
 
 
-def test_sharing_out_long_files_changes_nothing(spark, awkward_dir, tiny_tasks, tmp_path):
-    report = shop_folders.sales_report_from_files(spark, awkward_dir)
-    assert_rows(report, expected_reports(awkward_dir, tmp_path))
+def test_a_long_file_is_shared_among_tasks(spark, tmp_path):
+    folder = write_tree(tmp_path, [("long.csv", b"a,b\n" + b'1,"x\ny"\n22,z\n' * 300)])
+    pieces = read_csv_pieces(list_files(spark, folder), folder, piece_bytes=100)
+    tasks, longest = pieces.selectExpr("spark_partition_id() AS task", "content").selectExpr(
+        "count(DISTINCT task)", "max(length(content))"
+    ).first()
+    assert tasks > 1 and longest < 400
+
+
+def test_a_failing_disk_is_not_taken_for_a_damaged_file():
+    class Unplugged(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    storage = SimpleNamespace(open_input_file=lambda path: Unplugged(order_file([1])))
+    with pytest.raises(RuntimeError, match="connection reset"):
+        list(order_batches(StoredFile(storage, "orders.parquet")))
+
+
+def test_one_real_folder_is_printed(spark, awkward_dir, tmp_path):
+    folder = write_tree(tmp_path / "in", table_rows(awkward_dir, "shop_files")) + "/data"
+    index = shop_folders.sales_report_documents(spark, None, f"{tmp_path}/out", folder, "DATA1")
+    ((shop, path),) = index.select("dataset", "file_path").collect()
+    assert shop == "DATA1" and "Sales of DATA1" in (tmp_path / "out/documents" / path).read_text()
