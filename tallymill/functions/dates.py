@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import re
 import string
-from datetime import date, datetime
+from collections.abc import Sequence
 
-import pyarrow as pa
-from dateutil import parser
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 # Two-digit years stand for the hundred years from this one.
 PIVOT_YEAR = 1977
@@ -41,8 +38,41 @@ FREE_TEXT_FORMS = (
     r"(?<y5>\d{4})(?<m5>\d\d)(?<d5>\d\d)",
 )
 
-_ISO_CELL = r"^(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
-_US_CELL = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+_GAP = r"[\s\h]+"
+_STOP = r"[.,\s\h]+"
+_ORDINAL = "(?:st|nd|rd|th)?"
+_YEAR = r"(?:(?<y{0}0>\d{{4}})|['’](?<y{0}1>\d\d))"
+
+# Wordings that people type by hand, with groups named like those above.
+FURTHER_FORMS = (
+    # 4th of March 2024, 4. March 2024, 4 Mar '24
+    rf"(?<d6>\d\d?){_ORDINAL}{_STOP}(?:of{_GAP})?(?<m6>{_MONTH}){_STOP}{_YEAR.format(6)}",
+    # March 4th, 2024, Mar. 4 '24, Mar 4 10:15:00 UTC 2024
+    rf"(?<m7>{_MONTH}){_STOP}(?<d7>\d\d?){_ORDINAL}[,\s\h]+"
+    rf"(?:\d\d:\d\d:\d\d{_GAP}(?:[a-z]{{3,4}}{_GAP})?)?{_YEAR.format(7)}",
+    # 2024, Mar 4th
+    rf"(?<y8>\d{{4}}){_STOP}(?<m8>{_MONTH}){_STOP}(?<d8>\d\d?){_ORDINAL}(?!:)",
+    # 2024.03.04
+    r"(?<y9>\d{4})\.(?<m9>\d\d?)\.(?<d9>\d\d?)(?!\.\d)",
+    # 20240304T101500Z, 20240304101500
+    r"(?<y10>\d{4})(?<m10>\d\d)(?<d10>\d\d)(?:T\d{4}|T?[0-2]\d[0-5]\d[0-5]\d)Z?",
+    # 04Mar2024
+    rf"(?<d11>\d\d?)(?<m11>{_MONTH})(?<y11>\d{{4}}|\d\d)",
+)
+
+SHEET_LAYOUTS = ("YYYY-MM-DD", "M/D/YYYY", "YYYY-MM-DD hh:mm:ss")
+
+# The fields of a date layout. Any other character in it stands for itself.
+_LAYOUT_FIELDS = {
+    "YYYY": r"(?!0000)(?<Y>\d{4})",
+    "MM": r"(?<M>\d\d)",
+    "M": r"(?<M>\d\d?)",
+    "DD": r"(?<D>\d\d)",
+    "D": r"(?<D>\d\d?)",
+    "hh": r"(?<h>\d\d)",
+    "mm": r"(?<m>\d\d)",
+    "ss": r"(?<s>\d\d)",
+}
 
 
 def date_token(text: Column) -> Column:
@@ -50,18 +80,26 @@ def date_token(text: Column) -> Column:
     return F.regexp_extract(text, DATE_TOKEN, 0)
 
 
-def free_text_token(text: Column) -> Column:
-    """The first of ``FREE_TEXT_FORMS`` in the text as ``year-month-day``; ``--`` if there is none.
+def _found_fields(forms: Sequence[str]) -> str:
+    """The replacement ``year-month-day`` for a pattern in which one of ``forms`` may have matched.
 
-    One pass tries the forms in turn. The groups of all other forms stay empty, so each field is
-    the concatenation of its groups.
+    The groups of all other forms stay empty, so each field is the concatenation of its groups.
     """
+    groups = (re.findall(rf"<({field}\d+)>", "".join(forms)) for field in "ymd")
+    return "-".join("".join(f"${{{name}}}" for name in names) for names in groups)
+
+
+def free_text_token(text: Column) -> Column:
+    """The first of ``FREE_TEXT_FORMS`` in the text as ``year-month-day``; else ``--``."""
     searches = "|".join(f".*?(?<![a-z0-9]){form}(?![a-z0-9])" for form in FREE_TEXT_FORMS)
-    fields = (
-        "".join(f"${{{group}}}" for group in re.findall(rf"<({field}\d+)>", searches))
-        for field in "ymd"
-    )
-    return F.regexp_replace(text, f"(?is)^(?:{searches})?.*", "-".join(fields))
+    return F.regexp_replace(text, f"(?is)^(?:{searches})?.*", _found_fields(FREE_TEXT_FORMS))
+
+
+def further_token(text: Column) -> Column:
+    """The leftmost date as ``year-month-day`` if only ``FURTHER_FORMS`` read it; else ``--``."""
+    forms = rf"{'|'.join(FREE_TEXT_FORMS)}|(?<!\d[:.])(?:{'|'.join(FURTHER_FORMS)})"
+    search = f".*?(?:{DATE_TOKEN}|(?<![a-z0-9])(?:{forms})(?![a-z0-9]))"
+    return F.regexp_replace(text, f"(?is)^(?:{search})?.*", _found_fields(FURTHER_FORMS))
 
 
 def token_fields(token: Column) -> Column:
@@ -74,8 +112,8 @@ def _is_name(field: Column) -> Column:
     return field >= "A"
 
 
-def year_month_day(fields: Column) -> Column:
-    """Name a token's fields: month first, unless the first two fields rule that out."""
+def year_month_day(fields: Column, year_first: Column | bool = False) -> Column:
+    """Name a token's fields: month first, unless they or ``year_first`` rule that out."""
     first, second, third = fields[0], fields[1], fields[2]
     leading = first.cast("int")
 
@@ -83,7 +121,7 @@ def year_month_day(fields: Column) -> Column:
         return F.struct(year.alias("year"), month.alias("month"), day.alias("day"))
 
     return (
-        F.when((F.length(first) > 2) | (leading > 31), reading(first, second, third))
+        F.when((F.length(first) > 2) | (leading > 31) | year_first, reading(first, second, third))
         .when((leading > 12) | _is_name(second), reading(third, second, first))
         .otherwise(reading(third, first, second))
     )
@@ -105,43 +143,17 @@ def calendar_date(parts: Column, pivot_year: int = PIVOT_YEAR) -> Column:
     return midnight.cast("date")
 
 
-def sheet_timestamp(text: Column) -> Column:
-    """A Date cell written as ``YYYY-MM-DD``, ``YYYY-MM-DD hh:mm:ss`` or ``M/D/YYYY``."""
-    iso = F.when(text.rlike(_ISO_CELL), text).when(
-        text.rlike(_US_CELL), F.regexp_replace(text, _US_CELL, "$3-$1-$2")
-    )
-    return iso.try_cast("timestamp_ntz")
-
-
-def _guess_date(text: str, reader: parser.parser) -> date | None:
-    # A field that the text lacks is filled from the default, so two defaults expose it.
-    try:
-        one, other = (
-            reader.parse(text, default=default, fuzzy=True, ignoretz=True).date()
-            for default in (datetime(2000, 1, 1), datetime(2004, 3, 2))
-        )
-    except (ValueError, ArithmeticError):
-        return None
-    return one if one == other and FIRST_YEAR <= one.year <= LAST_YEAR else None
-
-
-def guessed_date(text: Column, pivot_year: int = PIVOT_YEAR) -> Column:
-    """A date in any wording that dateutil knows, provided year, month and day are all written.
-
-    This runs in Python. Pass null wherever the native expressions have an answer.
-    """
-
-    class FixedCentury(parser.parserinfo):
-        def convertyear(self, year: int, century_specified: bool = False) -> int:
-            if century_specified or year > 99:
-                return year
-            return (year - pivot_year) % 100 + pivot_year
+def _in_iso_form(text: Column, layout: str) -> Column:
+    parts = re.findall(f"(?s){'|'.join(_LAYOUT_FIELDS)}|.", layout)
+    given = [part[0] for part in parts if part in _LAYOUT_FIELDS]
+    if len(given) > len(set(given)) or not set(given) >= set("YMD"):
+        raise ValueError(f"the layout {layout!r} needs year, month and day, and no field twice")
+    pattern = "".join(_LAYOUT_FIELDS.get(part) or re.escape(part) for part in parts)
+    fields = (f"${{{field}}}" if field in given else "00" for field in "YMDhms")
+    iso = F.regexp_replace(text, rf"^{pattern}\z", "{}-{}-{} {}:{}:{}".format(*fields))
+    return F.when(text.rlike(rf"^{pattern}\z"), iso)
 
-    @F.arrow_udf(DateType())
-    def guess(texts: pa.Array) -> pa.Array:
-        reader = parser.parser(FixedCentury())
-        encoded = texts.dictionary_encode()
-        dates = [_guess_date(text, reader) for text in encoded.dictionary.to_pylist()]
-        return pa.array(dates, pa.date32()).take(encoded.indices)
 
-    return guess(text)
+def sheet_timestamp(text: Column, layouts: Sequence[str] = SHEET_LAYOUTS) -> Column:
+    """A Date cell, read by the first layout that fits it; null if none does or it is impossible."""
+    return F.coalesce(*(_in_iso_form(text, layout) for layout in layouts)).try_cast("timestamp_ntz")

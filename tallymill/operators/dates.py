@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import dates
 from tallymill.operators.columns import computed_once, derive
 
 
-def _with_steps(rows: DataFrame, source: str, name: str, pivot_year: int) -> DataFrame:
+def _with_found(rows: DataFrame, source: str) -> DataFrame:
     """Each step is a column of its own, so that every regular expression runs once per row."""
     text, token = F.col(source), F.col("_token")
-    rows = (
-        rows.withColumn("_token", dates.date_token(text))
-        .withColumn("_found", F.when(token != "", token).otherwise(dates.free_text_token(text)))
-        .withColumn("_fields", dates.token_fields(F.col("_found")))
-        .withColumn("_parts", dates.year_month_day(F.col("_fields")))
-    )
-    return computed_once(rows, name, dates.calendar_date(F.col("_parts"), pivot_year))
+    found = F.when(token != "", token).otherwise(dates.free_text_token(text))
+    return rows.withColumn("_token", dates.date_token(text)).withColumn("_found", found)
+
+
+def _with_found_date(
+    rows: DataFrame, name: str, pivot_year: int, year_first: Column | bool = False
+) -> DataFrame:
+    rows = rows.withColumn("_fields", dates.token_fields(F.col("_found")))
+    rows = rows.withColumn("_parts", dates.year_month_day(F.col("_fields"), year_first))
+    dated = computed_once(rows, name, dates.calendar_date(F.col("_parts"), pivot_year))
+    return dated.drop("_found", "_fields", "_parts")
 
 
 def with_date(
@@ -29,21 +33,20 @@ def with_date(
     A dashed or slashed date decides where there is one, and the declared free-text forms
     elsewhere. Time of day and zone are ignored.
     """
-    return _with_steps(rows, source, name, pivot_year).drop("_token", "_found", "_fields", "_parts")
+    return _with_found_date(_with_found(rows, source), name, pivot_year).drop("_token")
 
 
 def with_any_date(
     rows: DataFrame, source: str, name: str, pivot_year: int = dates.PIVOT_YEAR
 ) -> DataFrame:
-    """Like :func:`with_date`, with a guess for texts that are in no declared form.
+    """Like :func:`with_date`, but a date in a hand-typed wording counts if it is the text's first.
 
-    ``read_by`` says how each date was found: ``token``, ``free_text`` or ``guess``. An impossible
-    date in a declared form stays null rather than being bent into a possible one.
+    ``read_by`` says how each date was found: ``token``, ``free_text`` or, for such a wording,
+    ``guess``. Year, month and day must all be written, and an impossible date stays null.
     """
-    steps = _with_steps(rows, source, name, pivot_year)
-    undeclared = F.when(F.col("_fields").isNull(), F.col(source))
-    guessed = steps.withColumn("_guess", dates.guessed_date(undeclared, pivot_year))
-    read_by = f"""CASE WHEN _guess IS NOT NULL THEN 'guess'
-        WHEN `{name}` IS NOT NULL THEN if(_token = '', 'free_text', 'token') END"""
-    dated = derive(guessed, read_by=read_by, **{name: f"coalesce(`{name}`, _guess)"})
-    return dated.select(*rows.columns, name, "read_by")
+    found = _with_found(rows, source).withColumn("_further", dates.further_token(F.col(source)))
+    found = derive(found, _found="if(_further = '--', _found, _further)")
+    read_by = f"""CASE WHEN `{name}` IS NULL THEN NULL WHEN _further != '--' THEN 'guess'
+        WHEN _token = '' THEN 'free_text' ELSE 'token' END"""
+    dated = _with_found_date(found, name, pivot_year, year_first=F.col("_further") != "--")
+    return derive(dated, read_by=read_by).drop("_token", "_further")

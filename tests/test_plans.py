@@ -26,6 +26,10 @@ def test_orders_are_parsed_once_in_the_jvm_and_ranked_before_the_shuffle(spark,
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_hand_typed_dates_are_read_in_the_jvm(spark, awkward_dir):
+    assert "Python" not in plan_of(sales.order_dates_any_format(spark, awkward_dir))
+
+
 @pytest.mark.parametrize(
     "job", [outliers.outliers_grubbs, reports.anomaly_detail_pages, reports.annotated_series]
 )
