@@ -16,7 +16,7 @@ from tallymill.operators.joins import union_all
 from tallymill.operators.training import train_network
 from tallymill.plans.inputs import saved_network
 from tallymill.scratch import cached
-from tallymill.sources.images import read_image_files
+from tallymill.sources.images import decode_images, read_image_files
 from tallymill.sources.models import network_table
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source, spread
@@ -42,9 +42,23 @@ def _publish(output: Output, name: str, scans: DataFrame) -> dict[str, DataFrame
         )
 
 
-def decode_scan_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Decode the image files under ``folder``. Writes ``digit_scans`` and ``undecodable_files``."""
-    with cached(read_image_files(spark, folder)) as files:
+def decode_scan_files(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    target: str | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Decode the table ``scan_files``, or the image files under ``folder``, into pixel rows.
+
+    Writes ``digit_scans`` and ``undecodable_files``.
+    """
+    require_one_source(data_dir, folder)
+    if folder:
+        scans = read_image_files(spark, folder)
+    else:
+        stored = spread(read_table(spark, data_dir, "scan_files"))
+        scans = decode_images(stored.withColumnRenamed("file_id", "scan_id"))
+    with cached(scans) as files:
         return Output(spark, target, "decode_scan_files").write_all(
             digit_scans=files.where("pixels IS NOT NULL"),
             undecodable_files=files.where("pixels IS NULL").select("scan_id", "file_path"),

@@ -10,8 +10,13 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from tallymill.functions.text import parent_folder, uri_path
 from tallymill.operators.ranking import number_rows
+from tallymill.scratch import scratch_path
 from tallymill.sources import filesystem
-from tallymill.sources.files import list_files, visible
+from tallymill.sources.files import list_files, visible, with_content, write_files
+
+# The paths that Spark's file sources take for their own bookkeeping and pass over.
+_PASSED_OVER = r"(^|/)[._]|\._COPYING_(/|\z)"
+_FILES_PER_FOLDER = 100_000
 
 
 def _grey_or_rgb(data: Column, channels: Column) -> Column:
@@ -28,28 +33,53 @@ def _grey_or_rgb(data: Column, channels: Column) -> Column:
     return reorder(data, channels)
 
 
-def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder`` as scans, numbered by path; an undecodable one has null pixels.
-
-    Spark's source passes over empty files and names that start with an underscore. They are taken
-    from a listing, so that they too are reported as not decoded.
-    """
+def _decode_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` and ``image`` of the files that Spark finds and can decode."""
     prefix = filesystem.path_part(spark, folder).rstrip("/") + "/"
     images = spark.read.format("image").option("recursiveFileLookup", "true").load(folder)
-    decoded = images.select("image.*").where("height > 0").select(
-        F.substr(uri_path(F.col("origin")), F.lit(len(prefix) + 1)).alias("file_path"),
-        "height",
-        "width",
-        "nChannels",
-        "data",
-    )
-    listing = number_rows(visible(list_files(spark, folder)).select("file_path"), [], ["file_path"])
-    return listing.join(decoded, "file_path", "left").select(
-        F.col("place").alias("scan_id"),
+    path = F.substr(uri_path(F.col("image.origin")), F.lit(len(prefix) + 1))
+    return images.where("image.height > 0").select(path.alias("file_path"), "image")
+
+
+def _decode_contents(files: DataFrame) -> DataFrame:
+    """The ``image`` of each ``scan_id``, by way of plainly named copies in the scratch folder."""
+    spark = files.sparkSession
+    copies = scratch_path(spark, "images")
+    filesystem.make_folder(spark, copies)
+    name = f"concat(scan_id div {_FILES_PER_FOLDER}, '/', scan_id) AS file_path"
+    written = write_files(files.selectExpr(name, "content"), copies)
+    written.write.format("noop").mode("append").save()
+    scan_id = "bigint(substring_index(file_path, '/', -1)) AS scan_id"
+    return _decode_folder(spark, copies).selectExpr(scan_id, "image")
+
+
+def _scans(files: DataFrame) -> DataFrame:
+    return files.select(
+        "scan_id",
         "file_path",
         parent_folder(F.col("file_path")).alias("folder"),
-        "height",
-        "width",
-        F.expr("if(nChannels > 3, 3, nChannels) AS channels"),
-        _grey_or_rgb(F.col("data"), F.col("nChannels")).alias("pixels"),
+        "image.height",
+        "image.width",
+        F.expr("if(image.nChannels > 3, 3, image.nChannels) AS channels"),
+        _grey_or_rgb(F.col("image.data"), F.col("image.nChannels")).alias("pixels"),
     )
+
+
+def decode_images(files: DataFrame) -> DataFrame:
+    """Rows of ``scan_id``, ``file_path`` and ``content`` as scans; see :func:`read_image_files`."""
+    files = visible(files)
+    return _scans(files.drop("content").join(_decode_contents(files), "scan_id", "left"))
+
+
+def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder`` as scans, numbered by path; an undecodable one has null pixels.
+
+    The format is told from the content. Only files whose own name starts with a dot are left out.
+    """
+    listing = number_rows(visible(list_files(spark, folder)), [], ["file_path"])
+    listing = listing.selectExpr("place AS scan_id", "file_path", "size_bytes")
+    is_passed_over = F.col("file_path").rlike(_PASSED_OVER)
+    decoded = _decode_folder(spark, folder)
+    scans = _scans(listing.where(~is_passed_over).join(decoded, "file_path", "left"))
+    others = listing.where(is_passed_over)
+    return scans if others.isEmpty() else scans.union(decode_images(with_content(others, folder)))

@@ -1,4 +1,5 @@
 import struct
+import zlib
 from collections import Counter, defaultdict
 from random import Random
 
@@ -183,7 +184,7 @@ def test_image_files_are_decoded_or_set_aside(spark, awkward_dir, tmp_path):
     ]
     folder = write_tree(tmp_path / "in", files)
 
-    decoded = digits.decode_scan_files(spark, folder, f"{tmp_path}/out")
+    decoded = digits.decode_scan_files(spark, folder=folder, target=f"{tmp_path}/out")
     pixels = [255, 0, 0, 0, 128, 0, 1, 2, 3, 9, 9, 9, 0, 0, 0, 7, 8, 9]
     assert rows_of(decoded) == [(1, "a b/é+%41.bmp", "a b", 3, 2, 3, pixels)]
     assert_rows(
@@ -197,3 +198,43 @@ def test_image_files_are_decoded_or_set_aside(spark, awkward_dir, tmp_path):
     assert_rows(
         counts.select("folder", "folder_total", "skipped").distinct(), [("a b", 1, 0), ("", 0, 3)]
     )
+
+
+def test_no_name_or_folder_hides_an_image(spark, awkward_dir, tmp_path):
+    image = bitmap([[(255, 0, 0), (0, 128, 0)]])
+    names = ["x/a.bmp", "x/_b.bmp", "_y/c.bmp", ".z/d", "x/.hidden.bmp"]
+    folder = write_tree(tmp_path, [*((name, image) for name in names), ("x/_cut.bmp", image[:30])])
+    model = f"{awkward_dir}/digit_model.parquet"
+    counts = digits.digit_folder_count(spark, folder=folder, model=model)
+    totals = counts.select("folder", "folder_total", "skipped").distinct()
+    assert_rows(totals, [("x", 2, 1), ("_y", 1, 0), (".z", 1, 0)])
+
+
+@pytest.mark.tables("sf0.01")
+def test_every_whole_png_of_the_stored_files_is_decoded(spark, data_dir, tmp_path):
+    stored = {n: data for n, path, data in table_rows(data_dir, "scan_files") if "/." not in path}
+    scans = digits.decode_scan_files(spark, data_dir, str(tmp_path))
+    decoded = {scan.scan_id: scan for scan in scans.collect()}
+    set_aside = [n for n, _ in rows_of(spark.read.parquet(f"{tmp_path}/undecodable_files"))]
+    assert sorted([*decoded, *set_aside]) == sorted(stored) and len(set_aside) < len(stored) / 8
+    assert all(len(s.pixels) == s.height * s.width * s.channels for s in decoded.values())
+    for scan_id, data in stored.items():
+        if data.startswith(b"\x89PNG") and is_whole_png(data):
+            scan = decoded[scan_id]
+            assert struct.unpack(">II", data[16:24]) == (scan.width, scan.height)
+
+
+def is_whole_png(data, at=8):
+    end = at + 8 + int.from_bytes(data[at : at + 4])
+    is_sound = data[end : end + 4] == zlib.crc32(data[at + 4 : end]).to_bytes(4)
+    return is_sound and (data[at + 4 : end] == b"IEND" or is_whole_png(data, end + 4))
+
+
+@pytest.mark.tables("sf0.1")
+def test_with_enough_samples_every_trainer_labels_nine_in_ten(spark, data_dir):
+    tensors = slow.tensors_of(rows_of(digits.digit_network_train(spark, data_dir)))
+    assert held_out_accuracy(data_dir, tensors) >= 0.9
+    tested = digits.digit_train_and_score(spark, data_dir).where("source = 'test'")
+    assert tested.selectExpr("avg(int(digit = label))").first()[0] >= 0.9
+    chosen = digits.digit_classifier_tuning(spark, data_dir).where("chosen")
+    assert chosen.selectExpr("avg(int(predicted = label))").first()[0] >= 0.9
