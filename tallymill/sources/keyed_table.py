@@ -11,6 +11,14 @@ from tallymill.operators.joins import with_keys_in
 from tallymill.operators.ranking import keep_last
 from tallymill.sources import filesystem
 
+# A delivery that touches more zones than this is matched without listing them.
+_MAX_LISTED_ZONES = 10_000
+
+
+def hashed(*keys: str) -> str:
+    """A zone for keys that have no useful order."""
+    return f"pmod(xxhash64({', '.join(keys)}), {1 << 20})"
+
 
 class KeyedTable:
     """Numbered folders of changed rows; a key's row in the highest version is its current one.
@@ -20,6 +28,10 @@ class KeyedTable:
     Every ``snapshot_every`` versions the current rows are written out in full; readers start
     there, and older folders may then be expired. A table that never gets a key twice can be
     declared ``insert_only`` and is then read without a shuffle.
+
+    ``zone`` is a non-null integer expression over the key columns that reads are matched on, such
+    as the day of an order. Rows are stored in order of their zones, and a read that matches keys
+    skips every file and page whose range holds none of theirs.
     """
 
     def __init__(
@@ -30,6 +42,7 @@ class KeyedTable:
         keys: Sequence[str],
         insert_only: bool = False,
         snapshot_every: int = 64,
+        zone: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -37,6 +50,7 @@ class KeyedTable:
         self.keys = keys
         self.insert_only = insert_only
         self.snapshot_every = snapshot_every
+        self.zone = zone
 
     def versions(self) -> list[int]:
         return sorted({version for _, version in self._complete()})
@@ -56,14 +70,14 @@ class KeyedTable:
         folders += [self._folder("changes", v) for _, v in stored if v > base]
         rows = self._scan(folders)
         if folders and matching is not None:
-            rows = with_keys_in(rows, matching)
+            rows = with_keys_in(self._in_zones_of(matching, rows), matching)
         if len(folders) > 1 and not self.insert_only:
             rows = keep_last(rows, self.keys, ["version"])
-        return rows.where("NOT deleted").drop("deleted")
+        return rows.where("NOT deleted").drop("deleted", "zone")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote, with ``deleted`` true for the keys it removed."""
-        return self._scan([self._folder("changes", version)])
+        return self._scan([self._folder("changes", version)]).drop("zone")
 
     def commit(self, changes: DataFrame, version: int) -> DataFrame:
         """Store one row per changed key as ``version``, and return them as stored.
@@ -73,13 +87,25 @@ class KeyedTable:
         """
         if version not in self.versions():
             deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
-            typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema)
+            typed = self._typed(self.schema.names)
             rows = changes.selectExpr(*typed, f"{version}L AS version", deleted)
             self._write(rows, "changes", version)
             if (version + 1) % self.snapshot_every == 0:
                 self._write(self.read().selectExpr("*", "false AS deleted"), "snapshot", version)
         return self.changes(version)
 
+    def _typed(self, names: Sequence[str]) -> list[str]:
+        return [f"CAST({name} AS {self.schema[name].dataType.simpleString()})" for name in names]
+
+    def _in_zones_of(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        if not self.zone:
+            return rows
+        touched = keys.selectExpr(*self._typed(keys.columns)).selectExpr(self.zone).distinct()
+        zones = [f"{zone}L" for (zone,) in touched.take(_MAX_LISTED_ZONES + 1)]
+        if len(zones) > _MAX_LISTED_ZONES:
+            return rows
+        return rows.where(f"zone IN ({', '.join(zones)})" if zones else "false")
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:08d}"
 
@@ -90,10 +116,13 @@ class KeyedTable:
         return [(kind, int(version)) for kind, version in names]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        if self.zone:
+            zoned = rows.selectExpr("*", f"bigint({self.zone}) AS zone")
+            rows = zoned.repartitionByRange("zone", *self.keys).sortWithinPartitions("zone")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(kind, version))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("version", "long").add("deleted", "boolean")
-        rows = self.spark.read.schema(stored).parquet(*folders)
+        rows = self.spark.read.schema(stored.add("zone", "long")).parquet(*folders)
         return rows if folders else rows.limit(0)

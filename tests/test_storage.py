@@ -1,14 +1,19 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
+from tallymill.operators import upserts
 from tallymill.scratch import materialize, shared_folder
+from tallymill.sources import files
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.ordered import read_csv_in_order, read_parquet_in_order
+from tallymill.sources.outputs import Output
 from tests.conftest import settings
-from tests.support import assert_rows
+from tests.support import assert_rows, by_shop
 
 
 def changes(spark, rows):
@@ -42,6 +47,74 @@ def test_a_failed_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(table.read(), [("a", 1, 0)])
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a frame pass on while it is computed."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scans.apply(n) for n in range(scans.size())]
+    scans = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("open_table", "key"),
+    [
+        (upserts.order_table, "order_date"),
+        (upserts.customer_table, "phone"),
+        (upserts.book_table, "book_id"),
+        (upserts.point_table, "tab_id"),
+        (partial(upserts.fingerprint_table, schema="folder string, file_path string"), "folder"),
+    ],
+)
+def test_a_small_delivery_reads_a_small_part_of_the_table(spark, tmp_path, open_table, key):
+    table = open_table(spark, str(tmp_path))
+    value = "date_from_unix_date(int(id))" if key == "order_date" else "id"
+    columns = [f"{value if name == key else 'NULL'} AS {name}" for name in table.schema.names]
+    small_files = {"spark.sql.files.maxRecordsPerFile": 100, "spark.sql.adaptive.enabled": False}
+    with settings(spark, small_files):
+        stored = table.commit(spark.range(3000).selectExpr(*columns), 0)
+        delivery = spark.range(5, 3000, 1400).selectExpr(*columns).to(table.schema)
+        matched = table.read(matching=delivery.select(*table.keys))
+        assert len(stored.inputFiles()) >= 30 and matched.count() == 3
+        assert 3 <= rows_scanned(matched) <= 300
+
+
+def test_replacing_one_shop_never_touches_the_others(spark, tmp_path):
+    def shops(names, amount="1"):
+        dataset = f"explode(split('{names}', ' '))"
+        return spark.sql(f"SELECT {dataset} AS dataset, int({amount}) AS amount")
+
+    def files_of_s():
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("sums/dataset=S/*")}
+
+    output = Output(spark, str(tmp_path))
+    output.replace("sums", shops("S a/b"), "dataset", None)
+    before = files_of_s()
+    with pytest.raises(PySparkException, match="stopped"):
+        output.replace("sums", shops("a/b", "raise_error('stopped')"), "dataset", "a/b")
+    output.replace("sums", shops("a/b", "2"), "dataset", "a/b")
+    assert_rows(by_shop(spark, tmp_path / "sums"), [("S", 1), ("a/b", 2)])
+    output.replace("sums", shops("a/b").limit(0), "dataset", "a/b")
+    assert_rows(by_shop(spark, tmp_path / "sums"), [("S", 1)])
+    assert before and files_of_s() == before
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path, monkeypatch):
+    def refuse(uri):
+        raise ConnectionError(uri)
+
+    hadoop = spark._jsc.hadoopConfiguration()
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    monkeypatch.setattr(files.fs, "FileSystem", SimpleNamespace(from_uri=refuse))
+    try:
+        with pytest.raises(ConnectionError, match="^viewfs://cluster/data/my%20reports$"):
+            files.list_files(spark, "/data/my reports")
+    finally:
+        hadoop.set("fs.defaultFS", default)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path
