@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.scratch import cached
+from tallymill.scratch import cached, materialize
 from tallymill.sources import filesystem
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.outputs import Output
-from tallymill.sources.tables import SCHEMAS, read_table, require_one_source, spread
+from tallymill.sources.tables import SCHEMAS, read_table, require_one_source, spread, stored_bytes
 
 DEFAULT_BATCHES = 3
 
+# The session setting for how much input one batch takes, with its default.
+BATCH_BYTES = "spark.tallymill.batchBytes"
+_DEFAULT_BATCH_BYTES = 16 << 30
+
 
 class Feed:
-    """One input table as a stream of landing files. Attach sinks to ``rows``, then :meth:`run`."""
+    """One input table as a stream of landing files. Attach sinks to ``rows``, then :meth:`run`.
+
+    A table at rest is replayed in order of ``arrival``, in at least ``batches`` deliveries. A later
+    run with the same target replays the rows that the table has gained. It refuses a table that has
+    lost or changed rows, or whose new rows are too old for a job that needs them ``in_order``.
+    """
 
     def __init__(
         self,
@@ -29,6 +39,7 @@ class Feed:
         folder: str | None,
         batches: int,
         arrival: str = "received_at",
+        in_order: bool = False,
     ):
         require_one_source(data_dir, folder)
         if batches < 1:
@@ -39,10 +50,14 @@ class Feed:
         self._landing = folder or self.output.path("replay/landing")
         self._batches = batches
         self._arrival = arrival
+        self._in_order = in_order
+        self._batch_bytes = int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
         self._writers: list[DataStreamWriter] = []
-        if not folder:
-            self._stage_replay()
         reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+        if folder:
+            reader.option("maxBytesPerTrigger", self._batch_bytes)
+        else:
+            self._stage_replay()
         self.rows = reader.parquet(self._landing)
 
     def append_to(self, name: str, rows: DataFrame) -> None:
@@ -89,21 +104,45 @@ class Feed:
         )
 
     def _stage_replay(self) -> None:
-        """Cut the table into similar deliveries, once, so that a restart sees the same cuts."""
-        if not filesystem.exists(self.spark, self.output.path("replay")):
-            seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {self._arrival})"
-            levels = [n / self._batches for n in range(1, self._batches + 1)]
-            cuts = self._history.select(F.percentile_approx(F.expr(seconds), levels)).first()[0]
-            delivery = " + ".join(["0", *(f"int({seconds} > {cut})" for cut in (cuts or [])[:-1])])
-            with self.output.create_together("replay") as staging:
-                dealt = spread(self._history).withColumn("delivery", F.expr(delivery))
-                dealt.write.partitionBy("delivery").parquet(staging.path("waiting"))
-                filesystem.make_folder(self.spark, staging.path("landing"))
+        """Store what has not been replayed yet, so that a restart sees the same deliveries."""
+        filesystem.make_folder(self.spark, self._landing)
+        loads = len(filesystem.glob(self.spark, self.output.path("replay/load-*")))
+        if not loads:
+            self._stage(spread(self._history), stored_bytes(self._history), loads)
+        elif (gained := self._gained_rows()) is not None:
+            self._stage(gained, stored_bytes(gained), loads)
+
+    def _gained_rows(self) -> DataFrame | None:
+        reader = self.spark.read.schema(self._history.schema).option("recursiveFileLookup", "true")
+        staged = reader.parquet(self.output.path("replay"))
+        figures = "count(*)", "sum(decimal(xxhash64(*) >> 32))", f"max({self._arrival})"
+        now, before = (rows.selectExpr(*figures).first() for rows in (self._history, staged))
+        if tuple(now) == tuple(before):
+            return None
+        gained = materialize(self._history.exceptAll(staged))
+        count, earliest = gained.selectExpr("count(*)", f"min({self._arrival})").first()
+        if before[0] + count != now[0]:
+            raise ValueError("rows that were replayed have changed or gone: use a new target")
+        if self._in_order and before[2] and earliest <= before[2]:
+            raise ValueError("new rows arrived before ones that were replayed: use a new target")
+        return gained
+
+    def _stage(self, rows: DataFrame, size: int, load: int) -> None:
+        """Cut rows into deliveries of similar size by their time of arrival."""
+        deliveries = max(self._batches, math.ceil(size / self._batch_bytes))
+        seconds = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {self._arrival})")
+        levels = [n / deliveries for n in range(1, deliveries + 1)]
+        cuts = rows.select(F.percentile_approx(seconds, levels)).first()[0] or [0]
+        delivery = F.size(F.filter(F.lit(cuts), lambda cut: seconds > cut))
+        with self.output.create_together(f"replay/load-{load:06}") as staging:
+            dealt = rows.withColumn("delivery", F.format_string("%06d", delivery))
+            dealt.write.partitionBy("delivery").parquet(staging.folder)
 
     def _arrivals(self) -> Iterator[None]:
         if self._history is None or filesystem.glob(self.spark, f"{self._landing}/*"):
             yield
-        waiting = filesystem.glob(self.spark, self.output.path("replay/waiting/delivery=*"))
-        for number, path in sorted((int(path.rpartition("=")[2]), path) for path in waiting):
-            filesystem.rename(self.spark, path, f"{self._landing}/delivery-{number}")
+        waiting = filesystem.glob(self.spark, self.output.path("replay/load-*/delivery=*"))
+        for path in sorted(waiting):
+            load, delivery = path.replace("=", "-").split("/")[-2:]
+            filesystem.rename(self.spark, path, f"{self._landing}/{load}-{delivery}")
             yield

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators import manifests
+from tallymill.operators import manifests, upserts
 from tallymill.plans.files import DEFAULT_SALT
 from tallymill.scratch import cached
 from tallymill.sources.keyed_table import KeyedTable
@@ -25,9 +25,7 @@ def stream_file_manifest(
     """
     feed = Feed(spark, "stored_files", data_dir, target, folder, batches, arrival="modified_at")
     arriving = manifests.fingerprint_contents(feed.rows)
-    stored = KeyedTable(
-        spark, feed.output.path("fingerprints"), arriving.schema, ["folder", "file_path"]
-    )
+    stored = upserts.fingerprint_table(spark, feed.output.path("fingerprints"), arriving.schema)
     digests = KeyedTable(
         spark, feed.output.path("manifests"), manifests.MANIFEST_SCHEMA, ["folder"]
     )

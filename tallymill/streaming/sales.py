@@ -6,17 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.money import MONEY
 from tallymill.operators import books, customers, orders, sales, upserts
 from tallymill.operators.columns import derive
-from tallymill.operators.joins import union_all
-from tallymill.scratch import materialize
-from tallymill.sources.keyed_table import KeyedTable
+from tallymill.operators.joins import union_all, with_keys_in
+from tallymill.scratch import cached, materialize
+from tallymill.sources.keyed_table import KeyedTable, hashed
 from tallymill.sources.outputs import concurrently
 from tallymill.sources.tables import read_table
 from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 
 
+def _order_list(feed: Feed, name: str, like: DataFrame) -> KeyedTable:
+    path, zone = feed.output.path(name), upserts.BY_ORDER_ID
+    return KeyedTable(feed.spark, path, like.schema, ["order_id"], insert_only=True, zone=zone)
+
+
 def stream_clean_orders(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -26,16 +30,23 @@ def stream_clean_orders(
 ) -> DataFrame:
     """Keep ``clean_orders`` current; a late order replaces a stored repeat with a higher id.
 
-    Rows without a readable price or date are also appended to ``unreadable_orders``.
+    An order without a readable price or date is also listed, once, in ``unreadable_orders``.
     """
     feed = Feed(spark, "shop_orders", data_dir, target, folder, batches)
     parsed = orders.parse_orders(feed.rows)
-    clean = orders.first_orders(parsed)
-    table = KeyedTable(spark, feed.output.path("clean_orders"), clean.schema, orders.ORDER_KEY)
-    feed.upsert_into(table, clean)
-    feed.append_to("unreadable_orders", orders.unreadable_orders(parsed))
+    clean = upserts.order_table(spark, feed.output.path("clean_orders"))
+    unreadable = _order_list(feed, "unreadable_orders", orders.unreadable_orders(parsed))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        merges = (
+            partial(upserts.merge_orders, clean, batch, batch_id),
+            partial(upserts.insert_new, unreadable, orders.unreadable_orders(batch), batch_id),
+        )
+        concurrently(spark, merges)
+
+    feed.for_each_batch(parsed, update)
     feed.run()
-    return table.read().drop("version")
+    return clean.read().select(*orders.CLEAN_COLUMNS)
 
 
 def stream_merge_users(
@@ -76,12 +87,13 @@ def stream_daily_revenue(
         WHEN date_diff(date(received_at), order_date) > {int(open_days)} THEN 'late' END"""
     judged = derive(orders.parse_orders(feed.rows, "received_at"), reason=reason)
     on_time = upserts.order_table(spark, feed.output.path("orders"))
-    set_aside = KeyedTable(spark, feed.output.path("set_aside"), judged.schema, ["order_id"])
+    set_aside = _order_list(feed, "set_aside", judged)
     revenue = KeyedTable(
         spark,
         feed.output.path("daily_revenue"),
-        f"dataset string, order_date date, order_count bigint, revenue {MONEY}, late_orders bigint",
+        f"{sales.DAILY_REVENUE}, late_orders bigint",
         ["dataset", "order_date"],
+        zone=upserts.BY_DAY,
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +127,11 @@ def stream_bestsellers(
     titles = materialize(listed.select(*books.BOOK, "title", "authors"))
     stored = upserts.order_table(spark, feed.output.path("orders"))
     units = KeyedTable(
-        spark, feed.output.path("units"), "dataset string, book_id bigint, units bigint", books.BOOK
+        spark,
+        feed.output.path("units"),
+        "dataset string, book_id bigint, units bigint",
+        books.BOOK,
+        zone=hashed(*books.BOOK),
     )
     ranking = KeyedTable(
         spark,
@@ -128,8 +144,17 @@ def stream_bestsellers(
     def update(batch: DataFrame, batch_id: int) -> None:
         changes = upserts.merge_orders(stored, batch, batch_id)
         changed = upserts.add_to_totals(units, upserts.order_deltas(changes), batch_id)
-        best = sales.best_sellers(units.read(matching=changed.select("dataset")), count)
-        ranking.commit(best.join(titles, list(books.BOOK), "left"), batch_id)
+        leaders = ranking.read(matching=changed.select("dataset"), before=batch_id)
+        leaders = leaders.selectExpr(*books.BOOK, "units AS former")
+        with cached(leaders.join(changed, list(books.BOOK), "full")) as rivals:
+            contenders = rivals.selectExpr(*books.BOOK, "coalesce(units, former) AS units")
+            # Only where a leader lost units can a book that the batch left alone move up.
+            shaken = rivals.where("units < former").select("dataset")
+            if not shaken.isEmpty():
+                others = with_keys_in(units.read(), shaken).drop("version")
+                contenders = contenders.union(others).distinct()
+            best = sales.best_sellers(contenders, count)
+            ranking.commit(best.join(titles, list(books.BOOK), "left"), batch_id)
 
     feed.for_each_batch(orders.parse_orders(feed.rows.where("book_id IS NOT NULL")), update)
     feed.run()

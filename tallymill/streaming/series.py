@@ -12,16 +12,17 @@ from tallymill.operators import sheets
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.detectors import MovingAverage, ZScore, exceeds
 from tallymill.operators.groups import Groups, per_group
-from tallymill.operators.joins import HotGroups, broadcast_if_small, join_on, skew_join, union_all
+from tallymill.operators.joins import HotGroups, Lookup, join_on, skew_join, union_all
 from tallymill.operators.ranking import top_rows
 from tallymill.operators.series import estimated_statistics
 from tallymill.plans.inputs import POINT, SERIES
-from tallymill.scratch import cached
-from tallymill.sources.keyed_table import KeyedTable
+from tallymill.scratch import cached, materialize
+from tallymill.sources.keyed_table import KeyedTable, hashed
 from tallymill.sources.outputs import concurrently
 from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 
 _POINT_KEY = "sheet_id bigint, series string, row_id bigint"
+_BY_SHEET = hashed("sheet_id")
 
 
 def stream_series_statistics(
@@ -57,12 +58,13 @@ def stream_zscore_alerts(
     the order of their rows' ``received_at``.
     """
     alerting = f"past.n >= {int(min_history)} AND {exceeds('abs(z)', ZScore(limit).limit)}"
-    feed = Feed(spark, "mine_rows", data_dir, target, folder, batches)
+    feed = Feed(spark, "mine_rows", data_dir, target, folder, batches, in_order=True)
     history = KeyedTable(
         spark,
         feed.output.path("history"),
         f"sheet_id bigint, series string, stored {MOMENTS_TYPE}",
         SERIES,
+        zone=_BY_SHEET,
     )
     alerts = KeyedTable(
         spark,
@@ -110,13 +112,18 @@ def stream_moving_average_alerts(
     """Keep the moving-average ``alerts`` current, also when an earlier row arrives late.
 
     Only points whose window holds a new point are judged again; their alerts are added, corrected
-    or withdrawn. Of the stored ``points``, only those from just before a series' first new point
-    onwards are shuffled.
+    or withdrawn. A series that grows at its end needs only its last points, which ``tails`` holds.
+    The stored ``points`` are read just for the sheets with a late row.
     """
     detector = MovingAverage(window, distance)
     feed = Feed(spark, "mine_rows", data_dir, target, folder, batches)
     point = f"{_POINT_KEY}, measured_at timestamp_ntz, value double"
-    stored = KeyedTable(spark, feed.output.path("points"), point, POINT, insert_only=True)
+    stored = KeyedTable(
+        spark, feed.output.path("points"), point, POINT, insert_only=True, zone=_BY_SHEET
+    )
+    tail = "tail array<struct<row_id: bigint, measured_at: timestamp_ntz, value: double>>"
+    tail = f"sheet_id bigint, series string, {tail}"
+    tails = KeyedTable(spark, feed.output.path("tails"), tail, SERIES, zone=_BY_SHEET)
     alerts = KeyedTable(
         spark, feed.output.path("alerts"), f"{point}, average double, distance double", POINT
     )
@@ -128,20 +135,30 @@ def stream_moving_average_alerts(
         revised = marked.where(f"affected AND ({detector.flag} OR is_new IS NULL)")
         return derive(revised, deleted=f"NOT {detector.flag}")
 
-    def update(points: DataFrame, batch_id: int) -> None:
+    def context(points: DataFrame, batch_id: int) -> DataFrame:
+        """The stored points from a window before each series' first new point onwards."""
         starts = points.groupBy(*SERIES).agg(*named(start="min(row_id)"))
-        earlier = stored.read(before=batch_id).join(broadcast_if_small(starts), list(SERIES))
-        lead_in = top_rows(earlier.where("row_id < start"), SERIES, [F.desc("row_id")], window - 1)
-        context = union_all(lead_in, earlier.where("row_id > start")).select(*stored.schema.names)
-        with cached(union_all(derive(points, is_new="true"), context)) as stretch:
-            revisions = per_group(stretch, SERIES, ["row_id"], rejudge)
-            concurrently(
-                spark,
-                [
-                    partial(alerts.commit, revisions, batch_id),
-                    partial(stored.commit, points, batch_id),
-                ],
-            )
+        known = tails.read(matching=points.select(*SERIES), before=batch_id)
+        known = materialize(known.join(starts, list(SERIES)))
+        late = known.where("start < array_max(tail.row_id)").select(*SERIES, "start")
+        late = Lookup.measured(late)
+        earlier = late.join(stored.read(matching=late.rows.drop("start"), before=batch_id), SERIES)
+        return union_all(
+            known.where("start > array_max(tail.row_id)").selectExpr(*SERIES, "inline(tail)"),
+            top_rows(earlier.where("row_id < start"), SERIES, [F.desc("row_id")], window),
+            earlier.where("row_id > start"),
+        ).select(*stored.schema.names)
+
+    def update(points: DataFrame, batch_id: int) -> None:
+        with cached(union_all(derive(points, is_new="true"), context(points, batch_id))) as stretch:
+            last = top_rows(stretch, SERIES, [F.desc("row_id")], window).groupBy(*SERIES)
+            changes = {
+                alerts: per_group(stretch, SERIES, ["row_id"], rejudge),
+                tails: last.agg(*named(tail="collect_list(struct(row_id, measured_at, value))")),
+                stored: points,
+            }
+            commits = [partial(table.commit, rows, batch_id) for table, rows in changes.items()]
+            concurrently(spark, commits)
 
     feed.for_each_batch(sheets.points(feed.rows.drop("received_at")), update)
     feed.run()
