@@ -24,7 +24,7 @@ from tallymill.operators.detectors import (
     distance_score,
     mark_all,
 )
-from tallymill.operators.groups import Groups
+from tallymill.operators.groups import Groups, SplitGroups
 from tallymill.operators.joins import skew_join
 from tallymill.operators.series import (
     SeriesSet,
@@ -157,7 +157,12 @@ def with_chart_inputs(
     """
     smoothed = with_trend(with_local_mean(marked, groups), groups, trend_degree)
     marks = {f"date_by_{method}": f"max(by_{method})" for method in methods}
-    return groups.within("measured_at").totals(smoothed, **marks)
+    dates = groups.within("measured_at")
+    if not isinstance(groups, SplitGroups):
+        return dates.totals(smoothed, **marks)
+    # A summary of every date would be as large as the points, so only flagged dates get one.
+    flagged = marked.where(" OR ".join(f"by_{method}" for method in methods))
+    return dates.totals(smoothed, flagged, **marks).fillna(False, list(marks))
 
 
 def chart_points(prepared: DataFrame, methods: Sequence[str]) -> DataFrame:
@@ -181,7 +186,9 @@ def report_points(series: SeriesSet, settings: ReportSettings) -> DataFrame:
     """Every point with all that the report's tables and charts are made from."""
 
     def prepare(points: DataFrame, groups: Groups) -> DataFrame:
-        marked = mark_all(with_local_mean(points, groups), groups, settings.detectors())
+        # Whole series are sorted into row order first, and split ones last.
+        points = points if isinstance(groups, SplitGroups) else with_local_mean(points, groups)
+        marked = with_local_mean(mark_all(points, groups, settings.detectors()), groups)
         kept = ("point_no", "local_mean", *SHOWN_STATISTICS, *(f"by_{m}" for m in METHODS))
         marked = marked.select(*series.points.columns, *kept)
         return with_chart_inputs(marked, groups, METHODS, settings.trend_degree)

@@ -187,8 +187,7 @@ class Grubbs(Detector):
         # never stops among equals, and the value at which it fails is a fence.
         sides = [side for side in _BEYOND if self.side in (side, "both")]
         if isinstance(groups, SplitGroups):
-            for side in sides:
-                points = self._with_tail_fence(points, groups, side)
+            points = self._with_tail_fences(points, groups, sides)
         else:
             points = self._with_fences(points, groups, sides)
         beyond = {f"_beyond_{side}": "false" for side in _BEYOND}
@@ -212,24 +211,29 @@ class Grubbs(Detector):
             tested = with_grubbs_p(tested, groups, side, self.alpha, self.ddof)
         return groups.totals(points, tested, **self._fences(*sides))
 
-    def _with_tail_fence(self, points: DataFrame, groups: Groups, side: str) -> DataFrame:
-        """One fence of a long series, sorting only the quarter beyond the quartile.
+    def _with_tail_fences(self, points: DataFrame, groups: Groups, sides: list[str]) -> DataFrame:
+        """The fences of long series, from one sort of the quarters beyond the quartiles.
 
         The other points enter as one aggregate, the bulk. If the bulk's own extreme fails the test,
         no run gets past it. In the rare series where it passes, all points are sorted after all.
+        The low side is tested as the high side of the negated values.
         """
-        quartile, edge = ("q3", "_bulk.high") if side == "max" else ("q1", "_bulk.low")
-        in_tail = f"value {_BEYOND[side]} {quartile}"
-        points = with_quartiles(points, groups)
-        points = groups.totals(points, _bulk=moments_of(f"if({in_tail}, NULL, value)"))
-        at_edge = standard_score(edge, "_bulk", self.ddof)
-        holds = surely_insignificant(at_edge, "_bulk.n", self.alpha)
-        points = derive(points, _bulk=f"if({holds}, _bulk, NULL)")
-        tail = points.where(f"{in_tail} OR _bulk IS NULL")
-        tail = tail.select(*groups.keys, *groups.order, "value", "_bulk")
-        tested = with_grubbs_p(tail, groups, side, self.alpha, self.ddof, bulk="_bulk")
-        fenced = groups.totals(points, tested, **self._fences(side))
-        return derive(fenced, **{f"_fence_{side}": f"nvl(_fence_{side}, {edge})"}).drop("_bulk")
+        sign, in_tail = {"max": "", "min": "-"}, {"max": "value > q3", "min": "value < q1"}
+        bulks = {f"_bulk_{s}": moments_of(f"if({in_tail[s]}, NULL, {sign[s]}value)") for s in sides}
+        points = groups.totals(with_quartiles(points, groups), **bulks)
+        for bulk in bulks:
+            at_edge = standard_score(f"{bulk}.high", bulk, self.ddof)
+            holds = surely_insignificant(at_edge, f"{bulk}.n", self.alpha)
+            points = derive(points, **{bulk: f"if({holds}, {bulk}, NULL)"})
+        runs = ", ".join(f"'{s}', {sign[s]}value, {in_tail[s]}, _bulk_{s}" for s in sides)
+        runs = f"stack({len(sides)}, {runs}) AS (_side, value, _in_tail, _bulk)"
+        tails = points.selectExpr(*groups.keys, *groups.order, runs)
+        tails = tails.where("_in_tail OR _bulk IS NULL")
+        tested = with_grubbs_p(tails, groups.within("_side"), "max", self.alpha, self.ddof, "_bulk")
+        fences = {f"_fence_{s}": f"max(value) FILTER (WHERE _side = '{s}')" for s in sides}
+        fenced = groups.totals(points, tested.where(f"p_max >= {self.alpha}D"), **fences)
+        signed = {f"_fence_{s}": f"{sign[s]}nvl(_fence_{s}, _bulk_{s}.high)" for s in sides}
+        return derive(fenced, **signed).drop(*bulks)
 
 
 METHODS = tuple(kind.name for kind in (Iqr, ZScore, MovingAverage, Grubbs))
@@ -238,7 +242,9 @@ METHODS = tuple(kind.name for kind in (Iqr, ZScore, MovingAverage, Grubbs))
 def mark_all(points: DataFrame, groups: Groups, detectors: Iterable[Detector]) -> DataFrame:
     """Apply several detectors in one pass; each sees the whole series."""
     # Ordered by the sorts they need, the detectors' whole-series aggregates share one window.
+    # Split series take them all before they are sorted into row order.
     turns = (MovingAverage, Grubbs, ZScore, Iqr)
+    turns = (*turns[1:], turns[0]) if isinstance(groups, SplitGroups) else turns
     for detector in sorted(detectors, key=lambda each: turns.index(type(each))):
         points = detector.mark(points, groups)
     return points

@@ -129,8 +129,17 @@ class SplitGroups(Groups):
     def quantiles(self, rows, value, levels):
         present = rows.where(f"{value} IS NOT NULL")
         counts = present.groupBy(*self.keys, value).agg(*named(_copies="count(*)"))
-        counts = self.by(value).running(counts, "_through", "sum", "_copies")
-        counts = _attach(counts, present.groupBy(*self.keys).agg(*named(_n="count(*)")), self.keys)
+        blocks = self.by(value)._blocks(counts)
+        spans = derive(
+            blocks.groupBy(*self._block_keys).agg(*named(_held="sum(_copies)")),
+            _before=f"coalesce(sum(_held) {self._earlier_blocks}, 0)",
+            _n=f"sum(_held) {_over(self.keys)}",
+        )
+        # Only the few blocks that hold a wanted rank are looked into.
+        holds = (f"{q}D * (_n - 1) - _before BETWEEN -1 AND _held" for q in levels.values())
+        wanted = _attach(blocks, spans.where(" OR ".join(holds)), self._block_keys).where("_n > 0")
+        counts = self._inside_blocks.running(_one_per_task(wanted), "_through", "sum", "_copies")
+        counts = derive(counts, _through="_before + _through")
         picks = {}
         for name, level in levels.items():
             place = f"{level}D * (_n - 1)"

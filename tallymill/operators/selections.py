@@ -1,7 +1,7 @@
 """Answering many saved dashboard selections in one pass over the series.
 
-Each point is scored once per detector, whatever the number of requests. A request then only
-compares scores with its own threshold.
+A point is scored once by each detector that is asked of its series, whatever the number of
+requests. A request then only compares scores with its own threshold.
 """
 
 from __future__ import annotations
@@ -62,25 +62,46 @@ def rejected_requests(checked: DataFrame, addresses: DataFrame) -> DataFrame:
     return union_all(invalid, derive(strays, problem="'unknown series'"))
 
 
-def _candidates(points: DataFrame, groups: Groups) -> DataFrame:
-    """One row per point and wanted kind of score, if it passes the lowest bar set for that kind."""
-    # A Grubbs run removes a point if its own test and those of all more extreme points pass.
-    for side, opposite in (("max", "min"), ("min", "max")):
-        points = with_grubbs_p(points, groups, side, THRESHOLDS["grubbs"].high)
-        points = towards(groups, opposite).running(points, f"p_{side}", "max", f"p_{side}")
-    points = with_mean_and_std(with_quartiles(points, groups), groups)
+def _spread_scores(points: DataFrame, groups: Groups) -> DataFrame:
+    described = with_mean_and_std(with_quartiles(points, groups), groups)
+    score = f"if(detector = 'iqr', {IQR_SCORE}, abs({Z}))"
+    return derive(described.selectExpr("*", "inline(wanted)"), score=score)
+
+
+def _distance_scores(points: DataFrame, groups: Groups) -> DataFrame:
     recent = "collect_list(coalesce(value, double('NaN')))"
     points = groups.trailing(with_point_no(points, groups), "point_no", WINDOW.high, recent=recent)
     total = "aggregate(slice(recent, -window_rows, window_rows), 0D, (sum, x) -> sum + x)"
     average = f"if(size(recent) >= window_rows, nanvl({total} / window_rows, NULL), NULL)"
-    score = f"""CASE detector WHEN 'iqr' THEN {IQR_SCORE} WHEN 'zscore' THEN abs({Z})
-        WHEN 'moving_average' THEN {distance_score("average")}
-        ELSE 1 - least(if(side = 'min', NULL, p_max), if(side = 'max', NULL, p_min)) END"""
     kinds = computed_once(points.selectExpr("*", "inline(wanted)"), "average", average)
-    passing = derive(kinds, score=score).where(exceeds("score", "lowest_bar"))
-    return passing.select(
-        *groups.keys, *groups.order, "measured_at", "value", *_SCORE_KIND, "score"
-    )
+    return derive(kinds, score=distance_score("average"))
+
+
+def _grubbs_scores(points: DataFrame, groups: Groups) -> DataFrame:
+    # A Grubbs run removes a point if its own test and those of all more extreme points pass.
+    for side, opposite in (("max", "min"), ("min", "max")):
+        points = with_grubbs_p(points, groups, side, THRESHOLDS["grubbs"].high)
+        points = towards(groups, opposite).running(points, f"p_{side}", "max", f"p_{side}")
+    score = "1 - least(if(side = 'min', NULL, p_max), if(side = 'max', NULL, p_min))"
+    return derive(points.selectExpr("*", "inline(wanted)"), score=score)
+
+
+# A series goes only through the routes that its requests need.
+_ROUTES = {"spread": _spread_scores, "moving_average": _distance_scores, "grubbs": _grubbs_scores}
+_ROUTE = "if(detector IN ('iqr', 'zscore'), 'spread', detector)"
+
+
+def _candidates(series: SeriesSet, wanted: DataFrame) -> DataFrame:
+    """One row per point and wanted kind of score, if it passes the lowest bar set for that kind."""
+
+    def scored(route: str) -> DataFrame:
+        kinds = wanted.where(f"route = '{route}'").drop("route")
+        asked = skew_join(series.points, kinds, series.keys, "inner", series.long)
+        scores = series.with_points(asked).analyse(_ROUTES[route])
+        passing = scores.where(exceeds("score", "lowest_bar"))
+        return passing.select(*series.points.columns, *_SCORE_KIND, "score")
+
+    return union_all(*map(scored, _ROUTES))
 
 
 def answer_requests(checked: DataFrame, addresses: DataFrame, series: SeriesSet) -> DataFrame:
@@ -92,9 +113,10 @@ def answer_requests(checked: DataFrame, addresses: DataFrame, series: SeriesSet)
     kinds = kinds.groupBy(*series.keys, *_SCORE_KIND).agg(*named(lowest_bar="min(bar)"))
     # The controls allow 34 kinds of score, which bounds this list.
     kind_list = f"collect_list(struct({', '.join(_SCORE_KIND)}, lowest_bar))"
-    wanted = materialize(kinds.groupBy(*series.keys).agg(*named(wanted=kind_list)))
-    asked = series.with_points(skew_join(series.points, wanted, series.keys, "inner", series.long))
-    candidates = asked.analyse(_candidates)
+    routes = kinds.groupBy(*series.keys, *named(route=_ROUTE))
+    wanted = materialize(routes.agg(*named(wanted=kind_list)))
+    asked = skew_join(series.points, wanted, series.keys, "left_semi", series.long)
+    candidates = _candidates(series.with_points(materialize(asked)), wanted)
     candidates = materialize(candidates) if series.long else candidates
     addressed = derive(candidates, mine=_ADDRESSES)
     keys = ["sheet_id", "mine", *_SCORE_KIND]
