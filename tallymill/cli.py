@@ -10,6 +10,7 @@ import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,7 @@ from tallymill.plans import (
     reports,
     sales,
     series,
+    sheet_archive,
     shop_folders,
 )
 from tallymill.session import build_session
@@ -32,15 +34,17 @@ from tallymill.streaming import files as file_streams
 from tallymill.streaming import sales as sales_streams
 from tallymill.streaming import series as series_streams
 
-_BATCH = (sales, shop_folders, catalog, merges, files, series, outliers, reports, dashboard, digits)
+_SHEETS = (sheet_archive, series, outliers, reports, dashboard)
+_BATCH = (sales, shop_folders, catalog, merges, files, *_SHEETS, digits)
 _STREAMS = (sales_streams, catalog_streams, file_streams, series_streams, digit_streams)
+JOB_MODULES = (*_BATCH, *_STREAMS)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -80,10 +84,10 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, obj
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(command, job)
@@ -92,9 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
-    job = jobs()[options.job]
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = build_parser(modules).parse_args(argv)
+    job = jobs(modules)[options.job]
     try:
         arguments = _arguments(job, options)
         result = job(build_session(), **arguments)

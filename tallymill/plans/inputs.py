@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.network import Tensors
 from tallymill.operators import orders, sheets
+from tallymill.operators.columns import derive
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet
 from tallymill.sources.models import load_network
-from tallymill.sources.tables import read_table, spread, table_path, tasks_for_small
+from tallymill.sources.tables import (
+    SCHEMAS,
+    read_table,
+    require_columns,
+    spread,
+    table_path,
+    tasks_for_small,
+)
 
 SERIES = ("sheet_id", "series")
 POINT = (*SERIES, "row_id")
@@ -20,7 +28,11 @@ def read_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mine_rows").drop("received_at")
+    """The sheet rows. Where an import has read the dates by its own layouts, its reading holds."""
+    stored = spark.read.parquet(table_path(data_dir, "mine_rows"))
+    if "measured_at" in stored.columns:
+        stored = derive(stored, date_text="coalesce(string(measured_at), date_text)")
+    return require_columns(stored, SCHEMAS["mine_rows"], "mine_rows").drop("received_at")
 
 
 def sheet_series(rows: DataFrame) -> SeriesSet:

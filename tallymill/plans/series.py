@@ -8,31 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import series, sheets, trends
 from tallymill.plans.inputs import POINT, SERIES, read_series, read_sheet_rows, sheet_series
-from tallymill.sources.ordered import read_csv_in_order
 from tallymill.sources.outputs import Output, refuse_if
 from tallymill.sources.tables import spread
 
 
-def import_sheet_csv(
-    spark: SparkSession, path: str, target: str | None = None, sheet_id: int = 1
-) -> DataFrame:
-    """Turn one CSV sheet of any size into the table ``mine_rows.parquet``, for the other jobs.
-
-    The file is split among tasks, so its cells must not hold line breaks.
-    """
-    wide = read_csv_in_order(spark, path, multi_line=False).drop("file_path")
-    if sheets.DATE_HEADER not in wide.columns:
-        raise ValueError(f"{path} has no {sheets.DATE_HEADER} column")
-    rows = sheets.from_wide(wide, ["record_no"]).selectExpr(
-        "record_no AS row_id",
-        f"{int(sheet_id)}L AS sheet_id",
-        "date_text",
-        "cells",
-        "localtimestamp() AS received_at",
-    )
-    return Output(spark, target, "import_sheet_csv").write("mine_rows.parquet", rows)
-
-
 def mine_series(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,13 @@ def newest_exports(checked: DataFrame, count: int = 1) -> DataFrame:
     )
 
 
-def export_rows(readable: DataFrame) -> DataFrame:
-    """Readable exports as sheet rows. ``point_no`` is the record's place after the header."""
+def record_count() -> Column:
+    """How many rows :func:`export_rows` makes of a readable export."""
+    return F.size(csv_text.records(F.col("body")))
+
+
+def export_rows(readable: DataFrame, ids: Sequence[str] = ("tab_id", "export_id")) -> DataFrame:
+    """Readable exports as sheet rows with their ``ids``; ``point_no`` is the record's place."""
 
     def cell(name: Column, index: Column) -> Column:
         mine = F.when(name != sheets.DATE_HEADER, name)
@@ -45,12 +52,11 @@ def export_rows(readable: DataFrame) -> DataFrame:
             mine.alias("mine"), csv_text.unquote(F.get("fields", index)).alias("reading")
         )
 
-    ids = ("tab_id", "export_id")
     records = readable.withColumn("header", csv_text.header(F.col("body"))).select(
         *ids, "header", F.posexplode(csv_text.records(F.col("body"))).alias("place", "record")
     )
     # The cells of a long export are read by many tasks.
-    records = records.repartition("export_id", F.expr(f"place DIV {_RECORDS_PER_PIECE}"))
+    records = records.repartition(*ids, F.expr(f"place DIV {_RECORDS_PER_PIECE}"))
     date_field = F.expr(f"get(fields, int(array_position(header, '{sheets.DATE_HEADER}')) - 1)")
     return records.withColumn("fields", csv_text.raw_fields(F.col("record"))).select(
         *ids,

@@ -37,16 +37,6 @@ def test_strict_refuses_unreadable_cells(spark, awkward_dir, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
-def test_an_imported_csv_feeds_the_other_jobs(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text(
-        '"Pit, No. 4",Date\n"1,5",3/4/2024\n#N/A,\n"2,5",2024-03-06\n'
-    )
-    series.import_sheet_csv(spark, f"{tmp_path}/sheet.csv", f"{tmp_path}/tables")
-    points = series.mine_series(spark, f"{tmp_path}/tables", strict=True).where("series != 'total'")
-    expected = [("Pit, No. 4", n, value) for n, value in enumerate([1.5, None, 2.5])]
-    assert_rows(points.select("series", "point_no", "value"), expected)
-
-
 def test_a_wide_frame_becomes_series_with_a_total(spark):
     wide = spark.sql(
         "SELECT 1 AS n, '3/4/2024' AS Date, '1,5' AS `No. 4`, 2.25D AS `a``b`, NULL AS idle"
