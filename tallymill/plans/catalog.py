@@ -6,11 +6,14 @@ are numbered in the order of their paths.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import catalog
 from tallymill.operators.joins import union_all
 from tallymill.scratch import cached, materialize
+from tallymill.sources import filesystem, named_tables
 from tallymill.sources.dumps import parse_dumps, read_dump_files
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source, spread
@@ -67,6 +70,39 @@ def catalog_load(
     return output.read("catalog/summary", like=summary)
 
 
+def catalog_named_tables(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    target: str | None = None,
+    folder: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Publish the loaded catalogue as the tables ``book`` and ``summary``, for SQL to find by name.
+
+    Returns every book beside its year's figures. Without a ``namespace``, a new one is made.
+    Existing tables are never replaced. Each run stores its files in a new folder of ``target`` and
+    names them last, so a failed run publishes neither name and can be repeated.
+    """
+    run = f"catalog_{uuid.uuid4().hex}"
+    namespace = namespace or run
+    named_tables.require_free(spark, namespace, ("book", "summary"))
+    home = Output(spark, target, "catalog_named_tables").folder
+    files = Output(spark, filesystem.qualified(spark, f"{home}/{run}"))
+    books = catalog.accepted_books(catalog.with_violations(_parsed_dumps(spark, data_dir, folder)))
+    stored = files.write("book", books.withColumnsRenamed({"book_id": "id", "pub_year": "year"}))
+    files.write("summary", catalog.yearly_summary(stored.withColumnRenamed("year", "pub_year")))
+    paths = {name: files.path(name) for name in ("book", "summary")}
+    named_tables.publish(spark, namespace, files.folder, paths)
+
+    book, summary = (named_tables.table_name(namespace, name) for name in paths)
+    # Years have at most four digits, which bounds the summary.
+    return spark.sql(
+        f"""SELECT /*+ BROADCAST(s) */ id AS book_id, title, author, genre, publisher,
+            year AS pub_year, price, book_count, average_price_usd
+        FROM {book} JOIN {summary} s ON year = publication_year"""
+    )
+
+
 def catalog_load_with_quarantine(
     spark: SparkSession,
     data_dir: str | None = None,

@@ -5,7 +5,7 @@ import pytest
 from tallymill.operators import catalog as catalog_operators
 from tallymill.plans import catalog
 from tests.brute_force import catalog as slow
-from tests.support import assert_rows, table_rows, write_tree
+from tests.support import assert_rows, table_rows, write_table, write_tree
 
 
 def all_violations(dumps):
@@ -79,3 +79,32 @@ def test_load_with_quarantine(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/book").count() == len(books)
     set_aside = len(expected) - len(books) + list(dumps.values()).count(None)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == set_aside
+
+
+def test_named_tables(spark, data_dir):
+    books = loaded_books(data_dir)
+    years = {year: figures for year, *figures in slow.summary(books)}
+    expected = [(*record.book, *years[record.pub_year]) for record in books.values()]
+    assert_rows(catalog.catalog_named_tables(spark, data_dir), expected)
+
+
+def test_names_are_published_together_and_never_replaced(spark, tmp_path, monkeypatch):
+    tables, create = write_table(tmp_path, "catalog_dumps", []), spark.catalog.createTable
+
+    def publish():
+        return catalog.catalog_named_tables(spark, tables, f"{tmp_path}/it's out", namespace="shop")
+
+    def stop_at_summary(name, *rest):
+        if "summary" in name:
+            raise InterruptedError
+        create(name, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark.catalog, "createTable", stop_at_summary)
+        publish()
+    assert spark.catalog.listTables("shop") == []
+
+    assert publish().collect() == spark.sql("FROM shop.summary").collect() == []
+    assert spark.table("shop.book").columns == "id title author genre publisher year price".split()
+    with pytest.raises(FileExistsError, match="shop.book"):
+        publish()
