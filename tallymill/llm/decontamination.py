@@ -54,11 +54,21 @@ def _windows(templates: DataFrame, owner: str, window: int, stride: int) -> Data
     return starts.selectExpr(owner, "start", keys).where("key IS NOT NULL")
 
 
+def _possibly_in(index: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the index, which has at most 2 ** 21 words."""
+    word = "shiftrightunsigned(key, 43)"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in (0, 6, 12, 18))
+    bloom = derive(index, word=word).groupBy("word").agg(*named(bits=f"bit_or({mask})"))
+    probed = derive(windows, word=word).join(F.broadcast(bloom), "word")
+    return probed.where(f"(bits | {mask}) = bits").drop("word", "bits")
+
+
 def _alignments(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
     """Per document, the items that share a window with it, and where they would start in it."""
     index = _windows(items, "item", rule.window, 1).withColumnRenamed("start", "item_start")
     windows = _windows(with_template(texts), "doc", rule.window, rule.stride)
-    hits = Lookup.of(index).join(windows, ["key"])
+    index = Lookup.of(index)
+    hits = index.join(windows if index.fits else _possibly_in(index.rows, windows), ["key"])
     offsets = "collect_set(struct(item, start - item_start AS offset))"
     return hits.groupBy("doc").agg(*named(alignments=offsets))
 
@@ -129,12 +139,12 @@ def flag_contamination(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``contaminated``, and as ``matches`` the items ``(item_id, text)`` of ``benchmark`` found.
+    """Add ``contaminated``, and ``matches`` with the items ``(item_id, text)`` of ``benchmark``.
 
     Hashed windows of words and of templates are joined with those of the items, which are broadcast
-    if they are measured to fit. Each hit is then verified token by token under ``rule``. A match has
-    ``item_id``, ``item_tokens``, ``matched_tokens``, ``changed_slots`` and ``slot_consistency``, for
-    the place where the item agrees best.
+    if they are measured to fit; otherwise a Bloom filter thins the windows before the shuffle. Each
+    hit is then verified token by token under ``rule``. A match has ``item_id``, ``item_tokens``,
+    ``matched_tokens``, ``changed_slots`` and ``slot_consistency``, where the item agrees best.
 
     Null and empty texts and items match nothing. Long texts are searched whole. Repeated rows get
     the same result, and a repeated item is listed once. With an empty benchmark all documents are

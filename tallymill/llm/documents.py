@@ -1,4 +1,4 @@
-"""What the operators share: document keys, joining findings back, and batches of text."""
+"""What the operators share: reading, document keys, joining findings back, and batches of text."""
 
 from __future__ import annotations
 
@@ -8,11 +8,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import column_named, computed_once
 from tallymill.operators.joins import Lookup
+from tallymill.sources.tables import spread, table_path
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts; a single small file is shared among the cores first."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return spread(table) if len(table.inputFiles()) == 1 else table
 
 
 def text_of(text_column: str) -> Column:

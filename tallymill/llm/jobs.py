@@ -1,6 +1,6 @@
 """Each operator as a job over a folder of tables, with the settings used in production.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars) and ``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text, lang, source) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.decontamination import flag_contamination
-from tallymill.llm.documents import text_of
+from tallymill.llm.documents import read_texts, text_of
 from tallymill.llm.language import fit_language_model, predict_language
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.packing import Packer, pack_documents
@@ -19,7 +19,6 @@ from tallymill.llm.pii import ENTITIES, TERM, sanitise
 from tallymill.llm.quality import fit_quality_model, score_quality
 from tallymill.llm.sharding import assign_shards, with_slots
 from tallymill.llm.simhash import near_duplicate_groups
-from tallymill.sources.tables import spread, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -28,12 +27,6 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of texts; a single small file is shared among the cores first."""
-    table = spark.read.parquet(table_path(data_dir, name))
-    return spread(table) if len(table.inputFiles()) == 1 else table
-
-
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack with the production vocabulary, which lies in ``TOKENIZER_DIR`` by default.
 
@@ -66,7 +59,13 @@ def shard_plan(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFram
     )
     placed = with_slots(assign_shards(sized, ["lang", "source", "size"], "size", shards=shards))
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

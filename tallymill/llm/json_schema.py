@@ -57,7 +57,8 @@ def violations(value: str, schema: str) -> str:
 
     Value and schema are walked down together, one level per step. Without either there are none.
     """
-    root = f"struct('$' AS path, try_parse_json({value}) AS value, try_parse_json({schema}) AS rule)"
+    root = f"""struct(
+        '$' AS path, try_parse_json({value}) AS value, try_parse_json({schema}) AS rule)"""
     return f"""aggregate(
         sequence(0, coalesce(regexp_count({schema}, '"(properties|items)"'), 0)),
         struct(array({root}) AS nodes, cast(array() AS array<string>) AS faults),

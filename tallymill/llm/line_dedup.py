@@ -15,6 +15,8 @@ from tallymill.operators.columns import column_named, derive, named
 from tallymill.operators.joins import Lookup
 from tallymill.scratch import materialize
 
+MIN_CHARS = 10
+
 # Two lines one edit apart are equal outside one block. Blocks are laid over a ``base`` length, the
 # line's own or one less, and an extra character falls inside the block, so that both lines agree.
 _BLOCKS = """flatten(transform(array(length(line) - 1, length(line)), base -> transform(
@@ -25,6 +27,10 @@ _WHOLE_LINE = "array(struct(0 AS head, 0 AS tail, 0 AS base))"
 _CONTEXT = "xxhash64(block, left(line, block.head), right(line, block.tail))"
 
 
+def _counts(line: Column, min_chars: int) -> Column:
+    return F.length(F.btrim(line, F.lit(" \t\r"))) >= min_chars
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line, with its earliest place."""
     figures = named(place="min(place)", copies="count(*)", contexts="any_value(contexts)")
@@ -82,7 +88,7 @@ def _repeats(texts: DataFrame, max_edits: int, min_chars: int, min_near_chars: i
     blocks = _BLOCKS if max_edits == 1 else _WHOLE_LINE
     is_long = f"{max_edits} > 0 AND length(line) >= {min_near_chars}"
     lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = lines.where(rf"length(btrim(line, ' \t\r')) >= {min_chars}").selectExpr(
+    lines = lines.where(_counts(F.col("line"), min_chars)).selectExpr(
         "struct(doc, line_no) AS place",
         "struct(xxhash64(line) AS high, xxhash64(1, line) AS low) AS digest",
         f"if({is_long}, transform({blocks}, block -> {_CONTEXT}), array()) AS contexts",
@@ -104,10 +110,15 @@ def _without(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), rejoin))
 
 
+def has_full_line(text: Column, min_chars: int = MIN_CHARS) -> Column:
+    """Whether a text has a line that is long enough to count as a repeat."""
+    return F.exists(F.split(text, "\n"), lambda line: _counts(line, min_chars))
+
+
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 1,
-    min_chars: int = 10,
+    min_chars: int = MIN_CHARS,
     min_near_chars: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -123,8 +134,8 @@ def dedup_lines(
     line shares, which loses no match and suits lines of any length. With more, a line has about
     ``(2 * length) ** max_edits`` variants, which suits short lines only.
 
-    Null and empty texts pass unchanged, and a text that loses all lines becomes empty. Repeated rows
-    are one document and get the same result. An empty table stays empty.
+    Null and empty texts pass unchanged, and a text that loses all lines becomes empty. Repeated
+    rows are one document and get the same result. An empty table stays empty.
     """
     if max_edits < 0 or min_chars < 1:
         raise ValueError("max_edits must not be negative, and min_chars must be positive")

@@ -169,12 +169,14 @@ def _term_spans(rule: Disclosure) -> Column:
     return F.filter(words, lambda word: ~is_masked(word))
 
 
-def sanitise(docs: DataFrame, rule: Disclosure = Disclosure(), text_column: str = "text") -> DataFrame:
+def sanitise(
+    docs: DataFrame, rule: Disclosure = Disclosure(), text_column: str = "text"
+) -> DataFrame:
     """Add ``pii_spans`` and ``sanitised_text``, in which they are replaced.
 
     A span has ``kind``, ``start``, ``end`` and ``replacement``. Entities become ``[EMAIL]``,
-    ``[IP]``, ``[CARD]`` or ``[PHONE]``. In the texts that hold an entity, the words that disclose it
-    under ``rule`` are spans of the kind ``term``. All counts cover the whole corpus; words are
+    ``[IP]``, ``[CARD]`` or ``[PHONE]``. In the texts that hold an entity, the words that disclose
+    it under ``rule`` are spans of the kind ``term``. All counts cover the whole corpus; words are
     counted in each task before the shuffle, and copies of a text are examined once.
 
     Null and empty texts pass unchanged, without spans. Long texts are searched whole. Spans of

@@ -1,4 +1,4 @@
-"""A quality classifier that needs no labels: heuristics vote, and a linear model learns from them."""
+"""A quality classifier without labels: heuristics vote, and a linear model learns from them."""
 
 from __future__ import annotations
 

@@ -172,7 +172,8 @@ def drop_near_duplicates(
     groups = _groups(keyed_texts(docs, id_column, text_column), shingle_words, radius, shard_size)
     tally = groups.where("size > 1").groupBy("doc", "first").count()
     surplus = tally.where("doc != first OR count > 1").selectExpr("doc", "doc = first AS repeated")
-    wrapped = docs.select(document_key(id_column, text_column).alias("doc"), F.expr("struct(*) row"))
+    key = document_key(id_column, text_column)
+    wrapped = docs.select(key.alias("doc"), F.struct("*").alias("row"))
     judged = attach(wrapped, F.col("doc"), surplus, lambda found: {"repeated": found.repeated})
     once = judged.where("repeated").groupBy("doc").agg(*named(row="min_by(row, to_json(row))"))
     return judged.where("repeated IS NULL").select("row.*").union(once.select("row.*"))

@@ -28,12 +28,11 @@ def find_spans(
 ) -> Column:
     """The leftmost, non-overlapping matches of ``pattern`` whose ``replacement`` is not null."""
 
+    def offer(value: Column, i: Column) -> Column:
+        return F.struct(i.alias("i"), value.alias("value"), replacement(value).alias("by"))
+
     def chosen(matches: Column) -> Column:
-        offered = F.transform(
-            matches,
-            lambda value, i: F.struct(i.alias("i"), value.alias("value"), replacement(value).alias("by")),
-        )
-        return F.filter(offered, lambda match: match.by.isNotNull())
+        return F.filter(F.transform(matches, offer), lambda match: match.by.isNotNull())
 
     def strides(matches: Column) -> Column:
         """How far each match ends behind the one before."""
@@ -44,9 +43,10 @@ def find_spans(
         def span(match: Column, blocks: Column) -> Column:
             whole, rest = F.floor(match.i / _BLOCK).cast("int"), match.i % _BLOCK
             near = F.slice(steps, whole * _BLOCK + 1, rest + 1)
+            size = F.length(match.value)
             return let(
                 _total(F.concat(F.slice(blocks, 1, whole), near)),
-                lambda end: F.struct(F.lit(kind), end - F.length(match.value), end, match.value, match.by),
+                lambda end: F.struct(F.lit(kind), end - size, end, match.value, match.by),
             )
 
         firsts = F.sequence(F.lit(1), F.size(steps), F.lit(_BLOCK))
@@ -73,13 +73,12 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
     def rebuilt(wide: Column, ends: Column) -> Column:
         # With starts and ends sorted apart, text is uncovered from the i-th end to the next start.
-        pieces = F.transform(
-            spans,
-            lambda span, i: F.when(
-                ends[i] <= span.start, F.concat(between(wide, ends[i], span.start), span.replacement)
-            ),
-        )
-        return F.concat(F.array_join(pieces, ""), between(wide, F.array_max(ends), F.length(text)))
+        def piece(span: Column, i: Column) -> Column:
+            uncovered = between(wide, ends[i], span.start)
+            return F.when(ends[i] <= span.start, F.concat(uncovered, span.replacement))
+
+        rest = between(wide, F.array_max(ends), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
     # Four bytes per code point let a piece be cut out without scanning the text up to it.
     ends = F.sort_array(F.array_append(spans.end, 0))

@@ -48,7 +48,8 @@ def _calls(turns: DataFrame) -> DataFrame:
     """One row per call, with its ``place`` in the topological order of its turn."""
     # Arguments come as an object, or as a string that holds one.
     arguments = f"coalesce(try_parse_json({_field('arguments')}), {_field('arguments', 'variant')})"
-    parsed = f"""zip_with(texts, transform(texts, raw -> try_parse_json(raw)), (raw, body) -> struct(
+    bodies = "transform(texts, raw -> try_parse_json(raw))"
+    parsed = f"""zip_with(texts, {bodies}, (raw, body) -> struct(
         {_field("id")} AS call_id,
         {_field("name")} AS name,
         coalesce(to_json({arguments}), '{{}}') AS arguments,
@@ -155,8 +156,8 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     Nothing is dropped: what is malformed, invalid, repeated, unanswered, orphaned, in a cycle or
     dependent on a later turn is named in ``problems``. Of several calls or results with one id, the
     first are linked. A null text is empty, a null turn comes first, and null conversation ids form
-    one conversation. Tied turns are ordered by a hash of their content. Repeated rows stay repeated,
-    other columns are ignored, and an empty table stays empty.
+    one conversation. Tied turns are ordered by a hash of their content. Repeated rows stay
+    repeated, other columns are ignored, and an empty table stays empty.
     """
     turns = turns.selectExpr(
         "struct(conv_id) AS conversation",

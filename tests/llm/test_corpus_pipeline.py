@@ -22,7 +22,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
         61: "",
         62: f"{prose(62, 50)}\n{footer}",
         63: f"{prose(63, 50)}\n{footer.replace('club', 'clubs')}",
-        64: clean[1],
+        64: f"{clean[1]}\nYes.",
         65: f"{clean[41]} and a little more.",
         66: f"{prose(66, 50)} {question}",
     }
@@ -31,7 +31,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     for (_, stage), lost in zip(filters, [{*spam, 60, 61}, {64}, {65}, {66}], strict=True):
         before, docs = docs, materialize(stage(spark, docs, sample_dir()))
         assert docs.dtypes == before.dtypes
-        assert {row[0] for row in before.select("doc_id").subtract(docs[["doc_id"]]).collect()} == lost
+        gone = before.select("doc_id").subtract(docs.select("doc_id"))
+        assert {row.doc_id for row in gone.collect()} == lost
 
     kept = clean | {62: planted[62], 63: prose(63, 50)}
     assert sorted(map(tuple, docs.select("text", "doc_id", "n_chars").collect())) == sorted(

@@ -9,7 +9,8 @@ from tallymill.llm.documents import scramble
 from tallymill.llm.fingerprints import as_hex, fingerprint, likeness, phrase_signatures
 from tests.llm.corpus import documents, prose
 
-TEXTS = ["", "a", "aa", "ab", "a" * 500, "ab" * 300, "é😀\0" * 9, "", prose(1, 300), "a", prose(2, 9)]
+TEXTS = ["", "a", "aa", "ab", "a" * 500, "ab" * 300, "é😀\0" * 9, ""]
+TEXTS += [prose(1, 300), "a", prose(2, 9)]
 
 
 def mixed(number):
@@ -24,10 +25,12 @@ def parse(text):
         runs = [(r[0][0] + (len(r) << 32), r[0][1], sum(s[2] for s in r)) for r in runs]
         labels = [name % 2**64 for name, _, _ in runs]
         for _ in range(4):
-            bits = [0, *((a ^ b ^ (a ^ b) - 1).bit_length() - 1 for a, b in zip(labels, labels[1:]))]
+            differences = (a ^ b for a, b in zip(labels, labels[1:]))
+            bits = [0, *((d & -d).bit_length() - 1 for d in differences)]
             labels = [2 * bit + (label >> bit & 1) for bit, label in zip(bits, labels)]
         assert max(labels) < 6 and all(a != b for a, b in zip(labels, labels[1:]))
-        cuts = [0, *(i for i in range(2, len(runs) - 1) if labels[i - 1] < labels[i] > labels[i + 1])]
+        peaks = (i for i in range(2, len(runs) - 1) if labels[i - 1] < labels[i] > labels[i + 1])
+        cuts = [0, *peaks]
         symbols, level = [], level + 1
         for start, end in zip(cuts, [*cuts[1:], len(runs)]):
             name = mixed(sum(run[0] * (mixed(n) | 1) for n, run in enumerate(runs[start:end], 1)))

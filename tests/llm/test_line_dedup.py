@@ -81,7 +81,8 @@ def test_the_samples(spark):
 
 def test_odd_rows(spark):
     long, line = prose(1, 30_000), "a line that is long enough"
-    rows = [(None, line), (1, None), (2, ""), (3, long), (4, f"{long[:99_999]}#{long[99_999:]}\nok")]
+    edited = f"{long[:99_999]}#{long[99_999:]}"
+    rows = [(None, line), (1, None), (2, ""), (3, long), (4, f"{edited}\nok")]
     rows += [(5, f"\n{line}\nonly stated here\n")] * 2
     deduplicated = dedup_lines(documents(spark, rows).selectExpr("*", "0 AS removed_lines"))
     assert results(deduplicated) == {

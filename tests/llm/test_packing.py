@@ -43,7 +43,8 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths, min_cut):
     held = defaultdict(list, {sequence: [] for sequence in range(-(-sum(lengths) // 64))})
     for _, _, length, sequence, offset in pieces:
         assert sum(held[sequence]) == offset <= 64 - length
-        costs = [sum(map(packer.cost, other)) for other in held.values() if sum(other) + length <= 64]
+        roomy = [other for other in held.values() if sum(other) + length <= 64]
+        costs = [sum(map(packer.cost, other)) for other in roomy]
         assert sum(map(packer.cost, held[sequence])) == pytest.approx(min(costs))
         held[sequence].append(length)
 
@@ -76,7 +77,9 @@ def test_the_plan_holds_every_id_once_with_little_padding(spark):
     assert max(used) <= 4096 and sum(used) > 0.99 * 4096 * len(used)
 
 
-@pytest.mark.parametrize("name, by_word", [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_texts_come_back_from_the_padded_sequences(spark, name, by_word):
     docs = documents(spark, enumerate(ODD_TEXTS))
     pieces = pack_documents(docs, vocabulary(name), 2, Packer(128), by_word, pool_bytes=4000)

@@ -46,7 +46,7 @@ def test_the_plan_has_forty_even_shards_with_gapless_slots(spark):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_rows()}
     rows = jobs.shard_plan(spark, sample_dir()).collect()
     assert sorted(row[:4] for row in rows) == [
-        (doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in sorted(texts.items())
+        (n, len(text) + 16, zlib.crc32(text), "bytes") for n, text in sorted(texts.items())
     ]
     assert {row.shard for row in rows} == set(range(40))
     mean, largest = sum(row.size for row in rows) / 40, max(row.size for row in rows)

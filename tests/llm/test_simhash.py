@@ -43,7 +43,8 @@ def clouds(centres, size):
     rng = random.Random(9)
     values = [rng.getrandbits(64) for _ in range(centres)]
     while len(values) < size:
-        values.append(rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))))
+        start, flipped = rng.choice(values), rng.sample(range(64), rng.randint(1, 6))
+        values.append(start ^ sum(1 << bit for bit in flipped))
     return sorted(set(values))
 
 
@@ -54,7 +55,8 @@ def test_a_search_finds_exactly_the_values_within_the_radius(radius):
     probes = bk_trees.build((values % 4).astype(int), values)
     found = [pair for step in bk_trees.search(forest, probes, radius) for pair in zip(*step)]
     near = np.bitwise_count(probes["value"][:, None] ^ forest["value"]) <= radius
-    assert sorted(found) == [*zip(*np.nonzero(near & (probes["bucket"][:, None] == forest["bucket"])))]
+    same_bucket = probes["bucket"][:, None] == forest["bucket"]
+    assert sorted(found) == list(zip(*np.nonzero(near & same_bucket)))
 
 
 @given(st.sets(st.integers(0, 63), max_size=4), st.integers(0, 10**11))

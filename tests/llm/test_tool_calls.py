@@ -29,12 +29,14 @@ def result(call_id, content="ok"):
 def linked(spark, rows):
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     turns = turns.selectExpr("*", "1 AS place", "2 AS call_id", "3 AS message")
-    tools = spark.createDataFrame([("route", json.dumps(ROUTE))] * 2, "name string, parameters string")
+    schemas = [("route", json.dumps(ROUTE))] * 2
+    tools = spark.createDataFrame(schemas, "name string, parameters string")
     return link_tool_calls(turns, tools)
 
 
 def outline(messages):
-    return [(m.kind, m.call_id, *m.problems) for m in messages.orderBy("conv_id", "position").collect()]
+    in_order = messages.orderBy("conv_id", "position").collect()
+    return [(message.kind, message.call_id, *message.problems) for message in in_order]
 
 
 def test_schema_violations(spark):
@@ -78,7 +80,7 @@ def test_a_transcript_is_canonical_json(spark):
     messages = [
         {"role": "user", "content": rows[0][3]},
         {"role": "assistant", "tool_calls": [asked]},
-        {"role": "tool", "tool_call_id": "a", "name": "route", "content": {"b": [1, None], "a": "x"}},
+        dict(role="tool", tool_call_id="a", name="route", content={"b": [1, None], "a": "x"}),
     ]
     style = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
     assert transcripts(linked(spark, rows)).collect() == [
