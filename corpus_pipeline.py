@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import jobs
 from tallymill.llm.decontamination import flag_contamination
-from tallymill.llm.line_dedup import dedup_lines
+from tallymill.llm.documents import read_texts
+from tallymill.llm.line_dedup import dedup_lines, has_full_line
 from tallymill.llm.quality import fit_quality_model, score_quality
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.scratch import materialize
@@ -34,11 +35,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update ``n_chars``. A document that had no others goes."""
+    """Remove repeated lines and update ``n_chars``. A document left with mere scraps goes."""
     edited = F.size("removed_lines") > 0
     length = F.when(edited, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
-    remaining = dedup_lines(_wrapped(docs)).where(~edited | F.col("text").rlike(r"\S"))
+    remaining = dedup_lines(_wrapped(docs)).where(~edited | has_full_line(F.col("text")))
     return remaining.select(row.alias("row")).select("row.*")
 
 
@@ -49,7 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
-    flagged = flag_contamination(_wrapped(docs), jobs.read_texts(spark, sf_dir, "benchmark"))
+    flagged = flag_contamination(_wrapped(docs), read_texts(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("row.*")
 
 
@@ -69,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next."""
-    docs = jobs.read_texts(spark, sf_dir)
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
