@@ -24,7 +24,9 @@ _BLOCKS = """flatten(transform(array(length(line) - 1, length(line)), base -> tr
     head -> struct(head AS head, greatest(base - head - int(4 * sqrt(base)) - 1, 0) AS tail,
         base AS base))))"""
 _WHOLE_LINE = "array(struct(0 AS head, 0 AS tail, 0 AS base))"
-_CONTEXT = "xxhash64(block, left(line, block.head), right(line, block.tail))"
+_INSIDE = "substring({0}, block.head + 1, length({0}) - block.head - block.tail)"
+_OUTSIDE = "array(left({0}, block.head), right({0}, block.tail))"
+_CONTEXT = f"xxhash64(block, {_OUTSIDE.format('line')})"
 
 
 def _counts(line: Column, min_chars: int) -> Column:
@@ -50,23 +52,23 @@ def _candidates(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _variants(candidates: DataFrame, blocks: str, max_edits: int) -> DataFrame:
-    """The hashed variants of the candidate blocks, as ``place, variant``.
+    """The hashed variants of the candidate blocks, as ``place, block, variant``.
 
     Each edit cuts the rest of the block at some position and deletes the character there, or
     deletes none, which stands for a character that the other line has in addition.
     """
     chosen = f"filter({blocks}, (block, number) -> array_contains(blocks, number))"
-    inside = "substring(line, block.head + 1, length(line) - block.head - block.tail)"
-    opened = f"transform({chosen}, block -> struct({_CONTEXT} AS variant, {inside} AS rest))"
-    variants = candidates.selectExpr("place", f"inline({opened})")
+    opened = f"struct(block AS block, {_CONTEXT} AS variant, {_INSIDE.format('line')} AS rest)"
+    variants = candidates.selectExpr("place", f"inline(transform({chosen}, block -> {opened}))")
     for _ in range(max_edits):
         cuts = variants.selectExpr("*", "explode(sequence(0, length(rest))) AS position")
         variants = cuts.selectExpr("*", "explode(array(0, 1)) AS deleted").selectExpr(
             "place",
+            "block",
             "xxhash64(variant, left(rest, position)) AS variant",
             "substring(rest, position + deleted + 1) AS rest",
         )
-    return variants.selectExpr("place", "xxhash64(variant, rest) AS variant")
+    return variants.selectExpr("place", "block", "xxhash64(variant, rest) AS variant")
 
 
 def _near_repeats(candidates: DataFrame, blocks: str, max_edits: int) -> DataFrame:
@@ -80,7 +82,10 @@ def _near_repeats(candidates: DataFrame, blocks: str, max_edits: int) -> DataFra
     pairs = earliest.join(matched, ["variant"]).where("earlier < place").drop("variant").distinct()
     lines = Lookup.measured(candidates.select("place", "line"))
     pairs = lines.renamed("earlier", "original").join(lines.join(pairs, ["place"]), ["earlier"])
-    return pairs.where(f"levenshtein(line, original, {max_edits}) >= 0").select("place")
+    # Equal ends add nothing to the distance, which takes quadratic time to compute.
+    outsides, insides = (map(part.format, ("line", "original")) for part in (_OUTSIDE, _INSIDE))
+    is_near = f"{' = '.join(outsides)} AND levenshtein({', '.join(insides)}, {max_edits}) >= 0"
+    return pairs.where(is_near).select("place")
 
 
 def _repeats(texts: DataFrame, max_edits: int, min_chars: int, min_near_chars: int) -> DataFrame:
