@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallymill.llm import bk_trees
-from tallymill.llm.documents import attach, document_key, keyed_texts
+from tallymill.llm.documents import document_key, keyed_texts
 from tallymill.operators.columns import derive, named
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import Lookup, broadcast_if_small
@@ -172,8 +172,9 @@ def drop_near_duplicates(
     groups = _groups(keyed_texts(docs, id_column, text_column), shingle_words, radius, shard_size)
     tally = groups.where("size > 1").groupBy("doc", "first").count()
     surplus = tally.where("doc != first OR count > 1").selectExpr("doc", "doc = first AS repeated")
+    surplus = Lookup.of(surplus)
     key = document_key(id_column, text_column)
     wrapped = docs.select(key.alias("doc"), F.struct("*").alias("row"))
-    judged = attach(wrapped, F.col("doc"), surplus, lambda found: {"repeated": found.repeated})
-    once = judged.where("repeated").groupBy("doc").agg(*named(row="min_by(row, to_json(row))"))
-    return judged.where("repeated IS NULL").select("row.*").union(once.select("row.*"))
+    repeated = Lookup.measured(surplus.rows.where("repeated")).join(wrapped, ["doc"])
+    once = repeated.groupBy("doc").agg(*named(row="min_by(row, to_json(row))"))
+    return surplus.join(wrapped, ["doc"], "left_anti").union(once).select("row.*")
