@@ -219,6 +219,11 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_customers(dated, _accounts(spark, data_dir))
 
 
+def _by_shop(rows: DataFrame) -> DataFrame:
+    """Deal out a table with few rows per shop, so that the shops' files are written in parallel."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dataset")
+
+
 def publish_sales_report(
     output: Output,
     raw_orders: DataFrame,
@@ -239,17 +244,20 @@ def publish_sales_report(
         accounts, totals = concurrently(output.spark, stores)
         best = materialize(sales.leaders(totals))
         days, best_days = (rows.where("order_date IS NOT NULL") for rows in (totals, best))
-        plans = {
-            "key_figures": lambda: sales.key_figures(totals, best, accounts, listings, *shops),
-            "top_days": lambda: best_days.select("dataset", "place", "order_date", "revenue"),
-            "daily_revenue": lambda: days.select("dataset", "order_date", "order_count", "revenue"),
-            "unreadable_orders": lambda: orders.unreadable_orders(parsed).distinct(),
+        tables = {
+            "top_days": _by_shop(best_days.select("dataset", "place", "order_date", "revenue")),
+            "daily_revenue": _by_shop(days["dataset", "order_date", "order_count", "revenue"]),
+            "unreadable_orders": orders.unreadable_orders(parsed)
+            .distinct()
+            .hint("rebalance", "dataset"),
         }
 
-        def publish(name: str) -> DataFrame:
-            return output.replace(name, plans[name](), "dataset", dataset)
+        def publish_figures() -> DataFrame:
+            figures = sales.key_figures(totals, best, accounts, listings, *shops)
+            return output.replace("key_figures", _by_shop(figures), "dataset", dataset)
 
-        return concurrently(output.spark, [partial(publish, name) for name in plans])[0]
+        others = (partial(output.overwrite, *table, "dataset", dataset) for table in tables.items())
+        return concurrently(output.spark, [publish_figures, *others])[0]
 
 
 def sales_report(

@@ -29,7 +29,7 @@ class KeyedTable:
     there, and older folders may then be expired. A table that never gets a key twice can be
     declared ``insert_only`` and is then read without a shuffle.
 
-    ``zone`` is a non-null integer expression over the key columns that reads are matched on, such
+    ``zone`` is an integer expression over the key columns that reads are matched on, such
     as the day of an order. Rows are stored in order of their zones, and a read that matches keys
     skips every file and page whose range holds none of theirs.
     """
@@ -50,7 +50,7 @@ class KeyedTable:
         self.keys = keys
         self.insert_only = insert_only
         self.snapshot_every = snapshot_every
-        self.zone = zone
+        self.zone = zone and f"nvl({zone}, 0L)"
 
     def versions(self) -> list[int]:
         return sorted({version for _, version in self._complete()})
@@ -117,7 +117,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         if self.zone:
-            zoned = rows.selectExpr("*", f"bigint({self.zone}) AS zone")
+            zoned = rows.selectExpr("*", f"{self.zone} AS zone")
             rows = zoned.repartitionByRange("zone", *self.keys).sortWithinPartitions("zone")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(kind, version))

@@ -38,7 +38,7 @@ def refuse_if(strict: bool, unreadable: DataFrame) -> DataFrame:
 class Output:
     """Tables under ``target``, or under a new folder in the shared scratch space without one.
 
-    Every write returns the table as stored, so later steps build on what was published instead
+    A write returns the table as stored, so later steps build on what was published instead
     of computing it again.
     """
 
@@ -72,16 +72,27 @@ class Output:
         # A folder name cannot tell the empty text from null.
         return self.read(name, rows).fillna({column: ""}).select(*rows.columns)
 
-    def replace(self, name: str, rows: DataFrame, column: str, value: str | None) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame, column: str, value: str | None) -> None:
         """Replace one ``value``'s subfolder of a partitioned table, or all if it is None.
 
-        The subfolder is replaced even by no rows, and no other is touched. Returns the new rows.
+        The subfolder is replaced even by no rows, and no other is touched.
         """
         if value is None:
-            return self.write_partitioned(name, rows.hint("rebalance", column), column)
-        part = f"{name}/{filesystem.partition_folder(self.spark, column, value)}"
-        stored = self.write(part, rows.drop(column))
-        return stored.withColumn(column, F.lit(value)).select(*rows.columns)
+            writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+        else:
+            writer = rows.drop(column).write
+        writer.mode("overwrite").parquet(self.path(self._part(name, column, value)))
+
+    def replace(self, name: str, rows: DataFrame, column: str, value: str | None) -> DataFrame:
+        """Like :meth:`overwrite`, returning the new rows as stored."""
+        self.overwrite(name, rows, column, value)
+        stored = self.read(self._part(name, column, value), rows)
+        return stored.fillna({column: value or ""}).select(*rows.columns)
+
+    def _part(self, name: str, column: str, value: str | None) -> str:
+        if value is None:
+            return name
+        return f"{name}/{filesystem.partition_folder(self.spark, column, value)}"
 
     @contextmanager
     def create_together(self, name: str) -> Iterator[Output]:
