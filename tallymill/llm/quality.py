@@ -150,7 +150,7 @@ def fit_quality_model(
     distinct = texts.select(F.approx_count_distinct("text", 0.02)).first()[0]
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(distinct)) < training_texts).distinct()
     trainer = LogisticRegression(
-        weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4
+        weightCol="weight", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
     )
     with cached(_examples(_with_votes(per_core(drawn), labellers), labels)) as examples:
         scorer = trainer.fit(examples)
