@@ -57,7 +57,7 @@ def _header_end(file: io.BufferedReader) -> int:
     return 0
 
 
-def _survey(raw: io.RawIOBase, block: dict) -> Iterator[dict]:
+def _quote_states(raw: io.RawIOBase, block: dict) -> Iterator[dict]:
     file, start = io.BufferedReader(raw), block["start"]
     first, end = _line_start(file, start), _line_start(file, start + block["size_bytes"])
     file.seek(first)
@@ -78,11 +78,11 @@ def _ranges(listing: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
     blocks = derive(blocks, size_bytes=f"least({piece_bytes}L, file_bytes - start)")
     found = "first bigint, gets_quoted boolean, stays_quoted boolean, header_end bigint"
     in_order = "sort_array(collect_list(struct(first, start, gets_quoted, stays_quoted)))"
-    surveyed = map_files(blocks, folder, _survey, found).groupBy(*files.columns)
-    surveyed = surveyed.agg(*named(blocks=in_order, header_end="max(header_end)"))
+    scanned = map_files(blocks, folder, _quote_states, found).groupBy(*files.columns)
+    scanned = scanned.agg(*named(blocks=in_order, header_end="max(header_end)"))
     is_usable = "cut = 0 OR cut >= header_end AND cut < file_bytes"
     sized = "struct(cut AS piece, coalesce(get(cuts, i + 1), file_bytes) - cut AS size_bytes)"
-    return derive(surveyed, cuts=f"filter({_CUTS}, cut -> {is_usable})").selectExpr(
+    return derive(scanned, cuts=f"filter({_CUTS}, cut -> {is_usable})").selectExpr(
         *files.columns, "header_end", f"inline(transform(cuts, (cut, i) -> {sized}))"
     )
 

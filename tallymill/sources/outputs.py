@@ -11,7 +11,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.scratch import scratch_path
 from tallymill.sources import filesystem
