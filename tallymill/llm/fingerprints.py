@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.documents import let, list_array, scramble, text_of, text_slices
+from tallymill.llm.documents import (
+    bound_python_batches,
+    let,
+    list_array,
+    scramble,
+    text_of,
+    text_slices,
+)
 from tallymill.operators.columns import column_named
 
 _SLICE_BYTES = 128 << 10
@@ -101,6 +108,7 @@ def phrase_signatures(
                 yield pa.record_batch([ids.take(text), *columns], names=names)
                 ids = ids[len(texts) :]
 
+    bound_python_batches(docs.sparkSession)
     texts = docs.select(column_named(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     return texts.mapInArrow(parse, f"doc_id {texts.dtypes[0][1]}, {_PHRASE}")
 

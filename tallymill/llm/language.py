@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.documents import per_core, text_of
+from tallymill.llm.documents import bound_python_batches, per_core, text_of
 from tallymill.operators.columns import column_named
 from tallymill.operators.ranking import top_rows
 from tallymill.scratch import materialize
@@ -163,6 +163,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_column: str = "
         score = known * np.clip((values.max(axis=1) + 1) / 2, 0, 1).round(4)
         return pa.record_batch({"lang_pred": best, "score": score}).to_struct_array()
 
+    bound_python_batches(docs.sparkSession)
     text = text_of(text_column)
-    verdict = F.arrow_udf(predict, "lang_pred string, score double")(text, text.rlike(_LETTER))
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    predicted = F.arrow_udf(predict, "lang_pred string, score double")(text, text.rlike(_LETTER))
+    return docs.withColumns({name: predicted[name] for name in ("lang_pred", "score")})

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallymill.llm.documents import list_array, per_core, text_of, text_slices
+from tallymill.llm.documents import (
+    bound_python_batches,
+    list_array,
+    per_core,
+    text_of,
+    text_slices,
+)
 from tallymill.llm.word_shapes import FEATURES, SIGNALS, Words
 from tallymill.scratch import cached
 
@@ -36,7 +42,7 @@ MAX_LABELLERS = 12
 _POOR, _ABSTAIN, _GOOD = range(3)
 # Imagined votes (poor, abstain, good) on poor and on good texts. They say which class is which.
 _PRIOR_VOTES = np.array([[2.0, 1.0, 2.0], [0.1, 1.0, 9.0]])
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -132,7 +138,7 @@ def fit_quality_model(
     training_texts: int = 10_000,
     text_column: str = "text",
 ) -> QualityModel:
-    """Estimate the labellers' accuracies on all documents, and train the scorer on their verdict.
+    """Estimate the labellers' accuracies on all documents, and train the scorer on the result.
 
     ``labellers`` may use ``text`` and the signals of :mod:`word_shapes`. The scorer is a logistic
     regression on a hash sample of distinct texts, whose expected size ``training_texts`` bounds.
@@ -140,6 +146,7 @@ def fit_quality_model(
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"give 1 to {MAX_LABELLERS} labellers")
+    bound_python_batches(docs.sparkSession)
     texts = docs.select(text_of(text_column).alias("text")).where(r"text RLIKE r'(?U)\S'")
     tally = sorted(_with_votes(texts, labellers).groupBy("votes").count().collect())
     if not tally:
@@ -166,6 +173,7 @@ def score_quality(
     Null and blank texts score 0. Equal texts score alike, long ones are read whole, and an empty
     table stays empty.
     """
+    bound_python_batches(docs.sparkSession)
     weights, intercept = model.weights, model.intercept
 
     def score(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallymill.llm import bk_trees
-from tallymill.llm.documents import document_key, keyed_texts
+from tallymill.llm.documents import bound_python_batches, document_key, keyed_texts
 from tallymill.operators.columns import derive, named
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import Lookup, broadcast_if_small
@@ -119,6 +119,7 @@ def hamming_links(values: DataFrame, radius: int, shard_size: int = 4096) -> Dat
 
 def _groups(texts: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
     """Every row's ``doc``, its ``fingerprint`` and the ``first`` document of its group."""
+    bound_python_batches(texts.sparkSession)
     signed = texts.select("doc", simhash(F.col("text"), shingle_words).alias("fingerprint"))
     signed = materialize(signed)
     values = signed.groupBy("fingerprint").agg(*named(first="min(doc)", size="count(*)"))
