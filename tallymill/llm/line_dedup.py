@@ -26,7 +26,11 @@ _BLOCKS = """flatten(transform(array(length(line) - 1, length(line)), base -> tr
 _WHOLE_LINE = "array(struct(0 AS head, 0 AS tail, 0 AS base))"
 _INSIDE = "substring({0}, block.head + 1, length({0}) - block.head - block.tail)"
 _OUTSIDE = "array(left({0}, block.head), right({0}, block.tail))"
-_CONTEXT = f"xxhash64(block, {_OUTSIDE.format('line')})"
+
+# What lies outside a block, hashed. With four bytes per character, it is cut out without a scan.
+_WIDE = "encode(line, 'UTF-32')"
+_CONTEXT = """xxhash64(block, substring(wide, 1, 4 * block.head),
+    substring(wide, length(wide) - 4 * block.tail + 1))"""
 
 
 def _counts(line: Column, min_chars: int) -> Column:
@@ -59,6 +63,7 @@ def _variants(candidates: DataFrame, blocks: str, max_edits: int) -> DataFrame:
     """
     chosen = f"filter({blocks}, (block, number) -> array_contains(blocks, number))"
     opened = f"struct(block AS block, {_CONTEXT} AS variant, {_INSIDE.format('line')} AS rest)"
+    candidates = derive(candidates, wide=_WIDE)
     variants = candidates.selectExpr("place", f"inline(transform({chosen}, block -> {opened}))")
     for _ in range(max_edits):
         cuts = variants.selectExpr("*", "explode(sequence(0, length(rest))) AS position")
@@ -93,7 +98,7 @@ def _repeats(texts: DataFrame, max_edits: int, min_chars: int, min_near_chars: i
     blocks = _BLOCKS if max_edits == 1 else _WHOLE_LINE
     is_long = f"{max_edits} > 0 AND length(line) >= {min_near_chars}"
     lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = lines.where(_counts(F.col("line"), min_chars)).selectExpr(
+    lines = derive(lines.where(_counts(F.col("line"), min_chars)), wide=_WIDE).selectExpr(
         "struct(doc, line_no) AS place",
         "struct(xxhash64(line) AS high, xxhash64(1, line) AS low) AS digest",
         f"if({is_long}, transform({blocks}, block -> {_CONTEXT}), array()) AS contexts",
