@@ -149,6 +149,7 @@ def pack_documents(
         for load in _loads(batches, 2 * pool_bytes):
             pieces = _pack(load, worker["encoder"], packer, end_id, first_sequence)
             first_sequence = pieces["sequence_id"].max() + 1
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch(pieces)
 
     texts = keyed_texts(docs, id_column, text_column).select("doc.*", "text")

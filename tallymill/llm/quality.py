@@ -159,7 +159,8 @@ def fit_quality_model(
     trainer = LogisticRegression(
         weightCol="weight", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
     )
-    with cached(_examples(_with_votes(per_core(drawn), labellers), labels)) as examples:
+    # The shuffle parts the two Python steps. In one task they would need two lasting workers.
+    with cached(_examples(per_core(_with_votes(drawn, labellers)), labels)) as examples:
         scorer = trainer.fit(examples)
     accuracies = dict(zip(labellers, labels.accuracies().tolist()))
     return QualityModel(scorer.coefficients.toArray(), scorer.intercept, accuracies)
