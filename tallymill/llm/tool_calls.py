@@ -174,14 +174,14 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         _result_messages(results, links),
     )
     numbered = per_group(
-        messages,
-        ["conversation"],
+        derive(messages, conv_id="conversation.conv_id").drop("conversation"),
+        ["conv_id"],
         ["place"],
         lambda part, groups: groups.position(part, "position"),
-        HotGroups.find(turns, ["conversation"]),
+        HotGroups.find(turns.select("conversation.*"), ["conv_id"]),
     )
     return numbered.select(
-        "conversation.conv_id", "position", "place.turn", "kind", "call_id", "message", "problems"
+        "conv_id", "position", "place.turn", "kind", "call_id", "message", "problems"
     )
 
 
