@@ -1,68 +1,140 @@
 """Checking JSON values against JSON Schema with SQL expressions.
 
-The keywords are ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``,
+A schema is turned into a flat list of typed rules once, and values are checked against that list.
+The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, their ``exclusive`` forms,
+``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``,
 ``additionalProperties: false`` and ``items``, nested to any depth. Others are ignored.
 """
 
 from __future__ import annotations
 
-_FIELDS = "try_cast(node.value AS map<string, variant>)"
-_NUMBER = "try_cast(to_json(node.value) AS double)"
-_TYPES = f"""CASE left(to_json(node.value), 1)
+_NUMBER = "try_cast(node.json AS double)"
+_LENGTH = """if(startswith(node.json, '"'), length(cast(node.value AS string)), NULL)"""
+_TYPES = f"""CASE left(node.json, 1)
     WHEN '{{' THEN array('object') WHEN '[' THEN array('array') WHEN '"' THEN array('string')
     WHEN 't' THEN array('boolean') WHEN 'f' THEN array('boolean') WHEN 'n' THEN array('null')
     ELSE if({_NUMBER} % 1 = 0, array('number', 'integer'), array('number')) END"""
 
-
-def _keyword(name: str, kind: str) -> str:
-    return f"try_variant_get(node.rule, '$.{name}', '{kind}')"
+# Each bound, and how it compares with a value that breaks it.
+_BOUNDS = {
+    "minimum": f"> {_NUMBER}",
+    "maximum": f"< {_NUMBER}",
+    "exclusiveMinimum": f">= {_NUMBER}",
+    "exclusiveMaximum": f"<= {_NUMBER}",
+    "minLength": f"> {_LENGTH}",
+    "maxLength": f"< {_LENGTH}",
+    "minItems": "> array_size(node.elements)",
+    "maxItems": "< array_size(node.elements)",
+}
 
 
 def _joined(*lists: str) -> str:
     return f"flatten(array_compact(array({', '.join(lists)})))"
 
 
+def _keyword(name: str, kind: str = "variant") -> str:
+    return f"try_variant_get(part.schema, '$.{name}', '{kind}')"
+
+
+_PROPERTIES = f"coalesce(map_entries({_keyword('properties', 'map<string, variant>')}), array())"
+_TO_FIELD = "part.path || array('.' || field.key)"
+_TO_ITEMS = "part.path || array('[]')"
+
+
+def _subschemas() -> str:
+    """The schemas that stand directly inside ``part``."""
+    field = f"struct({_TO_FIELD} AS path, field.value AS schema)"
+    items = f"array(struct({_TO_ITEMS} AS path, {_keyword('items')} AS schema))"
+    inner = _joined(f"transform({_PROPERTIES}, field -> {field})", items)
+    return f"filter({inner}, child -> child.schema IS NOT NULL)"
+
+
+def _rule(paths: str) -> str:
+    """The keywords of ``part``. It points to its subschemas by their places in ``paths``."""
+
+    def place(path: str) -> str:
+        return f"int(array_position({paths}, {path})) - 1"
+
+    bounds = (f"try_cast(to_json({_keyword(name)}) AS double) AS {name}" for name in _BOUNDS)
+    fields = f"transform({_PROPERTIES}, field -> struct(field.key, {place(_TO_FIELD)}))"
+    return f"""struct(
+        size(part.path) AS depth,
+        coalesce({_keyword("type", "array<string>")}, array({_keyword("type", "string")})) AS types,
+        transform({_keyword("enum", "array<variant>")}, choice -> to_json(choice)) AS choices,
+        to_json({_keyword("const")}) AS constant,
+        {", ".join(bounds)},
+        {_keyword("required", "array<string>")} AS required,
+        NOT {_keyword("additionalProperties", "boolean")} AS closed,
+        map_from_entries({fields}) AS fields,
+        {place(_TO_ITEMS)} AS items)"""
+
+
+def schema_rules(schema: str) -> str:
+    """SQL for the rules of a schema text: one per subschema, level by level from the root.
+
+    A null or unreadable schema allows every value.
+    """
+    root = f"array(struct(array('$') AS path, try_parse_json({schema}) AS schema))"
+    return f"""aggregate(
+        sequence(0, coalesce(regexp_count({schema}, '"(properties|items)"'), 0)),
+        struct(slice({root}, 1, 0) AS done, {root} AS level),
+        (walk, depth) -> struct(
+            walk.done || walk.level AS done,
+            flatten(transform(walk.level, part -> {_subschemas()})) AS level),
+        walk -> transform(walk.done, part -> {_rule("walk.done.path")}))"""
+
+
+def _node(path: str, value: str, rule: str) -> str:
+    return f"""struct({path} AS path, {rule} AS rule, {value} AS value, to_json({value}) AS json,
+        try_cast({value} AS map<string, variant>) AS fields,
+        try_cast({value} AS array<variant>) AS elements)"""
+
+
 def _own_faults() -> str:
-    """What is wrong with ``node`` itself. A keyword that is absent gives null, and so no fault."""
-    types = f"coalesce({_keyword('type', 'array<string>')}, array({_keyword('type', 'string')}))"
-    choices = f"transform({_keyword('enum', 'array<variant>')}, choice -> to_json(choice))"
-    low, high = _keyword("minimum", "double"), _keyword("maximum", "double")
-    declared = f"coalesce(map_keys({_keyword('properties', 'map<string, variant>')}), array())"
-    missing = f"array_except({_keyword('required', 'array<string>')}, map_keys({_FIELDS}))"
-    surplus = f"""if(NOT {_keyword("additionalProperties", "boolean")},
-        array_except(map_keys({_FIELDS}), {declared}), NULL)"""
+    """What is wrong with ``node`` itself.
+
+    An absent keyword is null and gives no fault. It stands first in each comparison, so that the
+    value is not even converted for it.
+    """
+    broken = {
+        "wrong_type": f"NOT arrays_overlap(node.rule.types, {_TYPES})",
+        "not_in_enum": "NOT array_contains(node.rule.choices, node.json)",
+        "not_const": "node.rule.constant != node.json",
+        "out_of_range": " OR ".join(f"node.rule.{name} {test}" for name, test in _BOUNDS.items()),
+    }
+    missing = "array_except(node.rule.required, map_keys(node.fields))"
+    undeclared = "array_except(map_keys(node.fields), map_keys(node.rule.fields))"
+    surplus = f"if(node.rule.closed, {undeclared}, NULL)"
     return _joined(
-        f"if(NOT arrays_overlap({types}, {_TYPES}), array('wrong_type:' || node.path), NULL)",
-        f"""if(NOT array_contains({choices}, to_json(node.value)),
-            array('not_in_enum:' || node.path), NULL)""",
-        f"if({_NUMBER} < {low} OR {_NUMBER} > {high}, array('out_of_range:' || node.path), NULL)",
+        *(f"if({holds}, array('{fault}:' || node.path), NULL)" for fault, holds in broken.items()),
         f"transform({missing}, name -> 'missing:' || node.path || '.' || name)",
         f"transform({surplus}, name -> 'unexpected:' || node.path || '.' || name)",
     )
 
 
-def _children() -> str:
+def _children(rules: str) -> str:
     """The fields and elements of ``node`` for which its rule has a rule."""
-    fields = f"""transform(map_entries({_FIELDS}), field -> struct(
-        node.path || '.' || field.key AS path, field.value AS value,
-        {_keyword("properties", "map<string, variant>")}[field.key] AS rule))"""
-    elements = f"""transform(try_cast(node.value AS array<variant>), (element, i) -> struct(
-        node.path || '[' || i || ']' AS path, element AS value,
-        {_keyword("items", "variant")} AS rule))"""
-    return f"filter({_joined(fields, elements)}, child -> child.rule IS NOT NULL)"
+    field = _node(
+        "node.path || '.' || field.key", "field.value", f"get({rules}, node.rule.fields[field.key])"
+    )
+    element = _node("node.path || '[' || i || ']'", "element", f"get({rules}, node.rule.items)")
+    inner = _joined(
+        f"transform(map_entries(node.fields), field -> {field})",
+        f"transform(node.elements, (element, i) -> {element})",
+    )
+    return f"filter({inner}, child -> child.rule IS NOT NULL)"
 
 
-def violations(value: str, schema: str) -> str:
-    """SQL for the faults of a JSON text under a schema text, such as ``missing:$.city``.
+def violations(value: str, rules: str) -> str:
+    """SQL for the faults of a variant under its :func:`schema_rules`, such as ``missing:$.city``.
 
-    Value and schema are walked down together, one level per step. Without either there are none.
+    The value is walked down one level per step. Without a value or rules there are no faults.
     """
-    root = f"""struct(
-        '$' AS path, try_parse_json({value}) AS value, try_parse_json({schema}) AS rule)"""
-    return f"""aggregate(
-        sequence(0, coalesce(regexp_count({schema}, '"(properties|items)"'), 0)),
+    root = _node("'$'", value, f"{rules}[0]")
+    return f"""if({value} IS NULL OR {rules} IS NULL, array(), aggregate(
+        sequence(1, element_at({rules}, -1).depth),
         struct(array({root}) AS nodes, cast(array() AS array<string>) AS faults),
         (walk, depth) -> struct(
-            flatten(transform(walk.nodes, node -> {_children()})) AS nodes,
+            flatten(transform(walk.nodes, node -> {_children(rules)})) AS nodes,
             walk.faults || flatten(transform(walk.nodes, node -> {_own_faults()})) AS faults),
-        walk -> if({value} IS NULL, array(), walk.faults))"""
+        walk -> walk.faults))"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymill.llm.json_schema import violations
+from tallymill.llm.json_schema import schema_rules, violations
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.groups import per_group
 from tallymill.operators.joins import HotGroups, Lookup, union_all
@@ -29,10 +29,14 @@ _SORTED_CALLS = f"""aggregate(
         filter(state.waiting, call -> NOT ({_READY})) AS waiting)))"""
 
 
+def _record(**fields: str) -> str:
+    in_order = ", ".join(f"'{name}', {fields[name]}" for name in sorted(fields))
+    return f"named_struct({in_order})"
+
+
 def _canonical(**fields: str) -> str:
-    """SQL for compact JSON with sorted keys at every depth, and without the null fields."""
-    record = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return f"to_json(parse_json(to_json(named_struct({record}))))"
+    """SQL for compact JSON with sorted keys and no null fields. Variants sort their own keys."""
+    return f"to_json({_record(**fields)})"
 
 
 def _problems(**conditions: str) -> str:
@@ -60,10 +64,11 @@ def _calls(turns: DataFrame) -> DataFrame:
     placed = """transform(sorted.done || sorted.waiting, (call, rank) -> struct(
         struct(place.turn, place.digest, 2 * rank + 1 AS step) AS place,
         rank >= size(sorted.done) AS cyclic,
+        array_except(call.depends_on, calls.call_id) AS from_other_turns,
         call AS call))"""
     ordered = derive(derive(calling, calls=parsed), sorted=_SORTED_CALLS)
     calls = ordered.selectExpr("conversation", f"inline({placed})")
-    return calls.select("conversation", "place", "cyclic", "call.*")
+    return calls.select("conversation", "place", "cyclic", "from_other_turns", "call.*")
 
 
 def _results(turns: DataFrame) -> DataFrame:
@@ -85,11 +90,16 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     return uses.where("call_id IS NOT NULL").groupBy(*_LINK).agg(*firsts)
 
 
-def _call_messages(calls: DataFrame, links: Lookup, tools: Lookup) -> DataFrame:
-    needs = calls.selectExpr("conversation", "place", "explode(depends_on) AS call_id")
+def _unmet(calls: DataFrame, links: Lookup) -> DataFrame:
+    """The calls that depend on one which neither their own turn nor an earlier one makes."""
+    needs = calls.selectExpr("conversation", "place", "explode(from_other_turns) AS call_id")
     is_met = "(called.place.turn, called.place.digest) <= (place.turn, place.digest)"
     unmet = links.join(needs, _LINK, "left").where(f"called IS NULL OR NOT {is_met}")
-    unmet = Lookup.of(unmet.selectExpr("conversation", "place", "true AS unmet").distinct())
+    return unmet.selectExpr("conversation", "place", "true AS unmet").distinct()
+
+
+def _call_messages(calls: DataFrame, links: Lookup, tools: Lookup) -> DataFrame:
+    unmet = Lookup.of(_unmet(calls, links))
     calls = unmet.join(links.join(calls, _LINK, "left"), ["conversation", "place"], "left")
     problems = _problems(
         malformed_call="raw IS NOT NULL",
@@ -97,19 +107,20 @@ def _call_messages(calls: DataFrame, links: Lookup, tools: Lookup) -> DataFrame:
         unanswered_call="answered IS NULL",
         dependency_cycle="cyclic",
         unmet_dependency="unmet",
-        unknown_tool="name IS NOT NULL AND parameters IS NULL",
+        unknown_tool="name IS NOT NULL AND rules IS NULL",
     )
-    call = """named_struct('id', call_id, 'name', name, 'arguments', parse_json(arguments),
-        'depends_on', nullif(sort_array(array_distinct(depends_on)), array()))"""
+    depends_on = "nullif(sort_array(array_distinct(depends_on)), array())"
+    call = _record(id="call_id", name="name", arguments="arguments", depends_on=depends_on)
     message = _canonical(
         role="'assistant'", content="raw", tool_calls=f"if(raw IS NULL, array({call}), NULL)"
     )
-    return tools.join(calls, ["name"], "left").selectExpr(
+    calls = derive(tools.join(calls, ["name"], "left"), arguments="parse_json(arguments)")
+    return calls.selectExpr(
         *_LINK,
         "place",
         "'call' AS kind",
         f"{message} AS message",
-        f"{problems} || {violations('arguments', 'parameters')} AS problems",
+        f"{problems} || {violations('arguments', 'rules')} AS problems",
     )
 
 
@@ -165,12 +176,13 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
         "role",
         "coalesce(text, '') AS text",
     )
-    schemas = tools.groupBy("name").agg(*named(parameters="coalesce(min(parameters), '{}')"))
+    schemas = tools.groupBy("name").agg(*named(parameters="min(parameters)"))
+    rules = schemas.select("name", *named(rules=schema_rules("parameters")))
     calls, results = materialize(_calls(turns)), materialize(_results(turns))
     links = Lookup.of(_links(calls, results))
     messages = union_all(
         _prose_messages(turns),
-        _call_messages(calls, links, Lookup.of(schemas)),
+        _call_messages(calls, links, Lookup.of(rules)),
         _result_messages(results, links),
     )
     numbered = per_group(

@@ -2,7 +2,7 @@
 
 import json
 
-from tallymill.llm.json_schema import violations
+from tallymill.llm.json_schema import schema_rules, violations
 from tallymill.llm.tool_calls import link_tool_calls, transcripts
 
 STOP = {"type": "object", "required": ["city"], "properties": {"city": {"type": "string"}}}
@@ -39,6 +39,12 @@ def outline(messages):
     return [(message.kind, message.call_id, *message.problems) for message in in_order]
 
 
+def faults_of(spark, pairs):
+    frame = spark.createDataFrame(pairs, "value string, schema string")
+    frame = frame.selectExpr("parse_json(value) AS value", f"{schema_rules('schema')} AS rules")
+    return [row[0] for row in frame.selectExpr(violations("value", "rules")).collect()]
+
+
 def test_schema_violations(spark):
     cases = [
         ({"stops": [{"city": "A", "x": 1}], "seats": 2.0, "mode": None, "note": None}, []),
@@ -52,9 +58,29 @@ def test_schema_violations(spark):
         ([], ["wrong_type:$"]),
     ]
     pairs = [(json.dumps(value), json.dumps(ROUTE)) for value, _ in cases]
-    frame = spark.createDataFrame([*pairs, (None, "{}"), ("1", None)], "value string, rule string")
-    found = [row[0] for row in frame.selectExpr(violations("value", "rule")).collect()]
-    assert found == [*(faults for _, faults in cases), [], []]
+    found = faults_of(spark, [*pairs, (None, "{}"), ("1", None), ("1", "{oops")])
+    assert found == [*(faults for _, faults in cases), [], [], []]
+
+
+def test_bounds_apply_at_their_edges_and_only_to_their_type(spark):
+    cases = [
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, [0.5, "0", True], [0, 1]),
+        ({"minLength": 2, "maxLength": 3}, ["ab", "😀\n😀", 7, [1]], ["a", "abcd"]),
+        ({"minItems": 1, "maxItems": 2}, [[0], [0, 0], "", {}], [[], [0, 0, 0]]),
+    ]
+    pairs, expected = [], []
+    for schema, inside, outside in cases:
+        pairs += [(json.dumps(value), json.dumps(schema)) for value in inside + outside]
+        expected += [[]] * len(inside) + [["out_of_range:$"]] * len(outside)
+    assert faults_of(spark, pairs) == expected
+
+
+def test_properties_with_confusable_names_keep_their_own_rules(spark):
+    inner = {"properties": {"b": {"const": 1}}}
+    schema = json.dumps({"properties": {"a": inner, "a.b": {"const": 2}, "items": {"const": None}}})
+    values = [{"a": {"b": 1}, "a.b": 2, "items": None}, {"a": {"b": 1}, "a.b": 1, "items": [2]}]
+    found = faults_of(spark, [(json.dumps(value), schema) for value in values])
+    assert found == [[], ["not_const:$.a.b", "not_const:$.items"]]
 
 
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
@@ -124,6 +150,15 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_turn_beyond_the_limit_of_the_json_parser_is_written_whole(spark):
+    chars = 21_000_000
+    turn = "1L AS conv_id", "0L AS turn", "'user' AS role", f"repeat('a', {chars} + id) AS text"
+    tools = spark.createDataFrame([], "name string, parameters string")
+    messages = link_tool_calls(spark.range(1).selectExpr(*turn), tools)
+    frame = len('{"content":"","role":"user"}')
+    assert messages.selectExpr("length(message)").collect() == [(chars + frame,)]
+
+
 def test_a_hot_conversation_is_cut_into_parts(spark, as_if_huge):
     rows = [(1, n, "assistant", call(f"c{n}")) for n in range(40)]
     rows += [(1, 99 - n, "tool", result(f"c{n}", n)) for n in range(40)]
