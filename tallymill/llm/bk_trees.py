@@ -16,6 +16,7 @@ NODE = np.dtype([("bucket", "<i8"), ("value", "<u8"), ("parent", "<i4")])
 _FAN = 256
 # With the size of a forest, this bounds the paths that a search follows at once.
 _PROBES_AT_ONCE = 256
+_NODES_PER_SCOUT = 16
 
 
 def build(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -62,18 +63,51 @@ def search(
             node = children[np.repeat(low + count - count.cumsum(), count) + np.arange(len(probe))]
 
 
+class _Components:
+    """A union-find over the values of some nodes, fed by searches."""
+
+    def __init__(self, *nodes: np.ndarray):
+        self.values = np.unique(np.concatenate([part["value"] for part in nodes]))
+        self.leader = np.arange(len(self.values))
+
+    def of(self, nodes: np.ndarray) -> np.ndarray:
+        return self.leader[np.searchsorted(self.values, nodes["value"])]
+
+    def join_matches(self, forest: np.ndarray, probes: np.ndarray, radius: int) -> None:
+        sought, stored, leader = self.of(probes), self.of(forest), self.leader
+        for probe, node in search(forest, probes, radius):
+            ends = leader[np.stack([sought[probe], stored[node]])]
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+        self.leader = leader
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        led = self.leader != np.arange(len(self.values))
+        return self.values[led], self.values[self.leader[led]]
+
+
 def spanning_links(
     forest: np.ndarray, probes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per value, connecting exactly the values that all the matches connect."""
-    values, number = np.unique(np.r_[probes["value"], forest["value"]], return_inverse=True)
-    leader = np.arange(len(values))
-    for probe, node in search(forest, probes, radius):
-        ends = leader[np.stack([number[probe], number[len(probes) + node]])]
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-            ends = leader[ends]
-    led = leader != np.arange(len(values))
-    return values[led], values[leader[led]]
+    components = _Components(forest, probes)
+    components.join_matches(forest, probes, radius)
+    return components.links()
+
+
+def inner_links(forest: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`spanning_links` of a forest with its own nodes as probes.
+
+    A few scouts are searched first. The members of the largest component that they find need no
+    search: they are connected already, and a match with any other node is found from its side.
+    """
+    components = _Components(forest)
+    is_scout = np.arange(len(forest)) % _NODES_PER_SCOUT == 0
+    components.join_matches(forest, forest[is_scout], radius)
+    labels = components.of(forest)
+    is_stray = labels != np.bincount(labels).argmax()
+    components.join_matches(forest, forest[is_stray & ~is_scout], radius)
+    return components.links()

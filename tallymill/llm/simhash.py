@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -77,46 +77,94 @@ def _grow(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
     return head.append_column("forest", [[forest.tobytes()]])
 
 
-def _forests(values: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """One stored forest per shard of buckets; a crowded shard is salted into several parts."""
+def _entries(values: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each ``fingerprint`` once per mask, with its ``bucket`` and that bucket's ``shard``."""
     count = values.count()
     masks = bucket_masks(radius, count)
     buckets = ", ".join(f"xxhash64(fingerprint & {mask}L, {mask}L)" for mask in masks)
     entries = values.selectExpr("fingerprint", f"explode(array({buckets})) AS bucket")
-    entries = derive(entries, shard=f"pmod(bucket, {2 * count * len(masks) // shard_size + 1}L)")
+    return derive(entries, shard=f"pmod(bucket, {2 * count * len(masks) // shard_size + 1}L)")
+
+
+def _forests(entries: DataFrame, shard_size: int) -> DataFrame:
+    """One stored forest per shard of buckets; a crowded shard is salted into several parts."""
     crowded = entries.groupBy("shard").agg(*named(parts=f"ceil(count(*) / {shard_size})"))
     entries = Lookup.of(crowded.where("parts > 1")).join(entries, ["shard"], "left")
-    entries = derive(entries.fillna({"parts": 1}), part="pmod(xxhash64(fingerprint), parts)")
+    part = "pmod(xxhash64(fingerprint, bucket), parts)"
+    entries = derive(entries.fillna({"parts": 1}), part=part)
     schema = "shard bigint, part bigint, parts bigint, forest binary"
     return materialize(entries.groupBy("shard", "part").applyInArrow(_grow, schema))
 
 
-def hamming_links(values: DataFrame, radius: int, shard_size: int = 4096) -> DataFrame:
-    """Links ``(a, b)`` that connect the same distinct fingerprints as all pairs within ``radius``.
-
-    Every forest holds about ``shard_size`` nodes at most and is searched for its own members. The
-    forests of a crowded shard also go to the tasks that hold its other parts: by broadcast if they
-    are measured to fit, else by a join. Each search reduces its matches to a spanning forest.
-    """
-    if not 0 <= radius < 64:
-        raise ValueError("the radius must be from 0 to 63 bits")
+def _links(searches: DataFrame, find: Callable[..., tuple], radius: int) -> DataFrame:
+    """The links ``(a, b)`` that ``find`` gives for the forests in each row."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(batch["forest"], batch["probes"]):
-                forest, probes = (np.frombuffer(side.as_py(), bk_trees.NODE) for side in pair)
-                a, b = bk_trees.spanning_links(forest, probes, radius)
+            for row in zip(*batch.columns):
+                a, b = find(*(np.frombuffer(side.as_py(), bk_trees.NODE) for side in row), radius)
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    forests = _forests(values, radius, shard_size)
-    crowded = forests.where("parts > 1")
-    hosts = crowded.selectExpr("shard", "part AS host", "forest AS probes")
-    visits = hosts.repartition("shard", "host").join(broadcast_if_small(crowded), "shard")
-    visits = visits.where("part < host").select("forest", "probes")
-    searches = forests.selectExpr("forest", "forest AS probes").unionByName(visits)
     return searches.mapInArrow(link, "a bigint, b bigint")
 
 
+def _relabelled(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels, where they have one."""
+    joined = labels.renamed(column, "replacement").join(rows, [column], "left")
+    return derive(joined, **{column: f"coalesce(replacement, {column})"}).select(*rows.columns)
+
+
+def _strays(entries: DataFrame, labels: Lookup) -> DataFrame:
+    """The entries that lie outside the largest component of their bucket."""
+    members = materialize(_relabelled(derive(entries, label="fingerprint"), "label", labels))
+    sizes = members.groupBy("bucket", "label").count()
+    largest = Lookup.of(sizes.groupBy("bucket").agg(*named(label="max((count, label)).label")))
+    return materialize(largest.join(members, ["bucket", "label"], "left_anti").drop("label"))
+
+
+def _visits(forests: DataFrame, strays: DataFrame) -> DataFrame:
+    """Each ``forest`` beside each block of ``probes`` of its shard, spread over many tasks."""
+    # A few bytes can mean much work here, so Spark must not merge the partitions by size.
+    tasks = int(forests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = Lookup.measured(forests.select("shard", "part"))
+    probes = parts.join(strays.selectExpr("shard", "part AS block", "forest AS probes"), ["shard"])
+    trees = Lookup.measured(forests.drop("parts"))
+    spread = ("shard", "part", "block") if trees.fits else ("shard", "part")
+    visits = trees.join(probes.repartition(tasks, *spread), ["shard", "part"])
+    return visits.select("forest", "probes")
+
+
+def _merged(labels: Lookup, links: DataFrame) -> DataFrame:
+    """The labels once further links have joined some of their components."""
+    bridges = _relabelled(_relabelled(materialize(links), "a", labels), "b", labels)
+    later = Lookup.measured(connected_components(bridges))
+    return materialize(_relabelled(labels.rows, "label", later).union(later.rows).distinct())
+
+
+def hamming_components(values: DataFrame, radius: int, shard_size: int = 4096) -> DataFrame:
+    """Each distinct fingerprint within ``radius`` of another: ``node`` and its group's ``label``.
+
+    Every forest holds about ``shard_size`` nodes at most and is searched for its own members. That
+    already connects most of a dense cloud of near copies, even if it is salted over many forests.
+    Only the strays, which lie outside their bucket's largest component, can add a link, so only
+    they are sought in all forests of a crowded shard. Those forests go to the strays' tasks: by
+    broadcast if they are measured to fit, else by a join.
+    """
+    if not 0 <= radius < 64:
+        raise ValueError("the radius must be from 0 to 63 bits")
+    entries = _entries(values, radius, shard_size)
+    forests = _forests(entries, shard_size)
+    found = connected_components(_links(forests.select("forest"), bk_trees.inner_links, radius))
+    crowded = forests.where("parts > 1")
+    if crowded.isEmpty():
+        return found
+
+    labels = Lookup.measured(found)
+    salted = Lookup.of(crowded.select("shard").distinct()).join(entries, ["shard"])
+    strays = _forests(_strays(salted, labels), shard_size)
+    return _merged(labels, _links(_visits(crowded, strays), bk_trees.spanning_links, radius))
+
+
 def _groups(texts: DataFrame, shingle_words: int, radius: int, shard_size: int) -> DataFrame:
     """Every row's ``doc``, its ``fingerprint`` and the ``first`` document of its group."""
     bound_python_batches(texts.sparkSession)
@@ -124,7 +172,7 @@ def _groups(texts: DataFrame, shingle_words: int, radius: int, shard_size: int)
     signed = materialize(signed)
     values = signed.groupBy("fingerprint").agg(*named(first="min(doc)", size="count(*)"))
     values = materialize(values)
-    labels = connected_components(hamming_links(values, radius, shard_size))
+    labels = hamming_components(values, radius, shard_size)
     labelled = values.join(broadcast_if_small(labels), F.expr("fingerprint = node"), "left")
     shared = derive(
         labelled.where("size > 1 OR label IS NOT NULL"), label="coalesce(label, fingerprint)"

@@ -12,10 +12,11 @@ from tallymill.llm import bk_trees, jobs
 from tallymill.llm.simhash import (
     bucket_masks,
     drop_near_duplicates,
-    hamming_links,
+    hamming_components,
     near_duplicate_groups,
     simhash,
 )
+from tallymill.scratch import materialize
 from tests.llm.corpus import assert_extras_kept, documents, prose, sample_dir, sample_rows
 
 
@@ -48,6 +49,11 @@ def clouds(centres, size):
     return sorted(set(values))
 
 
+def dense_cloud():
+    """All values with two of the lowest 24 bits set; any two differ in at most four bits."""
+    return [1 << high | 1 << low for high in range(24) for low in range(high)]
+
+
 @pytest.mark.parametrize("radius", [0, 2, 4, 9])
 def test_a_search_finds_exactly_the_values_within_the_radius(radius):
     values = np.array(clouds(5, 700), np.uint64)
@@ -64,11 +70,32 @@ def test_some_mask_hides_any_four_differing_bits(bits, values):
     assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in bucket_masks(4, values))
 
 
+@pytest.mark.parametrize("radius", [0, 2, 4, 9])
+def test_scouts_lose_no_link_inside_a_forest(radius):
+    values = np.array([*clouds(5, 700), *dense_cloud()], np.uint64)
+    forest = bk_trees.build((values % 3).astype(int), values)
+    exhaustive = bk_trees.spanning_links(forest, forest, radius)
+    assert np.array_equal(bk_trees.inner_links(forest, radius), exhaustive)
+
+
+def assert_components_equal_all_pairs(spark, unsigned):
+    values = {value - (value >> 63 << 64): value for value in unsigned}
+    frame = materialize(spark.createDataFrame([(value,) for value in values], "fingerprint bigint"))
+    rows = hamming_components(frame, 4, shard_size=24).collect()
+    expected = lowest_reachable(values, close_pairs(values, 4))
+    assert lowest_reachable(values, rows) == expected
+    labels = dict(rows)
+    assert len(labels) == len(rows)
+    assert all(label == labels[expected[node]] for node, label in rows)
+
+
 def assert_crowded_shards_lose_no_link(spark):
-    values = {value - (value >> 63 << 64): value for value in clouds(3, 400)}
-    frame = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    links = hamming_links(frame, 4, shard_size=24).collect()
-    assert lowest_reachable(values, links) == lowest_reachable(values, close_pairs(values, 4))
+    assert_components_equal_all_pairs(spark, clouds(3, 400))
+
+
+def test_a_dense_cloud_needs_no_search_between_its_forests(spark, monkeypatch):
+    monkeypatch.setattr(bk_trees, "spanning_links", None)
+    assert_components_equal_all_pairs(spark, dense_cloud())
 
 
 def test_crowded_shards_lose_no_link(spark):
