@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tallymill.scratch import materialize
+from tallymill.sources.tables import stored_bytes
 
 # Session settings, with their defaults.
 TASK_ROWS = "spark.tallymill.taskRows"
@@ -35,8 +36,12 @@ def _bytes_of(field: StructField) -> str:
     return "16L"
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _fits(rows: DataFrame) -> str:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_bytes(rows.sparkSession)
     return f"coalesce(sum({' + '.join(map(_bytes_of, rows.schema))}), 0) <= {limit}"
 
 
@@ -150,7 +155,10 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        return cls.measured(materialize(rows))
+        """Store the rows. If their files are far beyond the limit, no scan has to measure them."""
+        stored = materialize(rows)
+        may_fit = stored_bytes(stored) <= 4 * _broadcast_bytes(rows.sparkSession)
+        return cls(stored, may_fit and fits_broadcast(stored))
 
     @classmethod
     def measured(cls, stored: DataFrame) -> Lookup:
