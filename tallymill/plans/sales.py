@@ -220,8 +220,12 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_shop(rows: DataFrame) -> DataFrame:
-    """Deal out a table with few rows per shop, so that the shops' files are written in parallel."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "dataset")
+    """Deal out a table with few rows per shop, so that the shops' files are written in parallel.
+
+    On the plain key, Spark would fold this into an aggregate's shuffle and merge its partitions.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, F.xxhash64("dataset"))
 
 
 def publish_sales_report(
