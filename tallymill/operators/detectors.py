@@ -220,7 +220,7 @@ class Grubbs(Detector):
         """
         sign, in_tail = {"max": "", "min": "-"}, {"max": "value > q3", "min": "value < q1"}
         bulks = {f"_bulk_{s}": moments_of(f"if({in_tail[s]}, NULL, {sign[s]}value)") for s in sides}
-        points = groups.totals(with_quartiles(points, groups), **bulks)
+        points = with_mean_and_std(with_quartiles(points, groups), groups, **bulks)
         for bulk in bulks:
             at_edge = standard_score(f"{bulk}.high", bulk, self.ddof)
             holds = surely_insignificant(at_edge, f"{bulk}.n", self.alpha)

@@ -67,10 +67,13 @@ def sample_deviation(deviation: str, low: str, high: str) -> str:
     return f"if({low} = {high}, 0D * {deviation}, {deviation})"
 
 
-def with_mean_and_std(points: DataFrame, groups: Groups) -> DataFrame:
-    """Add the series' ``value_count``, ``mean`` and sample deviation ``std``."""
+def with_mean_and_std(points: DataFrame, groups: Groups, **further: str) -> DataFrame:
+    """Add the series' ``value_count``, ``mean`` and sample deviation ``std``.
+
+    ``further`` aggregates are taken in the same pass.
+    """
     if "std" in points.columns:
-        return points
+        return groups.totals(points, **further) if further else points
     points = groups.totals(
         points,
         value_count="count(value)",
@@ -78,6 +81,7 @@ def with_mean_and_std(points: DataFrame, groups: Groups) -> DataFrame:
         std="stddev_samp(value)",
         _low="min(value)",
         _high="max(value)",
+        **further,
     )
     return derive(points, std=sample_deviation("std", "_low", "_high")).drop("_low", "_high")
 
