@@ -148,13 +148,15 @@ def fit_quality_model(
         raise ValueError(f"give 1 to {MAX_LABELLERS} labellers")
     bound_python_batches(docs.sparkSession)
     texts = docs.select(text_of(text_column).alias("text")).where(r"text RLIKE r'(?U)\S'")
-    tally = sorted(_with_votes(texts, labellers).groupBy("votes").count().collect())
+    figures = F.count("*"), F.approx_count_distinct("text", 0.02)
+    census = _with_votes(texts, labellers).rollup("votes").agg(*figures).collect()
+    tally = sorted((votes, count) for votes, count, _ in census if votes)
     if not tally:
         return QualityModel(np.zeros(FEATURES), 0.0, {})
     patterns, counts = map(np.array, zip(*tally))
     labels = LabelModel.fit(patterns, counts)
 
-    distinct = texts.select(F.approx_count_distinct("text", 0.02)).first()[0]
+    (distinct,) = (estimate for votes, _, estimate in census if votes is None)
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(distinct)) < training_texts).distinct()
     trainer = LogisticRegression(
         weightCol="weight", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
