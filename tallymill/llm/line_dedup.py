@@ -17,24 +17,40 @@ from tallymill.scratch import materialize
 
 MIN_CHARS = 10
 
-# Two lines one edit apart are equal outside one block. Blocks are laid over a ``base`` length, the
-# line's own or one less, and an extra character falls inside the block, so that both lines agree.
-_BLOCKS = """flatten(transform(array(length(line) - 1, length(line)), base -> transform(
-    sequence(0, base, int(4 * sqrt(base)) + 1),
-    head -> struct(head AS head, greatest(base - head - int(4 * sqrt(base)) - 1, 0) AS tail,
-        base AS base))))"""
-_WHOLE_LINE = "array(struct(0 AS head, 0 AS tail, 0 AS base))"
+_BLOCK = "struct({head} AS head, {tail} AS tail, {base} AS base)"
 _INSIDE = "substring({0}, block.head + 1, length({0}) - block.head - block.tail)"
 _OUTSIDE = "array(left({0}, block.head), right({0}, block.tail))"
 
-# What lies outside a block, hashed. With four bytes per character, it is cut out without a scan.
-_WIDE = "encode(line, 'UTF-32')"
-_CONTEXT = """xxhash64(block, substring(wide, 1, 4 * block.head),
+# Lines that agree in their first or last n characters agree in as many bytes, which are cut out
+# without a scan. So a hash of those bytes singles out the blocks that can match, and loses none.
+_CONTEXT = """xxhash64({base}, substring(bytes, 1, {head}),
+    substring(bytes, length(bytes) - {tail} + 1))"""
+# A variant starts from all that lies outside its block, cut from four bytes per character.
+_SURROUNDINGS = """xxhash64(block, substring(wide, 1, 4 * block.head),
     substring(wide, length(wide) - 4 * block.tail + 1))"""
 
 
+def _per_block(formula: str, max_edits: int) -> str:
+    """SQL for the array of ``formula`` over the blocks of a line of ``chars`` characters.
+
+    Two lines one edit apart are equal outside one block: in the ``head`` characters before it and
+    the ``tail`` after it. Blocks are laid over a ``base`` length, the line's own or one less, and
+    an extra character falls inside the block. With more edits, the whole line is one block.
+    """
+    if max_edits != 1:
+        return f"array({formula.format(head=0, tail=0, base=0)})"
+    width = "(int(4 * sqrt(base)) + 1)"
+    each = formula.format(head="head", tail=f"greatest(base - head - {width}, 0)", base="base")
+    return f"""flatten(transform(array(chars - 1, chars),
+        base -> transform(sequence(0, base, {width}), head -> {each})))"""
+
+
 def _counts(line: Column, min_chars: int) -> Column:
-    return F.length(F.btrim(line, F.lit(" \t\r"))) >= min_chars
+    def is_filled(part: Column) -> Column:
+        return F.length(F.btrim(part, F.lit(" \t\r"))) >= min_chars
+
+    # Trimming visits every character, and the start of a line nearly always settles the matter.
+    return is_filled(F.substring(line, 1, 2 * min_chars)) | is_filled(line)
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -55,15 +71,16 @@ def _candidates(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     return materialize(found.selectExpr(f"inline(transform(wanted, one -> {line}))").distinct())
 
 
-def _variants(candidates: DataFrame, blocks: str, max_edits: int) -> DataFrame:
+def _variants(candidates: DataFrame, max_edits: int) -> DataFrame:
     """The hashed variants of the candidate blocks, as ``place, block, variant``.
 
     Each edit cuts the rest of the block at some position and deletes the character there, or
     deletes none, which stands for a character that the other line has in addition.
     """
+    blocks, inside = _per_block(_BLOCK, max_edits), _INSIDE.format("line")
     chosen = f"filter({blocks}, (block, number) -> array_contains(blocks, number))"
-    opened = f"struct(block AS block, {_CONTEXT} AS variant, {_INSIDE.format('line')} AS rest)"
-    candidates = derive(candidates, wide=_WIDE)
+    opened = f"struct(block AS block, {_SURROUNDINGS} AS variant, {inside} AS rest)"
+    candidates = derive(candidates, chars="length(line)", wide="encode(line, 'UTF-32')")
     variants = candidates.selectExpr("place", f"inline(transform({chosen}, block -> {opened}))")
     for _ in range(max_edits):
         cuts = variants.selectExpr("*", "explode(sequence(0, length(rest))) AS position")
@@ -76,9 +93,9 @@ def _variants(candidates: DataFrame, blocks: str, max_edits: int) -> DataFrame:
     return variants.selectExpr("place", "block", "xxhash64(variant, rest) AS variant")
 
 
-def _near_repeats(candidates: DataFrame, blocks: str, max_edits: int) -> DataFrame:
+def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that are verified to be within the bound of an earlier line."""
-    variants = _variants(candidates, blocks, max_edits)
+    variants = _variants(candidates, max_edits)
     code = "xxhash64(place)"
     shared = variants.groupBy("variant").agg(*named(shared=f"min({code}) != max({code})"))
     shared = Lookup.of(shared.where("shared").select("variant"))
@@ -95,20 +112,20 @@ def _near_repeats(candidates: DataFrame, blocks: str, max_edits: int) -> DataFra
 
 def _repeats(texts: DataFrame, max_edits: int, min_chars: int, min_near_chars: int) -> DataFrame:
     """The ``doc`` and ``line_no`` of every line to remove."""
-    blocks = _BLOCKS if max_edits == 1 else _WHOLE_LINE
-    is_long = f"{max_edits} > 0 AND length(line) >= {min_near_chars}"
+    is_long = f"{max_edits} > 0 AND chars >= {min_near_chars}"
     lines = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = derive(lines.where(_counts(F.col("line"), min_chars)), wide=_WIDE).selectExpr(
+    lines = lines.where(_counts(F.col("line"), min_chars))
+    lines = derive(lines, chars="length(line)", bytes="binary(line)").selectExpr(
         "struct(doc, line_no) AS place",
         "struct(xxhash64(line) AS high, xxhash64(1, line) AS low) AS digest",
-        f"if({is_long}, transform({blocks}, block -> {_CONTEXT}), array()) AS contexts",
+        f"if({is_long}, {_per_block(_CONTEXT, max_edits)}, array()) AS contexts",
     )
     lines = materialize(lines)
     firsts = _first_lines(lines)
     copied = Lookup.of(firsts.where("copies > 1").selectExpr("digest", "place AS first"))
     repeats = copied.join(lines, ["digest"]).where("first < place").select("place")
     if max_edits:
-        repeats = repeats.union(_near_repeats(_candidates(texts, firsts), blocks, max_edits))
+        repeats = repeats.union(_near_repeats(_candidates(texts, firsts), max_edits))
     return repeats.select("place.*")
 
 

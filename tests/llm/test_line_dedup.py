@@ -69,6 +69,16 @@ def test_an_edit_is_found_at_every_position_of_lines_of_any_length(spark):
     assert results(dedup_lines(documents(spark, rows), 1, 1, 1)) == brute_force(rows, 1, 1, 1)
 
 
+def test_wide_lines_that_share_only_their_ends_hide_no_match(spark):
+    ends = "漢" * 40
+    middles = ["一二三四", "五六七八", "五六七x", "五六七八😀"]
+    rows = [(n, f"{ends}{middle}{ends}") for n, middle in enumerate(middles)]
+    rows += [(n, f"{' ' * 30}deeply indented\n{' ' * 30}short") for n in (8, 9)]
+    found = dedup_lines(documents(spark, rows)).collect()
+    removed = {row.doc_id: row.removed_lines for row in found}
+    assert removed == {0: [], 1: [], 2: [0], 3: [0], 8: [], 9: [0]}
+
+
 def test_a_hot_family_of_lines_without_broadcasts(spark, as_if_huge):
     rows = [(n, f"All rights reserved.\nYou are reading page {n:02} of it") for n in range(90)]
     assert results(dedup_lines(documents(spark, rows))) == brute_force(rows)
