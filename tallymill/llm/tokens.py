@@ -2,16 +2,62 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallymill.llm.documents import list_array
-
 _CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 1_000
+_WORDS_AT_ONCE = 500
 _SPACING_PROBE = "It's  one\ttext,\n in 2 lines. "
+# The Latin, Greek and Cyrillic letters, and the marks that often end a word.
+_LETTERS = [chr(point) for point in range(0x530) if chr(point).isalpha()]
+_MARKS = ".,;:!?"
+
+
+class _PlainWords:
+    """A shortcut for words of letters and at most one closing mark, as most words are.
+
+    Normalising and splitting a word costs more than finding its ids. So the tokenizer is asked once
+    how it spells each letter and whether it parts each mark from a word, and plain words then go
+    straight to its model. Letters and marks that it treats in any other way are not plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        letters = "".join(filter(self._is_regular, _LETTERS))
+        self.spellings = {ord(letter): self._pieces(letter)[0] for letter in letters}
+        self.marks = {"": []} | {
+            mark: [token.id for token in self.model.tokenize(mark)]
+            for mark in _MARKS
+            if self._pieces(f"a{mark}") == ["a", mark]
+        }
+        added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        may_hide_token = any(signs <= {*letters, *_MARKS} for signs in added)
+        run = letters + letters[::-1]
+        is_safe = run and self._pieces(run) == [run.translate(self.spellings)]
+        word = f"([{letters}]++)({'|'.join(map(re.escape, self.marks))})"
+        self.pattern = re.compile(word) if is_safe and not may_hide_token else None
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _is_regular(self, letter: str) -> bool:
+        """Whether a letter joins its neighbours, and is spelled alike at both ends of a word."""
+        alone = self._pieces(letter)
+        return len(alone) == 1 and self._pieces(f"{letter}a{letter}") == ["a".join(alone * 2)]
+
+    def ids(self, word: str) -> list[int] | None:
+        """The ids of a plain word; None for any other."""
+        plain = self.pattern and self.pattern.fullmatch(word)
+        if not plain:
+            return None
+        tokens = self.model.tokenize(plain[1].translate(self.spellings))
+        return [token.id for token in tokens] + self.marks[plain[2]]
 
 
 class Encoder:
@@ -31,22 +77,23 @@ class Encoder:
         one_by_one = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         if by_word and one_by_one != self._ids(_SPACING_PROBE):
             raise ValueError("by_word needs a tokenizer that drops white space")
+        self.plain = _PlainWords(self.tokenizer) if by_word else None
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_array(counts, np.array(encoding.ids, np.int32))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        spelled = words.to_numpy(zero_copy_only=False)
+        ids = [self.plain.ids(word) or self._ids(word) for word in spelled]
+        return pa.array(ids, self.word_ids.type)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         rows = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().copy()
         fresh = words.filter(rows < 0)
         rows[rows < 0] = len(self.words) + np.arange(len(fresh))
         encoded = [
-            self._encode_words(fresh[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(0, len(fresh), _WORDS_PER_CALL)
+            self._encode_words(fresh[start : start + _WORDS_AT_ONCE])
+            for start in range(0, len(fresh), _WORDS_AT_ONCE)
         ]
         known = pa.concat_arrays([self.word_ids, *encoded])
         if len(self.words) < _CACHED_WORDS:
