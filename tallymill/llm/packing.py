@@ -154,8 +154,11 @@ def pack_documents(
 
     texts = keyed_texts(docs, id_column, text_column).select("doc.*", "text")
     size = texts.selectExpr("coalesce(sum(octet_length(text) + 32L), 1)").first()[0]
-    pool = F.pmod(F.xxhash64("id", "digest"), F.lit(math.ceil(size / pool_bytes)))
-    pooled = texts.withColumn("pool", pool).repartition("pool")
+    pools = math.ceil(size / pool_bytes)
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pool = F.pmod(F.xxhash64("id", "digest"), F.lit(pools)).cast("int")
+    # Pools go to the tasks in turn. Hashing them would give some tasks many and others none.
+    pooled = texts.withColumn("pool", pool).repartitionById(tasks, F.col("pool"))
     ordered = pooled.sortWithinPartitions("pool", "id", "digest")
     schema = f"doc_id {dict(texts.dtypes)['id']}, {_PIECE}"
     return ordered.groupBy("pool").applyInArrow(pack_pool, schema)

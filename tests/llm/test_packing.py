@@ -114,3 +114,14 @@ def test_an_empty_table_gives_no_pieces(spark):
 def test_words_are_cached_only_where_that_is_exact(spark):
     with pytest.raises(ValueError, match="drops white space"):
         pack_documents(documents(spark, []), vocabulary("byte_bpe_50k.json"), 2, by_word=True)
+
+
+def test_one_shuffle_gives_every_task_as_many_pools(spark):
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(600)])
+    pieces = pack_documents(docs, vocabulary(), 2, by_word=True, pool_bytes=8000)
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    pools = defaultdict(set)
+    for task, pool in pieces.selectExpr("spark_partition_id()", "sequence_id >> 32").collect():
+        pools[task].add(pool)
+    loads = [len(numbers) for numbers in pools.values()]
+    assert len(loads) == 8 and max(loads) - min(loads) <= 1
