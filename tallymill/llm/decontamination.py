@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,33 +26,46 @@ class Matching:
     passage, and the other way round. That must hold for ``min_consistency`` of the recurrences,
     unless the equal tokens suffice by themselves.
 
-    Documents offer a window at every ``stride``-th token and items at every token, so a run of
-    ``window + stride - 1`` tokens is always found. An item with fewer tokens than that cannot be
-    told from ordinary prose, and matches only a document that holds nothing else.
+    Documents and items offer a window at every token, so a passage is found wherever it stands,
+    if one of its agreeing windows has the item's words or the item's template.
+
+    An item of under eight tokens matches only a document that holds nothing else.
     """
 
     window: int = 5
-    stride: int = 4
     min_tokens: int = 10
     min_consistency: float = 0.6
 
     def __post_init__(self):
-        if min(self.window, self.stride) < 1 or self.min_tokens < self.window + self.stride - 1:
-            raise ValueError("window and stride must be positive and fit into min_tokens")
+        if not 1 <= self.window <= self.min_tokens:
+            raise ValueError("window must be positive and fit into min_tokens")
+
 
+def _windows(templates: DataFrame, owner: str, window: int) -> DataFrame:
+    """A ``key`` of each window's words and, given slots, of its template.
 
-def _windows(templates: DataFrame, owner: str, window: int, stride: int) -> DataFrame:
-    """A ``key`` of each window's words and, given slots and two other words, of its template."""
+    A template with under two other words would fit any list of names or figures. As two tokens
+    must be equal, it is hashed with each pair of the window's words instead.
+    """
     last = f"greatest(size(words) - {window}, 0)"
-    starts = templates.selectExpr("*", f"explode(sequence(0, {last}, {stride})) AS start")
+    starts = templates.selectExpr("*", f"explode(sequence(0, {last})) AS start")
     spelled, slotted = (
         [f"get({tokens}, start + {step})" for step in range(window)]
         for tokens in ("words", "template")
     )
     slots = " + ".join(f"int(NOT {word} <=> {slot})" for word, slot in zip(spelled, slotted))
-    template_key = f"if({slots} BETWEEN 1 AND {window - 2}, xxhash64({', '.join(slotted)}), NULL)"
-    keys = f"explode(array(xxhash64({', '.join(spelled)}), {template_key})) AS key"
-    return starts.selectExpr(owner, "start", keys).where("key IS NOT NULL")
+    codes = {f"word_{step}": f"xxhash64({word})" for step, word in enumerate(spelled)}
+    starts = derive(starts, slots=slots, **codes)
+    starts = derive(
+        starts,
+        wording=f"xxhash64({', '.join(codes)})",
+        shape=f"if(slots > 0, xxhash64({', '.join(slotted)}), 0)",
+    )
+    pairs = (f"xxhash64(shape, {n}, {a}, {b})" for n, (a, b) in enumerate(combinations(codes, 2)))
+    keys = f"""CASE WHEN slots = 0 THEN array(wording)
+        WHEN slots <= {window - 2} THEN array(wording, shape)
+        ELSE array({", ".join(["wording", *pairs])}) END"""
+    return starts.selectExpr(owner, "start", f"explode({keys}) AS key")
 
 
 def _possibly_in(index: DataFrame, windows: DataFrame) -> DataFrame:
@@ -65,8 +79,8 @@ def _possibly_in(index: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _alignments(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
     """Per document, the items that share a window with it, and where they would start in it."""
-    index = _windows(items, "item", rule.window, 1).withColumnRenamed("start", "item_start")
-    windows = _windows(with_template(texts), "doc", rule.window, rule.stride)
+    index = _windows(items, "item", rule.window).withColumnRenamed("start", "item_start")
+    windows = _windows(with_template(texts), "doc", rule.window)
     index = Lookup.of(index)
     hits = index.join(windows if index.fits else _possibly_in(index.rows, windows), ["key"])
     offsets = "collect_set(struct(item, start - item_start AS offset))"
@@ -127,7 +141,7 @@ def _matches(texts: DataFrame, items: Lookup, rule: Matching) -> DataFrame:
     enough = f"least({rule.min_tokens}, item.tokens)"
     refilled = f"""matched_tokens >= {enough} AND 2 * changed_slots <= matched_tokens
         AND slot_consistency >= {rule.min_consistency}"""
-    is_distinctive = f"item.tokens >= least({rule.window + rule.stride - 1}, doc_tokens)"
+    is_distinctive = "item.tokens >= least(8, doc_tokens)"
     compared = _compared(passages.where(is_distinctive), rule)
     return compared.where(f"verbatim_tokens >= {enough} OR {refilled}")
 
