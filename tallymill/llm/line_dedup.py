@@ -145,8 +145,8 @@ def has_full_line(text: Column, min_chars: int = MIN_CHARS) -> Column:
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 1,
-    min_chars: int = MIN_CHARS,
-    min_near_chars: int = 20,
+    min_chars: int = 1,
+    min_near_chars: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -155,7 +155,8 @@ def dedup_lines(
     A line goes if any earlier line, by document id and then line number, equals it, or if both have
     ``min_near_chars`` characters and a Levenshtein distance of at most ``max_edits``. It goes even
     if that earlier line goes too. Lines of under ``min_chars`` characters without their outer
-    blanks, such as ``}`` or ``Yes.``, always stay.
+    blanks always stay. By default those are the blank lines only; raise the two lengths for texts
+    such as source code, where ``}`` must recur and ``x = 1`` is no repeat of ``x = 2``.
 
     With one edit, variants are spelled out only for the blocks of a line whose surroundings another
     line shares, which loses no match and suits lines of any length. With more, a line has about

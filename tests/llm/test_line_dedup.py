@@ -14,7 +14,7 @@ def within(a, b, edits):
     return any(within(a[at + i :], b[at + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def brute_force(rows, edits=1, min_chars=10, min_near_chars=20):
+def brute_force(rows, edits=1, min_chars=1, min_near_chars=1):
     seen, results = [], {}
     for doc_id, text in sorted(rows):
         kept, removed = [], []
@@ -56,7 +56,17 @@ def mistyped(lengths, documents=40):
 )
 def test_equals_a_comparison_of_all_pairs(spark, edits, lengths):
     rows = mistyped(lengths)
-    assert results(dedup_lines(documents(spark, rows), edits)) == brute_force(rows, edits)
+    docs = documents(spark, rows)
+    assert results(dedup_lines(docs, edits)) == brute_force(rows, edits)
+    assert results(dedup_lines(docs, edits, 10, 20)) == brute_force(rows, edits, 10, 20)
+
+
+def test_short_repeats_go_and_blank_lines_stay(spark):
+    rows = [(1, "Top.\n\n*\n \nShare, or print."), (2, "Top.\n\n*\n \nShare or print.\nTop\nNew.")]
+    assert results(dedup_lines(documents(spark, rows))) == {
+        1: (rows[0][1], []),
+        2: ("\n \nNew.", [0, 2, 4, 5]),
+    }
 
 
 def test_an_edit_is_found_at_every_position_of_lines_of_any_length(spark):
@@ -76,6 +86,9 @@ def test_wide_lines_that_share_only_their_ends_hide_no_match(spark):
     rows += [(n, f"{' ' * 30}deeply indented\n{' ' * 30}short") for n in (8, 9)]
     found = dedup_lines(documents(spark, rows)).collect()
     removed = {row.doc_id: row.removed_lines for row in found}
+    assert removed == {0: [], 1: [], 2: [0], 3: [0], 8: [], 9: [0, 1]}
+    found = dedup_lines(documents(spark, rows), min_chars=10, min_near_chars=20).collect()
+    removed = {row.doc_id: row.removed_lines for row in found}
     assert removed == {0: [], 1: [], 2: [0], 3: [0], 8: [], 9: [0]}
 
 
