@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import jobs
 from tallymill.llm.decontamination import flag_contamination
 from tallymill.llm.documents import read_texts
-from tallymill.llm.line_dedup import dedup_lines, has_full_line
+from tallymill.llm.line_dedup import dedup_lines, has_content
 from tallymill.llm.quality import fit_quality_model, score_quality
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.scratch import materialize
@@ -35,11 +35,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update ``n_chars``. A document left with mere scraps goes."""
+    """Remove repeated lines and update ``n_chars``. A document that this leaves blank goes."""
     edited = F.size("removed_lines") > 0
     length = F.when(edited, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
-    remaining = dedup_lines(_wrapped(docs)).where(~edited | has_full_line(F.col("text")))
+    remaining = dedup_lines(_wrapped(docs)).where(~edited | has_content(F.col("text")))
     return remaining.select(row.alias("row")).select("row.*")
 
 

@@ -15,8 +15,6 @@ from tallymill.operators.columns import column_named, derive, named
 from tallymill.operators.joins import Lookup
 from tallymill.scratch import materialize
 
-MIN_CHARS = 10
-
 _BLOCK = "struct({head} AS head, {tail} AS tail, {base} AS base)"
 _INSIDE = "substring({0}, block.head + 1, length({0}) - block.head - block.tail)"
 _OUTSIDE = "array(left({0}, block.head), right({0}, block.tail))"
@@ -137,9 +135,9 @@ def _without(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), rejoin))
 
 
-def has_full_line(text: Column, min_chars: int = MIN_CHARS) -> Column:
-    """Whether a text has a line that is long enough to count as a repeat."""
-    return F.exists(F.split(text, "\n"), lambda line: _counts(line, min_chars))
+def has_content(text: Column) -> Column:
+    """Whether a text has a line that is not blank."""
+    return text.rlike(r"[^ \t\r\n]")
 
 
 def dedup_lines(

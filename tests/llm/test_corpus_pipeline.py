@@ -25,16 +25,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
         64: f"{clean[1]}\nYes.",
         65: f"{clean[41]} and a little more.",
         66: f"{prose(66, 50)} {question}",
+        67: f"{clean[3]}\nYes.",
     }
     docs = full_documents(spark, [*(clean | spam | planted).items(), (2, clean[2])])
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), lost in zip(filters, [{*spam, 60, 61}, {64}, {65}, {66}], strict=True):
+    for (_, stage), lost in zip(filters, [{*spam, 60, 61}, {67}, {65}, {66}], strict=True):
         before, docs = docs, materialize(stage(spark, docs, sample_dir()))
         assert docs.dtypes == before.dtypes
         gone = before.select("doc_id").subtract(docs.select("doc_id"))
         assert {row.doc_id for row in gone.collect()} == lost
 
-    kept = clean | {62: planted[62], 63: prose(63, 50)}
+    kept = clean | {62: planted[62], 63: prose(63, 50), 64: "Yes."}
     assert sorted(map(tuple, docs.select("text", "doc_id", "n_chars").collect())) == sorted(
         (text, doc_id, len(text)) for doc_id, text in kept.items()
     )
@@ -42,6 +43,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     assert {piece.doc_id for piece in pack(spark, docs, sample_dir()).collect()} == set(kept)
 
 
+def test_an_edited_document_goes_only_if_it_is_left_blank(spark):
+    footer, groceries = "a footer that all pages share", "eggs\nflour\nmilk"
+    rows = [(1, footer), (2, f"{groceries}\n{footer}"), (3, f" \t\r\n{footer}\n"), (4, "milk")]
+    kept = corpus_pipeline.remove_repeated_lines(spark, full_documents(spark, rows), sample_dir())
+    assert {row.doc_id: (row.text, row.n_chars) for row in kept.collect()} == {
+        1: (footer, len(footer)),
+        2: (groceries, len(groceries)),
+    }
+
+
 @pytest.mark.parametrize("name, rows_left", [("line_dedup", 2), ("near_dedup", 1), ("packing", 2)])
 def test_later_stages_treat_a_null_text_as_empty(spark, name, rows_left):
     docs = full_documents(spark, [(1, None), (2, "")])
