@@ -29,7 +29,8 @@ class Matching:
     Documents and items offer a window at every token, so a passage is found wherever it stands,
     if one of its agreeing windows has the item's words or the item's template.
 
-    An item of under eight tokens matches only a document that holds nothing else.
+    An item that does not fill a window cannot be told from ordinary prose, and matches only a
+    document that holds nothing else.
     """
 
     window: int = 5
@@ -141,7 +142,7 @@ def _matches(texts: DataFrame, items: Lookup, rule: Matching) -> DataFrame:
     enough = f"least({rule.min_tokens}, item.tokens)"
     refilled = f"""matched_tokens >= {enough} AND 2 * changed_slots <= matched_tokens
         AND slot_consistency >= {rule.min_consistency}"""
-    is_distinctive = "item.tokens >= least(8, doc_tokens)"
+    is_distinctive = f"item.tokens >= least({rule.window}, doc_tokens)"
     compared = _compared(passages.where(is_distinctive), rule)
     return compared.where(f"verbatim_tokens >= {enough} OR {refilled}")
 
