@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
 from itertools import accumulate
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.documents import let
+from tallymill.llm.documents import attach, let
 from tallymill.operators.columns import column_named, derive, named
 from tallymill.operators.ranking import number_rows
 from tallymill.scratch import materialize
@@ -20,9 +20,9 @@ from tallymill.scratch import materialize
 MAX_SHARDS = 1 << 20
 
 # A row's place along an axis is one integer: its coordinate, then hash bits that break ties.
-_STEPS = (1 << 20) - 2
-_TIE_BITS = 42
-_NO_CUT = {"axis": 0, "cut": 1 << 62}
+_PLACE_BITS = 62
+_MIN_GRID_BITS = 20
+_NO_CUT = {"axis": 0, "cut": 1 << _PLACE_BITS}
 _BINS = 4096
 
 
@@ -30,34 +30,40 @@ def _constant(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def _with_rank(docs: DataFrame, name: str, rank: str) -> DataFrame:
+    """Add a string's ``rank`` among the distinct values of its column, from 1. Null has none."""
+    values = docs.select(column_named(name).alias("value")).dropna().distinct()
+    ranks = number_rows(values, [], ["value"]).select("value", "place")
+    return attach(docs, column_named(name), ranks, lambda found: {rank: found.place})
+
+
 def _finite(docs: DataFrame, name: str) -> Column:
     kind, value = dict(docs.dtypes)[name], column_named(name)
-    if kind == "string":
-        return value
     if kind.startswith(("date", "timestamp")):
         value = value.cast("timestamp")
     return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
-def _coordinate(value: Column, low: float | str | None, high: float | str | None) -> Column:
+def _coordinate(value: Column, low: float | None, high: float | None, steps: int) -> Column:
     """Scale a dimension to the common grid, keeping its order. Null lies below all values."""
-    if isinstance(low, str):
-        ends = low.encode(), high.encode()
-        skip = len(commonprefix(ends))
-        low, high = (int.from_bytes(end[skip : skip + 6].ljust(6, b"\0")) for end in ends)
-        digits = F.rpad(F.hex(F.substring(value.cast("binary"), skip + 1, 6)), 12, "0")
-        value = F.conv(digits, 16, 10).cast("double")
     if low == high:
         return value.isNotNull().cast("bigint")
-    return F.coalesce(F.floor((value - low) / (high - low) * _STEPS) + 1, F.lit(0))
+    return F.coalesce(F.floor((value - low) / (high - low) * steps) + 1, F.lit(0))
 
 
-def _places(docs: DataFrame, dimensions: Sequence[str], identity: Sequence[str]) -> Column:
-    values = [_finite(docs, name) for name in dimensions]
+def _places(
+    docs: DataFrame, dimensions: Sequence[str], ranks: dict[str, str], identity: Sequence[str]
+) -> tuple[Column, int]:
+    """A row's places, and how many of their bits break ties. The grid has room for every rank."""
+    values = [_finite(docs, ranks.get(name, name)) for name in dimensions]
     ranges = docs.select(*(F.array(F.min(value), F.max(value)) for value in values)).first()
-    tie = F.shiftrightunsigned(F.xxhash64(*map(column_named, identity)), 64 - _TIE_BITS)
-    coordinates = (_coordinate(value, *ends) for value, ends in zip(values, ranges))
-    return F.array(*(F.shiftleft(coordinate, _TIE_BITS) + tie for coordinate in coordinates))
+    counts = [int(high or 0) for name, (_, high) in zip(dimensions, ranges) if name in ranks]
+    grid_bits = max(_MIN_GRID_BITS, max(counts, default=0).bit_length() + 1)
+    steps, tie_bits = (1 << grid_bits) - 2, _PLACE_BITS - grid_bits
+    tie = F.shiftrightunsigned(F.xxhash64(*map(column_named, identity)), 64 - tie_bits)
+    coordinates = (_coordinate(value, *ends, steps) for value, ends in zip(values, ranges))
+    places = F.array(*(F.shiftleft(coordinate, tie_bits) + tie for coordinate in coordinates))
+    return places, tie_bits
 
 
 def _node(places: Column, levels: list[list[dict]]) -> Column:
@@ -84,14 +90,16 @@ def _narrow(points: DataFrame, searches: list[dict | None]) -> list:
     return bins.where("need > 0 AND need <= weight").collect()
 
 
-def _split(points: DataFrame, shares: list[int], axes: int, slack: float) -> list[dict]:
+def _split(
+    points: DataFrame, shares: list[int], axes: int, tie_bits: int, slack: float
+) -> list[dict]:
     """Cut every node that is to give several shards at the weighted median of its widest axis."""
     extents = ", ".join(f"array(min(places[{a}]), max(places[{a}]))" for a in range(axes))
     nodes = points.groupBy("node").agg(*named(weight="sum(weight)", extents=f"array({extents})"))
     cuts, searches = [_NO_CUT] * len(shares), [None] * len(shares)
     for node, weight, extents in nodes.collect():
         if shares[node] > 1:
-            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents]
+            widths = [(high >> tie_bits) - (low >> tie_bits) for low, high in extents]
             axis = widths.index(max(widths))
             need = weight * (shares[node] // 2) / shares[node]
             searches[node] = dict(zip(("low", "high"), extents[axis]), axis=axis, need=need)
@@ -120,8 +128,11 @@ def assign_shards(
     Each node of the tree is cut along the dimension in which it spans the largest part of the whole
     range, at the median weighted by ``size_column``; an odd number of shards moves the median to
     match. Dimensions may be numbers, times or strings. The medians of a level are found together by
-    narrowing histograms over all rows, to one row or ``tolerance`` of a shard. Only histogram bins
-    are shuffled, and only one row per node is collected.
+    narrowing histograms over all rows, to one row or ``tolerance`` of a shard. That shuffles only
+    histogram bins, and collects only one row per node.
+
+    A string counts as its rank among the distinct values of its column, which a distributed sort
+    finds. The ranks are broadcast if they fit; otherwise the rows are shuffled to meet them.
 
     Ties are broken by a hash of the ``identity`` columns, so a hot source or group of copies spans
     as many shards as it needs; rows equal in those too stay together. Null, NaN and infinite values
@@ -130,7 +141,11 @@ def assign_shards(
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("give a positive value for either target_bytes or shards")
-    places = _places(docs, dimensions, identity)
+    kinds = dict(docs.dtypes)
+    ranks = {name: f"rank_{uuid.uuid4().hex}" for name in dimensions if kinds[name] == "string"}
+    for name, rank in ranks.items():
+        docs = _with_rank(docs, name, rank)
+    places, tie_bits = _places(docs, dimensions, ranks, identity)
     weight = F.greatest(column_named(size_column).cast("bigint"), F.lit(1))
     points = materialize(docs.select(places.alias("places"), weight.alias("weight")))
     total = points.selectExpr("coalesce(sum(weight), 1)").first()[0]
@@ -138,14 +153,15 @@ def assign_shards(
     if shards > MAX_SHARDS:
         raise ValueError(f"{shards} shards are more than the {MAX_SHARDS} that a tree may have")
 
-    levels, shares = [], [shards]
+    levels, shares, slack = [], [shards], tolerance * total / shards
     while max(shares) > 1:
         located = points.withColumn("node", F.explode(F.array(_node(F.col("places"), levels))))
-        levels.append(_split(located, shares, len(dimensions), tolerance * total / shards))
+        levels.append(_split(located, shares, len(dimensions), tie_bits, slack))
         lefts = [share // 2 or share for share in shares]
         shares = [half for share, left in zip(shares, lefts) for half in (left, share - left)]
     first_shard = _constant([0, *accumulate(shares)], "array<int>")
-    return docs.withColumn("shard", first_shard[let(places, lambda row: _node(row, levels))])
+    shard = first_shard[let(places, lambda row: _node(row, levels))]
+    return docs.withColumn("shard", shard).drop(*ranks.values())
 
 
 def with_slots(docs: DataFrame, order: Sequence[str] = ("doc_id",)) -> DataFrame:

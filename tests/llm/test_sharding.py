@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallymill.llm import jobs
+from tallymill.llm import jobs, sharding
 from tallymill.llm.sharding import assign_shards, with_slots
 from tests.llm.corpus import assert_extras_kept, documents, sample_dir, sample_rows
 
@@ -69,6 +69,25 @@ def test_strings_keep_their_order_behind_a_common_prefix(spark):
     assert [row.shard for row in placed.collect()] == [0, 0, 0, 0, 1, 1, 1, 1]
 
 
+def assert_one_shard_per_source(spark):
+    # Made-up sources, which differ only far behind the prefix that most of them share.
+    sources = [None, "books", *(f"https://example.org/{letter}" for letter in "abcdzé")]
+    docs = documents(spark, enumerate(sources * 25)).selectExpr("*", "1 AS bytes")
+    placed = assign_shards(docs, ["text"], "bytes", shards=len(sources))
+    assert placed.columns == [*docs.columns, "shard"]
+    found = [[row.text for row in shard] for shard in by_shard(placed.collect())]
+    assert found == [[source] * 25 for source in sources]
+
+
+def test_strings_are_told_apart_by_their_whole_value(spark):
+    assert_one_shard_per_source(spark)
+
+
+def test_strings_that_outgrow_the_least_grid_and_a_broadcast(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(sharding, "_MIN_GRID_BITS", 2)
+    assert_one_shard_per_source(spark)
+
+
 def test_odd_values_and_repeated_rows_all_get_a_slot(spark):
     day = datetime.date(2024, 1, 1)
     rows = [(None, None, None, None), (1, -5, math.nan, day), (2, 10**12, math.inf, None)]
