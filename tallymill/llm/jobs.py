@@ -1,22 +1,27 @@
 """Each operator as a job over a folder of tables, with the settings used in production.
 
-The tables are ``documents`` (doc_id, text, lang, source) and ``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.conversation_repair import repair_conversations
 from tallymill.llm.decontamination import flag_contamination
 from tallymill.llm.documents import read_texts, text_of
 from tallymill.llm.language import fit_language_model, predict_language
+from tallymill.llm.lexical_search import rank_documents
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.packing import Packer, pack_documents
 from tallymill.llm.pii import ENTITIES, TERM, sanitise
 from tallymill.llm.quality import fit_quality_model, score_quality
+from tallymill.llm.secret_scan import KINDS, RANDOM, scan_secrets
 from tallymill.llm.sharding import assign_shards, with_slots
 from tallymill.llm.simhash import near_duplicate_groups
 
@@ -98,31 +103,52 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _span_figures(spans: str, kinds: Iterable[str], inferred: str) -> list[Column]:
+    """A count per kind, a digest of the spans that are not ``inferred``, and a list of all."""
+
+    def listed(chosen: Column) -> Column:
+        each = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    counts = [
+        F.expr(f"bigint(size(filter({spans}, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in kinds
+        if kind != inferred
+    ]
+    digest = F.sha2(listed(F.filter(spans, lambda span: span.kind != inferred)), 256)
+    return [*counts, digest.alias("base_sha256"), listed(F.col(spans)).alias("spans")]
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, locate and mask each document's personal data and the words that give it away.
 
     ``spans`` lists all as ``kind:start:end``; ``base_sha256`` is a digest of the entities alone.
     """
+    figures = _span_figures("pii_spans", ENTITIES, TERM)
+    return sanitise(read_texts(spark, data_dir)).select("doc_id", *figures, "sanitised_text")
 
-    def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(each, ",")
 
-    counts = [
-        F.expr(f"bigint(size(filter(pii_spans, span -> span.kind = '{kind}'))) AS n_{kind}")
-        for kind in ENTITIES
-    ]
-    entities = F.filter("pii_spans", lambda span: span.kind != TERM)
-    return sanitise(read_texts(spark, data_dir)).select(
-        "doc_id",
-        *counts,
-        F.sha2(listed(entities), 256).alias("base_sha256"),
-        listed(F.col("pii_spans")).alias("spans"),
-        "sanitised_text",
-    )
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, locate and mask each document's credentials and other tokens that test as random.
+
+    ``spans`` lists all as ``kind:start:end``; ``base_sha256`` is a digest of the known forms alone.
+    """
+    figures = _span_figures("secret_spans", KINDS, RANDOM)
+    return scan_secrets(read_texts(spark, data_dir)).select("doc_id", *figures, "redacted_text")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the lowest id of its group of near duplicates."""
     groups = near_duplicate_groups(read_texts(spark, data_dir), SHINGLE_WORDS, RADIUS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation its faults, its cheapest repair and the turns that result."""
+    return repair_conversations(read_texts(spark, data_dir, "conversations"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """List the documents that match each benchmark item best, by BM25 over the whole corpus."""
+    items = read_texts(spark, data_dir, "benchmark")
+    return rank_documents(read_texts(spark, data_dir), items, count)
