@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.images import DIGITS, SIDE, first_maximum, grey_thumbnail
 from tallymill.functions.network import Tensors, class_probabilities
 from tallymill.operators.columns import computed_once, derive, named
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import Lookup, union_all
 from tallymill.operators.ranking import top_rows
 
 # array_contains is null when the list has a null and not the value, and needs no lambda.
@@ -62,11 +62,11 @@ def prepare_scans(scans: DataFrame) -> DataFrame:
     return check_scans(scans).select("scan_id", "folder", "problem", _features().alias("features"))
 
 
-def score_scans(scans: DataFrame, network: Tensors) -> DataFrame:
+def score_scans(scans: DataFrame, network: Tensors, *keep: str) -> DataFrame:
     """Every scan with its ``problem``, or its ten ``probabilities`` and the winning ``digit``."""
     # Nested in one expression, both steps run in a single round trip to Python.
     probabilities = class_probabilities(_features(), network).alias("probabilities")
-    scored = check_scans(scans).select("scan_id", "folder", "problem", probabilities)
+    scored = check_scans(scans).select("scan_id", "folder", *keep, "problem", probabilities)
     return scored.withColumn("digit", first_maximum(F.col("probabilities")))
 
 
@@ -90,6 +90,14 @@ def folder_counts(scored: DataFrame) -> DataFrame:
     )
 
 
+def with_folder_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``digit_images`` and ``folder_total`` from the scans' stored :func:`folder_counts`."""
+    figures = Lookup.measured(counts.selectExpr("folder", "digit AS _of", "images", "folder_total"))
+    joined = figures.join(derive(scored, _of="nvl(digit, 0)"), ["folder", "_of"])
+    own = "if(digit IS NULL, NULL, images) AS digit_images"
+    return joined.selectExpr(*scored.columns, own, "folder_total")
+
+
 def confusion(predictions: DataFrame) -> DataFrame:
     """All hundred pairs of ``label`` and ``predicted``, with their count and share of the label."""
     every_label = predictions.sparkSession.sql(f"SELECT int(id) AS label FROM range({DIGITS})")

@@ -14,7 +14,7 @@ from tallymill.operators import classifier, digits
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import union_all
 from tallymill.operators.training import train_network
-from tallymill.plans.inputs import saved_network
+from tallymill.plans.inputs import read_scans, saved_network
 from tallymill.scratch import cached
 from tallymill.sources.images import decode_images, read_image_files
 from tallymill.sources.models import network_table
@@ -24,11 +24,12 @@ from tallymill.sources.tables import read_table, require_one_source, spread
 HIDDEN_SIZES = (32, 64, 128)
 
 
-def _scans(spark: SparkSession, data_dir: str | None, folder: str | None) -> DataFrame:
+def _image_files(spark: SparkSession, data_dir: str | None, folder: str | None) -> DataFrame:
     require_one_source(data_dir, folder)
-    return read_image_files(spark, folder) if folder else spread(
-        read_table(spark, data_dir, "digit_scans")
-    )
+    if folder:
+        return read_image_files(spark, folder)
+    stored = spread(read_table(spark, data_dir, "scan_files"))
+    return decode_images(stored.withColumnRenamed("file_id", "scan_id"))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +53,38 @@ def decode_scan_files(
 
     Writes ``digit_scans`` and ``undecodable_files``.
     """
-    require_one_source(data_dir, folder)
-    if folder:
-        scans = read_image_files(spark, folder)
-    else:
-        stored = spread(read_table(spark, data_dir, "scan_files"))
-        scans = decode_images(stored.withColumnRenamed("file_id", "scan_id"))
-    with cached(scans) as files:
+    with cached(_image_files(spark, data_dir, folder)) as files:
         return Output(spark, target, "decode_scan_files").write_all(
             digit_scans=files.where("pixels IS NOT NULL"),
             undecodable_files=files.where("pixels IS NULL").select("scan_id", "file_path"),
         )["digit_scans"]
 
 
+def classify_image_files(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    target: str | None = None,
+    folder: str | None = None,
+    model: str | None = None,
+) -> DataFrame:
+    """Give every image file its digit, beside its folder's count of that digit and of all digits.
+
+    The files are the table ``scan_files`` or those under ``folder``. Each is decoded, resized and
+    scored by one task, so its pixels are neither stored nor shuffled. An undecodable file has no
+    digit. Writes ``labels``, ``folder_counts`` and ``undecodable_files``.
+    """
+    network = saved_network(spark, data_dir, model)
+    output = Output(spark, target, "classify_image_files")
+    scored = digits.score_scans(_image_files(spark, data_dir, folder), network, "file_path")
+    scored = derive(scored, file_id="scan_id", confidence="array_max(probabilities)")
+    labels = output.write("labels", scored["file_id", "file_path", "folder", "digit", "confidence"])
+    counts = output.write_all(
+        folder_counts=digits.folder_counts(labels),
+        undecodable_files=labels.where("digit IS NULL").select("file_id", "file_path"),
+    )["folder_counts"]
+    return digits.with_folder_counts(labels.drop("file_path"), counts)
+
+
 def scan_prepare(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -72,7 +92,7 @@ def scan_prepare(
     folder: str | None = None,
 ) -> DataFrame:
     """Images as grey 28 by 28 model input. Writes ``features`` and ``unusable_scans``."""
-    prepared = digits.prepare_scans(_scans(spark, data_dir, folder))
+    prepared = digits.prepare_scans(read_scans(spark, data_dir, folder))
     return _publish(Output(spark, target, "scan_prepare"), "features", prepared)["features"]
 
 
@@ -85,7 +105,7 @@ def scan_scores(
 ) -> DataFrame:
     """Each image's probabilities and winning digit. Writes ``scores`` and ``unusable_scans``."""
     network = saved_network(spark, data_dir, model)
-    scored = digits.score_scans(_scans(spark, data_dir, folder), network)
+    scored = digits.score_scans(read_scans(spark, data_dir, folder), network)
     return _publish(Output(spark, target, "scan_scores"), "scores", scored)["scores"].drop("folder")
 
 
@@ -98,7 +118,7 @@ def digit_folder_count(
 ) -> DataFrame:
     """Count each folder's images per digit. Writes ``scores`` and ``unusable_scans``."""
     network = saved_network(spark, data_dir, model)
-    scored = digits.score_scans(_scans(spark, data_dir, folder), network)
+    scored = digits.score_scans(read_scans(spark, data_dir, folder), network)
     stored = _publish(Output(spark, target, "digit_folder_count"), "scores", scored)
     return digits.folder_counts(union_all(*stored.values()))
 
@@ -112,7 +132,8 @@ def uncertain_scans(
 ) -> DataFrame:
     """Each folder's images that the network is least sure about, to be checked by eye."""
     network = saved_network(spark, data_dir, model)
-    return digits.least_certain(digits.score_scans(_scans(spark, data_dir, folder), network), count)
+    scored = digits.score_scans(read_scans(spark, data_dir, folder), network)
+    return digits.least_certain(scored, count)
 
 
 def saved_model_confusion(
@@ -180,7 +201,7 @@ def apply_classifier(
     output = Output(spark, target, "apply_classifier")
     model = classifier.Classifier.load(saved)
     test = classifier.with_features(digits.usable_samples(_samples(spark, data_dir), "test"))
-    with cached(digits.prepare_scans(_scans(spark, data_dir, None))) as scans:
+    with cached(digits.prepare_scans(read_scans(spark, data_dir, None))) as scans:
         images = union_all(
             test.selectExpr("'test' AS source", "sample_id AS image_id", "label", "features"),
             digits.usable(scans).selectExpr(

@@ -9,11 +9,13 @@ from tallymill.operators import orders, sheets
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet
+from tallymill.sources.images import read_image_files
 from tallymill.sources.models import load_network
 from tallymill.sources.tables import (
     SCHEMAS,
     read_table,
     require_columns,
+    require_one_source,
     spread,
     table_path,
     tasks_for_small,
@@ -52,6 +54,14 @@ def read_series(spark: SparkSession, data_dir: str) -> SeriesSet:
     return sheet_series(read_sheet_rows(spark, data_dir))
 
 
+def read_scans(spark: SparkSession, data_dir: str | None, folder: str | None) -> DataFrame:
+    """The table ``digit_scans``, or the decoded image files under ``folder``."""
+    require_one_source(data_dir, folder)
+    if folder:
+        return read_image_files(spark, folder)
+    return spread(read_table(spark, data_dir, "digit_scans"))
+
+
 def saved_network(spark: SparkSession, data_dir: str | None, model: str | None) -> Tensors:
     if not (model or data_dir):
         raise ValueError("give model, the path of a saved network")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -51,3 +55,23 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _resolve(spark, path)
     filesystem.mkdirs(location)
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file and return its URI."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as file:
+        file.write(content)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder in ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/.staging-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)

@@ -1,85 +1,30 @@
-"""Image files as pixel rows, decoded by Spark's own image source (PNG, JPEG, BMP, GIF, TIFF)."""
+"""Image files as pixel rows. Each file is decoded by the task that reads it."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from tallymill.functions.text import parent_folder, uri_path
+from tallymill.functions.image_codecs import decode_image
+from tallymill.functions.text import parent_folder
+from tallymill.operators.columns import computed_once
 from tallymill.operators.ranking import number_rows
-from tallymill.scratch import scratch_path
-from tallymill.sources import filesystem
-from tallymill.sources.files import list_files, visible, with_content, write_files
-
-# The paths that Spark's file sources take for their own bookkeeping and pass over.
-_PASSED_OVER = r"(^|/)[._]|\._COPYING_(/|\z)"
-_FILES_PER_FOLDER = 100_000
-
-
-def _grey_or_rgb(data: Column, channels: Column) -> Column:
-    """Spark decodes to grey, BGR or BGRA bytes; a scan has grey or RGB numbers."""
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def reorder(images: pa.Array, depths: pa.Array) -> pa.Array:
-        pixels = [
-            np.frombuffer(image, np.uint8).reshape(-1, depth)[:, 2::-1].ravel() if image else None
-            for image, depth in zip(images.to_pylist(), depths.to_pylist())
-        ]
-        return pa.array(pixels, pa.list_(pa.uint8())).cast(pa.list_(pa.int32()))
-
-    return reorder(data, channels)
-
-
-def _decode_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` and ``image`` of the files that Spark finds and can decode."""
-    prefix = filesystem.path_part(spark, folder).rstrip("/") + "/"
-    images = spark.read.format("image").option("recursiveFileLookup", "true").load(folder)
-    path = F.substr(uri_path(F.col("image.origin")), F.lit(len(prefix) + 1))
-    return images.where("image.height > 0").select(path.alias("file_path"), "image")
-
-
-def _decode_contents(files: DataFrame) -> DataFrame:
-    """The ``image`` of each ``scan_id``, by way of plainly named copies in the scratch folder."""
-    spark = files.sparkSession
-    copies = scratch_path(spark, "images")
-    filesystem.make_folder(spark, copies)
-    name = f"concat(scan_id div {_FILES_PER_FOLDER}, '/', scan_id) AS file_path"
-    written = write_files(files.selectExpr(name, "content"), copies)
-    written.write.format("noop").mode("append").save()
-    scan_id = "bigint(substring_index(file_path, '/', -1)) AS scan_id"
-    return _decode_folder(spark, copies).selectExpr(scan_id, "image")
-
-
-def _scans(files: DataFrame) -> DataFrame:
-    return files.select(
-        "scan_id",
-        "file_path",
-        parent_folder(F.col("file_path")).alias("folder"),
-        "image.height",
-        "image.width",
-        F.expr("if(image.nChannels > 3, 3, image.nChannels) AS channels"),
-        _grey_or_rgb(F.col("image.data"), F.col("image.nChannels")).alias("pixels"),
-    )
+from tallymill.sources.files import list_files, visible, with_content
 
 
 def decode_images(files: DataFrame) -> DataFrame:
-    """Rows of ``scan_id``, ``file_path`` and ``content`` as scans; see :func:`read_image_files`."""
-    files = visible(files)
-    return _scans(files.drop("content").join(_decode_contents(files), "scan_id", "left"))
-
-
-def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder`` as scans, numbered by path; an undecodable one has null pixels.
+    """Rows of ``scan_id``, ``file_path`` and ``content`` as scans, with null pixels if undecodable.
 
     The format is told from the content. Only files whose own name starts with a dot are left out.
     """
+    image = decode_image(files.sparkSession, F.col("content"))
+    folder = parent_folder(F.col("file_path")).alias("folder")
+    decoded = computed_once(visible(files), "image", image)
+    return decoded.select("scan_id", "file_path", folder, "image.*")
+
+
+def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder`` as scans, numbered by path; see :func:`decode_images`."""
     listing = number_rows(visible(list_files(spark, folder)), [], ["file_path"])
     listing = listing.selectExpr("place AS scan_id", "file_path", "size_bytes")
-    is_passed_over = F.col("file_path").rlike(_PASSED_OVER)
-    decoded = _decode_folder(spark, folder)
-    scans = _scans(listing.where(~is_passed_over).join(decoded, "file_path", "left"))
-    others = listing.where(is_passed_over)
-    return scans if others.isEmpty() else scans.union(decode_images(with_content(others, folder)))
+    return decode_images(with_content(listing, folder))
