@@ -34,8 +34,15 @@ def _overlaps(pixels: int, cells: int) -> np.ndarray:
     return np.diff(covered, axis=0) * cells / pixels
 
 
-def grey_thumbnail(height: Column, width: Column, pixels: Column, side: int = SIDE) -> Column:
-    """A grey or RGB image as ``side`` by ``side`` area-weighted grey values from 0 to 1."""
+def grey_thumbnail(
+    height: Column,
+    width: Column,
+    pixels: Column,
+    side: int = SIDE,
+    black: float = 0.0,
+    white: float = 1.0,
+) -> Column:
+    """A grey or RGB image as ``side`` by ``side`` area-weighted shades, ``black`` to ``white``."""
 
     @F.arrow_udf(ArrayType(FloatType()))
     def resize(heights: pa.Array, widths: pa.Array, images: pa.Array) -> pa.Array:
@@ -48,9 +55,8 @@ def grey_thumbnail(height: Column, width: Column, pixels: Column, side: int = SI
         for index, (rows, columns, values) in enumerate(present):
             image = values.values.to_numpy().reshape(rows, columns, -1)
             grey = image @ LUMA if image.shape[2] == len(LUMA) else image[:, :, 0]
-            resized[index] = (
-                _overlaps(rows, side) @ grey @ _overlaps(columns, side).T
-            ).ravel() / 255
+            cells = _overlaps(rows, side) @ grey @ _overlaps(columns, side).T
+            resized[index] = black + (white - black) * cells.ravel() / 255
         return as_lists(resized, images)
 
     return resize(height, width, pixels)

@@ -47,6 +47,11 @@ def _matrix(tensor: np.ndarray) -> np.ndarray:
     return tensor.reshape(-1, tensor.shape[-1])
 
 
+def softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def _forward(tensors: Tensors, images: np.ndarray) -> tuple[np.ndarray, dict]:
     """The class probabilities, and each layer's input, raw sums and output."""
     signal, trace = images.reshape(-1, SIDE, SIDE, 1), {}
@@ -59,8 +64,7 @@ def _forward(tensors: Tensors, images: np.ndarray) -> tuple[np.ndarray, dict]:
         signal = sums.max(axis=0) + tensors[f"{layer}_bias"]
         signal = signal if layer == "dense2" else np.maximum(signal, 0)
         trace[layer] = inputs, sums, signal
-    odds = np.exp(signal - signal.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True), trace
+    return softmax(signal), trace
 
 
 def _first_winner(sums: np.ndarray) -> np.ndarray:
@@ -97,17 +101,21 @@ def gradients(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> tuple
     return probabilities, found
 
 
+def probabilities(tensors: Tensors, images: np.ndarray, white: float = 1.0) -> np.ndarray:
+    """The ten digit probabilities per row of 784 grey values, of which ``white`` is brightest."""
+    exact = {name: tensor.astype(np.float64) for name, tensor in tensors.items()}
+    scores = np.empty((len(images), DIGITS))
+    for start in range(0, len(images), _SCORING_BATCH):
+        batch = slice(start, start + _SCORING_BATCH)
+        scores[batch] = _forward(exact, images[batch].astype(np.float64) / white)[0]
+    return scores
+
+
 def class_probabilities(image: Column, tensors: Tensors, white: float = 1.0) -> Column:
-    """The ten digit probabilities of 784 grey values, in which ``white`` is the brightest."""
+    """The :func:`probabilities` of a column of images; null where the image is."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def score(images: pa.Array) -> pa.Array:
-        exact = {name: tensor.astype(np.float64) for name, tensor in tensors.items()}
-        matrix = as_matrix(images, SIDE * SIDE)
-        scores = np.empty((len(matrix), DIGITS))
-        for start in range(0, len(matrix), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            scores[batch] = _forward(exact, matrix[batch].astype(np.float64) / white)[0]
-        return as_lists(scores, images)
+        return as_lists(probabilities(tensors, as_matrix(images, SIDE * SIDE), white), images)
 
     return score(image)

@@ -7,6 +7,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
@@ -19,6 +20,8 @@ from tallymill.functions.images import DIGITS, SIDE, first_maximum, unit_range
 from tallymill.operators.columns import derive, named
 from tallymill.operators.groups import SplitGroups
 from tallymill.operators.joins import skew_join, union_all
+from tallymill.operators.scan_input import ScanInput
+from tallymill.scratch import cached
 from tallymill.sources.outputs import concurrently
 
 Classifier = MultilayerPerceptronClassificationModel
@@ -35,24 +38,45 @@ def with_features(samples: DataFrame) -> DataFrame:
     return samples.withColumn("features", unit_range(F.col("pixels")))
 
 
-def fit(samples: DataFrame, hidden_units: int, seed: int = 0) -> Classifier:
-    """Train on stored or cached rows of ``features`` and ``label``."""
-    rows = samples.count()
+def _fit(vectors: DataFrame, inputs: int, hidden_units: int, seed: int) -> Classifier:
+    rows = vectors.count()
     if not rows:
         raise ValueError("there are no usable training samples")
     trainer = MultilayerPerceptronClassifier(
-        layers=[SIDE * SIDE, hidden_units, DIGITS], maxIter=ITERATIONS, seed=seed
+        layers=[inputs, hidden_units, DIGITS], maxIter=ITERATIONS, seed=seed
     )
-    vectors = samples.select("label", array_to_vector("features").alias("features"))
     return trainer.fit(vectors.coalesce(math.ceil(rows / _SAMPLES_PER_TASK)))
 
 
+def fit(samples: DataFrame, hidden_units: int, seed: int = 0) -> Classifier:
+    """Train on stored or cached rows of ``features`` and ``label``."""
+    vectors = samples.select("label", array_to_vector("features").alias("features"))
+    return _fit(vectors, SIDE * SIDE, hidden_units, seed)
+
+
+def fit_pipeline(
+    labelled: DataFrame, expects: ScanInput, hidden_units: int, seed: int = 0
+) -> PipelineModel:
+    """Train on raw scans with a ``label``. The model prepares what it scores in the same way."""
+    with cached(expects.transform(labelled).select("label", "features")) as vectors:
+        return PipelineModel([expects, _fit(vectors, expects.size, hidden_units, seed)])
+
+
+def _with_digit(scored: DataFrame, kept: DataFrame) -> DataFrame:
+    scored = scored.select(*kept.columns, vector_to_array("probability").alias("probabilities"))
+    return scored.withColumn("digit", first_maximum(F.col("probabilities")))
+
+
 def predict(model: Classifier, images: DataFrame) -> DataFrame:
     """Replace ``features`` by the ten ``probabilities`` and the winning ``digit``."""
-    kept = [name for name in images.columns if name != "features"]
     scored = model.transform(images.withColumn("features", array_to_vector("features")))
-    scored = scored.select(*kept, vector_to_array("probability").alias("probabilities"))
-    return scored.withColumn("digit", first_maximum(F.col("probabilities")))
+    return _with_digit(scored, images.drop("features"))
+
+
+def predict_scans(pipeline: PipelineModel, scans: DataFrame) -> DataFrame:
+    """Replace the image of every usable scan by its ``probabilities`` and ``digit``."""
+    kept = scans.drop("height", "width", "channels", "pixels")
+    return _with_digit(pipeline.transform(scans), kept)
 
 
 def accuracy(predictions: DataFrame, keys: Sequence[str], predicted: str = "digit") -> DataFrame:

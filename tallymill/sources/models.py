@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.network import SHAPES, Tensors
@@ -27,8 +28,13 @@ def load_network(spark: SparkSession, path: str) -> Tensors:
     """Read the saved network, half a megabyte in all, and refuse one that is not complete."""
     table = require_columns(spark.read.parquet(path), SCHEMAS["digit_model"], path)
     rows = table.where(f"tensor_name IN {tuple(SHAPES)}").limit(len(SHAPES) + 1).toArrow()
-    tensors = {}
-    for name, shape, weights in zip(*(rows[column] for column in table.columns)):
+    return checked_tensors(rows, path)
+
+
+def checked_tensors(rows: pa.Table, path: str) -> Tensors:
+    """The network's tensors from the rows saved at ``path``. Rows of other names are ignored."""
+    rows, tensors = rows.filter(pc.field("tensor_name").isin(list(SHAPES))), {}
+    for name, shape, weights in zip(rows["tensor_name"], rows["shape"], rows["weights"]):
         name, expected = name.as_py(), SHAPES[name.as_py()]
         values = weights.values.to_numpy(zero_copy_only=False) if weights.is_valid else np.empty(0)
         if name in tensors:

@@ -16,12 +16,12 @@ def is_usable(height, width, channels, pixels):
     )
 
 
-def prepare(height, width, channels, pixels):
-    """With every pixel cut into 28 strips, a grid cell is the plain mean of whole strips."""
+def prepare(height, width, channels, pixels, side=28):
+    """With every pixel cut into ``side`` strips, a grid cell is the plain mean of whole strips."""
     image = np.array(pixels, float).reshape(height, width, channels)
     grey = (image * ([0.299, 0.587, 0.114] if channels == 3 else [1])).sum(axis=2)
-    grey = grey.repeat(28, axis=0).reshape(28, height, width).mean(axis=1)
-    return grey.repeat(28, axis=1).reshape(28, 28, width).mean(axis=2) / 255
+    grey = grey.repeat(side, axis=0).reshape(side, height, width).mean(axis=1)
+    return grey.repeat(side, axis=1).reshape(side, side, width).mean(axis=2) / 255
 
 
 def tensors_of(rows):
