@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.csv_text import utf8_text
 from tallymill.functions.dates import sheet_timestamp
 from tallymill.operators.columns import derive, named
+from tallymill.operators.date_layouts import infer_layouts, read_dates
 from tallymill.operators.joins import Lookup
 from tallymill.operators.ranking import number_rows
-from tallymill.scratch import cached
+from tallymill.scratch import cached, materialize
 from tallymill.sources import exports, filesystem
 from tallymill.sources.csv_pieces import PIECE_BYTES, read_csv_pieces
 from tallymill.sources.files import list_files, visible
@@ -28,6 +29,8 @@ DATE_LAYOUTS = "|".join(
     for day in ("YYYY-MM-DD", "M/D/YYYY")
 )
 
+INFERRED = "infer"
+
 _SCHEMA = f"{SCHEMAS['mine_rows']}, record_no bigint, measured_at timestamp_ntz, source string"
 # A row id is the serial number of its piece of a file, followed by its place in that piece.
 _PLACE_BITS = 32
@@ -49,7 +52,7 @@ def _offered(spark: SparkSession, data_dir: str | None, folder: str | None) -> D
     return listing.withColumnRenamed("modified_at", "received_at")
 
 
-def _sheet_rows(pieces: DataFrame, first_serial: int, layouts: list[str]) -> DataFrame:
+def _sheet_rows(pieces: DataFrame, first_serial: int) -> DataFrame:
     counts = pieces.select("sheet_id", "piece", exports.record_count().alias("records"))
     placed = number_rows(counts, [], ["sheet_id", "piece"]).selectExpr(
         "sheet_id",
@@ -67,8 +70,16 @@ def _sheet_rows(pieces: DataFrame, first_serial: int, layouts: list[str]) -> Dat
         cells="""transform(filter(cells, cell -> cell.mine IS NOT NULL),
             cell -> struct(cell.mine, nullif(cell.reading, '') AS reading))""",
     )
-    dated = rows.withColumn("measured_at", sheet_timestamp(F.col("date_text"), layouts))
-    return dated.drop("first_id", "first_no", "point_no")
+    return rows.drop("first_id", "first_no", "point_no")
+
+
+def _dated(rows: DataFrame, date_layouts: str, output: Output, number: int) -> DataFrame:
+    if date_layouts != INFERRED:
+        layouts = date_layouts.split("|")
+        return rows.withColumn("measured_at", sheet_timestamp(F.col("date_text"), layouts))
+    rows = materialize(rows)
+    found = output.write(f"layouts/import_no={number}", infer_layouts(rows, ["sheet_id"]))
+    return read_dates(rows, found, ["sheet_id"]).drop("layout", "ambiguous")
 
 
 def import_sheets(
@@ -83,8 +94,11 @@ def import_sheets(
     """Add every export that is not stored yet as a sheet of its own; returns all stored rows.
 
     The exports are the table ``sheet_exports`` or the CSV files under ``folder``; with ``before``,
-    only those made before that time. ``date_layouts`` are separated by ``|``. Files are read in
-    pieces of ``piece_bytes``, which changes no rule. Writes ``unreadable_exports`` as well.
+    only those made before that time. Files are read in pieces of ``piece_bytes``, which changes no
+    rule. Writes ``unreadable_exports`` as well.
+
+    ``date_layouts`` are separated by ``|``. With ``infer`` in their place, each sheet is read by
+    the layout that suits it best; the table ``layouts`` says which, and whether that is ambiguous.
     """
     require_one_source(data_dir, folder)
     output = Output(spark, target, "import_sheets")
@@ -109,7 +123,8 @@ def import_sheets(
         readable = Lookup.measured(unreadable).join(checked, ["sheet_id"], "left_anti")
         number = len(filesystem.glob(spark, output.path(f"{TABLE}/import_no=*")))
         with output.create_together(f"{TABLE}/import_no={number}") as staging:
-            _sheet_rows(readable, serial, date_layouts.split("|")).write.parquet(staging.folder)
+            rows = _dated(_sheet_rows(readable, serial), date_layouts, output, number)
+            rows.write.parquet(staging.folder)
     stored = reader.parquet(output.path(TABLE))
     return stored.select("sheet_id", "record_no", "row_id", "date_text", "measured_at", "cells")
 
