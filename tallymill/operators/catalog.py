@@ -1,6 +1,7 @@
 """Checking catalogue records against the book table's constraints, and summarising prices.
 
 ``dumps`` are parsed dumps: one row each, with an array of ``records`` that is null if unreadable.
+Dumps that were read in pieces have a row per piece, with the ``first_no`` of its records.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import catalog_price_usd
 from tallymill.operators.columns import computed_once, derive, named
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import Lookup, union_all
 from tallymill.operators.ranking import keep_first
 
 RECORD = ("dump_id", "record_no")
@@ -26,12 +27,17 @@ RULES = {
 }
 
 
+def _in_pieces(dumps: DataFrame) -> bool:
+    return "first_no" in dumps.columns
+
+
 def records(dumps: DataFrame) -> DataFrame:
     """One row per record, with its place in the dump and its first ``fault``, if any."""
     fault = " ".join(f"WHEN {broken} THEN '{rule}'" for rule, broken in RULES.items())
-    exploded = dumps.selectExpr("dump_id", "posexplode(records) AS (place, r)")
+    first = "first_no" if _in_pieces(dumps) else "0L AS first_no"
+    exploded = dumps.selectExpr("dump_id", first, "posexplode(records) AS (place, r)")
     return exploded.selectExpr(
-        "dump_id", "bigint(place) AS record_no", "r.*", f"CASE {fault} END AS fault"
+        "dump_id", "first_no + place AS record_no", "r.*", f"CASE {fault} END AS fault"
     )
 
 
@@ -48,13 +54,28 @@ def faulty_input(dumps: DataFrame) -> DataFrame:
     return union_all(records(dumps).where("fault IS NOT NULL"), unreadable_dumps(dumps))
 
 
+def _with_joint_violations(pieces: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """Add up the pieces' counts, and find repeated ids by grouping the ids alone."""
+    rules = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
+    rules = f"map('unreadable', int(records IS NULL), {rules})"
+    found = pieces.selectExpr("dump_id", f"explode({rules})")
+    ids = pieces.selectExpr("dump_id", "explode(array_compact(records.book_id)) AS book_id")
+    repeats = derive(ids.groupBy(*ids.columns).count(), key="'repeated_id'", value="count - 1")
+    broken = union_all(found, repeats).where("value > 0").groupBy("dump_id", "key")
+    dumps = broken.agg(*named(value="sum(value)")).groupBy("dump_id")
+    dumps = dumps.agg(*named(broken="map_from_entries(collect_list(struct(key, value)))"))
+    return derive(Lookup.of(dumps).join(pieces, ["dump_id"], "left"), broken="nvl(broken, map())")
+
+
 def with_violations(dumps: DataFrame) -> DataFrame:
     """Add ``broken``, a map from each rule that the dump breaks to how often it does.
 
-    A dump is one row already, so even the check for repeated ids needs no shuffle.
+    Where a dump is one row, even the check for repeated ids needs no shuffle.
     """
     ids = "array_compact(records.book_id)"
     counts = {rule: f"size(filter(records, r -> {broken}))" for rule, broken in RULES.items()}
+    if _in_pieces(dumps):
+        return _with_joint_violations(dumps, counts)
     counts["repeated_id"] = f"size({ids}) - size(array_distinct({ids}))"
     entries = ", ".join(f"'{rule}', {count}" for rule, count in counts.items())
     found = f"map_filter(map({entries}), (rule, n) -> n > 0)"
@@ -64,6 +85,7 @@ def with_violations(dumps: DataFrame) -> DataFrame:
 
 def violations(checked: DataFrame) -> DataFrame:
     """One row per dump and broken rule."""
+    checked = checked.where("first_no = 0").drop("first_no") if _in_pieces(checked) else checked
     rules = checked.selectExpr("*", "explode(broken) AS (rule, violations)")
     return derive(rules, violations="bigint(violations)").drop("records", "broken")
 

@@ -1,7 +1,7 @@
 """Jobs over deliveries of the book catalogue.
 
 They read the ``catalog_dumps`` table in ``data_dir`` or, with ``folder``, real dump files, which
-are numbered in the order of their paths.
+are numbered in the order of their paths. A large file is parsed in pieces by many tasks.
 """
 
 from __future__ import annotations
@@ -14,15 +14,18 @@ from tallymill.operators import catalog
 from tallymill.operators.joins import union_all
 from tallymill.scratch import cached, materialize
 from tallymill.sources import filesystem, named_tables
+from tallymill.sources.csv_pieces import PIECE_BYTES
 from tallymill.sources.dumps import parse_dumps, read_dump_files
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source, spread
 
 
-def _parsed_dumps(spark: SparkSession, data_dir: str | None, folder: str | None) -> DataFrame:
+def _parsed_dumps(
+    spark: SparkSession, data_dir: str | None, folder: str | None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     require_one_source(data_dir, folder)
     if folder:
-        return parse_dumps(read_dump_files(spark, folder))
+        return read_dump_files(spark, folder, piece_bytes)
     return parse_dumps(spread(read_table(spark, data_dir, "catalog_dumps")).drop("received_at"))
 
 
@@ -31,12 +34,16 @@ def catalog_parse_dumps(
     data_dir: str | None = None,
     target: str | None = None,
     folder: str | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """The typed records of all dumps. Writes ``records`` and ``unreadable_dumps``."""
-    with cached(_parsed_dumps(spark, data_dir, folder)) as dumps:
+    """The typed records of all dumps. Writes ``records`` and ``unreadable_dumps``.
+
+    Real files are read in pieces of about ``piece_bytes``, which changes no row.
+    """
+    with cached(_parsed_dumps(spark, data_dir, folder, piece_bytes)) as dumps:
         return Output(spark, target, "catalog_parse_dumps").write_all(
             records=catalog.records(dumps).drop("fault"),
-            unreadable_dumps=dumps.where("records IS NULL").drop("records"),
+            unreadable_dumps=dumps.where("records IS NULL").drop("records", "first_no"),
         )["records"]
 
 

@@ -18,7 +18,7 @@ from tallymill.functions.csv_text import WELL_FORMED
 from tallymill.operators.columns import derive, named
 from tallymill.operators.joins import union_all
 from tallymill.scratch import materialize
-from tallymill.sources.files import map_files
+from tallymill.sources.files import file_blocks, map_files
 
 PIECE_BYTES = 16 << 20
 
@@ -74,8 +74,7 @@ def _quote_states(raw: io.RawIOBase, block: dict) -> Iterator[dict]:
 def _ranges(listing: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
     """Byte ranges that hold whole records: their start as ``piece``, and ``size_bytes``."""
     files = listing.withColumnRenamed("size_bytes", "file_bytes")
-    blocks = derive(files, start=f"explode(sequence(0L, file_bytes - 1, {piece_bytes}L))")
-    blocks = derive(blocks, size_bytes=f"least({piece_bytes}L, file_bytes - start)")
+    blocks = file_blocks(listing, piece_bytes)
     found = "first bigint, gets_quoted boolean, stays_quoted boolean, header_end bigint"
     in_order = "sort_array(collect_list(struct(first, start, gets_quoted, stays_quoted)))"
     scanned = map_files(blocks, folder, _quote_states, found).groupBy(*files.columns)

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.csv_text import utf8_text
-from tallymill.operators.columns import computed_once
+from tallymill.operators.columns import computed_once, derive
+from tallymill.operators.joins import Lookup
 from tallymill.operators.ranking import number_rows
-from tallymill.sources.files import list_files, visible, with_content
+from tallymill.scratch import materialize
+from tallymill.sources.array_pieces import read_array_pieces
+from tallymill.sources.csv_pieces import PIECE_BYTES
+from tallymill.sources.files import list_files, visible
 
 # The keys of a record, with the column and type that each is read into.
 RECORD_SCHEMA = {
@@ -71,9 +75,24 @@ def parse_dumps(dumps: DataFrame) -> DataFrame:
     return typed.drop("body", "_parsed")
 
 
-def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder`` as dumps, numbered in the order of their paths."""
+def read_dump_files(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files under ``folder`` as parsed dumps, numbered in the order of their paths.
+
+    A dump has a row for about every ``piece_bytes``, each parsed by another task, and ``first_no``
+    is the place of that row's first record. An unreadable dump is one row, with null records.
+    """
     listing = number_rows(visible(list_files(spark, folder)), [], ["file_path"])
-    return with_content(listing, folder).select(
-        F.col("place").alias("dump_id"), "file_path", utf8_text(F.col("content")).alias("body")
+    listing = listing.selectExpr("place AS dump_id", "file_path", "size_bytes")
+    pieces = read_array_pieces(listing, folder, piece_bytes)
+    parsed = parse_dumps(pieces.withColumn("body", utf8_text(F.col("content"))).drop("content"))
+    parsed = materialize(derive(parsed, record_count="array_size(records)"))
+    in_dump = "PARTITION BY dump_id"
+    placed = parsed.selectExpr(
+        "dump_id",
+        "piece",
+        f"every(record_count IS NOT NULL) OVER ({in_dump}) AS readable",
+        f"nvl(sum(record_count) OVER ({in_dump} ORDER BY piece) - record_count, 0) AS first_no",
     )
+    joined = Lookup.of(placed.where("readable OR piece = 0")).join(parsed, ["dump_id", "piece"])
+    records = "if(readable, records, NULL) AS records"
+    return joined.selectExpr("dump_id", "file_path", "first_no", records)

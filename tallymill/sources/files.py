@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.operators.columns import derive
 from tallymill.operators.joins import union_all
 from tallymill.scratch import materialize
 from tallymill.sources.filesystem import qualified
@@ -114,6 +115,13 @@ def share_out(listing: DataFrame) -> DataFrame:
     return listing.repartition(tasks, *listing.columns)
 
 
+def file_blocks(listing: DataFrame, block_bytes: int) -> DataFrame:
+    """Non-empty files of ``file_bytes`` as blocks, each with its ``start`` and ``size_bytes``."""
+    files = listing.withColumnRenamed("size_bytes", "file_bytes")
+    blocks = derive(files, start=f"explode(sequence(0L, file_bytes - 1, {block_bytes}L))")
+    return derive(blocks, size_bytes=f"least({block_bytes}L, file_bytes - start)")
+
+
 def map_files(
     listing: DataFrame,
     folder: str,
