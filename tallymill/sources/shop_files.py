@@ -10,7 +10,7 @@ row without a number that has the piece's ``problem`` and ``record_count``.
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -22,19 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.functions import csv_text
+from tallymill.functions import csv_text, yaml_entries
 from tallymill.functions.text import null_if_token, whole_number
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.joins import Lookup, union_all
 from tallymill.scratch import materialize
 from tallymill.sources.outputs import concurrently
+from tallymill.sources.yaml_pieces import parse_yaml_files
 
 Reader = Callable[[dict], Iterator[pa.RecordBatch]]
 
 USERS, ORDERS, BOOKS = "users.csv", "orders.parquet", "books.yaml"
 
 # What the parsing libraries raise on a file that is not what it should be.
-DAMAGE = (ValueError, KeyError, OSError, pa.ArrowException, yaml.YAMLError)
+DAMAGE = (ValueError, KeyError, OSError, RecursionError, pa.ArrowException, yaml.YAMLError)
 
 _PATH = r"(?s)^data/(DATA[0-9]+)/(.*)"
 
@@ -112,24 +113,9 @@ def _whole_orders(file: dict) -> Iterator[pa.RecordBatch]:
     return order_batches(pa.BufferReader(file["content"]))
 
 
-def _scalar_text(node: yaml.Node) -> str | None:
-    is_text = isinstance(node, yaml.ScalarNode) and node.tag != "tag:yaml.org,2002:null"
-    return node.value if is_text else None
-
-
 def _whole_books(file: dict) -> Iterator[pa.RecordBatch]:
-    # Composing stops at the node tree: values stay the text they were written as.
-    root = yaml.compose(file["content"].decode(), getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-    if not isinstance(root, yaml.SequenceNode):
-        raise ValueError("not a sequence")
-    merger, books = yaml.constructor.SafeConstructor(), []
-    for entry in root.value:
-        if not isinstance(entry, yaml.MappingNode):
-            raise ValueError("an entry is not a mapping")
-        merger.flatten_mapping(entry)
-        given = {(_scalar_text(key) or "").lstrip(":"): value for key, value in entry.value}
-        books.append(tuple(_scalar_text(given.get(key)) for key in BOOK_FIELDS))
-    yield pa.RecordBatch.from_struct_array(pa.array(books, pa.struct(_BOOK)))
+    books = map(tuple, yaml_entries.records(file["content"].decode(), BOOK_FIELDS))
+    yield pa.RecordBatch.from_struct_array(pa.array(list(books), pa.struct(_BOOK)))
 
 
 def _parse_in_python(pieces: DataFrame, read: Reader, record: pa.Schema) -> DataFrame:
@@ -170,6 +156,13 @@ def parse_books(pieces: DataFrame) -> DataFrame:
     return rows.withColumn("book_id", whole_number(F.col("book_id")))
 
 
+def parse_long_books(listing: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+    """The same rows from real files, which many tasks share."""
+    rows = parse_yaml_files(listing, folder, list(BOOK_FIELDS), piece_bytes)
+    texts = (F.col("texts")[place].alias(column) for place, column in enumerate(_BOOK.names))
+    return rows.select(*_PIECE.names, *texts).withColumn("book_id", whole_number(F.col("book_id")))
+
+
 def _split_csv(text: Column, header: Column) -> Column:
     lacking = F.array_except(F.lit(list(USER_FIELDS)), header)
     problem = (
@@ -201,6 +194,9 @@ def parse_users(pieces: DataFrame) -> DataFrame:
     return rows.withColumns(texts).withColumns(typed).select(*_PIECE.names, *typed)
 
 
+PARSERS = {USERS: parse_users, ORDERS: parse_orders, BOOKS: parse_books}
+
+
 def locate_inputs(files: DataFrame, path: Column) -> DataFrame:
     """The files that lie in a shop folder, with their ``dataset`` and their ``file_name`` in it."""
     dataset, file_name = (F.regexp_extract(path, _PATH, group) for group in (1, 2))
@@ -209,14 +205,14 @@ def locate_inputs(files: DataFrame, path: Column) -> DataFrame:
 
 
 def read_inputs(
-    files: DataFrame, parsers: Mapping[str, Callable[[DataFrame], DataFrame]], only: str | None
+    files: DataFrame, parse: Callable[[str], DataFrame], only: str | None
 ) -> ShopInputs:
-    """Store the records of each kind of file once, and put the pieces of each file together."""
+    """Store what ``parse`` makes of the files of each name, and put each file's pieces together."""
 
     def store(name: str) -> DataFrame:
-        return materialize(parsers[name](files.where(F.col("file_name") == name)))
+        return materialize(parse(name))
 
-    names = [only] if only else list(parsers)
+    names = [only] if only else list(PARSERS)
     tables = concurrently(files.sparkSession, [partial(store, name) for name in names])
     tables = [table.withColumn("file_name", F.lit(name)) for name, table in zip(names, tables)]
     key, in_file = ["dataset", "file_name", "piece"], "PARTITION BY dataset, file_name"
@@ -244,7 +240,11 @@ def read_inputs(
 def parse_shop_files(files: DataFrame, only: str | None = None) -> ShopInputs:
     """Parse rows of ``file_path`` and ``content``: all inputs, or ``only`` those of one name."""
     whole = derive(locate_inputs(files, F.col("file_path")), piece="0L")
-    return read_inputs(whole, {USERS: parse_users, ORDERS: parse_orders, BOOKS: parse_books}, only)
+
+    def parse(name: str) -> DataFrame:
+        return PARSERS[name](whole.where(F.col("file_name") == name))
+
+    return read_inputs(whole, parse, only)
 
 
 def folder_status(files: DataFrame) -> DataFrame:

@@ -15,16 +15,10 @@ from tallymill.operators.columns import derive
 from tallymill.scratch import materialize
 from tallymill.sources import shop_files
 from tallymill.sources.csv_pieces import PIECE_BYTES, read_csv_pieces
-from tallymill.sources.files import (
-    StoredFile,
-    list_files,
-    locate,
-    map_files,
-    share_out,
-    with_content,
-)
+from tallymill.sources.files import StoredFile, locate, map_files, share_out
 from tallymill.sources.filesystem import qualified
-from tallymill.sources.shop_files import BOOKS, ORDERS, USERS, ShopInputs
+from tallymill.sources.shop_files import BOOKS, ORDERS, PARSERS, USERS, ShopInputs
+from tallymill.sources.shop_source import scan_shop_files
 
 
 def _row_group_runs(listing: DataFrame, root: str, piece_bytes: int) -> DataFrame:
@@ -52,8 +46,8 @@ def read_shop_folders(
 ) -> ShopInputs:
     """The inputs of all shop folders in ``folder``, of one ``dataset``, or ``only`` of one name.
 
-    User and order files are read in pieces of about ``piece_bytes``, so a very large shop is shared
-    among tasks. The result does not depend on that size. A YAML file is always one piece.
+    Small files are parsed by the task that finds them. The others are read in pieces of about
+    ``piece_bytes``, so a very large shop is shared among tasks. That size changes no result.
     """
     root = qualified(spark, folder)
 
@@ -62,13 +56,27 @@ def read_shop_folders(
         with StoredFile(filesystem, posixpath.join(base, run["file_path"])) as file:
             yield from shop_files.order_batches(file, range(run["piece"], run["end"]))
 
-    parsers = {
+    in_pieces = {
         USERS: lambda files: shop_files.parse_users(read_csv_pieces(files, root, piece_bytes)),
         ORDERS: lambda files: shop_files.parse_orders(
             _row_group_runs(files, root, piece_bytes), read_run
         ),
-        BOOKS: lambda files: shop_files.parse_books(derive(with_content(files, root), piece="0L")),
+        BOOKS: lambda files: shop_files.parse_long_books(files, root, piece_bytes),
     }
-    listing = list_files(spark, root, under=dataset or "").drop("modified_at")
-    located = shop_files.locate_inputs(listing, F.concat(F.lit("data/"), "file_path"))
-    return shop_files.read_inputs(located, parsers, only)
+
+    def scan(content_bytes: int) -> DataFrame:
+        files = scan_shop_files(spark, root, content_bytes)
+        return files if dataset is None else files.where(F.col("dataset") == dataset)
+
+    listing = materialize(scan(content_bytes=-1).drop("content"))
+    if dataset is not None and listing.isEmpty():
+        raise NotADirectoryError(f"{folder} has no files of {dataset}")
+    is_long = F.col("size_bytes") > piece_bytes
+
+    def parse(name: str) -> DataFrame:
+        is_named = F.col("file_name") == name
+        rows = PARSERS[name](derive(scan(piece_bytes).where(is_named & ~is_long), piece="0L"))
+        longer = listing.where(is_named & is_long)
+        return rows if longer.isEmpty() else rows.unionByName(in_pieces[name](longer))
+
+    return shop_files.read_inputs(listing, parse, only)
