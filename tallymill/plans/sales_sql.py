@@ -163,6 +163,18 @@ TOP_CUSTOMER = f"""
 SELECT dataset, user_id, spend, full_name, original_ids
 FROM ({TOP_SPENDER}) JOIN ({_OWNERS}) USING (dataset, user_id)"""
 
+WAREHOUSE_ROWS = f"""
+WITH orders AS ({CLEAN_ORDERS})
+SELECT table_name, dataset, count(*) AS stored_rows FROM (
+    SELECT 'book_days' AS table_name, dataset FROM orders WHERE book_id IS NOT NULL
+    GROUP BY dataset, book_id, order_date
+    UNION ALL SELECT 'account_days', dataset FROM orders WHERE user_id IS NOT NULL
+    GROUP BY dataset, user_id, order_date
+    UNION ALL SELECT 'books', dataset FROM ({BOOKS_BY_ID})
+    UNION ALL SELECT 'accounts', dataset FROM ({_OWNERS})
+    UNION ALL SELECT 'customers', dataset FROM ({MERGE_USERS}))
+GROUP BY ALL"""
+
 ORDER_FACTS = f"""
 SELECT order_id, dataset, order_date, quantity, paid_price, customer_key, full_name,
        row_id AS book_row_id, title, authors

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.sources.outputs import concurrently
 
 
 def table_name(*parts: str) -> str:
@@ -18,8 +22,9 @@ def require_free(spark: SparkSession, namespace: str, names: Iterable[str]) -> N
             raise FileExistsError(f"the table {namespace}.{name} exists and will not be replaced")
 
 
-def publish(spark: SparkSession, namespace: str, home: str, paths: Mapping[str, str]) -> None:
-    """Give each stored table its name, or none of them. A new namespace is located at ``home``.
+@contextmanager
+def _all_or_none(spark: SparkSession, namespace: str, home: str) -> Iterator[list[str]]:
+    """Yield a list for the names that the block publishes, and take them back if it fails.
 
     The tables are external, so taking back a name leaves their files alone.
     """
@@ -27,10 +32,35 @@ def publish(spark: SparkSession, namespace: str, home: str, paths: Mapping[str,
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table_name(namespace)} LOCATION '{location}'")
     published = []
     try:
-        for name, path in paths.items():
-            spark.catalog.createTable(table_name(namespace, name), path, "parquet")
-            published.append(name)
+        yield published
     except BaseException:
         for name in published:
             spark.sql(f"DROP TABLE {table_name(namespace, name)}")
         raise
+
+
+def publish(spark: SparkSession, namespace: str, home: str, paths: Mapping[str, str]) -> None:
+    """Give each stored table its name, or none of them. A new namespace is located at ``home``."""
+    with _all_or_none(spark, namespace, home) as published:
+        for name, path in paths.items():
+            spark.catalog.createTable(table_name(namespace, name), path, "parquet")
+            published.append(name)
+
+
+def publish_bucketed(
+    spark: SparkSession,
+    namespace: str,
+    home: str,
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
+    buckets: int,
+) -> None:
+    """Write rows under ``home``, bucketed and sorted by their keys, and name all tables or none."""
+
+    def write(name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        # This shuffle hashes as the buckets do, so that each bucket is one sorted file.
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(table_name(namespace, name), "parquet", path=f"{home}/{name}")
+        published.append(name)
+
+    with _all_or_none(spark, namespace, home) as published:
+        concurrently(spark, [partial(write, name, *table) for name, table in tables.items()])
