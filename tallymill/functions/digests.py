@@ -1,9 +1,10 @@
-"""Content fingerprints. Spark has no SHA-3 and no integers beyond 38 digits, so Python helps."""
+"""Content fingerprints. Spark has no SHA-3, so Python computes that; the rest is native."""
 
 from __future__ import annotations
 
 import hashlib
-import math
+from functools import reduce
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,7 +14,10 @@ from pyspark.sql.types import StringType
 # Sixty-four factors of at most 16 multiply to fewer digits than this.
 KEY_DIGITS = 80
 
-_FACTORS = bytes.maketrans(b"0123456789abcdef", bytes(range(1, 17)))
+# Spark's integers end at 38 digits, so a key is held in limbs of ten, the lowest first. A limb can
+# take seven factors at once: even with a carry on it, their product stays under 2 ** 63.
+_LIMB_DIGITS, _FACTORS_AT_ONCE = 10, 7
+_LIMB = 10**_LIMB_DIGITS
 
 
 def sha3_256(content: Column) -> Column:
@@ -30,15 +34,39 @@ def sha3_256(content: Column) -> Column:
     return digest(content)
 
 
+def _carry(number: Column) -> Column:
+    return F.call_function("div", number, F.lit(_LIMB))
+
+
+def _times(limbs: Column, factor: Column) -> Column:
+    """Carries move up by one limb only, so a limb may stay a little too large until the end."""
+    return F.transform(
+        limbs,
+        lambda limb, i: limb * factor % _LIMB + _carry(F.zeroifnull(F.get(limbs, i - 1)) * factor),
+    )
+
+
+def _as_text(limbs: Column) -> Column:
+    def prepend(done: Column, limb: Column) -> Column:
+        value = limb + done.carry
+        digits = F.lpad((value % _LIMB).cast("string"), _LIMB_DIGITS, "0")
+        return F.struct(_carry(value).alias("carry"), F.concat(digits, done.text).alias("text"))
+
+    return F.aggregate(limbs, F.expr("struct(0L AS carry, '' AS text)"), prepend).text
+
+
 def hex_product_key(digest: Column) -> Column:
-    """The exact product of (digit + 1) over a hex digest, zero-padded so that it sorts as text."""
+    """The exact product of (digit + 1) over a hex digest, zero-padded so that it sorts as text.
 
-    @F.arrow_udf(StringType())
-    def product(digests: pa.Array) -> pa.Array:
-        keys = [
-            text and f"{math.prod(text.encode().translate(_FACTORS)):0{KEY_DIGITS}d}"
-            for text in digests.to_pylist()
-        ]
-        return pa.array(keys, pa.string())
+    It is null for anything but one to 64 lower-case hex digits.
+    """
+
+    def factor(group: Column) -> Column:
+        # The empty text beyond the end of a short group is found at place 1, like a zero.
+        digits = (F.substring(group, place + 1, 1) for place in range(_FACTORS_AT_ONCE))
+        return reduce(mul, (F.instr(F.lit("0123456789abcdef"), digit) for digit in digits))
 
-    return product(digest)
+    groups = F.regexp_extract_all(digest, F.lit(f".{{1,{_FACTORS_AT_ONCE}}}"), 0)
+    one = F.lit([1] + [0] * (KEY_DIGITS // _LIMB_DIGITS - 1)).cast("array<bigint>")
+    product = F.aggregate(F.transform(groups, factor), one, _times, _as_text)
+    return F.when(digest.rlike(r"^[0-9a-f]{1,64}\z"), product)
