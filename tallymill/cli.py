@@ -16,16 +16,21 @@ from pyspark.sql import DataFrame
 
 from tallymill.plans import (
     catalog,
+    csv_import,
     dashboard,
     digits,
     files,
     merges,
     outliers,
+    publishing,
     reports,
     sales,
+    saved_models,
     series,
     sheet_archive,
+    sheet_dates,
     shop_folders,
+    warehouse,
 )
 from tallymill.session import build_session
 from tallymill.streaming import catalog as catalog_streams
@@ -34,8 +39,9 @@ from tallymill.streaming import files as file_streams
 from tallymill.streaming import sales as sales_streams
 from tallymill.streaming import series as series_streams
 
-_SHEETS = (sheet_archive, series, outliers, reports, dashboard)
-_BATCH = (sales, shop_folders, catalog, merges, files, *_SHEETS, digits)
+_SHEETS = (sheet_archive, sheet_dates, series, outliers, reports, dashboard)
+_TABLES = (csv_import, publishing, catalog, merges)
+_BATCH = (sales, warehouse, shop_folders, *_TABLES, files, *_SHEETS, digits, saved_models)
 _STREAMS = (sales_streams, catalog_streams, file_streams, series_streams, digit_streams)
 JOB_MODULES = (*_BATCH, *_STREAMS)
 

@@ -23,9 +23,9 @@ from tallymill.sources.keyed_table import KeyedTable, hashed
 
 POINT_KEY = ("tab_id", "series", "point_no")
 
-# Zones in which the rows of one delivery lie close together: a day, and a range of order ids.
-BY_DAY = "unix_date(order_date)"
-BY_ORDER_ID = "shiftright(order_id, 16)"
+# Partitionings that keep the rows of one delivery together: by month, and by a range of order ids.
+BY_MONTH = "year(order_date) * 12 + month(order_date)"
+BY_ORDER_ID = "shiftright(order_id, 20)"
 
 
 def insert_new(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
@@ -48,7 +48,7 @@ def order_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"""order_id bigint, dataset string, user_id bigint, book_id bigint, order_date date,
         quantity int, paid_price {MONEY},
         displaced struct<order_id: bigint, quantity: int, paid_price: {MONEY}>"""
-    return KeyedTable(spark, path, schema, ORDER_KEY, zone=f"nvl({BY_DAY}, {hashed(*ORDER_KEY)})")
+    return KeyedTable(spark, path, schema, ORDER_KEY, partition_by=BY_MONTH)
 
 
 def merge_orders(table: KeyedTable, parsed: DataFrame, version: int) -> DataFrame:
@@ -72,7 +72,7 @@ def order_deltas(changes: DataFrame) -> DataFrame:
 
 
 def revenue_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, DAILY_REVENUE, ["dataset", "order_date"], zone=BY_DAY)
+    return KeyedTable(spark, path, DAILY_REVENUE, ["dataset", "order_date"], partition_by=BY_MONTH)
 
 
 def update_revenue(revenue: KeyedTable, orders: KeyedTable) -> None:
@@ -87,7 +87,7 @@ def customer_table(spark: SparkSession, path: str) -> KeyedTable:
     tagged = ", ".join(f"{name} struct<row_id: bigint, text: string>" for name in CONTACT)
     schema = f"""dataset string, phone string, lone_row bigint, run bigint, customer_key bigint,
         {tagged}, accounts array<struct<row_id: bigint, user_id: bigint>>, earlier_accounts int"""
-    return KeyedTable(spark, path, schema, RUN, zone=hashed(*RUN))
+    return KeyedTable(spark, path, schema, RUN, partition_by=hashed(*RUN))
 
 
 def merge_customers(table: KeyedTable, accounts: DataFrame, version: int) -> DataFrame:
@@ -103,7 +103,7 @@ def book_table(spark: SparkSession, path: str) -> KeyedTable:
         price string"""
     schema = f"""book_id decimal(38,0), {fields}, dump_id bigint, record_no bigint,
         displaced struct<{fields}>"""
-    return KeyedTable(spark, path, schema, ["book_id"], zone=hashed("book_id"))
+    return KeyedTable(spark, path, schema, ["book_id"], partition_by=hashed("book_id"))
 
 
 def merge_books(table: KeyedTable, records: DataFrame, version: int) -> DataFrame:
@@ -128,13 +128,13 @@ def year_deltas(changes: DataFrame) -> DataFrame:
 
 
 def fingerprint_table(spark: SparkSession, path: str, schema: str | StructType) -> KeyedTable:
-    return KeyedTable(spark, path, schema, ["folder", "file_path"], zone=hashed("folder"))
+    return KeyedTable(spark, path, schema, ["folder", "file_path"], partition_by=hashed("folder"))
 
 
 def point_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = """tab_id bigint, series string, point_no bigint, measured_at timestamp_ntz,
         value double, displaced struct<measured_at: timestamp_ntz, value: double>"""
-    return KeyedTable(spark, path, schema, POINT_KEY, zone=hashed("tab_id"))
+    return KeyedTable(spark, path, schema, POINT_KEY, partition_by=hashed("tab_id"))
 
 
 def replace_points(

@@ -14,7 +14,7 @@ from tallymill.operators.joins import HotGroups, broadcast_if_small
 from tallymill.operators.sales import DAILY_REVENUE
 from tallymill.plans.sales import publish_sales_report, sales_report
 from tallymill.sources.files import write_files
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import BucketedOutput, Output
 from tallymill.sources.shop_files import (
     BOOKS,
     ORDERS,
@@ -26,6 +26,9 @@ from tallymill.sources.shop_files import (
 from tallymill.sources.shop_folders import read_shop_folders
 from tallymill.sources.tables import read_table, require_one_source, spread
 
+# The reports of shops with about this many input records between them share a folder.
+_BUCKET_RECORDS = 50_000_000
+
 
 def _inputs(
     spark: SparkSession,
@@ -98,11 +101,12 @@ def sales_report_from_files(
 ) -> DataFrame:
     """The sales report of every complete shop folder, with file order in place of row ids.
 
-    Writes the tables of ``sales_report`` and ``skipped_folders``. A rerun replaces them; with
-    ``dataset``, only that shop's folders.
+    Writes the tables of ``sales_report`` and ``skipped_folders``, each with many shops to a file. A
+    rerun replaces them; with ``dataset``, only that shop's rows.
     """
-    output = Output(spark, target, "sales_report_from_files")
     files, rows = _inputs(spark, data_dir, folder, dataset)
+    buckets = 1 + files.selectExpr("nvl(sum(record_count), 0)").first()[0] // _BUCKET_RECORDS
+    output = BucketedOutput(spark, target, "sales_report_from_files", buckets)
     skipped = output.replace(
         "skipped_folders", folder_status(files).where("NOT usable"), "dataset", dataset
     )
@@ -142,7 +146,7 @@ def sales_report_documents(
     else:
         figures = sales_report(spark, data_dir, output.folder, dataset)
     daily = spark.read.schema(DAILY_REVENUE).parquet(output.path("daily_revenue"))
-    daily = daily.fillna({"dataset": ""})
+    daily = daily.drop("bucket").fillna({"dataset": ""})
     daily = daily if dataset is None else daily.where(F.col("dataset") == dataset)
     pages = sales_pages.report_pages(figures, daily)
     files = documents.bind(pages, "shop", "dataset", sales_pages.PAGE_ORDER, HotGroups())

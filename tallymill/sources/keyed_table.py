@@ -1,4 +1,4 @@
-"""A Parquet table that can be updated by key, for merges and streaming sinks."""
+"""A partitioned Parquet table that gains a batch of changed rows at a time."""
 
 from __future__ import annotations
 
@@ -7,31 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import with_keys_in
+from tallymill.operators.joins import union_all, with_keys_in
 from tallymill.operators.ranking import keep_last
 from tallymill.sources import filesystem
 
-# A delivery that touches more zones than this is matched without listing them.
-_MAX_LISTED_ZONES = 10_000
+# The session setting for a new table's number of partitions. By default there is one per core.
+TABLE_PARTITIONS = "spark.tallymill.tablePartitions"
+# Every so many batches also hold the unchanged rows, so that the earlier ones can be expired.
+FULL_EVERY = 64
 
 
 def hashed(*keys: str) -> str:
-    """A zone for keys that have no useful order."""
-    return f"pmod(xxhash64({', '.join(keys)}), {1 << 20})"
+    """A partitioning for keys that have no useful order."""
+    return f"xxhash64({', '.join(keys)})"
 
 
 class KeyedTable:
-    """Numbered folders of changed rows; a key's row in the highest version is its current one.
+    """Rows under ``parts=<count>/batch=<version>/part=<n>``; a key's latest row is its current one.
 
-    An update writes only the rows that changed and never touches earlier folders, so a job that
-    stops halfway leaves the table as it was. A folder counts once Spark has marked it complete.
-    Every ``snapshot_every`` versions the current rows are written out in full; readers start
-    there, and older folders may then be expired. A table that never gets a key twice can be
-    declared ``insert_only`` and is then read without a shuffle.
-
-    ``zone`` is an integer expression over the key columns that reads are matched on, such
-    as the day of an order. Rows are stored in order of their zones, and a read that matches keys
-    skips every file and page whose range holds none of theirs.
+    A batch never touches earlier ones and counts once Spark has marked it complete, so a job that
+    stops halfway leaves the table as it was. A row's ``part`` is the integer expression
+    ``partition_by``, such as the month of an order, modulo the count. A table that never gets a key
+    twice can be declared ``insert_only`` and is then read without a shuffle.
     """
 
     def __init__(
@@ -41,19 +38,17 @@ class KeyedTable:
         schema: str | StructType,
         keys: Sequence[str],
         insert_only: bool = False,
-        snapshot_every: int = 64,
-        zone: str | None = None,
+        partition_by: str = "0",
     ):
-        self.spark = spark
-        self.path = path
+        self.spark, self.keys, self.insert_only = spark, keys, insert_only
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = keys
-        self.insert_only = insert_only
-        self.snapshot_every = snapshot_every
-        self.zone = zone and f"nvl({zone}, 0L)"
+        wanted = spark.conf.get(TABLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+        self.path = min(filesystem.glob(spark, f"{path}/parts=*"), default=f"{path}/parts={wanted}")
+        self._part = f"int(pmod(nvl({partition_by}, 0), {self.path.rpartition('=')[2]})) AS part"
 
     def versions(self) -> list[int]:
-        return sorted({version for _, version in self._complete()})
+        markers = filesystem.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -61,23 +56,21 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version, with their ``version``.
 
-        ``matching`` holds stored or cached values of some key columns. Only rows with these values
-        are shuffled, provided that they are few enough to broadcast.
+        ``matching`` holds stored or cached values of key columns, among them all that
+        ``partition_by`` uses. Spark then prunes every partition that none of them falls into.
         """
-        stored = [(kind, v) for kind, v in self._complete() if before is None or v < before]
-        base = max((v for kind, v in stored if kind == "snapshot"), default=-1)
-        folders = [self._folder("snapshot", base)] if base >= 0 else []
-        folders += [self._folder("changes", v) for _, v in stored if v > base]
-        rows = self._scan(folders)
-        if folders and matching is not None:
-            rows = with_keys_in(self._in_zones_of(matching, rows), matching)
-        if len(folders) > 1 and not self.insert_only:
-            rows = keep_last(rows, self.keys, ["version"])
-        return rows.where("NOT deleted").drop("deleted", "zone")
+        stored = [version for version in self.versions() if before is None or version < before]
+        first = max((version for version in stored if version % FULL_EVERY == 0), default=0)
+        rows = self._scan(needed := [version for version in stored if version >= first])
+        if needed and matching is not None:
+            parts = matching.selectExpr(*self._typed(matching.columns)).selectExpr(self._part)
+            touched = rows.part.isin([part for (part,) in parts.distinct().collect()])
+            rows = with_keys_in(rows.where(touched), matching)
+        return self._latest(rows.drop("part"), len(needed)).where("NOT deleted").drop("deleted")
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that one version wrote, with ``deleted`` true for the keys it removed."""
-        return self._scan([self._folder("changes", version)]).drop("zone")
+        """The rows that one version changed, with ``deleted`` true for the keys it removed."""
+        return self._scan([version]).where(f"version = {version}").drop("part")
 
     def commit(self, changes: DataFrame, version: int) -> DataFrame:
         """Store one row per changed key as ``version``, and return them as stored.
@@ -89,40 +82,25 @@ class KeyedTable:
             deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
             typed = self._typed(self.schema.names)
             rows = changes.selectExpr(*typed, f"{version}L AS version", deleted)
-            self._write(rows, "changes", version)
-            if (version + 1) % self.snapshot_every == 0:
-                self._write(self.read().selectExpr("*", "false AS deleted"), "snapshot", version)
+            if version and version % FULL_EVERY == 0:
+                earlier = self.read(before=version).selectExpr("*", "false AS deleted")
+                rows = self._latest(union_all(rows, earlier), batches=2)
+            writer = rows.selectExpr("*", self._part).hint("rebalance", "part").write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.option("partitionOverwriteMode", "static").mode("overwrite")
+            writer.parquet(f"{self.path}/batch={version}", partitionBy="part")
         return self.changes(version)
 
     def _typed(self, names: Sequence[str]) -> list[str]:
         return [f"CAST({name} AS {self.schema[name].dataType.simpleString()})" for name in names]
 
-    def _in_zones_of(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        if not self.zone:
-            return rows
-        touched = keys.selectExpr(*self._typed(keys.columns)).selectExpr(self.zone).distinct()
-        zones = [f"{zone}L" for (zone,) in touched.take(_MAX_LISTED_ZONES + 1)]
-        if len(zones) > _MAX_LISTED_ZONES:
-            return rows
-        return rows.where(f"zone IN ({', '.join(zones)})" if zones else "false")
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:08d}"
-
-    def _complete(self) -> list[tuple[str, int]]:
-        """The kind and version of every complete folder."""
-        markers = filesystem.glob(self.spark, f"{self.path}/{{changes,snapshot}}-*/_SUCCESS")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return [(kind, int(version)) for kind, version in names]
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        if self.zone:
-            zoned = rows.selectExpr("*", f"{self.zone} AS zone")
-            rows = zoned.repartitionByRange("zone", *self.keys).sortWithinPartitions("zone")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(kind, version))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _latest(self, rows: DataFrame, batches: int) -> DataFrame:
+        return rows if self.insert_only or batches < 2 else keep_last(rows, self.keys, ["version"])
+
+    def _scan(self, versions: list[int]) -> DataFrame:
         stored = StructType(list(self.schema)).add("version", "long").add("deleted", "boolean")
-        rows = self.spark.read.schema(stored.add("zone", "long")).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        reader = self.spark.read.schema(stored.add("part", "integer"))
+        if not versions:
+            return reader.parquet().limit(0)
+        folders = (f"{self.path}/batch={version}" for version in versions)
+        return reader.option("basePath", self.path).parquet(*folders).drop("batch")

@@ -1,7 +1,8 @@
-"""Spark's own CSV and Parquet readers, with each row's place in its file.
+"""Spark's own Parquet reader, with each row's place in its file.
 
 File order is data here: it decides which duplicate survives and what a moving window holds.
-Both readers add ``file_path``, the file's absolute path, and ``record_no``, counted from 0.
+The reader adds ``file_path``, the file's absolute path, and ``record_no``, counted from 0.
+For CSV files, see :func:`typed_csv.read_csv_table`.
 """
 
 from __future__ import annotations
@@ -9,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import null_if_token, uri_path
-from tallymill.operators.columns import column_named
-from tallymill.operators.groups import SplitGroups
+from tallymill.functions.text import uri_path
 
 
 def read_parquet_in_order(spark: SparkSession, *paths: str, schema: str | None = None) -> DataFrame:
@@ -19,21 +18,3 @@ def read_parquet_in_order(spark: SparkSession, *paths: str, schema: str | None =
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
     path = uri_path(F.col("_metadata.file_path")).alias("file_path")
     return rows.select(path, F.col("_metadata.row_index").alias("record_no"), "*")
-
-
-def read_csv_in_order(spark: SparkSession, *paths: str, multi_line: bool = True) -> DataFrame:
-    """CSV files with one common header, as text columns in which null tokens are null.
-
-    A line break inside a field is read as LF. Turn ``multi_line`` off if no field holds one: Spark
-    can then split a single file.
-    """
-    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    rows = reader.csv(list(paths))
-    tagged = rows.select(
-        uri_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_line"),
-        *(null_if_token(column_named(name)).alias(name) for name in rows.columns),
-    )
-    numbered = SplitGroups(["file_path"], ["_split", "_line"]).position(tagged, "record_no")
-    return numbered.select("file_path", "record_no", *map(column_named, rows.columns))

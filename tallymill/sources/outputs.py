@@ -10,7 +10,8 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.scratch import scratch_path
 from tallymill.sources import filesystem
@@ -18,6 +19,8 @@ from tallymill.sources import filesystem
 T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 10
+# The name of a bucket that is written but not yet in its place starts with this.
+_NEXT = ".next-"
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -109,3 +112,50 @@ class Output:
     def read(self, name: str, like: DataFrame) -> DataFrame:
         """A stored table that has the schema of ``like``."""
         return self.spark.read.schema(like.schema).parquet(self.path(name))
+
+
+class BucketedOutput(Output):
+    """Tables with few rows for each of very many values, such as the reports of small shops.
+
+    A folder per value would mean a tiny file per value. Here values share ``buckets`` folders by
+    their hash, so the number of files follows the bytes. Replacing one value rewrites its bucket
+    beside the old one and then swaps the two; the old one stays, hidden, until it is expired.
+    """
+
+    def __init__(self, spark: SparkSession, target: str | None, job: str, buckets: int):
+        super().__init__(spark, target, job)
+        self.buckets = buckets
+
+    def overwrite(self, name: str, rows: DataFrame, column: str, value: str | None) -> None:
+        if value is None:
+            dealt = rows.withColumn("bucket", self._bucket(F.col(column), self.buckets))
+            super().overwrite(name, dealt.hint("rebalance", "bucket"), "bucket", None)
+            return
+        self._finish_swaps(name)
+        stored = filesystem.glob(self.spark, self.path(f"{name}/bucket=*"))
+        buckets = int(stored[0].rpartition("-")[2]) if stored else self.buckets
+        label = self.spark.range(1).select(self._bucket(F.lit(value), buckets)).first()[0]
+        if filesystem.exists(self.spark, self.path(f"{name}/bucket={label}")):
+            neighbours = self.read(f"{name}/bucket={label}", rows)
+            rows = neighbours.where(~F.col(column).eqNullSafe(value)).union(rows)
+        filesystem.make_folder(self.spark, self.path(name))
+        with self.create_together(f"{name}/{_NEXT}{label}") as staging:
+            rows.hint("rebalance").write.parquet(staging.folder)
+        self._finish_swaps(name)
+
+    def replace(self, name: str, rows: DataFrame, column: str, value: str | None) -> DataFrame:
+        self.overwrite(name, rows, column, value)
+        stored = self.read(name, rows).select(*rows.columns)
+        return stored if value is None else stored.where(F.col(column) == value)
+
+    @staticmethod
+    def _bucket(value: Column, buckets: int) -> Column:
+        return F.concat(F.pmod(F.xxhash64(value), buckets).cast("string"), F.lit(f"-of-{buckets}"))
+
+    def _finish_swaps(self, name: str) -> None:
+        """Put complete new buckets in their places, also those of a run that stopped in between."""
+        for staged in filesystem.glob(self.spark, self.path(f"{name}/{_NEXT}*")):
+            place = self.path(f"{name}/bucket={staged.rpartition(_NEXT)[2]}")
+            if filesystem.exists(self.spark, place):
+                filesystem.rename(self.spark, place, self.path(f".replaced-{uuid.uuid4().hex}"))
+            filesystem.rename(self.spark, staged, place)

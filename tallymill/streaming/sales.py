@@ -17,8 +17,8 @@ from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 
 
 def _order_list(feed: Feed, name: str, like: DataFrame) -> KeyedTable:
-    path, zone = feed.output.path(name), upserts.BY_ORDER_ID
-    return KeyedTable(feed.spark, path, like.schema, ["order_id"], insert_only=True, zone=zone)
+    path, keys, by_id = feed.output.path(name), ["order_id"], upserts.BY_ORDER_ID
+    return KeyedTable(feed.spark, path, like.schema, keys, insert_only=True, partition_by=by_id)
 
 
 def stream_clean_orders(
@@ -93,7 +93,7 @@ def stream_daily_revenue(
         feed.output.path("daily_revenue"),
         f"{sales.DAILY_REVENUE}, late_orders bigint",
         ["dataset", "order_date"],
-        zone=upserts.BY_DAY,
+        partition_by=upserts.BY_MONTH,
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +131,7 @@ def stream_bestsellers(
         feed.output.path("units"),
         "dataset string, book_id bigint, units bigint",
         books.BOOK,
-        zone=hashed(*books.BOOK),
+        partition_by=hashed(*books.BOOK),
     )
     ranking = KeyedTable(
         spark,
@@ -139,6 +139,7 @@ def stream_bestsellers(
         """dataset string, place int, book_id bigint, units bigint, title string,
             authors array<string>""",
         ["dataset", "place"],
+        partition_by=hashed("dataset"),
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:

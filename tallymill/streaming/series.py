@@ -64,7 +64,7 @@ def stream_zscore_alerts(
         feed.output.path("history"),
         f"sheet_id bigint, series string, stored {MOMENTS_TYPE}",
         SERIES,
-        zone=_BY_SHEET,
+        partition_by=_BY_SHEET,
     )
     alerts = KeyedTable(
         spark,
@@ -119,11 +119,11 @@ def stream_moving_average_alerts(
     feed = Feed(spark, "mine_rows", data_dir, target, folder, batches)
     point = f"{_POINT_KEY}, measured_at timestamp_ntz, value double"
     stored = KeyedTable(
-        spark, feed.output.path("points"), point, POINT, insert_only=True, zone=_BY_SHEET
+        spark, feed.output.path("points"), point, POINT, insert_only=True, partition_by=_BY_SHEET
     )
     tail = "tail array<struct<row_id: bigint, measured_at: timestamp_ntz, value: double>>"
     tail = f"sheet_id bigint, series string, {tail}"
-    tails = KeyedTable(spark, feed.output.path("tails"), tail, SERIES, zone=_BY_SHEET)
+    tails = KeyedTable(spark, feed.output.path("tails"), tail, SERIES, partition_by=_BY_SHEET)
     alerts = KeyedTable(
         spark, feed.output.path("alerts"), f"{point}, average double, distance double", POINT
     )

@@ -78,8 +78,8 @@ def rows_of(frame):
 
 
 def by_shop(spark, path):
-    """A table that is partitioned by ``dataset``, with that column first."""
-    table = spark.read.parquet(str(path))
+    """A table that is partitioned by ``dataset`` or by its hash, with that column first."""
+    table = spark.read.parquet(str(path)).drop("bucket")
     return table.select("dataset", *table.drop("dataset").columns)
 
 

@@ -153,6 +153,7 @@ def expected_reports(data_dir, scratch):
 def test_report(spark, data_dir, tmp_path):
     report = shop_folders.sales_report_from_files(spark, data_dir, f"{tmp_path}/out")
     assert_rows(report, expected_reports(data_dir, tmp_path / "tables"))
+    assert len(list(tmp_path.glob("out/**/*.parquet"))) <= 5
     skipped = by_shop(spark, f"{tmp_path}/out/skipped_folders").drop("problems")
     assert_rows(skipped, [row for row in folder_checks(data_dir) if not row[-1]])
 

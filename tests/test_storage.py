@@ -8,20 +8,22 @@ from pyspark.errors import PySparkException
 
 from tallymill.operators import upserts
 from tallymill.scratch import materialize, shared_folder
-from tallymill.sources import files
-from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.ordered import read_csv_in_order, read_parquet_in_order
-from tallymill.sources.outputs import Output
+from tallymill.sources import files, filesystem, keyed_table
+from tallymill.sources.keyed_table import TABLE_PARTITIONS, KeyedTable
+from tallymill.sources.ordered import read_parquet_in_order
+from tallymill.sources.outputs import BucketedOutput, Output
+from tallymill.sources.typed_csv import read_csv_table
 from tests.conftest import settings
-from tests.support import assert_rows, by_shop
+from tests.support import assert_rows, by_shop, write_tree
 
 
 def changes(spark, rows):
     return spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, value, deleted)")
 
 
-def test_keyed_table_keeps_the_latest_row_per_key(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=2)
+def test_keyed_table_keeps_the_latest_row_per_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FULL_EVERY", 3)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     assert_rows(table.read(), [])
     table.commit(changes(spark, "('a', 1, false), ('b', 1, false), (NULL, 1, false)"), 0)
     table.commit(changes(spark, "('a', 2, false), ('b', NULL, true)"), 1)
@@ -31,17 +33,18 @@ def test_keyed_table_keeps_the_latest_row_per_key(spark, tmp_path):
     assert_rows(table.read(), [("a", 2, 1), (None, 3, 2)])
     assert_rows(table.read(before=1), [("a", 1, 0), ("b", 1, 0), (None, 1, 0)])
     assert_rows(table.read(matching=spark.sql("SELECT string(NULL) AS key")), [(None, 3, 2)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {
-        "snapshot-00000001",
-        "changes-00000002",
-    }
+
+    last = table.commit(changes(spark, "('c', 4, false), (NULL, NULL, true)"), 3)
+    table.commit(changes(spark, "('c', 5, false)"), 4)
+    assert_rows(last, [("c", 4, 3, False), (None, None, 3, True)])
+    assert_rows(table.read(), [("a", 2, 1), ("c", 5, 4)])
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
 def test_a_failed_commit_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     # A made-up remnant of a write that never finished.
-    (tmp_path / "changes-00000000").mkdir()
-    (tmp_path / "changes-00000000" / "part-0.parquet").write_bytes(b"PAR1")
+    write_tree(table.path, [("batch=0/part=7/part-0.parquet", b"PAR1")])
     assert_rows(table.read(), [])
     table.commit(changes(spark, "('a', 1, false)"), table.next_version())
     assert_rows(table.read(), [("a", 1, 0)])
@@ -56,27 +59,88 @@ def rows_scanned(frame):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+MANY_PARTITIONS = {TABLE_PARTITIONS: 200, "spark.sql.adaptive.enabled": False}
+
+
+def filled(rows, table, **values):
+    columns = (f"{values.get(name, 'NULL')} AS {name}" for name in table.schema.names)
+    return rows.selectExpr(*columns).to(table.schema)
+
+
 @pytest.mark.parametrize(
     ("open_table", "key"),
     [
-        (upserts.order_table, "order_date"),
         (upserts.customer_table, "phone"),
         (upserts.book_table, "book_id"),
         (upserts.point_table, "tab_id"),
         (partial(upserts.fingerprint_table, schema="folder string, file_path string"), "folder"),
     ],
 )
-def test_a_small_delivery_reads_a_small_part_of_the_table(spark, tmp_path, open_table, key):
-    table = open_table(spark, str(tmp_path))
-    value = "date_from_unix_date(int(id))" if key == "order_date" else "id"
-    columns = [f"{value if name == key else 'NULL'} AS {name}" for name in table.schema.names]
-    small_files = {"spark.sql.files.maxRecordsPerFile": 100, "spark.sql.adaptive.enabled": False}
-    with settings(spark, small_files):
-        stored = table.commit(spark.range(3000).selectExpr(*columns), 0)
-        delivery = spark.range(5, 3000, 1400).selectExpr(*columns).to(table.schema)
-        matched = table.read(matching=delivery.select(*table.keys))
-        assert len(stored.inputFiles()) >= 30 and matched.count() == 3
-        assert 3 <= rows_scanned(matched) <= 300
+def test_a_delivery_reads_only_the_partitions_of_its_keys(spark, tmp_path, open_table, key):
+    with settings(spark, MANY_PARTITIONS):
+        table = open_table(spark, str(tmp_path))
+        table.commit(filled(spark.range(3000), table, **{key: "id"}), 0)
+        parts = dict(spark.read.parquet(str(tmp_path)).selectExpr(f"int({key})", "part").collect())
+        for count in (3, 11, 100):
+            delivery = filled(spark.range(0, 29 * count, 29), table, **{key: "id"})
+            matched = table.read(matching=delivery.select(*table.keys))
+            touched = {parts[29 * n] for n in range(count)}
+            held = sum(part in touched for part in parts.values())
+            assert count <= rows_scanned(matched) <= held <= min(25 * count, 1500)
+            assert len(matched.collect()) == count
+
+
+def test_late_and_undated_orders_add_one_partition_each(spark, tmp_path):
+    def orders(ids):
+        day = "if(id < 200, NULL, add_months(DATE'2020-01-01', int(id DIV 200)))"
+        return filled(spark.range(8000).where(ids), table, user_id="id % 200", order_date=day)
+
+    with settings(spark, MANY_PARTITIONS):
+        table = upserts.order_table(spark, str(tmp_path))
+        table.commit(orders("true"), 0)
+    # A table keeps the number of partitions that it was created with.
+    with settings(spark, MANY_PARTITIONS | {TABLE_PARTITIONS: 3}):
+        table = upserts.order_table(spark, str(tmp_path))
+        for count in (11, 100):
+            delivery = orders(f"id IN (0, 250) OR id >= {8002 - count}")
+            matched = table.read(matching=delivery.select(*table.keys))
+            assert rows_scanned(matched) == 3 * 200 and len(matched.collect()) == count
+
+
+def test_a_thousand_shops_share_a_few_files_and_survive_a_stopped_rerun(
+    spark, tmp_path, monkeypatch
+):
+    def sums(shops, amount):
+        return shops.selectExpr("'DATA' || id AS dataset", f"int({amount}) AS amount")
+
+    def rerun(shop, amount, rows=1):
+        output = BucketedOutput(spark, str(tmp_path), "job", buckets=1)
+        new = sums(spark.range(shop, shop + rows), amount)
+        return output.replace("sums", new, "dataset", f"DATA{shop}")
+
+    def assert_stored(**changed):
+        amounts = {f"DATA{shop}": 1 for shop in range(1000)} | changed
+        assert_rows(by_shop(spark, tmp_path / "sums"), [row for row in amounts.items() if row[1]])
+        assert len(list(tmp_path.glob("sums/*/*.parquet"))) == 4
+
+    first = BucketedOutput(spark, str(tmp_path), "job", buckets=4)
+    first.replace("sums", sums(spark.range(1000), 1), "dataset", None)
+    with pytest.raises(PySparkException, match="stopped"):
+        rerun(7, "raise_error('stopped')")
+    assert_stored()
+    assert_rows(rerun(7, 2), [("DATA7", 2)])
+    assert_stored(DATA7=2)
+
+    def stop_within_the_swap(spark, source, destination, rename=filesystem.rename):
+        if "bucket=" in destination:
+            raise InterruptedError
+        rename(spark, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "rename", stop_within_the_swap)
+        rerun(8, 3)
+    assert_rows(rerun(7, 0, rows=0), [])
+    assert_stored(DATA7=None, DATA8=3)
 
 
 def test_replacing_one_shop_never_touches_the_others(spark, tmp_path):
@@ -133,7 +197,7 @@ def test_file_order_survives_splitting_a_file(spark, tmp_path):
     (tmp_path / "n.csv").write_text("No. 1,note\n" + "".join(f"{n},NULL\n" for n in numbers))
     pq.write_table(pa.table({"n": numbers}), tmp_path / "n.parquet", row_group_size=100)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        lines = read_csv_in_order(spark, f"{tmp_path}/n.csv", multi_line=False)
-        assert_rows(lines, [(f"{tmp_path}/n.csv", n, str(n), None) for n in numbers])
+        lines = read_csv_table(spark, str(tmp_path), piece_bytes=4096)
+        assert_rows(lines, [("n.csv", n, n, None) for n in numbers])
         rows = read_parquet_in_order(spark, f"{tmp_path}/n.parquet")
         assert_rows(rows, [(f"{tmp_path}/n.parquet", n, n) for n in numbers])
