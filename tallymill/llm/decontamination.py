@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.documents import attach, document_key, keyed_texts, text_of
-from tallymill.llm.templates import with_template
+from tallymill.llm.templates import UNSPACED, with_template
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.joins import Lookup
 
+# Suspect documents are cut into stretches of at least this many tokens to meet their alignments.
+_STRETCH = 256
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -29,6 +32,9 @@ class Matching:
     Documents and items offer a window at every token, so a passage is found wherever it stands,
     if one of its agreeing windows has the item's words or the item's template.
 
+    A name, number or unit of several words fills one slot. In a script that is written without
+    spaces every letter is a token, and it takes two of them to count as one of ``min_tokens``.
+
     An item that does not fill a window cannot be told from ordinary prose, and matches only a
     document that holds nothing else.
     """
@@ -46,7 +52,8 @@ def _windows(templates: DataFrame, owner: str, window: int) -> DataFrame:
     """A ``key`` of each window's words and, given slots, of its template.
 
     A template with under two other words would fit any list of names or figures. As two tokens
-    must be equal, it is hashed with each pair of the window's words instead.
+    must be equal, it is hashed with each pair of the window's words instead. ``context`` is a hash
+    of the window's words and of the word before, if there is one.
     """
     last = f"greatest(size(words) - {window}, 0)"
     starts = templates.selectExpr("*", f"explode(sequence(0, {last})) AS start")
@@ -66,7 +73,8 @@ def _windows(templates: DataFrame, owner: str, window: int) -> DataFrame:
     keys = f"""CASE WHEN slots = 0 THEN array(wording)
         WHEN slots <= {window - 2} THEN array(wording, shape)
         ELSE array({", ".join(["wording", *pairs])}) END"""
-    return starts.selectExpr(owner, "start", f"explode({keys}) AS key")
+    context = "if(start > 0, xxhash64(wording, get(words, start - 1)), NULL) AS context"
+    return starts.selectExpr(owner, "start", context, f"explode({keys}) AS key")
 
 
 def _possibly_in(index: DataFrame, windows: DataFrame) -> DataFrame:
@@ -78,14 +86,47 @@ def _possibly_in(index: DataFrame, windows: DataFrame) -> DataFrame:
     return probed.where(f"(bits | {mask}) = bits").drop("word", "bits")
 
 
+def _readings(texts: DataFrame) -> DataFrame:
+    return derive(with_template(texts), doc="struct(doc AS key, reading)")
+
+
 def _alignments(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
-    """Per document, the items that share a window with it, and where they would start in it."""
-    index = _windows(items, "item", rule.window).withColumnRenamed("start", "item_start")
-    windows = _windows(with_template(texts), "doc", rule.window)
-    index = Lookup.of(index)
+    """The items that share a window with a reading, and the ``offset`` at which they would start.
+
+    An item's equal windows are one row of the index. A hit with equal contexts merely continues the
+    hit before it and is dropped, so a long run of one token meets an item once per position.
+    """
+    index = _windows(items, "item", rule.window).withColumnRenamed("context", "item_context")
+    index = index.groupBy("key", "item", "item_context").agg(*named(starts="collect_list(start)"))
+    index, windows = Lookup.of(index), _windows(_readings(texts), "doc", rule.window)
     hits = index.join(windows if index.fits else _possibly_in(index.rows, windows), ["key"])
-    offsets = "collect_set(struct(item, start - item_start AS offset))"
-    return hits.groupBy("doc").agg(*named(alignments=offsets))
+    offsets = "explode(transform(starts, item_start -> start - item_start)) AS offset"
+    firsts = hits.where("(context = item_context) IS NOT TRUE")
+    return firsts.selectExpr("doc", "item", offsets).distinct()
+
+
+def _passages(texts: DataFrame, items: DataFrame, rule: Matching) -> DataFrame:
+    """Each alignment with just the part of the document that its item would cover."""
+    size = items.selectExpr(f"greatest(max(item.tokens), {_STRETCH})").first()[0]
+    begin = "greatest(offset, 0)"
+    found = Lookup.of(derive(_alignments(texts, items, rule), stretch=f"int({begin} DIV {size})"))
+    suspects = Lookup.of(found.rows.selectExpr("doc.key AS doc").distinct()).join(texts, ["doc"])
+    parts = ("words", "template")
+    # A stretch includes the next one, so that no item reaches beyond the one that it starts in.
+    slices = ", ".join(f"slice({part}, n * {size} + 1, {2 * size}) AS {part}" for part in parts)
+    numbers = f"sequence(0, int(size(words) DIV {size}))"
+    stretches = _readings(suspects).selectExpr(
+        "doc",
+        "size(words) AS doc_tokens",
+        f"inline(transform({numbers}, n -> struct(n AS stretch, {slices})))",
+    )
+    return found.join(stretches, ["doc", "stretch"]).selectExpr(
+        "doc.key AS doc",
+        "item",
+        f"offset - {begin} AS offset",
+        "doc_tokens",
+        *(f"slice({part}, {begin} % {size} + 1, item.tokens) AS {part}" for part in parts),
+    )
 
 
 def _covered(agrees: str, window: int, least_equal: int) -> str:
@@ -110,7 +151,8 @@ def _compared(passages: DataFrame, rule: Matching) -> DataFrame:
     passages = computed_once(passages, "covered", _covered("alike", rule.window, 2))
     passages = derive(passages, agreed="transform(covered, i -> pairs[i])")
     passages = derive(passages, slots="filter(agreed, pair -> pair.is_slot)")
-    passages = derive(passages, originals="slots.original", fillers="slots.found")
+    sides = "inline(array(struct(slots.original AS originals, slots.found AS fillers)))"
+    passages = passages.selectExpr("*", sides)
     # Each slot points back to the first slot with its value (Baker, 1993), on both sides.
     recurrences = """filter(
         transform(slots, slot -> array(
@@ -127,19 +169,9 @@ def _compared(passages: DataFrame, rule: Matching) -> DataFrame:
 
 
 def _matches(texts: DataFrame, items: Lookup, rule: Matching) -> DataFrame:
-    suspects = Lookup.of(_alignments(texts, items.rows, rule)).join(texts, ["doc"])
-    passages = with_template(suspects).selectExpr("doc", "words", "template", "inline(alignments)")
-    # Only the part of the document that an item covers travels on to the join with the items.
-    begin = "greatest(offset, 0)"
-    passages = passages.selectExpr(
-        "doc",
-        "item",
-        f"offset - {begin} AS offset",
-        "size(words) AS doc_tokens",
-        *(f"slice({part}, {begin} + 1, item.tokens) AS {part}" for part in ("words", "template")),
-    )
+    passages = _passages(texts, items.rows, rule).distinct()
     passages = items.renamed("item", "item_words", "item_template").join(passages, ["item"])
-    enough = f"least({rule.min_tokens}, item.tokens)"
+    enough = f"least({rule.min_tokens} * item.tokens / item.weight, item.tokens)"
     refilled = f"""matched_tokens >= {enough} AND 2 * changed_slots <= matched_tokens
         AND slot_consistency >= {rule.min_consistency}"""
     is_distinctive = f"item.tokens >= least({rule.window}, doc_tokens)"
@@ -161,13 +193,16 @@ def flag_contamination(
     hit is then verified token by token under ``rule``. A match has ``item_id``, ``item_tokens``,
     ``matched_tokens``, ``changed_slots`` and ``slot_consistency``, where the item agrees best.
 
-    Null and empty texts and items match nothing. Long texts are searched whole. Repeated rows get
-    the same result, and a repeated item is listed once. With an empty benchmark all documents are
-    clean, and an empty table stays empty.
+    Null and empty texts and items match nothing. Long texts are searched whole, in time that grows
+    with their length even if they repeat themselves. Repeated rows get the same result, and a
+    repeated item is listed once. With an empty benchmark all documents are clean, and an empty
+    table stays empty.
     """
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
-    key = "struct(item_id, xxhash64(words, template) AS digest, size(words) AS tokens) AS item"
-    items = with_template(items).selectExpr(key, "words", "template").where("size(words) > 0")
+    key = f"""struct(item_id, xxhash64(words, template) AS digest, size(words) AS tokens,
+        size(words) - size(filter(words, word -> word RLIKE r'^[{UNSPACED}]')) / 2 AS weight)"""
+    items = with_template(items).selectExpr(f"{key} AS item", "words", "template")
+    items = items.where("size(words) > 0").distinct()
     found = _matches(keyed_texts(docs, id_column, text_column), Lookup.of(items), rule)
     match = """struct(item.item_id, item.tokens AS item_tokens, matched_tokens, changed_slots,
         slot_consistency)"""

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.documents import let
+
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
-# A word, a number with its separators, or a sign that stands for a unit.
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,/]\p{N}++)*+|[%°\p{Sc}]"
+# The blocks of scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana
+# and Chinese characters. Each of their letters is a token.
+UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{20000}-\x{323AF}"
+)
+_LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
+_FIGURES = r"\p{N}++(?:[.,/]\p{N}++)*+"
+# A word, a number with its separators, a sign that stands for a unit, or an unspaced letter.
+_TOKEN = rf"{_LETTER}++|{_FIGURES}|[%°\p{{Sc}}]|\p{{L}}\p{{M}}*+"
 
 # English words for numbers, and common units of length, mass, volume, time, money and others.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -21,6 +33,29 @@ UNITS = """mm cm m km millimeter millimeters centimeter centimeters meter meters
     ms second seconds minute minutes hour hours day days week weeks month months year years
     $ € £ ¥ cent cents dollar dollars euro euros yen
     % percent ° degree degrees mph kph watt watts volt volts joule joules""".split()
+# Words that belong to the value beside them: titles and particles of names, and powers of units.
+TITLES = "Mr Mrs Ms Dr Prof".split()
+PARTICLES = "al bin da de del der di la le van von".split()
+POWERS = "square cubic".split()
+
+
+def _one_of(words: list[str]) -> str:
+    return f"(?:{'|'.join(word for word in words if word.isalpha())})(?!{_LETTER})"
+
+
+# Values of several tokens: Mary Jane, O'Brien, Dr. van Dyke; twenty-five, 3 million; km per hour.
+_CAPITALISED = rf"\p{{Lu}}{_LETTER}*+"
+_NAME_JOINT = rf"(?:['’-]|(?:(?<={'|'.join(TITLES)})\.)? (?:{_one_of(PARTICLES)} )*+)"
+_LONG_NAME = f"{_CAPITALISED}(?:{_NAME_JOINT}{_CAPITALISED})++"
+_SPELLED = _one_of(NUMBER_WORDS)
+_LONG_NUMBER = f"(?i:(?:{_FIGURES}|{_SPELLED})(?:(?:(?<=hundred|thousand) and |[ -]){_SPELLED})++)"
+_LONG_UNIT = f"(?:{_one_of(POWERS)} )?{_one_of(UNITS)}(?: per {_one_of(UNITS)})*+"
+_VALUE_OR_TOKEN = "|".join([_LONG_NUMBER, _LONG_NAME, _LONG_UNIT, _TOKEN])
+# Templates in which a number or a unit may be one of those.
+_HINTS = (
+    f"{NUMBER} {NUMBER}", f"{NUMBER} and {NUMBER}", f"{UNIT} per {UNIT}",
+    *(f"{power} {UNIT}" for power in POWERS),
+)
 
 
 def _canonical(token: Column, word: Column) -> Column:
@@ -32,13 +67,46 @@ def _canonical(token: Column, word: Column) -> Column:
     )
 
 
+def _canonical_value(value: Column, words: Column) -> Column:
+    """A value of several tokens has the type of its first."""
+    first = F.substring_index(F.substring_index(words, " ", 1), "-", 1)
+    return (
+        F.when(first == words, _canonical(value, words))
+        .when(first.isin(POWERS) & (value == words), UNIT)
+        .otherwise(_canonical(value, first))
+    )
+
+
+def _reading(pattern: str, canonical: Callable[[Column, Column], Column]) -> Column:
+    def arrays(tokens: Column, words: Column) -> Column:
+        template = F.zip_with(tokens, words, canonical)
+        return F.struct(words.alias("words"), template.alias("template"))
+
+    def lowered(tokens: Column) -> Column:
+        words = F.transform(tokens, lambda token: F.lower(token))
+        return let(words, lambda bound: arrays(tokens, bound))
+
+    return let(F.regexp_extract_all("text", F.lit(pattern), 0), lowered)
+
+
 def with_template(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by two arrays of equal length: ``words``, lower-cased, and ``template``.
 
     Any token with a capital letter counts as a name, so no list of names is needed. Punctuation
     and spacing are dropped.
+
+    Two capitalised words may be one name, or just part of a heading. A text that may have such a
+    value of several tokens gets a second row, with ``reading`` 1, in which each is a single slot.
     """
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    template = F.zip_with("tokens", "words", _canonical)
-    return words.withColumn("template", template).drop("text", "tokens")
+
+    def readings(plain: Column) -> Column:
+        has_amount = let(
+            F.array_join(plain.template, " "),
+            lambda template: F.exists(F.lit(list(_HINTS)), lambda hint: template.contains(hint)),
+        )
+        has_name = F.col("text").rlike(rf"(?=\p{{Lu}})(?<!{_LETTER}){_LONG_NAME}")
+        both = F.array(plain, _reading(_VALUE_OR_TOKEN, _canonical_value))
+        return F.when(has_amount | has_name, both).otherwise(F.array(plain))
+
+    each = F.posexplode(let(_reading(_TOKEN, _canonical), readings)).alias("reading", "_arrays")
+    return texts.select("*", each).select("*", "_arrays.*").drop("text", "_arrays")
