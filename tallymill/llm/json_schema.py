@@ -1,15 +1,15 @@
 """Checking JSON values against JSON Schema with SQL expressions.
 
 A schema is turned into a flat list of typed rules once, and values are checked against that list.
-The keywords are ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, their ``exclusive`` forms,
-``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``,
-``additionalProperties: false`` and ``items``, nested to any depth. Others are ignored.
+The keywords are those in ``CHECKED``, nested to any depth; ``$ref`` may point anywhere within the
+schema, also recursively. A keyword that applies to a value and cannot be checked is reported, for
+example as ``unchecked:uniqueItems``, so that a call is never passed in silence.
 """
 
 from __future__ import annotations
 
 _NUMBER = "try_cast(node.json AS double)"
-_LENGTH = """if(startswith(node.json, '"'), length(cast(node.value AS string)), NULL)"""
+_TEXT = """if(startswith(node.json, '"'), cast(node.value AS string), NULL)"""
 _TYPES = f"""CASE left(node.json, 1)
     WHEN '{{' THEN array('object') WHEN '[' THEN array('array') WHEN '"' THEN array('string')
     WHEN 't' THEN array('boolean') WHEN 'f' THEN array('boolean') WHEN 'n' THEN array('null')
@@ -21,52 +21,99 @@ _BOUNDS = {
     "maximum": f"< {_NUMBER}",
     "exclusiveMinimum": f">= {_NUMBER}",
     "exclusiveMaximum": f"<= {_NUMBER}",
-    "minLength": f"> {_LENGTH}",
-    "maxLength": f"< {_LENGTH}",
+    "minLength": f"> length({_TEXT})",
+    "maxLength": f"< length({_TEXT})",
     "minItems": "> array_size(node.elements)",
     "maxItems": "< array_size(node.elements)",
 }
 
+# The keywords that hold one schema, a list of schemas, and schemas by name.
+_SINGLE = ("items", "additionalProperties", "not")
+_LISTED = ("allOf", "anyOf", "oneOf")
+_NAMED = ("properties", "$defs", "definitions")
+
+_PLAIN = ("type", "enum", "const", "pattern", "required", "$ref")
+CHECKED = (*_PLAIN, *_BOUNDS, *_SINGLE, *_LISTED, *_NAMED)
+# The keywords that only describe a value.
+ANNOTATIONS = (
+    "$schema", "$id", "$comment", "title", "description", "default", "examples", "format",
+    "deprecated", "readOnly", "writeOnly",
+)
+
+# Spark's JSON parser refuses a value that is nested more deeply.
+_MAX_NESTING = 1000
+
+
+def let_sql(body: str, **values: str) -> str:
+    """SQL for ``body``, with each value computed once and known by its name to the later ones."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
 
 def _joined(*lists: str) -> str:
     return f"flatten(array_compact(array({', '.join(lists)})))"
 
 
 def _keyword(name: str, kind: str = "variant") -> str:
-    return f"try_variant_get(part.schema, '$.{name}', '{kind}')"
+    return f"""try_variant_get(part.schema, '$["{name}"]', '{kind}')"""
 
 
-_PROPERTIES = f"coalesce(map_entries({_keyword('properties', 'map<string, variant>')}), array())"
-_TO_FIELD = "part.path || array('.' || field.key)"
-_TO_ITEMS = "part.path || array('[]')"
+def _inside(keyword: str) -> str:
+    """The schemas under a keyword of ``part``, each with its ``name`` and its JSON pointer."""
+    here = f"part.pointer || '/{keyword}'"
+    if keyword in _SINGLE:
+        only = f"struct('' AS name, {here} AS pointer, {_keyword(keyword)} AS schema)"
+        return f"if({_keyword(keyword)} IS NULL, NULL, array({only}))"
+    if keyword in _LISTED:
+        each = f"struct('' AS name, {here} || '/' || n AS pointer, listed AS schema)"
+        return f"transform({_keyword(keyword, 'array<variant>')}, (listed, n) -> {each})"
+    pointer = f"{here} || '/' || replace(replace(field.key, '~', '~0'), '/', '~1')"
+    each = f"struct(field.key AS name, {pointer} AS pointer, field.value AS schema)"
+    return f"transform(map_entries({_keyword(keyword, 'map<string, variant>')}), field -> {each})"
 
 
-def _subschemas() -> str:
-    """The schemas that stand directly inside ``part``."""
-    field = f"struct({_TO_FIELD} AS path, field.value AS schema)"
-    items = f"array(struct({_TO_ITEMS} AS path, {_keyword('items')} AS schema))"
-    inner = _joined(f"transform({_PROPERTIES}, field -> {field})", items)
-    return f"filter({inner}, child -> child.schema IS NOT NULL)"
+def _rule() -> str:
+    """The keywords of ``part``. It points to other schemas by their places in ``pointers``."""
 
+    def place(pointer: str) -> str:
+        return f"int(nullif(array_position(pointers, {pointer}), 0)) - 1"
 
-def _rule(paths: str) -> str:
-    """The keywords of ``part``. It points to its subschemas by their places in ``paths``."""
-
-    def place(path: str) -> str:
-        return f"int(array_position({paths}, {path})) - 1"
+    def places(keyword: str) -> str:
+        return f"transform({_inside(keyword)}, sub -> {place('sub.pointer')})"
 
     bounds = (f"try_cast(to_json({_keyword(name)}) AS double) AS {name}" for name in _BOUNDS)
-    fields = f"transform({_PROPERTIES}, field -> struct(field.key, {place(_TO_FIELD)}))"
+    names = f"transform({_inside('properties')}, sub -> sub.name)"
+    target = place(f"try_url_decode(replace({_keyword('$ref', 'string')}, '+', '%2B'))")
+    pattern = f"try_reflect('java.util.regex.Pattern', 'compile', {_keyword('pattern', 'string')})"
+    unusable = {
+        "$ref": f"{target} IS NULL",
+        "pattern": f"{pattern} IS NULL",
+        "items": f"{_keyword('items', 'array<variant>')} IS NOT NULL",
+    }
+    given = "map_keys(try_cast(part.schema AS map<string, variant>))"
+    unchecked = " OR ".join(f"word = '{word}' AND {holds}" for word, holds in unusable.items())
+    alternatives = (
+        f"struct('{keyword}' AS keyword, {places(keyword)} AS rules)"
+        for keyword in ("anyOf", "oneOf", "not")
+    )
     return f"""struct(
-        size(part.path) AS depth,
-        coalesce({_keyword("type", "array<string>")}, array({_keyword("type", "string")})) AS types,
+        part.pointer,
+        CASE to_json(part.schema) WHEN 'false' THEN array() ELSE coalesce(
+            {_keyword("type", "array<string>")}, array({_keyword("type", "string")})) END AS types,
         transform({_keyword("enum", "array<variant>")}, choice -> to_json(choice)) AS choices,
         to_json({_keyword("const")}) AS constant,
         {", ".join(bounds)},
+        {pattern} AS pattern,
         {_keyword("required", "array<string>")} AS required,
         NOT {_keyword("additionalProperties", "boolean")} AS closed,
-        map_from_entries({fields}) AS fields,
-        {place(_TO_ITEMS)} AS items)"""
+        nvl(map_from_arrays({names}, {places("properties")}), map()) AS fields,
+        {places("additionalProperties")}[0] AS others,
+        {places("items")}[0] AS items,
+        {target} IS NOT NULL AS refers,
+        array_compact({_joined(f"array({target})", places("allOf"))}) AS also,
+        filter(array({", ".join(alternatives)}), it -> it.rules IS NOT NULL) AS alternatives,
+        filter({given}, word -> word NOT IN {CHECKED + ANNOTATIONS} OR {unchecked}) AS unchecked)"""
 
 
 def schema_rules(schema: str) -> str:
@@ -74,24 +121,31 @@ def schema_rules(schema: str) -> str:
 
     A null or unreadable schema allows every value.
     """
-    root = f"array(struct(array('$') AS path, try_parse_json({schema}) AS schema))"
+    root = f"array(struct('' AS name, '#' AS pointer, try_parse_json({schema}) AS schema))"
+    subschemas = _joined(*map(_inside, (*_SINGLE, *_LISTED, *_NAMED)))
+    rules = let_sql(f"transform(walk.done, part -> {_rule()})", pointers="walk.done.pointer")
     return f"""aggregate(
-        sequence(0, coalesce(regexp_count({schema}, '"(properties|items)"'), 0)),
+        sequence(0, coalesce(regexp_count({schema}, '[{{]'), 0)),
         struct(slice({root}, 1, 0) AS done, {root} AS level),
         (walk, depth) -> struct(
             walk.done || walk.level AS done,
-            flatten(transform(walk.level, part -> {_subschemas()})) AS level),
-        walk -> transform(walk.done, part -> {_rule("walk.done.path")}))"""
+            flatten(transform(walk.level, part -> {subschemas})) AS level),
+        walk -> {rules})"""
 
 
-def _node(path: str, value: str, rule: str) -> str:
+def _node(path: str, value: str, rule: str, branch: str = "node.branch", seen: str = "NULL") -> str:
+    """A value under a rule, in a ``branch`` of alternatives or, with 0, in none.
+
+    ``seen`` lists the rules that led here on the same value, which ends circular references.
+    """
     return f"""struct({path} AS path, {rule} AS rule, {value} AS value, to_json({value}) AS json,
         try_cast({value} AS map<string, variant>) AS fields,
-        try_cast({value} AS array<variant>) AS elements)"""
+        try_cast({value} AS array<variant>) AS elements,
+        {branch} AS branch, cast({seen} AS array<string>) AS seen)"""
 
 
 def _own_faults() -> str:
-    """What is wrong with ``node`` itself.
+    """What is wrong with ``node`` itself, each fault with the branch that it rules out.
 
     An absent keyword is null and gives no fault. It stands first in each comparison, so that the
     value is not even converted for it.
@@ -101,40 +155,74 @@ def _own_faults() -> str:
         "not_in_enum": "NOT array_contains(node.rule.choices, node.json)",
         "not_const": "node.rule.constant != node.json",
         "out_of_range": " OR ".join(f"node.rule.{name} {test}" for name, test in _BOUNDS.items()),
+        "off_pattern": f"node.rule.pattern IS NOT NULL AND NOT rlike({_TEXT}, node.rule.pattern)",
     }
     missing = "array_except(node.rule.required, map_keys(node.fields))"
     undeclared = "array_except(map_keys(node.fields), map_keys(node.rule.fields))"
     surplus = f"if(node.rule.closed, {undeclared}, NULL)"
-    return _joined(
+    faults = _joined(
         *(f"if({holds}, array('{fault}:' || node.path), NULL)" for fault, holds in broken.items()),
         f"transform({missing}, name -> 'missing:' || node.path || '.' || name)",
         f"transform({surplus}, name -> 'unexpected:' || node.path || '.' || name)",
     )
+    return _joined(
+        f"transform({faults}, text -> struct(node.branch, text AS text))",
+        "transform(node.rule.unchecked, it -> struct(0L AS branch, 'unchecked:' || it AS text))",
+    )
+
+
+_BRANCH = "xxhash64(node.branch, node.path, node.json, place)"
+_CHOICES = f"""transform(node.rule.alternatives, it -> struct(
+    node.branch, it.keyword, node.path, transform(it.rules, place -> {_BRANCH}) AS branches))"""
 
 
 def _children(rules: str) -> str:
-    """The fields and elements of ``node`` for which its rule has a rule."""
-    field = _node(
-        "node.path || '.' || field.key", "field.value", f"get({rules}, node.rule.fields[field.key])"
-    )
+    """The fields and elements of ``node`` that have a rule, and ``node`` under further rules."""
+    for_field = "nvl(node.rule.fields[field.key], if(node.rule.closed, NULL, node.rule.others))"
+    field = _node("node.path || '.' || field.key", "field.value", f"get({rules}, {for_field})")
     element = _node("node.path || '[' || i || ']'", "element", f"get({rules}, node.rule.items)")
+    seen = "array_append(nvl(node.seen, array()), node.rule.pointer)"
+    required, offered = (
+        _node("node.path", "node.value", f"{rules}[place]", branch, seen)
+        for branch in ("node.branch", _BRANCH)
+    )
     inner = _joined(
         f"transform(map_entries(node.fields), field -> {field})",
         f"transform(node.elements, (element, i) -> {element})",
+        f"transform(node.rule.also, place -> {required})",
+        f"transform(flatten(node.rule.alternatives.rules), place -> {offered})",
     )
-    return f"filter({inner}, child -> child.rule IS NOT NULL)"
+    is_new = "array_contains(child.seen, child.rule.pointer) IS NOT TRUE"
+    return f"filter({inner}, child -> child.rule IS NOT NULL AND {is_new})"
+
+
+def _settled() -> str:
+    """The faults of a finished ``walk``. Choices are judged from the innermost outwards."""
+    passed = "size(filter(choice.branches, it -> NOT array_contains(faults.branch, it)))"
+    is_met = "decode(choice.keyword, 'anyOf', passed > 0, 'oneOf', passed = 1, passed = 0)"
+    fault = "struct(choice.branch, 'fails_' || choice.keyword || ':' || choice.path AS text)"
+    judged = let_sql(f"if({is_met}, faults, faults || array({fault}))", passed=passed)
+    return f"""aggregate(reverse(walk.choices), walk.faults, (faults, choice) -> {judged},
+        faults -> array_distinct(filter(faults, fault -> fault.branch = 0).text))"""
 
 
 def violations(value: str, rules: str) -> str:
     """SQL for the faults of a variant under its :func:`schema_rules`, such as ``missing:$.city``.
 
-    The value is walked down one level per step. Without a value or rules there are no faults.
+    Each step goes one level down the value, or on to a further rule. Without a value or rules
+    there are no faults.
     """
-    root = _node("'$'", value, f"{rules}[0]")
+    root = _node("'$'", value, f"{rules}[0]", branch="0L")
+    # Only through a reference can a rule apply again, and then once per level of the value.
+    brackets = rf"least(regexp_count(to_json({value}), r'[{{\[]'), {_MAX_NESTING})"
+    levels = f"if(array_contains({rules}.refers, true), {brackets}, 0)"
+    choices = "array<struct<branch: long, keyword: string, path: string, branches: array<long>>>"
     return f"""if({value} IS NULL OR {rules} IS NULL, array(), aggregate(
-        sequence(1, element_at({rules}, -1).depth),
-        struct(array({root}) AS nodes, cast(array() AS array<string>) AS faults),
-        (walk, depth) -> struct(
+        sequence(1, size({rules}) * ({levels} + 1)),
+        struct(array({root}) AS nodes, cast(array() AS {choices}) AS choices,
+            cast(array() AS array<struct<branch: bigint, text: string>>) AS faults),
+        (walk, step) -> if(size(walk.nodes) = 0, walk, struct(
             flatten(transform(walk.nodes, node -> {_children(rules)})) AS nodes,
-            walk.faults || flatten(transform(walk.nodes, node -> {_own_faults()})) AS faults),
-        walk -> walk.faults))"""
+            walk.choices || flatten(transform(walk.nodes, node -> {_CHOICES})) AS choices,
+            walk.faults || flatten(transform(walk.nodes, node -> {_own_faults()})) AS faults)),
+        walk -> {_settled()}))"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymill.llm.json_schema import schema_rules, violations
+from tallymill.llm.json_schema import let_sql, schema_rules, violations
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.groups import per_group
 from tallymill.operators.joins import HotGroups, Lookup, union_all
@@ -19,14 +19,45 @@ from tallymill.scratch import materialize
 _CALL = "r'<tool_call>((?:[^<]++|<(?!/?tool_call>))*+)</tool_call>'"
 _LINK = ["conversation", "call_id"]
 
-# Kahn's algorithm on the calls of one turn. Each step takes those that wait for no other call.
-_READY = "NOT arrays_overlap(call.depends_on, state.waiting.call_id) IS TRUE"
-_SORTED_CALLS = f"""aggregate(
-    calls,
-    struct(slice(calls, 1, 0) AS done, calls AS waiting),
-    (state, step) -> if(size(state.waiting) = 0, state, struct(
-        state.done || filter(state.waiting, call -> {_READY}) AS done,
-        filter(state.waiting, call -> NOT ({_READY})) AS waiting)))"""
+# The fields that are understood. Any others are kept together as ``extra``.
+_CALL_FIELDS = ("id", "name", "arguments", "depends_on")
+_RESULT_FIELDS = ("tool_call_id", "content")
+
+
+def _topological_order() -> str:
+    """SQL for the places, from 1, of those of a turn's ``calls`` that are in or behind no cycle.
+
+    This is Kahn's algorithm in waves. A wave looks only at the calls that wait for the one before,
+    and what is done is a string of flags, which can be read and changed without a loop.
+    """
+    dependents = let_sql(
+        "if(first = 0, array(), slice(afters, first, size(afters) - from_end - first + 2))",
+        first="int(array_position(befores, i))",
+        from_end="int(array_position(backwards, i))",
+    )
+    candidates = f"sort_array(array_distinct(flatten(transform(state.wave, i -> {dependents}))))"
+    ready = f"filter({candidates}, j -> forall(needs[j - 1], i -> substr(flags, i, 1) = X'01'))"
+    step = let_sql(
+        f"struct(state.done || state.wave AS done, flags AS flags, {ready} AS wave)",
+        flags="aggregate(state.wave, state.flags, (marked, i) -> overlay(marked, X'01', i))",
+    )
+    waves = f"""aggregate(
+        calls,
+        struct(slice(afters, 1, 0) AS done, binary(space(size(calls))) AS flags,
+            array_compact(transform(needs, (its, j) -> if(size(its) = 0, j + 1, NULL))) AS wave),
+        (state, call) -> if(size(state.wave) = 0, state, {step}),
+        state -> state.done)"""
+    return let_sql(
+        waves,
+        ids="calls.call_id",
+        needs="""transform(calls, call -> array_remove(
+            transform(nvl(call.depends_on, array()), id -> int(array_position(ids, id))), 0))""",
+        edges="""sort_array(flatten(transform(needs, (its, j) ->
+            transform(its, i -> struct(i AS before, j + 1 AS after)))))""",
+        befores="edges.before",
+        backwards="reverse(befores)",
+        afters="edges.after",
+    )
 
 
 def _record(**fields: str) -> str:
@@ -48,35 +79,51 @@ def _field(name: str, kind: str = "string") -> str:
     return f"try_variant_get(body, '$.{name}', '{kind}')"
 
 
+def _extra(known: tuple[str, ...]) -> str:
+    others = f"map_filter(try_cast(body AS map<string, variant>), (key, _) -> key NOT IN {known})"
+    return f"nullif(to_json({others}), '{{}}')"
+
+
 def _calls(turns: DataFrame) -> DataFrame:
     """One row per call, with its ``place`` in the topological order of its turn."""
     # Arguments come as an object, or as a string that holds one.
     arguments = f"coalesce(try_parse_json({_field('arguments')}), {_field('arguments', 'variant')})"
+    depends_on = _field("depends_on", "array<string>")
+    is_malformed = f"""{_field("id")} IS NULL OR {_field("name")} IS NULL
+        OR {depends_on} IS NULL AND {_field("depends_on")} IS NOT NULL"""
     bodies = "transform(texts, raw -> try_parse_json(raw))"
     parsed = f"""zip_with(texts, {bodies}, (raw, body) -> struct(
         {_field("id")} AS call_id,
         {_field("name")} AS name,
         coalesce(to_json({arguments}), '{{}}') AS arguments,
-        array_compact({_field("depends_on", "array<string>")}) AS depends_on,
-        if({_field("id")} IS NULL OR {_field("name")} IS NULL, raw, NULL) AS raw))"""
+        array_compact({depends_on}) AS depends_on,
+        {_extra(_CALL_FIELDS)} AS extra,
+        if({is_malformed}, raw, NULL) AS raw))"""
     calling = turns.where("role = 'assistant' AND contains(text, '<tool_call>')")
     calling = derive(calling, texts=f"regexp_extract_all(text, {_CALL})")
-    placed = """transform(sorted.done || sorted.waiting, (call, rank) -> struct(
-        struct(place.turn, place.digest, 2 * rank + 1 AS step) AS place,
-        rank >= size(sorted.done) AS cyclic,
-        array_except(call.depends_on, calls.call_id) AS from_other_turns,
-        call AS call))"""
-    ordered = derive(derive(calling, calls=parsed), sorted=_SORTED_CALLS)
-    calls = ordered.selectExpr("conversation", f"inline({placed})")
+    placed = """transform(array_union(done, transform(calls, (call, i) -> i + 1)), (i, rank) ->
+        struct(
+            struct(place.turn, place.digest, 2 * rank + 1 AS step) AS place,
+            rank >= size(done) AS cyclic,
+            filter(calls[i - 1].depends_on, id -> array_position(own, id) = 0) AS from_other_turns,
+            calls[i - 1] AS call))"""
+    placed = let_sql(placed, calls=parsed, own="calls.call_id", done=_topological_order())
+    calls = calling.selectExpr("conversation", f"inline({placed})")
     return calls.select("conversation", "place", "cyclic", "from_other_turns", "call.*")
 
 
 def _results(turns: DataFrame) -> DataFrame:
+    """A result that has no id, or is too large to be parsed, has its whole text as its content."""
     results = derive(turns.where("role = 'tool'"), body="try_parse_json(text)")
     call_id = _field("tool_call_id")
-    content = f"if({call_id} IS NULL, cast(text AS variant), {_field('content', 'variant')})"
+    as_string = "btrim(to_json(array(text)), '[]')"
     return results.selectExpr(
-        "conversation", "place", f"{call_id} AS call_id", f"to_json({content}) AS content"
+        "conversation",
+        "place",
+        f"if(body IS NULL, get_json_object(text, '$.tool_call_id'), {call_id}) AS call_id",
+        f"{call_id} IS NULL AS unparsed",
+        f"if({call_id} IS NULL, {as_string}, to_json({_field('content', 'variant')})) AS content",
+        f"if({call_id} IS NULL, NULL, {_extra(_RESULT_FIELDS)}) AS extra",
     )
 
 
@@ -110,7 +157,8 @@ def _call_messages(calls: DataFrame, links: Lookup, tools: Lookup) -> DataFrame:
         unknown_tool="name IS NOT NULL AND rules IS NULL",
     )
     depends_on = "nullif(sort_array(array_distinct(depends_on)), array())"
-    call = _record(id="call_id", name="name", arguments="arguments", depends_on=depends_on)
+    given = {"arguments": "arguments", "depends_on": depends_on, "extra": "parse_json(extra)"}
+    call = _record(id="call_id", name="name", **given)
     message = _canonical(
         role="'assistant'", content="raw", tool_calls=f"if(raw IS NULL, array({call}), NULL)"
     )
@@ -127,13 +175,15 @@ def _call_messages(calls: DataFrame, links: Lookup, tools: Lookup) -> DataFrame:
 def _result_messages(results: DataFrame, links: Lookup) -> DataFrame:
     problems = _problems(
         malformed_result="call_id IS NULL",
+        unparsed_result="call_id IS NOT NULL AND unparsed",
         orphan_result="call_id IS NOT NULL AND called IS NULL",
         repeated_result="answered != place",
     )
     after_call = "struct(called.place.turn, called.place.digest, called.place.step + 1 AS step)"
-    message = _canonical(
-        role="'tool'", tool_call_id="call_id", name="called.name", content="parse_json(content)"
-    )
+    rest = _canonical(role="'tool'", tool_call_id="call_id", name="called.name")
+    # These two are JSON already and sort first, so they are spliced in and not parsed again.
+    members = f"""'"content":' || content, '"extra":' || extra, substr({rest}, 2)"""
+    message = f"'{{' || concat_ws(',', {members})"
     return links.join(results, _LINK, "left").selectExpr(
         *_LINK,
         f"if(called IS NOT NULL AND answered = place, {after_call}, place) AS place",
@@ -147,12 +197,17 @@ def _prose_messages(turns: DataFrame) -> DataFrame:
     rest = f"if(role = 'assistant', regexp_replace(text, {_CALL}, ''), text)"
     prose = computed_once(turns.where("role IS DISTINCT FROM 'tool'"), "rest", rest)
     prose = derive(prose, content=r"if(rest = text, text, nullif(btrim(rest, ' \t\r\n'), ''))")
+    problems = _problems(
+        missing_role="role IS NULL",
+        missing_turn="place.turn IS NULL",
+        malformed_call="role = 'assistant' AND contains(content, 'tool_call>')",
+    )
     return prose.where("content IS NOT NULL").selectExpr(
         "conversation",
         "place",
         "'text' AS kind",
         f"{_canonical(role='role', content='content')} AS message",
-        f"{_problems(missing_role='role IS NULL', missing_turn='place.turn IS NULL')} AS problems",
+        f"{problems} AS problems",
     )
 
 
@@ -165,10 +220,14 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     are joined by conversation and identifier, and a very long conversation is numbered in blocks.
 
     Nothing is dropped: what is malformed, invalid, repeated, unanswered, orphaned, in a cycle or
-    dependent on a later turn is named in ``problems``. Of several calls or results with one id, the
-    first are linked. A null text is empty, a null turn comes first, and null conversation ids form
-    one conversation. Tied turns are ordered by a hash of their content. Repeated rows stay
-    repeated, other columns are ignored, and an empty table stays empty.
+    dependent on a later turn is named in ``problems``. A call that is cut off stays in the prose as
+    a ``malformed_call``. Unknown fields of a call or result are kept as its ``extra``. A result
+    with a string beyond the JSON parser's 20 million characters is still linked, but kept as text
+    and named an ``unparsed_result``. Of several calls or results with one id, the first are linked.
+
+    A null text is empty, a null turn comes first, and null conversation ids form one conversation.
+    Tied turns are ordered by a hash of their content. Repeated rows stay repeated, other columns
+    are ignored, and an empty table stays empty.
     """
     turns = turns.selectExpr(
         "struct(conv_id) AS conversation",
@@ -201,8 +260,10 @@ def transcripts(messages: DataFrame, max_messages: int = 1000) -> DataFrame:
     """Join linked messages into ``{"messages":[..]}``, one row per conversation and ``part``.
 
     A conversation of over ``max_messages`` continues in further parts, so no value is unbounded.
+    A result stays with its call, which can make a part longer by that one message.
     """
-    parts = messages.groupBy("conv_id", *named(part=f"position div {int(max_messages)}"))
+    part = f"greatest(position - int(kind = 'result'), 0) div {int(max_messages)}"
+    parts = messages.groupBy("conv_id", *named(part=part))
     in_order = "array_join(sort_array(collect_list(struct(position, message))).message, ',')"
     return parts.agg(
         *named(

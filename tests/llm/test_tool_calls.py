@@ -1,6 +1,7 @@
 """All chat turns and tools in these tests are made up."""
 
 import json
+import random
 
 from tallymill.llm.json_schema import schema_rules, violations
 from tallymill.llm.tool_calls import link_tool_calls, transcripts
@@ -83,6 +84,101 @@ def test_properties_with_confusable_names_keep_their_own_rules(spark):
     assert found == [[], ["not_const:$.a.b", "not_const:$.items"]]
 
 
+def test_references_alternatives_and_patterns(spark):
+    number, text = {"type": "number"}, {"type": "string", "pattern": "^[A-Z]{3}$"}
+    tree = {"properties": {"n": number, "kids": {"items": {"$ref": "#"}}}}
+    optional = {"anyOf": [{"$ref": "#/$defs/a~1b%20c"}, {"type": "null"}]}
+    stops = {"$defs": {"a/b c": STOP}, "items": optional, "title": "Stops"}
+    nested = {"anyOf": [{"oneOf": [number, {"minimum": 5}]}, {"const": 9}]}
+    cases = [
+        (text, "EUR", []),
+        (text, "euro", ["off_pattern:$"]),
+        (tree, {"kids": [{"kids": [{"n": 1}, {"n": "x"}]}]}, ["wrong_type:$.kids[0].kids[1].n"]),
+        (stops, [None, {"city": "A"}, {"city": 1}, 2], ["fails_anyOf:$[3]", "fails_anyOf:$[2]"]),
+        *((nested, value, []) for value in (1, 9, "text")),
+        (nested, 7, ["fails_anyOf:$"]),
+        ({"allOf": [number, {"not": {"const": 3}}]}, 3, ["fails_not:$"]),
+        ({"additionalProperties": number}, {"a": 1, "b": "x"}, ["wrong_type:$.b"]),
+        ({"properties": {"a": False, "b": True}}, {"a": 1, "b": 1}, ["wrong_type:$.a"]),
+        ({"anyOf": [{"$ref": "#"}, {"$ref": "#"}], "type": "null"}, 1, ["wrong_type:$"]),
+        ({"$ref": "other.json", "pattern": "("}, "x", ["unchecked:$ref", "unchecked:pattern"]),
+        ({"anyOf": [{"uniqueItems": True}]}, [1, 1], ["unchecked:uniqueItems"]),
+    ]
+    pairs = [(json.dumps(value), json.dumps(schema)) for schema, value, _ in cases]
+    assert faults_of(spark, pairs) == [faults for *_, faults in cases]
+
+
+def plain_outline(turns):
+    """What :func:`outline` gives for turns that are a result's id or a list of (id, needs)."""
+    answers = [turn for turn in turns if isinstance(turn, str)]
+    made = {name for turn in turns if isinstance(turn, list) for name, _ in turn}
+    called, answered = set(), set()
+    for turn in turns:
+        if isinstance(turn, str):
+            faults = ["orphan_result"] * (turn not in made)
+            faults += ["repeated_result"] * (turn in answered)
+            yield from [("result", turn, *faults)] * bool(faults)
+            answered.add(turn)
+            continue
+        waiting, done, known = dict(turn), [], called | set(dict(turn))
+        while wave := [name for name, needs in waiting.items() if not waiting.keys() & needs]:
+            done += [(name, waiting.pop(name)) for name in wave]
+        for name, needs in [*done, *waiting.items()]:
+            faults = {
+                "repeated_call_id": name in called,
+                "unanswered_call": name not in answers,
+                "dependency_cycle": name in waiting,
+                "unmet_dependency": not known >= set(needs),
+            }
+            yield "call", name, *(fault for fault, holds in faults.items() if holds)
+            yield from [("result", name)] * (name in answers and name not in called)
+            called.add(name)
+
+
+def test_random_logs_equal_a_plain_linker(spark):
+    rng, names = random.Random(4), list("abcdefghij")
+
+    def turn():
+        chosen = rng.sample(names, rng.randint(1, 8))
+        calls = [(name, rng.choices(names, k=rng.choice([0, 1, 1, 2]))) for name in chosen]
+        return rng.choice([calls, *rng.choices(names, k=3)])
+
+    def logged(turn):
+        if isinstance(turn, str):
+            return "tool", result(turn)
+        return "assistant", "".join(call(name, depends_on=needs) for name, needs in turn)
+
+    logs = [[turn() for _ in range(rng.randint(1, 14))] for _ in range(150)]
+    rows = [(n, place, *logged(it)) for n, log in enumerate(logs) for place, it in enumerate(log)]
+    assert outline(linked(spark, rows)) == [line for log in logs for line in plain_outline(log)]
+
+
+def test_a_long_chain_of_calls_is_ordered_and_never_cut_from_its_results(spark):
+    chain = "".join(call(f"c{n}", depends_on=[f"c{n - 1}"][:n]) for n in reversed(range(5000)))
+    rows = [(1, 0, "user", "Go."), (1, 1, "assistant", chain)]
+    rows += [(1, 2 + n, "tool", result(f"c{n}", n)) for n in range(5000)]
+    parts = transcripts(linked(spark, rows)).orderBy("part").collect()
+    assert len(parts) == 10 and not any(part.problems for part in parts)
+    lists = [json.loads(part.json)["messages"] for part in parts]
+    assert all(its[0]["role"] != "tool" == its[-1]["role"] for its in lists)
+    contents = [message["content"] for its in lists for message in its if message["role"] == "tool"]
+    assert contents == list(range(5000))
+
+
+def test_unknown_fields_and_cut_off_calls_are_kept(spark):
+    cut_off, odd = 'So: <tool_call>{"id":"z","na', call("x", depends_on="y")
+    answer = json.dumps({"tool_call_id": "y", "output": "the answer", "is_error": True})
+    rows = [(1, 0, "assistant", call("y", type="function")), (1, 1, "tool", answer)]
+    rows += [(1, 2, "assistant", cut_off), (1, 3, "assistant", odd), (1, 4, "tool", '["[x]"]')]
+    found = linked(spark, rows).orderBy("position").collect()
+    asked, answered, *rest = (json.loads(row.message) for row in found)
+    assert asked["tool_calls"][0]["extra"] == {"type": "function"}
+    assert answered["extra"] == {"is_error": True, "output": "the answer"}
+    assert [message["content"] for message in rest] == [cut_off, odd[11:-12], '["[x]"]']
+    faults = [[], [], ["malformed_call"], ["malformed_call"], ["malformed_result"]]
+    assert [row.problems[:1] for row in found] == faults
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     calls = call("c", depends_on=["b", "a"]) + call("b", depends_on=["a"]) + call("a") + call("d")
     rows = [(1, 0, "user", "Plan it."), (1, 1, "assistant", f"On it. {calls}")]
@@ -145,7 +241,7 @@ def test_odd_rows(spark):
     rows += [(2, 0, "assistant", call("a")), (2, 1, "tool", result("a"))] * 2
     assert outline(linked(spark, rows)) == [
         ("text", None, "missing_role", "missing_turn"),
-        ("text", None),
+        ("text", None, "malformed_call"),
         *((kind, "a") for kind in ("call", "result", "call", "call", "result", "result")),
     ]
 
@@ -159,6 +255,22 @@ def test_a_turn_beyond_the_limit_of_the_json_parser_is_written_whole(spark):
     assert messages.selectExpr("length(message)").collect() == [(chars + frame,)]
 
 
+def test_a_result_beyond_the_limit_of_the_json_parser_is_linked_and_kept(spark):
+    long = "repeat('a', 21000000 + id)"
+    texts = f"'{call('a')}'", f"replace('{result('a', '*')}', '*', {long})", long
+    role = "if(id = 0, 'assistant', 'tool') AS role"
+    text = f"elt(int(id) + 1, {', '.join(texts)}) AS text"
+    turns = spark.range(3).selectExpr("1L AS conv_id", "id AS turn", role, text)
+    tools = spark.createDataFrame([("route", "{}")], "name string, parameters string")
+    found = link_tool_calls(turns, tools).selectExpr(
+        "position", "call_id", "problems", "length(message) > 21000000"
+    )
+    assert sorted(found.collect()) == [
+        (0, "a", [], False), (1, "a", ["unparsed_result"], True),
+        (2, None, ["malformed_result"], True),
+    ]
+
+
 def test_a_hot_conversation_is_cut_into_parts(spark, as_if_huge):
     rows = [(1, n, "assistant", call(f"c{n}")) for n in range(40)]
     rows += [(1, 99 - n, "tool", result(f"c{n}", n)) for n in range(40)]
