@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.documents import attach, let, text_of
 from tallymill.llm.spans import find_spans, no_spans, replace_spans
-from tallymill.operators.columns import column_named, computed_once, named
-from tallymill.operators.joins import Lookup
+from tallymill.operators.columns import column_named, computed_once, derive, named
+from tallymill.operators.joins import Lookup, union_all
 from tallymill.scratch import materialize
 
 TERM = "term"
 
 _WORD = r"[\p{L}\p{M}]++"
+# A task pairs a text's terms with this many of its entities at a time.
+_ENTITIES_AT_ONCE = 64
 # A text's revealing terms as a small hash table, since a long text may have thousands.
 _BUCKETS = """transform(sequence(0, int(sqrt(size(revealing)))), bucket -> filter(
     revealing, term -> pmod(hash(term), int(sqrt(size(revealing))) + 1) = bucket))"""
@@ -67,11 +69,19 @@ class Disclosure:
     texts. With 1, a very rare word near an address, such as its owner's name, is enough; more ask
     for a repeated association. Such a word is generalised to its first ``stem_chars`` letters and a
     star, or removed if that stem gives an entity away as well.
+
+    A word is treated so even in texts without the entity, if it stands beside that in several texts
+    and those are at least ``min_confidence`` of all that have the word.
     """
 
     threshold: float = 0.9
     min_texts: int = 1
     stem_chars: int = 3
+    min_confidence: float = 0.9
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
 
     def stem(self, word: Column) -> Column:
         """The generalisation of a word; null if the word is too short to have one."""
@@ -113,43 +123,73 @@ def _digest(text: Column) -> Column:
 
 
 def _entities(hosts: DataFrame, rule: Disclosure) -> DataFrame:
-    """Per text, the ``entities`` that occur in enough texts, with their numbers of documents.
+    """Per text, the documents of its ``rarest`` entity, and the ``entities`` to pair terms with.
 
     Entities that occur in the very same texts are disclosed by the same terms, and count as one.
+    An entity's ``home`` is the text of its own that has most spans, and there it is not listed.
     """
     mentioned = "explode(array_distinct(transform(spans, span -> lower(span.value)))) AS value"
-    mentions = hosts.selectExpr("digest", "copies", mentioned)
-    entity = "struct(bit_xor(digest.high) AS id, sum(copies) AS docs)"
+    mentions = hosts.selectExpr("digest", "copies", "size(spans) AS crowd", mentioned)
+    entity = """struct(bit_xor(digest.high) AS id, sum(copies) AS docs,
+        max(struct(crowd, digest, copies)) AS home)"""
     entities = mentions.groupBy("value").agg(*named(entity=entity, texts="count(*)"))
     entities = Lookup.of(entities.where(f"texts >= {rule.min_texts}").drop("texts"))
-    mentions = entities.join(mentions, ["value"])
-    return mentions.groupBy("digest", "copies").agg(*named(entities="collect_set(entity)"))
+    away = "collect_set(if(entity.home.digest = digest, NULL, entity))"
+    texts = entities.join(mentions, ["value"]).groupBy("digest", "copies")
+    return texts.agg(*named(rarest="min(entity.docs)", entities=away))
 
 
-def _revealing(texts: DataFrame, exposed: DataFrame, rule: Disclosure) -> DataFrame:
-    """Per exposed text, the ``revealing`` terms: those that give one of its entities away."""
+def _revealing(
+    texts: DataFrame, mentions: Lookup, rule: Disclosure
+) -> tuple[DataFrame, DataFrame]:
+    """The terms that give away an entity of each text, and those that do so wherever they stand.
+
+    Pairing all terms of a text with all its entities would be quadratic on a directory page. If a
+    pair shares just that text, the rarest entity is the first to be disclosed, so one test per term
+    decides. A pair that shares more is met outside the entity's home, and then looked up there.
+    """
     corpus = f"{texts.count()}d"
 
-    def discloses(together: str) -> str:
-        mutual = f"ln({corpus} * {together} / entity.docs / docs)"
-        content = f"ln({corpus} / entity.docs)"
+    def discloses(together: str, entity_docs: str = "entity.docs") -> str:
+        mutual = f"ln({corpus} * {together} / {entity_docs} / docs)"
+        content = f"ln({corpus} / {entity_docs})"
         return f"{mutual} > 1e-9 AND {mutual} >= {rule.threshold} * {content} - 1e-9"
 
     term = F.explode(rule.terms(F.col("text"))).alias("term")
-    nearby, everywhere = exposed.select("digest", "copies", "entities", term), texts.select(term)
-    wanted = Lookup.of(nearby.select("term").distinct())
+    exposed = mentions.join(texts, ["digest"]).drop("entities").dropDuplicates(["digest"])
+    nearby = materialize(exposed.select("digest", "copies", "rarest", term))
+    wanted, everywhere = Lookup.of(nearby.select("term").distinct()), texts.select(term)
     if wanted.fits:
         everywhere = wanted.join(everywhere, ["term"])
     frequencies = Lookup.of(everywhere.groupBy("term").agg(*named(docs="count(*)")))
-
-    pairs = frequencies.join(nearby, ["term"]).withColumn("entity", F.explode("entities"))
+    nearby = frequencies.join(nearby, ["term"])
+    alone = nearby.where(f"{rule.min_texts} <= 1 AND {discloses('copies', 'rarest')}")
+
+    firsts = f"explode(sequence(1, size(entities), {_ENTITIES_AT_ONCE}))"
+    runs = derive(mentions.rows.where("size(entities) > 0"), first=firsts)
+    run = f"slice(entities, first, {_ENTITIES_AT_ONCE}) AS run"
+    runs = Lookup.of(runs.selectExpr("digest", run))
+    # Dealt out by term, a long page is shared among tasks and each pair is counted where it arises.
+    pairs = derive(runs.join(nearby, ["digest"]).repartition("term"), entity="explode(run)")
     # A term is too common to count further if it would stay harmless even beside every mention.
-    pairs = materialize(pairs.where(discloses("least(docs, entity.docs)")).drop("entities"))
-    together = pairs.groupBy("entity", "term", "docs").agg(F.sum("copies"), F.count("*"))
-    together = together.toDF("entity", "term", "docs", "together", "texts")
-    risky = together.where(f"texts >= {rule.min_texts} AND {discloses('together')}")
-    found = Lookup.of(risky.select("entity", "term")).join(pairs, ["entity", "term"])
-    return found.groupBy("digest").agg(*named(revealing="collect_set(term)"))
+    pairs = pairs.where(discloses("least(docs, entity.docs)")).drop("run")
+    away = pairs.groupBy("entity", "term", "docs")
+    away = away.agg(*named(away_docs="sum(copies)", away_texts="count(*)"))
+    at_home = nearby.selectExpr("digest", "term", "copies AS home_docs")
+    counted = derive(
+        derive(away, digest="entity.home.digest").join(at_home, ["digest", "term"], "left"),
+        together="away_docs + nvl(home_docs, 0)",
+        texts="away_texts + int(home_docs IS NOT NULL)",
+    )
+    repeated = counted.where(f"texts >= {max(2, rule.min_texts)}")
+    risky = Lookup.of(repeated.where(discloses("together")))
+    known = Lookup(risky.rows.select("entity", "term"), risky.fits)
+    found = (alone, risky.rows.where("home_docs > 0"), known.join(pairs, ["entity", "term"]))
+    telltale = risky.rows.where(f"texts >= {rule.min_confidence} * (texts + docs - together)")
+    return (
+        union_all(*(rows.select("digest", "term") for rows in found)),
+        telltale.where("docs > together").select("term").distinct(),
+    )
 
 
 def _term_spans(rule: Disclosure) -> Column:
@@ -175,13 +215,14 @@ def sanitise(
     """Add ``pii_spans`` and ``sanitised_text``, in which they are replaced.
 
     A span has ``kind``, ``start``, ``end`` and ``replacement``. Entities become ``[EMAIL]``,
-    ``[IP]``, ``[CARD]`` or ``[PHONE]``. In the texts that hold an entity, the words that disclose
-    it under ``rule`` are spans of the kind ``term``. All counts cover the whole corpus; words are
-    counted in each task before the shuffle, and copies of a text are examined once.
-
-    Null and empty texts pass unchanged, without spans. Long texts are searched whole. Spans of
-    different kinds may overlap, and are then replaced together. Equal texts get equal results, and
-    an empty table stays empty.
+    ``[IP]``, ``[CARD]`` or ``[PHONE]``. The words that disclose an entity under ``rule`` are
+    spans of the kind ``term``. All counts cover the whole corpus; words are counted in each task
+    before the shuffle, and copies of a text are examined once.
+
+    Null and empty texts pass unchanged, without spans. Long texts are searched whole; only where
+    several different ones share very many entities does the work grow with entities times words.
+    Spans of different kinds may overlap, and are then replaced together. Equal texts get equal
+    results, and an empty table stays empty.
     """
     texts = docs.select(text_of(text_column).alias("text"))
     texts = texts.withColumn("digest", _digest(F.col("text")))
@@ -189,11 +230,15 @@ def sanitise(
     hosts = hosts.groupBy("digest").agg(*named(copies="count(*)", spans="any_value(spans)"))
     hosts = materialize(hosts)
 
-    exposed = Lookup.of(_entities(hosts, rule)).join(texts, ["digest"])
-    exposed = materialize(exposed.dropDuplicates(["digest"]))
-    blurred = Lookup.of(_revealing(texts, exposed, rule)).join(exposed, ["digest"])
+    found, telltale = _revealing(texts, Lookup.of(_entities(hosts, rule)), rule)
+    if not (telltale := Lookup.of(telltale)).rows.isEmpty():
+        terms = computed_once(texts, "digest", "digest")
+        terms = terms.select("digest", F.explode(rule.terms(F.col("text"))).alias("term"))
+        found = found.unionByName(telltale.join(terms, ["term"]))
+    revealing = Lookup.of(found.groupBy("digest").agg(*named(revealing="collect_set(term)")))
+    blurred = revealing.join(texts, ["digest"]).dropDuplicates(["digest"])
     blurred = blurred.selectExpr("digest", "text", f"{_BUCKETS} AS buckets")
-    findings = hosts.join(blurred, "digest", "left")
+    findings = hosts.join(blurred, "digest", "full").withColumn("spans", F.nvl("spans", no_spans()))
     spans = _in_order(F.concat("spans", _term_spans(rule)))
     spans = F.transform(spans, lambda span: span.dropFields("value"))
 

@@ -4,12 +4,15 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import functions as F
 
 from tallymill.llm import jobs
 from tallymill.llm.pii import Disclosure, entity_spans, sanitise
+from tallymill.scratch import shared_folder
 from tests.llm.corpus import assert_extras_kept, documents, prose, sample_dir, sample_rows
 
 
@@ -51,13 +54,19 @@ def all_spans(texts):
         mutual = math.log(len(texts) * both[e, t] / alone[e] / alone[t])
         return 0 < mutual >= 0.9 * math.log(len(texts) / alone[e])
 
+    distinct = Counter((e, t) for text in words for e in values[text] for t in terms[text])
+    telltale = {
+        t
+        for (e, t), shared in distinct.items()
+        if shared >= max(2, 0.9 * (shared + alone[t] - both[e, t])) and reveals(e, t)
+    }
     for text in texts:
         spans = entities(text)
         spans += [
             ("term", *word.span())
             for word in words[text]
-            if any(reveals(value, word[0].lower()) for value in values[text])
-            and not any(a <= word.start() and word.end() <= b for _, a, b in spans)
+            if (term := word[0].lower()) in telltale or any(reveals(e, term) for e in values[text])
+            if not any(a <= word.start() and word.end() <= b for _, a, b in spans)
         ]
         yield sorted(spans, key=lambda span: span[1])
 
@@ -112,6 +121,43 @@ def test_the_same_without_broadcasts(spark, as_if_huge):
     assert_revealing_words_are_blurred(spark)
 
 
+def name_of(number):
+    return "n" + "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+
+
+def test_overlapping_pages_equal_counts_made_in_memory(spark):
+    rng = random.Random(8)
+
+    def page(people):
+        lines = (f"{name_of(n)} 10.0.0.{n}" if rng.random() < 0.93 else name_of(n) for n in people)
+        return " ".join([*lines, *map(name_of, rng.sample(range(100, 900), 4))])
+
+    texts = [page(rng.sample(range(60), rng.choice([1, 1, 2, 5]))) for _ in range(400)]
+    texts += [page(range(90)), page(range(10, 95)), *texts[:20], *texts[:3] * 9]
+    found = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [[span[:3] for span in row.pii_spans] for row in found] == list(all_spans(texts))
+
+
+def test_a_telltale_word_is_masked_without_its_entity(spark):
+    rows = [(n, prose(n, 8)) for n in range(100)] + [(100, "Ask Zygmunt.")]
+    rows += [(200 + n, f"Ask Zygmunt {n} at z@example.org") for n in range(10)]
+    rows += [(300 + n, f"Ask {n} at home") for n in range(30)]
+    sanitised = dict(sanitise(documents(spark, rows)).select("doc_id", "sanitised_text").collect())
+    assert (sanitised[100], sanitised[200]) == ("Ask [REMOVED].", "Ask [REMOVED] 0 at [EMAIL]")
+    assert all(sanitised[n] == text for n, text in rows if "Zygmunt" not in text)
+
+
+def test_a_directory_page_stores_no_pairs(spark):
+    entries = [f"{name_of(n)} {n}@example.org" for n in range(4000)]
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+    sanitised = sanitise(documents(spark, enumerate(["\n".join(entries), *entries])))
+    (page,) = sanitised.where("doc_id = 0").select("pii_spans.kind").first()
+    assert page == ["term", "email"] * 4000
+    written = set(scratch.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 25 * len(entries)
+
+
 def test_odd_rows(spark):
     runs = f"{'a' * 200_000} {'1' * 200_000} and "
     rows = [(1, None), (2, ""), (3, f"{runs}b@c{'.d' * 50_000}"), (None, "at 10.0.0.1.")]
