@@ -19,6 +19,7 @@ from tallymill.operators.columns import named
 
 _PIECE = """start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     cost double, tokens binary"""
+_MAX_POOLS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -155,7 +156,8 @@ def pack_documents(
     texts = keyed_texts(docs, id_column, text_column).select("doc.*", "text")
     size = texts.selectExpr("coalesce(sum(octet_length(text) + 32L), 1)").first()[0]
     pools = math.ceil(size / pool_bytes)
-    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(pools, usual), math.ceil(pools / _MAX_POOLS_PER_TASK))
     pool = F.pmod(F.xxhash64("id", "digest"), F.lit(pools)).cast("int")
     # Pools go to the tasks in turn. Hashing them would give some tasks many and others none.
     pooled = texts.withColumn("pool", pool).repartitionById(tasks, F.col("pool"))

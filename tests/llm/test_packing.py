@@ -49,6 +49,20 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths, min_cut):
         held[sequence].append(length)
 
 
+@given(st.lists(st.integers(1, 150), max_size=40), st.integers(1, 20))
+def test_the_longest_waiting_piece_is_always_next(lengths, min_cut):
+    waiting = {
+        (document, start): min(64, length - start)
+        for document, length in enumerate(lengths)
+        for start in range(0, length, 64)
+    }
+    for document, start, length, _, _ in Packer(64, 32.0, min_cut).place(lengths):
+        assert (document, start) == min(waiting, key=lambda piece: (-waiting[piece], piece))
+        if rest := waiting.pop((document, start)) - length:
+            waiting[document, start + length] = rest
+    assert not waiting
+
+
 def test_costs_are_more_even_than_in_order_of_arrival():
     rng, packer = random.Random(1), Packer()
     lengths = [min(2000, int(rng.lognormvariate(5.5, 1)) + 1) for _ in range(3000)]
