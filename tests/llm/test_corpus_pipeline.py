@@ -43,6 +43,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark):
     assert {piece.doc_id for piece in pack(spark, docs, sample_dir()).collect()} == set(kept)
 
 
+def test_a_near_copy_goes_although_it_has_lost_its_shared_lines(spark, tmp_path):
+    lines = [prose(n, 60) for n in range(100)]
+    rows = [(1, lines), (2, [*lines, "One more remark."]), (3, ["A new title", *lines[1:]])]
+    rows += [(4, [lines[0], prose(200, 600)])]
+    docs = full_documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in rows])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    edited = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert edited.count() == 4
+    kept = corpus_pipeline.remove_near_duplicates(spark, edited, str(tmp_path))
+    assert sorted(kept.collect()) == sorted(edited.where("doc_id IN (1, 4)").collect())
+
+
 def test_an_edited_document_goes_only_if_it_is_left_blank(spark):
     footer, groceries = "a footer that all pages share", "eggs\nflour\nmilk"
     rows = [(1, footer), (2, f"{groceries}\n{footer}"), (3, f" \t\r\n{footer}\n"), (4, "milk")]

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -21,6 +24,48 @@ def test_accuracies_are_recovered_without_labels():
     assert np.mean((model.posterior(votes) >= 0.5) == truth) > by_majority + 0.01
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation text by text, with the imagined votes that name the classes."""
+    good = [0.4 ** row.count(0) for row in votes]
+    for _ in range(300):
+        likelihoods = []
+        for weights, prior in [([1 - g for g in good], [2, 1, 2]), (good, [0.1, 1, 9])]:
+            seen, total = Counter(), sum(weights)
+            for row, weight in zip(votes, weights):
+                seen.update(dict.fromkeys(enumerate(row), weight))
+            rates = {key: (n + prior[key[1]]) / (total + sum(prior)) for key, n in seen.items()}
+            likelihoods.append(
+                [(total + 1) * math.prod(map(rates.get, enumerate(row))) for row in votes]
+            )
+        good = [b / (a + b) for a, b in zip(*likelihoods)]
+    return good
+
+
+def test_the_label_model_equals_a_plain_one():
+    rng = np.random.default_rng(1)
+    odds = [[0.6, 0.2, 0.2]] * 60 + [[0.05, 0.15, 0.8]] * 140
+    votes = np.array([rng.choice(3, 4, p=p) for p in odds])
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(votes) == pytest.approx(plain_posteriors(votes.tolist()), abs=1e-5)
+
+
+def test_the_scorer_is_linear_and_has_learnt_the_posteriors(spark):
+    texts = [prose(n, 40) for n in range(90)] + [prose(n, 40).upper() + "!!" for n in range(30)]
+    labellers = {
+        "shouting": ("shouted > 0.4", "shouted < 0.1"),
+        "bangs": ("endswith(text, '!')", "true"),
+        "capitals": ("text = upper(text)", "true"),
+    }
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, labellers)
+    scores = [row.quality_score for row in score_quality(docs, model).orderBy("doc_id").collect()]
+    for text, score in zip(texts, scores):
+        _, indices, values = Words(pa.array([text])).features()
+        odds = model.intercept + sum(model.weights[i] * v for i, v in zip(indices, values))
+        assert score == pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-6)
+    assert scores == pytest.approx(plain_posteriors([[2] * 3] * 90 + [[0] * 3] * 30), abs=0.02)
+
+
 def test_signals_worked_by_hand():
     signals = Words(pa.array([" no no no BUY!! | fine.", "", "fine."])).signals()
     assert signals.pop("words").tolist() == [6, 0, 1]

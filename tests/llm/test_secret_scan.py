@@ -91,7 +91,7 @@ def test_even_draws_fit_and_patterns_do_not(spark):
 def test_discoveries_follow_the_step_up_rule_and_are_keys(spark):
     rng = random.Random(3)
     encodings = ["hex", "upper_hex", "base32", "base36", "base62", "base64", "base64url"]
-    keys = [drawn(rng, name, size) for name in encodings for size in (32, 40, 86) for _ in range(15)]
+    keys = [drawn(rng, name, size) for name in encodings for size in sorted([32, 40, 86] * 15)]
     names = [name for _ in range(3000) if len(name := identifier(rng)) >= 20]
     tokens = keys + names + [drawn(rng, "base62", 20) for _ in range(50)]
     docs = documents(spark, [(i, f"ü {token}== {prose(i, 3)}") for i, token in enumerate(tokens)])
