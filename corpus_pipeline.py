@@ -4,7 +4,9 @@
 
 Every stage takes the documents that the one before kept, and all but the last return their columns.
 A null or blank text is rejected by the first stage; later stages would treat it as empty. Any stage
-turns an empty table into an empty table, and passes on columns that it does not know.
+turns an empty table into an empty table, and passes on columns that it does not know. Texts of any
+length are processed whole, and packing cuts them into pieces. Repeated rows are treated alike until
+the near-duplicate stage, which keeps one of them; of tied documents, the lowest id always stays.
 """
 
 from __future__ import annotations
@@ -16,12 +18,16 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import jobs
 from tallymill.llm.decontamination import flag_contamination
-from tallymill.llm.documents import read_texts
+from tallymill.llm.documents import document_key, read_texts, text_of
 from tallymill.llm.line_dedup import dedup_lines, has_content
 from tallymill.llm.quality import fit_quality_model, score_quality
-from tallymill.llm.simhash import drop_near_duplicates
+from tallymill.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tallymill.operators.columns import named
+from tallymill.operators.joins import Lookup
 from tallymill.scratch import materialize
 from tallymill.session import build_session
+from tallymill.sources import filesystem
+from tallymill.sources.tables import table_path
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -43,8 +49,38 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remaining.select(row.alias("row")).select("row.*")
 
 
+def _remnants(docs: DataFrame, unedited: DataFrame) -> Lookup:
+    """The keys of the documents that were near copies of an earlier one before they lost lines.
+
+    A document is traced to the one unedited row of its id, provided that this has all its lines.
+    """
+    groups = near_duplicate_groups(unedited, jobs.SHINGLE_WORDS, jobs.RADIUS).groupBy("doc_id")
+    groups = groups.agg(*named(rows="count(*)", size="max(group_size)", group="min(component_id)"))
+    # In a list, a null id can name a group like any other.
+    members = groups.where("rows = 1 AND size > 1").selectExpr("doc_id", "array(group) AS group")
+    members = Lookup.of(members)
+    lines = F.transform(F.split(text_of("text"), "\n"), lambda line: F.xxhash64(line))
+    key = document_key("doc_id", "text").alias("doc")
+    now = members.join(docs.select("doc_id", "text"), ["doc_id"])
+    then = members.join(unedited.select("doc_id", "text"), ["doc_id"])
+    traced = now.select("doc_id", "group", key, lines.alias("left")).join(
+        then.select("doc_id", lines.alias("had")), "doc_id"
+    )
+    traced = materialize(traced.where("size(array_except(left, had)) = 0").select("group", "doc"))
+    firsts = Lookup.of(traced.groupBy("group").agg(*named(first="min(doc)")))
+    return Lookup.of(firsts.join(traced, ["group"]).where("doc != first").select("doc"))
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each SimHash group."""
+    """Keep the document with the lowest id of each SimHash group.
+
+    Line dedup strips a near copy of the very lines that made it one. So documents are also grouped
+    by their unedited texts in the table ``documents``, and one of each such group stays.
+    """
+    if filesystem.exists(spark, table_path(sf_dir, "documents")):
+        keyed = _wrapped(docs).withColumn("doc", document_key("doc_id", "text"))
+        remnants = _remnants(docs, read_texts(spark, sf_dir))
+        docs = remnants.join(keyed, ["doc"], "left_anti").select("row.*")
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.RADIUS)
 
 
