@@ -50,7 +50,8 @@ _LONG_NAME = f"{_CAPITALISED}(?:{_NAME_JOINT}{_CAPITALISED})++"
 _SPELLED = _one_of(NUMBER_WORDS)
 _LONG_NUMBER = f"(?i:(?:{_FIGURES}|{_SPELLED})(?:(?:(?<=hundred|thousand) and |[ -]){_SPELLED})++)"
 _LONG_UNIT = f"(?:{_one_of(POWERS)} )?{_one_of(UNITS)}(?: per {_one_of(UNITS)})*+"
-_VALUE_OR_TOKEN = "|".join([_LONG_NUMBER, _LONG_NAME, _LONG_UNIT, _TOKEN])
+_VALUE_OR_TOKEN = f"(?! )(?:{_LONG_NUMBER}|{_LONG_NAME}|{_LONG_UNIT}|{_TOKEN})"
+_NAME_OR_TOKEN = f"{_LONG_NAME}|{_TOKEN}"
 # Templates in which a number or a unit may be one of those.
 _HINTS = (
     f"{NUMBER} {NUMBER}", f"{NUMBER} and {NUMBER}", f"{UNIT} per {UNIT}",
@@ -59,9 +60,10 @@ _HINTS = (
 
 
 def _canonical(token: Column, word: Column) -> Column:
+    starts_with_digit = (word < ":") & (word >= "0")
     return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-        .when(word.isin(UNITS), UNIT)
+        F.when(starts_with_digit, NUMBER)
+        .when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), UNIT).otherwise(NUMBER))
         .when(token != word, NAME)
         .otherwise(word)
     )
@@ -104,9 +106,13 @@ def with_template(texts: DataFrame) -> DataFrame:
             F.array_join(plain.template, " "),
             lambda template: F.exists(F.lit(list(_HINTS)), lambda hint: template.contains(hint)),
         )
-        has_name = F.col("text").rlike(rf"(?=\p{{Lu}})(?<!{_LETTER}){_LONG_NAME}")
-        both = F.array(plain, _reading(_VALUE_OR_TOKEN, _canonical_value))
-        return F.when(has_amount | has_name, both).otherwise(F.array(plain))
+        has_name = F.col("text").rlike(rf"\p{{Lu}}(?<!{_LETTER}.){_LETTER}*+{_NAME_JOINT}\p{{Lu}}")
+        # Trying every number word and unit at every token is slow, so only hinted texts do that.
+        return (
+            F.when(has_amount, F.array(plain, _reading(_VALUE_OR_TOKEN, _canonical_value)))
+            .when(has_name, F.array(plain, _reading(_NAME_OR_TOKEN, _canonical_value)))
+            .otherwise(F.array(plain))
+        )
 
     each = F.posexplode(let(_reading(_TOKEN, _canonical), readings)).alias("reading", "_arrays")
     return texts.select("*", each).select("*", "_arrays.*").drop("text", "_arrays")
