@@ -30,8 +30,7 @@ def _register(spark: SparkSession) -> None:
     stored = filesystem.create(spark, f"{scratch_path(spark, 'codecs')}.jar", packed.getvalue())
     spark.sql(f'ADD JAR "{stored}"')
     # registerJavaFunction looks for a generic signature, which this compiler does not write.
-    loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
-    decoder = loader.loadClass("tallymill.DecodeImage").newInstance()
+    decoder = compiler.getClassLoader().loadClass("tallymill.DecodeImage").newInstance()
     image = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_IMAGE)
     spark._jsparkSession.udf().register(_FUNCTION, decoder, image)
 

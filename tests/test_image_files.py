@@ -85,3 +85,11 @@ def test_real_folders_are_classified_like_the_table(spark, data_dir, tmp_path):
     assert_rows(from_files.drop("file_id"), rows_of(from_table.drop("file_id")))
     empty = write_table(tmp_path / "empty", "scan_files", [])
     assert digits.classify_image_files(spark, empty, model=model).collect() == []
+
+
+@pytest.mark.tables("sf0.01")
+def test_a_session_with_isolated_classes_gets_its_own_decoder(spark, data_dir):
+    other = spark.newSession()
+    other.conf.set("spark.sql.artifact.isolation.enabled", "true")
+    counts = [digits.decode_scan_files(session, data_dir).count() for session in (other, spark)]
+    assert counts[0] == counts[1] > 0
