@@ -38,13 +38,14 @@ class KeyedTable:
         schema: str | StructType,
         keys: Sequence[str],
         insert_only: bool = False,
-        partition_by: str = "0",
+        partition_by: str | None = None,
     ):
         self.spark, self.keys, self.insert_only = spark, keys, insert_only
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         wanted = spark.conf.get(TABLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
         self.path = min(filesystem.glob(spark, f"{path}/parts=*"), default=f"{path}/parts={wanted}")
-        self._part = f"int(pmod(nvl({partition_by}, 0), {self.path.rpartition('=')[2]})) AS part"
+        count, self._is_cut = self.path.rpartition("=")[2], bool(partition_by)
+        self._part = f"int(pmod(nvl({partition_by or 0}, 0), {count})) AS part"
 
     def versions(self) -> list[int]:
         markers = filesystem.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
@@ -85,7 +86,9 @@ class KeyedTable:
             if version and version % FULL_EVERY == 0:
                 earlier = self.read(before=version).selectExpr("*", "false AS deleted")
                 rows = self._latest(union_all(rows, earlier), batches=2)
-            writer = rows.selectExpr("*", self._part).hint("rebalance", "part").write
+            rows = rows.selectExpr("*", self._part)
+            # Ranges give a small partition one file, and share a large one among tasks.
+            writer = (rows.repartitionByRange("part", *self.keys) if self._is_cut else rows).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.option("partitionOverwriteMode", "static").mode("overwrite")
             writer.parquet(f"{self.path}/batch={version}", partitionBy="part")
