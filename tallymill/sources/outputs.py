@@ -156,6 +156,12 @@ class BucketedOutput(Output):
         """Put complete new buckets in their places, also those of a run that stopped in between."""
         for staged in filesystem.glob(self.spark, self.path(f"{name}/{_NEXT}*")):
             place = self.path(f"{name}/bucket={staged.rpartition(_NEXT)[2]}")
-            if filesystem.exists(self.spark, place):
-                filesystem.rename(self.spark, place, self.path(f".replaced-{uuid.uuid4().hex}"))
-            filesystem.rename(self.spark, staged, place)
+            aside = self.path(f".replaced-{uuid.uuid4().hex}")
+            if occupied := filesystem.exists(self.spark, place):
+                filesystem.rename(self.spark, place, aside)
+            try:
+                filesystem.rename(self.spark, staged, place)
+            except BaseException:
+                if occupied:
+                    filesystem.rename(self.spark, aside, place)
+                raise

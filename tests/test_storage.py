@@ -131,14 +131,20 @@ def test_a_thousand_shops_share_a_few_files_and_survive_a_stopped_rerun(
     assert_rows(rerun(7, 2), [("DATA7", 2)])
     assert_stored(DATA7=2)
 
-    def stop_within_the_swap(spark, source, destination, rename=filesystem.rename):
-        if "bucket=" in destination:
-            raise InterruptedError
-        rename(spark, source, destination)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(filesystem, "rename", stop_within_the_swap)
-        rerun(8, 3)
+    def stopped_rerun(stops, rename=filesystem.rename):
+        def rename_or_stop(spark, source, destination):
+            if any(name in source for name in stops):
+                raise InterruptedError
+            rename(spark, source, destination)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(filesystem, "rename", rename_or_stop)
+            rerun(8, 3)
+
+    stopped_rerun([".next-"])
+    assert_stored(DATA7=2)
+    # A run that is killed cannot even put the old bucket back. The next one finishes the swap.
+    stopped_rerun([".next-", ".replaced-"])
     assert_rows(rerun(7, 0, rows=0), [])
     assert_stored(DATA7=None, DATA8=3)
 
