@@ -62,11 +62,11 @@ def hex_product_key(digest: Column) -> Column:
     """
 
     def factor(group: Column) -> Column:
-        # The empty text beyond the end of a short group is found at place 1, like a zero.
-        digits = (F.substring(group, place + 1, 1) for place in range(_FACTORS_AT_ONCE))
-        return reduce(mul, (F.instr(F.lit("0123456789abcdef"), digit) for digit in digits))
+        digits = (F.shiftright(group, 4 * n).bitwiseAND(15) for n in range(_FACTORS_AT_ONCE))
+        return reduce(mul, (digit + 1 for digit in digits))
 
     groups = F.regexp_extract_all(digest, F.lit(f".{{1,{_FACTORS_AT_ONCE}}}"), 0)
+    groups = F.transform(groups, lambda group: F.conv(group, 16, 10).cast("bigint"))
     one = F.lit([1] + [0] * (KEY_DIGITS // _LIMB_DIGITS - 1)).cast("array<bigint>")
     product = F.aggregate(F.transform(groups, factor), one, _times, _as_text)
     return F.when(digest.rlike(r"^[0-9a-f]{1,64}\z"), product)
