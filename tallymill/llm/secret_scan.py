@@ -70,8 +70,8 @@ def fit_thresholds(
 
     The rate is held within each encoding and each doubling of the length, so that a mass of long
     words neither hides the keys nor slips through on their account. All distinct tokens count, each
-    once, which keeps copies of a document from moving a threshold. The driver gets one count per
-    stratum and level: under 60,000 for any corpus.
+    once, which keeps copies of a document from moving a threshold. One count per stratum and level
+    is collected: under 60,000 for any corpus.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false-discovery rate must lie between 0 and 1")
