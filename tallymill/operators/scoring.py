@@ -2,7 +2,7 @@
 
 A saved model is a folder. ``model`` in it holds the model's own files, and ``input`` the size and
 scaling that it expects. The caller brings a loader, which turns those files into a function. It
-runs once in each Python worker, so the weights never pass through the driver.
+runs once in each Python worker, which reads the weights straight from storage.
 """
 
 from __future__ import annotations
