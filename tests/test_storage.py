@@ -121,7 +121,7 @@ def test_a_thousand_shops_share_a_few_files_and_survive_a_stopped_rerun(
     def assert_stored(**changed):
         amounts = {f"DATA{shop}": 1 for shop in range(1000)} | changed
         assert_rows(by_shop(spark, tmp_path / "sums"), [row for row in amounts.items() if row[1]])
-        assert len(list(tmp_path.glob("sums/*/*.parquet"))) == 4
+        assert len(list(tmp_path.glob("sums/bucket=*/*.parquet"))) == 4
 
     first = BucketedOutput(spark, str(tmp_path), "job", buckets=4)
     first.replace("sums", sums(spark.range(1000), 1), "dataset", None)
