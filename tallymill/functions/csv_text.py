@@ -6,18 +6,27 @@ document, keep the record order and tell malformed quoting from data.
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long the text is.
-_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-WELL_FORMED = rf"{_RECORD}(?:\r?\n{_RECORD})*+"
+# Atomic groups and possessive loops keep matching linear and off the stack on any length of text.
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_FIELD = rf'(?>{_QUOTED}|(?!")(?:[^,\r\n]+|\r(?!\n))*+)'
+_FIELDS = f"{_FIELD}(?:,{_FIELD})*+"
+
+# Only a quote at the start of a field opens anything, so these two skip from quote to quote.
+_PLAIN_QUOTE = r'(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\r\n]+|\r(?!\n)|{_PLAIN_QUOTE}|{_QUOTED})*+'
+WELL_FORMED = rf'(?:[^"]+|{_PLAIN_QUOTE}|{_QUOTED}(?![^,\r\n]|\r(?!\n)))*+'
 
 
 def utf8_text(content: Column) -> Column:
     """Bytes as text without a byte-order mark; null unless they are valid UTF-8."""
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{FEFF}", "")
+    text = content.cast("string")
+    unmarked = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1)).cast("string")
+    return F.try_validate_utf8(F.when(text.startswith("﻿"), unmarked).otherwise(text))
 
 
 def is_well_formed(document: Column) -> Column:
@@ -33,7 +42,8 @@ def records(document: Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -43,5 +53,5 @@ def unquote(field: Column) -> Column:
 
 def header(document: Column) -> Column:
     """The column names: the fields of the first record."""
-    first = F.regexp_extract(document, rf"^(?:\r?\n)*+({_RECORD})", 1)
+    first = F.regexp_extract(document, rf"^(?:\r?\n)*+({_FIELDS})", 1)
     return F.transform(raw_fields(first), unquote)

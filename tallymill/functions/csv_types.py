@@ -6,13 +6,12 @@ A field allows a set of types, kept as bits. A column allows what all its fields
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import decimal_comma, finite, whole_number
+from tallymill.functions.text import decimal_comma, whole_number
 
 TYPES = ("bigint", "double", "boolean", "string")
 DECIMAL_MARKS = (".", ",")
@@ -22,27 +21,31 @@ ANY_TYPE = sum(_BITS.values())
 ONLY_TEXT = _BITS["string"]
 
 
-def _readings(field: Column, mark: Column) -> dict[str, Column]:
-    """The field as each type, or null. A decimal point is read whatever the ``mark``."""
-    return {
-        "bigint": whole_number(field),
-        "double": F.when((mark == ",") | ~field.contains(","), finite(decimal_comma(field))),
-        "boolean": F.when(field.rlike(r"^(?i:true|false)\z"), field.try_cast("boolean")),
-        "string": field,
-    }
-
-
 def allowed_types(field: Column, mark: Column) -> Column:
-    """The bits of the types that can hold the field. As in pandas, no integer column has a gap."""
-    bits = (value.isNotNull().cast("int") * _BITS[k] for k, value in _readings(field, mark).items())
-    return F.when(field.isNull(), ANY_TYPE - _BITS["bigint"]).otherwise(reduce(add, bits))
+    """The bits of the types that can hold the field. As in pandas, no integer column has a gap.
+
+    A decimal point is read whatever the ``mark``.
+    """
+    is_number = ((mark == ",") | ~field.contains(",")) & (F.abs(decimal_comma(field)) < math.inf)
+    return (
+        F.when(field.isNull(), ANY_TYPE - _BITS["bigint"])
+        .when(whole_number(field).isNotNull(), ANY_TYPE - _BITS["boolean"])
+        .when(is_number, _BITS["double"] + ONLY_TEXT)
+        .when(field.rlike(r"^(?i:true|false)\z"), _BITS["boolean"] + ONLY_TEXT)
+        .otherwise(ONLY_TEXT)
+    )
 
 
 def narrowest_type(allowed: Column) -> Column:
     return F.coalesce(*(F.when(allowed.bitwiseAND(bit) > 0, kind) for kind, bit in _BITS.items()))
 
 
-def typed_value(field: Column, column_type: Column, mark: Column) -> Column:
+def converted(field: Column, kind: str) -> Column:
+    """The field as a type that it is known to allow, and that is therefore not checked again."""
+    return (F.replace(field, F.lit(","), F.lit(".")) if kind == "double" else field).try_cast(kind)
+
+
+def typed_value(field: Column, column_type: Column) -> Column:
     """A struct with one member per type, such as ``double_value``; only the column's is filled."""
-    values = _readings(field, mark).items()
-    return F.struct(*(F.when(column_type == k, value).alias(f"{k}_value") for k, value in values))
+    values = (F.when(column_type == k, converted(field, k)).alias(f"{k}_value") for k in TYPES)
+    return F.struct(*values)

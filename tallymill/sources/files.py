@@ -112,7 +112,7 @@ def share_out(listing: DataFrame) -> DataFrame:
     files, work = listing.selectExpr("count(*)", f"sum(size_bytes + {_OPEN_BYTES})").first()
     cores = listing.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(files, max(cores, (work or 0) // _TASK_BYTES)))
-    return listing.repartition(tasks, *listing.columns)
+    return listing.repartition(tasks)
 
 
 def file_blocks(listing: DataFrame, block_bytes: int) -> DataFrame:

@@ -8,7 +8,7 @@ Only a few bits per piece and column are shuffled; the records stay where they a
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,6 +22,9 @@ from tallymill.scratch import materialize
 from tallymill.sources.csv_pieces import PIECE_BYTES, read_csv_pieces
 from tallymill.sources.files import list_files, visible
 
+# As many fields as the header has.
+_PADDED = "if(size(raw) = width, raw, slice(raw, 1, width) || array_repeat('', width - size(raw)))"
+
 
 class TypedCsv(NamedTuple):
     # One row per source and column: source, column_no, column_name and column_type.
@@ -67,19 +70,21 @@ def _split(pieces: DataFrame) -> DataFrame:
 
 
 def _fields(split: DataFrame, *keep: str) -> DataFrame:
-    """One row per record, with its ``place`` in the piece and as many ``fields`` as the header."""
+    """One row per record, with its ``place`` in the piece and its ``raw`` fields."""
     records = split.selectExpr(
         "source", "mark", *keep, "size(header) AS width", "posexplode(records) AS (place, record)"
     )
-    records = computed_once(records, "raw", csv_text.raw_fields(F.col("record")))
-    padded = F.expr("slice(raw, 1, width) || array_repeat('', width - size(raw))")
-    fields = F.transform(F.transform(padded, csv_text.unquote), null_if_token)
-    return records.withColumn("fields", fields).drop("record", "raw", "width")
+    return records.withColumn("raw", csv_text.raw_fields(F.col("record"))).drop("record")
+
+
+def _value(raw: Column) -> Column:
+    return null_if_token(csv_text.unquote(raw))
 
 
 def _schemas(split: DataFrame, text_columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The columns of each value of ``keys``. One without records has the narrowest type."""
-    fields = _fields(split).selectExpr(*keys, "mark", "posexplode(fields) AS (column_no, field)")
+    fields = _fields(split).selectExpr(*keys, "mark", f"posexplode({_PADDED}) AS (column_no, raw)")
+    fields = fields.withColumn("field", _value(F.col("raw")))
     found = fields.withColumn("allowed", csv_types.allowed_types(F.col("field"), F.col("mark")))
     headers = split.where("piece = 0").selectExpr(*keys, "posexplode(header) AS (column_no, name)")
     declared = F.when(F.col("name").isin(list(text_columns)), csv_types.ONLY_TEXT)
@@ -97,15 +102,10 @@ def _starts(split: DataFrame) -> DataFrame:
     return split.selectExpr("source", "piece", f"{through} - record_count AS first_no")
 
 
-def _records(split: DataFrame, placed: DataFrame) -> DataFrame:
-    """Type the records of the pieces for which ``placed`` has ``first_no`` and ``types``."""
-
-    def cell(field: Column, column_type: Column) -> Column:
-        return csv_types.typed_value(field, column_type, F.col("mark"))
-
-    rows = _fields(Lookup.of(placed).join(split, ["source", "piece"]), "first_no", "types")
-    cells = F.zip_with("fields", "types", cell).alias("cells")
-    return rows.select("source", *named(record_no="first_no + place"), cells)
+def _records(split: DataFrame, placed: DataFrame, *keep: str) -> DataFrame:
+    """Number the records of the pieces for which ``placed`` has a ``first_no``."""
+    rows = _fields(Lookup.of(placed).join(split, ["source", "piece"]), "first_no", *keep)
+    return derive(rows, record_no="first_no + place")
 
 
 def _columns(schemas: DataFrame) -> DataFrame:
@@ -126,8 +126,10 @@ def import_csv(pieces: DataFrame, text_columns: Sequence[str] = ()) -> TypedCsv:
     readable = unreadable.join(split, ["source"], "left_anti")
     schemas = materialize(_schemas(readable, text_columns, ["source"]))
     types = _columns(schemas).selectExpr("source", "columns.column_type AS types")
-    records = _records(split, _starts(split).join(types, "source"))
-    return TypedCsv(schemas, records, unreadable.rows)
+    records = _records(split, _starts(split).join(types, "source"), "types")
+    values = F.transform(F.expr(_PADDED), _value)
+    cells = F.zip_with(values, "types", csv_types.typed_value).alias("cells")
+    return TypedCsv(schemas, records.select("source", "record_no", cells), unreadable.rows)
 
 
 def as_cells(records: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -137,7 +139,9 @@ def as_cells(records: DataFrame, schemas: DataFrame) -> DataFrame:
     return cells.select("source", "record_no", "columns.*", "cells.*")
 
 
-def _widened(records: DataFrame, schema: Sequence[Row], *keep: str) -> DataFrame:
+def _widened(
+    records: DataFrame, schema: Sequence[Row], value: Callable[[int, str], Column], *keep: str
+) -> DataFrame:
     """One column per row of the schema. A name that is taken gets the suffix ``.1``, ``.2``..."""
     taken, columns = {name.lower() for name in keep}, []
     for column in sorted(schema, key=lambda column: column.column_no):
@@ -145,7 +149,7 @@ def _widened(records: DataFrame, schema: Sequence[Row], *keep: str) -> DataFrame
         names = itertools.chain([given], (f"{given}.{n}" for n in itertools.count(1)))
         name = next(name for name in names if name.lower() not in taken)
         taken.add(name.lower())
-        columns.append(F.col("cells")[column.column_no][f"{column.column_type}_value"].alias(name))
+        columns.append(value(column.column_no, column.column_type).alias(name))
     return records.select(*keep, *columns)
 
 
@@ -154,7 +158,11 @@ def as_table(records: DataFrame, schemas: DataFrame, source: str) -> DataFrame:
     its_rows = F.col("source") == source
     if not (schema := schemas.where(its_rows).collect()):
         raise ValueError(f"no readable source is named {source}")
-    return _widened(records.where(its_rows), schema, "record_no")
+
+    def stored(place: int, kind: str) -> Column:
+        return F.col("cells")[place][f"{kind}_value"]
+
+    return _widened(records.where(its_rows), schema, stored, "record_no")
 
 
 def read_csv_table(
@@ -167,15 +175,17 @@ def read_csv_table(
     """The CSV files under ``folder`` as one typed table, with ``file_path`` and ``record_no``.
 
     The rules are those of :func:`import_csv`, but a column's type has to suit all files. They must
-    all be readable and have the same header.
+    all be readable and have the same header. Only the columns that a query uses are converted.
     """
     split = _split(file_sources(spark, folder, decimal_mark, piece_bytes))
     if fault := split.where("problem IS NOT NULL").select("source", "problem").first():
         raise ValueError(": ".join(fault))
     if len(headers := split.select("header").distinct().take(2)) > 1:
         raise ValueError(f"the files have different headers: {[row.header for row in headers]}")
-    schema = sorted(_schemas(split, text_columns, []).collect())
-    types = F.lit([column.column_type for column in schema]).cast("array<string>")
-    records = _records(split, _starts(split).withColumn("types", types))
-    records = records.withColumnRenamed("source", "file_path")
-    return _widened(records, schema, "file_path", "record_no")
+
+    def typed(place: int, kind: str) -> Column:
+        return csv_types.converted(_value(F.get("raw", place)), kind)
+
+    schema = _schemas(split, text_columns, []).collect()
+    records = _records(split, _starts(split)).withColumnRenamed("source", "file_path")
+    return _widened(records, schema, typed, "file_path", "record_no")
