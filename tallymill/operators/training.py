@@ -4,7 +4,8 @@ Local updates with periodic averaging (McDonald, Hall and Mann, 2010): at each t
 continues from the same weights with Adam on a shard of its own, and Spark averages the outcomes.
 A pass takes as many turns as keep the shards small, so no task holds more than a few thousand
 samples, and only the averaged model ever leaves the executors. Shards and their order follow from
-the seed, so a retried task repeats its work exactly.
+the seed, so a retried task repeats its work exactly. Each shard is stored as one row, which no scan
+can split, so the pixels are shuffled once however many passes there are.
 """
 
 from __future__ import annotations
@@ -93,22 +94,26 @@ def _descend(start: Progress, images: np.ndarray, labels: np.ndarray) -> Progres
     return Progress(weights, mean, square, steps, loss / len(labels), correct / len(labels))
 
 
-def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: Progress, seed: tuple[int, ...]
-) -> Iterator[pa.RecordBatch]:
+def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return
     shard = pa.concat_batches(batches).sort_by("sample_id")
-    shard = shard.take(np.random.default_rng(seed).permutation(shard.num_rows))
-    images = as_matrix(shard["pixels"], SIDE * SIDE).astype(np.float32) / 255
-    outcome = _descend(start, images, shard["label"].to_numpy()).pack()
-    yield pa.record_batch(
-        {
-            "piece": range(_AVERAGING_PIECES),
-            "rows": [shard.num_rows] * _AVERAGING_PIECES,
-            "numbers": [piece.tobytes() for piece in np.array_split(outcome, _AVERAGING_PIECES)],
-        }
-    )
+    numbers = np.column_stack([shard["label"].to_numpy(), as_matrix(shard["pixels"], SIDE * SIDE)])
+    packed = numbers.astype(np.float32).tobytes()
+    yield pa.record_batch({"turn": shard["turn"][:1], "samples": [packed]})
+
+
+def _train_shards(
+    batches: Iterator[pa.RecordBatch], start: Progress, seed: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
+    for packed in (packed for batch in batches for packed in batch["samples"]):
+        shard = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, 1 + SIDE * SIDE)
+        shard = np.random.default_rng(seed).permutation(shard)
+        outcome = _descend(start, shard[:, 1:] / 255, shard[:, 0].astype(np.int64)).pack()
+        pieces = [piece.tobytes() for piece in np.array_split(outcome, _AVERAGING_PIECES)]
+        yield pa.record_batch(
+            {"piece": range(len(pieces)), "rows": [len(shard)] * len(pieces), "numbers": pieces}
+        )
 
 
 def _average_piece(outcomes: pa.Table) -> pa.Table:
@@ -122,7 +127,7 @@ def _average_piece(outcomes: pa.Table) -> pa.Table:
 
 def _take_turn(shards: DataFrame, start: Progress, seed: tuple[int, ...]) -> tuple[Progress, int]:
     schema = "piece bigint, rows bigint, numbers binary"
-    outcomes = shards.mapInArrow(partial(_train_shard, start=start, seed=seed), schema)
+    outcomes = shards.mapInArrow(partial(_train_shards, start=start, seed=seed), schema)
     averaged = outcomes.groupBy("piece").applyInArrow(_average_piece, schema)
     pieces = averaged.toArrow().sort_by("piece")
     vector = np.frombuffer(b"".join(pieces["numbers"].to_pylist()), np.float32)
@@ -139,17 +144,15 @@ def train_network(
     workers = max(1, min(rows // MIN_SHARD, samples.sparkSession.sparkContext.defaultParallelism))
     turns = math.ceil(rows / (workers * max_shard))
     slot = f"int(pmod(xxhash64(sample_id, {seed}), {turns * workers}))"
-    dealt = derive(samples, turn=f"{slot} % {turns}", worker=f"int({slot} DIV {turns})")
-    dealt = dealt.select("turn", "worker", "sample_id", "pixels", "label")
-    stored = materialize(
-        dealt.repartitionById(turns * workers, F.expr(slot)), partition_by=["turn"]
-    )
+    dealt = derive(samples.select("sample_id", "pixels", "label"), turn=f"{slot} % {turns}")
+    dealt = dealt.repartitionById(turns * workers, F.expr(slot))
+    stored = materialize(dealt.mapInArrow(_pack_shard, "turn int, samples binary"), ["turn"])
 
     progress, history = _random_start(seed), []
     for pass_no in range(passes):
         figures = np.zeros(2)
         for turn in range(turns):
-            shards = stored.where(f"turn = {turn}").repartitionById(workers, F.col("worker"))
+            shards = stored.where(f"turn = {turn}")
             progress, seen = _take_turn(shards, progress, (seed, pass_no, turn))
             figures += np.array([progress.loss, progress.accuracy]) * seen / rows
         history.append(tuple(figures.tolist()))

@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 
 from tallymill.functions import network
+from tallymill.operators import training
 from tallymill.operators.classifier import Classifier
 from tallymill.operators.digits import usable_samples
-from tallymill.operators.training import train_network
 from tallymill.plans import digits
 from tallymill.sources.models import load_network
 from tests import awkward
 from tests.brute_force import digits as slow
 from tests.support import assert_rows, rows_of, table_rows, write_table, write_tree
+from tests.test_plans import plan_of
 
 
 def test_prepare(spark, data_dir, tmp_path):
@@ -118,14 +119,24 @@ def test_trained_network_labels_unseen_digits(spark, data_dir, tmp_path):
     assert len(history) == 5 and history[-1][1] < history[0][1] and history[-1][2] > history[0][2]
 
 
-def test_training_with_several_workers_and_turns(spark, awkward_dir):
+def test_training_with_several_workers_and_turns(spark, awkward_dir, monkeypatch):
+    take_turn, read = training._take_turn, []
+
+    def noting(shards, *others):
+        read.append(shards)
+        return take_turn(shards, *others)
+
+    monkeypatch.setattr(training, "_take_turn", noting)
     samples = usable_samples(spark.read.parquet(f"{awkward_dir}/digit_samples.parquet"), "train")
     doubled = samples.selectExpr(
         "explode(array(sample_id, sample_id + 1)) AS sample_id", "pixels", "label"
     )
-    trained = train_network(doubled, max_shard=400)
+    trained = training.train_network(doubled, max_shard=400)
     assert trained.rows == doubled.count()
     assert held_out_accuracy(awkward_dir, trained.tensors) >= 0.85
+    assert "Exchange" not in plan_of(read[-1])
+    tasks = read[-1].selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == len(set(tasks))
 
 
 def test_classifier_is_trained_saved_and_applied(spark, data_dir, tmp_path):
