@@ -67,7 +67,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
-            parser.add_argument(f"--{name}", action="store_true")
+            parser.add_argument(f"--{name.replace('_', '-')}", action="store_true")
         elif name != "spark":
             required = parameter.default is parameter.empty
             parser.add_argument(

@@ -4,6 +4,10 @@
 Every cell names the layouts that it allows, and the sheet takes the one that most cells do. Where
 some layout fits all cells, that is their intersection; where none does, a few stray cells do not
 spoil the sheet.
+
+Dates are numeric, with a four-digit year and perhaps ``hh:mm:ss``. With ``free_form`` they may be
+written as spreadsheets show them: ``Mon, 4th of March 2024``, ``04-Mar-24``, ``3/4/24 2:15 PM``,
+``20240304`` or ``2024-03-04T10:15:00.5``. A two-digit year never comes first.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import FIRST_YEAR, LAST_YEAR
+from tallymill.functions.dates import FIRST_YEAR, LAST_YEAR, calendar_date
 from tallymill.operators.columns import computed_once, named
 from tallymill.operators.joins import Lookup
 
@@ -23,13 +27,46 @@ LAYOUTS = ("YMD", "MDY", "DMY")
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _NUMERIC_DATE = rf"^[0-9]{{1,4}}([-/.])[0-9]{{1,2}}\1[0-9]{{1,4}}(?: {_TIME})?\z"
 
+_WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+[.,\h]++)?"
+_PART = r"([0-9]{1,4}+|[a-z]{3,9}+)(?:(?<=[0-9])(?:st|nd|rd|th)(?:\h++of)?)?"
+_GAP = r"(?:[-/.,\h]++|(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9]))"
+_CLOCK = r"([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9](?:\.[0-9]{1,6})?))?(?:\h*+([ap])\.?m\.?)?"
+_FREE_DATE = rf"(?i)^\h*+{_WEEKDAY}{_GAP.join([_PART] * 3)}(?:(?:T|,?\h++){_CLOCK})?\h*+\z"
+_COMPACT_DATE = r"^\h*+([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])"
+
 
-def _with_fields(rows: DataFrame) -> DataFrame:
+def _with_fields(rows: DataFrame, free_form: bool) -> DataFrame:
+    """Add ``_fields``: the date's three as written, then hour, minute, second and half of day."""
     text = F.col("date_text")
-    fields = F.when(text.rlike(_NUMERIC_DATE), F.split(text, "[-/. :]"))
+    if free_form:
+        text = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
+        listed = F.regexp_replace(text, _FREE_DATE, "$1,$2,$3,0$4,0$5,0$6,$7")
+        fields = F.when(text.rlike(_FREE_DATE), F.split(listed, ","))
+    else:
+        fields = F.when(text.rlike(_NUMERIC_DATE), F.split(text, "[-/. :]"))
     return computed_once(rows, "_fields", fields)
 
 
+def _time_of_day() -> Column:
+    hour, minute, second, half = (F.get("_fields", place) for place in range(3, 7))
+    hour, afternoon = hour.cast("int"), half.isin("p", "P").cast("int")
+    of_twelve = F.when(hour.between(1, 12), hour % 12 + 12 * afternoon)
+    hours = F.when(half != "", of_twelve).when(hour < 24, hour)
+    return F.make_dt_interval(F.lit(0), hours, minute.cast("int"), second.cast("decimal(8, 6)"))
+
+
+def _read_freely(layout: str) -> Column:
+    """Like :func:`_read_as`, where the month may be a name and the year short."""
+    shapes = {
+        "year": "[0-9]{4}" if layout.startswith("Y") else "(?:[0-9]{2}){1,2}",
+        "month": "[0-9]{1,2}|[A-Za-z]+",
+        "day": "[0-9]{1,2}",
+    }
+    given = {part: F.get("_fields", layout.index(part[0].upper())) for part in shapes}
+    parts = (F.when(given[p].rlike(rf"^(?:{shapes[p]})\z"), given[p]).alias(p) for p in shapes)
+    return calendar_date(F.struct(*parts)).cast("timestamp_ntz") + _time_of_day()
+
+
 def _read_as(layout: str) -> Column:
     """The moment that the fields spell in this layout; null if they spell none."""
     year, month, day = (F.get("_fields", layout.index(part)) for part in "YMD")
@@ -39,14 +76,15 @@ def _read_as(layout: str) -> Column:
     return F.when(in_range & (F.length(month) <= 2) & (F.length(day) <= 2), moment)
 
 
-def infer_layouts(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
+def infer_layouts(rows: DataFrame, sheet: Sequence[str], free_form: bool = False) -> DataFrame:
     """Each sheet's ``layout`` of ``date_text``, and how many of its ``dated_rows`` fit it.
 
     A sheet is ``ambiguous`` if another layout fits as many. If no cell fits any, the layout is
     null. Tasks count for themselves, so however long a sheet is, four numbers each are shuffled.
     """
-    fits = F.array(*(F.count(_read_as(layout)) for layout in LAYOUTS)).alias("fits")
-    sheets = _with_fields(rows.select(*sheet, "date_text")).groupBy(*sheet)
+    read = _read_freely if free_form else _read_as
+    fits = F.array(*(F.count(read(layout)) for layout in LAYOUTS)).alias("fits")
+    sheets = _with_fields(rows.select(*sheet, "date_text"), free_form).groupBy(*sheet)
     counted = sheets.agg(fits, *named(dated_rows="count_if(date_text != '')"))
     most = F.array_max("fits")
     layout = F.element_at(F.lit(list(LAYOUTS)), F.array_position("fits", most).cast("int"))
@@ -60,15 +98,18 @@ def infer_layouts(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
     )
 
 
-def read_dates(rows: DataFrame, layouts: DataFrame, sheet: Sequence[str]) -> DataFrame:
+def read_dates(
+    rows: DataFrame, layouts: DataFrame, sheet: Sequence[str], free_form: bool = False
+) -> DataFrame:
     """Add ``layout``, ``ambiguous`` and ``measured_at`` from the stored :func:`infer_layouts`.
 
     A cell is read by its sheet's layout alone, and gives null if it does not fit that.
     """
     key = F.struct(*sheet).alias("_sheet")
     chosen = Lookup.measured(layouts.select(key, "layout", "ambiguous"))
-    joined = _with_fields(chosen.join(rows.select("*", key), ["_sheet"], "left"))
-    readings = (F.when(F.col("layout") == layout, _read_as(layout)) for layout in LAYOUTS)
+    joined = _with_fields(chosen.join(rows.select("*", key), ["_sheet"], "left"), free_form)
+    read = _read_freely if free_form else _read_as
+    readings = (F.when(F.col("layout") == layout, read(layout)) for layout in LAYOUTS)
     return joined.withColumn("measured_at", F.coalesce(*readings)).drop("_sheet", "_fields")
 
 

@@ -1,7 +1,8 @@
 """From spreadsheet rows as typed to long series of numbers.
 
 A sheet row has ``date_text`` and ``cells``, a list of ``(mine, reading)`` texts, so sheets with
-different columns fit one table. Any other columns identify the row and are passed on.
+different columns fit one table. Rows that have been dated already bring their ``measured_at``.
+Any other columns identify the row and are passed on.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def from_wide(wide: DataFrame, ids: Sequence[str], date_column: str = DATE_HEADE
 
 def _read_cells(rows: DataFrame) -> DataFrame:
     """Add ``measured_at`` and ``numbers``, which may still hold infinities, beside the cells."""
-    numbers = F.transform(F.col("cells.reading"), decimal_comma)
-    typed = {"measured_at": sheet_timestamp(F.col("date_text")), "numbers": numbers}
+    typed = {"numbers": F.transform(F.col("cells.reading"), decimal_comma)}
+    if "measured_at" not in rows.columns:
+        typed = {"measured_at": sheet_timestamp(F.col("date_text")), **typed}
     return derive(rows, cells=_FIRST_CELLS).withColumns(typed)
 
 
@@ -81,7 +83,7 @@ def series_names(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
 
 def unreadable_cells(rows: DataFrame) -> DataFrame:
     """The ``header`` and ``text`` of every non-empty reading or date that cannot be read."""
-    ids = [name for name in rows.columns if name not in ("date_text", "cells")]
+    ids = [name for name in rows.columns if name not in ("date_text", "measured_at", "cells")]
     with_date = f"array_append(cells, struct('{DATE_HEADER}' AS mine, date_text AS reading))"
     exploded = _read_cells(rows).selectExpr("*", f"posexplode({with_date}) AS (place, cell)")
     place = F.col("place")

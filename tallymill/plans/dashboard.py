@@ -1,7 +1,7 @@
 """Jobs over CSV exports of spreadsheet tabs.
 
 They read the ``sheet_exports`` table in ``data_dir`` or, with ``folder``, real CSV files, and use
-each tab's newest readable export.
+each tab's newest readable export. A long file is shared among tasks in pieces of ``piece_bytes``.
 """
 
 from __future__ import annotations
@@ -14,33 +14,31 @@ from tallymill.operators.columns import named
 from tallymill.operators.groups import Groups
 from tallymill.operators.series import SeriesSet, with_mean_and_std, with_quartiles
 from tallymill.operators.settings import TREND_DEGREE, choose_detector
+from tallymill.plans.inputs import read_tabs
 from tallymill.scratch import materialize
 from tallymill.sources import exports
+from tallymill.sources.csv_pieces import PIECE_BYTES
 from tallymill.sources.outputs import Output
-from tallymill.sources.tables import read_table, require_one_source
 
 TAB_SERIES = ("tab_id", "series")
 
 
-def _checked_exports(spark: SparkSession, data_dir: str | None, folder: str | None) -> DataFrame:
-    require_one_source(data_dir, folder)
-    if folder:
-        return exports.check_exports(exports.read_export_files(spark, folder))
-    return exports.check_exports(read_table(spark, data_dir, "sheet_exports"))
-
-
 def sheet_export_ingest(
     spark: SparkSession,
     data_dir: str | None = None,
     target: str | None = None,
     folder: str | None = None,
+    date_layouts: str | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Each tab as typed series with a total. Writes ``points`` and ``unreadable_exports``."""
-    checked = _checked_exports(spark, data_dir, folder)
-    return Output(spark, target, "sheet_export_ingest").write_all(
-        points=exports.export_points(exports.newest_exports(checked)),
-        unreadable_exports=exports.unreadable_exports(checked),
-    )["points"]
+    """Each tab as typed series with a total. Writes ``points`` and ``unreadable_exports``.
+
+    ``date_layouts`` are separated by ``|``; ``infer`` finds each tab's own, and writes ``layouts``.
+    """
+    output = Output(spark, target, "sheet_export_ingest")
+    tabs = read_tabs(output, data_dir, folder, date_layouts, piece_bytes)
+    points = exports.tab_points(tabs.rows)
+    return output.write_all(points=points, unreadable_exports=tabs.unreadable)["points"]
 
 
 def mine_dashboard(
@@ -54,16 +52,21 @@ def mine_dashboard(
     window: int | None = None,
     side: str | None = None,
     trend_degree: int = 0,
+    date_layouts: str | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The dashboard's statistics and outlier view for all series of each tab, or for one.
 
     Writes ``statistics``, ``chart_points`` and ``unreadable_exports``. To refresh, run it again:
     it rereads the source and replaces them.
+
+    ``date_layouts`` are separated by ``|``; ``infer`` finds each tab's own, and writes ``layouts``.
     """
     chosen = choose_detector(detector, threshold, window, side)
     TREND_DEGREE.checked(trend_degree, "the trend degree")
-    checked = _checked_exports(spark, data_dir, folder)
-    points = exports.export_points(exports.newest_exports(checked))
+    output = Output(spark, target, "mine_dashboard")
+    exported = read_tabs(output, data_dir, folder, date_layouts, piece_bytes)
+    points = exports.tab_points(exported.rows)
     if series is not None:
         points = points.where(F.col("series") == series)
     charted = ("method", *TAB_SERIES, "point_no", "measured_at", "value", *anomalies.CHART_COLUMNS)
@@ -81,8 +84,8 @@ def mine_dashboard(
     )
     tabs = SeriesSet.of(materialize(points), TAB_SERIES, "point_no", keep=["measured_at"])
     shown = materialize(tabs.analyse(view))
-    return Output(spark, target, "mine_dashboard").write_all(
+    return output.write_all(
         statistics=shown.groupBy(*TAB_SERIES).agg(*figures),
         chart_points=shown.select(*charted),
-        unreadable_exports=exports.unreadable_exports(checked),
+        unreadable_exports=exported.unreadable,
     )["statistics"]

@@ -9,8 +9,13 @@ from tallymill.operators import orders, sheets
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet
+from tallymill.plans.sheet_dates import dated_rows
+from tallymill.scratch import materialize
+from tallymill.sources import exports
+from tallymill.sources.csv_pieces import PIECE_BYTES
 from tallymill.sources.images import read_image_files
 from tallymill.sources.models import load_network
+from tallymill.sources.outputs import Output
 from tallymill.sources.tables import (
     SCHEMAS,
     read_table,
@@ -37,6 +42,30 @@ def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_columns(stored, SCHEMAS["mine_rows"], "mine_rows").drop("received_at")
 
 
+def read_dated_rows(output: Output, data_dir: str, date_layouts: str | None) -> DataFrame:
+    """The sheet rows as a stored table, dated afresh if a job is given ``date_layouts``."""
+    if date_layouts is None:
+        return read_sheet_rows(output.spark, data_dir)
+    rows = read_table(output.spark, data_dir, "mine_rows").drop("received_at")
+    return materialize(dated_rows(output, rows, "sheet_id", date_layouts))
+
+
+def read_tabs(
+    output: Output,
+    data_dir: str | None,
+    folder: str | None,
+    date_layouts: str | None = None,
+    piece_bytes: int = PIECE_BYTES,
+) -> exports.Tabs:
+    """The newest exports in the table ``sheet_exports``, or among the CSV files in ``folder``."""
+    require_one_source(data_dir, folder)
+    if folder:
+        tabs = exports.read_export_files(output.spark, folder, piece_bytes)
+    else:
+        tabs = exports.stored_tabs(read_table(output.spark, data_dir, "sheet_exports"))
+    return tabs._replace(rows=dated_rows(output, tabs.rows, "tab_id", date_layouts))
+
+
 def sheet_series(rows: DataFrame) -> SeriesSet:
     """One series per sheet and mine, and one for each sheet's total, in row order.
 

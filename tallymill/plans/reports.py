@@ -14,9 +14,15 @@ from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.joins import HotGroups
 from tallymill.operators.series import SeriesSet
 from tallymill.operators.settings import ReportSettings
-from tallymill.plans.inputs import POINT, SERIES, read_series, sheet_series
+from tallymill.plans.inputs import (
+    POINT,
+    SERIES,
+    read_dated_rows,
+    read_series,
+    read_tabs,
+    sheet_series,
+)
 from tallymill.scratch import materialize
-from tallymill.sources import exports
 from tallymill.sources.files import write_files
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import require_one_source
@@ -105,19 +111,21 @@ def anomalies_per_series(
 
 
 def _analysed(
-    output: Output, data_dir: str | None, folder: str | None, settings: ReportSettings
+    output: Output,
+    data_dir: str | None,
+    folder: str | None,
+    settings: ReportSettings,
+    date_layouts: str | None,
 ) -> SeriesSet:
     """Run the detectors once and store the points, so that all parts of a report agree."""
     require_one_source(data_dir, folder)
     if folder:
-        checked = exports.check_exports(exports.read_export_files(output.spark, folder))
-        output.write("unreadable_exports", exports.unreadable_exports(checked))
-        rows = exports.export_rows(exports.newest_exports(checked))
-        series = sheet_series(
-            materialize(rows.withColumnsRenamed({"tab_id": "sheet_id", "point_no": "row_id"}))
-        )
+        rows, unreadable = read_tabs(output, None, folder, date_layouts)
+        output.write("unreadable_exports", unreadable)
+        rows = materialize(rows.withColumnsRenamed({"tab_id": "sheet_id", "point_no": "row_id"}))
     else:
-        series = read_series(output.spark, data_dir)
+        rows = read_dated_rows(output, data_dir, date_layouts)
+    series = sheet_series(rows)
     return series.with_points(materialize(anomalies.report_points(series, settings)))
 
 
@@ -135,14 +143,16 @@ def anomaly_report(
     target: str | None = None,
     settings: ReportSettings = DEFAULTS,
     folder: str | None = None,
+    date_layouts: str | None = None,
 ) -> DataFrame:
     """The full anomaly report as tables; returns the counts and statistics per series and method.
 
     Writes ``settings``, ``statistics``, ``anomalies_per_method``, ``anomalies_per_series``,
     ``chart_points`` and ``details``. With ``folder``, the sheets are the CSV exports in it.
+    ``date_layouts`` are separated by ``|``; ``infer`` finds each sheet's, and writes ``layouts``.
     """
     output = Output(spark, target, "anomaly_report")
-    analysed = _analysed(output, data_dir, folder, settings)
+    analysed = _analysed(output, data_dir, folder, settings, date_layouts)
     points = analysed.points
     used = (F.lit(value).alias(name) for name, value in asdict(settings).items())
     return output.write_all(
@@ -164,14 +174,16 @@ def anomaly_report_documents(
     settings: ReportSettings = DEFAULTS,
     folder: str | None = None,
     pages_per_volume: int = documents.PAGES_PER_VOLUME,
+    date_layouts: str | None = None,
 ) -> DataFrame:
     """One printable HTML report per sheet, with settings, summary, charts and paged details.
 
     Writes the files to ``documents`` and returns their list, which is stored as ``index``.
     With ``folder``, the sheets are the CSV exports in it.
+    ``date_layouts`` are separated by ``|``; ``infer`` finds each sheet's, and writes ``layouts``.
     """
     output = Output(spark, target, "anomaly_report_documents")
-    analysed = _analysed(output, data_dir, folder, settings)
+    analysed = _analysed(output, data_dir, folder, settings, date_layouts)
     points, details = analysed.points, _details(analysed, settings)
     counts = materialize(anomalies.series_counts(points, SERIES, settings.page_lines))
     pages = anomaly_pages.report_pages(points, counts, details, settings, analysed.long)

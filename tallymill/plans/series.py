@@ -7,22 +7,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import series, sheets, trends
-from tallymill.plans.inputs import POINT, SERIES, read_series, read_sheet_rows, sheet_series
+from tallymill.plans.inputs import (
+    POINT,
+    SERIES,
+    read_dated_rows,
+    read_series,
+    read_sheet_rows,
+    sheet_series,
+)
 from tallymill.sources.outputs import Output, refuse_if
 from tallymill.sources.tables import spread
 
 
 def mine_series(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    strict: bool = False,
+    date_layouts: str | None = None,
 ) -> DataFrame:
     """The typed, numbered points of every mine and total.
 
     Writes ``points`` and ``unreadable_cells``. With ``strict``, an unreadable cell is an error.
+    ``date_layouts`` are separated by ``|``; ``infer`` finds each sheet's, and writes ``layouts``.
     """
-    rows = read_sheet_rows(spark, data_dir)
+    output = Output(spark, target, "mine_series")
+    rows = read_dated_rows(output, data_dir, date_layouts)
     unreadable = refuse_if(strict, sheets.unreadable_cells(spread(rows)))
     numbered = sheet_series(rows).analyse(series.with_point_no)
-    return Output(spark, target, "mine_series").write_all(
+    return output.write_all(
         points=numbered.select(*POINT, "point_no", "measured_at", "value"),
         unreadable_cells=unreadable,
     )["points"]

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.csv_text import utf8_text
-from tallymill.functions.dates import sheet_timestamp
 from tallymill.operators.columns import derive, named
-from tallymill.operators.date_layouts import infer_layouts, read_dates
 from tallymill.operators.joins import Lookup
 from tallymill.operators.ranking import number_rows
-from tallymill.scratch import cached, materialize
+from tallymill.plans.sheet_dates import dated_rows
+from tallymill.scratch import cached
 from tallymill.sources import exports, filesystem
 from tallymill.sources.csv_pieces import PIECE_BYTES, read_csv_pieces
 from tallymill.sources.files import list_files, visible
@@ -29,8 +28,6 @@ DATE_LAYOUTS = "|".join(
     for day in ("YYYY-MM-DD", "M/D/YYYY")
 )
 
-INFERRED = "infer"
-
 _SCHEMA = f"{SCHEMAS['mine_rows']}, record_no bigint, measured_at timestamp_ntz, source string"
 # A row id is the serial number of its piece of a file, followed by its place in that piece.
 _PLACE_BITS = 32
@@ -73,15 +70,6 @@ def _sheet_rows(pieces: DataFrame, first_serial: int) -> DataFrame:
     return rows.drop("first_id", "first_no", "point_no")
 
 
-def _dated(rows: DataFrame, date_layouts: str, output: Output, number: int) -> DataFrame:
-    if date_layouts != INFERRED:
-        layouts = date_layouts.split("|")
-        return rows.withColumn("measured_at", sheet_timestamp(F.col("date_text"), layouts))
-    rows = materialize(rows)
-    found = output.write(f"layouts/import_no={number}", infer_layouts(rows, ["sheet_id"]))
-    return read_dates(rows, found, ["sheet_id"]).drop("layout", "ambiguous")
-
-
 def import_sheets(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -123,7 +111,8 @@ def import_sheets(
         readable = Lookup.measured(unreadable).join(checked, ["sheet_id"], "left_anti")
         number = len(filesystem.glob(spark, output.path(f"{TABLE}/import_no=*")))
         with output.create_together(f"{TABLE}/import_no={number}") as staging:
-            rows = _dated(_sheet_rows(readable, serial), date_layouts, output, number)
+            rows = _sheet_rows(readable, serial)
+            rows = dated_rows(output, rows, "sheet_id", date_layouts, f"layouts/import_no={number}")
             rows.write.parquet(staging.folder)
     stored = reader.parquet(output.path(TABLE))
     return stored.select("sheet_id", "record_no", "row_id", "date_text", "measured_at", "cells")

@@ -5,17 +5,42 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.functions.dates import sheet_timestamp
 from tallymill.operators import date_layouts
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table
 
+INFERRED = "infer"
 
-def publish_sheet_dates(output: Output, rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
+
+def dated_rows(
+    output: Output, rows: DataFrame, sheet: str, layouts: str | None, table: str = "layouts"
+) -> DataFrame:
+    """Give sheet rows their ``measured_at`` as a job's option ``date_layouts`` asks.
+
+    That is a list separated by ``|``, such as ``D/M/YYYY|YYYY-MM-DD hh:mm``, or ``infer``. Each
+    sheet is then read by the layout that suits it best, and ``table`` is written to say which, and
+    whether that is ambiguous; this costs a pass over the Date cells. Without the option, the rows
+    are left to the default layouts.
+    """
+    if layouts is None:
+        return rows
+    if layouts != INFERRED:
+        declared = sheet_timestamp(F.col("date_text"), layouts.split("|"))
+        return rows.withColumn("measured_at", declared)
+    found = output.write(table, date_layouts.infer_layouts(rows, [sheet], free_form=True))
+    return date_layouts.read_dates(rows, found, [sheet], free_form=True).drop("layout", "ambiguous")
+
+
+def publish_sheet_dates(
+    output: Output, rows: DataFrame, sheet: Sequence[str], free_form: bool = False
+) -> DataFrame:
     """Date rows of ``row_id`` and ``date_text``, in the sheets that the columns ``sheet`` name."""
     rows = rows.select("row_id", *sheet, "date_text")
-    layouts = output.write("layouts", date_layouts.infer_layouts(rows, sheet))
-    dated = output.write("dates", date_layouts.read_dates(rows, layouts, sheet))
+    layouts = output.write("layouts", date_layouts.infer_layouts(rows, sheet, free_form))
+    dated = output.write("dates", date_layouts.read_dates(rows, layouts, sheet, free_form))
     output.write_all(
         ambiguous_sheets=layouts.where("ambiguous").drop("ambiguous"),
         misfit_dates=date_layouts.misfits(dated),
@@ -23,11 +48,15 @@ def publish_sheet_dates(output: Output, rows: DataFrame, sheet: Sequence[str]) -
     return dated.drop("date_text")
 
 
-def infer_sheet_dates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def infer_sheet_dates(
+    spark: SparkSession, data_dir: str, target: str | None = None, free_form: bool = False
+) -> DataFrame:
     """Date every sheet row by its sheet's own layout, be that year, month or day first.
 
     Writes ``dates`` and the sheets' ``layouts``. For someone to look at, it also writes the
     ``ambiguous_sheets`` and the ``misfit_dates``, which are filled in but not in that layout.
+    With ``free_form``, month names, short years and twelve-hour times are read too.
     """
     output = Output(spark, target, "infer_sheet_dates")
-    return publish_sheet_dates(output, read_table(spark, data_dir, "mine_rows"), ["sheet_id"])
+    rows = read_table(spark, data_dir, "mine_rows")
+    return publish_sheet_dates(output, rows, ["sheet_id"], free_form)

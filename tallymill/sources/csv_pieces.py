@@ -92,15 +92,25 @@ def _read(file: io.RawIOBase, piece: dict) -> Iterator[dict]:
     yield {"content": header + file.read(piece["size_bytes"])}
 
 
+def csv_ranges(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Where the pieces of the listed files lie, so that a job can choose which ones to read."""
+    ranges = derive(listing.where(f"size_bytes <= {piece_bytes}"), piece="0L", header_end="0L")
+    longer = listing.where(f"size_bytes > {piece_bytes}")
+    if longer.isEmpty():
+        return ranges
+    return union_all(ranges, materialize(_ranges(longer, folder, piece_bytes).drop("file_bytes")))
+
+
+def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each of :func:`csv_ranges`, with its file's header in front."""
+    return map_files(ranges, folder, _read, "content binary")
+
+
 def read_csv_pieces(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The listed files as rows of ``content``, with ``piece`` ascending from 0 within a file.
 
     The pieces' records, in order, are the file's. The file is well-formed UTF-8 exactly if all its
     pieces are.
     """
-    pieces = derive(listing.where(f"size_bytes <= {piece_bytes}"), piece="0L", header_end="0L")
-    longer = listing.where(f"size_bytes > {piece_bytes}")
-    if not longer.isEmpty():
-        pieces = union_all(pieces, materialize(_ranges(longer, folder, piece_bytes)))
-    contents = map_files(pieces, folder, _read, "content binary")
-    return contents.drop("size_bytes", "file_bytes", "header_end")
+    contents = read_ranges(csv_ranges(listing, folder, piece_bytes), folder)
+    return contents.drop("size_bytes", "header_end")

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import csv_text
 from tallymill.operators import sheets
+from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.ranking import top_rows
-from tallymill.sources.files import list_files, visible, with_content
+from tallymill.scratch import materialize
+from tallymill.sources.csv_pieces import PIECE_BYTES, csv_ranges, read_ranges
+from tallymill.sources.files import list_files, visible
 
 _RECORDS_PER_PIECE = 1024
+_IDS = ("tab_id", "export_id")
+
+
+class Tabs(NamedTuple):
+    # Each tab's newest readable export: tab_id, export_id, point_no, date_text and cells.
+    rows: DataFrame
+    # Every export that has a ``problem``, whatever its age.
+    unreadable: DataFrame
 
 
 def check_exports(exports: DataFrame) -> DataFrame:
@@ -43,20 +55,19 @@ def record_count() -> Column:
     return F.size(csv_text.records(F.col("body")))
 
 
-def export_rows(readable: DataFrame, ids: Sequence[str] = ("tab_id", "export_id")) -> DataFrame:
-    """Readable exports as sheet rows with their ``ids``; ``point_no`` is the record's place."""
+def _records(readable: DataFrame, ids: Sequence[str]) -> DataFrame:
+    return computed_once(readable, "header", csv_text.header(F.col("body"))).select(
+        *ids, "header", F.posexplode(csv_text.records(F.col("body"))).alias("place", "record")
+    )
+
 
+def _sheet_rows(records: DataFrame, ids: Sequence[str]) -> DataFrame:
     def cell(name: Column, index: Column) -> Column:
         mine = F.when(name != sheets.DATE_HEADER, name)
         return F.struct(
             mine.alias("mine"), csv_text.unquote(F.get("fields", index)).alias("reading")
         )
 
-    records = readable.withColumn("header", csv_text.header(F.col("body"))).select(
-        *ids, "header", F.posexplode(csv_text.records(F.col("body"))).alias("place", "record")
-    )
-    # The cells of a long export are read by many tasks.
-    records = records.repartition(*ids, F.expr(f"place DIV {_RECORDS_PER_PIECE}"))
     date_field = F.expr(f"get(fields, int(array_position(header, '{sheets.DATE_HEADER}')) - 1)")
     return records.withColumn("fields", csv_text.raw_fields(F.col("record"))).select(
         *ids,
@@ -66,20 +77,60 @@ def export_rows(readable: DataFrame, ids: Sequence[str] = ("tab_id", "export_id"
     )
 
 
-def export_points(readable: DataFrame) -> DataFrame:
-    points = sheets.points(export_rows(readable))
+def export_rows(readable: DataFrame, ids: Sequence[str] = _IDS) -> DataFrame:
+    """Readable exports as sheet rows with their ``ids``; ``point_no`` is the record's place."""
+    # The cells of a long export are read by many tasks.
+    piece = F.expr(f"place DIV {_RECORDS_PER_PIECE}")
+    return _sheet_rows(_records(readable, ids).repartition(*ids, piece), ids)
+
+
+def tab_points(rows: DataFrame) -> DataFrame:
+    points = sheets.points(rows)
     return points.select("tab_id", "series", "point_no", "export_id", "measured_at", "value")
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+def export_points(readable: DataFrame) -> DataFrame:
+    return tab_points(export_rows(readable))
+
+
+def stored_tabs(exports: DataFrame) -> Tabs:
+    """The tabs of a table that has each export as one value."""
+    checked = check_exports(exports)
+    return Tabs(export_rows(newest_exports(checked)), unreadable_exports(checked))
+
+
+def _with_body(pieces: DataFrame, content: str = "content") -> DataFrame:
+    return computed_once(pieces, "body", csv_text.utf8_text(F.expr(content))).drop("content")
+
+
+def _outline(listing: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+    """The range of every piece, with its ``digest``, ``problem`` and number of ``records``."""
+    pieces = read_ranges(csv_ranges(listing, folder, piece_bytes), folder)
+    checked = check_exports(_with_body(derive(pieces, digest="xxhash64(content)")))
+    return materialize(checked.withColumn("records", record_count()).drop("body"))
+
+
+def read_export_files(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> Tabs:
     """Real exports, stored as ``<tab>.csv`` or, with their history, as ``<tab>/<any name>.csv``.
 
     Tabs and exports are identified by name and path, and dated by the time of modification.
+
+    Files of any size are checked in pieces of ``piece_bytes``, which changes no rule. The newest
+    readable ones are chosen from a few numbers per piece, and only they are read again, so no text
+    is shuffled or stored. A piece that has changed by then fails the job.
     """
     listing = visible(list_files(spark, folder)).where("endswith(file_path, '.csv')")
-    return with_content(listing, folder).select(
-        F.col("file_path").alias("export_id"),
-        F.regexp_replace("file_path", r"(/[^/]*)?\.csv\z", "").alias("tab_id"),
-        csv_text.utf8_text(F.col("content")).alias("body"),
-        F.col("modified_at").alias("exported_at"),
-    )
+    listing = listing.withColumnRenamed("modified_at", "exported_at")
+    tab = F.regexp_replace("file_path", r"(/[^/]*)?\.csv\z", "")
+    listing = listing.withColumns({"export_id": F.col("file_path"), "tab_id": tab})
+    outline = _outline(listing, folder, piece_bytes)
+    files = outline.groupBy("export_id", "tab_id", "exported_at")
+    files = files.agg(*named(problem="max(problem)"))
+
+    chosen = outline.join(newest_exports(files), "export_id", "left_semi")
+    before = "sum(records) OVER (PARTITION BY export_id ORDER BY piece) - records"
+    pieces = read_ranges(materialize(derive(chosen, first_no=before)), folder)
+    changed = "raise_error(export_id || ' changed while it was read')"
+    bodies = _with_body(pieces, f"if(xxhash64(content) = digest, content, {changed})")
+    records = derive(_records(bodies, [*_IDS, "first_no"]), place="first_no + place")
+    return Tabs(_sheet_rows(records, _IDS), unreadable_exports(files))

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from tallymill.operators.joins import BROADCAST_BYTES
 from tallymill.plans import series
@@ -53,3 +53,40 @@ def test_an_import_infers_layouts_for_the_analyses(spark, tmp_path):
     assert_rows(series.row_total(spark, target).select("measured_at"), zip(days))
     layouts = spark.read.parquet(f"{target}/layouts").select("layout", "ambiguous")
     assert_rows(layouts, [("DMY", False), ("MDY", False)])
+
+
+WORDINGS = {
+    "YMD": ["%Y%m%d", "%Y-%m-%dT%H:%M:%S.%f", "%Y/%b/%d %H:%M", " %Y. %m. %d\xa0"],
+    "MDY": ["%m/%d/%y %I:%M %p", "%A, %B %d, %Y", "%b. %d %Y, %I:%M:%S%p"],
+    "DMY": ["%d.%m.%y %H:%M", "%d-%b-%y", "%d%b%Y", "%a %dth of %B %Y", "%d/%m/%Y %H:%M:%S"],
+}
+NO_FREE_DATES = [
+    "3/4/2024 13:00 pm", "3/4/2024 0:15 am", "3/4/2024 24:00", "30 Feb 2024", "4 Marsh 2024",
+    "March 2024", "Mar Apr 2024", "4 2024 Mar", "3/4/202", "003/4/2024", "20241304", "202403041",
+    "2024-03-04T10:15:00Z", "4 Mar 1677", "about 3/4/2024", "1," * 100_000, "", None,
+]
+
+
+def test_free_form_dates_equal_strptime(spark, tmp_path):
+    moments = [datetime(1999, 12, 31) + n * timedelta(days=97, hours=6.00001) for n in range(40)]
+    sheets = enumerate((layout, form) for layout, forms in WORDINGS.items() for form in forms)
+    cells = [
+        (sheet, layout, case(text), datetime.strptime(text, form))
+        for sheet, (layout, form) in sheets
+        for text in (moment.strftime(form) for moment in moments)
+        for case in (str, str.swapcase)
+    ]
+    cells += [(-1, None, text, None) for text in NO_FREE_DATES]
+    rows = [(n, sheet, text, [], MARCH_4) for n, (sheet, _, text, _) in enumerate(cells)]
+    dated = infer_sheet_dates(spark, write_table(tmp_path, "mine_rows", rows), free_form=True)
+    assert_rows(dated, [(n, *cell[:2], False, cell[3]) for n, cell in enumerate(cells)])
+
+
+def test_series_take_inferred_dates_and_list_the_misfits(spark, tmp_path):
+    texts = ["3/4/2024", "25 Apr 2024", "26/4/24", "4/27/2024"]
+    rows = [(n, 1, text, [], MARCH_4) for n, text in enumerate(texts)]
+    tables, target = write_table(tmp_path, "mine_rows", rows), f"{tmp_path}/out"
+    points = series.mine_series(spark, tables, target, date_layouts="infer")
+    days = [APRIL_3, datetime(2024, 4, 25), datetime(2024, 4, 26), None]
+    assert_rows(points.select("row_id", "measured_at"), enumerate(days))
+    assert_rows(spark.read.parquet(f"{target}/unreadable_cells"), [(3, 1, "Date", "4/27/2024")])
