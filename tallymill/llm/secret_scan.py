@@ -32,6 +32,8 @@ _MIN_VALUE = 6
 # What is tested: a whole run of 20 or more symbols, without padding, that is not a plain number.
 _SYMBOL = "[A-Za-z0-9+/_-]"
 TOKEN = rf"(?<!{_SYMBOL})(?![0-9]++(?!{_SYMBOL})){_SYMBOL}{{20,}}+"
+# Words or a path joined to a key spoil its token's tests, so the segments are tested apart as well.
+SEGMENT = r"(?<![A-Za-z0-9])(?![0-9]++(?![A-Za-z]))[A-Za-z0-9]{20,}+"
 
 # Evidence is rounded down to sixteenths, so that any number of tokens makes a small histogram.
 STEPS = 16
@@ -69,14 +71,16 @@ def fit_thresholds(
     """The level of evidence that makes a token a secret, for each stratum that has any.
 
     The rate is held within each encoding and each doubling of the length, so that a mass of long
-    words neither hides the keys nor slips through on their account. All distinct tokens count, each
-    once, which keeps copies of a document from moving a threshold. One count per stratum and level
-    is collected: under 60,000 for any corpus.
+    words neither hides the keys nor slips through on their account. All distinct tokens and
+    segments count, each once, which keeps copies of a document from moving a threshold. One count
+    per stratum and level is collected: under 60,000 for any corpus.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false-discovery rate must lie between 0 and 1")
     found = F.regexp_extract_all(text_of(text_column), F.lit(TOKEN), 0)
-    tokens = docs.select(F.explode(found).alias("token")).distinct()
+    tested = F.array_append(F.regexp_extract_all("token", F.lit(SEGMENT), 0), F.col("token"))
+    tokens = docs.select(F.explode(found).alias("token"))
+    tokens = tokens.select(F.explode(tested).alias("token")).distinct()
     grades = tokens.select(F.inline(F.array(_graded(F.col("token")))))
     histograms = defaultdict(Counter)
     for stratum, level, count in grades.groupBy("stratum", "level").count().collect():
@@ -85,30 +89,44 @@ def fit_thresholds(
     return {stratum: level for stratum, level in sorted(levels.items()) if level}
 
 
-def secret_spans(text: Column, thresholds: Thresholds) -> Column:
-    """The secrets of a non-null text, by start and then in the order of ``KINDS``."""
+def _random_spans(text: Column, thresholds: Thresholds) -> Column:
+    """The tokens that test as random and, within the others, the segments that do."""
     needed = F.map_from_arrays(
         F.lit(list(thresholds)).cast("array<string>"),
         F.lit(list(thresholds.values())).cast("array<int>"),
     )
 
+    def is_random(token: Column) -> Column:
+        return let(_graded(token), lambda got: got.level >= F.try_element_at(needed, got.stratum))
+
+    def within(token: Column) -> Column:
+        def if_random(segment: Column) -> Column:
+            return F.when((segment != token.value) & is_random(segment), MASK)
+
+        def in_text(span: Column) -> Column:
+            moved = span.withField("start", span.start + token.start)
+            return moved.withField("end", span.end + token.start)
+
+        segments = F.transform(find_spans(token.value, RANDOM, SEGMENT, if_random), in_text)
+        return F.when(is_random(token.value), F.array(token)).otherwise(segments)
+
+    return F.flatten(F.transform(find_spans(text, RANDOM, TOKEN, lambda _: F.lit(MASK)), within))
+
+
+def secret_spans(text: Column, thresholds: Thresholds) -> Column:
+    """The secrets of a non-null text, by start and then in the order of ``KINDS``."""
+
     def without_value(assignment: Column) -> Column:
         name = F.regexp_extract(assignment, f"^{_ASSIGNED_TO}", 0)
         is_long = F.length(assignment) - F.length(name) >= _MIN_VALUE
         return F.when(is_long, F.concat(name, F.lit(MASK)))
 
-    def if_random(token: Column) -> Column:
-        return let(
-            _graded(token),
-            lambda grade: F.when(grade.level >= F.try_element_at(needed, grade.stratum), MASK),
-        )
-
     keys = find_spans(text, "access", _ACCESS_KEY, lambda _: F.lit(MASK))
     spans = F.concat(
         find_spans(text, "assign", _ASSIGNMENT, without_value),
         F.when(text.contains("AKIA"), keys).otherwise(no_spans()),
         find_spans(text, "hex", _HEX_STRING, lambda _: F.lit(MASK)),
-        find_spans(text, RANDOM, TOKEN, if_random),
+        _random_spans(text, thresholds),
     )
 
     def placed(span: Column) -> Column:
@@ -126,8 +144,9 @@ def scan_secrets(
     A span has its ``kind``, ``start`` and ``end`` in code points, and ``replacement``. The known
     forms are always reported, the leftmost non-overlapping ones of each kind; an assignment's span
     includes the name, which the mask leaves standing. A ``random`` span is a token that passes
-    :func:`randomness.battery` with the evidence that ``thresholds`` asks for. By default those are
-    fitted to ``docs``. Spans of different kinds may overlap, and are then masked together.
+    :func:`randomness.battery` with the evidence that ``thresholds`` asks for, or else a segment of
+    it that does, such as the key in a URL's path. By default the thresholds are fitted to ``docs``.
+    Spans of different kinds may overlap, and are then masked together.
 
     A null or empty text has no spans and stays as it is. Texts and tokens of any length are tested
     whole. Repeated rows and tied tokens get the same result, no id is needed, other columns pass

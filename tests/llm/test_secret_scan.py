@@ -97,21 +97,44 @@ def test_discoveries_follow_the_step_up_rule_and_are_keys(spark):
     docs = documents(spark, [(i, f"ü {token}== {prose(i, 3)}") for i, token in enumerate(tokens)])
     found = spans_of(scan_secrets(docs), ["random"])
     flagged = {tokens[i] for i, spans in found.items() if spans}
-    assert all(spans in ([], [("random", 2, 2 + len(tokens[i]))]) for i, spans in found.items())
+    segments = {token: list(re.finditer("[A-Za-z0-9]{20,}", token)) for token in tokens}
+    candidates = tokens + [segment[0] for its in segments.values() for segment in its]
 
     strata, expected = defaultdict(list), set()
-    for token, tested in run_battery(spark, tokens).items():
+    for token, tested in run_battery(spark, candidates).items():
         score = min(10, max(0, math.floor((tested.evidence or 0) * STEPS) / STEPS))
         chance = statistics.NormalDist().cdf(-score)
         strata[tested.encoding, len(token).bit_length()].append((chance, token))
     for stratum in map(sorted, strata.values()):
         holds = (k for k, (p, _) in enumerate(stratum, 1) if p <= 0.001 * k / len(stratum))
         expected.update(token for _, token in stratum[: max(holds, default=0)])
-    assert flagged == expected
+    for i, token in enumerate(tokens):
+        inside = [segment.span() for segment in segments[token] if segment[0] in expected]
+        spans = [(0, len(token))] if token in expected else inside
+        assert found[i] == [("random", 2 + start, 2 + end) for start, end in spans]
     assert len(flagged & set(keys)) >= 0.95 * len(keys)
     assert len(flagged & set(names)) <= 1
 
 
+def test_keys_are_found_inside_paths_and_behind_prefixes(spark):
+    rng = random.Random(7)
+    frames = [
+        "😀 https://example.org/services/incoming/hooks/{}/messages",
+        "production_service_account_{}",
+        "{}-daily-revenue-report-builder.",
+        "/var/lib/sessions/{0}/attachments/{0}",
+    ]
+    cases = [(frame, drawn(rng, "base62", 36)) for frame in frames for _ in range(25)]
+    texts = [frame.format(key) for frame, key in cases]
+    plain = [frame.format(identifier(rng)) for frame in frames for _ in range(100)]
+    scanned = scan_secrets(documents(spark, enumerate(texts + plain)))
+    masked = [row.redacted_text for row in scanned.orderBy("doc_id").collect()]
+    pairs = list(zip(cases, masked))
+    assert sum(key not in text for (_, key), text in pairs) >= 95
+    assert sum(text == frame.format("[SECRET]") for (frame, _), text in pairs) >= 50
+    assert sum(before != after for before, after in zip(plain, masked[len(texts) :])) <= 1
+
+
 def test_copies_do_not_move_the_thresholds(spark):
     rng = random.Random(4)
     rows = [(1, drawn(rng, "base62", 40)), (2, "DailyRevenueReportBuilderFactory2024")]
