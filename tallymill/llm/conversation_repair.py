@@ -167,6 +167,25 @@ def repair_conversations(
     return repaired.union(_edited(parts, costs, whole=False))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """Repaired conversations as a chat log again: the id, ``turn``, ``role`` and ``text``.
+
+    Turns are numbered from 0 without gaps. ``source_turn`` is the number that a turn had, and is
+    null for an inserted one. A conversation with no turn left has no rows. The parts of a long one
+    are numbered from their sizes, and are never brought together.
+    """
+    key = F.struct(column_named(repaired.columns[0])).alias("conversation")
+    parts = repaired.select(key, "part", "whole", "turns")
+    lengthy = materialize(parts.where("NOT whole"))
+    before = "sum(size(turns)) OVER (PARTITION BY conversation ORDER BY part) - size(turns)"
+    starts = Lookup.of(lengthy.select(*_KEY, "part", *named(first_no=before)))
+    placed = derive(parts.where("whole"), first_no="0L")
+    placed = placed.unionByName(starts.join(lengthy, [*_KEY, "part"]))
+    return placed.selectExpr(*_KEY, "first_no", "posexplode(turns) AS (place, t)").selectExpr(
+        "conversation.*", "first_no + place AS turn", "t.role", "t.text", "t.turn AS source_turn"
+    )
+
+
 def repair_digests(repaired: DataFrame) -> DataFrame:
     """One row per repaired conversation: its figures, its ``audit`` and ``repaired_sha256``.
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.conversation_repair import repair_conversations
+from tallymill.llm.conversation_repair import repair_conversations, repaired_turns
 from tallymill.llm.decontamination import flag_contamination
 from tallymill.llm.documents import read_texts, text_of
 from tallymill.llm.language import fit_language_model, predict_language
@@ -148,6 +148,11 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_conversations(read_texts(spark, data_dir, "conversations"))
 
 
+def repaired_chat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the conversations as repaired, one row per turn and numbered without gaps."""
+    return repaired_turns(repaired_conversations(spark, data_dir))
+
+
 def benchmark_neighbours(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the documents that match each benchmark item best, by BM25 over the whole corpus."""
     items = read_texts(spark, data_dir, "benchmark")

@@ -1,12 +1,18 @@
 """All chat turns here are made up for the tests."""
 
+import hashlib
 import itertools
 import random
 
 import pytest
 
 from tallymill.llm import jobs
-from tallymill.llm.conversation_repair import TURN_BYTES, repair_conversations, repair_digests
+from tallymill.llm.conversation_repair import (
+    TURN_BYTES,
+    repair_conversations,
+    repair_digests,
+    repaired_turns,
+)
 from tallymill.llm.edit_lattice import DONE, START, Costs, cheapest_path, plan_edits
 from tests.llm.corpus import CLASHING, sample_dir, sample_rows
 from tests.llm.plain_repair import LEGAL, reports
@@ -118,13 +124,20 @@ def test_long_conversations_are_split_and_repaired_alike(spark, as_if_huge):
     repaired = repair_conversations(chat(spark, rows), part_bytes=6 * TURN_BYTES).cache()
     assert_rows(repair_digests(repaired), reports(rows))
     parts = repaired.select("whole", "audit").collect()
+    log = repaired_turns(repaired).orderBy("turn").collect()
     repaired.unpersist()
+    for conv_id, *_, digest in reports(rows):
+        turns = [row for row in log if row.conv_id == conv_id]
+        assert [row.turn for row in turns] == list(range(len(turns)))
+        lines = "\n".join(f"{row.role}:{row.text}" for row in turns)
+        assert hashlib.sha256(lines.encode()).hexdigest() == digest
     assert {part.whole for part in parts} == {True, False}
     assert max(len(part.audit.replace("I", "")) for part in parts) <= 6
 
 
 def test_an_empty_table_and_wrong_costs(spark):
     assert repair_digests(repair_conversations(chat(spark, []))).collect() == []
+    assert repaired_turns(repair_conversations(chat(spark, []))).collect() == []
     with pytest.raises(ValueError):
         Costs(insert=0)
 
