@@ -7,6 +7,7 @@ much evidence a discovery needs; the second is a plain projection, and also runs
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.documents import let, text_of
-from tallymill.llm.randomness import battery
+from tallymill.llm.randomness import ENCODINGS, battery
 from tallymill.llm.spans import find_spans, no_spans, replace_spans
 from tallymill.operators.columns import column_named, computed_once
 
@@ -35,6 +36,10 @@ TOKEN = rf"(?<!{_SYMBOL})(?![0-9]++(?!{_SYMBOL})){_SYMBOL}{{20,}}+"
 # Words or a path joined to a key spoil its token's tests, so the segments are tested apart as well.
 SEGMENT = r"(?<![A-Za-z0-9])(?![0-9]++(?![A-Za-z]))[A-Za-z0-9]{20,}+"
 
+# Every secret but an assignment lies in a run of 20 symbols. This finds out whether a text has one
+# by leaping to the last separator within reach, and so tests few of its characters.
+_HAS_LONG_RUN = rf"(?s)^(?:.{{0,19}}[^{re.escape(ENCODINGS['mixed'])}])*+.{{20}}"
+
 # Evidence is rounded down to sixteenths, so that any number of tokens makes a small histogram.
 STEPS = 16
 _TOP_LEVEL = 10 * STEPS
@@ -77,7 +82,8 @@ def fit_thresholds(
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false-discovery rate must lie between 0 and 1")
-    found = F.regexp_extract_all(text_of(text_column), F.lit(TOKEN), 0)
+    text = text_of(text_column)
+    found = F.when(text.rlike(_HAS_LONG_RUN), F.regexp_extract_all(text, F.lit(TOKEN), 0))
     tested = F.array_append(F.regexp_extract_all("token", F.lit(SEGMENT), 0), F.col("token"))
     tokens = docs.select(F.explode(found).alias("token"))
     tokens = tokens.select(F.explode(tested).alias("token")).distinct()
@@ -121,13 +127,13 @@ def secret_spans(text: Column, thresholds: Thresholds) -> Column:
         is_long = F.length(assignment) - F.length(name) >= _MIN_VALUE
         return F.when(is_long, F.concat(name, F.lit(MASK)))
 
-    keys = find_spans(text, "access", _ACCESS_KEY, lambda _: F.lit(MASK))
-    spans = F.concat(
-        find_spans(text, "assign", _ASSIGNMENT, without_value),
-        F.when(text.contains("AKIA"), keys).otherwise(no_spans()),
+    assigned = find_spans(text, "assign", _ASSIGNMENT, without_value)
+    others = F.concat(
+        find_spans(text, "access", _ACCESS_KEY, lambda _: F.lit(MASK)),
         find_spans(text, "hex", _HEX_STRING, lambda _: F.lit(MASK)),
         _random_spans(text, thresholds),
     )
+    spans = F.concat(assigned, F.when(text.rlike(_HAS_LONG_RUN), others).otherwise(no_spans()))
 
     def placed(span: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), span.kind)

@@ -151,6 +151,7 @@ def test_known_forms_equal_python_regular_expressions(spark):
     pieces += ["abc12", "x.y-z", "AKIA", "ABCD2345", "0123abcdef00", "😀", "\n", "token=", " = "]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(1500)]
     texts += ["token=token = abcdefg", "AKIA" + "1" * 30, "secret:" + "ab" * 12, "a" * 23]
+    texts += [gap * n + "AKIA" + "1" * 16 + gap * (n % 2) for gap in " \n😀" for n in range(45)]
     found = spans_of(scan_secrets(documents(spark, enumerate(texts)), {}))
     assert found == dict(enumerate(map(known_forms, texts)))
     assert len(Counter(span[0] for spans in found.values() for span in spans)) == 3
