@@ -62,10 +62,18 @@ def prepare_scans(scans: DataFrame) -> DataFrame:
     return check_scans(scans).select("scan_id", "folder", "problem", _features().alias("features"))
 
 
-def score_scans(scans: DataFrame, network: Tensors, *keep: str) -> DataFrame:
-    """Every scan with its ``problem``, or its ten ``probabilities`` and the winning ``digit``."""
+def network_scores(network: Tensors) -> Column:
+    """The network's ten probabilities for a checked scan; null if it has a problem."""
     # Nested in one expression, both steps run in a single round trip to Python.
-    probabilities = class_probabilities(_features(), network).alias("probabilities")
+    return class_probabilities(_features(), network)
+
+
+def score_scans(scans: DataFrame, scores: Column, *keep: str) -> DataFrame:
+    """Every scan with its ``problem``, or its ten ``probabilities`` and the winning ``digit``.
+
+    ``scores`` is :func:`network_scores` or :func:`scoring.model_scores`.
+    """
+    probabilities = scores.alias("probabilities")
     scored = check_scans(scans).select("scan_id", "folder", *keep, "problem", probabilities)
     return scored.withColumn("digit", first_maximum(F.col("probabilities")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pkgutil
+from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +17,14 @@ from tallymill.operators.scan_input import ScanInput
 from tallymill.operators.scoring import Loader, ModelFiles, Predict
 from tallymill.sources.models import checked_tensors
 
+# The element types of an ONNX graph's input.
+_ONNX_TYPES = {
+    "tensor(uint8)": np.uint8,
+    "tensor(float16)": np.float16,
+    "tensor(float)": np.float32,
+    "tensor(double)": np.float64,
+}
+
 
 def load_network(files: ModelFiles) -> Predict:
     """The convolutional network, from its table of tensors."""
@@ -43,10 +52,12 @@ def load_centroids(files: ModelFiles) -> Predict:
     return predict
 
 
-def load_onnx(files: ModelFiles) -> Predict:
+def load_onnx(files: ModelFiles, logits: bool = False) -> Predict:
     """The file ``model.onnx``, as Keras and PyTorch can export it. Needs ``onnxruntime``.
 
-    Images are reshaped to the graph's input, and its first output must be the probabilities.
+    Images get the shape and element type of the graph's input. A graph that was exported for a
+    fixed number of images is run on batches of just that size. Its first output must be the
+    probabilities or, with ``logits``, their logarithms up to a constant.
     """
     import onnxruntime
 
@@ -54,10 +65,27 @@ def load_onnx(files: ModelFiles) -> Predict:
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(files.read("model.onnx"), options)
     (given,) = session.get_inputs()
-    return lambda images: session.run(None, {given.name: images.reshape(-1, *given.shape[1:])})[0]
+    if given.type not in _ONNX_TYPES:
+        raise ValueError(f"the graph takes a {given.type}, not one of {', '.join(_ONNX_TYPES)}")
+    (fixed, *shape), element = given.shape, _ONNX_TYPES[given.type]
+
+    def predict(images: np.ndarray) -> np.ndarray:
+        size = fixed if isinstance(fixed, int) else len(images)
+        values = images.round().clip(0, 255) if element is np.uint8 else images
+        filled = np.pad(values.astype(element), ((0, -len(images) % size), (0, 0)))
+        runs = [session.run(None, {given.name: run})[0] for run in filled.reshape(-1, size, *shape)]
+        scores = np.concatenate(runs).reshape(len(filled), -1)[: len(images)].astype(np.float64)
+        return network.softmax(scores) if logits else scores
+
+    return predict
 
 
-LOADERS = {"network": load_network, "centroid": load_centroids, "onnx": load_onnx}
+LOADERS = {
+    "network": load_network,
+    "centroid": load_centroids,
+    "onnx": load_onnx,
+    "onnx_logits": partial(load_onnx, logits=True),
+}
 
 
 def loader_named(name: str) -> Loader:

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -28,6 +28,7 @@ from tallymill.sources import filesystem
 from tallymill.sources.files import locate
 from tallymill.sources.outputs import Output
 
+BATCH_SIZE = 256
 # How far from 1 an image's probabilities may add up, which allows for half precision.
 _SUM_TOLERANCE = 1e-2
 
@@ -80,16 +81,15 @@ def _checked(load: Loader, folder: str) -> Predict:
     return probabilities
 
 
-def score_with_model(
-    scans: DataFrame, location: str, load: Loader, batch_size: int = 256
-) -> DataFrame:
-    """Every usable scan with its ten ``probabilities`` and winning ``digit``, without its pixels.
+def model_scores(
+    spark: SparkSession, location: str, load: Loader, batch_size: int = BATCH_SIZE
+) -> Column:
+    """The model's ten probabilities for a checked scan, also on a stream; null if it has a problem.
 
-    Nothing is shuffled. The model is first tried on a blank image, so one that cannot be loaded or
-    gives no ten probabilities is a ``ValueError`` before any scan is read. Every later batch is
-    checked too, and fails the job.
+    The model is first tried on a blank image, so one that cannot be loaded or gives no ten
+    probabilities is a ``ValueError`` before any scan is read. Every later batch is checked too, and
+    fails the job.
     """
-    spark = scans.sparkSession
     root = filesystem.qualified(spark, location)
     if not filesystem.exists(spark, f"{root}/input"):
         raise ValueError(f"{location} is not a saved model")
@@ -100,13 +100,24 @@ def score_with_model(
         batch_size=batch_size,
         input_tensor_shapes=[[expects.size]],
     )
-    blank = F.array_repeat(F.col("id").cast("float"), expects.size)
+    blank = F.array_repeat(F.lit(0).cast("float"), expects.size)
     try:
         spark.range(1, numPartitions=1).select(predict(blank)).collect()
     except PythonException as error:
         reason = str(error).strip().splitlines()[-1]
         raise ValueError(f"the model in {location} cannot be used: {reason}") from error
-    usable = digits.usable(digits.check_scans(scans))
-    scored = usable.withColumn("probabilities", predict(expects.values()))
+    # A batch has no gaps, so the blank image stands in for an unusable one.
+    return F.when(F.isnull("problem"), predict(F.coalesce(expects.values(), blank)))
+
+
+def score_with_model(
+    scans: DataFrame, location: str, load: Loader, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Every usable scan with its ten ``probabilities`` and winning ``digit``, without its pixels.
+
+    Nothing is shuffled. The model is checked as in :func:`model_scores`.
+    """
+    scores = model_scores(scans.sparkSession, location, load, batch_size)
+    scored = digits.usable(digits.check_scans(scans).withColumn("probabilities", scores))
     scored = scored.withColumn("digit", first_maximum(F.col("probabilities")))
     return scored.drop("height", "width", "channels", "pixels")

@@ -1,8 +1,9 @@
 """Jobs that train digit classifiers and apply them to scanned images.
 
 ``model`` is the path of a saved network, such as the ``model`` table of ``digit_network_train``;
-by default it is the ``digit_model`` table in ``data_dir``. With ``folder``, the scans are the
-image files under it instead of the ``digit_scans`` table.
+by default it is the ``digit_model`` table in ``data_dir``. With a ``loader``, as in
+``apply_saved_model``, it is the folder of any saved model. With ``folder``, the scans are the image
+files under it instead of the ``digit_scans`` table.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.images import first_maximum
 from tallymill.operators import classifier, digits
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import union_all
+from tallymill.operators.scan_input import samples_as_scans
 from tallymill.operators.training import train_network
-from tallymill.plans.inputs import read_scans, saved_network
+from tallymill.plans.inputs import read_scans, saved_network, saved_scores
 from tallymill.scratch import cached
 from tallymill.sources.images import decode_images, read_image_files
 from tallymill.sources.models import network_table
@@ -66,6 +69,7 @@ def classify_image_files(
     target: str | None = None,
     folder: str | None = None,
     model: str | None = None,
+    loader: str | None = None,
 ) -> DataFrame:
     """Give every image file its digit, beside its folder's count of that digit and of all digits.
 
@@ -73,9 +77,9 @@ def classify_image_files(
     scored by one task, so its pixels are neither stored nor shuffled. An undecodable file has no
     digit. Writes ``labels``, ``folder_counts`` and ``undecodable_files``.
     """
-    network = saved_network(spark, data_dir, model)
+    scores = saved_scores(spark, data_dir, model, loader)
     output = Output(spark, target, "classify_image_files")
-    scored = digits.score_scans(_image_files(spark, data_dir, folder), network, "file_path")
+    scored = digits.score_scans(_image_files(spark, data_dir, folder), scores, "file_path")
     scored = derive(scored, file_id="scan_id", confidence="array_max(probabilities)")
     labels = output.write("labels", scored["file_id", "file_path", "folder", "digit", "confidence"])
     counts = output.write_all(
@@ -102,10 +106,11 @@ def scan_scores(
     target: str | None = None,
     folder: str | None = None,
     model: str | None = None,
+    loader: str | None = None,
 ) -> DataFrame:
     """Each image's probabilities and winning digit. Writes ``scores`` and ``unusable_scans``."""
-    network = saved_network(spark, data_dir, model)
-    scored = digits.score_scans(read_scans(spark, data_dir, folder), network)
+    scores = saved_scores(spark, data_dir, model, loader)
+    scored = digits.score_scans(read_scans(spark, data_dir, folder), scores)
     return _publish(Output(spark, target, "scan_scores"), "scores", scored)["scores"].drop("folder")
 
 
@@ -115,10 +120,11 @@ def digit_folder_count(
     target: str | None = None,
     folder: str | None = None,
     model: str | None = None,
+    loader: str | None = None,
 ) -> DataFrame:
     """Count each folder's images per digit. Writes ``scores`` and ``unusable_scans``."""
-    network = saved_network(spark, data_dir, model)
-    scored = digits.score_scans(read_scans(spark, data_dir, folder), network)
+    scores = saved_scores(spark, data_dir, model, loader)
+    scored = digits.score_scans(read_scans(spark, data_dir, folder), scores)
     stored = _publish(Output(spark, target, "digit_folder_count"), "scores", scored)
     return digits.folder_counts(union_all(*stored.values()))
 
@@ -129,20 +135,25 @@ def uncertain_scans(
     folder: str | None = None,
     model: str | None = None,
     count: int = 10,
+    loader: str | None = None,
 ) -> DataFrame:
-    """Each folder's images that the network is least sure about, to be checked by eye."""
-    network = saved_network(spark, data_dir, model)
-    scored = digits.score_scans(read_scans(spark, data_dir, folder), network)
+    """Each folder's images that the model is least sure about, to be checked by eye."""
+    scores = saved_scores(spark, data_dir, model, loader)
+    scored = digits.score_scans(read_scans(spark, data_dir, folder), scores)
     return digits.least_certain(scored, count)
 
 
 def saved_model_confusion(
-    spark: SparkSession, data_dir: str, model: str | None = None
+    spark: SparkSession, data_dir: str, model: str | None = None, loader: str | None = None
 ) -> DataFrame:
-    """How the saved network labels the test split, as a ten by ten confusion table."""
-    network = saved_network(spark, data_dir, model)
-    tested = digits.usable_samples(_samples(spark, data_dir), "test")
-    return digits.confusion(digits.score_samples(tested, network))
+    """How the saved model labels the test split, as a ten by ten confusion table."""
+    samples = _samples(spark, data_dir)
+    if loader:
+        predicted = first_maximum(saved_scores(spark, data_dir, model, loader)).alias("predicted")
+        checked = digits.check_scans(samples_as_scans(samples, "test"))
+        return digits.confusion(checked.select("label", predicted))
+    tested = digits.usable_samples(samples, "test")
+    return digits.confusion(digits.score_samples(tested, saved_network(spark, data_dir, model)))
 
 
 def digit_network_train(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymill.functions.network import Tensors
-from tallymill.operators import orders, sheets
+from tallymill.operators import digits, orders, sheets
 from tallymill.operators.columns import derive
 from tallymill.operators.joins import HotGroups
+from tallymill.operators.model_kinds import loader_named
+from tallymill.operators.scoring import model_scores
 from tallymill.operators.series import SeriesSet
 from tallymill.plans.sheet_dates import dated_rows
 from tallymill.scratch import materialize
@@ -95,3 +97,14 @@ def saved_network(spark: SparkSession, data_dir: str | None, model: str | None)
     if not (model or data_dir):
         raise ValueError("give model, the path of a saved network")
     return load_network(spark, model or table_path(data_dir, "digit_model"))
+
+
+def saved_scores(
+    spark: SparkSession, data_dir: str | None, model: str | None, loader: str | None
+) -> Column:
+    """A checked scan's probabilities by the saved network or, with a ``loader``, by any model."""
+    if not loader:
+        return digits.network_scores(saved_network(spark, data_dir, model))
+    if not model:
+        raise ValueError("give model, the folder of the saved model that the loader reads")
+    return model_scores(spark, model, loader_named(loader))

@@ -47,7 +47,7 @@ def apply_saved_model(
 ) -> DataFrame:
     """Score all scans with any ``saved`` model. Writes ``scores`` and ``unusable_scans``.
 
-    ``loader`` is network, centroid, onnx, or your own as ``package.module:function``.
+    ``loader`` is network, centroid, onnx, onnx_logits, or your own as ``package.module:function``.
     """
     load, scans = loader_named(loader), _scans(spark, data_dir, folder)
     output = Output(spark, target, "apply_saved_model")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import digits
-from tallymill.plans.inputs import saved_network
+from tallymill.plans.inputs import saved_scores
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.streaming.feed import DEFAULT_BATCHES, Feed
 
@@ -17,11 +17,15 @@ def stream_digit_counts(
     folder: str | None = None,
     batches: int = DEFAULT_BATCHES,
     model: str | None = None,
+    loader: str | None = None,
 ) -> DataFrame:
-    """Classify arriving images and keep ``folder_counts`` and ``unusable_scans`` current."""
-    network = saved_network(spark, data_dir, model)
+    """Classify arriving images and keep ``folder_counts`` and ``unusable_scans`` current.
+
+    ``model`` is a saved network or, with a ``loader``, any saved model.
+    """
+    scores = saved_scores(spark, data_dir, model, loader)
     feed = Feed(spark, "digit_scans", data_dir, target, folder, batches)
-    counts = digits.folder_counts(digits.score_scans(feed.rows, network))
+    counts = digits.folder_counts(digits.score_scans(feed.rows, scores))
     table = KeyedTable(spark, feed.output.path("folder_counts"), counts.schema, ["folder", "digit"])
     feed.upsert_into(table, counts)
     feed.append_to("unusable_scans", digits.unusable(digits.check_scans(feed.rows)))

@@ -2,23 +2,27 @@ import io
 import os
 import shutil
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
 
 from tallymill.operators import classifier
 from tallymill.operators.model_kinds import load_network, loader_named
 from tallymill.operators.scan_input import ScanInput, samples_as_scans
-from tallymill.operators.scoring import save_model, score_with_model
-from tallymill.plans import saved_models
+from tallymill.operators.scoring import ModelFiles, save_model, score_with_model
+from tallymill.plans import digits, saved_models
 from tallymill.sources.tables import read_table
+from tallymill.streaming.digits import stream_digit_counts
 from tests.brute_force import digits as slow
 from tests.support import assert_rows, rows_of, table_rows, write_table, write_tree
 
 WEIGHTS = np.random.default_rng(0).normal(size=(25, 10)).astype(np.float32)
+# The numbers that ONNX gives to these element types.
+FLOAT, UINT8, FLOAT16, DOUBLE = 1, 2, 10, 11
 
 
 def softmax(scores):
@@ -103,25 +107,69 @@ def message(*fields):
     )
 
 
-def onnx_model():
-    """softmax(flatten(x) @ WEIGHTS), for images of the shape 5 x 5 x 1."""
+def onnx_model(batch=b"batch", element=FLOAT, last=b"Softmax"):
+    """last(flatten(x) @ WEIGHTS), for any or a fixed number of images of the shape 5 x 5 x 1."""
 
-    def floats(name, *sizes):
-        shape = message((1, message((2, b"batch"))), *((1, message((1, size))) for size in sizes))
-        return message((1, name), (2, message((1, message((1, 1), (2, shape))))))
+    def tensor(name, kind, *sizes):
+        first = message((1 if isinstance(batch, int) else 2, batch))
+        shape = message((1, first), *((1, message((1, size))) for size in sizes))
+        return message((1, name), (2, message((1, message((1, kind), (2, shape))))))
 
+    to_float = message((1, b"to"), (3, FLOAT), (20, 2))
     graph = message(
-        (1, message((1, b"x"), (2, b"flat"), (4, b"Flatten"))),
+        (1, message((1, b"x"), (2, b"floats"), (4, b"Cast"), (5, to_float))),
+        (1, message((1, b"floats"), (2, b"flat"), (4, b"Flatten"))),
         (1, message((1, b"flat"), (1, b"w"), (2, b"sums"), (4, b"MatMul"))),
-        (1, message((1, b"sums"), (2, b"y"), (4, b"Softmax"))),
+        (1, message((1, b"sums"), (2, b"y"), (4, last))),
         (2, b"digits"),
-        (5, message((1, 25), (1, 10), (2, 1), (8, b"w"), (9, WEIGHTS.tobytes()))),
-        (11, floats(b"x", 5, 5, 1)),
-        (12, floats(b"y", 10)),
+        (5, message((1, 25), (1, 10), (2, FLOAT), (8, b"w"), (9, WEIGHTS.tobytes()))),
+        (11, tensor(b"x", element, 5, 5, 1)),
+        (12, tensor(b"y", FLOAT, 10)),
     )
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 
+@pytest.mark.parametrize("batch", [b"batch", 1, 3, 16])
+@pytest.mark.parametrize("element", [FLOAT, UINT8, FLOAT16, DOUBLE])
+@pytest.mark.parametrize("last", [b"Softmax", b"LogSoftmax", b"Identity"])
+def test_onnx_graphs_of_any_batch_size_input_type_and_output(tmp_path, batch, element, last):
+    pytest.importorskip("onnxruntime")
+    folder = write_tree(tmp_path, [("model.onnx", onnx_model(batch, element, last))])
+    load = loader_named("onnx" if last == b"Softmax" else "onnx_logits")
+    images = np.random.default_rng(1).integers(0, 3, (7, 25)).astype(np.float32)
+    # Resizing leaves whole shades a little off, which must not cost an integer graph a step.
+    found = load(ModelFiles(LocalFileSystem(), folder))(images * np.float32(1 - 1e-7))
+    assert found == pytest.approx(np.array([softmax(row) for row in images @ WEIGHTS]), abs=1e-5)
+
+
+def test_counts_reviews_and_the_stream_take_any_model(spark, awkward_dir, tmp_path):
+    pytest.importorskip("onnxruntime")
+    saved = saved_file(spark, tmp_path, "model.onnx", onnx_model(4, last=b"Identity"))
+    own = {"model": saved, "loader": "onnx_logits"}
+    expected = list(scored(awkward_dir, 5, lambda image: softmax(image @ WEIGHTS)))
+    assert_rows(digits.scan_scores(spark, awkward_dir, **own), expected, tolerance=1e-5)
+
+    winners = {scan_id: digit for scan_id, _, digit in expected}
+    scans = table_rows(awkward_dir, "digit_scans")
+    found = Counter((folder, winners.get(scan_id)) for scan_id, folder, *_ in scans)
+    counts = {(at, n, found[at, n], found[at, None]) for at, _ in found for n in range(10)}
+    for job in (digits.digit_folder_count, stream_digit_counts):
+        assert_rows(job(spark, awkward_dir, **own).drop("folder_total"), counts)
+    doubtful = digits.uncertain_scans(spark, awkward_dir, count=len(scans), **own)
+    assert_rows(doubtful.select("scan_id", "digit"), winners.items())
+    with pytest.raises(ValueError, match="give model"):
+        digits.scan_scores(spark, awkward_dir, loader="onnx")
+
+
+@pytest.mark.tables("sf0.001")
+def test_the_network_gives_the_same_results_through_its_loader(spark, data_dir, tmp_path):
+    weights = read_table(spark, data_dir, "digit_model")
+    saved = save_model(spark, f"{tmp_path}/model", ScanInput(), weights.write.parquet)
+    for job in (digits.classify_image_files, digits.saved_model_confusion):
+        loaded = job(spark, data_dir, model=saved, loader="network")
+        assert_rows(loaded, rows_of(job(spark, data_dir)), tolerance=1e-5)
+
+
 def test_an_onnx_file_is_scored_by_the_job(spark, awkward_dir, tmp_path):
     pytest.importorskip("onnxruntime")
     saved = saved_file(spark, tmp_path, "model.onnx", onnx_model())
