@@ -22,6 +22,13 @@ _RECORD = rf'(?:[^"\r\n]+|\r(?!\n)|{_PLAIN_QUOTE}|{_QUOTED})*+'
 WELL_FORMED = rf'(?:[^"]+|{_PLAIN_QUOTE}|{_QUOTED}(?![^,\r\n]|\r(?!\n)))*+'
 
 
+def delimited(pattern: str, delimiter: str) -> str:
+    """A pattern of this module, in which every comma is a delimiter, for another delimiter."""
+    if len(delimiter) != 1 or not delimiter.isascii() or delimiter in '"\r\n':
+        raise ValueError("the delimiter must be one ASCII character, and no quote or line end")
+    return pattern if delimiter == "," else pattern.replace(",", rf"\x{ord(delimiter):02x}")
+
+
 def utf8_text(content: Column) -> Column:
     """Bytes as text without a byte-order mark; null unless they are valid UTF-8."""
     text = content.cast("string")
@@ -29,21 +36,22 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(F.when(text.startswith("﻿"), unmarked).otherwise(text))
 
 
-def is_well_formed(document: Column) -> Column:
-    """Whether every quoted field is closed and followed by a comma or a line end."""
-    return document.rlike(rf"^{WELL_FORMED}\z")
+def is_well_formed(document: Column, delimiter: str = ",") -> Column:
+    """Whether every quoted field is closed and followed by a delimiter or a line end."""
+    return document.rlike(delimited(rf"^{WELL_FORMED}\z", delimiter))
 
 
-def records(document: Column) -> Column:
+def records(document: Column, delimiter: str = ",") -> Column:
     """The records of a well-formed document after its header, without empty lines."""
     pattern = rf"\G(?:^(?:\r?\n)*+{_RECORD})?+(?:\r?\n)++(?!\z)({_RECORD})"
-    return F.regexp_extract_all(document, F.lit(pattern), 1)
+    return F.regexp_extract_all(document, F.lit(delimited(pattern, delimiter)), 1)
 
 
-def raw_fields(record: Column) -> Column:
+def raw_fields(record: Column, delimiter: str = ",") -> Column:
     """The fields of one record, still in their quotes."""
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+    field, gap = (delimited(pattern, delimiter) for pattern in (rf"\G({_FIELD}),", ","))
+    matched = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, gap))
 
 
 def unquote(field: Column) -> Column:
@@ -51,7 +59,7 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header(document: Column) -> Column:
+def header(document: Column, delimiter: str = ",") -> Column:
     """The column names: the fields of the first record."""
-    first = F.regexp_extract(document, rf"^(?:\r?\n)*+({_FIELDS})", 1)
-    return F.transform(raw_fields(first), unquote)
+    first = F.regexp_extract(document, delimited(rf"^(?:\r?\n)*+({_FIELDS})", delimiter), 1)
+    return F.transform(raw_fields(first, delimiter), unquote)

@@ -19,6 +19,7 @@ DECIMAL_MARKS = (".", ",")
 _BITS = {kind: 1 << place for place, kind in enumerate(TYPES)}
 ANY_TYPE = sum(_BITS.values())
 ONLY_TEXT = _BITS["string"]
+WITH_GAPS = ANY_TYPE - _BITS["bigint"]
 
 
 def allowed_types(field: Column, mark: Column) -> Column:
@@ -28,7 +29,7 @@ def allowed_types(field: Column, mark: Column) -> Column:
     """
     is_number = ((mark == ",") | ~field.contains(",")) & (F.abs(decimal_comma(field)) < math.inf)
     return (
-        F.when(field.isNull(), ANY_TYPE - _BITS["bigint"])
+        F.when(field.isNull(), WITH_GAPS)
         .when(whole_number(field).isNotNull(), ANY_TYPE - _BITS["boolean"])
         .when(is_number, _BITS["double"] + ONLY_TEXT)
         .when(field.rlike(r"^(?i:true|false)\z"), _BITS["boolean"] + ONLY_TEXT)

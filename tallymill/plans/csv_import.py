@@ -1,4 +1,4 @@
-"""Importing CSV files without a declared schema, and reading single ones back."""
+"""Importing CSV files without a declared schema, each by itself or all as one table."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from tallymill.sources.outputs import Output
 from tallymill.sources.tables import read_table, require_one_source, spread
 
 
+def _names(listed: str) -> list[str]:
+    return listed.split("|") if listed else []
+
+
 def _stored_sources(spark: SparkSession, data_dir: str, decimal_mark: str | None) -> DataFrame:
     files = spread(read_table(spark, data_dir, "shop_files").where("endswith(file_path, '.csv')"))
     exports = spread(read_table(spark, data_dir, "sheet_exports"))
@@ -26,21 +30,23 @@ def csv_typed_import(
     decimal_mark: str | None = None,
     text_columns: str = "phone",
     piece_bytes: int = PIECE_BYTES,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Import CSV files of any layout, giving each column the type that all its values allow.
 
     The sources are the shops' CSV files and the sheet exports in ``data_dir``, or the CSV files
     under ``folder``, which are read in pieces of ``piece_bytes``. By default only the exports may
     have a decimal comma. ``text_columns`` are separated by ``|``, and keep their leading zeros.
+    Files may be compressed with gzip, bzip2 or xz.
 
     Writes ``schemas``, ``records`` and ``unreadable_sources``, and returns one row per value.
     """
     require_one_source(data_dir, folder)
     if folder:
-        pieces = typed_csv.file_sources(spark, folder, decimal_mark or ".", piece_bytes)
+        pieces = typed_csv.file_sources(spark, folder, decimal_mark or ".", piece_bytes, delimiter)
     else:
         pieces = _stored_sources(spark, data_dir, decimal_mark)
-    typed = typed_csv.import_csv(pieces, text_columns.split("|") if text_columns else [])
+    typed = typed_csv.import_csv(pieces, _names(text_columns), delimiter)
     stored = Output(spark, target, "csv_typed_import").write_all(
         schemas=typed.schemas, records=typed.records, unreadable_sources=typed.unreadable
     )
@@ -52,3 +58,23 @@ def imported_csv(spark: SparkSession, target: str, source: str) -> DataFrame:
     output = Output(spark, target)
     records, schemas = (spark.read.parquet(output.path(name)) for name in ("records", "schemas"))
     return typed_csv.as_table(records, schemas, source).orderBy("record_no")
+
+
+def csv_table_import(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    decimal_mark: str = ".",
+    text_columns: str = "phone",
+    piece_bytes: int = PIECE_BYTES,
+    delimiter: str = ",",
+) -> DataFrame:
+    """Import the CSV files under ``folder`` as one typed table, though their headers change.
+
+    This suits the deliveries of one feed over the years. Columns are matched by name, and are null
+    for the files that lack them. Unlike ``csv_typed_import``, which has the same options, it stops
+    at an unreadable file, so the table ``records`` is always complete.
+    """
+    options = decimal_mark, _names(text_columns), piece_bytes, delimiter
+    table = typed_csv.read_csv_table(spark, folder, *options, merge_headers=True)
+    return Output(spark, target, "csv_table_import").write("records", table)

@@ -3,18 +3,26 @@
 A line may start inside a quoted field, so where records begin depends on all earlier text. Tasks
 therefore first find out, for each block of lines, how it would end in either case. Chaining those
 answers through a file gives its exact record boundaries without any task reading all of it.
+
+A compressed file can only be read from its start. One task unpacks it, a piece at a time.
 """
 
 from __future__ import annotations
 
+import bz2
 import codecs
+import gzip
 import io
+import itertools
+import lzma
 import re
+import zlib
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallymill.functions.csv_text import WELL_FORMED
+from tallymill.functions.csv_text import WELL_FORMED, delimited
 from tallymill.operators.columns import derive, named
 from tallymill.operators.joins import union_all
 from tallymill.scratch import materialize
@@ -22,7 +30,8 @@ from tallymill.sources.files import file_blocks, map_files
 
 PIECE_BYTES = 16 << 20
 
-_WELL_FORMED = re.compile(WELL_FORMED.encode())
+# How a file is unpacked, by the ending of its name.
+UNPACKERS = {"gz": gzip.open, "bz2": bz2.open, "xz": lzma.open}
 
 # Walk a file's blocks in order, noting those that start outside quotes. A file that ends inside
 # quotes is malformed however it is cut, and is cut at every block so that pieces stay small.
@@ -35,8 +44,9 @@ _CUTS = """aggregate(
     walk -> array_distinct(if(walk.quoted, blocks.first, walk.cuts)))"""
 
 
-def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
-    return not _WELL_FORMED.fullmatch(b'"' + lines if starts_quoted else lines)
+def _ends_quoted(lines: bytes, starts_quoted: bool, delimiter: str) -> bool:
+    well_formed = delimited(WELL_FORMED, delimiter).encode()
+    return not re.fullmatch(well_formed, b'"' + lines if starts_quoted else lines)
 
 
 def _line_start(file: io.BufferedReader, offset: int) -> int:
@@ -46,18 +56,18 @@ def _line_start(file: io.BufferedReader, offset: int) -> int:
     return offset - 1 + len(file.readline())
 
 
-def _header_end(file: io.BufferedReader) -> int:
+def _header_end(file: io.BufferedIOBase, delimiter: str) -> int:
     file.seek(0)
     quoted = False
     for number, line in enumerate(file):
         line = line if number else line.removeprefix(codecs.BOM_UTF8)
-        quoted = _ends_quoted(line, quoted)
+        quoted = _ends_quoted(line, quoted, delimiter)
         if not quoted and line not in (b"\n", b"\r\n"):
             return file.tell()
     return 0
 
 
-def _quote_states(raw: io.RawIOBase, block: dict) -> Iterator[dict]:
+def _quote_states(raw: io.RawIOBase, block: dict, delimiter: str) -> Iterator[dict]:
     file, start = io.BufferedReader(raw), block["start"]
     first, end = _line_start(file, start), _line_start(file, start + block["size_bytes"])
     file.seek(first)
@@ -65,19 +75,20 @@ def _quote_states(raw: io.RawIOBase, block: dict) -> Iterator[dict]:
     lines = lines if start else lines.removeprefix(codecs.BOM_UTF8)
     yield {
         "first": first,
-        "gets_quoted": _ends_quoted(lines, False),
-        "stays_quoted": _ends_quoted(lines, True),
-        "header_end": 0 if start else _header_end(file),
+        "gets_quoted": _ends_quoted(lines, False, delimiter),
+        "stays_quoted": _ends_quoted(lines, True, delimiter),
+        "header_end": 0 if start else _header_end(file, delimiter),
     }
 
 
-def _ranges(listing: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+def _ranges(listing: DataFrame, folder: str, piece_bytes: int, delimiter: str) -> DataFrame:
     """Byte ranges that hold whole records: their start as ``piece``, and ``size_bytes``."""
     files = listing.withColumnRenamed("size_bytes", "file_bytes")
     blocks = file_blocks(listing, piece_bytes)
     found = "first bigint, gets_quoted boolean, stays_quoted boolean, header_end bigint"
     in_order = "sort_array(collect_list(struct(first, start, gets_quoted, stays_quoted)))"
-    scanned = map_files(blocks, folder, _quote_states, found).groupBy(*files.columns)
+    states = partial(_quote_states, delimiter=delimiter)
+    scanned = map_files(blocks, folder, states, found).groupBy(*files.columns)
     scanned = scanned.agg(*named(blocks=in_order, header_end="max(header_end)"))
     is_usable = "cut = 0 OR cut >= header_end AND cut < file_bytes"
     sized = "struct(cut AS piece, coalesce(get(cuts, i + 1), file_bytes) - cut AS size_bytes)"
@@ -92,13 +103,16 @@ def _read(file: io.RawIOBase, piece: dict) -> Iterator[dict]:
     yield {"content": header + file.read(piece["size_bytes"])}
 
 
-def csv_ranges(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def csv_ranges(
+    listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES, delimiter: str = ","
+) -> DataFrame:
     """Where the pieces of the listed files lie, so that a job can choose which ones to read."""
     ranges = derive(listing.where(f"size_bytes <= {piece_bytes}"), piece="0L", header_end="0L")
     longer = listing.where(f"size_bytes > {piece_bytes}")
     if longer.isEmpty():
         return ranges
-    return union_all(ranges, materialize(_ranges(longer, folder, piece_bytes).drop("file_bytes")))
+    cut = _ranges(longer, folder, piece_bytes, delimiter)
+    return union_all(ranges, materialize(cut.drop("file_bytes")))
 
 
 def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
@@ -106,11 +120,63 @@ def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     return map_files(ranges, folder, _read, "content binary")
 
 
-def read_csv_pieces(listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_csv_pieces(
+    listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES, delimiter: str = ","
+) -> DataFrame:
     """The listed files as rows of ``content``, with ``piece`` ascending from 0 within a file.
 
     The pieces' records, in order, are the file's. The file is well-formed UTF-8 exactly if all its
     pieces are.
     """
-    contents = read_ranges(csv_ranges(listing, folder, piece_bytes), folder)
+    contents = read_ranges(csv_ranges(listing, folder, piece_bytes, delimiter), folder)
     return contents.drop("size_bytes", "header_end")
+
+
+def _stream_cuts(file: io.BufferedIOBase, piece_bytes: int, delimiter: str) -> list[int]:
+    """Where the file's pieces end, by the rule of ``_CUTS``."""
+    quoted, every, outside_quotes = False, [], []
+    while lines := file.read(piece_bytes) + file.readline():
+        lines = lines if every else lines.removeprefix(codecs.BOM_UTF8)
+        quoted = _ends_quoted(lines, quoted, delimiter)
+        every.append(file.tell())
+        if not quoted:
+            outside_quotes.append(file.tell())
+    return every if quoted else outside_quotes
+
+
+def _is_damage(error: Exception) -> bool:
+    """Whether the bytes are at fault. If the storage is, the task must fail and be tried again."""
+    corrupt = (EOFError, gzip.BadGzipFile, zlib.error, lzma.LZMAError)
+    return isinstance(error, corrupt) or error.args == ("Invalid data stream",)
+
+
+def _unpacked(raw: io.RawIOBase, listed: dict, piece_bytes: int, delimiter: str) -> Iterator[dict]:
+    # Finding the cuts first means that no text is held while a quote stays open.
+    with UNPACKERS[listed["file_path"].rpartition(".")[2]](io.BufferedReader(raw, 1 << 20)) as file:
+        try:
+            cuts = _stream_cuts(file, piece_bytes, delimiter)
+        except Exception as error:
+            if not _is_damage(error):
+                raise
+            yield {"piece": 0, "content": None}
+            return
+        header_end = _header_end(file, delimiter)
+        ends, header = [cut for cut in cuts if cut >= header_end] or [0], b""
+        file.seek(0)
+        for start, end in itertools.pairwise([0, *ends]):
+            content = header + file.read(end - start)
+            header = content[:header_end]
+            yield {"piece": start, "content": content}
+
+
+def unpack_csv_pieces(
+    listing: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES, delimiter: str = ","
+) -> DataFrame:
+    """Like :func:`read_csv_pieces`, for files whose names end in one of ``UNPACKERS``.
+
+    The pieces are dealt out afresh, so that many tasks parse one file. A file that cannot be
+    unpacked to its end is a single piece with null ``content``.
+    """
+    unpacked = partial(_unpacked, piece_bytes=piece_bytes, delimiter=delimiter)
+    pieces = map_files(listing, folder, unpacked, "piece bigint, content binary", batch_rows=1)
+    return pieces.drop("size_bytes").hint("rebalance", "file_path", "piece")

@@ -8,6 +8,7 @@ through PyArrow, which knows shared mounts, S3, GCS, Azure and HDFS.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import uuid
@@ -127,10 +128,12 @@ def map_files(
     folder: str,
     read: Callable[[io.RawIOBase, dict], Iterable[dict]],
     columns: str,
+    batch_rows: int = 10_000,
 ) -> DataFrame:
     """Open each listed file in a task, and extend its row by every set of ``columns`` read from it.
 
-    ``read`` gets the file and its row. A file may be listed once for each of its parts.
+    ``read`` gets the file and its row. A file may be listed once for each of its parts. A task
+    holds at most ``batch_rows`` of the sets at a time.
     """
     root = qualified(listing.sparkSession, folder)
     added = StructType.fromDDL(columns)
@@ -141,10 +144,11 @@ def map_files(
         for batch in batches:
             for place, row in enumerate(batch.to_pylist()):
                 with StoredFile(filesystem, posixpath.join(base, row["file_path"])) as file:
-                    found = pa.RecordBatch.from_pylist(list(read(file, row)), added_schema)
-                listed = batch.take(pa.repeat(place, len(found)))
-                names = listed.column_names + found.column_names
-                yield pa.record_batch(listed.columns + found.columns, names=names)
+                    for sets in itertools.batched(read(file, row), batch_rows):
+                        found = pa.RecordBatch.from_pylist(list(sets), added_schema)
+                        listed = batch.take(pa.repeat(place, len(found)))
+                        names = listed.column_names + found.column_names
+                        yield pa.record_batch(listed.columns + found.columns, names=names)
 
     return share_out(listing).mapInArrow(extend, StructType([*listing.schema, *added]))
 

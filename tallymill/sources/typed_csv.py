@@ -2,7 +2,8 @@
 
 Spark's own inference wants one header for all files, and one task per file once a field may hold a
 line break. Here every source has its own columns, and is read in pieces by any number of tasks.
-Only a few bits per piece and column are shuffled; the records stay where they are.
+Only a few bits per piece and column are shuffled; the records of uncompressed files stay where
+they are.
 """
 
 from __future__ import annotations
@@ -19,11 +20,18 @@ from tallymill.functions.text import null_if_token
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.joins import Lookup, union_all
 from tallymill.scratch import materialize
-from tallymill.sources.csv_pieces import PIECE_BYTES, read_csv_pieces
+from tallymill.sources.csv_pieces import PIECE_BYTES, UNPACKERS, read_csv_pieces, unpack_csv_pieces
 from tallymill.sources.files import list_files, visible
 
 # As many fields as the header has.
 _PADDED = "if(size(raw) = width, raw, slice(raw, 1, width) || array_repeat('', width - size(raw)))"
+# A header's names, each with the number of equal ones before it.
+_LABELS = """transform(header, (name, i) ->
+    (i - size(array_remove(slice(header, 1, i), name))) || ':' || name)"""
+_COMPRESSED = rf"\.csv\.(?:{'|'.join(UNPACKERS)})\z"
+
+# The most columns that the headers of one table's files may add up to.
+MAX_COLUMNS = 10_000
 
 
 class TypedCsv(NamedTuple):
@@ -42,11 +50,21 @@ def whole_sources(rows: DataFrame, source: str, content: str, decimal_mark: str)
 
 
 def file_sources(
-    spark: SparkSession, folder: str, decimal_mark: str = ".", piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    folder: str,
+    decimal_mark: str = ".",
+    piece_bytes: int = PIECE_BYTES,
+    delimiter: str = ",",
 ) -> DataFrame:
-    """The pieces of all ``.csv`` files under ``folder``, with their relative paths as sources."""
-    listing = visible(list_files(spark, folder)).where("endswith(file_path, '.csv')")
-    pieces = read_csv_pieces(listing.drop("modified_at"), folder, piece_bytes)
+    """The pieces of all CSV files under ``folder``, with their relative paths as sources.
+
+    Their names end in ``.csv``, ``.csv.gz``, ``.csv.bz2`` or ``.csv.xz``.
+    """
+    listing = visible(list_files(spark, folder)).drop("modified_at")
+    plain = listing.where("endswith(file_path, '.csv')")
+    pieces = read_csv_pieces(plain, folder, piece_bytes, delimiter)
+    if not (compressed := listing.where(F.col("file_path").rlike(_COMPRESSED))).isEmpty():
+        pieces = union_all(pieces, unpack_csv_pieces(compressed, folder, piece_bytes, delimiter))
     return _with_mark(pieces.selectExpr("file_path AS source", "piece", "content"), decimal_mark)
 
 
@@ -56,44 +74,51 @@ def _with_mark(pieces: DataFrame, decimal_mark: str) -> DataFrame:
     return pieces.withColumn("mark", F.lit(decimal_mark))
 
 
-def _split(pieces: DataFrame) -> DataFrame:
+def _split(pieces: DataFrame, delimiter: str) -> DataFrame:
     text = F.col("text")
     problem = (
-        F.when(text.isNull(), "not UTF-8")
+        F.when(F.isnull("content"), "cannot be unpacked")
+        .when(text.isNull(), "not UTF-8")
         .when(text.rlike(r"^(?:\r?\n)*+\z"), "no header")
-        .when(~csv_text.is_well_formed(text), "malformed quoting")
+        .when(~csv_text.is_well_formed(text, delimiter), "malformed quoting")
     )
     texts = computed_once(pieces, "text", csv_text.utf8_text(F.col("content")))
-    texts = texts.withColumns({"problem": problem, "header": csv_text.header(text)})
-    split = texts.withColumn("records", csv_text.records(text)).drop("content", "text")
+    texts = texts.withColumns({"problem": problem, "header": csv_text.header(text, delimiter)})
+    split = texts.withColumn("records", csv_text.records(text, delimiter)).drop("content", "text")
     return materialize(derive(split, record_count="bigint(size(records))"))
 
 
-def _fields(split: DataFrame, *keep: str) -> DataFrame:
+def _fields(split: DataFrame, delimiter: str, *keep: str) -> DataFrame:
     """One row per record, with its ``place`` in the piece and its ``raw`` fields."""
     records = split.selectExpr(
         "source", "mark", *keep, "size(header) AS width", "posexplode(records) AS (place, record)"
     )
-    return records.withColumn("raw", csv_text.raw_fields(F.col("record"))).drop("record")
+    return records.withColumn("raw", csv_text.raw_fields(F.col("record"), delimiter)).drop("record")
 
 
 def _value(raw: Column) -> Column:
     return null_if_token(csv_text.unquote(raw))
 
 
-def _schemas(split: DataFrame, text_columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """The columns of each value of ``keys``. One without records has the narrowest type."""
-    fields = _fields(split).selectExpr(*keys, "mark", f"posexplode({_PADDED}) AS (column_no, raw)")
+def _allowed(split: DataFrame, text_columns: Sequence[str], delimiter: str) -> DataFrame:
+    """The types ``allowed`` in each source's columns, and whether the source ``has_records``."""
+    fields = _fields(split, delimiter)
+    fields = fields.selectExpr("source", "mark", f"posexplode({_PADDED}) AS (column_no, raw)")
     fields = fields.withColumn("field", _value(F.col("raw")))
     found = fields.withColumn("allowed", csv_types.allowed_types(F.col("field"), F.col("mark")))
-    headers = split.where("piece = 0").selectExpr(*keys, "posexplode(header) AS (column_no, name)")
+    headers = split.where("piece = 0")
+    headers = headers.selectExpr("source", "posexplode(header) AS (column_no, name)")
     declared = F.when(F.col("name").isin(list(text_columns)), csv_types.ONLY_TEXT)
     headers = headers.withColumn("allowed", declared.otherwise(csv_types.ANY_TYPE))
-    column = [*keys, "column_no"]
-    found = found.groupBy(*column).agg(*named(allowed="bit_and(allowed)"))
-    column_type = csv_types.narrowest_type(F.bit_and("allowed")).alias("column_type")
-    merged = union_all(headers, found).groupBy(*column)
-    return merged.agg(*named(column_name="max(name)"), column_type)
+    found = found.groupBy("source", "column_no").agg(*named(allowed="bit_and(allowed)"))
+    merged = union_all(headers, found).groupBy("source", "column_no")
+    return merged.agg(
+        *named(column_name="max(name)", allowed="bit_and(allowed)", has_records="any(name IS NULL)")
+    )
+
+
+def _column_type() -> Column:
+    return csv_types.narrowest_type(F.col("allowed")).alias("column_type")
 
 
 def _starts(split: DataFrame) -> DataFrame:
@@ -102,10 +127,9 @@ def _starts(split: DataFrame) -> DataFrame:
     return split.selectExpr("source", "piece", f"{through} - record_count AS first_no")
 
 
-def _records(split: DataFrame, placed: DataFrame, *keep: str) -> DataFrame:
-    """Number the records of the pieces for which ``placed`` has a ``first_no``."""
-    rows = _fields(Lookup.of(placed).join(split, ["source", "piece"]), "first_no", *keep)
-    return derive(rows, record_no="first_no + place")
+def _records(placed: DataFrame, delimiter: str, *keep: str) -> DataFrame:
+    """Number the records of pieces that have their ``first_no``."""
+    return derive(_fields(placed, delimiter, "first_no", *keep), record_no="first_no + place")
 
 
 def _columns(schemas: DataFrame) -> DataFrame:
@@ -113,20 +137,24 @@ def _columns(schemas: DataFrame) -> DataFrame:
     return schemas.groupBy("source").agg(*named(columns=listed))
 
 
-def import_csv(pieces: DataFrame, text_columns: Sequence[str] = ()) -> TypedCsv:
+def import_csv(
+    pieces: DataFrame, text_columns: Sequence[str] = (), delimiter: str = ","
+) -> TypedCsv:
     """Infer each source's types from its whole columns, and type its records.
 
     A source's first record is its header. Blank lines and surplus fields are passed over, and
     missing fields and null tokens are null. ``text_columns`` stay text whatever they hold. A source
     with any piece that is not well-formed UTF-8 is unreadable as a whole.
     """
-    split = _split(pieces)
+    split = _split(pieces, delimiter)
     faults = split.where("problem IS NOT NULL").groupBy("source")
     unreadable = Lookup.of(faults.agg(*named(problem="max(problem)")))
     readable = unreadable.join(split, ["source"], "left_anti")
-    schemas = materialize(_schemas(readable, text_columns, ["source"]))
+    allowed = _allowed(readable, text_columns, delimiter)
+    schemas = materialize(allowed.select("source", "column_no", "column_name", _column_type()))
     types = _columns(schemas).selectExpr("source", "columns.column_type AS types")
-    records = _records(split, _starts(split).join(types, "source"), "types")
+    starts = Lookup.of(_starts(split).join(types, "source"))
+    records = _records(starts.join(split, ["source", "piece"]), delimiter, "types")
     values = F.transform(F.expr(_PADDED), _value)
     cells = F.zip_with(values, "types", csv_types.typed_value).alias("cells")
     return TypedCsv(schemas, records.select("source", "record_no", cells), unreadable.rows)
@@ -165,27 +193,53 @@ def as_table(records: DataFrame, schemas: DataFrame, source: str) -> DataFrame:
     return _widened(records.where(its_rows), schema, stored, "record_no")
 
 
+def _table_schema(split: DataFrame, allowed: DataFrame) -> list[Row]:
+    """The columns of all sources, matched by ``label`` and in order of their first appearance."""
+    sources = split.where("record_count > 0").select("source").distinct().count()
+    copy = "row_number() OVER (PARTITION BY source, column_name ORDER BY column_no) - 1"
+    labelled = derive(allowed, label=f"({copy}) || ':' || column_name")
+    present = f"if(count_if(has_records) = {sources}, {csv_types.ANY_TYPE}, {csv_types.WITH_GAPS})"
+    merged = labelled.groupBy("label", "column_name").agg(
+        *named(first="min(struct(source, column_no))", allowed=f"bit_and(allowed) & {present}")
+    )
+    found = merged.orderBy("first").select("label", "column_name", _column_type())
+    if len(columns := found.take(MAX_COLUMNS + 1)) > MAX_COLUMNS:
+        raise ValueError(f"the files have over {MAX_COLUMNS} different columns: import them apart")
+    return [Row(column_no=number, **column.asDict()) for number, column in enumerate(columns)]
+
+
 def read_csv_table(
     spark: SparkSession,
     folder: str,
     decimal_mark: str = ".",
     text_columns: Sequence[str] = (),
     piece_bytes: int = PIECE_BYTES,
+    delimiter: str = ",",
+    merge_headers: bool = False,
 ) -> DataFrame:
     """The CSV files under ``folder`` as one typed table, with ``file_path`` and ``record_no``.
 
     The rules are those of :func:`import_csv`, but a column's type has to suit all files. They must
     all be readable and have the same header. Only the columns that a query uses are converted.
+
+    With ``merge_headers``, files may add, drop and reorder columns. These are matched by name, and
+    a repeated name by its turn. A file that lacks a column has nulls in it, like any other gap.
     """
-    split = _split(file_sources(spark, folder, decimal_mark, piece_bytes))
+    split = _split(file_sources(spark, folder, decimal_mark, piece_bytes, delimiter), delimiter)
     if fault := split.where("problem IS NOT NULL").select("source", "problem").first():
         raise ValueError(": ".join(fault))
-    if len(headers := split.select("header").distinct().take(2)) > 1:
+    if not merge_headers and len(headers := split.select("header").distinct().take(2)) > 1:
         raise ValueError(f"the files have different headers: {[row.header for row in headers]}")
+    schema = _table_schema(split, _allowed(split, text_columns, delimiter))
+
+    # Where a piece has each of the table's columns, or -1, is worked out once for all its records.
+    labels = F.lit([column.label for column in schema]).cast("array<string>")
+    places = F.transform(labels, lambda label: (F.array_position("labels", label) - 1).cast("int"))
+    pieces = Lookup.of(_starts(split)).join(split, ["source", "piece"])
+    pieces = computed_once(computed_once(pieces, "labels", _LABELS), "places", places)
 
-    def typed(place: int, kind: str) -> Column:
-        return csv_types.converted(_value(F.get("raw", place)), kind)
+    def typed(column_no: int, kind: str) -> Column:
+        return csv_types.converted(_value(F.get("raw", F.col("places")[column_no])), kind)
 
-    schema = _schemas(split, text_columns, []).collect()
-    records = _records(split, _starts(split)).withColumnRenamed("source", "file_path")
+    records = _records(pieces, delimiter, "places").withColumnRenamed("source", "file_path")
     return _widened(records, schema, typed, "file_path", "record_no")

@@ -1,13 +1,21 @@
+import bz2
 import csv
+import gzip
 import io
+import lzma
 import math
+import random
 import re
 
+import pandas as pd
 import pytest
 
 from tallymill.functions.csv_types import TYPES
 from tallymill.functions.text import NULL_TOKENS
-from tallymill.plans.csv_import import csv_typed_import, imported_csv
+from tallymill.plans.csv_import import csv_table_import, csv_typed_import, imported_csv
+from tallymill.sources import typed_csv
+from tallymill.sources.csv_pieces import unpack_csv_pieces
+from tallymill.sources.files import list_files
 from tallymill.sources.typed_csv import read_csv_table
 from tests.support import assert_rows, rows_of, table_rows, write_tree
 from tests.test_plans import plan_of
@@ -35,11 +43,11 @@ def typed_column(name, fields, comma):
     return kind, [None if field is None else convert(field) for field in fields]
 
 
-def read_source(content, comma):
+def read_source(content, comma, delimiter=","):
     """The name, type and values of each column; None if the source is unreadable."""
     try:
         lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-        header, *records = filter(None, csv.reader(lines, strict=True))
+        header, *records = filter(None, csv.reader(lines, delimiter=delimiter, strict=True))
     except (ValueError, csv.Error):
         return None
     padded = (record + [""] * len(header) for record in records)
@@ -116,3 +124,66 @@ def test_files_of_one_layout_are_read_as_one_table(spark, tmp_path):
     for content, reason in [(b"other\n1", "different headers"), (b'"', "c.csv: malformed")]:
         with pytest.raises(ValueError, match=reason):
             read_csv_table(spark, write_tree(tmp_path, [("c.csv", content)]))
+
+
+PACKERS = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".xz": lzma.compress}
+
+
+@pytest.mark.parametrize(("delimiter", "piece_bytes"), [(";", 300), ("|", 10**6)])
+def test_compressed_files_with_any_delimiter(spark, tmp_path, delimiter, piece_bytes):
+    plain = [(path, text.replace(b",", delimiter.encode())) for path, text in made_up_files()]
+    commas = "name, first;price\n" + 'a,"b;1,5\n"c;\n""d";2\n' * 40
+    plain += [("commas.csv", commas.replace(";", delimiter).encode()), ("nothing.csv", b"")]
+    files = [(path + end, pack(raw), raw) for path, raw in plain for end, pack in PACKERS.items()]
+    sources = {path: read_source(text, True, delimiter) for path, _, text in files}
+    assert sources["commas.csv"][1] == ("price", "double", [1.5, 2.0] * 40)
+
+    # These archives are damaged on purpose.
+    long = plain[0][1]
+    damaged = [(f"short.csv{end}", pack(long)[:-9]) for end, pack in PACKERS.items() if end]
+    damaged += [(f"misnamed.csv{end}", long) for end in PACKERS if end]
+    folder, target = write_tree(tmp_path / "in", files + damaged), f"{tmp_path}/out"
+    cells = csv_typed_import(spark, None, target, folder, ",", "phone", piece_bytes, delimiter)
+    check_import(spark, cells, target, sources | {path: None for path, _ in damaged})
+    listed = spark.read.parquet(f"{target}/unreadable_sources").where("problem LIKE '%unpacked'")
+    assert_rows(listed.select("source"), [(path,) for path, _ in damaged])
+
+
+def test_unpacked_pieces_stay_small_even_behind_an_open_quote(spark, tmp_path):
+    lines = b"1,2\n" * 5000
+    members = gzip.compress(b"a,b\n" + lines[:1001]) + gzip.compress(lines[1001:])
+    files = [("members.csv.gz", members), ("open.csv.gz", gzip.compress(b'a,b\n"' + lines))]
+    folder = write_tree(tmp_path, files)
+    pieces = unpack_csv_pieces(list_files(spark, folder), folder, 500).orderBy("piece").collect()
+    assert max(len(piece.content) for piece in pieces) < 510
+    assert b"".join(p.content[4:] for p in pieces if p.file_path == "members.csv.gz") == lines
+
+
+def test_changing_headers_are_merged_as_pandas_concatenates_them(spark, tmp_path):
+    rng = random.Random(3)
+    fields = {"id": "{}", "count": "{}", "price": "{}.5", "note": '"n,{}"', "late": "{}"}
+    headers = [["id", "count", "note"], ["price", "id"], ["late", "note", "count", "price", "id"]]
+    files = []
+    for year, names in enumerate(headers, 2020):
+        records = ([fields[name].format(rng.randrange(99)) for name in names] for _ in range(50))
+        files.append((f"{year}.csv", "\n".join(map(",".join, [names, *records])).encode()))
+    frames = {path: pd.read_csv(io.BytesIO(content)) for path, content in files}
+    expected = pd.concat(frames, names=["file_path", "record_no"]).reset_index()
+
+    table = csv_table_import(spark, write_tree(tmp_path, files), piece_bytes=200)
+    in_order = table.orderBy("file_path", "record_no").toPandas()
+    pd.testing.assert_frame_equal(in_order.fillna({"note": ""}), expected.fillna({"note": ""}))
+
+
+def test_merging_repeated_names_and_files_without_records(spark, tmp_path, monkeypatch):
+    assert read_csv_table(spark, str(tmp_path)).columns == ["file_path", "record_no"]
+    files = [("a.csv", b"x,n,x\n1,2,a,surplus"), ("b.csv", b"n,x\n3,4"), ("c.csv", b"new\n")]
+    folder = write_tree(tmp_path, files)
+    table = read_csv_table(spark, folder, merge_headers=True).drop("file_path", "record_no")
+    assert table.dtypes == [("x", "bigint"), ("n", "bigint"), ("x.1", "string"), ("new", "double")]
+    assert_rows(table, [(1, 2, "a", None), (4, 3, None, None)])
+    monkeypatch.setattr(typed_csv, "MAX_COLUMNS", 3)
+    with pytest.raises(ValueError, match="over 3 different columns"):
+        read_csv_table(spark, folder, merge_headers=True)
+    with pytest.raises(ValueError, match="one ASCII character"):
+        read_csv_table(spark, folder, delimiter='"')
