@@ -7,7 +7,8 @@ spoil the sheet.
 
 Dates are numeric, with a four-digit year and perhaps ``hh:mm:ss``. With ``free_form`` they may be
 written as spreadsheets show them: ``Mon, 4th of March 2024``, ``04-Mar-24``, ``3/4/24 2:15 PM``,
-``20240304`` or ``2024-03-04T10:15:00.5``. A two-digit year never comes first.
+``20240304`` or ``2024-03-04T10:15:00.5``. A two-digit year never comes first. A time may name its
+zone, as in ``10:15Z`` or ``10:15 +02:00``; the clock is kept as written, so no row changes its day.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tallymill.operators.joins import Lookup
 
 # The orders of year, month and day. Of those that fit equally many cells, the first is taken.
 LAYOUTS = ("YMD", "MDY", "DMY")
+# What is counted per sheet. The counts of a sheet's parts add up to those of the whole.
+COUNTS = (*LAYOUTS, "dated_rows")
 
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _NUMERIC_DATE = rf"^[0-9]{{1,4}}([-/.])[0-9]{{1,2}}\1[0-9]{{1,4}}(?: {_TIME})?\z"
@@ -31,7 +34,9 @@ _WEEKDAY = r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+[.,\h]++)?"
 _PART = r"([0-9]{1,4}+|[a-z]{3,9}+)(?:(?<=[0-9])(?:st|nd|rd|th)(?:\h++of)?)?"
 _GAP = r"(?:[-/.,\h]++|(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9]))"
 _CLOCK = r"([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9](?:\.[0-9]{1,6})?))?(?:\h*+([ap])\.?m\.?)?"
-_FREE_DATE = rf"(?i)^\h*+{_WEEKDAY}{_GAP.join([_PART] * 3)}(?:(?:T|,?\h++){_CLOCK})?\h*+\z"
+_OFFSET = "[+-](?:[01]?[0-9]|2[0-3])(?::?[0-5][0-9])?"
+_ZONE = rf"(?:\h*+(?:Z|(?:UTC|GMT)(?:{_OFFSET})?|{_OFFSET}))?"
+_FREE_DATE = rf"(?i)^\h*+{_WEEKDAY}{_GAP.join([_PART] * 3)}(?:(?:T|,?\h++){_CLOCK}{_ZONE})?\h*+\z"
 _COMPACT_DATE = r"^\h*+([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])"
 
 
@@ -76,16 +81,23 @@ def _read_as(layout: str) -> Column:
     return F.when(in_range & (F.length(month) <= 2) & (F.length(day) <= 2), moment)
 
 
-def infer_layouts(rows: DataFrame, sheet: Sequence[str], free_form: bool = False) -> DataFrame:
-    """Each sheet's ``layout`` of ``date_text``, and how many of its ``dated_rows`` fit it.
+def count_fits(rows: DataFrame, sheet: Sequence[str], free_form: bool = False) -> DataFrame:
+    """Each sheet's ``COUNTS``: how many ``date_text`` cells fit each layout, or are filled.
 
-    A sheet is ``ambiguous`` if another layout fits as many. If no cell fits any, the layout is
-    null. Tasks count for themselves, so however long a sheet is, four numbers each are shuffled.
+    Tasks count for themselves, so however long a sheet is, four numbers each are shuffled.
     """
     read = _read_freely if free_form else _read_as
-    fits = F.array(*(F.count(read(layout)) for layout in LAYOUTS)).alias("fits")
+    fits = (F.count(read(layout)).alias(layout) for layout in LAYOUTS)
     sheets = _with_fields(rows.select(*sheet, "date_text"), free_form).groupBy(*sheet)
-    counted = sheets.agg(fits, *named(dated_rows="count_if(date_text != '')"))
+    return sheets.agg(*fits, *named(dated_rows="count_if(date_text != '')"))
+
+
+def choose_layouts(counts: DataFrame, sheet: Sequence[str]) -> DataFrame:
+    """Each sheet's ``layout`` by its ``COUNTS``, and how many of its ``dated_rows`` fit it.
+
+    A sheet is ``ambiguous`` if another layout fits as many. If no cell fits any, it has no layout.
+    """
+    counted = counts.withColumn("fits", F.array(*LAYOUTS))
     most = F.array_max("fits")
     layout = F.element_at(F.lit(list(LAYOUTS)), F.array_position("fits", most).cast("int"))
     is_tied = F.size(F.array_remove("fits", most)) < len(LAYOUTS) - 1
@@ -98,6 +110,18 @@ def infer_layouts(rows: DataFrame, sheet: Sequence[str], free_form: bool = False
     )
 
 
+def infer_layouts(rows: DataFrame, sheet: Sequence[str], free_form: bool = False) -> DataFrame:
+    """:func:`choose_layouts` for sheets that are given whole."""
+    return choose_layouts(count_fits(rows, sheet, free_form), sheet)
+
+
+def with_layouts(rows: DataFrame, layouts: DataFrame, sheet: Sequence[str]) -> DataFrame:
+    """Add the ``layout`` and ``ambiguous`` of each row's sheet, also where that is null."""
+    key = F.struct(*sheet).alias("_sheet")
+    chosen = Lookup.measured(layouts.select(key, "layout", "ambiguous"))
+    return chosen.join(rows.select("*", key), ["_sheet"], "left").drop("_sheet")
+
+
 def read_dates(
     rows: DataFrame, layouts: DataFrame, sheet: Sequence[str], free_form: bool = False
 ) -> DataFrame:
@@ -105,12 +129,10 @@ def read_dates(
 
     A cell is read by its sheet's layout alone, and gives null if it does not fit that.
     """
-    key = F.struct(*sheet).alias("_sheet")
-    chosen = Lookup.measured(layouts.select(key, "layout", "ambiguous"))
-    joined = _with_fields(chosen.join(rows.select("*", key), ["_sheet"], "left"), free_form)
+    joined = _with_fields(with_layouts(rows, layouts, sheet), free_form)
     read = _read_freely if free_form else _read_as
     readings = (F.when(F.col("layout") == layout, read(layout)) for layout in LAYOUTS)
-    return joined.withColumn("measured_at", F.coalesce(*readings)).drop("_sheet", "_fields")
+    return joined.withColumn("measured_at", F.coalesce(*readings)).drop("_fields")
 
 
 def misfits(dated: DataFrame) -> DataFrame:

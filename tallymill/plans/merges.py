@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import catalog, customers, orders, upserts
 from tallymill.operators.sheets import TOTAL
+from tallymill.plans.sheet_dates import dated_rows
 from tallymill.scratch import cached, materialize
 from tallymill.sources import exports
 from tallymill.sources.dumps import parse_dumps
@@ -114,11 +115,15 @@ def catalog_upsert(
     return books.read().selectExpr("book_id", *catalog.BOOK_FIELDS, action)
 
 
-def sheet_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sheet_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, date_layouts: str | None = None
+) -> DataFrame:
     """Bring the stored table ``points`` up to each tab's newest readable export.
 
     A new table starts from the export before the newest. Returns the points that were added,
     changed or removed. Unreadable exports change nothing and go to ``unreadable_exports``.
+    ``date_layouts`` is a list separated by ``|``, or ``infer``. Layouts are inferred per export, so
+    a tab that merely changes the way it writes its dates has no changed points.
     """
     output = Output(spark, target, "sheet_refresh")
     table = upserts.point_table(spark, output.path("points"))
@@ -127,7 +132,8 @@ def sheet_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     recent = materialize(exports.newest_exports(checked, count=2))
     for place in (1,) if table.versions() else (2, 1):
         chosen = recent.where(f"place = {place}")
-        tabs, points = chosen.select("tab_id"), exports.export_points(chosen)
+        rows = dated_rows(output, exports.export_rows(chosen), "tab_id", date_layouts)
+        tabs, points = chosen.select("tab_id"), exports.tab_points(rows)
         readings = points.where(f"series != '{TOTAL}'")
         changes = upserts.replace_points(table, tabs, readings, table.next_version())
     return changes.selectExpr(

@@ -89,10 +89,6 @@ def tab_points(rows: DataFrame) -> DataFrame:
     return points.select("tab_id", "series", "point_no", "export_id", "measured_at", "value")
 
 
-def export_points(readable: DataFrame) -> DataFrame:
-    return tab_points(export_rows(readable))
-
-
 def stored_tabs(exports: DataFrame) -> Tabs:
     """The tabs of a table that has each export as one value."""
     checked = check_exports(exports)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.moments import MOMENTS_TYPE, merged_moments, moments_of, standard_score
-from tallymill.operators import sheets
+from tallymill.operators import date_layouts, sheets
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.detectors import MovingAverage, ZScore, exceeds
 from tallymill.operators.groups import Groups, per_group
 from tallymill.operators.joins import HotGroups, Lookup, join_on, skew_join, union_all
 from tallymill.operators.ranking import top_rows
 from tallymill.operators.series import estimated_statistics
+from tallymill.operators.upserts import add_to_totals
 from tallymill.plans.inputs import POINT, SERIES
 from tallymill.scratch import cached, materialize
 from tallymill.sources.keyed_table import KeyedTable, hashed
@@ -25,6 +26,50 @@ _POINT_KEY = "sheet_id bigint, series string, row_id bigint"
 _BY_SHEET = hashed("sheet_id")
 
 
+def stream_sheet_dates(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    target: str | None = None,
+    folder: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    free_form: bool = False,
+) -> DataFrame:
+    """Date arriving rows by their sheet's layout so far, and correct them when the layout turns.
+
+    A day-first sheet passes for month-first until its first day above 12 arrives. ``fits`` keeps
+    four counts per sheet, so no earlier row is needed to decide. Only the sheets whose layout a
+    batch changes are read back from ``dates``, and only rows whose date changes are written again.
+    In whatever order the rows arrive, the result is that of ``infer_sheet_dates``.
+    """
+    feed, sheet = Feed(spark, "mine_rows", data_dir, target, folder, batches), ["sheet_id"]
+    counts = ", ".join(f"{name} bigint" for name in (*sheet, *date_layouts.COUNTS))
+    fits = KeyedTable(spark, feed.output.path("fits"), counts, sheet, partition_by=_BY_SHEET)
+    dates = KeyedTable(
+        spark,
+        feed.output.path("dates"),
+        "row_id bigint, sheet_id bigint, date_text string, measured_at timestamp_ntz",
+        [*sheet, "row_id"],
+        partition_by=_BY_SHEET,
+    )
+
+    def update(rows: DataFrame, batch_id: int) -> None:
+        added = materialize(date_layouts.count_fits(rows, sheet, free_form))
+        known = fits.read(matching=added.select(*sheet), before=batch_id)
+        before = date_layouts.choose_layouts(known, sheet)
+        now = date_layouts.choose_layouts(add_to_totals(fits, added, batch_id), sheet)
+        turned = materialize(join_on(before, now, [*sheet, "layout"], "left_anti").select(*sheet))
+        earlier = dates.read(matching=turned, before=batch_id)
+        both = union_all(rows, earlier.withColumnRenamed("measured_at", "stored"))
+        dated = date_layouts.read_dates(both, now, sheet, free_form)
+        dates.commit(dated.where("version IS NULL OR NOT measured_at <=> stored"), batch_id)
+
+    feed.for_each_batch(feed.rows.select("row_id", *sheet, "date_text"), update)
+    feed.run()
+    layouts = feed.output.write("layouts", date_layouts.choose_layouts(fits.read(), sheet))
+    dated = date_layouts.with_layouts(dates.read(), layouts, sheet)
+    return dated.select("row_id", *sheet, "layout", "ambiguous", "measured_at")
+
+
 def stream_series_statistics(
     spark: SparkSession,
     data_dir: str | None = None,

@@ -1,10 +1,11 @@
 from datetime import datetime, timedelta
 
 from tallymill.operators.joins import BROADCAST_BYTES
-from tallymill.plans import series
+from tallymill.plans import merges, series
 from tallymill.plans.sheet_archive import import_sheets
 from tallymill.plans.sheet_dates import infer_sheet_dates
 from tallymill.plans.sheet_dates_sql import INFERRED_SHEET_DATES
+from tallymill.streaming.series import stream_sheet_dates
 from tests.conftest import settings
 from tests.support import assert_matches_sql, assert_rows, write_table, write_tree
 
@@ -63,7 +64,8 @@ WORDINGS = {
 NO_FREE_DATES = [
     "3/4/2024 13:00 pm", "3/4/2024 0:15 am", "3/4/2024 24:00", "30 Feb 2024", "4 Marsh 2024",
     "March 2024", "Mar Apr 2024", "4 2024 Mar", "3/4/202", "003/4/2024", "20241304", "202403041",
-    "2024-03-04T10:15:00Z", "4 Mar 1677", "about 3/4/2024", "1," * 100_000, "", None,
+    "2024-03-04T10:15+24:00", "2024-03-04 Z", "4 Mar 1677", "about 3/4/2024", "1," * 100_000, "",
+    None,
 ]
 
 
@@ -90,3 +92,35 @@ def test_series_take_inferred_dates_and_list_the_misfits(spark, tmp_path):
     days = [APRIL_3, datetime(2024, 4, 25), datetime(2024, 4, 26), None]
     assert_rows(points.select("row_id", "measured_at"), enumerate(days))
     assert_rows(spark.read.parquet(f"{target}/unreadable_cells"), [(3, 1, "Date", "4/27/2024")])
+
+
+def test_a_time_with_a_zone_keeps_its_clock(spark, tmp_path):
+    zones = ["Z", "+02:00", "-0530", " +14", " UTC", " GMT-3", "", " gmt+05:45"]
+    texts = [at + zone for at in ("2024-03-04T00:15", "2024/3/4 12:15 AM") for zone in zones]
+    rows = [(n, 1, text, [], MARCH_4) for n, text in enumerate(texts)]
+    rows += [(-1, 2, "Mon, 04 Mar 2024 00:15:00 +0100", [], MARCH_4)]
+    dated = infer_sheet_dates(spark, write_table(tmp_path, "mine_rows", rows), free_form=True)
+    assert_rows(dated.select("measured_at"), [(datetime(2024, 3, 4, 0, 15),)] * len(rows))
+
+
+def test_a_stream_corrects_only_the_rows_whose_date_a_new_layout_changes(spark, tmp_path):
+    def land(batch, cells):
+        rows = [(n, sheet, text, [], MARCH_4) for n, (sheet, text) in enumerate(cells, 10 * batch)]
+        folder = write_table(tmp_path / "in", "mine_rows", rows, f"batch-{batch}")
+        dated = stream_sheet_dates(spark, target=f"{tmp_path}/out", folder=folder)
+        return {row.row_id: row[2:] for row in dated.collect()}
+
+    first = land(0, [(None, "3/4/2024"), (None, "4/4/2024"), (1, "3/4/2024"), (2, "soon")])
+    assert (first[0], first[2], first[3]) == (*[("MDY", True, MARCH_4)] * 2, (None, False, None))
+    second = land(1, [(None, "25/4/2024"), (1, "3/25/2024"), (2, "2024-03-04")])
+    assert (second[0], second[2]) == (("DMY", False, APRIL_3), ("MDY", False, MARCH_4))
+    (written,) = tmp_path.glob("out/dates/*/batch=1")
+    assert_rows(spark.read.parquet(str(written)).select("row_id"), zip([0, 10, 11, 12]))
+
+
+def test_a_refresh_sees_through_a_change_of_layout(spark, tmp_path):
+    old = "Date,Pit\n3/4/2024,1\n3/25/2024,2\n"
+    new = "Date,Pit\n04.03.24,1\n25.03.24,2\n03.04.24,3\n"
+    tables = write_table(tmp_path, "sheet_exports", [(1, 7, old, MARCH_4), (2, 7, new, APRIL_3)])
+    changes = merges.sheet_refresh(spark, tables, date_layouts="infer")
+    assert_rows(changes, [(7, "Pit", 2, "added", None, 3.0, None, APRIL_3)])
