@@ -1,4 +1,4 @@
-"""Rules that any table can be declared to keep, and counting the rows that break them."""
+"""Rules that any table can be declared to keep, and finding the rows that break them."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tallymill.operators.columns import column_named
+from tallymill.operators.columns import column_named, named
+from tallymill.operators.joins import Lookup
+from tallymill.scratch import materialize
 
 
 class RowRule(ABC):
@@ -70,21 +72,118 @@ class Check(RowRule):
         return ~F.expr(self.condition)
 
 
+def _parts(columns: Sequence[str]) -> list[Column]:
+    return [column_named(name).alias(f"part_{n}") for n, name in enumerate(columns)]
+
+
+def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each full key. Each task counts its own rows before the shuffle."""
+    return rows.where(~NotNull(columns).is_broken(rows)).groupBy(*_parts(columns)).count()
+
+
+class KeyRule(ABC):
+    """A rule on the values of ``columns`` that can only be judged by looking at other rows."""
+
+    columns: Sequence[str]
+
+    @abstractmethod
+    def is_broken(self, rows: DataFrame) -> Column:
+        """True for the rows that break the rule whatever the others hold."""
+
+    @abstractmethod
+    def further_violations(self, rows: DataFrame) -> int:
+        """Count the other rows that break it. Only the rule's columns are read."""
+
+
+@dataclass(frozen=True)
+class Key(KeyRule):
+    """The columns identify a row: none is null, and no two rows agree in all of them.
+
+    Of the rows that share a key, all but one break the rule.
+    """
+
+    columns: Sequence[str]
+
+    def is_broken(self, rows):
+        return NotNull(self.columns).is_broken(rows)
+
+    def further_violations(self, rows):
+        return _counted(rows, self.columns).selectExpr("nvl(sum(count - 1), 0)").first()[0]
+
+
 @dataclass(frozen=True)
-class Key:
-    """The columns identify a row: none is null, and no two rows agree in all of them."""
+class References(KeyRule):
+    """A foreign key: some row of ``parent`` has the columns' values in its ``parent_columns``.
+
+    These have the same names by default, and need not be unique. As in a database, a row with a
+    null in any of the columns passes.
+    """
 
     columns: Sequence[str]
+    parent: DataFrame
+    parent_columns: Sequence[str] = ()
+
+    def __post_init__(self):
+        if len(self.parent_columns) not in (0, len(self.columns)):
+            raise ValueError(f"{list(self.columns)} cannot refer to {list(self.parent_columns)}")
 
-    def repeats(self, rows: DataFrame) -> int:
-        """Count all but one of the rows that share each full key.
+    def is_broken(self, rows):
+        return F.lit(False)
+
+    def unknown(self, keys: DataFrame) -> DataFrame:
+        """Those of the distinct keys that the parent lacks. Neither side has a key twice."""
+        known = self.parent.select(*_parts(self.parent_columns or self.columns)).distinct()
+        return keys.join(known, known.columns, "left_anti")
 
-        Only the key columns are read, and each task counts its own rows before the shuffle.
-        """
-        complete = rows.where(~NotNull(self.columns).is_broken(rows))
-        parts = (column_named(name).alias(str(n)) for n, name in enumerate(self.columns))
-        return complete.groupBy(*parts).count().selectExpr("nvl(sum(count - 1), 0)").first()[0]
+    def further_violations(self, rows):
+        orphans = self.unknown(_counted(rows, self.columns))
+        return orphans.selectExpr("nvl(sum(count), 0)").first()[0]
 
 
 # A table's rules, by the names under which they are reported.
-Rules = Mapping[str, RowRule | Key]
+Rules = Mapping[str, RowRule | KeyRule]
+
+
+def _marked(judged: DataFrame, name: str, is_broken: Column) -> DataFrame:
+    added = F.when(is_broken, F.array_append("broken_rules", name))
+    return judged.withColumn("broken_rules", added.otherwise(F.col("broken_rules"))).drop("found")
+
+
+def judge_rows(rows: DataFrame, rules: Rules, order_by: Sequence[str] = ()) -> DataFrame:
+    """Each whole ``row`` beside the sorted names of its ``broken_rules``, which may be none.
+
+    Keys are judged last, one after the other. Of the rows that share one and have broken no rule so
+    far, the lowest in ``order_by`` is sound, so a faulty row never displaces a sound one. Nulls
+    come first, a hash of the content settles ties, and of exact copies just one is sound.
+
+    The input is computed once. Only keys are shuffled, after each task has reduced its own, unless
+    the offending ones are too many to broadcast; a frequent key is then joined apart.
+    """
+    keys = {name: f"key_{n}" for n, name in enumerate(rules) if isinstance(rules[name], KeyRule)}
+
+    def full_key(columns: Sequence[str]) -> Column:
+        return F.when(~NotNull(columns).is_broken(rows), F.struct(*_parts(columns)))
+
+    by_itself = F.array(*(F.when(rule.is_broken(rows), name) for name, rule in rules.items()))
+    tie_breaks = named(digest="xxhash64(to_json(struct(*)))", copy="monotonically_increasing_id()")
+    judged = materialize(
+        rows.select(
+            F.struct("*").alias("row"),
+            F.array_compact(by_itself).cast("array<string>").alias("broken_rules"),
+            F.struct(*_parts(order_by), *tie_breaks).alias("rank"),
+            *(full_key(rules[name].columns).alias(key) for name, key in keys.items()),
+        )
+    )
+    for name in sorted(keys, key=lambda name: isinstance(rules[name], Key)):
+        rule, key = rules[name], keys[name]
+        keyed, is_sound = judged.where(F.isnotnull(key)), F.size("broken_rules") == 0
+        if isinstance(rule, References):
+            unknown = rule.unknown(keyed.select(f"{key}.*").distinct())
+            offending = unknown.selectExpr(f"struct(*) AS {key}", "true AS found")
+            is_broken = F.col("found")
+        else:
+            groups = keyed.where(is_sound).groupBy(key)
+            offending = groups.agg(*named(found="if(count(*) > 1, min(rank), NULL)")).dropna()
+            is_broken = is_sound & (F.col("rank") != F.col("found"))
+        judged = _marked(Lookup.of(offending).join(judged, [key], "left"), name, is_broken)
+    return judged.select("row", F.sort_array("broken_rules").alias("broken_rules"))

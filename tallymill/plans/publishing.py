@@ -9,10 +9,10 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.constraints import Check, IntegerRange, Key, NotNull, Rules
-from tallymill.sources.checked_tables import Audit, publish_checked
+from tallymill.operators.constraints import Check, IntegerRange, Key, NotNull, References, Rules
+from tallymill.sources.checked_tables import Audit, publish_checked, publish_sound
 from tallymill.sources.outputs import Output, concurrently
-from tallymill.sources.tables import table_path
+from tallymill.sources.tables import read_table, table_path
 
 DECLARED_RULES = {
     "shop_orders": {
@@ -53,7 +53,9 @@ def _report(spark: SparkSession, audits: Mapping[str, Audit]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(lines, _REPORT)))
 
 
-def _parsed_rules(key: str, not_null: str, ranges: str, check: str) -> Rules:
+def _parsed_rules(
+    spark: SparkSession, key: str, not_null: str, ranges: str, check: str, references: str
+) -> Rules:
     rules = {}
     if key:
         rules["key"] = Key(key.split(","))
@@ -65,6 +67,11 @@ def _parsed_rules(key: str, not_null: str, ranges: str, check: str) -> Rules:
         rules[f"range {declared}"] = IntegerRange(parts[1], int(parts[2]), int(parts[3]))
     if check:
         rules["check"] = Check(check)
+    for declared in filter(None, references.split("|")):
+        if not (parts := re.fullmatch(r"([^=]+)=(.+?)(?:\(([^()]+)\))?", declared)):
+            raise ValueError(f"a reference is written like user_id=/data/users(id), not {declared}")
+        parent, theirs = spark.read.parquet(parts[2]), parts[3].split(",") if parts[3] else ()
+        rules[f"reference {declared}"] = References(parts[1].split(","), parent, theirs)
     if not rules:
         raise ValueError("declare at least one rule")
     return rules
@@ -78,14 +85,43 @@ def publish_table(
     not_null: str = "",
     ranges: str = "",
     check: str = "",
+    references: str = "",
+    quarantine: float | None = None,
+    order_by: str = "",
 ) -> DataFrame:
     """Publish any Parquet table ``source`` as the new table ``target`` if it keeps its rules.
 
     ``key`` and ``not_null`` list columns with commas. So does ``ranges``, each written like
-    ``quantity=1..9999``. ``check`` is a SQL condition. Returns the violations of each rule.
+    ``quantity=1..9999``. ``check`` is a SQL condition. ``references`` are foreign keys separated by
+    ``|``, each like ``shop,user_id=/data/users(shop,id)``. Returns the violations of each rule.
+
+    With ``quarantine``, up to that share of the rows may break a rule. ``target`` then holds two
+    tables, the sound ``rows`` and the ``quarantine``, and the lowest in ``order_by`` keeps a key.
+    """
+    rows = spark.read.parquet(source)
+    rules = _parsed_rules(spark, key, not_null, ranges, check, references)
+    if quarantine is None:
+        return _report(spark, {source: publish_checked(rows, rules, target)})
+    order = order_by.split(",") if order_by else ()
+    return _report(spark, {source: publish_sound(rows, rules, target, order, quarantine)})
+
+
+def sound_orders_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the raw orders that keep their rules and name a known account and a listed book.
+
+    Of an order that was delivered again, the first delivery stays. Creates ``shop_orders`` with the
+    tables ``rows`` and ``quarantine``, and returns the quarantined orders with their broken rules.
     """
-    rules = _parsed_rules(key, not_null, ranges, check)
-    return _report(spark, {source: publish_checked(spark.read.parquet(source), rules, target)})
+    rules = DECLARED_RULES["shop_orders"] | {
+        "known_user": References(["dataset", "user_id"], read_table(spark, data_dir, "shop_users")),
+        "known_book": References(["dataset", "book_id"], read_table(spark, data_dir, "shop_books")),
+    }
+    path = Output(spark, target, "sound_orders_publish").path("shop_orders")
+    publish_sound(read_table(spark, data_dir, "shop_orders"), rules, path, ["received_at"])
+    rejected = spark.read.parquet(f"{path}/quarantine")
+    return rejected.select("row.order_id", "row.dataset", "row.received_at", "broken_rules")
 
 
 def checked_table_publish(

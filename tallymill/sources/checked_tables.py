@@ -1,15 +1,17 @@
-"""Publishing a table only if it keeps its declared rules."""
+"""Publishing under declared rules: a whole table or nothing, or else just its sound rows."""
 
 from __future__ import annotations
 
 import posixpath
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.constraints import Key, NotNull, Rules
+from tallymill.operators.constraints import KeyRule, Rules, judge_rows
 from tallymill.sources import filesystem
+from tallymill.sources.outputs import Output
 
 
 class Audit(NamedTuple):
@@ -25,18 +27,24 @@ def _write_and_count(rows: DataFrame, rules: Rules, staging: str) -> Audit:
 
     So the input is computed once, and what is judged is exactly what would be published.
     """
-    by_row = [NotNull(rule.columns) if isinstance(rule, Key) else rule for rule in rules.values()]
-    counts = (F.count_if(rule.is_broken(rows)).alias(str(n)) for n, rule in enumerate(by_row))
+    broken = (rule.is_broken(rows) for rule in rules.values())
+    counts = (F.count_if(condition).alias(str(n)) for n, condition in enumerate(broken))
     observation = Observation()
     rows.observe(observation, F.count("*").alias("rows"), *counts).write.parquet(staging)
     observed, staged = observation.get, rows.sparkSession.read.schema(rows.schema).parquet(staging)
     violations = {name: observed[str(n)] for n, name in enumerate(rules)}
     for name, rule in rules.items():
-        if isinstance(rule, Key):
-            violations[name] += rule.repeats(staged)
+        if isinstance(rule, KeyRule):
+            violations[name] += rule.further_violations(staged)
     return Audit(observed["rows"], violations)
 
 
+def _staging_for(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    if filesystem.exists(spark, path):
+        raise FileExistsError(f"{path} already exists and will not be overwritten")
+    return filesystem.temporary_folder(spark, posixpath.dirname(filesystem.qualified(spark, path)))
+
+
 def publish_checked(rows: DataFrame, rules: Rules, path: str) -> Audit:
     """Create the Parquet table ``path`` from all the rows, unchanged, unless one breaks a rule.
 
@@ -45,12 +53,41 @@ def publish_checked(rows: DataFrame, rules: Rules, path: str) -> Audit:
     An existing table is never overwritten.
     """
     spark = rows.sparkSession
-    if filesystem.exists(spark, path):
-        raise FileExistsError(f"{path} already exists and will not be overwritten")
-    parent = posixpath.dirname(filesystem.qualified(spark, path))
-    with filesystem.temporary_folder(spark, parent) as folder:
+    with _staging_for(spark, path) as folder:
         audit = _write_and_count(rows, rules, f"{folder}/rows")
         if any(audit.violations.values()):
             return audit
         filesystem.rename(spark, f"{folder}/rows", path)
     return audit._replace(published_rows=spark.read.schema(rows.schema).parquet(path).count())
+
+
+def publish_sound(
+    rows: DataFrame,
+    rules: Rules,
+    path: str,
+    order_by: Sequence[str] = (),
+    max_rejected: float = 1.0,
+) -> Audit:
+    """Create the folder ``path`` with the sound ``rows``, unchanged, and the ``quarantine``.
+
+    Every input row goes to one of the two tables, as :func:`constraints.judge_rows` decides, and
+    ``rows`` then keeps all the rules. If more than the share ``max_rejected`` would be quarantined,
+    the delivery as a whole is taken to be broken. Both tables appear at once or not at all, as in
+    :func:`publish_checked`.
+    """
+    if not 0 <= max_rejected <= 1:
+        raise ValueError("max_rejected is a share from 0 to 1")
+    spark = rows.sparkSession
+    with _staging_for(spark, path) as folder:
+        judged, is_sound = judge_rows(rows, rules, order_by), F.size("broken_rules") == 0
+        staging = Output(spark, f"{folder}/tables")
+        sound, quarantine = staging.write_all(
+            rows=judged.where(is_sound).select("row.*"), quarantine=judged.where(~is_sound)
+        ).values()
+        counts = (F.count_if(F.array_contains("broken_rules", name)) for name in rules)
+        kept, (rejected, *violations) = sound.count(), quarantine.agg(F.count("*"), *counts).first()
+        audit = Audit(kept + rejected, dict(zip(rules, violations)))
+        if rejected > max_rejected * audit.input_rows:
+            return audit
+        filesystem.rename(spark, staging.folder, path)
+    return audit._replace(published_rows=kept)

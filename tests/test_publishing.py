@@ -1,10 +1,14 @@
+import random
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tallymill.operators.constraints import Check, IntegerRange, Key, NotNull
-from tallymill.plans.publishing import checked_table_publish, publish_table
-from tallymill.plans.publishing_sql import RULE_VIOLATIONS
-from tallymill.sources.checked_tables import publish_checked
+from tallymill.operators.constraints import Check, IntegerRange, Key, NotNull, References
+from tallymill.operators.joins import BROADCAST_BYTES
+from tallymill.plans.publishing import checked_table_publish, publish_table, sound_orders_publish
+from tallymill.plans.publishing_sql import QUARANTINED_ORDERS, RULE_VIOLATIONS
+from tallymill.sources.checked_tables import publish_checked, publish_sound
+from tests.conftest import settings
 from tests.support import assert_matches_sql, assert_rows, rows_of, table_rows, write_table
 
 
@@ -91,3 +95,62 @@ def test_rules_can_be_given_as_options(spark, tmp_path):
     for options in ({}, {"ranges": "size=1"}, {"ranges": "size=2..1"}):
         with pytest.raises(ValueError):
             publish_table(spark, source, f"{tmp_path}/other", **options)
+
+
+def test_every_order_is_published_or_quarantined(spark, data_dir, tmp_path):
+    rejected = sound_orders_publish(spark, data_dir, str(tmp_path))
+    assert_matches_sql(rejected, data_dir, QUARANTINED_ORDERS)
+    sound = spark.read.parquet(f"{tmp_path}/shop_orders/rows")
+    rest = spark.read.parquet(f"{tmp_path}/shop_orders/quarantine")
+    assert_rows(sound.union(rest.select("row.*")), table_rows(data_dir, "shop_orders"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_quarantine_equals_plain_python(spark, tmp_path, tiny_tasks, broadcast_bytes):
+    rng = random.Random(2)
+
+    def skewed(values):
+        return rng.choice([None, 7, 7, 7, 7, *rng.sample(range(values), 7)])
+
+    given = [(skewed(150), skewed(12), rng.randrange(12), rank) for rank in range(400)]
+    given += given[:60]
+    sound, rejected, taken = [], [], set()
+    for row in sorted(given, key=lambda row: row[3]):
+        key, parent, size, _ = row
+        tests = {"key": key is None, "parent": parent not in (None, *range(7)), "size": size > 9}
+        broken = [name for name, fails in tests.items() if fails] or ["key"] * (key in taken)
+        if broken:
+            rejected.append((*row, broken))
+        else:
+            sound.append(row)
+            taken.add(key)
+
+    rows = spark.createDataFrame(given[::-1], "`a.b` int, found int, broken_rules int, rank int")
+    parents = spark.range(100).selectExpr("nullif(id % 8, 7) AS id")
+    rules = {
+        "key": Key(["a.b"]),
+        "size": IntegerRange("broken_rules", 0, 9),
+        "parent": References(["found"], parents, ["id"]),
+    }
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        audit = publish_sound(rows, rules, f"{tmp_path}/table", ["rank"])
+    counts = {name: sum(name in row[-1] for row in rejected) for name in rules}
+    assert audit == (len(given), counts, len(sound))
+    assert_rows(spark.read.parquet(f"{tmp_path}/table/rows"), sound)
+    quarantine = spark.read.parquet(f"{tmp_path}/table/quarantine")
+    assert_rows(quarantine.select("row.*", "broken_rules"), rejected)
+    refused = publish_checked(rows, {"parent": rules["parent"]}, f"{tmp_path}/whole")
+    assert refused == (len(given), {"parent": counts["parent"]}, None)
+
+
+def test_a_delivery_with_too_many_faults_is_refused_whole(spark, tmp_path):
+    source, users, out = f"{tmp_path}/source", f"{tmp_path}/users", tmp_path / "out"
+    spark.range(10).selectExpr("id AS user_id", "map(id, id) AS extra").write.parquet(source)
+    spark.range(7).write.parquet(users)
+    for share, published, names in [(0.2, None, []), (0.3, 7, ["table"])]:
+        options = {"references": f"user_id={users}(id)", "quarantine": share}
+        report = publish_table(spark, source, f"{out}/table", **options)
+        assert_rows(report.select("violations", "published_rows"), [(3, published)])
+        assert names_in(out) == names
+    nothing = publish_sound(spark.range(0), {"key": Key(["id"])}, f"{out}/empty", max_rejected=0)
+    assert nothing == (0, {"key": 0}, 0)
