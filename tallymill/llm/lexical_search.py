@@ -2,6 +2,7 @@
 
 A score is the inner product of a query's term weights and a document's impacts. Neither texts nor
 postings are shuffled: the queries go to the documents, and each task returns only its best.
+The documents are searched in growing waves, each of which knows the best scores of those before.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _FOLDED = np.frombuffer(
 _SLICE_BYTES = 2 << 20
 # A task indexes this many coordinates at a time.
 _SHARE_ENTRIES = 2 << 20
+# By this factor each wave multiplies the documents that have been searched.
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -120,8 +124,25 @@ def _weighted(asked: Vectors, counted: DataFrame, documents: int, bm25: Bm25) ->
     return Vectors(asked.offsets, terms, weights[terms])
 
 
+def _waves(stored: DataFrame, first_files: int) -> Iterator[DataFrame]:
+    """A stored table in growing parts. Each is a random draw of files, and opens only those."""
+    files = max(1, len(stored.inputFiles()))
+    lot, start, end = F.pmod(F.xxhash64("_metadata.file_name"), files), 0, first_files
+    while start < files:
+        yield stored.where((lot >= start) & (lot < end))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _floors(best: DataFrame, queries: int, count: int) -> np.ndarray:
+    """Each query's score to beat: the last of its list if that is full."""
+    floors, last = np.ones(queries, np.int64), best.where(F.col("place") == count)
+    reached = last.select("query", "score").toArrow()
+    floors[reached["query"].to_numpy()] = reached["score"].to_numpy()
+    return floors
+
+
 def _search_block(
-    texts: DataFrame, block: DataFrame, count: int, bm25: Bm25, bucket_rows: int
+    texts: DataFrame, block: DataFrame, count: int, bm25: Bm25, bucket_rows: int, first_wave: int
 ) -> DataFrame:
     items = block.select("item", "text").toArrow()
     item_ids = items["item"].combine_chunks()
@@ -132,8 +153,8 @@ def _search_block(
     asked = _counted(owners, words.indices.to_numpy(), len(items))
     queries = _weighted(asked, counted, documents, bm25)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searcher = Searcher(queries, count, bucket_rows)
+    def search(floors: np.ndarray | int, batches: Iterator) -> Iterator[pa.RecordBatch]:
+        searcher = Searcher(queries, count, bucket_rows, floors)
         for share in _shares(batches):
             share = share.take(pc.array_sort_indices(share["id"], null_placement="at_start"))
             lists = (pc.list_flatten(share[name]).to_numpy() for name in ("terms", "counts"))
@@ -145,8 +166,17 @@ def _search_block(
 
     schema = block.select("item").schema.add(texts.schema["id"])
     schema = schema.add("query", "long").add("score", "long").toNullable()
-    hits = counted.where("size(terms) > 0").mapInArrow(search, schema)
-    return top_rows(hits, ["query"], [F.desc("score"), "id"], count)
+
+    def leaders(wave: DataFrame, floors: np.ndarray | int, *earlier: DataFrame) -> DataFrame:
+        hits = wave.where("size(terms) > 0").mapInArrow(partial(search, floors), schema)
+        rivals = union_all(hits, *earlier).drop("place")
+        return materialize(top_rows(rivals, ["query"], [F.desc("score"), "id"], count))
+
+    first, *later = _waves(counted, first_wave)
+    best = leaders(first, 1)
+    for wave in later:
+        best = leaders(wave, _floors(best, len(items), count), best)
+    return best
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -170,6 +200,7 @@ def rank_documents(
     text_column: str = "text",
     bucket_rows: int = 1024,
     block_bytes: int = 4 << 20,
+    first_wave: int | None = None,
 ) -> DataFrame:
     """The best ``count`` documents per query ``(item_id, text)``: ``item_id, rank, id, score``.
 
@@ -179,7 +210,10 @@ def rank_documents(
     list, and scores the rest in integers. The result is that of scoring everything.
 
     Queries are sent to the tasks in blocks of about ``block_bytes``, and each block takes one pass
-    over the texts. Neither size changes the result.
+    over the texts. About ``first_wave`` partitions are searched first, by default one per core, and
+    the rest in ever larger waves. A task of these returns only hits that reach a query's list so
+    far, so the hits grow with the number of waves and not with that of the tasks, unless they tie.
+    None of the sizes changes the result.
 
     Only scores above 0 are listed, so a null, empty or unmatched query has no rows. Documents
     without a term are left out of the statistics too. Ties go to the lower id, null first. Repeated
@@ -187,14 +221,15 @@ def rank_documents(
     with one id each get their list. Texts of any length are read whole, other columns are ignored,
     and either table may be empty.
     """
-    if min(count, bucket_rows, block_bytes) < 1:
-        raise ValueError("count, bucket_rows and block_bytes must be positive")
+    first_wave = first_wave or docs.sparkSession.sparkContext.defaultParallelism
+    if min(count, bucket_rows, block_bytes, first_wave) < 1:
+        raise ValueError("count, bucket_rows, block_bytes and first_wave must be positive")
     bound_python_batches(docs.sparkSession)
     texts = docs.select(column_named(id_column).alias("id"), text_of(text_column).alias("text"))
     items = queries.select(F.col("item_id").alias("item"), text_of("text").alias("text")).distinct()
-    # Storing a block's few results frees its queries before the next block is fetched.
+    # A block's few results are stored, which frees its queries before the next block is fetched.
     ranked = (
-        materialize(_search_block(texts, block, count, bm25, bucket_rows))
+        _search_block(texts, block, count, bm25, bucket_rows, first_wave)
         for block in _blocks(items, block_bytes)
     )
     found = union_all(*ranked).select("item", "place", "id", "score")

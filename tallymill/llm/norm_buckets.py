@@ -108,13 +108,16 @@ class Searcher:
     """Searches one share of documents after another, remembering each query's score to beat.
 
     Each query's terms should ascend in weight. ``work`` counts the pairs of a query and a document
-    that were ``pruned`` with their bucket, ``filtered`` inside it, or ``scored``.
+    that were ``pruned`` with their bucket, ``filtered`` inside it, or ``scored``. ``floors`` are
+    scores that ``count`` other documents are known to reach, so that no lower hit is of use.
     """
 
-    def __init__(self, queries: Vectors, count: int, bucket_rows: int):
+    def __init__(
+        self, queries: Vectors, count: int, bucket_rows: int, floors: np.ndarray | int = 1
+    ):
         self.queries, self.count, self.bucket_rows = queries, count, bucket_rows
         self.norms, self.sizes = queries.norms(), queries.sizes
-        self.floors = np.ones(len(self.norms), np.int64)
+        self.floors = np.full(len(self.norms), floors, np.int64)
         self.work = Counter()
 
     def search(self, documents: Vectors) -> np.ndarray:

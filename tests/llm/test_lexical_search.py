@@ -65,6 +65,20 @@ def test_pruning_loses_nothing(seed):
     assert searcher.work["pruned"] > searcher.work["filtered"] > searcher.work["scored"] / 2
 
 
+def test_known_floors_spare_later_tasks_most_of_their_hits():
+    rng = np.random.default_rng(1)
+    docs = rng.integers(1, 1000, (8000, 12)) * (rng.random((8000, 12)) < 0.3)
+    asked = rng.integers(1, 30, (15, 12))
+    floors = np.sort(asked @ docs[:1000].T)[:, -10]
+    hits = 0
+    for share in np.split(docs[1000:], 70):
+        found = Searcher(sparse(asked), 10, 8, floors).search(sparse(share))
+        alone = Searcher(sparse(asked), 10, 8).search(sparse(share))
+        assert found.tolist() == alone[alone[:, 2] >= floors[alone[:, 0]]].tolist()
+        hits += len(found)
+    assert hits < 70 * 15 * 10 / 5
+
+
 def test_a_bound_that_is_met_exactly_keeps_the_tie():
     docs = np.array([[3, 3, 3, 0], [9, 0, 0, 5], [0, 9, 0, 7]])
     found = Searcher(sparse(np.array([[1, 1, 1, 0]])), 1, bucket_rows=1).search(sparse(docs))
@@ -103,6 +117,13 @@ def test_blocks_buckets_and_partitions_change_nothing(spark):
     assert_rows(ranked, score_everything(docs, items, 3, 12, 75))
 
 
+def test_later_waves_still_win_their_ties(spark):
+    docs, items = odd_tables()
+    table = documents(spark, docs).repartition(12)
+    ranked = rank_documents(table, queries(spark, items), count=2, first_wave=1)
+    assert_rows(ranked, score_everything(docs, items, 2))
+
+
 @pytest.mark.parametrize(
     ("docs", "items"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, None)])]
 )
