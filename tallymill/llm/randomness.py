@@ -37,6 +37,8 @@ ENCODINGS = {
     "mixed": _UPPER + _LOWER + _DIGITS + "+/-_",
 }
 _SYMBOLS = ENCODINGS["mixed"]
+# Characters with consecutive codes, which stand for the values of an alphabet's symbols.
+_CODES = "".join(chr(ord("0") + value) for value in range(len(_SYMBOLS)))
 
 # Two ways to sort symbols into classes whose runs are counted, and how often the class changes from
 # one character to the next in ordinary text: at most, and at least.
@@ -98,19 +100,17 @@ def _serial_correlation(token: Column, n: Column, encoding: Column) -> Column:
     """The correlation of neighbouring values, about the mean and variance of an even draw."""
     k = encoding.symbols
 
-    def step(raw: Column, walk: Column, place: Column) -> Column:
-        symbol = F.substring(raw, place, 1).cast("string")
-        return let(
-            F.instr(encoding.alphabet, symbol) - (k + 1) / 2,
-            lambda value: F.array(value, walk[1] + walk[0] * value),
-        )
+    def summed(raw: Column, mean: Column) -> Column:
+        def centred(place: Column) -> Column:
+            return F.ascii(F.substring(raw, place, 1).cast("string")) - mean
+
+        places, zero = F.sequence(F.lit(2), n.cast("int")), F.lit(0.0)
+        return F.aggregate(places, zero, lambda total, at: total + centred(at - 1) * centred(at))
 
     # Bytes can be indexed at once, whereas a text is scanned from its start.
-    places, start = F.sequence(F.lit(1), n.cast("int")), F.lit([0.0, 0.0])
-    products = let(
-        token.cast("binary"),
-        lambda raw: F.aggregate(places, start, lambda walk, place: step(raw, walk, place))[1],
-    )
+    codes = F.call_function("translate", token, encoding.alphabet, F.lit(_CODES)).cast("binary")
+    middle = ord(_CODES[0]) + (k - 1) / 2
+    products = let(codes, lambda raw: let(middle, lambda mean: summed(raw, mean)))
     return products / (n - 1) / ((k * k - 1) / 12)
 
 

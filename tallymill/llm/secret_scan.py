@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.documents import let, text_of
 from tallymill.llm.randomness import ENCODINGS, battery
 from tallymill.llm.spans import find_spans, no_spans, replace_spans
-from tallymill.operators.columns import column_named, computed_once
+from tallymill.operators.columns import column_named, computed_once, named
 
 RANDOM = "random"
 KINDS = ("assign", "access", "hex", RANDOM)
@@ -36,6 +36,15 @@ TOKEN = rf"(?<!{_SYMBOL})(?![0-9]++(?!{_SYMBOL})){_SYMBOL}{{20,}}+"
 # Words or a path joined to a key spoil its token's tests, so the segments are tested apart as well.
 SEGMENT = r"(?<![A-Za-z0-9])(?![0-9]++(?![A-Za-z]))[A-Za-z0-9]{20,}+"
 
+# Wrapped base64, as in a private key, can end in a line too short to test. That line goes with the
+# full one before it if it is padded or closes the block. Inside JSON, the line breaks are escaped.
+_BASE64, _BREAK = "[A-Za-z0-9+/]", r"(?:\r?\n\h*+|(?:\\r)?\\n)"
+_ENDING = rf"(?:{_BASE64}{{2}}==|{_BASE64}{{3}}=)(?![^\s\\\x22'])|(?={_BREAK}-----END)"
+_LAST_LINE = (
+    rf"(?={_BREAK}{_BASE64})(?<=(?:^|[\s\\]){_BASE64}{{60,77}})"
+    rf"{_BREAK}(?:{_BASE64}{{4}}){{0,4}}+(?:{_ENDING})"
+)
+
 # Every secret but an assignment lies in a run of 20 symbols. This finds out whether a text has one
 # by leaping to the last separator within reach, and so tests few of its characters.
 _HAS_LONG_RUN = rf"(?s)^(?:.{{0,19}}[^{re.escape(ENCODINGS['mixed'])}])*+.{{20}}"
@@ -59,6 +68,21 @@ def _graded(token: Column) -> Column:
     return let(battery(token), grade)
 
 
+def _grades(tokens: DataFrame) -> DataFrame:
+    """The grade of each distinct ``token``, and of the segments of those below the top level."""
+    graded = computed_once(tokens.distinct(), "grade", _graded(F.col("token")))
+    graded = computed_once(graded, "digest", F.xxhash64("token"))
+    segments = F.array_remove(F.regexp_extract_all("token", F.lit(SEGMENT), 0), F.col("token"))
+    in_doubt = F.when(F.col("grade.level") < _TOP_LEVEL, segments).otherwise(F.array())
+    # The null stands for the token itself, of which only a hash and the grade go on.
+    parts = F.explode(F.array_append(in_doubt, F.lit(None).cast("string"))).alias("segment")
+    listed = graded.select("digest", "grade", parts)
+    each = listed.groupBy(F.expr("nvl2(segment, xxhash64(segment), digest)")).agg(
+        *named(grade="max(if(segment IS NULL, grade, NULL))", segment="max(segment)")
+    )
+    return each.select(F.inline(F.array(F.coalesce("grade", _graded(F.col("segment"))))))
+
+
 def _step_up(histogram: Counter, rate: float) -> int | None:
     """Benjamini and Hochberg's rule: the lowest level whose tokens are rarely enough false."""
     tokens, at_or_above, lowest = histogram.total(), 0, None
@@ -76,18 +100,17 @@ def fit_thresholds(
     """The level of evidence that makes a token a secret, for each stratum that has any.
 
     The rate is held within each encoding and each doubling of the length, so that a mass of long
-    words neither hides the keys nor slips through on their account. All distinct tokens and
-    segments count, each once, which keeps copies of a document from moving a threshold. One count
-    per stratum and level is collected: under 60,000 for any corpus.
+    words neither hides the keys nor slips through on their account. All distinct tokens count,
+    each once, which keeps copies of a document from moving a threshold. So do their segments,
+    except in a token at the top level. That is a discovery at any threshold, so its segments are
+    never in question, and those of one large blob would loosen the thresholds for all other tokens.
+    One count per stratum and level is collected: under 60,000 for any corpus.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false-discovery rate must lie between 0 and 1")
     text = text_of(text_column)
     found = F.when(text.rlike(_HAS_LONG_RUN), F.regexp_extract_all(text, F.lit(TOKEN), 0))
-    tested = F.array_append(F.regexp_extract_all("token", F.lit(SEGMENT), 0), F.col("token"))
-    tokens = docs.select(F.explode(found).alias("token"))
-    tokens = tokens.select(F.explode(tested).alias("token")).distinct()
-    grades = tokens.select(F.inline(F.array(_graded(F.col("token")))))
+    grades = _grades(docs.select(F.explode(found).alias("token")))
     histograms = defaultdict(Counter)
     for stratum, level, count in grades.groupBy("stratum", "level").count().collect():
         histograms[stratum][level] = count
@@ -113,10 +136,12 @@ def _random_spans(text: Column, thresholds: Thresholds) -> Column:
             moved = span.withField("start", span.start + token.start)
             return moved.withField("end", span.end + token.start)
 
-        segments = F.transform(find_spans(token.value, RANDOM, SEGMENT, if_random), in_text)
-        return F.when(is_random(token.value), F.array(token)).otherwise(segments)
+        run = F.regexp_extract(token.value, f"^{_SYMBOL}++", 0)
+        segments = F.transform(find_spans(run, RANDOM, SEGMENT, if_random), in_text)
+        return F.when(let(run, is_random), F.array(token)).otherwise(segments)
 
-    return F.flatten(F.transform(find_spans(text, RANDOM, TOKEN, lambda _: F.lit(MASK)), within))
+    tokens = find_spans(text, RANDOM, f"{TOKEN}(?:{_LAST_LINE})?", lambda _: F.lit(MASK))
+    return F.flatten(F.transform(tokens, within))
 
 
 def secret_spans(text: Column, thresholds: Thresholds) -> Column:
@@ -151,8 +176,9 @@ def scan_secrets(
     forms are always reported, the leftmost non-overlapping ones of each kind; an assignment's span
     includes the name, which the mask leaves standing. A ``random`` span is a token that passes
     :func:`randomness.battery` with the evidence that ``thresholds`` asks for, or else a segment of
-    it that does, such as the key in a URL's path. By default the thresholds are fitted to ``docs``.
-    Spans of different kinds may overlap, and are then masked together.
+    it that does, such as the key in a URL's path. The short last line of a wrapped key belongs to
+    the span of the line before it. By default the thresholds are fitted to ``docs``. Spans of
+    different kinds may overlap, and are then masked together.
 
     A null or empty text has no spans and stays as it is. Texts and tokens of any length are tested
     whole. Repeated rows and tied tokens get the same result, no id is needed, other columns pass

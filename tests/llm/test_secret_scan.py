@@ -1,11 +1,13 @@
 """Every key, password and token here is made up for the tests, most by a seeded generator."""
 
+import base64
 import hashlib
 import itertools
 import math
 import random
 import re
 import statistics
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -98,7 +100,8 @@ def test_discoveries_follow_the_step_up_rule_and_are_keys(spark):
     found = spans_of(scan_secrets(docs), ["random"])
     flagged = {tokens[i] for i, spans in found.items() if spans}
     segments = {token: list(re.finditer("[A-Za-z0-9]{20,}", token)) for token in tokens}
-    candidates = tokens + [segment[0] for its in segments.values() for segment in its]
+    in_doubt = [t for t, its in run_battery(spark, tokens).items() if (its.evidence or 0) < 10]
+    candidates = tokens + [segment[0] for token in in_doubt for segment in segments[token]]
 
     strata, expected = defaultdict(list), set()
     for token, tested in run_battery(spark, candidates).items():
@@ -135,6 +138,33 @@ def test_keys_are_found_inside_paths_and_behind_prefixes(spark):
     assert sum(before != after for before, after in zip(plain, masked[len(texts) :])) <= 1
 
 
+def test_a_wrapped_key_is_masked_down_to_its_last_line(spark):
+    rng = random.Random(11)
+    blocks = [
+        (["-----BEGIN KEY-----", *textwrap.wrap(text, width), "-----END KEY-----"], joint)
+        for width, joint in [(64, "\n"), (76, "\r\n"), (64, "\n    "), (64, "\\n")]
+        for last_bytes in range(1, 15)
+        for text in [base64.b64encode(rng.randbytes(width * 3 // 2 + last_bytes)).decode()]
+    ]
+    line = drawn(rng, "base64", 64)
+    followers = ["\nNext", "\nDEBUG=1", "\nKEY=value", "\nabc", "\n\n-----END", " abc="]
+    texts = [joint.join(lines) for lines, joint in blocks] + [line + rest for rest in followers]
+    scanned = scan_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
+    masked = [row.redacted_text for row in scanned.collect()]
+    for text in masked[: len(blocks)]:
+        assert re.fullmatch(r"-----BEGIN KEY-----(\[SECRET]|\s|\\n?)+-----END KEY-----", text)
+    assert masked[len(blocks) :] == ["[SECRET]" + rest for rest in followers]
+
+
+def test_a_large_blob_is_one_discovery_and_loosens_no_threshold(spark):
+    blob = base64.b64encode(random.Random(12).randbytes(750_000)).decode()
+    docs = documents(spark, [(1, f"data:image/png;base64,{blob} alt")])
+    thresholds = fit_thresholds(docs)
+    assert list(thresholds) == ["base64/524288"]
+    scanned = scan_secrets(docs, thresholds).first()
+    assert scanned.redacted_text == "data:image/png;base64,[SECRET] alt"
+
+
 def test_copies_do_not_move_the_thresholds(spark):
     rng = random.Random(4)
     rows = [(1, drawn(rng, "base62", 40)), (2, "DailyRevenueReportBuilderFactory2024")]
