@@ -21,7 +21,9 @@ def pytest_addoption(parser):
 
 def pytest_configure(config):
     config.addinivalue_line(
-        "markers", "tables(*names): the folders that a slow test uses by default"
+        "markers",
+        "tables(*names, needs): the folders that a slow test uses by default, and a table that it"
+        " needs and only the sample folders have",
     )
 
 
@@ -53,6 +55,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def data_dir(request):
     if request.param == "awkward":
+        marker = request.node.get_closest_marker("tables")
+        if marker and "needs" in marker.kwargs:
+            pytest.skip(f"the awkward tables have no {marker.kwargs['needs']}")
         return request.getfixturevalue("awkward_dir")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 

@@ -221,7 +221,7 @@ def test_no_name_or_folder_hides_an_image(spark, awkward_dir, tmp_path):
     assert_rows(totals, [("x", 2, 1), ("_y", 1, 0), (".z", 1, 0)])
 
 
-@pytest.mark.tables("sf0.01")
+@pytest.mark.tables("sf0.01", needs="scan_files")
 def test_every_whole_png_of_the_stored_files_is_decoded(spark, data_dir, tmp_path):
     stored = {n: data for n, path, data in table_rows(data_dir, "scan_files") if "/." not in path}
     scans = digits.decode_scan_files(spark, data_dir, str(tmp_path))

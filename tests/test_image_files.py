@@ -12,7 +12,7 @@ from tests.brute_force.images import decode
 from tests.support import assert_rows, rows_of, table_rows, write_table, write_tree
 from tests.test_plans import plan_of
 
-pytestmark = pytest.mark.tables("sf0.1")
+pytestmark = pytest.mark.tables("sf0.1", needs="scan_files")
 JPEG = b"\xff\xd8"
 
 
@@ -76,7 +76,7 @@ def test_files_are_classified_and_counted(spark, data_dir, tmp_path):
     assert_rows(listed, [(row[0], files[row[0]][0]) for row in rows if row.digit is None])
 
 
-@pytest.mark.tables("sf0.01")
+@pytest.mark.tables("sf0.01", needs="scan_files")
 def test_real_folders_are_classified_like_the_table(spark, data_dir, tmp_path):
     folder = write_tree(tmp_path / "in", [row[1:] for row in table_rows(data_dir, "scan_files")])
     model = str(Path(data_dir) / "digit_model.parquet")
@@ -87,7 +87,7 @@ def test_real_folders_are_classified_like_the_table(spark, data_dir, tmp_path):
     assert digits.classify_image_files(spark, empty, model=model).collect() == []
 
 
-@pytest.mark.tables("sf0.01")
+@pytest.mark.tables("sf0.01", needs="scan_files")
 def test_a_session_with_isolated_classes_gets_its_own_decoder(spark, data_dir):
     other = spark.newSession()
     other.conf.set("spark.sql.artifact.isolation.enabled", "true")
