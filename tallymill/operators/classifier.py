@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.images import DIGITS, SIDE, first_maximum, unit_range
@@ -21,7 +21,7 @@ from tallymill.operators.columns import derive, named
 from tallymill.operators.groups import SplitGroups
 from tallymill.operators.joins import skew_join, union_all
 from tallymill.operators.scan_input import ScanInput
-from tallymill.scratch import cached
+from tallymill.scratch import cached, materialize
 from tallymill.sources.outputs import concurrently
 
 Classifier = MultilayerPerceptronClassificationModel
@@ -31,6 +31,10 @@ ITERATIONS = 25
 
 # Each task returns a whole gradient, which is only worth it for at least this many samples.
 _SAMPLES_PER_TASK = 1500
+# MLlib keeps 6 KB for every sample of a fit, and a task reads all of its own at every step.
+_MAX_SAMPLES_PER_TASK = 20_000
+# Fits run side by side only while they keep no more than this many samples for each core.
+_KEPT_SAMPLES_PER_CORE = 64_000
 
 
 def with_features(samples: DataFrame) -> DataFrame:
@@ -38,6 +42,13 @@ def with_features(samples: DataFrame) -> DataFrame:
     return samples.withColumn("features", unit_range(F.col("pixels")))
 
 
+def _tasks(spark: SparkSession, rows: int) -> int:
+    """The tasks for a fit: one per core, and further waves only to keep their samples bounded."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * _MAX_SAMPLES_PER_TASK))
+    return min(math.ceil(rows / _SAMPLES_PER_TASK), waves * cores)
+
+
 def _fit(vectors: DataFrame, inputs: int, hidden_units: int, seed: int) -> Classifier:
     rows = vectors.count()
     if not rows:
@@ -45,7 +56,7 @@ def _fit(vectors: DataFrame, inputs: int, hidden_units: int, seed: int) -> Class
     trainer = MultilayerPerceptronClassifier(
         layers=[inputs, hidden_units, DIGITS], maxIter=ITERATIONS, seed=seed
     )
-    return trainer.fit(vectors.coalesce(math.ceil(rows / _SAMPLES_PER_TASK)))
+    return trainer.fit(vectors.coalesce(_tasks(vectors.sparkSession, rows)))
 
 
 def fit(samples: DataFrame, hidden_units: int, seed: int = 0) -> Classifier:
@@ -106,13 +117,17 @@ def cross_validate(folded: DataFrame, candidates: Sequence[int], seed: int = 0)
 
     def held_out(hidden_units: int, fold: int) -> DataFrame:
         model = fit(folded.where(f"fold != {fold}"), hidden_units, seed)
-        return predict(model, folded.where(f"fold = {fold}")).selectExpr(
+        predictions = predict(model, folded.where(f"fold = {fold}")).selectExpr(
             f"{int(hidden_units)} AS hidden_units",
             "sample_id",
             "fold",
             "label",
             "digit AS predicted",
         )
+        # Stored one by one, as a task of the union could read its samples again for every trial.
+        return materialize(predictions)
 
     trials = (partial(held_out, *trial) for trial in itertools.product(candidates, range(FOLDS)))
-    return union_all(*concurrently(folded.sparkSession, trials))
+    spark, per_fit = folded.sparkSession, max(1, folded.count() * (FOLDS - 1) // FOLDS)
+    at_once = max(1, spark.sparkContext.defaultParallelism * _KEPT_SAMPLES_PER_CORE // per_fit)
+    return union_all(*concurrently(spark, trials, at_once))

@@ -23,9 +23,11 @@ _CONCURRENT_ACTIONS = 10
 _NEXT = ".next-"
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = _CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, _CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
