@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.moments import merged_moments, moments_of
-from tallymill.operators.columns import derive, named
+from tallymill.operators.columns import column_named, derive, named
 from tallymill.operators.joins import HotGroups, fits_broadcast, join_on, skew_join, task_rows
 from tallymill.scratch import materialize
 
@@ -241,16 +241,23 @@ def per_group(
     order: Sequence[str],
     analysis: Analysis,
     hot: HotGroups | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Run ``analysis`` on every group, in the way that suits the group's size.
 
     ``hot`` may have been found on a cheaper table and on fewer keys; by default it is counted here.
+    The ordinary groups are shared among ``tasks``; by default Spark chooses their number.
     """
+
+    def whole(some: DataFrame) -> DataFrame:
+        dealt = some.repartition(tasks, *map(column_named, keys)) if tasks else some
+        return analysis(dealt, WholeGroups(keys, order))
+
     hot = HotGroups.find(rows, keys) if hot is None else hot
     if not hot:
-        return analysis(rows, WholeGroups(keys, order))
+        return whole(rows)
     if hot.has_more:
         return analysis(materialize(rows), SplitGroups(keys, order))
-    ordinary = analysis(hot.outside(rows), WholeGroups(keys, order))
+    ordinary = whole(hot.outside(rows))
     split = analysis(materialize(hot.inside(rows)), SplitGroups(keys, order))
     return ordinary.union(split.select(*ordinary.columns))

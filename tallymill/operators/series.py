@@ -6,10 +6,11 @@ adds columns; a step whose columns are already there does nothing, so steps comb
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import finite
@@ -20,6 +21,18 @@ from tallymill.operators.joins import HotGroups
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("value_count", "mean", "std", "q1", "median", "q3", "iqr")
 
+_POINTS_PER_TASK = 200_000
+
+
+def window_tasks(spark: SparkSession, points: int) -> int | None:
+    """How many tasks should analyse this many points; None if a single one can hold them all.
+
+    Spark sizes tasks by shuffled bytes. A point is a few bytes there, but hundreds in the several
+    sorts of an analysis, so tasks that are sized in that way hold gigabytes.
+    """
+    tasks = math.ceil(points / _POINTS_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
 
 @dataclass(frozen=True)
 class SeriesSet:
@@ -29,6 +42,8 @@ class SeriesSet:
     keys: Sequence[str]
     order: str
     long: HotGroups
+    # How many tasks share the series that are not long; None leaves that to Spark.
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -46,11 +61,14 @@ class SeriesSet:
         ``rows``; pass ``HotGroups()`` where the length is bounded, as with one point per day.
         """
         number = finite(F.col(value).cast("double")).alias("value")
-        long = HotGroups.find(rows, keys) if long is None else long
-        return cls(rows.select(*keys, order, *keep, number), keys, order, long)
+        points = rows.select(*keys, order, *keep, number)
+        if long is not None:
+            return cls(points, keys, order, long)
+        tasks = window_tasks(rows.sparkSession, rows.count())
+        return cls(points, keys, order, HotGroups.find(rows, keys), tasks)
 
     def analyse(self, analysis: Analysis) -> DataFrame:
-        return per_group(self.points, self.keys, [self.order], analysis, self.long)
+        return per_group(self.points, self.keys, [self.order], analysis, self.long, self.tasks)
 
     def with_points(self, points: DataFrame) -> SeriesSet:
         """The same series with fewer rows or more columns."""

@@ -75,6 +75,11 @@ def points(rows: DataFrame) -> DataFrame:
     return named.where("series IS NOT NULL").drop("mines", "numbers", "total", "cell")
 
 
+def max_points(rows: DataFrame) -> int:
+    """How many :func:`points` the rows give at most, counted without reading their values."""
+    return rows.selectExpr("count(*) + coalesce(sum(array_size(cells.mine)), 0)").first()[0]
+
+
 def series_names(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """The series of each sheet, found without reading any of their values."""
     names = rows.selectExpr(*sheet, f"explode(array_append(cells.mine, '{TOTAL}')) AS series")
