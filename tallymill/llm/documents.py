@@ -13,19 +13,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.columns import column_named, computed_once
 from tallymill.operators.joins import Lookup
+from tallymill.session import bound_python_batches
 from tallymill.sources.tables import spread, table_path
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def bound_python_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python in small batches, unless it has chosen a size itself.
-
-    A task holds a batch several times over, outside the heap, and Spark's default is 64 MB.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "2m")
-
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts; a single small file is shared among the cores first."""

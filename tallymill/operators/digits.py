@@ -10,6 +10,7 @@ from tallymill.functions.network import Tensors, class_probabilities
 from tallymill.operators.columns import computed_once, derive, named
 from tallymill.operators.joins import Lookup, union_all
 from tallymill.operators.ranking import top_rows
+from tallymill.session import bound_python_batches
 
 # array_contains is null when the list has a null and not the value, and needs no lambda.
 _HAS_NULL_PIXEL = "array_contains(array_remove(pixels, 0), 0) IS NULL"
@@ -29,7 +30,11 @@ _SAMPLE_PROBLEM = f"""CASE
 
 
 def check_scans(scans: DataFrame) -> DataFrame:
-    """Add each scan's ``problem``. The pixels of a scan that has one become null."""
+    """Add each scan's ``problem``. The pixels of a scan that has one become null.
+
+    Checked scans are resized in Python, which gets them a few megabytes at a time.
+    """
+    bound_python_batches(scans.sparkSession)
     return derive(
         computed_once(scans, "problem", _SCAN_PROBLEM), pixels="if(problem IS NULL, pixels, NULL)"
     )

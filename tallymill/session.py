@@ -26,8 +26,19 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallymill").config(map={**DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def bound_python_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it has chosen a size itself.
+
+    A task holds a batch several times over, outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
