@@ -8,7 +8,8 @@ import pytest
 from tallymill.operators import series
 from tallymill.operators.detectors import METHODS
 from tallymill.operators.joins import TASK_ROWS
-from tallymill.plans import outliers
+from tallymill.plans import outliers, reports
+from tallymill.scratch import materialize
 from tests.conftest import settings
 from tests.support import assert_rows, rows_of, write_table
 from tests.test_plans import plan_of
@@ -59,3 +60,16 @@ def test_tasks_follow_the_points_beside_a_long_sheet(spark, sheets_dir, monkeypa
         flagged = outliers.outliers_zscore(spark, sheets_dir)
     assert expected and series_tasks(flagged) == [tasks]
     assert_rows(flagged, expected)
+
+
+def test_a_report_is_analysed_in_tasks_that_follow_the_points(spark, sheets_dir, monkeypatch):
+    expected = rows_of(reports.anomaly_report(spark, sheets_dir))
+    tasks, found = shrink_tasks(spark, monkeypatch), []
+
+    def store(points):
+        found.extend(series_tasks(points))
+        return materialize(points)
+
+    monkeypatch.setattr(reports, "materialize", store)
+    assert_rows(reports.anomaly_report(spark, sheets_dir), expected)
+    assert found == [tasks]
