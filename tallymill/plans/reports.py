@@ -187,7 +187,9 @@ def anomaly_report_documents(
     points, details = analysed.points, _details(analysed, settings)
     counts = materialize(anomalies.series_counts(points, SERIES, settings.page_lines))
     pages = anomaly_pages.report_pages(points, counts, details, settings, analysed.long)
+    # A sheet's pages draw the points of all its mines, so it can be large without a long series.
+    large = HotGroups.find(points, ["sheet_id"])
     files = documents.bind(
-        pages, "sheet", "sheet_id", anomaly_pages.PAGE_ORDER, analysed.long, pages_per_volume
+        pages, "sheet", "sheet_id", anomaly_pages.PAGE_ORDER, large, pages_per_volume
     )
     return output.write("index", write_files(files, output.path("documents")))

@@ -5,8 +5,9 @@ from random import Random
 
 import pytest
 
-from tallymill.operators import series
+from tallymill.operators import documents, series
 from tallymill.operators.detectors import METHODS
+from tallymill.operators.groups import per_group
 from tallymill.operators.joins import TASK_ROWS
 from tallymill.plans import outliers, reports
 from tallymill.scratch import materialize
@@ -73,3 +74,22 @@ def test_a_report_is_analysed_in_tasks_that_follow_the_points(spark, sheets_dir,
     monkeypatch.setattr(reports, "materialize", store)
     assert_rows(reports.anomaly_report(spark, sheets_dir), expected)
     assert found == [tasks]
+
+
+def test_a_sheet_of_many_points_is_bound_by_several_tasks(spark, sheets_dir, tmp_path, monkeypatch):
+    split = []
+
+    def watched(pages, keys, order, analysis, hot):
+        sheet_ids = spark.range(10).toDF("sheet_id")
+        split.append(rows_of(hot.inside(sheet_ids)) if hot else [])
+        return per_group(pages, keys, order, analysis, hot)
+
+    def printed(target):
+        reports.anomaly_report_documents(spark, sheets_dir, str(target), pages_per_volume=10)
+        return {file.name: file.read_bytes() for file in target.glob("documents/*.html")}
+
+    monkeypatch.setattr(documents, "per_group", watched)
+    expected = printed(tmp_path / "whole")
+    with settings(spark, {TASK_ROWS: "200"}):
+        assert expected and printed(tmp_path / "split") == expected
+    assert split == [[], [(1,)]]
