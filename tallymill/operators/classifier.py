@@ -49,6 +49,18 @@ def _tasks(spark: SparkSession, rows: int) -> int:
     return min(math.ceil(rows / _SAMPLES_PER_TASK), waves * cores)
 
 
+def dealt(samples: DataFrame) -> DataFrame:
+    """Share the samples evenly, by ``sample_id``, among the tasks that will train on them.
+
+    Stored pixels are a small fraction of their features, so a scan's own tasks hold far too many.
+    Call this before adding features and caching them; then one small shuffle serves every fit.
+    """
+    rows = samples.count()
+    if rows <= _MAX_SAMPLES_PER_TASK:
+        return samples
+    return samples.repartition(_tasks(samples.sparkSession, rows), "sample_id")
+
+
 def _fit(vectors: DataFrame, inputs: int, hidden_units: int, seed: int) -> Classifier:
     rows = vectors.count()
     if not rows:
@@ -60,7 +72,7 @@ def _fit(vectors: DataFrame, inputs: int, hidden_units: int, seed: int) -> Class
 
 
 def fit(samples: DataFrame, hidden_units: int, seed: int = 0) -> Classifier:
-    """Train on stored or cached rows of ``features`` and ``label``."""
+    """Train on stored or cached rows of ``features`` and ``label``; see :func:`dealt`."""
     vectors = samples.select("label", array_to_vector("features").alias("features"))
     return _fit(vectors, SIDE * SIDE, hidden_units, seed)
 

@@ -190,9 +190,8 @@ def train_classifier(
     output = Output(spark, target, "train_classifier")
     samples = _samples(spark, data_dir)
     test = classifier.with_features(digits.usable_samples(samples, "test"))
-    with cached(
-        classifier.with_features(digits.usable_samples(samples, "train")).drop("pixels")
-    ) as train:
+    usable = classifier.dealt(digits.usable_samples(samples, "train"))
+    with cached(classifier.with_features(usable).drop("pixels")) as train:
         model = classifier.fit(train, hidden_units, seed)
         model.write().overwrite().save(output.path("classifier"))
         predictions = classifier.predict(model, union_all(train, test))

@@ -7,6 +7,8 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from tallymill.operators import classifier
+from tallymill.plans import digits
+from tests.support import write_table
 
 
 class TrainerReached(Exception):
@@ -57,3 +59,19 @@ def test_large_fits_take_turns(spark, monkeypatch):
     rows = 30 * spark.sparkContext.defaultParallelism
     assert classifier.cross_validate(samples(spark, rows), [32, 64]).count() == 2 * rows
     assert together == [1] * 6
+
+
+@pytest.fixture
+def crowded(spark, tmp_path, monkeypatch):
+    """A folder with 120 training samples per core, and their number. A task should get up to 40."""
+    monkeypatch.setattr(classifier, "_SAMPLES_PER_TASK", 10)
+    monkeypatch.setattr(classifier, "_MAX_SAMPLES_PER_TASK", 40)
+    count = 120 * spark.sparkContext.defaultParallelism
+    rows = [(n, "train", [*divmod(n, 256)] + [0] * 782, n % 10) for n in range(count)]
+    return write_table(tmp_path, "digit_samples", rows), count
+
+
+def test_more_samples_make_more_tasks_and_not_larger_ones(spark, crowded, task_samples):
+    folder, count = crowded
+    sizes = task_samples(digits.digit_train_and_score, spark, folder)
+    assert (sum(sizes), len(sizes)) == (count, count // 40) and max(sizes) < 80
