@@ -236,6 +236,11 @@ def digit_train_and_score(
     return apply_classifier(spark, data_dir, output.path("classifier"), output.folder)
 
 
+def _folded_features(train: DataFrame) -> DataFrame:
+    # The join that brings the folds may leave the samples in any number of tasks.
+    return classifier.with_features(classifier.dealt(classifier.with_folds(train))).drop("pixels")
+
+
 def digit_classifier_tuning(
     spark: SparkSession, data_dir: str, target: str | None = None, seed: int = 0
 ) -> DataFrame:
@@ -245,10 +250,8 @@ def digit_classifier_tuning(
     correct predictions, the smallest on ties, trained on the whole training split.
     """
     output = Output(spark, target, "digit_classifier_tuning")
-    with (
-        cached(digits.usable_samples(_samples(spark, data_dir), "train")) as train,
-        cached(classifier.with_features(classifier.with_folds(train)).drop("pixels")) as folded,
-    ):
+    usable = classifier.dealt(digits.usable_samples(_samples(spark, data_dir), "train"))
+    with cached(usable) as train, cached(_folded_features(train)) as folded:
         predictions = output.write(
             "predictions", classifier.cross_validate(folded, HIDDEN_SIZES, seed)
         )

@@ -94,7 +94,7 @@ def train_scan_pipeline(
     output = Output(spark, target, "train_scan_pipeline")
     samples = spread(read_table(spark, data_dir, "digit_samples"))
     train, test = (samples_as_scans(samples, split) for split in ("train", "test"))
-    pipeline = classifier.fit_pipeline(train, ScanInput(side), hidden_units, seed)
+    pipeline = classifier.fit_pipeline(classifier.dealt(train), ScanInput(side), hidden_units, seed)
     pipeline.write().overwrite().save(output.path("pipeline"))
     tested = classifier.predict_scans(pipeline, test)
     return output.write("accuracy", classifier.accuracy(tested, ["split_name"]))

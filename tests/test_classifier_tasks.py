@@ -7,7 +7,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from tallymill.operators import classifier
-from tallymill.plans import digits
+from tallymill.plans import digits, saved_models
 from tests.support import write_table
 
 
@@ -75,3 +75,16 @@ def test_more_samples_make_more_tasks_and_not_larger_ones(spark, crowded, task_s
     folder, count = crowded
     sizes = task_samples(digits.digit_train_and_score, spark, folder)
     assert (sum(sizes), len(sizes)) == (count, count // 40) and max(sizes) < 80
+
+
+@pytest.mark.parametrize("job", [digits.train_classifier, saved_models.train_scan_pipeline])
+def test_a_training_job_gives_each_task_a_bounded_share(spark, crowded, task_samples, job):
+    folder, count = crowded
+    sizes = task_samples(job, spark, folder)
+    assert (sum(sizes), len(sizes)) == (count, count // 40) and max(sizes) < 80
+
+
+def test_a_fit_on_two_folds_gets_the_tasks_that_they_need(spark, crowded, task_samples):
+    folder, count = crowded
+    sizes = task_samples(digits.digit_classifier_tuning, spark, folder)
+    assert (sum(sizes), len(sizes)) == (count * 2 // 3, count * 2 // 3 // 40)
