@@ -85,6 +85,7 @@ def score_scans(scans: DataFrame, scores: Column, *keep: str) -> DataFrame:
 
 def score_samples(samples: DataFrame, network: Tensors) -> DataFrame:
     """Usable samples with their ``label`` and the digit ``predicted`` for them."""
+    bound_python_batches(samples.sparkSession)
     scored = samples.withColumn("scores", class_probabilities(F.col("pixels"), network, white=255))
     return scored.select("sample_id", "label", first_maximum(F.col("scores")).alias("predicted"))
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tallymill.operators import scan_input
+from tallymill.operators import digits, scan_input, scoring
 from tallymill.operators.scan_input import ScanInput
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -46,3 +46,16 @@ def test_a_batch_size_of_the_session_is_kept(images):
     images.sparkSession.conf.set(BATCH_BYTES, "32m")
     ScanInput().transform(images)
     assert images.sparkSession.conf.get(BATCH_BYTES) == "32m"
+
+
+def test_a_saved_model_gets_scans_in_small_batches(images, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "predict_batch_udf", lambda *_, **__: batch_length)
+    saved = scoring.save_model(images.sparkSession, f"{tmp_path}/new", ScanInput(), lambda _: None)
+    scored = scoring.score_with_model(images, saved, lambda files: None)
+    lengths = scored.selectExpr("probabilities[0]").collect()
+    assert len(lengths) == IMAGES and max(lengths)[0] <= FEW
+
+
+def test_the_network_gets_samples_in_small_batches(images):
+    samples = images.selectExpr("scan_id AS sample_id", "0 AS label", "pixels")
+    assert digits.score_samples(samples, {}).sparkSession.conf.get(BATCH_BYTES) == "2m"
