@@ -29,6 +29,9 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # How a running aggregate within a block continues from the value carried in from earlier blocks.
 _CONTINUE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
+# Tiles this short hash evenly over the tasks, and still lend under 1% of their rows.
+_FRAMES_PER_TILE = 128
+
 
 def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     ordering = f"ORDER BY {', '.join(order)}" if order else ""
@@ -115,6 +118,7 @@ class WholeGroups(Groups):
         return derive(rows, **{name: f"{call} {over}" for name, call in aggregates.items()})
 
 
+@dataclass(frozen=True)
 class SplitGroups(Groups):
     """Groups of any size. No task sees more than one block of a group.
 
@@ -122,6 +126,9 @@ class SplitGroups(Groups):
     block, and correct the result with a one-row summary of the blocks before it.
     """
 
+    # How many blocks the rows are cut into; None leaves that to Spark.
+    tasks: int | None = None
+
     def totals(self, rows, source=None, **aggregates):
         summary = (rows if source is None else source).groupBy(*self.keys).agg(*named(**aggregates))
         return _attach(rows, summary, self.keys)
@@ -138,7 +145,8 @@ class SplitGroups(Groups):
         # Only the few blocks that hold a wanted rank are looked into.
         holds = (f"{q}D * (_n - 1) - _before BETWEEN -1 AND _held" for q in levels.values())
         wanted = _attach(blocks, spans.where(" OR ".join(holds)), self._block_keys).where("_n > 0")
-        counts = self._inside_blocks.running(_one_per_task(wanted), "_through", "sum", "_copies")
+        wanted = self._one_per_task(wanted)
+        counts = self._inside_blocks.running(wanted, "_through", "sum", "_copies")
         counts = derive(counts, _through="_before + _through")
         picks = {}
         for name, level in levels.items():
@@ -158,7 +166,7 @@ class SplitGroups(Groups):
         blocks = self._blocks(rows)
         parts = blocks.groupBy(*self._block_keys).agg(*named(_part=f"{function}({value})"))
         carries = derive(parts, _carry=f"{function}(_part) {self._earlier_blocks}")
-        local = self._inside_blocks.running(_one_per_task(blocks), name, function, value)
+        local = self._inside_blocks.running(self._one_per_task(blocks), name, function, value)
         return self._continued(local, carries, name, _CONTINUE[function].format("_carry", name))
 
     def moments(self, rows, name, value, inclusive=True):
@@ -179,16 +187,16 @@ class SplitGroups(Groups):
                 'squares', sum(_part.squares + coalesce({moved}, 0)) {earlier},
                 'low', min(_part.low) {earlier}, 'high', max(_part.high) {earlier})""",
         )
-        local = self._inside_blocks.moments(_one_per_task(blocks), name, value, inclusive)
+        local = self._inside_blocks.moments(self._one_per_task(blocks), name, value, inclusive)
         return self._continued(local, carries, name, merged_moments("_carry", name))
 
     def trailing(self, rows, place, size, **aggregates):
         # Tiles have a fixed number of rows; the last rows of each are lent to the next one.
-        tile = max(size, task_rows(rows.sparkSession) // 16)
+        tile = max(size, min(size * _FRAMES_PER_TILE, task_rows(rows.sparkSession) // 16))
         own, last_reader = f"{place} DIV {tile}", f"({place} + {size - 1}) DIV {tile}"
         tiled = derive(rows, _tile=f"explode(sequence({own}, {last_reader}))")
         tiles = WholeGroups((*self.keys, "_tile"), [place])
-        framed = tiles.trailing(tiled, place, size, **aggregates)
+        framed = tiles.trailing(_dealt(tiled, tiles.keys, self.tasks), place, size, **aggregates)
         return framed.where(f"_tile = {own}").drop("_tile")
 
     @property
@@ -209,7 +217,8 @@ class SplitGroups(Groups):
             F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc(term)
             for term in (*self.keys, *self.order)
         ]
-        ranged = rows.repartitionByRange(*terms).sortWithinPartitions(*terms)
+        count = [self.tasks] if self.tasks else []
+        ranged = rows.repartitionByRange(*count, *terms).sortWithinPartitions(*terms)
         return materialize(
             derive(ranged, _block="spark_partition_id()", _serial="monotonically_increasing_id()")
         )
@@ -218,11 +227,14 @@ class SplitGroups(Groups):
         joined = _attach(blocks, carries.select(*self._block_keys, "_carry"), self._block_keys)
         return derive(joined, **{name: formula}).drop("_block", "_serial", "_carry")
 
+    def _one_per_task(self, blocks: DataFrame) -> DataFrame:
+        """The shuffle for a window inside blocks. Hashing could put several into one task."""
+        tasks = self.tasks or int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return blocks.repartitionById(tasks, F.col("_block"))
+
 
-def _one_per_task(blocks: DataFrame) -> DataFrame:
-    """The shuffle for a window inside blocks. Hashing would put several into one task by chance."""
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartitionById(tasks, F.col("_block"))
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *map(column_named, keys)) if tasks else rows
 
 
 def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -242,22 +254,23 @@ def per_group(
     analysis: Analysis,
     hot: HotGroups | None = None,
     tasks: int | None = None,
+    hot_tasks: int | None = None,
 ) -> DataFrame:
     """Run ``analysis`` on every group, in the way that suits the group's size.
 
     ``hot`` may have been found on a cheaper table and on fewer keys; by default it is counted here.
-    The ordinary groups are shared among ``tasks``; by default Spark chooses their number.
+    ``tasks`` is how many tasks suit all the rows, and ``hot_tasks`` how many suit those of the hot
+    groups; by default Spark chooses these numbers.
     """
 
     def whole(some: DataFrame) -> DataFrame:
-        dealt = some.repartition(tasks, *map(column_named, keys)) if tasks else some
-        return analysis(dealt, WholeGroups(keys, order))
+        return analysis(_dealt(some, keys, tasks), WholeGroups(keys, order))
 
     hot = HotGroups.find(rows, keys) if hot is None else hot
     if not hot:
         return whole(rows)
     if hot.has_more:
-        return analysis(materialize(rows), SplitGroups(keys, order))
+        return analysis(materialize(rows), SplitGroups(keys, order, tasks))
     ordinary = whole(hot.outside(rows))
-    split = analysis(materialize(hot.inside(rows)), SplitGroups(keys, order))
+    split = analysis(materialize(hot.inside(rows)), SplitGroups(keys, order, hot_tasks))
     return ordinary.union(split.select(*ordinary.columns))

@@ -96,12 +96,21 @@ class HotGroups:
     has_more: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED) -> HotGroups:
-        """Count the groups, in one pre-aggregated pass over the key columns."""
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        max_listed: int = _MAX_LISTED,
+        max_rows: int | None = None,
+    ) -> HotGroups:
+        """Count the groups, in one pre-aggregated pass over the key columns.
+
+        A group is hot above ``max_rows``, by default the session's :func:`task_rows`.
+        """
         types = dict(rows.dtypes)
         code = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
         sizes = rows.selectExpr(f"{code} AS code").groupBy("code").count()
-        oversized = sizes.where(f"count > {task_rows(rows.sparkSession)}")
+        oversized = sizes.where(f"count > {max_rows or task_rows(rows.sparkSession)}")
         largest = oversized.orderBy(F.desc("count")).take(max_listed + 1)
         codes = ", ".join(f"{group.code}L" for group in largest[:max_listed])
         return cls(keys, f"{code} IN ({codes})" if codes else None, len(largest) > max_listed)

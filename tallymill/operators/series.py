@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import finite
 from tallymill.operators.columns import derive, named
 from tallymill.operators.groups import Analysis, Groups, per_group
-from tallymill.operators.joins import HotGroups
+from tallymill.operators.joins import HotGroups, task_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("value_count", "mean", "std", "q1", "median", "q3", "iqr")
 
 _POINTS_PER_TASK = 200_000
+_MAX_WHOLE_POINTS = _POINTS_PER_TASK // 2
 
 
 def window_tasks(spark: SparkSession, points: int) -> int | None:
@@ -34,6 +35,16 @@ def window_tasks(spark: SparkSession, points: int) -> int | None:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def long_series(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The groups of ``rows`` that are too long to be analysed as whole series.
+
+    A whole series comes on top of its task's share of the others, and several can meet in one
+    task by chance, so each has to stay well below that share.
+    """
+    max_rows = min(_MAX_WHOLE_POINTS, task_rows(rows.sparkSession))
+    return HotGroups.find(rows, keys, max_rows=max_rows)
+
+
 @dataclass(frozen=True)
 class SeriesSet:
     """Points with a finite or null ``value``, in series told apart by ``keys``."""
@@ -44,6 +55,8 @@ class SeriesSet:
     long: HotGroups
     # How many tasks share the series that are not long; None leaves that to Spark.
     tasks: int | None = None
+    # Likewise for the blocks of the long series.
+    long_tasks: int | None = None
 
     @classmethod
     def of(
@@ -64,11 +77,14 @@ class SeriesSet:
         points = rows.select(*keys, order, *keep, number)
         if long is not None:
             return cls(points, keys, order, long)
-        tasks = window_tasks(rows.sparkSession, rows.count())
-        return cls(points, keys, order, HotGroups.find(rows, keys), tasks)
+        spark, long = rows.sparkSession, long_series(rows, keys)
+        long_tasks = window_tasks(spark, long.inside(rows).count()) if long else None
+        return cls(points, keys, order, long, window_tasks(spark, rows.count()), long_tasks)
 
     def analyse(self, analysis: Analysis) -> DataFrame:
-        return per_group(self.points, self.keys, [self.order], analysis, self.long, self.tasks)
+        return per_group(
+            self.points, self.keys, [self.order], analysis, self.long, self.tasks, self.long_tasks
+        )
 
     def with_points(self, points: DataFrame) -> SeriesSet:
         """The same series with fewer rows or more columns."""

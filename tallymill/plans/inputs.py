@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallymill.functions.network import Tensors
 from tallymill.operators import digits, orders, sheets
 from tallymill.operators.columns import derive
-from tallymill.operators.joins import HotGroups
 from tallymill.operators.model_kinds import loader_named
 from tallymill.operators.scoring import model_scores
-from tallymill.operators.series import SeriesSet, window_tasks
+from tallymill.operators.series import SeriesSet, long_series, window_tasks
 from tallymill.plans.sheet_dates import dated_rows
 from tallymill.scratch import materialize
 from tallymill.sources import exports
@@ -74,9 +73,10 @@ def sheet_series(rows: DataFrame) -> SeriesSet:
     A series has at most one point per sheet row, so long ones are found from ``sheet_id`` alone.
     """
     points = sheets.points(spread(rows)).select(*POINT, "measured_at", "value")
-    long = HotGroups.find(rows, ["sheet_id"])
-    if tasks := window_tasks(rows.sparkSession, sheets.max_points(rows)):
-        return SeriesSet(points, SERIES, "row_id", long, tasks)
+    spark, long = rows.sparkSession, long_series(rows, ["sheet_id"])
+    if tasks := window_tasks(spark, sheets.max_points(rows)):
+        long_tasks = window_tasks(spark, sheets.max_points(long.inside(rows))) if long else None
+        return SeriesSet(points, SERIES, "row_id", long, tasks, long_tasks)
     if (tasks := tasks_for_small(rows)) and not long:
         # This is the windows' own shuffle. Left to Spark, its few bytes would go to a single task.
         points = points.repartition(tasks, *SERIES)

@@ -12,7 +12,7 @@ from tallymill.operators import anomalies, anomaly_pages, documents
 from tallymill.operators.detectors import METHODS, Iqr, mark_all
 from tallymill.operators.groups import Analysis, Groups
 from tallymill.operators.joins import HotGroups
-from tallymill.operators.series import SeriesSet
+from tallymill.operators.series import SeriesSet, long_series
 from tallymill.operators.settings import ReportSettings
 from tallymill.plans.inputs import (
     POINT,
@@ -133,7 +133,7 @@ def _details(analysed: SeriesSet, settings: ReportSettings) -> DataFrame:
     flagged = analysed.with_points(analysed.points.where(anomalies.ANY_FLAG))
     if flagged.long:
         # Few points are flagged, so most long series have short tables.
-        flagged = replace(flagged, long=HotGroups.find(flagged.points, SERIES))
+        flagged = replace(flagged, long=long_series(flagged.points, SERIES))
     return flagged.analyse(partial(anomalies.detail_pages, page_lines=settings.page_lines))
 
 

@@ -5,11 +5,11 @@ from random import Random
 
 import pytest
 
-from tallymill.operators import documents, series
+from tallymill.operators import documents, series, sheets
 from tallymill.operators.detectors import METHODS
-from tallymill.operators.groups import per_group
+from tallymill.operators.groups import SplitGroups, per_group
 from tallymill.operators.joins import TASK_ROWS
-from tallymill.plans import outliers, reports
+from tallymill.plans import inputs, outliers, reports
 from tallymill.scratch import materialize
 from tests.conftest import settings
 from tests.support import assert_rows, rows_of, write_table
@@ -93,3 +93,58 @@ def test_a_sheet_of_many_points_is_bound_by_several_tasks(spark, sheets_dir, tmp
     with settings(spark, {TASK_ROWS: "200"}):
         assert expected and printed(tmp_path / "split") == expected
     assert split == [[], [(1,)]]
+
+
+def fullest_task(frame):
+    """The most rows that one task computes of the column ``out``."""
+    placed = frame.selectExpr("out", "spark_partition_id() AS task")
+    return max(count for _, count in placed.groupBy("task").agg({"out": "count"}).collect())
+
+
+def running_sum(points, groups):
+    return groups.running(points, "out", "sum", "value")
+
+
+def trailing_sum(points, groups):
+    return groups.trailing(series.with_point_no(points, groups), "point_no", 2, out="sum(value)")
+
+
+@pytest.mark.parametrize("analysis", [running_sum, trailing_sum])
+def test_a_series_beyond_the_share_of_a_task_is_split(spark, analysis):
+    rows = spark.range(250_000).selectExpr("int(id < 0) AS sensor", "id", "id % 7 AS value")
+    analysed = series.SeriesSet.of(rows, ["sensor"], "id").analyse(analysis)
+    assert fullest_task(analysed) <= series._POINTS_PER_TASK
+
+
+@pytest.mark.parametrize("from_sheets", [True, False])
+def test_blocks_of_long_series_follow_their_points(spark, sheets_dir, monkeypatch, from_sheets):
+    monkeypatch.setattr(series, "_POINTS_PER_TASK", 10)
+    rows = inputs.read_sheet_rows(spark, sheets_dir)
+    with settings(spark, {TASK_ROWS: "60"}):
+        if from_sheets:
+            found = inputs.sheet_series(rows)
+        else:
+            found = series.SeriesSet.of(sheets.points(rows), inputs.SERIES, "row_id")
+        assert fullest_task(found.analyse(running_sum).where("sheet_id = 1")) <= 20
+
+
+def test_moving_windows_share_a_long_series_evenly(spark):
+    rows = spark.range(80_000).selectExpr("int(id < 0) AS sensor", "id AS point_no", "id AS value")
+    summed = trailing_sum(rows, SplitGroups(["sensor"], ["point_no"], tasks=8))
+    assert fullest_task(summed) <= 15_000
+    assert summed.where("out != greatest(2 * point_no - 1, 0)").isEmpty()
+
+
+def test_a_report_stays_the_same_when_a_sheet_is_split(spark, sheets_dir, tmp_path, monkeypatch):
+    def published(target):
+        reports.anomaly_report(spark, sheets_dir, str(target))
+        return {table.name: spark.read.parquet(str(table)) for table in target.iterdir()}
+
+    whole = published(tmp_path / "whole")
+    shrink_tasks(spark, monkeypatch)
+    monkeypatch.setattr(series, "_MAX_WHOLE_POINTS", 50)
+    assert inputs.read_series(spark, sheets_dir).long
+    split = published(tmp_path / "split")
+    assert len(whole) == 6 and split.keys() == whole.keys()
+    for name, table in whole.items():
+        assert_rows(split[name], rows_of(table))
