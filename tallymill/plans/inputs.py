@@ -71,10 +71,13 @@ def sheet_series(rows: DataFrame) -> SeriesSet:
     """One series per sheet and mine, and one for each sheet's total, in row order.
 
     A series has at most one point per sheet row, so long ones are found from ``sheet_id`` alone.
+    A task holds the points it makes until they are shuffled, so the rows are shared out by their
+    points and not by their compressed bytes.
     """
-    points = sheets.points(spread(rows)).select(*POINT, "measured_at", "value")
     spark, long = rows.sparkSession, long_series(rows, ["sheet_id"])
-    if tasks := window_tasks(spark, sheets.max_points(rows)):
+    tasks = window_tasks(spark, sheets.max_points(rows))
+    points = sheets.points(spread(rows, tasks)).select(*POINT, "measured_at", "value")
+    if tasks:
         long_tasks = window_tasks(spark, sheets.max_points(long.inside(rows))) if long else None
         return SeriesSet(points, SERIES, "row_id", long, tasks, long_tasks)
     if (tasks := tasks_for_small(rows)) and not long:

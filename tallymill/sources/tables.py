@@ -34,6 +34,8 @@ SCHEMAS = {
 # Parquet is split by row group. With fewer bytes per core than this, most cores get none.
 _BYTES_PER_CORE = 16 << 20
 _MIN_TASK_BYTES = 128 << 10
+# Spark streams rows to this many tasks. For more, the sending task holds them in memory first.
+_MAX_STREAMED_TASKS = 200
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,13 +74,17 @@ def tasks_for_small(scan: DataFrame) -> int | None:
     return tasks if tasks > 1 and size < cores * _BYTES_PER_CORE else None
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, min_tasks: int | None = None) -> DataFrame:
     """Share a scan with too few row groups among the cores, ahead of costly per-row work.
 
     Rows are dealt by their id and their place in the file, which is repeatable and parts copies.
-    A table that is large enough to occupy the cluster by itself is not shuffled.
+    A table that is large enough to occupy the cluster by itself is not shuffled, unless the work
+    multiplies its rows and asks for ``min_tasks``, more than the scan has. That gives up to 200.
     """
     tasks = tasks_for_small(scan)
+    wanted = min(min_tasks or 0, _MAX_STREAMED_TASKS)
+    if wanted and wanted > (tasks or scan.rdd.getNumPartitions()):
+        tasks = wanted
     return scan.repartition(tasks, scan.columns[0], "_metadata.row_index") if tasks else scan
 
 

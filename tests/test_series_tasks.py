@@ -11,6 +11,7 @@ from tallymill.operators.groups import SplitGroups, per_group
 from tallymill.operators.joins import TASK_ROWS
 from tallymill.plans import inputs, outliers, reports
 from tallymill.scratch import materialize
+from tallymill.sources.tables import spread
 from tests.conftest import settings
 from tests.support import assert_rows, rows_of, write_table
 from tests.test_plans import plan_of
@@ -148,3 +149,24 @@ def test_a_report_stays_the_same_when_a_sheet_is_split(spark, sheets_dir, tmp_pa
     assert len(whole) == 6 and split.keys() == whole.keys()
     for name, table in whole.items():
         assert_rows(split[name], rows_of(table))
+
+
+@pytest.mark.parametrize("length", [2_000, 12_000])
+def test_points_are_made_in_tasks_that_do_not_grow(spark, tmp_path, monkeypatch, length):
+    # Equal readings take almost no room in the file, so its size says nothing about the points.
+    cells = [(f"Pit {n}", "1,5") for n in range(9)]
+    rows = [(n, n // 100, "2024-03-01", cells, None) for n in range(length)]
+    monkeypatch.setattr(series, "_POINTS_PER_TASK", 2_000)
+    found = inputs.read_series(spark, write_table(tmp_path, "mine_rows", rows))
+    assert fullest_task(found.points.selectExpr("series AS out")) <= 3_000
+    assert found.points.distinct().count() == found.points.count() == 10 * length
+
+
+def test_rows_are_spread_only_where_that_gives_more_tasks(spark, sheets_dir):
+    def dealt(min_tasks):
+        plan = plan_of(spread(inputs.read_sheet_rows(spark, sheets_dir), min_tasks))
+        return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+
+    assert [dealt(wanted) for wanted in (None, 1, 5, 10_000)] == [[], [], [5], [200]]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        assert dealt(5) == []
